@@ -150,12 +150,12 @@ def _windowed_in_slices(
 ) -> DataFrame:
     """Window each slice alone, between two extra rows that stand for all the other slices."""
     aggregates = {**before, **after}
-    inputs = [f"{value} AS {name}" for name, (_, value) in aggregates.items()]
+    inputs = {name: F.expr(value) for name, (_, value) in aggregates.items()}
     before = {name: (function, name) for name, (function, _) in before.items()}
     after = {name: (function, name) for name, (function, _) in after.items()}
     slice_key = [*keys, "_slice"]
 
-    sliced = _sorted_slices(rows.selectExpr("*", *inputs), [*keys, *order_by])
+    sliced = _sorted_slices(rows.withColumns(inputs), [*keys, *order_by])
     whole_slice = {name: f"{function}({name})" for name, (function, _) in aggregates.items()}
     outside = _windowed(summarize(sliced, slice_key, **whole_slice), keys, ["_slice"], before, after)
     framed = union_all(

@@ -53,7 +53,8 @@ sorted_copies AS (
 ), keyed_activity AS (
     SELECT *, coalesce(own_fault, CASE
                WHEN has_copy AND member_id IS NOT NULL AND day IS NOT NULL
-                AND id > min(id) OVER (PARTITION BY own_fault, isbn, copy_no, member_id, day)
+                AND id > min(id) OVER (
+                    PARTITION BY table_name, own_fault, isbn, copy_no, member_id, day)
                THEN 'business_key' END) AS fault
     FROM checked_activity
 ), sorted_activity AS (
