@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present
-from lendframe.operators.joins import lookup, matching, summarize, union_all, with_match_flag
+from lendframe.operators.joins import matching, summarize, union_all, with_match_flag
 from lendframe.operators.ordered import number_rows, running
 from lendframe.operators.quota import Limit
 from lendframe.session import task_rows

@@ -35,10 +35,12 @@ def pagerank(
     is_sharded = not states.where("shards > 1").isEmpty()
     key = ["node", "shard"] if is_sharded else ["node"]
     moves = _transitions(states, edges, node_count, damping)
+    # The cache is filled once, below, and can be rebuilt from the written tables if it is lost.
     moves = moves.repartition(shuffle_partitions(nodes.sparkSession), *key).persist()
 
     scores = states.selectExpr("node", "shards", f"{1 / (node_count + 1)}D AS score")
     try:
+        moves.count()
         for _ in range(0, max_steps, _STEPS_PER_CHECK):
             previous = scores.selectExpr("node", "score AS previous")
             for _ in range(_STEPS_PER_CHECK):

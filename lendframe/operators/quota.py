@@ -66,6 +66,7 @@ def with_full_flags(
     flagged = batch
     for limit in limits:
         usage = _usage(batch.where(counted), limit.stored_rivals(stored, batch), limit, order_by)
+        usage = usage.where(f"_stored + size(_turns) >= {limit.capacity}")
         full = f"({limit.tested}) IS TRUE AND {_places_taken(limit, order_by)} >= {limit.capacity}"
         flagged = lookup(flagged, usage, limit.key).selectExpr(
             *flagged.columns, f"{full} AS {limit.name}"

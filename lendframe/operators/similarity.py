@@ -8,11 +8,15 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendframe.operators.joins import lookup, summarize, tiled_join, with_group_totals
 from lendframe.operators.ordered import running
 from lendframe.sources.scratch import materialize
 
+_BASKET = ["owner", "occasion"]
+_PAIR = ["item_a", "item_b"]
+
 
 def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Every two owners whose sets of items have at least this Jaccard similarity.
@@ -73,29 +77,39 @@ def frequent_pairs(rows: DataFrame, min_owners: int) -> DataFrame:
     The ``min_owners - 1`` owners with the most pairs cannot make a pair frequent by themselves.
     So their baskets are never expanded: they are only asked about pairs that others propose.
     """
-    baskets = materialize(rows.select("owner", "occasion", "item").distinct())
-    sizes = summarize(baskets, ["owner", "occasion"], size="double(count(*))")
-    effort = summarize(sizes, ["owner"], pairs="sum(size * size)")
-    heaviest = materialize(effort.orderBy(["pairs", "owner"], ascending=False).limit(min_owners - 1))
-    marked = lookup(baskets, heaviest.selectExpr("owner", "true AS heavy"), ["owner"])
-
-    popular = summarize(baskets, ["item"], owners="count(DISTINCT owner)")
-    heavy_baskets = summarize(
-        marked.where("heavy"), ["item"], heavy_baskets="collect_list(struct(owner, occasion))"
-    )
-    items = materialize(popular.where(f"owners >= {min_owners}").join(heavy_baskets, "item", "left"))
-
-    light = lookup(marked.where("heavy IS NULL"), items, ["item"], "left_semi")
-    together = tiled_join(
-        light.selectExpr("owner", "occasion", "item AS item_a"),
-        light.selectExpr("owner", "occasion", "item AS item_b"),
-        ["owner", "occasion"],
-    ).where("item_a < item_b")
-    pairs = summarize(together, ["item_a", "item_b"], light_owners="count(DISTINCT owner)")
+    baskets = materialize(rows.select(*_BASKET, "item").distinct())
+    sizes = summarize(baskets, _BASKET, size="double(count(*))")
+    effort = summarize(sizes, ["owner"], pairs="sum(size * size)").orderBy(F.desc("pairs"), "owner")
+    heaviest = materialize(effort.limit(min_owners - 1).selectExpr("owner", "true AS is_heavy"))
+    marked = lookup(baskets, heaviest, ["owner"])
+    owned = marked.select("item", "owner", "is_heavy").distinct()
+    items = summarize(owned, ["item"], owners="count(*)", heavy="count(is_heavy)")
+    items = materialize(items.where(f"owners >= {min_owners}"))
+
+    light = lookup(marked.where("is_heavy IS NULL"), items, ["item"], "left_semi")
+    together = tiled_join(_side(light, "a"), _side(light, "b"), _BASKET).where("item_a < item_b")
+    pairs = summarize(together, _PAIR, owners="count(DISTINCT owner)")
     for side in "ab":
         details = items.selectExpr(*(f"{column} AS {column}_{side}" for column in items.columns))
         pairs = lookup(pairs, details, [f"item_{side}"])
-    heavy_owners = "array_size(array_distinct(array_intersect(heavy_baskets_a, heavy_baskets_b).owner))"
-    counted = pairs.selectExpr("*", f"light_owners + coalesce({heavy_owners}, 0) AS owners")
-    frequent = counted.where(f"owners >= {min_owners}")
-    return frequent.select("item_a", "item_b", "owners", "owners_a", "owners_b")
+    hopeful = materialize(pairs.where(f"owners + least(heavy_a, heavy_b) >= {min_owners}"))
+
+    counted = hopeful.join(_count_owners(hopeful, marked.where("is_heavy")), _PAIR, "left")
+    totals = counted.selectExpr(*_PAIR, "owners + coalesce(more, 0) AS owners", "owners_a", "owners_b")
+    return totals.where(f"owners >= {min_owners}")
+
+
+def _side(baskets: DataFrame, side: str) -> DataFrame:
+    return baskets.selectExpr(*_BASKET, f"item AS item_{side}")
+
+
+def _count_owners(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+    """How many ``more`` owners have each pair in a basket, looking only in its rarer item's."""
+    probes = pairs.selectExpr(
+        *_PAIR,
+        "IF(owners_a <= owners_b, item_a, item_b) AS item_rare",
+        "IF(owners_a <= owners_b, item_b, item_a) AS item_common",
+    )
+    with_rare = lookup(probes, _side(baskets, "rare"), ["item_rare"], "inner")
+    with_both = lookup(with_rare, _side(baskets, "common"), [*_BASKET, "item_common"], "left_semi")
+    return summarize(with_both, _PAIR, more="count(DISTINCT owner)")

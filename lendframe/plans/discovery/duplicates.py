@@ -1,6 +1,7 @@
 """Labels, editions and members that are the same thing under different spellings or keys."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present
 from lendframe.functions.text import fold, one_edit_patterns
@@ -21,26 +22,31 @@ from lendframe.spec import Tables
 _SAME_PERSON = ["street_no", "first_name", "street", "city"]
 
 
-def label_variants(tables: Tables) -> DataFrame:
-    """Each spelling of a genre, publisher or city, with the commonest spelling of that label.
+def spelling_variants(rows: DataFrame, column: str, plurals: bool = False) -> DataFrame:
+    """Each ``spelling`` in a column, with the commonest of those that fold alike: ``preferred``.
 
-    Spellings match if they fold alike. A genre also matches its plural.
+    With ``plurals``, a final s makes no difference either.
     """
-    labels = union_all(
-        rows.unpivot([], columns, "column_name", "spelling")
-        for rows, columns in (
-            (editions(tables, "genre", "publisher"), ["genre", "publisher"]),
-            (tables["members"], ["city"]),
+    spellings = rows.selectExpr(f"{column} AS spelling").where("spelling IS NOT NULL")
+    match_key = F.regexp_replace(fold("spelling"), r"s\z", "") if plurals else fold("spelling")
+    keyed = summarize(spellings, ["spelling"], row_count="count(*)").withColumn("match_key", match_key)
+    commonest = "min(struct(-row_count AS rarity, spelling)).spelling"
+    return with_group_totals(keyed, ["match_key"], preferred=commonest)
+
+
+def label_variants(tables: Tables) -> DataFrame:
+    """The spelling variants of genres, publishers and cities, which would split report groups."""
+    labelled = {
+        "genre": editions(tables, "genre"),
+        "publisher": editions(tables, "publisher"),
+        "city": tables["members"],
+    }
+    return union_all(
+        spelling_variants(rows, column, plurals=column == "genre").selectExpr(
+            f"'{column}' AS column_name", "*"
         )
-    ).where("spelling IS NOT NULL")
-    counts = summarize(labels, ["column_name", "spelling"], row_count="count(*)")
-    keyed = counts.withColumn("folded", fold("spelling")).selectExpr(
-        *counts.columns,
-        """IF(column_name = 'genre' AND endswith(folded, 's'),
-              left(folded, length(folded) - 1), folded) AS match_key""",
+        for column, rows in labelled.items()
     )
-    commonest = "min(struct(-row_count AS rarity, spelling)).spelling"
-    return with_group_totals(keyed, ["column_name", "match_key"], preferred=commonest)
 
 
 def edition_groups(tables: Tables) -> DataFrame:

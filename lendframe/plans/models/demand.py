@@ -12,47 +12,31 @@ from lendframe.spec import Tables
 
 FORECAST_START = date(2021, 3, 15)
 
-# Whole weeks, so that every weekday weighs the same.
-_RECENT_DAYS = 28
-_YEAR_DAYS = 364
-# Last year's seasonal change is trusted as far as its loans outnumber these.
-_SEASON_PRIOR_LOANS = 200
+# Periods in days. They are whole weeks, so that every weekday weighs the same.
+_MONTH, _HALF_YEAR, _YEAR = 28, 182, 364
 
 
 def genre_demand_forecast(
-    tables: Tables, start: date = FORECAST_START, horizon_days: int = 28
+    tables: Tables, start: date = FORECAST_START, horizon_days: int = _MONTH
 ) -> DataFrame:
     """The expected loans of each genre on each day from ``start``, learned from earlier loans.
 
-    Single genres are too noisy to show their own rhythm. So the forecast is made for the whole
-    library and divided by the genres' shares of the last year. It is the recent daily level,
-    times the change that these same weeks brought a year ago, times the weekday's factor.
+    Single genres are too noisy to show their own rhythm. So a daily level and weekday factors
+    are found for the whole library, and divided by the genres' shares of the last year.
     """
     earlier = with_genre(tables["loans"].where(f"loan_date < DATE '{start}'"), tables)
-    aged = earlier.where("genre IS NOT NULL").selectExpr(
-        "genre", f"datediff(DATE '{start}', loan_date) AS age"
+    dated = earlier.where("genre IS NOT NULL").selectExpr(
+        "genre", f"datediff(loan_date, DATE '{start}') AS day"
     )
-    daily = materialize(summarize(aged, ["genre", "age"], loans="count(*)"))
-
-    def loans_where(condition: str) -> str:
-        return f"coalesce(sum(loans) FILTER (WHERE {condition}), 0)"
-
-    def daily_mean(oldest_age: int, days: int) -> str:
-        return f"{loans_where(f'age BETWEEN {oldest_age - days + 1} AND {oldest_age}')} / {days}"
-
-    prior = _SEASON_PRIOR_LOANS / _RECENT_DAYS
-    season = f"""IF(max(age) < {_YEAR_DAYS + _RECENT_DAYS}, 1,
-        ({daily_mean(_YEAR_DAYS, min(horizon_days, _YEAR_DAYS))} + {prior})
-        / ({daily_mean(_YEAR_DAYS + _RECENT_DAYS, _RECENT_DAYS)} + {prior}))"""
-    last_year = f"age <= {_YEAR_DAYS}"
-    weekdays = ", ".join(loans_where(f"{last_year} AND pmod(-age, 7) = {day}") for day in range(7))
-    level, by_weekday = daily.selectExpr(
-        f"{daily_mean(_RECENT_DAYS, _RECENT_DAYS)} * {season}", f"array({weekdays})"
-    ).first()
+    daily = materialize(summarize(dated, ["genre", "day"], loans="count(*)"))
 
+    last_year = f"day >= {-_YEAR}"
+    weekdays = ", ".join(_loans(f"{last_year} AND pmod(day, 7) = {day}") for day in range(7))
+    level, by_weekday = daily.selectExpr(_daily_level(), f"array({weekdays})").first()
     year_loans = max(sum(by_weekday), 1)
     totals = ", ".join(f"{level * 7 * loans / year_loans}D" for loans in by_weekday)
-    shares = summarize(daily, ["genre"], share=f"{loans_where(last_year)} / {year_loans}")
+
+    shares = summarize(daily, ["genre"], share=f"{_loans(last_year)} / {year_loans}")
     return shares.selectExpr("*", f"explode(sequence(0, {horizon_days - 1})) AS day").selectExpr(
         "genre",
         f"date_add(DATE '{start}', day) AS calendar_date",
@@ -60,8 +44,29 @@ def genre_demand_forecast(
     )
 
 
+def _daily_level() -> str:
+    """The mean of two estimates: the last month, and the coming weeks a year ago with growth.
+
+    The first misses the season and the second misses recent change. With too short a history
+    for the second, the first stands alone.
+    """
+    recent = _daily_mean(-_MONTH, _MONTH)
+    oldest_needed = -_YEAR - _HALF_YEAR
+    growth = f"try_divide({_daily_mean(-_HALF_YEAR, _HALF_YEAR)}, {_daily_mean(oldest_needed, _HALF_YEAR)})"
+    seasonal = f"{_daily_mean(-_YEAR - 7, _MONTH + 14)} * {growth}"
+    return f"coalesce(IF(min(day) <= {oldest_needed}, ({recent} + {seasonal}) / 2, NULL), {recent})"
+
+
+def _daily_mean(first_day: int, days: int) -> str:
+    return f"{_loans(f'day >= {first_day} AND day < {first_day + days}')} / {days}"
+
+
+def _loans(condition: str) -> str:
+    return f"coalesce(sum(loans) FILTER (WHERE {condition}), 0)"
+
+
 def run_genre_demand_forecast(
-    spark: SparkSession, data_dir: str, start: date = FORECAST_START, horizon_days: int = 28
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, horizon_days: int = _MONTH
 ) -> DataFrame:
     """Forecast the daily loans of each genre for the coming weeks."""
     return genre_demand_forecast(open_store(spark, data_dir), start, horizon_days)

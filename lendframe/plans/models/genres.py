@@ -1,9 +1,11 @@
 """Suggesting a book's genre from its title, publisher and shelf mark."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendframe.functions.text import fold
-from lendframe.operators.joins import lookup, summarize
+from lendframe.operators.joins import lookup, summarize, with_group_totals
+from lendframe.plans.discovery.duplicates import spelling_variants
 from lendframe.plans.shared import editions
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
@@ -13,46 +15,51 @@ FIRST_SCORED_YEAR = 2015
 
 # Each genre's token counts are blended with this many tokens of the whole collection.
 _PRIOR_TOKENS = 1000
-# Every book has this token. It makes all genres candidates, even for a book with no known word.
-_ANY_BOOK = "'*'"
 
 
 def genre_from_title(tables: Tables, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """A genre for the books that are recent or have none, learned from all the other books.
 
-    This is multinomial naive Bayes. The model stays a table of counts per token and genre, and
-    is applied by a join, so the vocabulary may grow with the collection.
+    Variant spellings of a genre are learned as one, under the commonest. A book with no familiar
+    token gets the commonest genre.
     """
     books = editions(tables, "title", "genre", "edition_year", "publisher", "shelf_mark")
     is_example = f"genre IS NOT NULL AND coalesce(edition_year < {first_scored_year}, true)"
     described = materialize(
         _with_tokens(books).selectExpr("isbn", "genre", "tokens", f"{is_example} AS is_example")
     )
-    examples = described.where("is_example").selectExpr("genre AS candidate", "tokens")
-    scored = described.where("NOT is_example")
-
-    genres = summarize(examples, ["candidate"], books="count(*)", length="sum(size(tokens))")
-    uses = examples.selectExpr("candidate", "explode(tokens) AS token")
-    all_uses = max(uses.count(), 1)
-    counts = summarize(uses, ["token", "candidate"], uses="count(*)")
-    expected = summarize(counts, ["token"], expected=f"sum(uses) * {_PRIOR_TOKENS / all_uses}D")
-    evidence = lookup(counts, expected, ["token"]).selectExpr(
-        "token", "candidate", "log1p(uses / expected) AS evidence"
+    examples, scored = described.where("is_example"), described.where("NOT is_example")
+    variants = materialize(spelling_variants(examples, "genre", plurals=True))
+    labels = variants.selectExpr("spelling AS genre", "preferred AS label")
+    commonest = variants.selectExpr("max(struct(row_count, spelling)).spelling").first()[0]
+
+    best = _naive_bayes(lookup(examples, labels, ["genre"]), scored)
+    predicted = F.coalesce("label", F.lit(commonest)).alias("predicted_genre")
+    return scored.join(best, "isbn", "left").select("isbn", "genre", predicted)
+
+
+def _naive_bayes(examples: DataFrame, scored: DataFrame) -> DataFrame:
+    """The likeliest ``label`` for the ``tokens`` of each scored isbn.
+
+    The model stays a table of counts per token and label, and is applied by a join, so the
+    vocabulary may grow with the collection. Evidence is summed in decimals, which makes the
+    result independent of the order of the rows.
+    """
+    sizes = summarize(examples, ["label"], books="count(*)", length="sum(size(tokens))")
+    uses = examples.selectExpr("label", "explode(tokens) AS token")
+    counts = materialize(summarize(uses, ["token", "label"], uses="count(*)"))
+    all_uses = counts.selectExpr("coalesce(sum(uses), 1)").first()[0]
+    expected = f"sum(uses) * {_PRIOR_TOKENS / all_uses}D"
+    evidence = with_group_totals(counts, ["token"], expected=expected).selectExpr(
+        "token", "label", "CAST(log1p(uses / expected) AS DECIMAL(8, 5)) AS evidence"
     )
 
     mentions = scored.selectExpr("isbn", "size(tokens) AS size", "explode(tokens) AS token")
-    support = summarize(
-        lookup(mentions, evidence, ["token"], "inner"),
-        ["isbn", "size", "candidate"],
-        evidence="sum(CAST(evidence AS DECIMAL(8, 5)))",
-    )
+    supported = lookup(mentions, evidence, ["token"], "inner")
+    support = summarize(supported, ["isbn", "size", "label"], evidence="sum(evidence)")
     score = f"ln(books) + evidence - size * ln(length + {_PRIOR_TOKENS})"
-    best = summarize(
-        lookup(support, genres, ["candidate"]),
-        ["isbn"],
-        predicted_genre=f"max(struct({score} AS score, candidate)).candidate",
-    )
-    return scored.select("isbn", "genre").join(best, "isbn", "left")
+    likeliest = f"max(struct({score} AS score, label)).label"
+    return summarize(lookup(support, sizes, ["label"]), ["isbn"], label=likeliest)
 
 
 def _with_tokens(books: DataFrame) -> DataFrame:
@@ -62,8 +69,7 @@ def _with_tokens(books: DataFrame) -> DataFrame:
         "*",
         rf"""array_compact(array_union(
             regexp_extract_all(coalesce(title, ''), r'[\p{{L}}\p{{N}}]+', 0),
-            array({_ANY_BOOK},
-                  'publisher:' || publisher,
+            array('publisher:' || publisher,
                   'class:' || regexp_extract(shelf_mark, r'^\p{{L}}*', 0)))) AS tokens""",
     )
 

@@ -27,15 +27,21 @@ _LAPSE_DAYS = 90
 def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     """Fit a logistic regression of ``label`` on the features, and return it as an expression.
 
-    The weights are cut to six decimals, so the order of summation leaves no trace in them.
-    Without examples of both classes, all that can be learned is a constant.
+    The features, which should be on a scale of a few units, are first binned to tenths and
+    alike examples counted. So the data is read once, and the optimizer's many passes go over
+    a grid whose size does not grow with it. Without both classes only a constant is learned.
     """
-    examples = materialize(examples.selectExpr("double(label) AS label", *features))
-    count, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=1 / count, tol=1e-4).fit(vectors)
+    binned = examples.selectExpr(
+        "double(label) AS label", *(f"rint(10 * {name}) / 10 AS {name}" for name in features)
+    )
+    grid = materialize(summarize(binned, binned.columns, examples="count(*)").orderBy(binned.columns))
+    by_label = dict(grid.groupBy("label").sum("examples").collect())
+    count = sum(by_label.values())
+    if len(by_label) < 2:
+        return F.lit((by_label.get(1, 0) + 1) / (count + 2))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(grid)
+    model = LogisticRegression(weightCol="examples", regParam=1 / count, tol=1e-4).fit(vectors)
+    # Six decimals hide the last bits, which depend on the order of summation.
     terms = [f"{weight:.6f}D * {name}" for weight, name in zip(model.coefficients, features)]
     return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")
 

@@ -9,6 +9,7 @@ from lendframe.operators.ordered import as_of_join, top_per_group
 from lendframe.plans.shared import editions, with_genre
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY
+from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
 from lendframe.spec import Tables
 
@@ -97,29 +98,41 @@ def top_titles_per_genre(tables: Tables, places: int = 10) -> DataFrame:
 
 
 def author_circulation(tables: Tables) -> DataFrame:
-    """Each author's books, loans and borrowers; ``shared_loans`` splits a book among its authors."""
+    """Each author's books, loans and borrowers. ``shared_loans`` splits a book among co-authors."""
     authors = tables["authors"].select("author_id")
     named_links = tables["book_authors"].where("isbn IS NOT NULL").distinct()
     links = lookup(named_links, authors, ["author_id"], "left_semi")
-
-    readers = summarize(tables["loans"], ["isbn", "member_id"], loans="count(*)")
-    per_book = summarize(links, ["isbn"], co_authors="count(*)").join(
-        summarize(tables["loans"], ["isbn"], loans="count(*)"), "isbn"
-    )
-    credit = summarize(
-        lookup(links, per_book, ["isbn"]),
-        ["author_id"],
-        book_count="count(*)",
-        loan_count="sum(loans)",
-        shared_loans="sum(loans / co_authors)",
+    readings = materialize(summarize(tables["loans"], ["isbn", "member_id"], loans="count(*)"))
+    per_book = summarize(readings, ["isbn"], loans="sum(loans)", readers="count(member_id)").join(
+        summarize(links, ["isbn"], co_authors="count(*)"), "isbn"
     )
-    audience = summarize(
-        lookup(readers, links, ["isbn"], "inner"),
-        ["author_id"],
-        borrowers="count(DISTINCT member_id)",
+    credit = materialize(
+        summarize(
+            lookup(links, per_book, ["isbn"]),
+            ["author_id"],
+            book_count="count(*)",
+            loan_count="sum(loans)",
+            shared_loans="sum(loans / co_authors)",
+            top_isbn="max_by(isbn, readers)",
+            top_readers="max(readers)",
+        )
     )
-    report = authors.join(credit, "author_id", "left").join(audience, "author_id", "left")
-    return report.select("author_id", "book_count", "loan_count", "borrowers", "shared_loans").fillna(0)
+    beyond = _readers_beyond_top_book(lookup(links, credit, ["author_id"]), readings)
+    report = authors.join(credit, "author_id", "left").join(beyond, "author_id", "left").fillna(0)
+    borrowers = "top_readers + other_readers AS borrowers"
+    return report.selectExpr("author_id", "book_count", "loan_count", borrowers, "shared_loans")
+
+
+def _readers_beyond_top_book(links: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per author, the readers that their most read book does not already account for.
+
+    That book's readers are only counted, so a bestseller is never multiplied by its authors.
+    """
+    lesser = links.where("isbn <> top_isbn").select("isbn", "author_id", "top_isbn")
+    reached = lookup(readings.where("member_id IS NOT NULL"), lesser, ["isbn"], "inner")
+    at_top_book = reached.selectExpr("author_id", "top_isbn AS isbn", "member_id").distinct()
+    others = at_top_book.join(readings, ["isbn", "member_id"], "left_anti")
+    return summarize(others, ["author_id"], other_readers="count(*)")
 
 
 def hold_wait_times(tables: Tables) -> DataFrame:

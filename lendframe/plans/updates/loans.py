@@ -15,7 +15,6 @@ from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import IS_OPEN, LOANS, MONEY
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store, output_store
-from lendframe.spec import Tables
 
 
 def merge_edits(loans: DataFrame, edits: DataFrame, policy: Policy = DEFAULT_POLICY) -> Outcome:

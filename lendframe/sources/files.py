@@ -1,12 +1,21 @@
-"""The few file operations that Spark has no DataFrame API for, on any Hadoop file system."""
+"""Writing Parquet, and the few file operations that Spark has no DataFrame API for."""
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write to a folder that must not exist yet.
+
+    Parquet's size statistics, which Spark never reads, are left out to make writing faster.
+    """
+    writer = rows.write.option("parquet.size.statistics.enabled", "false")
+    writer.parquet(folder, partitionBy=partition_by)
 
 
 class Files:
-    """The file system that holds ``folder``, configured as the session configures it."""
+    """The Hadoop file system that holds ``folder``, configured as the session configures it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendframe.sources.files import Files
+from lendframe.sources.files import Files, write_parquet
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     scope = _scope_folder.get()
     folder = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     if not scope:
         Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)

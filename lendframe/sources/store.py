@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from lendframe.operators.changes import append
 from lendframe.schema import FEEDS, RECORDS
 from lendframe.session import concurrently
-from lendframe.sources.files import Files
+from lendframe.sources.files import Files, write_parquet
 from lendframe.sources.scratch import new_folder
 from lendframe.sources.tables import read_table
 from lendframe.spec import Tables
@@ -150,7 +150,7 @@ class Store:
     def _write(self, name: str, change: DataFrame | Write | Append, commit: str) -> dict[str, Any]:
         write = self._as_write(name, change)
         target = f"{self.root}/{name}/{commit}"
-        write.rows.write.parquet(target, partitionBy=write.partition_by)
+        write_parquet(write.rows, target, write.partition_by)
         folders = [commit]
         if write.partition_by:
             folders = [f"{commit}/{partition}" for partition in self._files.subfolders(target)]

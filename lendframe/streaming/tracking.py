@@ -63,7 +63,7 @@ def merge_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         "checkout_count": "sum(checkout_count)",
         "hold_count": "sum(hold_count)",
     }
-    clock = "timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', first_at)"
+    clock = "bigint(first_at - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
     stretches = visits.selectExpr("*", f"{clock} DIV {seconds} AS stretch")
     in_order = "PARTITION BY member_id ORDER BY first_at"
     reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -107,7 +107,7 @@ def match_returns(checkouts: DataFrame, returns: DataFrame, within: timedelta) -
     return matched.selectExpr(
         *checkouts.columns,
         f"IF({in_time}, back.request_id, NULL) AS return_id",
-        f"IF({in_time}, timestampdiff(SECOND, sent_at, back.sent_at), NULL) AS seconds_out",
+        f"IF({in_time}, bigint(back.sent_at - sent_at), NULL) AS seconds_out",
     )
 
 
