@@ -16,8 +16,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendframe", description="Run a job on library records.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(find_jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -35,8 +36,9 @@ def equivalent_sql(job: Job) -> str | None:
     """
     folder = files(job.__module__.rpartition(".")[0])
     source = folder / f"{job.__name__.removeprefix(_JOB_PREFIX)}.sql"
-    if not source.is_file():
-        return None
-    return _INCLUDE.sub(
-        lambda line: (files("lendframe") / line[1]).read_text("utf-8"), source.read_text("utf-8")
-    )
+    return _with_includes(source) if source.is_file() else None
+
+
+def _with_includes(source: Traversable) -> str:
+    text = source.read_text("utf-8")
+    return _INCLUDE.sub(lambda line: _with_includes(files("lendframe") / line[1]), text)

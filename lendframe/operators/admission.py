@@ -91,14 +91,16 @@ def _claims(
 
 def _moves(occupants: DataFrame) -> DataFrame:
     """By how much each pool's count of ``settled`` places changes at each ``moment``."""
-    steps = occupants.selectExpr(
-        "pool", "inline(array(struct(turn AS moment, 1 AS step), struct(until AS moment, -1 AS step)))"
-    ).where("step = 1 OR moment IS NOT NULL")
-    return summarize(steps, ["pool", "moment"], settled="sum(step)")
+    steps = occupants.selectExpr("pool", "stack(2, turn, 1, until, -1) AS (moment, step)")
+    happening = steps.where("step = 1 OR moment IS NOT NULL")
+    return summarize(happening, ["pool", "moment"], settled="sum(step)")
 
 
 def _count_places(claims: DataFrame, moves: DataFrame, taking: str) -> DataFrame:
-    """Add the places ``settled`` by earlier moves, and those of earlier ``rivals`` that are taking."""
+    """Count the places in use at each claim's turn.
+
+    ``settled`` counts those of the moves, and ``rivals`` those of claims that satisfy ``taking``.
+    """
     releases = summarize(
         claims.where(f"{taking} AND until IS NOT NULL"), ["pool", "until"], rivals="-count(*)"
     )
@@ -142,7 +144,9 @@ def _admitted_turns(claims: DataFrame, moves: DataFrame) -> DataFrame:
 def _decide_by_bounds(pending: DataFrame, moves: DataFrame) -> DataFrame:
     """Bring ``held``, the places known to be taken, up to date, and give each row a ``verdict``."""
     counted = _count_places(pending, moves, "takes").selectExpr(
-        *_CLAIM, "held + settled AS held", "(held + settled + rivals >= capacity) IS TRUE AS crowded"
+        *_CLAIM,
+        "held + settled AS held",
+        "(held + settled + rivals >= capacity) IS TRUE AS crowded",
     )
     verdict = """
         CASE WHEN bool_or(held >= capacity) OVER (PARTITION BY turn) THEN false
@@ -189,5 +193,5 @@ def _play_through(claims: DataFrame) -> DataFrame:
                     heapq.heappush(releases[claim["pool"]], until)
         yield pa.RecordBatch.from_pylist(verdicts)
 
-    hashable = claims.selectExpr("turn", "to_json(pool) AS pool", "capacity", "takes", "until", "held")
-    return hashable.coalesce(1).sortWithinPartitions("turn").mapInArrow(play, "turn long, played boolean")
+    in_one_task = claims.withColumn("pool", F.to_json("pool")).coalesce(1)
+    return in_one_task.sortWithinPartitions("turn").mapInArrow(play, "turn long, played boolean")

@@ -28,7 +28,8 @@ def mark_deleted(
     gone: dict[str, DataFrame] = {}
 
     def mark(spec: TableSpec) -> None:
-        causes = [(gone[key.parent], key.columns) for key in spec.foreign_keys if key.parent in gone]
+        followed = [key for key in spec.foreign_keys if key.parent in gone]
+        causes = [(gone[key.parent], key.columns) for key in followed]
         if spec.name in keys:
             causes.append((keys[spec.name], spec.primary_key))
         if not causes:

@@ -42,7 +42,7 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     into a circle. Every pass doubles the distance covered. A pass in which no path ends shows
     that only circles are left, since a longer path would have had a shorter one inside it.
     """
-    moving = materialize(links.selectExpr(*scope, "source", "target", "1L AS hops", "false AS ended"))
+    moving = materialize(links.selectExpr("*", "1L AS hops", "false AS ended"))
     finished = []
     while True:
         onward = union_all([moving, *finished]).selectExpr(
@@ -75,7 +75,8 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, merge.selectExpr(f"node AS {end}", f"component AS _{end}"), [end])
-    return edges.where("_a <> _b").selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b").distinct()
+    crossing = edges.where("_a <> _b")
+    return crossing.selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b").distinct()
 
 
 def _union_find(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.session import shuffle_partitions, task_rows
+from lendframe.sources.scratch import materialize
+
+_SAMPLED_ROWS_PER_STRIP = 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -85,27 +88,39 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     not notice it. Here both sides of a crowded key are cut into strips, and each pair of
     strips, a tile of about one task's worth of matches, is joined under a key of its own.
     """
+    crowded = materialize(_strip_counts(left, right, keys))
+    strips = []
+    if not crowded.isEmpty():
+        strips = ["_left_strip", "_right_strip"]
+        left = _in_tiles(left, crowded, keys, own="_left", other="_right")
+        right = _in_tiles(right, crowded, keys, own="_right", other="_left")
+    tile = [*keys, *strips]
+    partitions = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(partitions, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), tile).drop(*strips)
+
+
+def _strip_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The strips that each side of a crowded key needs. Any counts give the same join."""
     strip_rows = isqrt(task_rows(left.sparkSession))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_STRIP / strip_rows)
     sides = union_all(
         [left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left")]
     )
-    crowded = summarize(
-        sides,
+    return summarize(
+        sides.sample(fraction, seed=0),
         keys,
-        _across=f"ceil(count_if(_is_left) / {strip_rows})",
-        _down=f"ceil(count_if(NOT _is_left) / {strip_rows})",
-    ).where("_across * _down > 1")
-
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(side, crowded, keys).selectExpr(
-            *side.columns,
-            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}, 1)) AS {own}_strip",
-            f"explode(sequence(0L, coalesce({other}, 1) - 1)) AS {other}_strip",
-        )
-
-    strips = ["_across_strip", "_down_strip"]
-    tile = [*keys, *strips]
-    partitions = shuffle_partitions(left.sparkSession)
-    spread_left = tiles(left, "_across", "_down").repartition(partitions, *tile)
-    spread_right = tiles(right, "_down", "_across").repartition(partitions, *tile)
-    return spread_left.join(spread_right.hint("merge"), tile).drop(*strips)
+        _left_strips=f"1 + floor(count_if(_is_left) / {strip_rows * fraction}D)",
+        _right_strips=f"1 + floor(count_if(NOT _is_left) / {strip_rows * fraction}D)",
+    ).where("_left_strips * _right_strips > 1")
+
+
+def _in_tiles(
+    side: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Put each row in one strip of its own side, and repeat it for every strip of the other."""
+    return lookup(side, crowded, keys).selectExpr(
+        *side.columns,
+        f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}_strips, 1)) AS {own}_strip",
+        f"explode(sequence(0L, coalesce({other}_strips, 1) - 1)) AS {other}_strip",
+    )

@@ -157,7 +157,8 @@ def _windowed_in_slices(
 
     sliced = _sorted_slices(rows.withColumns(inputs), [*keys, *order_by])
     whole_slice = {name: f"{function}({name})" for name, (function, _) in aggregates.items()}
-    outside = _windowed(summarize(sliced, slice_key, **whole_slice), keys, ["_slice"], before, after)
+    slice_totals = summarize(sliced, slice_key, **whole_slice)
+    outside = _windowed(slice_totals, keys, ["_slice"], before, after)
     framed = union_all(
         [
             sliced.selectExpr("*", "0 AS _edge"),

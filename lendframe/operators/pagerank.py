@@ -2,17 +2,20 @@
 
 Restarts are modelled as one extra node, which every node passes a share of its score to and
 which passes its own equally to all. A step is then a single join and sum with no global total to
-wait for, so several steps can be chained in one Spark job.
+wait for, so several steps can be chained in one query. A node with more edges than one task
+should take has them spread over several shards, each of which is sent the node's score.
 """
 
 from pyspark.sql import DataFrame
 
 from lendframe.operators.joins import lookup, summarize, union_all
-from lendframe.session import shuffle_partitions, task_rows
+from lendframe.session import shuffle_partitions, side_by_side, task_rows
 from lendframe.sources.scratch import materialize
 
+# The id of the restart node: the lowest BIGINT, which no real node may have.
 _RESTART = "-9223372036854775808L"
 _STEPS_PER_CHECK = 7
+_MIN_PARTITION_ROWS = 50_000
 
 
 def pagerank(
@@ -27,64 +30,67 @@ def pagerank(
     A node without outgoing edges spreads its score over all nodes. Iteration stops when several
     steps together move the scores by less than ``tolerance`` in total.
     """
-    nodes, edges = materialize(nodes), materialize(edges)
+    spark = nodes.sparkSession
+    nodes, edges = side_by_side(
+        spark,
+        lambda: materialize(nodes),
+        lambda: materialize(edges.withColumnRenamed("source", "node")),
+    )
     node_count = nodes.count()
     if node_count == 0:
         return nodes.selectExpr("node", "0D AS score")
-    states = materialize(_states(nodes, edges, node_count))
-    is_sharded = not states.where("shards > 1").isEmpty()
-    key = ["node", "shard"] if is_sharded else ["node"]
-    moves = _transitions(states, edges, node_count, damping)
-    # The cache is filled once, below, and can be rebuilt from the written tables if it is lost.
-    moves = moves.repartition(shuffle_partitions(nodes.sparkSession), *key).persist()
 
-    scores = states.selectExpr("node", "shards", f"{1 / (node_count + 1)}D AS score")
+    states = materialize(_states(nodes, edges, node_count))
+    edge_count, most_shards = states.selectExpr("sum(degree)", "max(shards)").first()
+    key = ["node", "shard"] if most_shards > 1 else ["node"]
+    partitions = min(shuffle_partitions(spark), 1 + edge_count // _MIN_PARTITION_ROWS)
+    # If an executor is lost, its part of this cache is rebuilt from the written tables.
+    moves = _moves(states, edges, node_count, damping).repartition(partitions, *key).persist()
     try:
         moves.count()
-        for _ in range(0, max_steps, _STEPS_PER_CHECK):
-            previous = scores.selectExpr("node", "score AS previous")
-            for _ in range(_STEPS_PER_CHECK):
-                scores = _step(scores, moves, key)
-            scores = materialize(scores)
-            change = scores.join(previous, "node").selectExpr("sum(abs(score - previous))")
-            if change.first()[0] < tolerance:
-                real = scores.where(f"node <> {_RESTART}")
-                total = real.selectExpr("sum(score)").first()[0]
-                return real.selectExpr("node", f"score / {total}D AS score")
+        start = states.selectExpr("node", "shards", f"{1 / (node_count + 1)}D AS score")
+        scores = _iterate(start, moves, key, tolerance, max_steps).where(f"node <> {_RESTART}")
     finally:
         moves.unpersist()
-    raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
+    total = scores.selectExpr("sum(score)").first()[0]
+    return scores.selectExpr("node", f"score / {total}D AS score")
 
 
 def _states(nodes: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
-    """Every node with its outgoing weight, and the ``shards`` that its edges are spread over."""
-    outgoing = summarize(
-        edges.withColumnRenamed("source", "node"), ["node"], degree="count(*)", outflow="sum(weight)"
-    )
+    """Every node with the number and weight of its outgoing edges, and its number of shards."""
+    outgoing = summarize(edges, ["node"], degree="count(*)", outflow="sum(weight)")
     restart = nodes.sparkSession.sql(f"SELECT {_RESTART} AS node, {node_count}L AS degree")
     shards = f"ceil(coalesce(degree, 1) / {task_rows(nodes.sparkSession)}) AS shards"
-    return union_all([nodes.join(outgoing, "node", "left"), restart]).selectExpr(
-        "node", "outflow", shards
-    )
+    return union_all([nodes.join(outgoing, "node", "left"), restart]).selectExpr("*", shards)
 
 
-def _transitions(states: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+def _moves(states: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The ``chance`` of moving from a ``shard`` of a node to each target."""
     real = states.where(f"node <> {_RESTART}")
-    linked = lookup(edges.withColumnRenamed("source", "node"), real.drop("shards"), ["node"])
-    moves = union_all(
-        [
-            linked.selectExpr("node", "target", f"{damping}D * weight / outflow AS chance"),
-            real.selectExpr(
-                "node", f"{_RESTART} AS target", f"IF(outflow IS NULL, 1, 1 - {damping}D) AS chance"
-            ),
-            real.selectExpr(f"{_RESTART} AS node", "node AS target", f"{1 / node_count}D AS chance"),
-        ]
+    to_restart = real.selectExpr("node", f"{_RESTART} AS target")
+    from_restart = real.selectExpr(f"{_RESTART} AS node", "node AS target")
+    chance = f"""CASE WHEN node = {_RESTART} THEN {1 / node_count}D
+                      WHEN outflow IS NULL THEN 1
+                      WHEN target = {_RESTART} THEN 1 - {damping}D
+                      ELSE {damping}D * weight / outflow END"""
+    moves = lookup(union_all([edges, to_restart, from_restart]), states, ["node"]).selectExpr(
+        "node", "pmod(xxhash64(target), shards) AS shard", "target", f"{chance} AS chance"
     )
-    sharded = lookup(moves, states.select("node", "shards"), ["node"]).selectExpr(
-        "node", "pmod(xxhash64(target), shards) AS shard", "target", "chance"
-    )
-    return lookup(sharded, states.selectExpr("node AS target", "shards AS target_shards"), ["target"])
+    return lookup(moves, states.selectExpr("node AS target", "shards AS target_shards"), ["target"])
+
+
+def _iterate(
+    scores: DataFrame, moves: DataFrame, key: list[str], tolerance: float, max_steps: int
+) -> DataFrame:
+    for _ in range(0, max_steps, _STEPS_PER_CHECK):
+        previous = scores.selectExpr("node", "score AS previous")
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _step(scores, moves, key)
+        scores = materialize(scores)
+        change = scores.join(previous, "node").selectExpr("sum(abs(score - previous))").first()[0]
+        if change < tolerance:
+            return scores
+    raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
 
 
 def _step(scores: DataFrame, moves: DataFrame, key: list[str]) -> DataFrame:

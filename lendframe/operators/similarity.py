@@ -59,8 +59,8 @@ def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
     contents = items.select("owner", "item")
     probes = lookup(proposed, contents, ["owner"], "inner")
     common = probes.join(contents.withColumnRenamed("owner", "other"), ["other", "item"])
-    verified = summarize(common, pair, shared="count(*)").where(enough("shared", "size + other_size"))
-    return verified.selectExpr(
+    counted = summarize(common, pair, shared="count(*)")
+    return counted.where(enough("shared", "size + other_size")).selectExpr(
         "least(owner, other) AS owner_a",
         "greatest(owner, other) AS owner_b",
         "shared",
@@ -95,8 +95,8 @@ def frequent_pairs(rows: DataFrame, min_owners: int) -> DataFrame:
     hopeful = materialize(pairs.where(f"owners + least(heavy_a, heavy_b) >= {min_owners}"))
 
     counted = hopeful.join(_count_owners(hopeful, marked.where("is_heavy")), _PAIR, "left")
-    totals = counted.selectExpr(*_PAIR, "owners + coalesce(more, 0) AS owners", "owners_a", "owners_b")
-    return totals.where(f"owners >= {min_owners}")
+    totals = counted.withColumn("owners", F.expr("owners + coalesce(more, 0)"))
+    return totals.where(f"owners >= {min_owners}").select(*_PAIR, "owners", "owners_a", "owners_b")
 
 
 def _side(baskets: DataFrame, side: str) -> DataFrame:

@@ -44,8 +44,9 @@ def check_out_each(tables: Tables, batch: DataFrame, policy: Policy = DEFAULT_PO
 
 def loan_quota(tables: Tables, batch: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The loan cap alone: each request's member's open loans before it, and the verdict."""
-    counted = with_places_taken(batch, tables["loans"], loan_cap(policy), "request_id", "open_before")
-    verdict = f"open_before >= {policy.loan_cap} AS rejected"
+    cap = loan_cap(policy)
+    counted = with_places_taken(batch, tables["loans"], cap, "request_id", "open_before")
+    verdict = f"open_before >= {cap.capacity} AS rejected"
     return counted.selectExpr("request_id", "member_id", "open_before", verdict)
 
 

@@ -69,9 +69,7 @@ def replay(tables: Tables, desk_requests: DataFrame, policy: Policy = DEFAULT_PO
     new_loans, holds, returns = side_by_side(
         spark,
         lambda: _with_next_ids(accepted, tables, LOANS),
-        lambda: _with_next_ids(
-            vet_holds_in_order(others.where("kind = 'hold'"), tables["holds"], policy), tables, HOLDS
-        ),
+        lambda: _vet_holds(others.where("kind = 'hold'"), tables, policy),
         lambda: _vet_returns(others.where("kind = 'return'"), union_all([were_open, accepted])),
     )
     unknown_kinds = others.where(not_among("kind", KIND_COLUMNS))
@@ -126,7 +124,12 @@ def _decide_checkouts(
     return flagged.select(*timeline.columns, COPY_OUT.name, reason)
 
 
+def _vet_holds(holds: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
+    return _with_next_ids(vet_holds_in_order(holds, tables["holds"], policy), tables, HOLDS)
+
+
 def _vet_returns(returns: DataFrame, loans: DataFrame) -> DataFrame:
+    """A return that finds its copy out, yet closes none of the loans, is dated too early."""
     closers = loans.selectExpr("closed_by AS request_id")
     reason = first_reason({"not_out": "NOT copy_out", "dates": "NOT closes"})
     flagged = with_match_flag(returns, closers, ["request_id"], "closes")
@@ -144,7 +147,7 @@ def run_desk_replay(
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Apply all desk requests in order, so that a return frees its copy and a place under the cap."""
+    """Apply all desk requests in order; a return frees its copy and a place under the cap."""
     tables = open_store(spark, data_dir)
     outcome = apply_requests(tables, tables["desk_requests"], policy)
     return outcome.publish(tables, output_dir).select("request_id", "outcome")

@@ -93,7 +93,8 @@ def closings_of_checkouts(checkouts: DataFrame, returns: DataFrame) -> DataFrame
 def close_loans(loans: DataFrame, policy: Policy) -> DataFrame:
     """Close the loans that have a ``closed_on`` date, adding their ``fine`` to the amount due."""
     fined = loans.withColumn("fine", late_fine("due_date", "closed_on", policy))
-    closed = {"return_date": F.col("closed_on"), "amount_due": plus_fine("amount_due", F.col("fine"))}
+    amount = plus_fine("amount_due", F.col("fine"))
+    closed = {"return_date": F.col("closed_on"), "amount_due": amount}
     return update_where(fined, IS_CLOSING, closed)
 
 

@@ -3,7 +3,8 @@ WITH RECURSIVE links AS (
 ), pairs AS (
     SELECT DISTINCT x.author_id AS a, y.author_id AS b FROM links x JOIN links y USING (isbn)
 ), reach (author_id, origin) AS (
-    SELECT author_id, author_id FROM authors WHERE author_id NOT IN (SELECT a FROM pairs WHERE b < a)
+    SELECT author_id, author_id FROM authors
+    WHERE author_id NOT IN (SELECT a FROM pairs WHERE b < a)
     UNION
     SELECT b, origin FROM reach JOIN pairs ON author_id = a WHERE origin < b
 )

@@ -29,7 +29,8 @@ def spelling_variants(rows: DataFrame, column: str, plurals: bool = False) -> Da
     """
     spellings = rows.selectExpr(f"{column} AS spelling").where("spelling IS NOT NULL")
     match_key = F.regexp_replace(fold("spelling"), r"s\z", "") if plurals else fold("spelling")
-    keyed = summarize(spellings, ["spelling"], row_count="count(*)").withColumn("match_key", match_key)
+    counts = summarize(spellings, ["spelling"], row_count="count(*)")
+    keyed = counts.withColumn("match_key", match_key)
     commonest = "min(struct(-row_count AS rarity, spelling)).spelling"
     return with_group_totals(keyed, ["match_key"], preferred=commonest)
 
@@ -61,8 +62,9 @@ def edition_groups(tables: Tables) -> DataFrame:
         authors="""array(count(*), min(author_id), max(author_id),
                          bit_xor(xxhash64(1, author_id)), bit_xor(xxhash64(2, author_id)))""",
     )
-    books = editions(tables, "title").withColumn("title", fold("title"))
-    lent = with_match_count(books.join(author_sets, "isbn", "left"), tables["loans"], ["isbn"], "loans")
+    titles = editions(tables, "title").withColumn("title", fold("title"))
+    books = titles.join(author_sets, "isbn", "left")
+    lent = with_match_count(books, tables["loans"], ["isbn"], "loans")
     keyed = materialize(lent.selectExpr("isbn", "loans", "authors", "nullif(title, '') AS title"))
     works = with_group_totals(
         keyed, ["title", "authors"], first_isbn="min(isbn)", size="count(*)", all_loans="sum(loans)"

@@ -10,7 +10,6 @@ from lendframe.operators.communities import find_communities
 from lendframe.operators.joins import lookup, summarize, union_all
 from lendframe.operators.similarity import frequent_pairs, similar_sets
 from lendframe.plans.shared import editions, of_known_members, with_genre
-from lendframe.session import shuffle_partitions
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
 from lendframe.spec import Tables
@@ -18,8 +17,8 @@ from lendframe.spec import Tables
 
 def borrowed_together(tables: Tables, min_members: int = 3) -> DataFrame:
     """Pairs of books that enough members took on one day, and their share of each's borrowers."""
-    visits = tables["loans"].selectExpr("member_id AS owner", "loan_date AS occasion", "isbn AS item")
-    return frequent_pairs(visits.dropna(), min_members).selectExpr(
+    loans = tables["loans"].select("member_id", "loan_date", "isbn").dropna()
+    return frequent_pairs(loans.toDF("owner", "occasion", "item"), min_members).selectExpr(
         "item_a AS isbn_a",
         "item_b AS isbn_b",
         "owners AS member_count",
@@ -48,7 +47,8 @@ def frequent_genre_sets(tables: Tables, min_support: Fraction = Fraction(1, 20))
     total = max(baskets.count(), 1)
     # Half a basket below the threshold, so that floating point cannot move it either way.
     support = (ceil(min_support * total) - 0.5) / total
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    miner = FPGrowth(minSupport=support, numPartitions=cores)
     return miner.fit(baskets).freqItemsets.selectExpr(
         "sort_array(items) AS genres",
         "size(items) AS set_size",
@@ -84,8 +84,10 @@ def reading_communities(tables: Tables) -> DataFrame:
         main_genre="max(struct(loans, genre)).genre",
     )
     nodes = union_all(
-        side.selectExpr(f"'{kind}' AS node_type", f"{key} AS node_id", "community", "inside", "weight")
-        for side, kind, key in ((found.left, "member", "member_id"), (found.right, "book", "isbn"))
+        [
+            found.left.selectExpr("*", "'member' AS node_type", "member_id AS node_id"),
+            found.right.selectExpr("*", "'book' AS node_type", "isbn AS node_id"),
+        ]
     )
     return lookup(nodes, profiles, ["community"]).selectExpr(
         "node_type",

@@ -8,10 +8,12 @@ from lendframe.operators.constraints import violation_counts
 from lendframe.operators.joins import not_matching, summarize, union_all
 from lendframe.operators.quota import with_full_flags
 from lendframe.plans.desk.rules import hold_cap, loan_cap
+from lendframe.plans.inserts.bulk import literal_load
 from lendframe.plans.outcome import Outcome
 from lendframe.plans.shared import open_loans
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY, HOLDS, IS_ACTIVE, LOANS, RECORDS
+from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
 from lendframe.spec import Tables
@@ -41,7 +43,25 @@ def count_violations(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 def validated_load(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Outcome:
     """The violation report and, only if it is clean, the seven tables."""
-    counts = materialize(count_violations(tables, policy))
+    return _commit_if_clean(tables, count_violations(tables, policy))
+
+
+def seed_load(literal_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> Outcome:
+    """Build a new library from insert rows as one transaction, under every rule.
+
+    The report has one more line than that of a validated load, for rows that cannot be read.
+    """
+    converted = literal_load(literal_rows, policy)
+    typed = [converted.changes[name] for name in RECORDS]
+    tables = dict(zip(RECORDS, concurrently(literal_rows.sparkSession, materialize, typed)))
+    unreadable = converted.changes["quarantine"].selectExpr(
+        "'literal_rows' AS table_name", "'readable' AS rule_name", "count(*) AS bad_rows"
+    )
+    return _commit_if_clean(tables, count_violations(tables, policy).unionByName(unreadable))
+
+
+def _commit_if_clean(tables: Tables, violations: DataFrame) -> Outcome:
+    counts = materialize(violations)
     committed = counts.where("bad_rows > 0").isEmpty()
     report = counts.withColumn("committed", F.lit(committed))
     changes = {"violations": report}
@@ -70,3 +90,14 @@ def run_validated_load(
     """Load all seven tables if no row breaks a rule, and report the bad rows per rule."""
     tables = open_store(spark, data_dir)
     return validated_load(tables, policy).publish(tables, output_dir)
+
+
+def run_seed_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Set up a library from insert rows given as text, all or nothing, under every rule."""
+    tables = open_store(spark, data_dir)
+    return seed_load(tables["literal_rows"], policy).publish(tables, output_dir)

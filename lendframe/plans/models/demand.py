@@ -52,8 +52,8 @@ def _daily_level() -> str:
     """
     recent = _daily_mean(-_MONTH, _MONTH)
     oldest_needed = -_YEAR - _HALF_YEAR
-    growth = f"try_divide({_daily_mean(-_HALF_YEAR, _HALF_YEAR)}, {_daily_mean(oldest_needed, _HALF_YEAR)})"
-    seasonal = f"{_daily_mean(-_YEAR - 7, _MONTH + 14)} * {growth}"
+    now, then = (_daily_mean(first_day, _HALF_YEAR) for first_day in (-_HALF_YEAR, oldest_needed))
+    seasonal = f"{_daily_mean(-_YEAR - 7, _MONTH + 14)} * try_divide({now}, {then})"
     return f"coalesce(IF(min(day) <= {oldest_needed}, ({recent} + {seasonal}) / 2, NULL), {recent})"
 
 

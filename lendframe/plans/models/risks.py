@@ -34,7 +34,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     binned = examples.selectExpr(
         "double(label) AS label", *(f"rint(10 * {name}) / 10 AS {name}" for name in features)
     )
-    grid = materialize(summarize(binned, binned.columns, examples="count(*)").orderBy(binned.columns))
+    cells = summarize(binned, binned.columns, examples="count(*)")
+    grid = materialize(cells.orderBy(binned.columns))
     by_label = dict(grid.groupBy("label").sum("examples").collect())
     count = sum(by_label.values())
     if len(by_label) < 2:
@@ -84,12 +85,12 @@ def late_return_risk(tables: Tables, cutoff: date = LATENESS_CUTOFF) -> DataFram
 
 
 def member_lapse_risk(tables: Tables, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
-    """For those who borrowed in the year before ``cutoff``, the chance of no loan in the next quarter.
+    """For each borrower of the year before ``cutoff``, the chance of no loan in the next quarter.
 
     The model is fitted to the same question asked one year earlier, whose answers are known.
     """
-    before = tables["loans"].where(f"loan_date < DATE '{cutoff}'")
-    visits = materialize(of_known_members(before.select("member_id", "loan_date").distinct(), tables))
+    before = tables["loans"].where(f"loan_date < DATE '{cutoff}'").select("member_id", "loan_date")
+    visits = materialize(of_known_members(before.distinct(), tables))
     features = ["idle", "tenure", "quarter_visits", "year_visits"]
     risk = fit_probability(_habits(visits, cutoff - timedelta(days=_ACTIVE_DAYS)), features)
     return _habits(visits, cutoff).select("member_id", risk.alias("risk"))

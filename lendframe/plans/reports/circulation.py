@@ -32,9 +32,8 @@ def daily_loans_out(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFram
             overdue_from, 0L,    0L,    late_loans,
             return_date,  0L,    loans, -late_loans) AS (calendar_date, lent, returned, overdue)"""
     )
-    daily = summarize(
-        changes, ["calendar_date"], lent="sum(lent)", returned="sum(returned)", overdue="sum(overdue)"
-    )
+    sums = {name: f"sum({name})" for name in ("lent", "returned", "overdue")}
+    daily = summarize(changes, ["calendar_date"], **sums)
     series = with_every_day(daily, "calendar_date", policy.today).fillna(0)
     return series.selectExpr(
         "calendar_date",

@@ -54,8 +54,8 @@ def approx_rolling_active_members(
         later_days = ", ".join(f"date_add(calendar_date, {lag})" for lag in lags)
         spread = sketches.selectExpr(f"explode(array({later_days})) AS calendar_date", "sketch")
         sketches = summarize(spread, ["calendar_date"], sketch="hll_union_agg(sketch)")
-    estimates = sketches.selectExpr("calendar_date", "hll_sketch_estimate(sketch) AS active_members")
-    return with_every_day(estimates, "calendar_date", policy.today).fillna(0)
+    daily = sketches.selectExpr("calendar_date", "hll_sketch_estimate(sketch) AS active_members")
+    return with_every_day(daily, "calendar_date", policy.today).fillna(0)
 
 
 def approx_loan_length_quantiles(tables: Tables) -> DataFrame:

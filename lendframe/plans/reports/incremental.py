@@ -39,7 +39,10 @@ def _merged(store: Store, tables: Tables, loans: DataFrame) -> DataFrame:
     if SUMMARY in store:
         rows = rows.unionByName(store[SUMMARY])
     return summarize(
-        rows, ["genre", "loan_month"], loan_count="sum(loan_count)", last_loan_id="max(last_loan_id)"
+        rows,
+        ["genre", "loan_month"],
+        loan_count="sum(loan_count)",
+        last_loan_id="max(last_loan_id)",
     )
 
 

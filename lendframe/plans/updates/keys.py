@@ -28,9 +28,10 @@ def delete_rows(tables: Tables, key_changes: DataFrame) -> Outcome:
     """Carry out the deletions, and report each distinct row that goes."""
     named = {table: _requests(key_changes, "delete", table) for table in parent_names(RECORDS)}
     marked = mark_deleted(tables, RECORDS, named)
-    deleted = _list_rows({name: rows.where("deleted") for name, rows in marked.items()}, _ROW_LABELS)
+    gone = {name: rows.where("deleted") for name, rows in marked.items()}
     kept = {name: rows.where("NOT deleted").drop("deleted") for name, rows in marked.items()}
-    return Outcome(deleted.select("table_name", "row_id", "isbn", "copy_no"), kept)
+    report = _list_rows(gone, _ROW_LABELS).select("table_name", "row_id", "isbn", "copy_no")
+    return Outcome(report, kept)
 
 
 def change_keys(
@@ -43,7 +44,8 @@ def change_keys(
     """
 
     def vet(table: str) -> DataFrame:
-        return vet_rekeys(tables, RECORDS[table], _requests(key_changes, "rekey", table), "change_id")
+        requests = _requests(key_changes, "rekey", table)
+        return vet_rekeys(tables, RECORDS[table], requests, "change_id")
 
     vetted = concurrently(key_changes.sparkSession, vet, targets)
     current, changed = {}, {}

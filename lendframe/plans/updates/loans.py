@@ -27,7 +27,8 @@ def merge_edits(loans: DataFrame, edits: DataFrame, policy: Policy = DEFAULT_POL
     the result of the whole sequence, however many edits one loan has.
     """
     vetted = materialize(_vet_edits(loans, edits))
-    closing = f"min(edit_id) FILTER (WHERE {ACCEPTED} AND {IS_OPEN} AND new_return_date IS NOT NULL)"
+    closes = f"{ACCEPTED} AND {IS_OPEN} AND new_return_date IS NOT NULL"
+    closing = f"min(edit_id) FILTER (WHERE {closes})"
     matched = with_group_totals(vetted.where("is_stored"), ["loan_id"], closing_edit=closing)
     history = summarize(
         matched,
@@ -90,9 +91,10 @@ def due_date_history(loans: DataFrame, edits: DataFrame) -> DataFrame:
 def renew_overdue(loans: DataFrame, policy: Policy = DEFAULT_POLICY) -> Outcome:
     """Give overdue open loans a new period from today, charging the calendar days already late."""
     overdue = f"({IS_OPEN} AND due_date < DATE '{policy.today}') IS TRUE"
+    fine = elapsed_fine("due_date", F.lit(policy.today), policy)
     renewal = {
         "due_date": F.lit(policy.today + timedelta(days=policy.loan_days)),
-        "amount_due": plus_fine("amount_due", elapsed_fine("due_date", F.lit(policy.today), policy)),
+        "amount_due": plus_fine("amount_due", fine),
     }
     updated = update_where(loans.selectExpr("*", f"{overdue} AS renewed"), "renewed", renewal)
     report = updated.select("loan_id", "due_date", "amount_due", "renewed")
@@ -110,7 +112,8 @@ def _vet_edits(loans: DataFrame, edits: DataFrame) -> DataFrame:
     sound = "(least(new_due_date, new_return_date) > loan_date) IS NOT FALSE"
     resulting_dates = "coalesce(new_due_date, due_date), coalesce(new_return_date, return_date)"
     mends = f"(least({resulting_dates}) > loan_date) IS NOT FALSE"
-    mended = with_group_totals(paired, ["loan_id"], mended_by=f"min(edit_id) FILTER (WHERE {mends})")
+    first_mending = f"min(edit_id) FILTER (WHERE {mends})"
+    mended = with_group_totals(paired, ["loan_id"], mended_by=first_mending)
     reason = first_reason(
         {
             "unknown_loan": "is_stored IS NULL",
@@ -122,7 +125,8 @@ def _vet_edits(loans: DataFrame, edits: DataFrame) -> DataFrame:
 
 def _latest(column: str, among: str = "true") -> str:
     """The last value that an accepted edit gave the column."""
-    return f"max_by({column}, edit_id) FILTER (WHERE {ACCEPTED} AND {column} IS NOT NULL AND {among})"
+    sets_it = f"{ACCEPTED} AND {column} IS NOT NULL"
+    return f"max_by({column}, edit_id) FILTER (WHERE {sets_it} AND {among})"
 
 
 def run_loan_edit_merge(

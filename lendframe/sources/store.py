@@ -91,15 +91,14 @@ class Store:
         return self._frames[name]
 
     def read(self, name: str, where: str | None = None) -> DataFrame:
-        """Read a table. A condition on its partition column skips the other partitions."""
-        if name not in self:
-            rows = read_table(self.spark, self.root, _DECLARED[name])
-            return rows.where(where) if where else rows
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        rows = reader.parquet(*self.folders(name))
-        columns = _DECLARED[name].columns if name in _DECLARED else schema.names
-        return (rows.where(where) if where else rows).selectExpr(*columns)
+        """Read a table, never inferring its schema. A condition can skip whole partitions."""
+        spec = _DECLARED.get(name)
+        if name not in self and spec is None:
+            raise KeyError(f"{self.root} has no table {name}")
+        rows = self._stored_rows(name) if name in self else read_table(self.spark, self.root, spec)
+        if where:
+            rows = rows.where(where)
+        return rows.selectExpr(*spec.columns) if spec and self.partition_column(name) else rows
 
     def partition_column(self, name: str) -> str | None:
         """The column by whose values a published table is divided into folders, if any."""
@@ -135,6 +134,27 @@ class Store:
         """Publish all the tables of a draft as the next version, without writing them again."""
         return self._commit(draft._tables, marks)
 
+    def compact(self, *names: str) -> Store:
+        """Rewrite tables that many appends have spread over many small folders."""
+        return self.publish(
+            {name: Write(self._stored_rows(name), self.partition_column(name)) for name in names}
+        )
+
+    def unused_folders(self) -> list[str]:
+        """The folders that only other versions, drafts or failed runs wrote, for housekeeping."""
+        unused = []
+        for name, table in self._tables.items():
+            used = {folder.split("/")[0] for folder in table["folders"]}
+            commits = self._files.subfolders(f"{self.root}/{name}")
+            unused += [f"{self.root}/{name}/{commit}" for commit in commits if commit not in used]
+        return unused
+
+    def _stored_rows(self, name: str) -> DataFrame:
+        """A published table with the schema it was written with, partition column included."""
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*self.folders(name)).selectExpr(*schema.names)
+
     def _commit(
         self, tables: Mapping[str, Any], marks: Mapping[str, Any] | None, reset: bool = False
     ) -> Store:

@@ -65,13 +65,14 @@ def unseen(requests: DataFrame, store: Store, *ledgers: str) -> DataFrame:
     """The requests that none of the store's ledger tables holds yet.
 
     This keeps the memory of past requests in Parquet and not in streaming state. Only the part
-    of a ledger within the batch's range of ids is read.
+    of a ledger from the batch's lowest id onwards is read.
     """
     seen = [store[name].select("request_id") for name in ledgers if name in store]
     if not seen:
         return requests
     lowest = requests.selectExpr("coalesce(min(request_id), 0)").first()[0]
-    return requests.join(union_all(seen).where(f"request_id >= {lowest}"), "request_id", "left_anti")
+    recent = union_all(seen).where(f"request_id >= {lowest}")
+    return requests.join(recent, "request_id", "left_anti")
 
 
 def added(rows: DataFrame) -> Write:
@@ -98,7 +99,8 @@ def revise(
 
 
 def _read_feed(source: Store, pace: Pace) -> DataFrame:
-    reader = source.spark.readStream.schema(DESK_REQUESTS.schema)
+    # By default the source would skip a file dated over a week before the newest it has seen.
+    reader = source.spark.readStream.schema(DESK_REQUESTS.schema).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source takes a single file only if its path is a pattern.

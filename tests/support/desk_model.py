@@ -80,7 +80,8 @@ class Desk:
     def _check_out(self, request):
         if len(self._open_loans(request["member_id"])) >= self.policy.loan_cap:
             return "loan_cap"
-        if any(_not_after(request[end], request["loan_date"]) for end in ("due_date", "return_date")):
+        ends = (request["due_date"], request["return_date"])
+        if any(_not_after(end, request["loan_date"]) for end in ends):
             return "dates"
         if self._is_repeat("loans", request, "loan_date"):
             return "business_key"
@@ -109,5 +110,6 @@ class Desk:
         for loan in out:
             loan.update(return_date=today, closed_by=request["request_id"])
             if loan["due_date"] is not None and loan["amount_due"] is not None:
-                loan["amount_due"] += self.policy.daily_fine * max(today.day - loan["due_date"].day, 0)
+                days = max(today.day - loan["due_date"].day, 0)
+                loan["amount_due"] += self.policy.daily_fine * days
         return None

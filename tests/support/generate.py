@@ -9,20 +9,23 @@ from datetime import datetime, time, timedelta
 from decimal import Decimal
 
 from lendframe.schema import RECORDS
-from tests.support.tables import LOAN_DEFAULTS, TODAY, day
+from tests.support.tables import LOAN_DEFAULTS, TODAY, author, day
 
 _MEMBERS, _BOOKS, _AUTHORS = 14, 24, 30
 _FIRST_NAMES = ["Ana", "ANA", " Aná", "Ana Bo", ""]
 _LAST_NAMES = ["Moss", "Mos", "Most", "Mist", "Móss", "M\U0001f4d8ss", "Ross ", "Vale", "", "a"]
 _GENRES = ["Saga", "Sagas", " saga", "Épic", "Épic", "Verse", "s", ""]
-_TITLES = ["Tide", "tide ", "Tíde", "À sea", "Zed", "10 keys", "9 keys", "a-b", "a b", " ", "x\ny"]
+_TITLES = ["Tide", "tide ", "Tíde", "À sea", "Zed", "10 a", "9 a", "a-b", "a b", " ", "", "x\ny"]
 _POSTAL_CODES = ["A1B 2C3", "A1B 2C3  ", " A1B 2C3", "A1B 2C3\t", "A1B-2C3-9", "\U0001f4d8" * 7]
 _STATUSES = ["active"] * 6 + ["fulfilled"] * 4 + ["cancelled", "Active", "active ", ""]
 # Per type, literals that convert and literals that must not.
 _LITERALS = {
     "int": (["7", " +07 ", "-2147483648"], ["2147483648", "1.0", "", "7\n", "٧", "\t7"]),
     "bigint": (["1", " 2", "+3", "30", "31", "99"], ["9223372036854775808", "1e3", "- 1", "1L"]),
-    "date": (["2021-04-01", " 2020-02-29 ", "0001-01-01"], ["2021-02-30", "0000-01-01", "2021-4-1"]),
+    "date": (
+        ["2021-04-01", " 2020-02-29 ", "0001-01-01"],
+        ["2021-02-30", "0000-01-01", "2021-4-1", "2021-04-01T10"],
+    ),
     "decimal(18,2)": (["1.005", "-0.005", " 3 "], ["9999999999999999.995", ".5", "1.", "1e2"]),
     "status": (["active", "cancelled"], [" active", "Active", ""]),
     "string": (["Tide", " Vale ", "", "A1B 2C3  ", "far too long"], ["Saga"]),
@@ -97,8 +100,7 @@ def _book(dice, isbn):
 
 
 def _author(dice, author_id):
-    names = {"author_first_name": dice.pick(_FIRST_NAMES), "author_last_name": dice.pick(_LAST_NAMES)}
-    return {"author_id": author_id, **names}
+    return author(author_id, dice.pick(_FIRST_NAMES), dice.pick(_LAST_NAMES))
 
 
 def _loan(dice, loan_id):
@@ -176,7 +178,8 @@ def _literal_row(dice, number):
     names = [name for name in spec.supplied_columns if dice.random() < 0.95]
     dice.shuffle(names)
     kinds = [name if name in spec.labels else spec.columns[name].simpleString() for name in names]
-    literals = [dice.maybe(dice.choice(_LITERALS[kind][dice.random() < 0.06]), 0.02) for kind in kinds]
+    pools = [bad if dice.random() < 0.06 else good for good, bad in map(_LITERALS.get, kinds)]
+    literals = [dice.maybe(dice.choice(pool), 0.02) for pool in pools]
     if dice.random() < 0.1:
         names.append(dice.choice([None, "isbn", "ISBN", spec.primary_key[0]]))
         literals += ["1"] * dice.randint(0, 1)

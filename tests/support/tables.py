@@ -57,7 +57,7 @@ def hold(hold_id: int, isbn=1, copy_no=1, member_id=1, **values) -> dict:
 
 
 def request(request_id: int, kind: str, copy_no=1, member_id=1, on: int = 0, **values) -> dict:
-    """A desk request for a copy of book 1, sent ``on`` days from today. It omits what is not given."""
+    """A request for a copy of book 1, sent ``on`` days from today. It omits what is not given."""
     return {
         "request_id": request_id,
         "sent_at": datetime.combine(day(on), time(12)),
@@ -69,6 +69,20 @@ def request(request_id: int, kind: str, copy_no=1, member_id=1, on: int = 0, **v
     }
 
 
+def literal_rows(inserts: Iterable[tuple[str, dict]]) -> list[dict]:
+    """One insert statement for each table name and its literals by column."""
+    return [
+        {
+            "row_id": number,
+            "statement_id": number,
+            "target_table": table,
+            "column_names": list(literals),
+            "literals": list(literals.values()),
+        }
+        for number, (table, literals) in enumerate(inserts)
+    ]
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SPECS[table].schema)), path)
 

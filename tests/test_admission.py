@@ -29,7 +29,8 @@ def one_at_a_time(stored, batch):
 def assert_same_flags(session, stored, batch):
     limits = dict.fromkeys(LIMITS, frame(session, SCHEMA, stored))
     flagged = admit_in_order(frame(session, SCHEMA, batch), limits, "turn", eligible="ok")
-    assert bag(flagged.select("turn", "person_full", "thing_full")) == bag(one_at_a_time(stored, batch))
+    flags = flagged.select("turn", "person_full", "thing_full")
+    assert bag(flags) == bag(one_at_a_time(stored, batch))
 
 
 claims = st.tuples(

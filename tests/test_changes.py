@@ -66,7 +66,8 @@ def test_deleting_by_a_condition_reaches_grandchildren_but_not_orphans(related):
     marked = mark_deleted(related, RECORDS, {"books": related["books"].where("genre = 'Saga'")})
     assert set(marked) == {"books", "copies", "book_authors", "loans", "holds"}
     assert by_key(marked["books"], "isbn", "deleted") == {1: True, 2: False, 3: False}
-    assert by_key(marked["loans"], "loan_id", "deleted") == {10: True, 11: False, 12: False, 13: False}
+    loans = by_key(marked["loans"], "loan_id", "deleted")
+    assert loans == {10: True, 11: False, 12: False, 13: False}
 
 
 def test_two_keys_can_be_swapped_in_one_change(spark, related):

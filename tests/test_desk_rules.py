@@ -105,5 +105,6 @@ def test_returns_are_fined_once(spark, desk, tmp_path, day_count, next_month_fin
     store = open_store(spark, str(tmp_path))
     closed = [(1, day(0), Decimal("3.50")), (2, day(0), 0), (3, day(20), next_month_fine)]
     untouched = [(no, None, 0) for no in range(4, 11)]
-    assert bag(store["loans"].select("loan_id", "return_date", "amount_due")) == bag(closed + untouched)
+    loans = store["loans"].select("loan_id", "return_date", "amount_due")
+    assert bag(loans) == bag(closed + untouched)
     assert reasons(store["rejected_returns"]) == {4: "dates"}

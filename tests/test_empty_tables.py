@@ -7,7 +7,13 @@ from tests.support.background import computed_ahead
 
 JOBS = find_jobs()
 # The jobs that report on every table, rule or column even when there is nothing in it.
-FIXED_ROWS = {"validated_load": 23, "rebuild_and_report": 11, "column_profile": 35, "nightly_update": 7}
+FIXED_ROWS = {
+    "validated_load": 23,
+    "seed_load": 24,
+    "rebuild_and_report": 11,
+    "column_profile": 35,
+    "nightly_update": 7,
+}
 
 
 @pytest.fixture(scope="module")

@@ -26,7 +26,8 @@ def test_distinct_borrowers(spark, folder):
             WHERE genre IS NOT NULL AND member_id IS NOT NULL AND loan_date IS NOT NULL
             GROUP BY genre, ROLLUP (loan_year)""",
     )
-    found = {row[:3]: row[3] for row in estimates.run_approx_distinct_borrowers(spark, folder).collect()}
+    rows = estimates.run_approx_distinct_borrowers(spark, folder).collect()
+    found = {row[:3]: row[3] for row in rows}
     assert found == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 
@@ -52,7 +53,7 @@ def test_loan_length_quantiles(spark, folder):
     lengths = dict(sql_rows(folder, f"{query} WHERE return_date > loan_date GROUP BY genre"))
     rows = estimates.run_approx_loan_length_quantiles(spark, folder).collect()
 
-    assert bag(row[:2] for row in rows) == bag((genre, len(days)) for genre, days in lengths.items())
+    assert bag(row[:2] for row in rows) == bag((g, len(days)) for g, days in lengths.items())
     for genre, count, *quantiles in rows:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             assert value in lengths[genre]

@@ -25,7 +25,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(strained):
     chain = random.Random(0).sample(range(1000, 5000), 300)
     edges = [*zip(chain, chain[1:]), *((0, leaf) for leaf in range(1, 200))]
     edges += [(-1, -2), (-2, -1), (-3, -3), (-4, None)]
-    labels = by_key(connected_components(frame(strained, "a long, b long", edges)), "node", "component")
+    components = connected_components(frame(strained, "a long, b long", edges))
+    labels = by_key(components, "node", "component")
 
     groups = {frozenset(n for n in labels if labels[n] == label) for label in set(labels.values())}
     assert groups == {frozenset(chain), frozenset(range(200)), frozenset([-1, -2])}
@@ -49,13 +50,15 @@ def test_pagerank_with_a_hub_spread_over_several_tasks(strained):
         frame(strained, "node long", zip(nodes)),
         frame(strained, "source long, target long, weight long", weighted),
     )
-    assert by_key(scores, "node", "score") == pytest.approx(exact_pagerank(nodes, weighted), rel=1e-7)
+    expected = exact_pagerank(nodes, weighted)
+    assert by_key(scores, "node", "score") == pytest.approx(expected, rel=1e-7)
 
 
 def test_books_are_ranked_by_reading_paths(spark, unruly_dir):
     nodes = [isbn for (isbn,) in sql_rows(unruly_dir, "SELECT DISTINCT isbn FROM books")]
     paths = """
-        SELECT lag(isbn) OVER (PARTITION BY member_id ORDER BY loan_date, loan_id) AS origin, isbn, 1
+        SELECT lag(isbn) OVER (PARTITION BY member_id ORDER BY loan_date, loan_id) AS origin,
+               isbn, 1
         FROM loans SEMI JOIN books USING (isbn)
         WHERE member_id IS NOT NULL AND loan_date IS NOT NULL
         QUALIFY origin <> isbn
@@ -70,7 +73,7 @@ def test_communities_follow_the_loans_and_not_the_labels(library):
     shelves = {m: [*(range(1, 6) if m <= 8 else range(6, 11)), 11] for m in range(1, 17)}
     readings = [(m, isbn) for m, shelf in shelves.items() for isbn in shelf]
     readings += [(None, 1), (1, None), (99, 1), (1, 99)]
-    genres = ["Saga", "Saga", "Saga", "Verse", None, "Verse", "Verse", "Verse", "Verse", "Saga", "Saga"]
+    genres = ["Saga"] * 3 + ["Verse", None] + ["Verse"] * 4 + ["Saga", "Saga"]
     tables = library(
         members=map(member, shelves),
         books=[book(isbn, genre=genre) for isbn, genre in enumerate(genres, 1)] * 2,

@@ -18,7 +18,8 @@ from tests.support.tables import bag, by_key, frame
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return frame(spark, "id int, a int, b int", [(1, 1, 1), (2, 1, None), (3, 2, 2), (4, None, None)])
+    values = [(1, 1, 1), (2, 1, None), (3, 2, 2), (4, None, None)]
+    return frame(spark, "id int, a int, b int", values)
 
 
 @pytest.fixture(scope="module")

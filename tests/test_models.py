@@ -91,7 +91,8 @@ def test_member_lapse_risk(predicted, folders, model, data):
 @pytest.mark.parametrize("model", [book_recommendations])
 def test_book_recommendations(predicted, folders, model, data):
     loans = "SELECT DISTINCT member_id, isbn FROM loans JOIN members USING (member_id)"
-    read = set(sql_rows(folders[data], f"{loans} JOIN books USING (isbn) WHERE year(loan_date) < 2021"))
+    loans += " JOIN books USING (isbn)"
+    read = set(sql_rows(folders[data], f"{loans} WHERE year(loan_date) < 2021"))
     later = set(sql_rows(folders[data], f"{loans} WHERE year(loan_date) >= 2021"))
     readers, books_read = Counter(isbn for _, isbn in read), Counter(m for m, _ in read)
     chart = sorted(readers, key=lambda isbn: (-readers[isbn], isbn))
@@ -193,5 +194,5 @@ def predicted_blind(request, spark, folders):
 def test_neither_held_out_values_nor_row_order_matter(predicted, predicted_blind, model, data):
     plain, blind = (results(model=model, data=data) for results in (predicted, predicted_blind))
     if model is genre_from_title:
-        plain, blind = ([(row.isbn, row.predicted_genre) for row in rows] for rows in (plain, blind))
+        plain, blind = ([(isbn, guess) for isbn, _, guess in rows] for rows in (plain, blind))
     assert sorted(blind) == sorted(plain)

@@ -1,4 +1,3 @@
-from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -6,10 +5,23 @@ import pytest
 from lendframe import open_store
 from lendframe.plans.updates import nightly
 from lendframe.schema import RECORDS
-from tests.support.tables import author, bag, book, copy, day, hold, link, loan, member, request
+from tests.support.tables import (
+    author,
+    bag,
+    book,
+    copy,
+    day,
+    hold,
+    link,
+    literal_rows,
+    loan,
+    member,
+    request,
+)
 
+ADDRESS = {"street_no": "2", "street": "Quay", "city": "Northby"}
 INSERTS = [
-    ("members", {"first_name": "Bo", "last_name": "Vale", "street_no": "2", "street": "Quay", "city": "Ey"}),
+    ("members", {"first_name": "Bo", "last_name": "Vale", **ADDRESS}),
     ("authors", {"author_first_name": "Una", "author_last_name": "Fell"}),
     ("books", {name: str(value) for name, value in book(2).items()}),
     ("copies", {"isbn": "2", "copy_no": "1"}),
@@ -39,20 +51,9 @@ def folder(library):
         copies=[copy(1, 1)],
         loans=[loan(1, due_date=day(-7))],
         holds=[hold(1, member_id=2)],
-        literal_rows=[
-            {
-                "row_id": number,
-                "statement_id": number,
-                "target_table": table,
-                "column_names": list(row),
-                "literals": list(row.values()),
-            }
-            for number, (table, row) in enumerate(INSERTS, 50)
-        ],
+        literal_rows=literal_rows(INSERTS),
         desk_requests=[request(1, "checkout", isbn=2), request(2, "return")],
-        loan_edits=[
-            {"edit_id": 1, "edited_at": datetime(2021, 4, 12), "loan_id": 2, "new_due_date": day(30)}
-        ],
+        loan_edits=[{"edit_id": 1, "loan_id": 2, "new_due_date": day(30)}],
         key_changes=[
             {"change_id": number, "kind": kind, "target_table": table, **keys}
             for number, (kind, table, keys) in enumerate(KEY_CHANGES)

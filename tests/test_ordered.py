@@ -42,7 +42,8 @@ def test_as_of_join_agrees_with_trying_every_event(strained, forward, strict):
     dice = random.Random(2)
 
     def some(count):
-        return [(dice.choice([0, 0, 1, None]), dice.choice([None, *range(9)]), n) for n in range(count)]
+        keys, times = [0, 0, 1, None], [None, *range(9)]
+        return [(dice.choice(keys), dice.choice(times), n) for n in range(count)]
 
     rows, events = some(80), some(90)
     joined = as_of_join(

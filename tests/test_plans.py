@@ -18,7 +18,7 @@ SINGLE_QUERIES = [
     "check_business_key",
     "check_foreign_key",
     "loan_cap_history",
-    "overlapping_loans",
+    "delete_impact",
     "circulation_rollup",
     "top_titles_per_genre",
     "shelf_audit_sample",

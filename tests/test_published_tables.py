@@ -13,7 +13,7 @@ from lendframe.plans.checks.constraints import broken_foreign_keys
 from lendframe.plans.inserts.bulk import run_literal_load
 from lendframe.plans.inserts.catalogue import book_upsert
 from lendframe.plans.loading.exports import run_loan_archive_by_year
-from lendframe.plans.loading.validated import count_violations, run_validated_load
+from lendframe.plans.loading.validated import count_violations, run_seed_load, run_validated_load
 from lendframe.plans.reports.incremental import count_loans_through, run_incremental_genre_counts
 from lendframe.plans.updates.loans import renew_overdue
 from lendframe.schema import RECORDS
@@ -29,6 +29,7 @@ from tests.support.tables import (
     day,
     hold,
     link,
+    literal_rows,
     loan,
     member,
 )
@@ -97,6 +98,24 @@ def test_a_clean_load_publishes_all_tables(spark, library, tmp_path):
     assert store["members"].first().postal_code == "A1B 2C3"
 
 
+def test_a_sound_seed_becomes_a_library(spark, library, tmp_path):
+    person = {name: str(value) for name, value in member(1).items() if name != "member_id"}
+    lending = {"isbn": "1", "copy_no": "1", "member_id": "1"}
+    inserts = [
+        ("members", person),
+        ("books", {name: str(value) for name, value in book(1).items()}),
+        ("copies", {"isbn": "1", "copy_no": "1"}),
+        ("loans", lending),
+        ("holds", lending),
+    ]
+    report = run_seed_load(spark, library(literal_rows=literal_rows(inserts)).root, str(tmp_path))
+
+    assert bag(report.select("bad_rows", "committed")) == {(0, True): 24}
+    store = open_store(spark, str(tmp_path))
+    assert store["loans"].collect() == [(1, 1, 1, 1, day(0), day(14), None, 0)]
+    assert store["holds"].collect() == [(1, 1, 1, 1, None, "active")]
+
+
 @pytest.mark.parametrize("job", ["cascade_delete"])
 def test_deleting_removes_the_reported_rows_and_makes_no_orphans(ran, source, job):
     result, store = ran(job=job)
@@ -105,11 +124,13 @@ def test_deleting_removes_the_reported_rows_and_makes_no_orphans(ran, source, jo
         before, after = bag(source[name]), bag(store[name])
         assert all(before[row] == count for row, count in after.items())
         assert len(before) - len(after) == reported[name]
-    orphans = [set(bag(broken_foreign_keys(tables).drop("row_count"))) for tables in (store, source)]
-    assert orphans[0] <= orphans[1]
+    now, then = (bag(broken_foreign_keys(tables).drop("row_count")) for tables in (store, source))
+    assert now <= then
 
 
-@pytest.mark.parametrize("job", ["isbn_rekey_cascade", "copy_rekey_cascade", "person_rekey_cascade"])
+@pytest.mark.parametrize(
+    "job", ["isbn_rekey_cascade", "copy_rekey_cascade", "person_rekey_cascade"]
+)
 def test_key_changes_touch_the_reported_rows_and_no_others(ran, source, job):
     result, store = ran(job=job)
     for name, changed in Counter(row.table_name for row in result).items():
@@ -177,25 +198,22 @@ def test_literal_rows_become_typed_tables(spark, library, tmp_path):
         ("loans", {"amount_due": "-1.005", "loan_date": "2020-01-01"}),
         ("copies", {"copy_no": "2", "isbn": "9"}),
     ]
-    rows = [
-        {"row_id": n, "target_table": table, "column_names": list(row), "literals": list(row.values())}
-        for n, (table, row) in enumerate(inserts)
-    ]
-    run_literal_load(spark, library(literal_rows=rows).root, str(tmp_path))
+    run_literal_load(spark, library(literal_rows=literal_rows(inserts)).root, str(tmp_path))
 
     store = open_store(spark, str(tmp_path))
     holds = [(1, 9, None, 4, None, "active"), (2, None, None, None, day(-408), None)]
     assert bag(store["holds"]) == bag(holds)
-    assert bag(store["loans"]) == bag([(1, None, None, None, day(-467), day(14), None, Decimal("-1.01"))])
+    loans = [(1, None, None, None, day(-467), day(14), None, Decimal("-1.01"))]
+    assert bag(store["loans"]) == bag(loans)
     assert bag(store["copies"]) == bag([(9, 2)])
     assert store["members"].isEmpty()
     assert by_key(store["quarantine"], "row_id", "parse_fault") == {1: "bad_value"}
 
 
 def test_an_archive_drops_the_years_that_are_gone(spark, library, tmp_path):
-    run_loan_archive_by_year(spark, library(loans=[loan(1, loan_date=day(-900))]).root, str(tmp_path))
     current = [loan(2), loan(3, loan_date=None, amount_due=None)]
-    run_loan_archive_by_year(spark, library(loans=current).root, str(tmp_path))
+    for loans in ([loan(1, loan_date=day(-900))], current):
+        run_loan_archive_by_year(spark, library(loans=loans).root, str(tmp_path))
 
     store = open_store(spark, str(tmp_path))
     folders = {Path(folder).name for folder in store.folders("loan_archive")}

@@ -70,6 +70,18 @@ def test_only_named_partitions_are_replaced(spark, store):
     assert bag(store.publish({"t": Write(rows(), "part")})["t"]) == bag([])
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
+    for _ in range(3):
+        rows = spark.range(4).selectExpr("id", "id % 2 AS part")
+        store = store.publish({"t": Write(rows, "part", keep_stored=True)})
+    assert store.unused_folders() == []
+
+    compacted = store.compact("t")
+    assert bag(compacted["t"]) == bag(store["t"])
+    assert (len(store.folders("t")), len(compacted.folders("t"))) == (6, 2)
+    assert set(compacted.unused_folders()) == {str(Path(f).parent) for f in store.folders("t")}
+
+
 def test_appending_in_place_keeps_the_input_and_writes_only_new_rows(spark, library):
     source = library(copies=[copy(1, 1)])
     original = Path(source.root, "copies.parquet").read_bytes()

@@ -61,7 +61,8 @@ def streamed(request, spark, unruly_dir, tmp_path_factory):
         job(spark, feed.data_dir, feed.output_dir, **arguments)
         feed.deliver(second + dice.sample(first, 30))
         feed.deliver(third + rows[320:330])
-        result = job(spark, feed.data_dir, feed.output_dir, pace=Pace(files_per_batch=1), **arguments)
+        pace = Pace(files_per_batch=1)
+        result = job(spark, feed.data_dir, feed.output_dir, pace=pace, **arguments)
         return bag(result), open_store(spark, feed.output_dir)
 
     yield from computed_ahead(request, stream)
@@ -134,5 +135,6 @@ def test_requests_land_whole_in_a_folder_per_day(spark, library, tmp_path):
     store = open_store(spark, str(tmp_path))
     days = [Path(path).name for path in store.folders("landed_requests")]
     assert days == ["sent_date=2021-04-12", "sent_date=2021-04-13"]
-    assert bag(store["landed_requests"].drop("sent_date", "route")) == bag_of("desk_requests", usable)
+    landed = store["landed_requests"].drop("sent_date", "route")
+    assert bag(landed) == bag_of("desk_requests", usable)
     assert by_key(store["unusable_requests"], "request_id", "route") == {3: "no_copy"}
