@@ -89,7 +89,7 @@ def violation_counts(tables: Tables, spec: TableSpec) -> dict[str, DataFrame]:
     rows = tables[spec.name]
     offenders = {rule: rows.where(fault) for rule, fault in value_faults(spec).items()}
     if spec.required:
-        offenders["not_null"] = rows.where(any_null(spec.required))
+        offenders["not_null"] = rows.where(any_null(spec.not_null_columns))
     if spec.foreign_keys:
         flagged = with_orphan_flags(rows, spec, tables)
         offenders["foreign_key"] = flagged.where(any_of(orphan_flags(spec)))

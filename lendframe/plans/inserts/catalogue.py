@@ -59,7 +59,7 @@ def book_upsert(tables: Tables) -> Outcome:
 def _own_faults(spec: TableSpec) -> dict[str, str]:
     return {
         "unreadable": "parse_fault IS NOT NULL",
-        "not_null": any_null([*spec.primary_key, *spec.required]),
+        "not_null": any_null(spec.not_null_columns),
     }
 
 

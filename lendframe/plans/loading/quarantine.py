@@ -61,7 +61,7 @@ def _with_fault(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFram
     """Add each row's first fault as ``outcome``. Of rivals for a unique key the lowest id wins."""
     fault = first_reason(
         {
-            "not_null": any_null([*spec.primary_key, *spec.required]),
+            "not_null": any_null(spec.not_null_columns),
             "check": any_of(value_faults(spec).values()),
             "foreign_key": any_of(orphan_flags(spec)),
         }

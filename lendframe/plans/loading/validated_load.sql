@@ -41,7 +41,7 @@ WITH broken_keys AS (
     WHERE isbn IS NOT NULL
     UNION ALL
     SELECT 'book_authors', 'foreign_key', count(*) FROM book_authors
-    WHERE (isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM books))
+    WHERE (isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM books WHERE isbn IS NOT NULL))
        OR (author_id IS NOT NULL AND author_id NOT IN (SELECT author_id FROM authors))
     UNION ALL
     SELECT table_name, 'foreign_key', 1 FROM activity a

@@ -56,6 +56,10 @@ class TableSpec:
         """The Spark schema. Every field is nullable, so that bad rows can be read and reported."""
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])
 
+    @property
+    def not_null_columns(self) -> list[str]:
+        return [*self.primary_key, *self.required]
+
     @property
     def supplied_columns(self) -> list[str]:
         """The columns that an insert may name: all but the serial id."""

@@ -1,6 +1,6 @@
 """The lending rules applied the slow, obvious way: one request at a time, in plain Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 from lendframe.policy import DEFAULT_POLICY, Policy
@@ -12,6 +12,11 @@ def _copy(row):
     return row["isbn"], row["copy_no"]
 
 
+def _business_key(spec, row):
+    day = row["loan_date" if spec is LOANS else "hold_date"]
+    return spec.name, *_copy(row), row["member_id"], day
+
+
 def _not_after(later, earlier):
     return later is not None and earlier is not None and later <= earlier
 
@@ -25,8 +30,9 @@ class Desk:
         self.copies = {_copy(row) for row in read_rows(folder, "copies")}
         self.requests = {row["request_id"]: row for row in read_rows(folder, "desk_requests")}
         self.rows = {"loans": [], "holds": []}
-        self._index = defaultdict(list)
-        self._last_id = defaultdict(int)
+        self._business_keys = set()
+        self._out = defaultdict(list)
+        self._open_loans, self._active_holds, self._last_id = Counter(), Counter(), Counter()
         for spec in (LOANS, HOLDS):
             for row in read_rows(folder, spec.name):
                 self._store(spec, row)
@@ -56,18 +62,15 @@ class Desk:
         row.setdefault(spec.serial_id, self._last_id[spec.name] + 1)
         self._last_id[spec.name] = max(self._last_id[spec.name], row[spec.serial_id])
         self.rows[spec.name].append(row)
-        if row["member_id"] is not None:
-            self._index[spec.name, row["member_id"]].append(row)
-        if None not in _copy(row):
-            self._index[spec.name, _copy(row)].append(row)
-
-    def _open_loans(self, member_or_copy):
-        return [row for row in self._index["loans", member_or_copy] if row["return_date"] is None]
-
-    def _is_repeat(self, table, request, day):
-        key = (request["member_id"], request[day])
-        others = self._index[table, _copy(request)]
-        return None not in key and any((row["member_id"], row[day]) == key for row in others)
+        if None not in _business_key(spec, row):
+            self._business_keys.add(_business_key(spec, row))
+        is_counted = row["member_id"] is not None
+        if spec is HOLDS and row["status"] == "active":
+            self._active_holds[row["member_id"]] += is_counted
+        if spec is LOANS and row["return_date"] is None:
+            self._open_loans[row["member_id"]] += is_counted
+            if None not in _copy(row):
+                self._out[_copy(row)].append(row)
 
     def _insert(self, spec, request):
         if None not in _copy(request) and _copy(request) not in self.copies:
@@ -78,36 +81,36 @@ class Desk:
         return None
 
     def _check_out(self, request):
-        if len(self._open_loans(request["member_id"])) >= self.policy.loan_cap:
+        if self._open_loans[request["member_id"]] >= self.policy.loan_cap:
             return "loan_cap"
         ends = (request["due_date"], request["return_date"])
         if any(_not_after(end, request["loan_date"]) for end in ends):
             return "dates"
-        if self._is_repeat("loans", request, "loan_date"):
+        if _business_key(LOANS, request) in self._business_keys:
             return "business_key"
-        if request["return_date"] is None and self._open_loans(_copy(request)):
+        if request["return_date"] is None and self._out[_copy(request)]:
             return "copy_out"
         return self._insert(LOANS, request)
 
     def _place_hold(self, request):
         if request["status"] not in (None, *HOLD_STATUSES):
             return "status"
-        if request["status"] == "active" and not self._open_loans(_copy(request)):
+        if request["status"] == "active" and not self._out[_copy(request)]:
             return "not_out"
-        held = self._index["holds", request["member_id"]]
-        if sum(row["status"] == "active" for row in held) >= self.policy.hold_cap:
+        if self._active_holds[request["member_id"]] >= self.policy.hold_cap:
             return "hold_cap"
-        if self._is_repeat("holds", request, "hold_date"):
+        if _business_key(HOLDS, request) in self._business_keys:
             return "business_key"
         return self._insert(HOLDS, request)
 
     def _take_back(self, request):
-        out, today = self._open_loans(_copy(request)), request["today"]
+        out, today = self._out[_copy(request)], request["today"]
         if not out:
             return "not_out"
         if any(_not_after(today, loan["loan_date"]) for loan in out):
             return "dates"
-        for loan in out:
+        for loan in self._out.pop(_copy(request)):
+            self._open_loans[loan["member_id"]] -= loan["member_id"] is not None
             loan.update(return_date=today, closed_by=request["request_id"])
             if loan["due_date"] is not None and loan["amount_due"] is not None:
                 days = max(today.day - loan["due_date"].day, 0)
