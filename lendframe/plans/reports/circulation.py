@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendframe.operators.intervals import with_every_day
 from lendframe.operators.joins import lookup, summarize
 from lendframe.operators.ordered import as_of_join, top_per_group
+from lendframe.operators.quantiles import distribution
 from lendframe.plans.shared import editions, with_genre
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY
@@ -135,30 +136,15 @@ def _readers_beyond_top_book(links: DataFrame, readings: DataFrame) -> DataFrame
 
 
 def hold_wait_times(tables: Tables) -> DataFrame:
-    """Per genre, the days from a fulfilled hold until its member next borrowed that copy.
-
-    The quantiles are exact. They are read from a histogram with one row per number of days.
-    """
+    """Per genre, the days from a fulfilled hold until its member next borrowed that copy."""
     key = [*COPY, "member_id"]
     fulfilled = tables["holds"].where("status = 'fulfilled'").select(*key, "hold_date")
     loans = tables["loans"].select(*key, "loan_date")
     served = as_of_join(fulfilled, loans, key, "hold_date", "loan_date", "loan", forward=True)
     waits = served.selectExpr("isbn", "datediff(loan.loan_date, hold_date) AS days")
-    histogram = summarize(
-        with_genre(waits, tables), ["genre", "days"], holds="count(*)", matched="count(days)"
-    ).selectExpr(
-        "*",
-        "sum(matched) OVER (PARTITION BY genre ORDER BY days) AS reached",
-        "sum(matched) OVER (PARTITION BY genre) AS total",
-    )
-    return summarize(
-        histogram,
-        ["genre"],
-        hold_count="sum(holds)",
-        matched_count="sum(matched)",
-        mean_days="try_divide(sum(days * matched), sum(matched))",
-        median_days="min(days) FILTER (WHERE 2 * reached >= total)",
-        p90_days="min(days) FILTER (WHERE 10 * reached >= 9 * total)",
+    percentiles = {"median_days": 50, "p90_days": 90}
+    return distribution(with_genre(waits, tables), ["genre"], "days", percentiles).toDF(
+        "genre", "hold_count", "matched_count", "mean_days", *percentiles
     )
 
 

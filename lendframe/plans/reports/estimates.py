@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.operators.intervals import with_every_day
 from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.quantiles import distribution
 from lendframe.plans.shared import with_genre
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.session import concurrently
@@ -12,8 +13,6 @@ from lendframe.spec import Tables
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _MEMBER_SKETCH = "hll_sketch_agg(member_id, 14)"
-# Quantiles are off by at most one over this in rank.
-_QUANTILE_ACCURACY = 2000
 _BLOCK_DAYS = 10
 
 
@@ -59,17 +58,15 @@ def approx_rolling_active_members(
 
 
 def approx_loan_length_quantiles(tables: Tables) -> DataFrame:
-    """Per genre, the estimated median, 90th and 99th percentile of the days a copy is kept."""
-    returned = tables["loans"].where("return_date > loan_date")
-    lengths = returned.selectExpr("isbn", "datediff(return_date, loan_date) AS days")
-    quantiles = summarize(
-        with_genre(lengths, tables),
-        ["genre"],
-        loan_count="count(*)",
-        days=f"percentile_approx(days, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
-    )
-    return quantiles.selectExpr(
-        "genre", "loan_count", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days"
+    """Per genre, the median, 90th and 99th percentile of the days a copy is kept.
+
+    For whole days a histogram is smaller and faster than a quantile sketch, and has no error.
+    """
+    returned = with_genre(tables["loans"].where("return_date > loan_date"), tables)
+    lengths = returned.selectExpr("genre", "datediff(return_date, loan_date) AS days")
+    percentiles = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
+    return distribution(lengths, ["genre"], "days", percentiles).selectExpr(
+        "genre", "row_count AS loan_count", *percentiles
     )
 
 
