@@ -18,12 +18,7 @@ from lendframe.operators.joins import lookup, union_all, with_match_flag
 from lendframe.plans.desk.checkouts import SOUND_CHECKOUT
 from lendframe.plans.desk.holds import vet_holds_in_order
 from lendframe.plans.desk.requests import KIND_COLUMNS, with_omissions_filled
-from lendframe.plans.desk.returns import (
-    close_loans,
-    closings_of_checkouts,
-    closings_of_copies,
-    with_open_loans_replaced,
-)
+from lendframe.plans.desk.returns import close_loans, closings_of_checkouts, closings_of_copies
 from lendframe.plans.desk.rules import CHECKOUT_FAULTS, COPY_OUT, REPEATED_LOAN, loan_cap
 from lendframe.plans.outcome import ACCEPTED, Outcome
 from lendframe.plans.shared import open_loans
@@ -31,7 +26,8 @@ from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY, HOLDS, IS_OPEN, LOANS
 from lendframe.session import side_by_side
 from lendframe.sources.scratch import materialize
-from lendframe.sources.store import Append, open_store
+from lendframe.sources.store import open_store
+from lendframe.sources.writes import Append, Changes, Replace
 from lendframe.spec import Tables, TableSpec
 
 _IS_CHECKOUT = "kind = 'checkout'"
@@ -50,9 +46,13 @@ class Replay:
     loans: DataFrame
     new_holds: DataFrame
 
-    @property
-    def refused(self) -> DataFrame:
-        return self.requests.where("outcome <> 'accepted'")
+    def changes(self, tables: Tables) -> Changes:
+        """The final loans and holds, and the requests that were not accepted."""
+        return {
+            "loans": Replace(tables["loans"], IS_OPEN, self.loans),
+            "holds": Append(tables["holds"], self.new_holds),
+            "refused_requests": self.requests.where("outcome <> 'accepted'"),
+        }
 
 
 def replay(tables: Tables, desk_requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Replay:
@@ -88,12 +88,7 @@ def apply_requests(
 ) -> Outcome:
     """Every request's outcome, with the final loans and holds and the refused requests."""
     result = replay(tables, desk_requests, policy)
-    changes = {
-        "loans": with_open_loans_replaced(tables["loans"], result.loans),
-        "holds": Append(tables["holds"], result.new_holds),
-        "refused_requests": result.refused,
-    }
-    return Outcome(result.requests, changes)
+    return Outcome(result.requests, result.changes(tables))
 
 
 def _with_closings(requests: DataFrame, out: DataFrame) -> list[DataFrame]:

@@ -8,7 +8,8 @@ from lendframe.plans.outcome import ACCEPTED, REJECTED, Outcome
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY, HOLDS, LOANS, column_defaults
 from lendframe.sources.scratch import materialize
-from lendframe.sources.store import Append, open_store
+from lendframe.sources.store import open_store
+from lendframe.sources.writes import Append
 from lendframe.spec import TableSpec
 
 # The columns that mean something for each kind of request.

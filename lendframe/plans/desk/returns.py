@@ -17,6 +17,7 @@ from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY, IS_OPEN
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
+from lendframe.sources.writes import Replace
 from lendframe.spec import Tables
 
 IS_CLOSING = "closed_by IS NOT NULL"
@@ -37,7 +38,7 @@ def return_copies(tables: Tables, returns: DataFrame, policy: Policy = DEFAULT_P
         "loan_id", "closed_by AS request_id", "return_date", "fine", "amount_due"
     )
     changes = {
-        "loans": with_open_loans_replaced(tables["loans"], settled),
+        "loans": Replace(tables["loans"], IS_OPEN, settled),
         "rejected_returns": too_early.selectExpr(*returns.columns, "'dates' AS reject_reason"),
     }
     return Outcome(report, changes)
@@ -98,11 +99,6 @@ def close_loans(loans: DataFrame, policy: Policy) -> DataFrame:
     return update_where(fined, IS_CLOSING, closed)
 
 
-def with_open_loans_replaced(loans: DataFrame, replacements: DataFrame) -> DataFrame:
-    """The loans with all open ones replaced. The returned history is not shuffled."""
-    return append(loans.where(f"NOT {IS_OPEN}"), replacements)
-
-
 def run_return_batch(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,8 @@ from lendframe.plans.inserts.parsing import inserts_into, with_parse_fault, with
 from lendframe.plans.outcome import Outcome
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import LITERAL_ROWS, LOANS, RECORDS
-from lendframe.sources.store import Append, open_store
+from lendframe.sources.store import open_store
+from lendframe.sources.writes import Append
 from lendframe.spec import Tables
 
 READABLE = "parse_fault IS NULL"

@@ -11,7 +11,8 @@ from lendframe.plans.outcome import ACCEPTED, REJECTED, Outcome
 from lendframe.schema import BOOK_AUTHORS, BOOKS, COPIES, LITERAL_ROWS
 from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
-from lendframe.sources.store import Append, open_store
+from lendframe.sources.store import open_store
+from lendframe.sources.writes import Append
 from lendframe.spec import Tables, TableSpec
 
 

@@ -10,7 +10,8 @@ from lendframe.plans.inserts.parsing import inserts_into
 from lendframe.plans.outcome import ACCEPTED, REJECTED, Outcome
 from lendframe.schema import AUTHORS, LITERAL_ROWS, MEMBERS
 from lendframe.sources.scratch import materialize
-from lendframe.sources.store import Append, open_store
+from lendframe.sources.store import open_store
+from lendframe.sources.writes import Append
 from lendframe.spec import Tables, TableSpec
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendframe.operators.joins import natural_join, summarize
 from lendframe.plans.shared import editions, owned_copies
 from lendframe.schema import IS_OPEN
-from lendframe.sources.store import Write, open_store, output_store
+from lendframe.sources.store import open_store, output_store
+from lendframe.sources.writes import Write
 from lendframe.spec import Tables
 
 

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lendframe.sources.store import Changes, Store, output_store
+from lendframe.sources.store import Store, output_store
+from lendframe.sources.writes import Changes
 
 ACCEPTED = "reject_reason IS NULL"
 REJECTED = "reject_reason IS NOT NULL"

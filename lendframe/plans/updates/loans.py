@@ -15,6 +15,7 @@ from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import IS_OPEN, LOANS, MONEY
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store, output_store
+from lendframe.sources.writes import Replace
 
 
 def merge_edits(loans: DataFrame, edits: DataFrame, policy: Policy = DEFAULT_POLICY) -> Outcome:
@@ -98,7 +99,7 @@ def renew_overdue(loans: DataFrame, policy: Policy = DEFAULT_POLICY) -> Outcome:
     }
     updated = update_where(loans.selectExpr("*", f"{overdue} AS renewed"), "renewed", renewal)
     report = updated.select("loan_id", "due_date", "amount_due", "renewed")
-    return Outcome(report, {"loans": updated.drop("renewed")})
+    return Outcome(report, {"loans": Replace(loans, IS_OPEN, updated.where(IS_OPEN))})
 
 
 def _vet_edits(loans: DataFrame, edits: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -22,45 +22,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendframe.operators.changes import append
 from lendframe.schema import FEEDS, RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.files import Files, write_parquet
 from lendframe.sources.scratch import new_folder
 from lendframe.sources.tables import read_table
+from lendframe.sources.writes import Append, Change, Changes, Replace, Write
 from lendframe.spec import Tables
 
 logger = logging.getLogger(__name__)
 
 _DECLARED = {**RECORDS, **FEEDS}
-
-
-@dataclass(frozen=True)
-class Write:
-    """Rows to publish under a table name, optionally in one folder per ``partition_by`` value.
-
-    With ``keep_stored`` the table's earlier rows stay, but for the partitions in ``replacing``.
-    """
-
-    rows: DataFrame
-    partition_by: str | None = None
-    keep_stored: bool = False
-    replacing: Collection[object] = ()
-
-
-@dataclass(frozen=True)
-class Append:
-    """A table with rows added. A store that already holds ``stored`` writes only ``added``."""
-
-    stored: DataFrame
-    added: DataFrame
-
-    @property
-    def rows(self) -> DataFrame:
-        return append(self.stored, self.added)
-
-
-Changes = Mapping[str, DataFrame | Write | Append]
+# The hidden partition column that keeps a table's replaceable rows apart from its history.
+_LIVE = "live"
 
 
 class Store:
@@ -87,23 +61,9 @@ class Store:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames.setdefault(name, self.read(name))
+            self._frames.setdefault(name, self._read(name))
         return self._frames[name]
 
-    def read(self, name: str, where: str | None = None) -> DataFrame:
-        """Read a table, never inferring its schema. A condition can skip whole partitions."""
-        spec = _DECLARED.get(name)
-        if name not in self and spec is None:
-            raise KeyError(f"{self.root} has no table {name}")
-        rows = self._stored_rows(name) if name in self else read_table(self.spark, self.root, spec)
-        if where:
-            rows = rows.where(where)
-        return rows.selectExpr(*spec.columns) if spec and self.partition_column(name) else rows
-
-    def partition_column(self, name: str) -> str | None:
-        """The column by whose values a published table is divided into folders, if any."""
-        return self._tables[name]["partition_by"] if name in self else None
-
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a published table."""
         return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
@@ -136,9 +96,7 @@ class Store:
 
     def compact(self, *names: str) -> Store:
         """Rewrite tables that many appends have spread over many small folders."""
-        return self.publish(
-            {name: Write(self._stored_rows(name), self.partition_column(name)) for name in names}
-        )
+        return self.publish({name: self._like_stored(name, self[name]) for name in names})
 
     def unused_folders(self) -> list[str]:
         """The folders that only other versions, drafts or failed runs wrote, for housekeeping."""
@@ -149,11 +107,15 @@ class Store:
             unused += [f"{self.root}/{name}/{commit}" for commit in commits if commit not in used]
         return unused
 
-    def _stored_rows(self, name: str) -> DataFrame:
-        """A published table with the schema it was written with, partition column included."""
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*self.folders(name)).selectExpr(*schema.names)
+    def _read(self, name: str) -> DataFrame:
+        """Read with the schema that was published or is declared, never an inferred one."""
+        if name in self:
+            schema = StructType.fromJson(self._tables[name]["schema"])
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            return reader.parquet(*self.folders(name)).selectExpr(*schema.names)
+        if name in _DECLARED:
+            return read_table(self.spark, self.root, _DECLARED[name])
+        raise KeyError(f"{self.root} has no table {name}")
 
     def _commit(
         self, tables: Mapping[str, Any], marks: Mapping[str, Any] | None, reset: bool = False
@@ -167,29 +129,51 @@ class Store:
         logger.info("published %s in %s", ", ".join(tables), self._version_file(version))
         return Store(self.spark, self.root, version, self._log)
 
-    def _write(self, name: str, change: DataFrame | Write | Append, commit: str) -> dict[str, Any]:
+    def _write(self, name: str, change: Change, commit: str) -> dict[str, Any]:
+        """Write one table's new files, and return its entry for the version file."""
         write = self._as_write(name, change)
+        rows, partition_by = write.rows, write.partition_by
+        if write.split_by:
+            rows = rows.selectExpr("*", f"({write.split_by}) IS TRUE AS {_LIVE}")
+            partition_by = _LIVE
         target = f"{self.root}/{name}/{commit}"
-        write_parquet(write.rows, target, write.partition_by)
+        write_parquet(rows, target, partition_by)
+
         folders = [commit]
-        if write.partition_by:
+        if partition_by:
             folders = [f"{commit}/{partition}" for partition in self._files.subfolders(target)]
         if write.keep_stored and name in self:
-            replaced = tuple(f"/{write.partition_by}={value}" for value in write.replacing)
+            replaced = tuple(f"/{partition_by}={value}" for value in write.replacing)
             kept = [path for path in self._tables[name]["folders"] if not path.endswith(replaced)]
             folders = kept + folders
-        schema = write.rows.schema.jsonValue()
-        return {"folders": folders, "partition_by": write.partition_by, "schema": schema}
+        return {
+            "folders": folders,
+            "partition_by": write.partition_by,
+            "split_by": write.split_by,
+            "schema": write.rows.schema.jsonValue(),
+        }
 
-    def _as_write(self, name: str, change: DataFrame | Write | Append) -> Write:
+    def _as_write(self, name: str, change: Change) -> Write:
+        """The least that must be written: only the added rows if the rest are here already."""
         if isinstance(change, Write):
             return change
-        if not isinstance(change, Append):
+        if isinstance(change, DataFrame):
             return Write(change)
-        if name in self and change.stored is self[name] and not self.partition_column(name):
-            return Write(change.added.selectExpr(*change.stored.columns), keep_stored=True)
+        is_held = name in self and change.stored is self[name]
+        added = change.added.selectExpr(*change.stored.columns)
+        match change:
+            case Append() if is_held:
+                return self._like_stored(name, added, keep_stored=True)
+            case Replace(where=where) if is_held and self._tables[name]["split_by"] == where:
+                return self._like_stored(name, added, keep_stored=True, replacing=["true"])
+            case Replace(where=where):
+                return Write(change.rows, split_by=where)
         return Write(change.rows)
 
+    def _like_stored(self, name: str, rows: DataFrame, **options: Any) -> Write:
+        table = self._tables[name]
+        return Write(rows, table["partition_by"], split_by=table["split_by"], **options)
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/{self._log}/{version:08d}.json"
 

@@ -1,7 +1,9 @@
 """Live counts of desk activity.
 
-These queries remember request ids in Spark's state store, with no watermark: a request may be
-resent, or first arrive, any number of days late, and must still count exactly once.
+These queries remember request ids in Spark's state store. By default they remember all, since a
+request may be resent, or first arrive, any number of days late and must still count once. Where
+the desks can promise a ``max_delay``, such as ``"30 days"``, a watermark lets older ids be
+forgotten; a request later than that is then not counted.
 """
 
 from functools import partial
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from lendframe.operators.changes import upsert
 from lendframe.operators.joins import summarize
 from lendframe.plans.shared import with_genre
-from lendframe.sources.store import Changes, Store, open_store
+from lendframe.sources.store import Store, open_store
+from lendframe.sources.writes import Changes
 from lendframe.spec import Tables
 from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -20,10 +23,19 @@ DESK_LOAD = "desk_load"
 GENRE_CHECKOUTS = "genre_checkouts"
 
 
-def desk_load(requests: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def first_arrivals(requests: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """Each request the first time it is seen."""
+    if max_delay is None:
+        return requests.dropDuplicates(["request_id"])
+    timed = requests.selectExpr("*", "to_timestamp_ltz(sent_at) AS instant")
+    once = timed.withWatermark("instant", max_delay).dropDuplicates(["request_id", "instant"])
+    return once.drop("instant")
+
+
+def desk_load(requests: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Distinct requests per kind in sliding windows of the time they were sent."""
-    once = requests.select("request_id", "sent_at", "kind").dropDuplicates(["request_id"])
-    counts = once.groupBy(F.window("sent_at", length, slide), "kind").count()
+    once = first_arrivals(requests.select("request_id", "sent_at", "kind"), max_delay)
+    counts = once.groupBy(F.window("sent_at", "1 hour", "15 minutes"), "kind").count()
     return counts.selectExpr(
         "window.start AS window_start", "kind", "window.end AS window_end", "count AS request_count"
     )
@@ -36,11 +48,11 @@ def store_desk_load(changed_windows: DataFrame, store: Store) -> Changes:
     return {DESK_LOAD: upsert(store[DESK_LOAD], changed_windows, ["window_start", "kind"])}
 
 
-def new_checkouts(requests: DataFrame) -> DataFrame:
-    """The day and book of each checkout request, the first time it is seen."""
+def new_checkouts(requests: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """The day and book of each checkout request, once."""
     checkouts = requests.where("kind = 'checkout' AND isbn IS NOT NULL")
-    dated = checkouts.selectExpr("request_id", "date(sent_at) AS sent_date", "isbn")
-    return dated.dropDuplicates(["request_id"])
+    once = first_arrivals(checkouts.select("request_id", "sent_at", "isbn"), max_delay)
+    return once.selectExpr("date(sent_at) AS sent_date", "isbn")
 
 
 def add_genre_checkouts(checkouts: DataFrame, store: Store, start: Tables) -> Changes:
@@ -54,17 +66,26 @@ def add_genre_checkouts(checkouts: DataFrame, store: Store, start: Tables) -> Ch
 
 
 def run_stream_desk_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Count desk requests per kind in one-hour windows that start every quarter of an hour."""
-    job = StreamJob("load", store_desk_load, query=desk_load)
+    job = StreamJob(DESK_LOAD, store_desk_load, partial(desk_load, max_delay=max_delay))
     return job.run(open_store(spark, data_dir), output_dir, pace)[DESK_LOAD]
 
 
 def run_stream_checkouts_by_genre(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep a live count of checkout requests per day and genre."""
     source = open_store(spark, data_dir)
-    job = StreamJob("genres", partial(add_genre_checkouts, start=source), query=new_checkouts)
+    query = partial(new_checkouts, max_delay=max_delay)
+    job = StreamJob(GENRE_CHECKOUTS, partial(add_genre_checkouts, start=source), query)
     return job.run(source, output_dir, pace)[GENRE_CHECKOUTS]

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendframe.functions.conditions import any_null, first_reason, not_among
 from lendframe.plans.desk.requests import KIND_COLUMNS
 from lendframe.schema import COPY
-from lendframe.sources.store import Changes, Store, Write, open_store
+from lendframe.sources.store import Store, open_store
+from lendframe.sources.writes import Changes, Write
 from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, added, unseen
 
 LANDED = "landed_requests"
@@ -39,6 +40,6 @@ def run_stream_desk_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land each desk request exactly once in a folder per day, setting unusable ones aside."""
-    store = StreamJob("ingest", land).run(open_store(spark, data_dir), output_dir, pace)
+    store = StreamJob("desk_ingest", land).run(open_store(spark, data_dir), output_dir, pace)
     written = store[LANDED].unionByName(store[UNUSABLE])
     return written.select("request_id", "sent_date", "kind", "route")

@@ -6,22 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import all_present, first_reason
-from lendframe.operators.joins import lookup, summarize, union_all, with_match_flag
+from lendframe.operators.joins import summarize, union_all, with_match_flag
 from lendframe.operators.quota import with_full_flags
 from lendframe.plans.desk.replay import replay
 from lendframe.plans.desk.requests import of_kind
-from lendframe.plans.desk.returns import (
-    IS_CLOSING,
-    close_loans,
-    closings_of_copies,
-    with_open_loans_replaced,
-)
+from lendframe.plans.desk.returns import IS_CLOSING, return_copies
 from lendframe.plans.desk.rules import HOLD_FAULTS, hold_cap
 from lendframe.plans.shared import open_loans
 from lendframe.policy import DEFAULT_POLICY, DayCount, Policy
-from lendframe.schema import COPY, IS_ACTIVE, IS_OPEN, LOANS
+from lendframe.schema import COPY, IS_ACTIVE, LOANS
 from lendframe.sources.scratch import materialize
-from lendframe.sources.store import Append, Changes, Overlay, Store, Write, open_store
+from lendframe.sources.store import Overlay, Store, open_store
+from lendframe.sources.writes import Changes
 from lendframe.spec import Tables
 from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, added, unseen
 
@@ -33,25 +29,19 @@ def apply_desk(batch: DataFrame, store: Store, start: Tables, policy: Policy) ->
     tables = Overlay(store, start)
     result = replay(tables, unseen(batch, store, "request_outcomes"), policy)
     touched = result.loans.where(f"checkout_id IS NOT NULL OR {IS_CLOSING}")
+    changes = result.changes(tables)
     return {
-        "loans": _replace_open_loans(store, start, result.loans),
-        "holds": Append(tables["holds"], result.new_holds),
+        **changes,
+        "refused_requests": added(changes["refused_requests"]),
         "request_outcomes": added(result.requests.select("request_id", "outcome")),
-        "refused_requests": added(result.refused),
         "touched_loans": added(touched.select("loan_id", "checkout_id")),
     }
 
 
 def bill_returns(batch: DataFrame, store: Store, start: Tables, policy: Policy) -> Changes:
     """Close and fine the loans of a batch's returns. A repeat finds its loans already closed."""
-    is_split = store.partition_column("loans") == "state"
-    out = store.read("loans", "state = 'open'") if is_split else open_loans(Overlay(store, start))
-    closings = closings_of_copies(out, of_kind(batch, "return", policy))
-    settled = materialize(close_loans(lookup(out, closings, COPY), policy))
-    bills = settled.where(IS_CLOSING).selectExpr(
-        "loan_id", "closed_by AS request_id", "return_date", "fine", "amount_due"
-    )
-    return {"loans": _replace_open_loans(store, start, settled), "return_bills": added(bills)}
+    closed = return_copies(Overlay(store, start), of_kind(batch, "return", policy), policy)
+    return {"loans": closed.changes["loans"], "return_bills": added(closed.report)}
 
 
 def admit_holds(batch: DataFrame, store: Store, start: Tables, policy: Policy) -> Changes:
@@ -96,16 +86,6 @@ def alert_holders(batch: DataFrame, store: Store, start: Tables) -> Changes:
     return {"pickup_alerts": added(alerts)}
 
 
-def _replace_open_loans(store: Store, start: Tables, replacements: DataFrame) -> Write:
-    """Keep open and returned loans in separate folders, so no batch rewrites the history."""
-    state = f"IF({IS_OPEN}, 'open', 'returned') AS state"
-    if store.partition_column("loans") == "state":
-        rows = replacements.selectExpr(*LOANS.columns, state)
-        return Write(rows, "state", keep_stored=True, replacing=["open"])
-    everything = with_open_loans_replaced(Overlay(store, start)["loans"], replacements)
-    return Write(everything.selectExpr("*", state), "state")
-
-
 def run_stream_desk_apply(
     spark: SparkSession,
     data_dir: str,
@@ -115,7 +95,7 @@ def run_stream_desk_apply(
 ) -> DataFrame:
     """Keep loans and holds current from the desk stream, and list the loans added or closed."""
     source = open_store(spark, data_dir)
-    job = StreamJob("desk", partial(apply_desk, start=source, policy=policy))
+    job = StreamJob("desk_apply", partial(apply_desk, start=source, policy=policy))
     store = job.run(source, output_dir, pace)
     touched = summarize(store["touched_loans"], ["loan_id"], checkout_id="max(checkout_id)")
     return touched.join(store["loans"], "loan_id").selectExpr(
@@ -134,7 +114,7 @@ def run_stream_return_fines(
 ) -> DataFrame:
     """Close stored loans as their returns stream in, and bill each late one exactly once."""
     source = open_store(spark, data_dir)
-    job = StreamJob("fines", partial(bill_returns, start=source, policy=policy))
+    job = StreamJob("return_fines", partial(bill_returns, start=source, policy=policy))
     return job.run(source, output_dir, pace)["return_bills"]
 
 
@@ -147,7 +127,7 @@ def run_stream_hold_admission(
 ) -> DataFrame:
     """Admit hold requests as they stream in, keeping each member under the cap."""
     source = open_store(spark, data_dir)
-    job = StreamJob("holds", partial(admit_holds, start=source, policy=policy))
+    job = StreamJob("hold_admission", partial(admit_holds, start=source, policy=policy))
     return job.run(source, output_dir, pace)["hold_outcomes"]
 
 
@@ -156,5 +136,5 @@ def run_stream_pickup_alerts(
 ) -> DataFrame:
     """Alert the longest-waiting holder, once, when a reserved copy comes back."""
     source = open_store(spark, data_dir)
-    job = StreamJob("alerts", partial(alert_holders, start=source))
+    job = StreamJob("pickup_alerts", partial(alert_holders, start=source))
     return job.run(source, output_dir, pace)["pickup_alerts"]

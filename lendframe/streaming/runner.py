@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from lendframe.operators.joins import union_all
 from lendframe.schema import DESK_REQUESTS
 from lendframe.sources.scratch import materialize, scratch_scope
-from lendframe.sources.store import Changes, Store, Write, open_store, output_store
+from lendframe.sources.store import Store, open_store, output_store
+from lendframe.sources.writes import Changes, Write
 
 
 @dataclass(frozen=True)
@@ -41,24 +42,37 @@ class StreamJob:
         """Start or resume the job, and return its store once it stops."""
         spark = source.spark
         root = output_store(source, output_dir).root
-        progress = f"{self.name}_batch"
 
         def publish(batch: DataFrame, batch_id: int) -> None:
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            position = {"query": query_id, "batch": batch_id}
             with scratch_scope(spark):
                 # Even a repeated batch must be read, or the query's own state is not saved.
                 # Moving it to the batch session brings back adaptive execution for hot keys.
                 rows = materialize(batch, spark)
                 store = open_store(spark, root)
-                if progress not in store.marks or store.marks[progress] < batch_id:
-                    store.publish(self.apply(rows, store), marks={progress: batch_id})
+                if self._is_new(position, store):
+                    store.publish(self.apply(rows, store), marks={self.name: position})
 
         stream = self.query(_read_feed(source, pace))
         trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
         writer.start(checkpointLocation=f"{root}/_streams/{self.name}").awaitTermination()
-        if progress not in open_store(spark, root).marks:
-            publish(spark.createDataFrame([], stream.schema), batch_id=-1)
-        return open_store(spark, root)
+
+        store = open_store(spark, root)
+        if self.name in store.marks:
+            return store
+        nothing_yet = spark.createDataFrame([], stream.schema)
+        return store.publish(self.apply(nothing_yet, store), marks={self.name: None})
+
+    def _is_new(self, position: dict, store: Store) -> bool:
+        """Whether the store lacks this batch. After a stop, Spark may offer the last one again."""
+        applied = store.marks.get(self.name)
+        if applied and applied["query"] != position["query"]:
+            raise RuntimeError(
+                f"{store.root} has lost the checkpoint of {self.name}; use a new output folder"
+            )
+        return not applied or applied["batch"] < position["batch"]
 
 
 def unseen(requests: DataFrame, store: Store, *ledgers: str) -> DataFrame:
@@ -92,7 +106,7 @@ def revise(
     ``revision`` gets a list with the stored rows of those partitions, empty before the first
     batch, and returns the rows that take their place.
     """
-    stored = [store.read(name, affected)] if name in store else []
+    stored = [store[name].where(affected)] if name in store else []
     values = [row[0] for rows in stored for row in rows.select(partition_by).distinct().collect()]
     rows = revision(stored).hint("rebalance", partition_by)
     return Write(rows, partition_by, keep_stored=True, replacing=values)

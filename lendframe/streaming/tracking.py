@@ -15,7 +15,8 @@ from lendframe.operators.ordered import as_of_join
 from lendframe.plans.desk.requests import with_omissions_filled
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY, IS_OPEN
-from lendframe.sources.store import Changes, Store, open_store
+from lendframe.sources.store import Store, open_store
+from lendframe.sources.writes import Changes
 from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, added, revise, unseen
 
 VISIT_GAP = timedelta(minutes=30)
@@ -118,7 +119,7 @@ def track_returns(batch: DataFrame, store: Store, policy: Policy) -> Changes:
     columns = ["request_id", *COPY, "sent_at", "week"]
     dated = batch.selectExpr("*", f"{_week('sent_at')} AS week")
     new_returns = dated.where(f"kind = 'return' AND {all_present(COPY)}").selectExpr(*columns)
-    earlier_returns = [store.read("seen_returns", affected)] if "seen_returns" in store else []
+    earlier_returns = [store["seen_returns"].where(affected)] if "seen_returns" in store else []
 
     def matched(stored: list[DataFrame]) -> DataFrame:
         checkouts = union_all([dated.where("kind = 'checkout'"), *stored]).selectExpr(*columns)
@@ -146,16 +147,16 @@ def run_stream_copy_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the last known whereabouts of each copy; a late row never overwrites a newer one."""
-    store = StreamJob("copies", track_copies).run(open_store(spark, data_dir), output_dir, pace)
-    return store["copy_status"].drop("bucket")
+    job = StreamJob("copy_status", track_copies)
+    return job.run(open_store(spark, data_dir), output_dir, pace)["copy_status"].drop("bucket")
 
 
 def run_stream_member_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Group each member's checkouts and holds into visits, split by pauses over half an hour."""
-    store = StreamJob("visits", track_visits).run(open_store(spark, data_dir), output_dir, pace)
-    return store["visits"].drop("week")
+    job = StreamJob("member_visits", track_visits)
+    return job.run(open_store(spark, data_dir), output_dir, pace)["visits"].drop("week")
 
 
 def run_stream_checkout_return_match(
@@ -166,6 +167,6 @@ def run_stream_checkout_return_match(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Match checkouts with returns, to see which copies came back within the loan period."""
-    job = StreamJob("matches", partial(track_returns, policy=policy))
+    job = StreamJob("return_match", partial(track_returns, policy=policy))
     matches = job.run(open_store(spark, data_dir), output_dir, pace)["return_matches"]
     return matches.selectExpr("request_id AS checkout_id", "return_id", "seconds_out")

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 
 from lendframe import open_store
 from lendframe.sources.scratch import materialize, scratch_scope, shared_folder
-from lendframe.sources.store import Append, Write, output_store
+from lendframe.sources.store import output_store
+from lendframe.sources.writes import Append, Replace, Write
 from tests.support.tables import bag, copy, frame
 
 
@@ -95,6 +96,20 @@ def test_appending_in_place_keeps_the_input_and_writes_only_new_rows(spark, libr
     assert Path(source.root, "copies.parquet").read_bytes() == original
 
 
+def test_replacing_live_rows_leaves_the_history_files_alone(spark, store):
+    def rows(*pairs):
+        return frame(spark, "id int, is_open boolean", pairs)
+
+    start = rows((1, False), (2, None), (3, True))
+    first = store.publish({"t": Replace(start, "is_open", rows((3, True), (4, True)))})
+    second = first.publish({"t": Append(first["t"], rows((5, True), (6, False)))})
+    third = second.publish({"t": Replace(second["t"], "is_open", rows((3, False), (5, True)))})
+
+    assert bag(third["t"]) == bag([(1, False), (2, None), (3, False), (5, True), (6, False)])
+    history, live = first.folders("t")
+    assert history in third.folders("t") and live not in third.folders("t")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)

@@ -12,7 +12,7 @@ from lendframe import Policy, open_store
 from lendframe.jobs import equivalent_sql, find_jobs
 from lendframe.schema import LOANS, RECORDS
 from lendframe.sources.store import Store
-from lendframe.streaming.counts import run_stream_checkouts_by_genre
+from lendframe.streaming.counts import run_stream_checkouts_by_genre, run_stream_desk_load
 from lendframe.streaming.ingest import run_stream_desk_ingest
 from lendframe.streaming.runner import Pace
 from lendframe.streaming.tracking import run_stream_member_visits
@@ -84,7 +84,7 @@ def test_the_desk_stream_equals_one_request_at_a_time(streamed, unruly_dir, name
         if "request_id" in loan or "closed_by" in loan
     )
     states = [Path(folder).name for folder in store.folders("loans")]
-    assert sorted(states) == ["state=open"] + ["state=returned"] * 3
+    assert sorted(states) == ["live=false"] * 3 + ["live=true"]
 
 
 @pytest.mark.parametrize("name", [name for name, job in STREAMS.items() if equivalent_sql(job)])
@@ -113,6 +113,23 @@ def test_a_crash_on_either_side_of_publishing_loses_and_doubles_nothing(
     assert bag(resumed) == bag(sql_rows(unruly_dir, equivalent_sql(run_stream_checkouts_by_genre)))
 
 
+def test_a_store_is_not_resumed_from_another_querys_checkpoint(spark, unruly_dir, tmp_path):
+    position = {"query": "a query whose checkpoint is gone", "batch": 5}
+    open_store(spark, str(tmp_path)).publish({}, marks={"desk_ingest": position})
+    with pytest.raises(StreamingQueryException, match="lost the checkpoint"):
+        run_stream_desk_ingest(spark, unruly_dir, str(tmp_path))
+
+
+def test_a_promised_delay_counts_late_rows_only_within_it(spark, empty_dir, tmp_path):
+    feed = Feed(tmp_path, empty_dir)
+    feed.deliver([request(1, "hold", on=9)])
+    feed.deliver([request(1, "hold", on=9)])
+    feed.deliver([request(2, "return", on=7), request(3, "checkout", on=0)])
+    pace = Pace(files_per_batch=1)
+    load = run_stream_desk_load(spark, feed.data_dir, feed.output_dir, pace, max_delay="3 days")
+    assert bag(load.select("kind", "request_count")) == {("hold", 1): 4, ("return", 1): 4}
+
+
 def test_a_late_request_joins_two_visits_across_a_week_boundary(spark, empty_dir, tmp_path):
     sunday_night, half_hour = datetime(2021, 4, 18, 23, 45), timedelta(minutes=30)
     early, late, last = (
@@ -120,6 +137,7 @@ def test_a_late_request_joins_two_visits_across_a_week_boundary(spark, empty_dir
         for n, kind in enumerate(["checkout", "hold", "checkout"])
     )
     feed = Feed(tmp_path, empty_dir)
+    assert run_stream_member_visits(spark, feed.data_dir, feed.output_dir).isEmpty()
     feed.deliver([early, last])
     assert run_stream_member_visits(spark, feed.data_dir, feed.output_dir).count() == 2
     feed.deliver([late])
