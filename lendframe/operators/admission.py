@@ -11,8 +11,20 @@ That decides most rows in parallel. What is left are chains of rivals. The earli
 never more than one task's worth, are then played through in order, which spares a pass for every
 link of a chain, and the next pass starts from what still remains.
 
-Rows are handled as *claims*, one for each limit that concerns them. The claims on one key of one
-limit form a *pool*.
+Rows are handled as *claims*, one for each limit that concerns them, with these columns:
+
+``turn``
+    The row's place in the order.
+``pool``
+    The limit and the key value whose places the claim competes for.
+``capacity``
+    The pool's number of places, or null if this row is not tested against it.
+``takes``, ``until``
+    Whether the row occupies a place once admitted, and the turn after which it gives it back.
+``held``
+    The places that stored and admitted rows are known to occupy at the claim's turn.
+``crowded``
+    Whether the pool could be full at that turn, depending on undecided rows.
 """
 
 from collections.abc import Mapping

@@ -22,13 +22,13 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-7,
     max_steps: int = 1000,
 ) -> DataFrame:
     """The ``score`` of each distinct integer ``node``, given edges ``(source, target, weight)``.
 
     A node without outgoing edges spreads its score over all nodes. Iteration stops when several
-    steps together move the scores by less than ``tolerance`` in total.
+    steps together change no score by more than the share ``tolerance`` of itself.
     """
     spark = nodes.sparkSession
     nodes, edges = side_by_side(
@@ -87,8 +87,8 @@ def _iterate(
         for _ in range(_STEPS_PER_CHECK):
             scores = _step(scores, moves, key)
         scores = materialize(scores)
-        change = scores.join(previous, "node").selectExpr("sum(abs(score - previous))").first()[0]
-        if change < tolerance:
+        change = scores.join(previous, "node").selectExpr("max(abs(score / previous - 1))")
+        if change.first()[0] < tolerance:
             return scores
     raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
 

@@ -8,27 +8,27 @@ from lendframe.operators.joins import summarize
 
 
 def distribution(
-    rows: DataFrame, keys: Sequence[str], column: str, percentiles: Mapping[str, int]
+    histogram: DataFrame, keys: Sequence[str], column: str, percentiles: Mapping[str, int]
 ) -> DataFrame:
     """Per key, the ``row_count``, the non-null ``value_count``, the ``mean`` and named percentiles.
 
-    A percentile is the smallest value with at least that percentage of the values at or below
-    it. They are read from a histogram, which like a sketch is built before the shuffle and does
-    not grow with the rows.
+    ``histogram`` has a ``row_count`` per key and value. Like a sketch, it is built before the
+    shuffle and does not grow with the rows. A percentile is the smallest value with at least
+    that percentage of the values at or below it.
     """
     group = f"PARTITION BY {', '.join(keys)}"
-    histogram = summarize(rows, [*keys, column], _rows="count(*)", _values=f"count({column})")
+    values = f"IF({column} IS NULL, 0, row_count)"
     cumulated = histogram.selectExpr(
         "*",
-        f"sum(_values) OVER ({group} ORDER BY {column}) AS _reached",
-        f"sum(_values) OVER ({group}) AS _total",
+        f"sum({values}) OVER ({group} ORDER BY {column}) AS _reached",
+        f"sum({values}) OVER ({group}) AS _total",
     )
     return summarize(
         cumulated,
         keys,
-        row_count="sum(_rows)",
-        value_count="sum(_values)",
-        mean=f"try_divide(sum({column} * _values), sum(_values))",
+        row_count="sum(row_count)",
+        value_count="max(_total)",
+        mean=f"try_divide(sum({column} * row_count), max(_total))",
         **{
             name: f"min({column}) FILTER (WHERE 100 * _reached >= {percent} * _total)"
             for name, percent in percentiles.items()

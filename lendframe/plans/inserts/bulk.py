@@ -28,7 +28,7 @@ def literal_load(literal_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> Ou
         *parsed.columns, "place - first_place + 1 AS new_id"
     )
 
-    changes = {"quarantine": _unreadable(placed)}
+    changes = {"quarantined_inserts": _unreadable(placed)}
     for name, spec in RECORDS.items():
         source = numbered.withColumnRenamed("new_id", spec.serial_id) if spec.serial_id else placed
         rows = source.where(f"{READABLE} AND target_table = '{name}'")

@@ -54,7 +54,7 @@ def seed_load(literal_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> Outco
     converted = literal_load(literal_rows, policy)
     typed = [converted.changes[name] for name in RECORDS]
     tables = dict(zip(RECORDS, concurrently(literal_rows.sparkSession, materialize, typed)))
-    unreadable = converted.changes["quarantine"].selectExpr(
+    unreadable = converted.changes["quarantined_inserts"].selectExpr(
         "'literal_rows' AS table_name", "'readable' AS rule_name", "count(*) AS bad_rows"
     )
     return _commit_if_clean(tables, count_violations(tables, policy).unionByName(unreadable))
@@ -76,7 +76,7 @@ def _lending_rule_offenders(tables: Tables, policy: Policy) -> dict[tuple[str, s
     offenders = {("holds", "not_out"): not_matching(active_holds, open_loans(tables), COPY)}
     for spec, cap in ((LOANS, loan_cap(policy)), (HOLDS, hold_cap(policy))):
         rows = tables[spec.name]
-        flagged = with_full_flags(rows, rows.limit(0), [cap], spec.serial_id)
+        flagged = with_full_flags(rows, stored=rows.limit(0), limits=[cap], order_by=spec.serial_id)
         offenders[spec.name, "cap"] = flagged.where(cap.name)
     return offenders
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.operators.joins import summarize
-from lendframe.plans.shared import with_genre
+from lendframe.plans.shared import count_by_genre
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
 from lendframe.spec import Tables
@@ -24,11 +24,9 @@ def genre_demand_forecast(
     Single genres are too noisy to show their own rhythm. So a daily level and weekday factors
     are found for the whole library, and divided by the genres' shares of the last year.
     """
-    earlier = with_genre(tables["loans"].where(f"loan_date < DATE '{start}'"), tables)
-    dated = earlier.where("genre IS NOT NULL").selectExpr(
-        "genre", f"datediff(loan_date, DATE '{start}') AS day"
-    )
-    daily = materialize(summarize(dated, ["genre", "day"], loans="count(*)"))
+    earlier = tables["loans"].where(f"loan_date < DATE '{start}'")
+    dated = earlier.selectExpr("isbn", f"datediff(loan_date, DATE '{start}') AS day")
+    daily = materialize(count_by_genre(dated, tables, "day").where("genre IS NOT NULL"))
 
     last_year = f"day >= {-_YEAR}"
     weekdays = ", ".join(_loans(f"{last_year} AND pmod(day, 7) = {day}") for day in range(7))
@@ -62,7 +60,7 @@ def _daily_mean(first_day: int, days: int) -> str:
 
 
 def _loans(condition: str) -> str:
-    return f"coalesce(sum(loans) FILTER (WHERE {condition}), 0)"
+    return f"coalesce(sum(row_count) FILTER (WHERE {condition}), 0)"
 
 
 def run_genre_demand_forecast(

@@ -7,7 +7,7 @@ from lendframe.operators.intervals import with_every_day
 from lendframe.operators.joins import lookup, summarize
 from lendframe.operators.ordered import as_of_join, top_per_group
 from lendframe.operators.quantiles import distribution
-from lendframe.plans.shared import editions, with_genre
+from lendframe.plans.shared import count_by_genre, editions
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY
 from lendframe.sources.scratch import materialize
@@ -143,7 +143,7 @@ def hold_wait_times(tables: Tables) -> DataFrame:
     served = as_of_join(fulfilled, loans, key, "hold_date", "loan_date", "loan", forward=True)
     waits = served.selectExpr("isbn", "datediff(loan.loan_date, hold_date) AS days")
     percentiles = {"median_days": 50, "p90_days": 90}
-    return distribution(with_genre(waits, tables), ["genre"], "days", percentiles).toDF(
+    return distribution(count_by_genre(waits, tables, "days"), ["genre"], "days", percentiles).toDF(
         "genre", "hold_count", "matched_count", "mean_days", *percentiles
     )
 

@@ -1,11 +1,11 @@
-"""Estimates from mergeable sketches, which shuffle kilobytes where exact answers shuffle loans."""
+"""Statistics from small summaries that each task builds for itself and that can be merged."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.operators.intervals import with_every_day
 from lendframe.operators.joins import summarize, union_all
 from lendframe.operators.quantiles import distribution
-from lendframe.plans.shared import with_genre
+from lendframe.plans.shared import count_by_genre, with_genre
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.session import concurrently
 from lendframe.sources.store import open_store
@@ -62,10 +62,11 @@ def approx_loan_length_quantiles(tables: Tables) -> DataFrame:
 
     For whole days a histogram is smaller and faster than a quantile sketch, and has no error.
     """
-    returned = with_genre(tables["loans"].where("return_date > loan_date"), tables)
-    lengths = returned.selectExpr("genre", "datediff(return_date, loan_date) AS days")
+    returned = tables["loans"].where("return_date > loan_date")
+    lengths = returned.selectExpr("isbn", "datediff(return_date, loan_date) AS days")
+    histogram = count_by_genre(lengths, tables, "days")
     percentiles = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
-    return distribution(lengths, ["genre"], "days", percentiles).selectExpr(
+    return distribution(histogram, ["genre"], "days", percentiles).selectExpr(
         "genre", "row_count AS loan_count", *percentiles
     )
 

@@ -30,12 +30,14 @@ def _uncounted(store: Store, tables: Tables) -> DataFrame:
 
 
 def _merged(store: Store, tables: Tables, loans: DataFrame) -> DataFrame:
-    rows = with_genre(loans.where("loan_date IS NOT NULL"), tables).selectExpr(
-        "genre",
-        "trunc(loan_date, 'month') AS loan_month",
-        "1L AS loan_count",
-        "loan_id AS last_loan_id",
+    dated = loans.where("loan_date IS NOT NULL")
+    per_book = summarize(
+        dated.selectExpr("*", "trunc(loan_date, 'month') AS loan_month"),
+        ["isbn", "loan_month"],
+        loan_count="count(*)",
+        last_loan_id="max(loan_id)",
     )
+    rows = with_genre(per_book, tables).drop("isbn")
     if SUMMARY in store:
         rows = rows.unionByName(store[SUMMARY])
     return summarize(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lendframe.operators.joins import lookup
+from lendframe.operators.joins import lookup, summarize
 from lendframe.policy import Policy
 from lendframe.schema import IS_OPEN
 from lendframe.spec import Tables
@@ -18,6 +18,15 @@ def with_genre(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, editions(tables, "genre"), ["isbn"], "inner")
 
 
+def count_by_genre(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """The ``row_count`` per genre and further columns, for the rows of known books.
+
+    Counting per book before the join leaves a bestseller no heavier than any other book.
+    """
+    per_book = summarize(rows, ["isbn", *columns], row_count="count(*)")
+    return summarize(with_genre(per_book, tables), ["genre", *columns], row_count="sum(row_count)")
+
+
 def of_known_members(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose member is enrolled."""
     return lookup(rows, tables["members"].select("member_id"), ["member_id"], "left_semi")

@@ -1,12 +1,13 @@
 """The nightly run: every pending feed applied to the records as one restartable transaction.
 
-Stages run in the order parents, loans and holds, edits, deletions, key changes. Key changes
-come last because every other feed still speaks of rows by their old keys. Each stage publishes
-to a draft of the store, from which a restarted run carries on. Readers of the store see
+The order is new parents, new loans and holds, desk requests, edits, deletions, key changes. Key
+changes come last because every other feed still speaks of rows by their old keys. Each stage
+publishes to a draft of the store, from which a restarted run carries on. Readers of the store see
 nothing until all seven tables appear in one new version.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,13 +22,23 @@ from lendframe.plans.outcome import Outcome
 from lendframe.plans.updates.keys import change_keys, delete_rows
 from lendframe.plans.updates.loans import merge_edits
 from lendframe.policy import DEFAULT_POLICY, Policy
-from lendframe.schema import AUTHORS, DESK_REQUESTS, FEEDS, HOLDS, LOANS, MEMBERS, RECORDS
+from lendframe.schema import AUTHORS, DESK_REQUESTS, HOLDS, LOANS, MEMBERS, RECORDS
 from lendframe.session import side_by_side
 from lendframe.sources.scratch import scratch_scope
 from lendframe.sources.store import Overlay, Store, open_store, output_store
 from lendframe.spec import Tables
 
+Step = Callable[[Tables, Policy], Outcome]
+
 SUMMARY = "nightly_summary"
+PROGRESS = "nightly_applied_through"
+# Each feed's column that gives the order of arrival.
+_FEED_IDS = {
+    "literal_rows": "row_id",
+    "desk_requests": "request_id",
+    "loan_edits": "edit_id",
+    "key_changes": "change_id",
+}
 _VERDICT = "coalesce(reject_reason, 'accepted')"
 
 
@@ -105,36 +116,48 @@ def rekey_parents(tables: Tables, policy: Policy) -> Outcome:
     return Outcome(tally, rekeyed.changes)
 
 
-STAGES: tuple[Callable[[Tables, Policy], Outcome], ...] = (
-    insert_parents,
-    serve_desk,
-    edit_loans,
-    delete_parents,
-    rekey_parents,
+# The steps of a stage are chained, and their tables written once.
+STAGES: Sequence[Sequence[Step]] = (
+    [insert_parents],
+    [serve_desk],
+    [edit_loans, delete_parents, rekey_parents],
 )
 
 
-def nightly_update(tables: Tables, store: Store, policy: Policy = DEFAULT_POLICY) -> Store:
-    """Apply the feeds of ``tables`` to its records, and publish the result to ``store``.
+def nightly_update(source: Tables, store: Store, policy: Policy = DEFAULT_POLICY) -> Store:
+    """Apply the source's pending feed rows to the store's records, at first the source's own.
 
-    The store remembers the feeds it last took, so running the same night twice changes nothing.
+    The store remembers the last id it took from each feed, and only later rows are pending. So
+    feeds may simply keep growing, and a second run of the same night changes nothing.
     """
-    feeds = _fingerprint(tables)
-    if store.marks.get("nightly_feeds") == feeds:
+    applied = store.marks.get(PROGRESS, {})
+    pending = {name: source[name] for name in _FEED_IDS}
+    for name, last_id in applied.items():
+        pending[name] = pending[name].where(f"{_FEED_IDS[name]} > {last_id}")
+    reached = {**applied, **_last_ids(pending)}
+    if store.marks.get(PROGRESS) == reached:
         return store
-    draft = store.draft(f"nightly-{policy.today}-{feeds}")
-    for done, stage in enumerate(STAGES):
-        if done < draft.marks.get("stages_done", 0):
-            continue
+
+    start = Overlay(pending, Overlay(store, source))
+    night = sha256(repr((policy, sorted(reached.items()))).encode()).hexdigest()[:16]
+    draft = store.draft(f"nightly-{night}")
+    for steps in STAGES[draft.version :]:
         with scratch_scope(store.spark):
-            outcome = stage(Overlay(draft, tables), policy)
-            tallies = union_all([outcome.report, *([draft[SUMMARY]] if done else [])])
-            summary = summarize(
-                tallies, ["action", "table_name", "outcome"], row_count="sum(row_count)"
-            )
-            changes = {**outcome.changes, SUMMARY: summary}
-            draft = draft.publish(changes, marks={"stages_done": done + 1})
-    return store.adopt(draft, marks={"nightly_feeds": feeds})
+            draft = _run_stage(steps, draft, start, policy)
+    return store.adopt(draft, marks={PROGRESS: reached})
+
+
+def _run_stage(steps: Sequence[Step], draft: Store, start: Tables, policy: Policy) -> Store:
+    """Publish the changes of some steps, and the summary so far, as the draft's next version."""
+    changes = {}
+    tallies = [draft[SUMMARY]] if SUMMARY in draft else []
+    for step in steps:
+        outcome = step(Overlay(changes, Overlay(draft, start)), policy)
+        changes = {**changes, **outcome.changes}
+        tallies.append(outcome.report)
+    line = ["action", "table_name", "outcome"]
+    summary = summarize(union_all(tallies), line, row_count="sum(row_count)")
+    return draft.publish({**changes, SUMMARY: summary})
 
 
 def _tally(rows: DataFrame, action: str, table: str, outcome: str, weight: str = "1L") -> DataFrame:
@@ -146,11 +169,13 @@ def _tally(rows: DataFrame, action: str, table: str, outcome: str, weight: str =
     )
 
 
-def _fingerprint(tables: Tables) -> str:
-    """A digest of the feeds' rows that does not depend on their order or their files."""
-    hashes = union_all(tables[name].selectExpr("xxhash64(*) AS hash") for name in FEEDS)
-    total = hashes.selectExpr("coalesce(sum(CAST(hash AS DECIMAL(28, 0))), 0)").first()[0]
-    return f"{int(total) % 2**64:016x}"
+def _last_ids(feeds: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The highest id of each feed that has rows."""
+    ids = union_all(
+        rows.selectExpr(f"'{name}' AS feed", f"{_FEED_IDS[name]} AS id")
+        for name, rows in feeds.items()
+    )
+    return dict(ids.groupBy("feed").max("id").collect())
 
 
 def run_nightly_update(

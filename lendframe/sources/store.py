@@ -27,7 +27,7 @@ from lendframe.session import concurrently
 from lendframe.sources.files import Files, write_parquet
 from lendframe.sources.scratch import new_folder
 from lendframe.sources.tables import read_table
-from lendframe.sources.writes import Append, Change, Changes, Replace, Write
+from lendframe.sources.writes import Append, Change, Changes, Write
 from lendframe.spec import Tables
 
 logger = logging.getLogger(__name__)
@@ -161,14 +161,13 @@ class Store:
             return Write(change)
         is_held = name in self and change.stored is self[name]
         added = change.added.selectExpr(*change.stored.columns)
-        match change:
-            case Append() if is_held:
+        if isinstance(change, Append):
+            if is_held:
                 return self._like_stored(name, added, keep_stored=True)
-            case Replace(where=where) if is_held and self._tables[name]["split_by"] == where:
-                return self._like_stored(name, added, keep_stored=True, replacing=["true"])
-            case Replace(where=where):
-                return Write(change.rows, split_by=where)
-        return Write(change.rows)
+            return Write(change.rows)
+        if is_held and self._tables[name]["split_by"] == change.where:
+            return self._like_stored(name, added, keep_stored=True, replacing=["true"])
+        return Write(change.rows, split_by=change.where)
 
     def _like_stored(self, name: str, rows: DataFrame, **options: Any) -> Write:
         table = self._tables[name]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendframe.operators.changes import upsert
 from lendframe.operators.joins import summarize
-from lendframe.plans.shared import with_genre
+from lendframe.plans.shared import count_by_genre
 from lendframe.sources.store import Store, open_store
 from lendframe.sources.writes import Changes
 from lendframe.spec import Tables
@@ -56,9 +56,9 @@ def new_checkouts(requests: DataFrame, max_delay: str | None = None) -> DataFram
 
 
 def add_genre_checkouts(checkouts: DataFrame, store: Store, start: Tables) -> Changes:
-    """Add a batch's checkouts to the stored counts. Counting per book first tames bestsellers."""
-    per_book = summarize(checkouts, ["sent_date", "isbn"], checkout_count="count(*)")
-    counts = with_genre(per_book, start).drop("isbn")
+    """Add a batch's checkouts to the stored counts."""
+    new = count_by_genre(checkouts, start, "sent_date")
+    counts = new.withColumnRenamed("row_count", "checkout_count")
     if GENRE_CHECKOUTS in store:
         counts = counts.unionByName(store[GENRE_CHECKOUTS])
     totals = summarize(counts, ["sent_date", "genre"], checkout_count="sum(checkout_count)")

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,7 @@ from tests.support.tables import (
     loan,
     member,
     request,
+    write_rows,
 )
 
 ADDRESS = {"street_no": "2", "street": "Quay", "city": "Northby"}
@@ -31,6 +33,7 @@ INSERTS = [
     ("loans", {"isbn": "two"}),
     ("maps", {}),
 ]
+REQUESTS = [request(1, "checkout", isbn=2), request(2, "return")]
 KEY_CHANGES = [
     ("delete", "members", {"member_id": 2}),
     ("rekey", "members", {"member_id": 3, "new_member_id": 30}),
@@ -52,7 +55,7 @@ def folder(library):
         loans=[loan(1, due_date=day(-7))],
         holds=[hold(1, member_id=2)],
         literal_rows=literal_rows(INSERTS),
-        desk_requests=[request(1, "checkout", isbn=2), request(2, "return")],
+        desk_requests=REQUESTS,
         loan_edits=[{"edit_id": 1, "loan_id": 2, "new_due_date": day(30)}],
         key_changes=[
             {"change_id": number, "kind": kind, "target_table": table, **keys}
@@ -67,13 +70,13 @@ def crash(tables, policy):
 
 def test_a_night_is_published_once_and_whole_despite_a_crash(spark, folder, monkeypatch):
     stages = nightly.STAGES
-    monkeypatch.setattr(nightly, "STAGES", (*stages[:2], crash))
+    monkeypatch.setattr(nightly, "STAGES", (*stages[:2], [crash]))
     with pytest.raises(RuntimeError, match="made-up crash"):
         nightly.run_nightly_update(spark, folder, output_dir=folder)
     assert open_store(spark, folder).version == 0
 
     # The finished stages must not run again.
-    monkeypatch.setattr(nightly, "STAGES", (crash, crash, *stages[2:]))
+    monkeypatch.setattr(nightly, "STAGES", ([crash], [crash], *stages[2:]))
     summary = bag(nightly.run_nightly_update(spark, folder, output_dir=folder))
     assert bag(nightly.run_nightly_update(spark, folder, output_dir=folder)) == summary
 
@@ -98,3 +101,15 @@ def test_a_night_is_published_once_and_whole_despite_a_crash(spark, folder, monk
         ("rekey", "authors", "key_taken", 1),
         ("publish", "books", "stored", 2),
     } <= set(summary)
+
+
+def test_the_next_night_takes_only_what_has_arrived_since(spark, folder, tmp_path):
+    nightly.run_nightly_update(spark, folder, str(tmp_path))
+    grown = [*REQUESTS, request(3, "checkout", member_id=30, on=1)]
+    write_rows(Path(folder, "desk_requests.parquet"), "desk_requests", grown)
+
+    summary = nightly.run_nightly_update(spark, folder, str(tmp_path))
+
+    assert summary.where("action <> 'publish'").collect() == [("checkout", "loans", "accepted", 1)]
+    loans = open_store(spark, str(tmp_path))["loans"]
+    assert bag(loans.select("loan_id", "member_id")) == bag([(1, 1), (2, 30), (3, 30)])

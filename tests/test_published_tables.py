@@ -207,7 +207,7 @@ def test_literal_rows_become_typed_tables(spark, library, tmp_path):
     assert bag(store["loans"]) == bag(loans)
     assert bag(store["copies"]) == bag([(9, 2)])
     assert store["members"].isEmpty()
-    assert by_key(store["quarantine"], "row_id", "parse_fault") == {1: "bad_value"}
+    assert by_key(store["quarantined_inserts"], "row_id", "parse_fault") == {1: "bad_value"}
 
 
 def test_an_archive_drops_the_years_that_are_gone(spark, library, tmp_path):

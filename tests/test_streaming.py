@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -38,9 +40,11 @@ class Feed:
     def deliver(self, requests: list[dict]) -> None:
         self._delivered += 1
         path = self._files / f"{self._delivered}.parquet"
-        write_rows(path, "desk_requests", requests)
-        arrival = path.stat().st_mtime + self._delivered
-        os.utime(path, (arrival, arrival))
+        hidden = path.with_name(f"_{path.name}")
+        write_rows(hidden, "desk_requests", requests)
+        arrival = hidden.stat().st_mtime + self._delivered
+        os.utime(hidden, (arrival, arrival))
+        hidden.rename(path)
 
 
 @pytest.fixture(scope="module")
@@ -145,6 +149,22 @@ def test_a_late_request_joins_two_visits_across_a_week_boundary(spark, empty_dir
     assert visits.collect() == [(1, early["sent_at"], last["sent_at"], 2, 1)]
 
 
+def test_a_continuous_stream_takes_files_as_they_arrive(spark, empty_dir, tmp_path):
+    feed, session = Feed(tmp_path, empty_dir), spark.newSession()
+    arguments = (session, feed.data_dir, feed.output_dir, Pace(every="1 second"))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(run_stream_desk_ingest, *arguments)
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in session.streams.active:
+            for request_id in (1, 2):
+                feed.deliver([request(request_id, "hold")])
+                while query.isActive and open_store(spark, feed.output_dir).version < request_id:
+                    query.processAllAvailable()
+            query.stop()
+    assert by_key(job.result(), "request_id", "route") == {1: "landed", 2: "landed"}
+
+
 def test_requests_land_whole_in_a_folder_per_day(spark, library, tmp_path):
     usable = [request(1, "checkout"), request(2, "return", member_id=None, on=1)]
     folder = library(desk_requests=[*usable, request(3, "hold", copy_no=None)]).root
