@@ -27,14 +27,14 @@ Rows are handled as *claims*, one for each limit that concerns them, with these
     Whether the pool could be full at that turn, depending on undecided rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present
 from lendframe.operators.joins import matching, summarize, union_all, with_match_flag
-from lendframe.operators.ordered import number_rows, running
+from lendframe.operators.ordered import hot_keys, number_rows, running
 from lendframe.operators.quota import Limit
 from lendframe.session import task_rows
 from lendframe.sources.scratch import materialize
@@ -45,15 +45,14 @@ _CLAIM = ("turn", "pool", "capacity", "takes", "until")
 def admit_in_order(
     batch: DataFrame, limits: Mapping[Limit, DataFrame], order_by: str, eligible: str = "true"
 ) -> DataFrame:
-    """Add a flag named after each limit: the row is tested and finds no free place.
+    """The rows that are tested and find no free place: ``order_by``, and a flag for each limit.
 
     ``limits`` gives the stored rows that count towards each limit. A batch row is admitted, and
-    takes its places, if it is ``eligible`` and has no flag. ``order_by`` is a unique integer
+    takes its places, if it is ``eligible`` and is not listed. ``order_by`` is a unique integer
     column. ``batch`` is read several times, so it should be materialized.
     """
     key_types = {name: kind for name, kind in batch.dtypes if any(name in x.key for x in limits)}
     pools = {limit: _pool(number, limit, key_types) for number, limit in enumerate(limits)}
-    claims = _claims(batch, pools, order_by, eligible)
     occupants = union_all(
         limit.stored_rivals(stored, batch).selectExpr(
             f"{pools[limit]} AS pool", "bigint(NULL) AS turn", f"bigint({limit.until}) AS until"
@@ -61,16 +60,23 @@ def admit_in_order(
         for limit, stored in limits.items()
     )
     stored_moves = materialize(_moves(occupants))
+    hot = hot_keys(union_all([_claims(batch, pools, order_by), stored_moves]), ["pool"])
 
-    admitted = _admitted_turns(claims.where("eligible"), stored_moves)
-    claims = with_match_flag(claims, admitted, ["turn"], "admitted")
-    counted = _count_places(claims, stored_moves, "takes AND admitted")
-    flags = summarize(
+    contenders = _claims(batch.where(eligible), pools, order_by)
+    admitted = _admitted_turns(contenders, stored_moves, hot).withColumnRenamed("turn", order_by)
+    decided = with_match_flag(batch, admitted, [order_by], "_admitted")
+    counted = _count_places(_claims(decided, pools, order_by, "_admitted"), stored_moves, hot)
+    return summarize(
         counted.where("settled + rivals >= capacity").withColumnRenamed("turn", order_by),
         [order_by],
         **{limit.name: f"bool_or(pool.limit_no = {number})" for number, limit in enumerate(limits)},
     )
-    return batch.join(flags, order_by, "left").fillna(False, [limit.name for limit in limits])
+
+
+def with_refusals(rows: DataFrame, refusals: DataFrame) -> DataFrame:
+    """Add the flags that :func:`admit_in_order` found, false for the rows it does not list."""
+    order_by, *flags = refusals.columns
+    return rows.join(refusals, order_by, "left").fillna(False, flags)
 
 
 def _pool(limit_no: int, limit: Limit, key_types: Mapping[str, str]) -> str:
@@ -83,22 +89,19 @@ def _pool(limit_no: int, limit: Limit, key_types: Mapping[str, str]) -> str:
 
 
 def _claims(
-    batch: DataFrame, pools: Mapping[Limit, str], order_by: str, eligible: str
+    batch: DataFrame, pools: Mapping[Limit, str], order_by: str, taking: str = "true"
 ) -> DataFrame:
-    """One row per batch row and limit. ``capacity`` is null where the row is not tested."""
-    per_limit = ", ".join(
-        f"""struct(
-            IF({all_present(limit.key)}, {pool}, NULL) AS pool,
-            IF({limit.tested}, {limit.capacity}, NULL) AS capacity,
-            (({eligible}) AND ({limit.takes})) IS TRUE AS takes,
-            bigint({limit.until}) AS until)"""
+    """The claims of a batch, in which only the rows that satisfy ``taking`` can take a place."""
+    return union_all(
+        batch.where(all_present(limit.key)).selectExpr(
+            f"bigint({order_by}) AS turn",
+            f"{pool} AS pool",
+            f"IF({limit.tested}, {limit.capacity}, NULL) AS capacity",
+            f"({taking} AND ({limit.takes})) IS TRUE AS takes",
+            f"bigint({limit.until}) AS until",
+        )
         for limit, pool in pools.items()
-    )
-    return batch.selectExpr(
-        f"bigint({order_by}) AS turn",
-        f"({eligible}) IS TRUE AS eligible",
-        f"inline(array({per_limit}))",
-    ).where("pool IS NOT NULL AND (takes OR capacity IS NOT NULL)")
+    ).where("takes OR capacity IS NOT NULL")
 
 
 def _moves(occupants: DataFrame) -> DataFrame:
@@ -108,35 +111,35 @@ def _moves(occupants: DataFrame) -> DataFrame:
     return summarize(happening, ["pool", "moment"], settled="sum(step)")
 
 
-def _count_places(claims: DataFrame, moves: DataFrame, taking: str) -> DataFrame:
+def _count_places(claims: DataFrame, moves: DataFrame, hot: Sequence[int]) -> DataFrame:
     """Count the places in use at each claim's turn.
 
-    ``settled`` counts those of the moves, and ``rivals`` those of claims that satisfy ``taking``.
+    ``settled`` counts those of the moves, and ``rivals`` those that earlier claims would take.
     """
     releases = summarize(
-        claims.where(f"{taking} AND until IS NOT NULL"), ["pool", "until"], rivals="-count(*)"
+        claims.where("takes AND until IS NOT NULL"), ["pool", "until"], rivals="-count(*)"
     )
     timeline = union_all(
         [
-            claims.selectExpr("*", "turn AS moment", f"CAST({taking} AS BIGINT) AS rivals"),
+            claims.selectExpr("*", "turn AS moment", "bigint(takes) AS rivals"),
             releases.withColumnRenamed("until", "moment"),
             moves,
         ]
     ).withColumn("is_move", F.expr("turn IS NULL"))
     totals = {"settled": ("sum", "settled"), "rivals": ("sum", "rivals")}
-    counted = running(timeline, ["pool"], ["moment", "is_move"], before=totals)
+    counted = running(timeline, ["pool"], ["moment", "is_move"], before=totals, hot=hot)
     return counted.where("NOT is_move").selectExpr(
         *claims.columns, "coalesce(settled, 0) AS settled", "coalesce(rivals, 0) AS rivals"
     )
 
 
-def _admitted_turns(claims: DataFrame, moves: DataFrame) -> DataFrame:
+def _admitted_turns(claims: DataFrame, moves: DataFrame, hot: Sequence[int]) -> DataFrame:
     """The turns of the admitted rows. Every pass decides at least the earliest open row."""
     bound = task_rows(claims.sparkSession)
     pending = claims.selectExpr(*_CLAIM, "0L AS held")
     admitted = []
     while True:
-        bounded = materialize(_decide_by_bounds(pending, moves))
+        bounded = materialize(_decide_by_bounds(_count_places(pending, moves, hot)))
         admitted.append(bounded.where("verdict").select("turn"))
         contested = bounded.where("verdict IS NULL AND crowded")
         tangle = materialize(matching(bounded.where("verdict IS NOT FALSE"), contested, ["pool"]))
@@ -153,9 +156,9 @@ def _admitted_turns(claims: DataFrame, moves: DataFrame) -> DataFrame:
     return union_all(admitted)
 
 
-def _decide_by_bounds(pending: DataFrame, moves: DataFrame) -> DataFrame:
+def _decide_by_bounds(counted: DataFrame) -> DataFrame:
     """Bring ``held``, the places known to be taken, up to date, and give each row a ``verdict``."""
-    counted = _count_places(pending, moves, "takes").selectExpr(
+    bounded = counted.selectExpr(
         *_CLAIM,
         "held + settled AS held",
         "(held + settled + rivals >= capacity) IS TRUE AS crowded",
@@ -164,7 +167,7 @@ def _decide_by_bounds(pending: DataFrame, moves: DataFrame) -> DataFrame:
         CASE WHEN bool_or(held >= capacity) OVER (PARTITION BY turn) THEN false
              WHEN NOT bool_or(crowded) OVER (PARTITION BY turn) THEN true END
     """
-    return counted.withColumn("verdict", F.expr(verdict))
+    return bounded.withColumn("verdict", F.expr(verdict))
 
 
 def _earliest(claims: DataFrame, count: int) -> DataFrame:

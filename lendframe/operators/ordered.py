@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present
-from lendframe.operators.joins import summarize, union_all, with_match_flag
+from lendframe.operators.joins import summarize, union_all
 from lendframe.session import task_rows
 from lendframe.sources.scratch import materialize
 
@@ -18,6 +18,7 @@ Aggregates = Mapping[str, tuple[str, str]]
 # row's position in that partition.
 _PARTITION_STRIDE = 2**33
 _SAMPLED_ROWS_PER_TASK = 100
+_MAX_HOT_KEYS = 10_000
 
 
 def number_rows(
@@ -42,26 +43,34 @@ def running(
     order_by: Sequence[str],
     before: Aggregates | None = None,
     after: Aggregates | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key strictly ``before`` and ``after`` each row.
 
-    Nulls sort first, and an aggregate over no rows is null. Ordinary keys take a plain window.
-    Keys too large for one task are found from a sample and processed in slices; the sample
-    decides only which way a key goes, never a value.
+    Nulls sort first, and an aggregate over no rows is null. Ordinary keys take a plain window,
+    and :func:`hot_keys`, which a caller may already know, are processed in slices. The result
+    is the same either way.
     """
     before, after = before or {}, after or {}
-    keyed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key")
-    bound = task_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / bound)
-    sampled = keyed.select("_key").sample(fraction, seed=0).groupBy("_key").count()
-    hot_keys = sampled.where(f"count > {bound * fraction}")
-    if hot_keys.isEmpty():
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
         return _windowed(rows, keys, order_by, before, after)
+    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
+    ordinary = _windowed(rows.where(f"NOT {is_hot}"), keys, order_by, before, after)
+    sliced = _windowed_in_slices(rows.where(is_hot), keys, order_by, before, after)
+    return ordinary.unionByName(sliced)
 
-    flagged = with_match_flag(keyed, materialize(hot_keys), ["_key"], "_hot")
-    ordinary = _windowed(flagged.where("NOT _hot"), keys, order_by, before, after)
-    hot = _windowed_in_slices(flagged.where("_hot"), keys, order_by, before, after)
-    return ordinary.unionByName(hot).drop("_key", "_hot")
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that, going by a sample, have more rows than one task should take.
+
+    Only the ten thousand largest are listed, so any other has under 0.01% of the rows.
+    """
+    bound = task_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / bound)
+    sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
+    large = sample.groupBy("key").count().where(f"count > {bound * fraction}")
+    return [row.key for row in large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
 def as_of_join(
@@ -112,6 +121,11 @@ def top_per_group(
     return rows.withColumn(name, F.expr(place)).where(f"{name} <= {count}")
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    """A stand-in for the key that has one type and is never null."""
+    return f"xxhash64({', '.join(keys)})"
+
+
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Range-partition and sort the rows, recording each one's ``_slice`` and rising ``_place``.
 

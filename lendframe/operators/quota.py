@@ -34,10 +34,16 @@ class Limit:
     def stored_rivals(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The stored rows that may stand in a batch's way.
 
-        Where that is the table's whole history, it is first narrowed to the batch's keys.
+        Where that is the table's whole history, it is first narrowed to the batch's keys. This
+        goes by a hash, which is cheaper to join on; a stray row let through does no harm.
         """
         occupants = self.occupants(stored)
-        return matching(occupants, batch, self.key) if self.takes == "true" else occupants
+        if self.takes != "true":
+            return occupants
+        kinds = dict(stored.dtypes)
+        key = ", ".join(f"CAST({name} AS {kinds[name]})" for name in self.key)
+        hashed = [rows.selectExpr("*", f"xxhash64({key}) AS _hash") for rows in (occupants, batch)]
+        return matching(*hashed, ["_hash"]).drop("_hash")
 
 
 def with_places_taken(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import any_of, first_reason
-from lendframe.operators.admission import admit_in_order
+from lendframe.operators.admission import admit_in_order, with_refusals
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.quota import with_full_flags, with_places_taken
 from lendframe.plans.desk.requests import insert_accepted, insert_all_or_nothing, of_kind
@@ -38,7 +38,7 @@ def check_out_each(tables: Tables, batch: DataFrame, policy: Policy = DEFAULT_PO
     """Insert the batch as if one request at a time, leaving out those that fail."""
     checked = materialize(with_orphan_flags(batch, LOANS, tables))
     limits = dict.fromkeys([loan_cap(policy), REPEATED_LOAN, COPY_OUT], tables["loans"])
-    flagged = admit_in_order(checked, limits, "request_id", eligible=SOUND_CHECKOUT)
+    flagged = with_refusals(checked, admit_in_order(checked, limits, "request_id", SOUND_CHECKOUT))
     return insert_accepted(tables["loans"], LOANS, _with_reason(flagged, batch))
 
 

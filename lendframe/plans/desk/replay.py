@@ -6,129 +6,152 @@ checkout into a claim on its copy and on its member's cap from one request to an
 out when their turn came; neither can affect a checkout in any other way.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import first_reason, not_among
-from lendframe.operators.admission import admit_in_order
+from lendframe.operators.admission import admit_in_order, with_refusals
 from lendframe.operators.changes import assign_ids, last_id
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.joins import lookup, union_all, with_match_flag
 from lendframe.plans.desk.checkouts import SOUND_CHECKOUT
 from lendframe.plans.desk.holds import vet_holds_in_order
-from lendframe.plans.desk.requests import KIND_COLUMNS, with_omissions_filled
+from lendframe.plans.desk.requests import of_kind
 from lendframe.plans.desk.returns import close_loans, closings_of_checkouts, closings_of_copies
 from lendframe.plans.desk.rules import CHECKOUT_FAULTS, COPY_OUT, REPEATED_LOAN, loan_cap
 from lendframe.plans.outcome import ACCEPTED, Outcome
 from lendframe.plans.shared import open_loans
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY, HOLDS, IS_OPEN, LOANS
-from lendframe.session import side_by_side
+from lendframe.session import concurrently, side_by_side
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
 from lendframe.sources.writes import Append, Changes, Replace
 from lendframe.spec import Tables, TableSpec
 
-_IS_CHECKOUT = "kind = 'checkout'"
+# All that a hold or a return needs from the admission of checkouts.
+_IS_OUT = ("request_id", COPY_OUT.name)
 
 
 @dataclass(frozen=True)
 class Replay:
     """What a run of desk requests comes to.
 
-    ``requests`` has each request with its ``outcome``. ``loans`` has the final state of every
-    loan that was open before or has been added, with the ``checkout_id`` that added it and the
-    request it was ``closed_by``. ``new_holds`` has the holds added.
+    ``outcomes`` has each request's ``kind`` and ``outcome``, and ``refused`` the requests that
+    were not accepted, as they were sent. ``loans`` has the final state of every loan that was
+    open before or has been added, with the ``checkout_id`` that added it and the request it was
+    ``closed_by``. ``new_holds`` has the holds added.
     """
 
-    requests: DataFrame
+    outcomes: DataFrame
+    refused: DataFrame
     loans: DataFrame
     new_holds: DataFrame
 
     def changes(self, tables: Tables) -> Changes:
-        """The final loans and holds, and the requests that were not accepted."""
+        """The final loans and holds."""
         return {
             "loans": Replace(tables["loans"], IS_OPEN, self.loans),
             "holds": Append(tables["holds"], self.new_holds),
-            "refused_requests": self.requests.where("outcome <> 'accepted'"),
         }
 
 
-def replay(tables: Tables, desk_requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Replay:
+def replay(tables: Tables, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Replay:
     """Apply desk requests in ``request_id`` order to the stored loans and holds."""
-    spark = desk_requests.sparkSession
-    filled = with_omissions_filled(desk_requests, policy)
-    requests = materialize(with_orphan_flags(filled.distinct(), LOANS, tables))
-    timeline, were_open = _with_closings(requests, open_loans(tables))
-    decided = materialize(_decide_checkouts(timeline, were_open, tables["loans"], policy))
-
-    checkouts = decided.where(_IS_CHECKOUT)
-    others = decided.drop("reject_reason")
-    accepted = checkouts.where(ACCEPTED)
-    new_loans, holds, returns = side_by_side(
+    spark = requests.sparkSession
+    checkouts, returns = concurrently(
+        spark, lambda kind: materialize(of_kind(requests, kind, policy)), ["checkout", "return"]
+    )
+    checkouts, holds, were_open = side_by_side(
         spark,
-        lambda: _with_next_ids(accepted, tables, LOANS),
-        lambda: _vet_holds(others.where("kind = 'hold'"), tables, policy),
-        lambda: _vet_returns(others.where("kind = 'return'"), union_all([were_open, accepted])),
+        lambda: _prepare_checkouts(checkouts, returns, tables),
+        lambda: materialize(with_orphan_flags(of_kind(requests, "hold", policy), HOLDS, tables)),
+        lambda: _prepare_open_loans(open_loans(tables), returns),
     )
-    unknown_kinds = others.where(not_among("kind", KIND_COLUMNS))
-    ignored = unknown_kinds.selectExpr("*", "'ignored' AS reject_reason")
 
-    outcomes = union_all([checkouts, holds, returns, ignored]).selectExpr(
-        *filled.columns, "coalesce(reject_reason, 'accepted') AS outcome"
+    refusals = _admit(checkouts, union_all([holds, returns]), were_open, tables, policy)
+    checkouts, holds = side_by_side(
+        spark,
+        lambda: _vet_checkouts(with_refusals(checkouts, refusals), tables),
+        lambda: _vet_holds(with_refusals(holds, refusals.select(*_IS_OUT)), tables, policy),
+    )
+    new_loans = checkouts.where(ACCEPTED).withColumnRenamed("request_id", "checkout_id")
+    touched = union_all([were_open, new_loans])
+    returns = _vet_returns(with_refusals(returns, refusals.select(*_IS_OUT)), touched)
+
+    outcomes = _outcomes(requests, {"checkout": checkouts, "hold": holds, "return": returns})
+    failures = outcomes.where("outcome <> 'accepted'").drop("kind")
+    return Replay(
+        outcomes,
+        refused=lookup(requests, failures, ["request_id"], "inner").distinct(),
+        loans=close_loans(touched, policy).selectExpr(*LOANS.columns, "checkout_id", "closed_by"),
+        new_holds=holds.where(ACCEPTED),
     )
-    touched = union_all([were_open, new_loans.withColumnRenamed("request_id", "checkout_id")])
-    loans = close_loans(touched, policy).selectExpr(*LOANS.columns, "checkout_id", "closed_by")
-    return Replay(outcomes, loans, holds.where(ACCEPTED).selectExpr(*HOLDS.columns))
 
 
 def apply_requests(
-    tables: Tables, desk_requests: DataFrame, policy: Policy = DEFAULT_POLICY
+    tables: Tables, requests: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> Outcome:
     """Every request's outcome, with the final loans and holds and the refused requests."""
-    result = replay(tables, desk_requests, policy)
-    return Outcome(result.requests, result.changes(tables))
+    result = replay(tables, requests, policy)
+    return Outcome(result.outcomes, {**result.changes(tables), "refused_requests": result.refused})
 
 
-def _with_closings(requests: DataFrame, out: DataFrame) -> list[DataFrame]:
-    """The requests and the open loans, each with the return that closes or would close it."""
-    returns = requests.where("kind = 'return'")
+def _prepare_checkouts(checkouts: DataFrame, returns: DataFrame, tables: Tables) -> DataFrame:
+    """Add the orphan flags, and the return that would close each checkout."""
+    closings = closings_of_checkouts(checkouts.where(IS_OPEN), returns)
+    flagged = with_orphan_flags(checkouts, LOANS, tables)
+    return materialize(flagged.join(closings, "request_id", "left"))
 
-    def of_requests() -> DataFrame:
-        closings = closings_of_checkouts(requests.where(f"{_IS_CHECKOUT} AND {IS_OPEN}"), returns)
-        return materialize(requests.join(closings, "request_id", "left"))
 
-    def of_loans() -> DataFrame:
-        return materialize(lookup(out, closings_of_copies(out, returns), COPY))
+def _prepare_open_loans(out: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add the return that closes each stored loan."""
+    return materialize(lookup(out, closings_of_copies(out, returns), COPY))
 
-    return side_by_side(requests.sparkSession, of_requests, of_loans)
 
-
-def _decide_checkouts(
-    timeline: DataFrame, were_open: DataFrame, loans: DataFrame, policy: Policy
+def _admit(
+    checkouts: DataFrame, others: DataFrame, were_open: DataFrame, tables: Tables, policy: Policy
 ) -> DataFrame:
-    """Add each checkout's ``reject_reason``, and tell the other requests if their copy is out."""
+    """The limits that each request finds full. Those that are no checkouts only ask."""
     limits = {
-        replace(loan_cap(policy), tested=_IS_CHECKOUT, until="closed_by"): were_open,
-        replace(REPEATED_LOAN, tested=_IS_CHECKOUT): loans,
-        replace(COPY_OUT, tested=f"NOT {_IS_CHECKOUT} OR {IS_OPEN}", until="closed_by"): were_open,
+        replace(loan_cap(policy), until="closed_by"): were_open,
+        REPEATED_LOAN: tables["loans"],
+        replace(COPY_OUT, until="closed_by"): were_open,
     }
-    flagged = admit_in_order(timeline, limits, "request_id", f"{_IS_CHECKOUT} AND {SOUND_CHECKOUT}")
-    reason = first_reason(CHECKOUT_FAULTS).alias("reject_reason")
-    return flagged.select(*timeline.columns, COPY_OUT.name, reason)
+    contenders = checkouts.selectExpr("*", f"{SOUND_CHECKOUT} AS is_sound")
+    batch = union_all([contenders, others.select("request_id", *COPY)])
+    return materialize(admit_in_order(batch, limits, "request_id", eligible="is_sound"))
+
 
+def _vet_checkouts(flagged: DataFrame, tables: Tables) -> DataFrame:
+    vetted = flagged.withColumn("reject_reason", first_reason(CHECKOUT_FAULTS))
+    needed = ["request_id", *LOANS.supplied_columns, "closed_by", "closed_on", "reject_reason"]
+    return _with_next_ids(vetted.selectExpr(*needed), tables, LOANS)
 
-def _vet_holds(holds: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
-    return _with_next_ids(vet_holds_in_order(holds, tables["holds"], policy), tables, HOLDS)
 
+def _vet_holds(flagged: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
+    return _with_next_ids(vet_holds_in_order(flagged, tables["holds"], policy), tables, HOLDS)
 
-def _vet_returns(returns: DataFrame, loans: DataFrame) -> DataFrame:
+
+def _vet_returns(flagged: DataFrame, loans: DataFrame) -> DataFrame:
     """A return that finds its copy out, yet closes none of the loans, is dated too early."""
     closers = loans.selectExpr("closed_by AS request_id")
     reason = first_reason({"not_out": "NOT copy_out", "dates": "NOT closes"})
-    flagged = with_match_flag(returns, closers, ["request_id"], "closes")
-    return materialize(flagged.withColumn("reject_reason", reason))
+    matched = with_match_flag(flagged, closers, ["request_id"], "closes")
+    return matched.withColumn("reject_reason", reason)
+
+
+def _outcomes(requests: DataFrame, vetted: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per request, those of unknown kinds included."""
+    unknown = requests.where(not_among("kind", vetted))
+    ignored = unknown.selectExpr("request_id", "kind", "'ignored' AS outcome").distinct()
+    outcome = "coalesce(reject_reason, 'accepted') AS outcome"
+    known = (
+        rows.selectExpr("request_id", f"'{kind}' AS kind", outcome) for kind, rows in vetted.items()
+    )
+    return union_all([*known, ignored])
 
 
 def _with_next_ids(vetted: DataFrame, tables: Tables, spec: TableSpec) -> DataFrame:

@@ -29,11 +29,10 @@ def apply_desk(batch: DataFrame, store: Store, start: Tables, policy: Policy) ->
     tables = Overlay(store, start)
     result = replay(tables, unseen(batch, store, "request_outcomes"), policy)
     touched = result.loans.where(f"checkout_id IS NOT NULL OR {IS_CLOSING}")
-    changes = result.changes(tables)
     return {
-        **changes,
-        "refused_requests": added(changes["refused_requests"]),
-        "request_outcomes": added(result.requests.select("request_id", "outcome")),
+        **result.changes(tables),
+        "refused_requests": added(result.refused),
+        "request_outcomes": added(result.outcomes),
         "touched_loans": added(touched.select("loan_id", "checkout_id")),
     }
 

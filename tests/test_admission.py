@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendframe.operators.admission import admit_in_order
+from lendframe.operators.admission import admit_in_order, with_refusals
 from lendframe.operators.quota import Limit
 from tests.support.tables import bag, frame
 
@@ -28,7 +28,8 @@ def one_at_a_time(stored, batch):
 
 def assert_same_flags(session, stored, batch):
     limits = dict.fromkeys(LIMITS, frame(session, SCHEMA, stored))
-    flagged = admit_in_order(frame(session, SCHEMA, batch), limits, "turn", eligible="ok")
+    rows = frame(session, SCHEMA, batch)
+    flagged = with_refusals(rows, admit_in_order(rows, limits, "turn", eligible="ok"))
     flags = flagged.select("turn", "person_full", "thing_full")
     assert bag(flags) == bag(one_at_a_time(stored, batch))
 
