@@ -10,8 +10,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.operators.joins import lookup, summarize, tiled_join, with_group_totals
+from lendframe.operators.joins import lookup, summarize, tiled_join, union_all, with_group_totals
 from lendframe.operators.ordered import running
+from lendframe.session import task_rows
 from lendframe.sources.scratch import materialize
 
 _BASKET = ["owner", "occasion"]
@@ -74,21 +75,23 @@ def frequent_pairs(rows: DataFrame, min_owners: int) -> DataFrame:
     Takes ``(owner, occasion, item)`` without nulls. Gives ``item_a`` below ``item_b``, their
     common ``owners``, and each item's own ``owners_a`` and ``owners_b``.
 
-    The ``min_owners - 1`` owners with the most pairs cannot make a pair frequent by themselves.
-    So their baskets are never expanded: they are only asked about pairs that others propose.
+    Heavy owners, whose baskets hold more pairs than one task should take, are only asked about
+    pairs that others propose. A pair that no light owner proposes must have ``min_owners`` heavy
+    ones. So these propose only among the items that so many of them share, and the heaviest
+    ``min_owners - 1``, who cannot make a pair frequent by themselves, propose nothing at all.
     """
     baskets = materialize(rows.select(*_BASKET, "item").distinct())
-    sizes = summarize(baskets, _BASKET, size="double(count(*))")
-    effort = summarize(sizes, ["owner"], pairs="sum(size * size)").orderBy(F.desc("pairs"), "owner")
-    heaviest = materialize(effort.limit(min_owners - 1).selectExpr("owner", "true AS is_heavy"))
-    marked = lookup(baskets, heaviest, ["owner"])
+    marked = lookup(baskets, _heavy_owners(baskets, silent=min_owners - 1), ["owner"])
     owned = marked.select("item", "owner", "is_heavy").distinct()
     items = summarize(owned, ["item"], owners="count(*)", heavy="count(is_heavy)")
     items = materialize(items.where(f"owners >= {min_owners}"))
 
-    light = lookup(marked.where("is_heavy IS NULL"), items, ["item"], "left_semi")
-    together = tiled_join(_side(light, "a"), _side(light, "b"), _BASKET).where("item_a < item_b")
-    pairs = summarize(together, _PAIR, owners="count(DISTINCT owner)")
+    proposing = lookup(marked, items, ["item"], "inner").where(
+        f"is_heavy IS NULL OR NOT is_silent AND heavy >= {min_owners}"
+    )
+    together = tiled_join(_side(proposing, "a", "is_heavy"), _side(proposing, "b"), _BASKET)
+    light_owners = "count(DISTINCT IF(is_heavy, NULL, owner))"
+    pairs = summarize(together.where("item_a < item_b"), _PAIR, owners=light_owners)
     for side in "ab":
         details = items.selectExpr(*(f"{column} AS {column}_{side}" for column in items.columns))
         pairs = lookup(pairs, details, [f"item_{side}"])
@@ -99,8 +102,23 @@ def frequent_pairs(rows: DataFrame, min_owners: int) -> DataFrame:
     return totals.where(f"owners >= {min_owners}").select(*_PAIR, "owners", "owners_a", "owners_b")
 
 
-def _side(baskets: DataFrame, side: str) -> DataFrame:
-    return baskets.selectExpr(*_BASKET, f"item AS item_{side}")
+def _heavy_owners(baskets: DataFrame, silent: int) -> DataFrame:
+    """The owners with too many pairs, and in any case the ``silent`` ones with the most."""
+    sizes = summarize(baskets, _BASKET, size="double(count(*))")
+    effort = summarize(sizes, ["owner"], pairs="sum(size * size)")
+    heaviest = effort.orderBy(F.desc("pairs"), "owner").limit(silent)
+    heavy = union_all(
+        [
+            effort.where(f"pairs > {task_rows(baskets.sparkSession)}"),
+            heaviest.selectExpr("owner", "true AS is_silent"),
+        ]
+    )
+    flags = summarize(heavy, ["owner"], is_silent="count(is_silent) > 0")
+    return materialize(flags.selectExpr("*", "true AS is_heavy"))
+
+
+def _side(baskets: DataFrame, side: str, *columns: str) -> DataFrame:
+    return baskets.selectExpr(*_BASKET, f"item AS item_{side}", *columns)
 
 
 def _count_owners(pairs: DataFrame, baskets: DataFrame) -> DataFrame:

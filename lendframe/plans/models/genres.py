@@ -55,7 +55,7 @@ def _naive_bayes(examples: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
     mentions = scored.selectExpr("isbn", "size(tokens) AS size", "explode(tokens) AS token")
-    supported = lookup(mentions, evidence, ["token"], "inner")
+    supported = lookup(mentions, evidence, ["token"])
     support = summarize(supported, ["isbn", "size", "label"], evidence="sum(evidence)")
     score = f"ln(books) + evidence - size * ln(length + {_PRIOR_TOKENS})"
     likeliest = f"max(struct({score} AS score, label)).label"
