@@ -114,7 +114,11 @@ def _prepare_open_loans(out: DataFrame, returns: DataFrame) -> DataFrame:
 def _admit(
     checkouts: DataFrame, others: DataFrame, were_open: DataFrame, tables: Tables, policy: Policy
 ) -> DataFrame:
-    """The limits that each request finds full. Those that are no checkouts only ask."""
+    """The limits that each request finds full.
+
+    Holds and returns join the batch with nothing but their copy. So they are tested against that
+    limit alone, and are never eligible to take a place.
+    """
     limits = {
         replace(loan_cap(policy), until="closed_by"): were_open,
         REPEATED_LOAN: tables["loans"],

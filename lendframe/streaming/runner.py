@@ -99,17 +99,20 @@ def revise(
     name: str,
     partition_by: str,
     affected: str,
-    revision: Callable[[list[DataFrame]], DataFrame],
+    new_rows: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
 ) -> Write:
     """Rewrite only the partitions of a table that satisfy the condition ``affected``.
 
-    ``revision`` gets a list with the stored rows of those partitions, empty before the first
-    batch, and returns the rows that take their place.
+    ``merge`` gets their stored rows together with the new ones, and returns what to store.
     """
-    stored = [store[name].where(affected)] if name in store else []
-    values = [row[0] for rows in stored for row in rows.select(partition_by).distinct().collect()]
-    rows = revision(stored).hint("rebalance", partition_by)
-    return Write(rows, partition_by, keep_stored=True, replacing=values)
+    rows, replaced = new_rows, []
+    if name in store:
+        stored = store[name].where(affected)
+        rows = union_all([new_rows, stored])
+        replaced = stored.selectExpr(f"collect_set({partition_by})").first()[0]
+    merged = merge(rows).hint("rebalance", partition_by)
+    return Write(merged, partition_by, keep_stored=True, replacing=replaced)
 
 
 def _read_feed(source: Store, pace: Pace) -> DataFrame:

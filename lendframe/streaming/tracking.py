@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import all_present
-from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.joins import summarize
 from lendframe.operators.ordered import as_of_join
 from lendframe.plans.desk.requests import with_omissions_filled
 from lendframe.policy import DEFAULT_POLICY, Policy
@@ -38,9 +38,9 @@ def track_copies(batch: DataFrame, store: Store) -> Changes:
         f"pmod(xxhash64(isbn, copy_no), {_STATUS_BUCKETS}) AS bucket",
     )
 
-    def latest(stored: list[DataFrame]) -> DataFrame:
+    def latest(rows: DataFrame) -> DataFrame:
         newest = summarize(
-            union_all([sightings, *stored]),
+            rows,
             [*COPY, "bucket"],
             sighting="max(struct(sent_at, request_id, whereabouts, member_id))",
         )
@@ -48,7 +48,7 @@ def track_copies(batch: DataFrame, store: Store) -> Changes:
 
     buckets = sightings.selectExpr("collect_set(bucket)").first()[0]
     affected = f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
-    return {"copy_status": revise(store, "copy_status", "bucket", affected, latest)}
+    return {"copy_status": revise(store, "copy_status", "bucket", affected, sightings, latest)}
 
 
 def merge_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -89,12 +89,12 @@ def track_visits(batch: DataFrame, store: Store) -> Changes:
         "bigint(kind = 'hold') AS hold_count",
     )
 
-    def merged(stored: list[DataFrame]) -> DataFrame:
-        visits = merge_visits(union_all([moments, *stored]))
-        return visits.selectExpr("*", f"{_week('last_at')} AS week")
+    def merged(visits: DataFrame) -> DataFrame:
+        return merge_visits(visits).selectExpr("*", f"{_week('last_at')} AS week")
 
+    affected = _weeks_within(VISIT_GAP, at_desk)
     return {
-        "visits": revise(store, "visits", "week", _weeks_within(VISIT_GAP, at_desk), merged),
+        "visits": revise(store, "visits", "week", affected, moments, merged),
         "visit_requests": added(requests.select("request_id")),
     }
 
@@ -119,15 +119,17 @@ def track_returns(batch: DataFrame, store: Store, policy: Policy) -> Changes:
     columns = ["request_id", *COPY, "sent_at", "week"]
     dated = batch.selectExpr("*", f"{_week('sent_at')} AS week")
     new_returns = dated.where(f"kind = 'return' AND {all_present(COPY)}").selectExpr(*columns)
-    earlier_returns = [store["seen_returns"].where(affected)] if "seen_returns" in store else []
+    returns = new_returns
+    if "seen_returns" in store:
+        returns = returns.unionByName(store["seen_returns"].where(affected))
 
-    def matched(stored: list[DataFrame]) -> DataFrame:
-        checkouts = union_all([dated.where("kind = 'checkout'"), *stored]).selectExpr(*columns)
-        returns = union_all([new_returns, *earlier_returns]).drop("week")
-        return match_returns(checkouts.distinct(), returns.distinct(), period)
+    def matched(checkouts: DataFrame) -> DataFrame:
+        once = checkouts.selectExpr(*columns).distinct()
+        return match_returns(once, returns.drop("week").distinct(), period)
 
+    new_checkouts = dated.where("kind = 'checkout'")
     return {
-        "return_matches": revise(store, "return_matches", "week", affected, matched),
+        "return_matches": revise(store, "return_matches", "week", affected, new_checkouts, matched),
         "seen_returns": added(new_returns),
     }
 
