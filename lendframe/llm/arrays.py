@@ -39,6 +39,16 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
+def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` consecutive words."""
+    count = max(0, len(word_hashes) - width + 1)
+    hashes = word_hashes[:count].copy()
+    for shift in range(1, width):
+        hashes *= GOLDEN
+        hashes += word_hashes[shift : shift + count]
+    return hashes
+
+
 def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, without a copy, and each string's offset in them."""
     _, offsets, data = strings.buffers()

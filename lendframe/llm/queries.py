@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from lendframe.llm.bpe import decode_ids, encode_texts
 from lendframe.llm.impact_search import build_impact_index, search_top_k
+from lendframe.llm.kneser_ney import fit_kneser_ney
 from lendframe.llm.mixing import plan_mix
+from lendframe.llm.near_duplicates import near_duplicate_groups
+from lendframe.llm.page_differencing import extract_main_text
 from lendframe.llm.personal_data import RECOGNIZERS, find_personal_data
 from lendframe.llm.pieces import tokenizer_file
+from lendframe.llm.quality import judge_quality
+from lendframe.llm.secret_scan import BASE_PATTERNS, corpus_formats, find_secrets
 from lendframe.llm.token_store import read_token_store, write_token_store
+from lendframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from lendframe.operators.ordered import number_rows
 from lendframe.sources.files import Files
 from lendframe.sources.scratch import new_folder
@@ -95,6 +101,17 @@ def run_nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return found.withColumnRenamed("id", "vec_id")
 
 
+def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels), output="score")
+    return scored.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the spans of personal data in every document."""
     found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
@@ -107,6 +124,31 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(by_kind, ["email", "ip", "card", "phone"])
 
 
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are at least 85% alike."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=3, similarity=0.85)
+
+
+def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the base rules and by a trigram model of the whole corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_quality(docs, fit_kneser_ney(docs))
+
+
+def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the spans of secrets in every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = find_secrets(docs, corpus_formats(docs), output="spans")
+    return _span_report(found, list(BASE_PATTERNS))
+
+
+def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
     base = F.filter("spans", lambda span: span["base"])
 
