@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lendframe.operators.joins import lookup, summarize, union_all
-from lendframe.session import task_rows
 from lendframe.sources.scratch import materialize
 
 
@@ -14,25 +13,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes without an edge to another node are left out. Each pass merges every node into the
     neighbour with the lowest hash. That removes a steady share of the nodes whatever the
-    graph's shape, so even a long chain takes only logarithmically many passes. Once the
-    contracted graph fits one task, a union-find finishes it.
+    graph's shape, so even a long chain takes only logarithmically many passes.
     """
-    bound = task_rows(edges.sparkSession)
     edges = materialize(edges.where("a <> b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     merges = []
     while True:
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= bound:
+        if edges.isEmpty():
             break
-    labels = _union_find(edges) if remaining else merges.pop()
+    labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS _final")
         labels = lookup(merge, later, ["component"]).selectExpr(
             "node", "coalesce(_final, component) AS component"
         )
-    return materialize(labels)
+    return materialize(labels) if merges else labels
 
 
 def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -77,27 +73,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         edges = lookup(edges, merge.selectExpr(f"node AS {end}", f"component AS _{end}"), [end])
     crossing = edges.where("_a <> _b")
     return crossing.selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b").distinct()
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to fit one task."""
-
-    # Nested, with its own imports, so that executors need not have this package installed.
-    def label(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
