@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lendframe.llm.arrays import offsets_of
+from lendframe.llm.arrays import bytes_at, offsets_of
 
 _MAGIC = b"DAC1"
 _HEADER, _LEVEL = "<4sQB", "<BQ"
@@ -144,7 +144,7 @@ def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
 
 
 def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
-    words = np.pad(packed.reshape(-1, width // 2), ((0, 0), (0, 8 - width // 2))).view("<u8")[:, 0]
+    words = bytes_at(packed, np.arange(0, len(packed), width // 2), width // 2)
     chunks = np.empty(4 * len(words), np.int32)
     for lane in range(4):
         chunks[lane::4] = words >> np.uint64(lane * width) & np.uint64((1 << width) - 1)

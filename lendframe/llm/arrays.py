@@ -9,6 +9,8 @@ import xxhash
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each run starts, and where the last one ends."""
@@ -56,6 +58,12 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def bytes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Up to eight bytes from each start, as one little-endian integer."""
+    overlapping = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    return overlapping[starts] & _BYTE_MASKS[lengths]
+
+
 def to_records(**columns: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 

@@ -2,8 +2,6 @@
 
 import json
 import re
-from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lendframe.llm.arrays import offsets_of
 from lendframe.llm.merge_automaton import MergeAutomaton
-from lendframe.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder
+from lendframe.llm.pieces import ENCODING_SLICE_BYTES, ID_LISTS, PieceEncoder
 from lendframe.llm.tasks import Shared, map_texts
 
 # Stands for the end-of-word suffix. It is outside the byte-level alphabet, so no word holds it.
@@ -34,7 +32,7 @@ def encode_texts(
     text has no ids, special tokens written in a text get their ids, and none is added. Other
     columns pass through, except one named like ``output``, which is replaced.
     """
-    encoder = Shared(docs.sparkSession, _compile(Path(tokenizer_path).read_text("utf-8")))
+    encoder = Shared(docs.sparkSession, compile_tokenizer(tokenizer_path))
     ids = map_texts(text, "array<int>", lambda texts: encoder.value(texts), ENCODING_SLICE_BYTES)
     return docs.withColumn(output, ids)
 
@@ -56,6 +54,12 @@ def decode_ids(
     return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
 
 
+def compile_tokenizer(tokenizer_path: str) -> PieceEncoder:
+    """An encoder of arrays of texts. Raises ValueError for a tokenizer it cannot match exactly."""
+    tokenizer = _AutomatonTokenizer(Path(tokenizer_path).read_text("utf-8"))
+    return PieceEncoder(tokenizer, tokenizer.special)
+
+
 class _Labels:
     def __init__(self, tokenizer: Tokenizer) -> None:
         size = max(tokenizer.get_vocab().values()) + 1
@@ -82,20 +86,20 @@ class _AutomatonTokenizer:
         settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         _require_supported(settings)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
+        self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(self.special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._word_end = _WORD_END if settings["model"].get("end_of_word_suffix") else ""
         self._automaton = _automaton_of(settings["model"])
 
-    def __call__(self, pieces: Sequence[str]) -> list[list[int]]:
-        return [self._encode(piece) for piece in pieces]
+    def __call__(self, pieces: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._encode, pieces.to_numpy(zero_copy_only=False)), ID_LISTS)
 
     def _encode(self, piece: str) -> list[int]:
         ids = []
         for part in self._special_pattern.split(piece):
-            if part in self._special:
-                ids.append(self._special[part])
+            if part in self.special:
+                ids.append(self.special[part])
                 continue
             if self._normalizer is not None:
                 part = self._normalizer.normalize_str(part)
@@ -104,11 +108,6 @@ class _AutomatonTokenizer:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _compile(definition: str) -> PieceEncoder:
-    return PieceEncoder(_AutomatonTokenizer(definition))
-
-
 def _automaton_of(model: dict) -> MergeAutomaton:
     vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
     alphabet = sorted(ByteLevel.alphabet())

@@ -1,22 +1,22 @@
 """Tokenizing a corpus by tokenizing each distinct piece of it once."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
-from lendframe.llm.arrays import utf8_bytes
+from lendframe.llm.arrays import GOLDEN, bytes_at, offsets_of, ranges, utf8_bytes
 
-EncodeStrings = Callable[[Sequence[str]], Iterable[list[int]]]
+Encode = Callable[[pa.Array], pa.ListArray]
 
 ID_LISTS = pa.list_(pa.int32())
-ENCODING_SLICE_BYTES = 8 << 20
+ENCODING_SLICE_BYTES = 1 << 20
 
-_REMEMBERED_PIECES = 1_000_000
-_PIECES_PER_CALL = 4096
-_PROBE = "It's  a test,\n of the 12 345 ways \t to cut  a café menu . "
+_SLOT_BITS = 22
+_REMEMBERED_BYTES = 15
+_REMEMBERED_IDS = 1 << 23
+_PROBE = "It's  a test,\n of the 12.5 ways.\nTo \t cut,  a café menu... \n\nor a.b\nc . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,47 +25,79 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows a visible character; give each text's first piece too.
+    """Cut texts where word splitters do anyway, and give each text's first piece too.
 
-    Beyond ASCII, all white space starts with the byte C2, E1, E2 or E3. No cut follows any such
-    character, which is always safe: a piece may hold several words.
+    That is before a space or newline that follows a visible character, after such a newline if a
+    letter follows, and between a letter and a comma or full stop. Beyond ASCII, all white space
+    starts with the byte C2, E1, E2 or E3, so no character that does is taken for visible.
     """
     data, offsets = utf8_bytes(texts)
-    spaces = np.flatnonzero(data == 0x20)
-    last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    maybe_blank = (last <= 0x20) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
+    places = np.flatnonzero(data <= ord("."))
+    after, here, last, second, third = (data.take(places - n, mode="clip") for n in range(-1, 4))
+    follows_visible = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    newline = follows_visible & (here == ord("\n"))
+    ends_word = _is_letter(last) & ((here == ord(".")) | (here == ord(",")))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~maybe_blank]] = is_cut[offsets] = True
+    is_cut[places] = (follows_visible & (here == ord(" "))) | newline | ends_word
+    is_cut[places[newline & _is_letter(after)] + 1] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, offsets)
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, and remembers the ids of up to a million pieces.
+    """Encodes texts piece by piece, with a direct-mapped cache of about 130 MB in front.
 
-    Raises ValueError for a tokenizer whose tokens reach across the cuts of :func:`cut_pieces`.
+    A slot holds a short piece's own bytes, so a hit is never wrong. Raises ValueError for a
+    tokenizer whose words or ``special_tokens`` reach across the cuts of :func:`cut_pieces`.
     """
 
-    def __init__(self, encode: EncodeStrings) -> None:
-        pieces = cut_pieces(pa.array([_PROBE]))[0].to_pylist()
-        if list(chain(*encode(pieces))) != list(chain(*encode([_PROBE]))):
-            raise ValueError("the tokenizer must split its input into words at spaces")
+    def __init__(self, encode: Encode, special_tokens: Iterable[str]) -> None:
+        probe = pa.array([_PROBE, *special_tokens])
+        if encode(cut_pieces(probe)[0]).flatten() != encode(probe).flatten():
+            raise ValueError("the tokenizer must split its input at spaces and punctuation")
         self._encode = encode
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
+        self._used = _REMEMBERED_IDS
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if self._used >= _REMEMBERED_IDS:
+            self._slots = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+            self._ids, self._used = np.empty(_REMEMBERED_IDS, np.int32), 0
         pieces, first_piece = cut_pieces(texts)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        parts = [self._ids]
-        for start in range(known, len(coded.dictionary), _PIECES_PER_CALL):
-            fresh = coded.dictionary.slice(start, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            parts.append(pa.array(self._encode(fresh.tolist()), ID_LISTS))
-        ids = pa.concat_arrays(parts)
-        # The pieces seen first are mostly the frequent ones, so those stay when memory is full.
-        keep = len(ids) if len(ids) <= _REMEMBERED_PIECES else _REMEMBERED_PIECES * 3 // 4
-        self._pieces, self._ids = coded.dictionary[:keep], ids[:keep]
-        by_piece = ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(by_piece.offsets.take(first_piece), by_piece.values)
+        low, high, is_short = _as_integers(pieces)
+        slot = ((low ^ high * GOLDEN) * GOLDEN >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        cached_low, cached_high, where = self._slots.take(slot, axis=0).T
+
+        missed = np.flatnonzero((cached_low != low) | (cached_high != high))
+        fresh = pieces.take(missed).dictionary_encode()
+        where[missed] = self._store(self._encode(fresh.dictionary))[fresh.indices.to_numpy()]
+        new = missed[is_short[missed]]
+        self._slots[slot[new]] = np.stack([low[new], high[new], where[new]], axis=1)
+
+        starts, counts = where.astype(np.int64) >> 32, where.astype(np.int64) & 0xFFFFFFFF
+        ids = self._ids[ranges(starts, counts)]
+        return pa.ListArray.from_arrays(offsets_of(counts)[first_piece], ids)
+
+    def _store(self, encoded: pa.ListArray) -> np.ndarray:
+        """Append the ids, and say for each list where it starts and how long it is."""
+        values, counts = encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
+        start, self._used = self._used, self._used + len(values)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used)
+        self._ids[start : self._used] = values
+        return (start + offsets_of(counts)[:-1]) << 32 | counts
+
+
+def _is_letter(codes: np.ndarray) -> np.ndarray:
+    return ((codes | 0x20) >= ord("a")) & ((codes | 0x20) <= ord("z"))
+
+
+def _as_integers(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each piece's first bytes and its length in two integers, and whether that is all of it."""
+    data, offsets = utf8_bytes(pieces)
+    lengths = np.minimum(np.diff(offsets), _REMEMBERED_BYTES + 1)
+    low = bytes_at(data, offsets[:-1], np.minimum(lengths, 8))
+    high = lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    high[longer] |= bytes_at(data, offsets[longer] + 8, lengths[longer] - 8) << np.uint64(8)
+    return low, high, lengths <= _REMEMBERED_BYTES

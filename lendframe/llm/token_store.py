@@ -6,12 +6,13 @@ and Spark commits the manifest, so what a lost executor left behind is never rea
 """
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendframe.llm.addressable_codes import CodeFile, write_codes
-from lendframe.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder
+from lendframe.llm.pieces import ENCODING_SLICE_BYTES, ID_LISTS, PieceEncoder
 from lendframe.llm.tasks import Shared, slices, text_of
 from lendframe.operators.joins import lookup
 from lendframe.operators.ordered import running
@@ -27,7 +28,10 @@ from lendframe.session import shuffle_partitions
 from lendframe.sources.files import write_parquet
 from lendframe.sources.scratch import materialize
 
-FILE_TOKENS = 1 << 22
+FILE_TOKENS = 1 << 21
+
+# How a byte-level vocabulary writes a space.
+_SPACE_SYMBOL = "Ġ"
 
 
 def write_token_store(
@@ -46,7 +50,8 @@ def write_token_store(
     """
     if end_id < 0:
         raise ValueError("end_id must not be negative")
-    encoder = Shared(docs.sparkSession, _piece_encoder(tokenizer_path))
+    tokenizer = _LibraryTokenizer(tokenizer_path)
+    encoder = Shared(docs.sparkSession, PieceEncoder(tokenizer, tokenizer.special))
     codes = _codes_uri(folder)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
@@ -127,18 +132,37 @@ def _codes_uri(folder: str) -> str:
     return f"{folder if ':/' in folder else os.path.abspath(folder)}/codes"
 
 
-def _piece_encoder(tokenizer_path: str) -> PieceEncoder:
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(pieces: Sequence[str]) -> list[list[int]]:
+class _LibraryTokenizer:
+    """Encodes pieces with the tokenizers library."""
+
+    def __init__(self, tokenizer_path: str) -> None:
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content for token in added]
+        vocabulary = self._tokenizer.get_vocab().items()
+        self._word_starts = np.array([n for token, n in vocabulary if token[0] == _SPACE_SYMBOL])
+
+    def __call__(self, pieces: pa.Array) -> pa.ListArray:
+        """Plain words are encoded in runs, which is much faster, and parted at their spaces."""
+        is_word = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        strings = pieces.to_numpy(zero_copy_only=False)
+        runs = ["".join(run) for run in np.array_split(strings[is_word], 1 + is_word.sum() // 64)]
+        ids = self._encode(runs).flatten().to_numpy()
+        starts = np.flatnonzero(np.isin(ids, self._word_starts))
+        if len(starts) != is_word.sum():
+            return self._encode(strings.tolist())
+        words = pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
+        others = self._encode(strings[~is_word].tolist())
+        place = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(place)
+
+    def _encode(self, texts: list[str]) -> pa.ListArray:
         # A task has one core; the library would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    return PieceEncoder(encode)
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
 
 def _appended(ids: pa.ListArray, end_id: int) -> pa.ListArray:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 from lendframe.llm.arrays import (
     Words,
+    bytes_at,
     hash_strings,
     offsets_of,
     owners,
@@ -177,18 +178,15 @@ def _folded_words(texts: pa.Array) -> Words:
 def _features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each word a run of keys: its hash, then the prefixes and n-grams of ``<word>``."""
     data, offsets = utf8_bytes(pc.binary_join_element_wise("<", spellings, ">", ""))
-    eight_bytes_at = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     starts, lengths = offsets[:-1], np.diff(offsets)
-    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
     grams = np.maximum(lengths - _GRAM_BYTES + 1, 0)
     counts = 1 + len(_PREFIX_BYTES) + grams
     first = offsets_of(counts)[:-1]
     keys = np.empty(counts.sum(), np.uint64)
     keys[first] = hash_strings(spellings)
     for place, size in enumerate(_PREFIX_BYTES, 1):
-        keys[first + place] = eight_bytes_at[starts] & masks[np.minimum(lengths, size)]
-    inner = eight_bytes_at[ranges(starts, grams)] & masks[_GRAM_BYTES]
-    keys[ranges(first + counts - grams, grams)] = inner
+        keys[first + place] = bytes_at(data, starts, np.minimum(lengths, size))
+    keys[ranges(first + counts - grams, grams)] = bytes_at(data, ranges(starts, grams), _GRAM_BYTES)
     return scramble(keys), counts
 
 
