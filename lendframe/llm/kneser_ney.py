@@ -6,8 +6,8 @@ by side in one integer. Nothing is pruned, so the model grows with the corpus an
 Tasks look up its most frequent trigrams in sorted arrays, and the others are found by a join.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from string import digits, punctuation
 
 import numpy as np
@@ -32,6 +32,12 @@ _ENDING_OF_BYTE = np.array(
     [max(n * (chr(byte) in end) for n, end in enumerate(_ENDINGS, 1)) for byte in range(256)]
 )
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_PROBABILITY = "(count - discount) / total + backoff * lower.probability"
+# A gram that was seen only once also stops counting towards the shorter gram.
+_LOWER_LEFT_OUT = "IF(count = 1, lower.left_out, lower.probability)"
+_LEFT_OUT = f"""IF(total = 1, {_LOWER_LEFT_OUT},
+    (count - 1 - lesser_discount
+     + (backoff * total - discount + lesser_discount) * {_LOWER_LEFT_OUT}) / (total - 1))"""
 _COUNTS_PER_FLUSH = 2_000_000
 
 
@@ -53,13 +59,21 @@ def trigram_keys(words: Words, vocabulary: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Per order from 1: ``grams`` (key, count, probability) and ``contexts`` (context, backoff)."""
+    """Per order from 1, the tables of ``grams`` and of ``contexts`` with their backoff weights."""
 
     vocabulary: np.ndarray
     grams: list[DataFrame]
     contexts: list[DataFrame]
     uniform: float
 
+    def leaving_one_out(self) -> "KneserNeyModel":
+        """The model for scoring its own corpus: each trigram as if that one had not been counted.
+
+        Otherwise the strangest texts would look the likeliest, as they alone fill their contexts.
+        """
+        trigrams = self.grams[-1].withColumn("probability", F.col("left_out"))
+        return replace(self, grams=[*self.grams[:-1], trigrams])
+
     def frequent_trigrams(self, most: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys and the probabilities of the commonest trigrams, ``most`` at most."""
         magnitudes = self.grams[-1].groupBy(F.floor(F.log2("count")).alias("bits")).count()
@@ -73,7 +87,7 @@ class KneserNeyModel:
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of each trigram ``key``, backing off where it was never seen."""
-        looked_up = materialize(lookup(rows, self.grams[-1].drop("count"), ["key"]))
+        looked_up = materialize(lookup(rows, self.grams[-1].select("key", "probability"), ["key"]))
         unseen = looked_up.where("probability IS NULL").drop("probability")
         if unseen.isEmpty():
             return looked_up
@@ -104,20 +118,26 @@ def fit_kneser_ney(docs: DataFrame, text: str = "text", word_share: float = 1e-4
     uniform = 1 / (counts[0].count() + 1)
     grams, contexts = [], []
     for order, counted in enumerate(counts, 1):
-        counted = counted.withColumns(
-            {"context": _context(F.col("key")), "discount": _discount(counted)}
+        discounts = F.lit([0.0, *_discounts(counted)])
+        counted = counted.select(
+            "*",
+            _context(F.col("key")).alias("context"),
+            discounts[F.least("count", F.lit(3))].alias("discount"),
+            discounts[F.least("count", F.lit(4)) - 1].alias("lesser_discount"),
         )
         totals = summarize(
             counted, ["context"], total="sum(count)", backoff="sum(discount) / sum(count)"
         )
         contexts.append(materialize(totals))
         if grams:
-            shorter = grams[-1].selectExpr("key AS suffix", "probability AS lower")
+            lower = "struct(probability, left_out) AS lower"
+            shorter = grams[-1].selectExpr("key AS suffix", lower)
             counted = lookup(counted.withColumn("suffix", _last(order - 1)), shorter, ["suffix"])
         else:
-            counted = counted.withColumn("lower", F.lit(uniform))
+            flat = f"struct({uniform}D AS probability, {uniform}D AS left_out) AS lower"
+            counted = counted.selectExpr("*", flat)
         smoothed = lookup(counted, contexts[-1], ["context"]).selectExpr(
-            "key", "count", "(count - discount) / total + backoff * lower AS probability"
+            "key", "count", f"{_PROBABILITY} AS probability", f"{_LEFT_OUT} AS left_out"
         )
         grams.append(materialize(smoothed.sortWithinPartitions("key")))
     return KneserNeyModel(vocabulary, grams, contexts, uniform)
@@ -153,15 +173,14 @@ def _trigram_counts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return summarize(texts.mapInArrow(count, "key long, count long"), ["key"], count="sum(count)")
 
 
-def _discount(counted: DataFrame) -> Column:
+def _discounts(counted: DataFrame) -> Sequence[float]:
     """What a gram seen once, twice or more often gives up, from how many are seen 1 to 4 times."""
     seen = dict(counted.where("count <= 4").groupBy(F.col("count").alias("n")).count().collect())
-    discounts = _FALLBACK_DISCOUNTS
-    if len(seen) == 4:
-        ratio = seen[1] / (seen[1] + 2 * seen[2])
-        estimates = [n - (n + 1) * ratio * seen[n + 1] / seen[n] for n in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    return F.lit(list(discounts))[F.least("count", F.lit(3)) - 1]
+    if len(seen) < 4:
+        return _FALLBACK_DISCOUNTS
+    ratio = seen[1] / (seen[1] + 2 * seen[2])
+    estimates = [n - (n + 1) * ratio * seen[n + 1] / seen[n] for n in (1, 2, 3)]
+    return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
 def _words_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:

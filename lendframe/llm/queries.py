@@ -25,6 +25,25 @@ from lendframe.sources.scratch import new_folder
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 MIX_WEIGHTS, MIX_VOLUME, MIX_MAX_EPOCHS = (3, 1, 2), 1.5, 2.0
 
+# What run_nearest_vectors returns, by brute force in DuckDB.
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ), scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id,
+               list_inner_product(q.vector, c.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+        WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+           vec_id, score
+    FROM scores
+    QUALIFY rank <= 5
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -133,7 +152,7 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by a trigram model of the whole corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_quality(docs, fit_kneser_ney(docs))
+    return judge_quality(docs, fit_kneser_ney(docs).leaving_one_out())
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
