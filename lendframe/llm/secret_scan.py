@@ -53,9 +53,9 @@ _SPANS = "array<struct<kind string, start long, end long, log_odds double, base
 _SPAN = pa.struct({"kind": "string", "start": "i8", "end": "i8", "log_odds": "f8", "base": "bool"})
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}")
 _CANDIDATE_PART = re.compile(r"[A-Za-z0-9+_-]{16,}")
-_RUN = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|.")
+_RUN = re.compile(r"[A-Z][a-z]{2,}|[a-z]+|[A-Z]+|[0-9]+|.")
 _RUN_ALPHABET = {c: len(run) for run in (ascii_lowercase, ascii_uppercase, digits) for c in run}
-_RUN_GOES_ON = 0.9
+_RUN_GOES_ON = 0.85
 _SPECIMENS, _MIN_EXAMPLES, _MAX_EXAMPLE_CHARS = 200, 10, 256
 
 

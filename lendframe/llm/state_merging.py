@@ -79,8 +79,12 @@ def _compatible(host: _State, state: _State, alpha: float) -> bool:
         bound = sqrt(log(2 / alpha) / 2) * (1 / sqrt(n) + 1 / sqrt(m))
         if bound >= 1:
             continue
-        symbols = one.counts.keys() | other.counts.keys()
-        if any(abs(one.counts[each] / n - other.counts[each] / m) > bound for each in symbols):
+        gaps = Counter()
+        for symbol in one.counts.keys() | other.counts.keys():
+            # Over a large alphabet, states differ most in their shares of digits or capitals.
+            for event in (symbol, (symbol.isdigit(), symbol.isupper(), symbol.islower())):
+                gaps[event] += one.counts[symbol] / n - other.counts[symbol] / m
+        if max(map(abs, gaps.values())) > bound:
             return False
         shared = one.successors.keys() & other.successors.keys()
         pending += [(one.successors[each], other.successors[each]) for each in shared]
