@@ -71,7 +71,10 @@ def _is_ipv6(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One way to find a kind of personal data. Confirmed ``base`` spans stay at any score."""
+    """One way to find a kind of personal data, which must include a digit or an at sign.
+
+    Confirmed ``base`` spans stay at any score.
+    """
 
     kind: str
     pattern: str
@@ -121,7 +124,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}[0-9]|[A-Z0-9]{1,3})?\b",
+        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}"
+        r"(?: ?[A-Z0-9]{0,2}[0-9]|[A-Z0-9]{1,3})?\b",
         _is_iban,
         score=0.8,
         context="iban|account|bank|transfer|compte|konto|cuenta",
@@ -143,14 +147,16 @@ def find_personal_data(
     min_score: float = 0.5,
     recognizers: Sequence[Recognizer] = RECOGNIZERS,
 ) -> DataFrame:
-    """Add the spans of personal data in each text: ``kind``, ``start``, ``end``, ``score``, ``base``.
+    """Add each text's spans of personal data: ``kind``, ``start``, ``end``, ``score``, ``base``.
 
     Offsets count code points from 0, the end is exclusive, and spans are in order of start. Those
     that are not ``base`` need ``min_score`` and must not lie inside another span. Each row is
     scanned whole and on its own, repeated rows too, with no shuffle. A null or empty text has no
     spans. Other columns pass through, except one named like ``output``, which is replaced.
     """
-    found = F.concat(*(_confirmed_spans(text_of(text), each) for each in recognizers))
+    # One cheap scan spares most texts all the others.
+    searched = F.when(text_of(text).rlike("[0-9@]"), text_of(text)).otherwise("")
+    found = _let(searched, lambda it: F.concat(*(_confirmed_spans(it, r) for r in recognizers)))
     likely = F.filter(found, lambda span: span["base"] | (span["score"] >= min_score))
     return docs.withColumn(output, _without_nested(likely))
 
@@ -197,9 +203,10 @@ def _without_nested(spans: Column) -> Column:
         return F.struct(span["start"], -span["end"], ~span["base"], span.alias("span"))
 
     def outermost(ordered: Column, reach: Column) -> Column:
-        return F.filter(
-            ordered, lambda span, at: span["base"] | (at == 0) | (F.get(reach, at - 1) < span["end"])
-        )
+        def stays(span: Column, at: Column) -> Column:
+            return span["base"] | (at == 0) | (F.get(reach, at - 1) < span["end"])
+
+        return F.filter(ordered, stays)
 
     return _let(
         F.sort_array(F.transform(spans, sort_key))["span"],
