@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lendframe.llm.arrays import offsets_of
+from lendframe.llm.arrays import offsets_of, to_records
 from lendframe.llm.merge_automaton import MergeAutomaton
 from lendframe.llm.pieces import ENCODING_SLICE_BYTES, ID_LISTS, PieceEncoder
-from lendframe.llm.tasks import Shared, map_texts
+from lendframe.llm.tasks import Shared, map_texts, with_fields
 
 # Stands for the end-of-word suffix. It is outside the byte-level alphabet, so no word holds it.
 _WORD_END = "\0"
@@ -33,7 +34,7 @@ def encode_texts(
     columns pass through, except one named like ``output``, which is replaced.
     """
     encoder = Shared(docs.sparkSession, compile_tokenizer(tokenizer_path))
-    ids = map_texts(text, "array<int>", lambda texts: encoder.value(texts), ENCODING_SLICE_BYTES)
+    ids = map_texts(text, ID_LISTS, lambda texts: encoder.value(texts), ENCODING_SLICE_BYTES)
     return docs.withColumn(output, ids)
 
 
@@ -47,13 +48,28 @@ def decode_ids(
     """
     shared = Shared(rows.sparkSession, _Labels(Tokenizer.from_file(tokenizer_path)))
 
-    def decode(paths: pa.Array) -> pa.Array:
-        starts = range(0, len(paths), _ROWS_PER_DECODE)
-        return pa.concat_arrays([shared.value(paths.slice(at, _ROWS_PER_DECODE)) for at in starts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for start in range(0, len(paths), _ROWS_PER_DECODE):
+                yield shared.value(paths.slice(start, _ROWS_PER_DECODE))
 
     return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as the two functions above do, but in one Python worker."""
+    labels = _Labels(Tokenizer.from_file(tokenizer_path))
+    shared = Shared(docs.sparkSession, (compile_tokenizer(tokenizer_path), labels))
+
+    def both(texts: pa.Array) -> pa.Array:
+        encode, decode = shared.value
+        ids = encode(texts)
+        return to_records(token_ids=ids, decoded=decode(ids))
+
+    result = pa.struct({"token_ids": ID_LISTS, "decoded": pa.string()})
+    return with_fields(docs, map_texts(text, result, both, ENCODING_SLICE_BYTES))
+
+
 def compile_tokenizer(tokenizer_path: str) -> PieceEncoder:
     """An encoder of arrays of texts. Raises ValueError for a tokenizer it cannot match exactly."""
     tokenizer = _AutomatonTokenizer(Path(tokenizer_path).read_text("utf-8"))

@@ -23,7 +23,9 @@ from lendframe.operators.joins import lookup, matching, summarize, with_group_to
 from lendframe.session import shuffle_partitions
 from lendframe.sources.scratch import materialize
 
-_SKETCH = "n_shingles long, digest binary, buckets array<long>, parity binary"
+_SKETCH = pa.struct(
+    {"n_shingles": "int64", "digest": "binary", "buckets": pa.list_(pa.int64()), "parity": "binary"}
+)
 _STRIP_ROWS = 512
 # How many partners a document may propose per tile in each pass. The last pass takes them all.
 _PARTNERS_PER_PASS = (4, 32, None)

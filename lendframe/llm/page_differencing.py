@@ -20,8 +20,7 @@ from lendframe.operators.ordered import hot_keys, running
 from lendframe.sources.scratch import materialize
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_OUTLINE = "digest long, headline long, lines array<long>, chars array<int>, declared array<boolean>"
-_OUTLINE_TYPE = pa.struct(
+_OUTLINE = pa.struct(
     {
         "digest": pa.int64(),
         "headline": pa.int64(),
@@ -30,7 +29,7 @@ _OUTLINE_TYPE = pa.struct(
         "declared": pa.list_(pa.bool_()),
     }
 )
-_CONTENT_TYPE = pa.struct({"digest": pa.int64(), "lines": pa.list_(pa.string())})
+_CONTENT = pa.struct({"digest": pa.int64(), "lines": pa.list_(pa.string())})
 # A neighbour with the same headline and this much of the page's text is the same page again.
 _COPY_SHARE = 0.5
 
@@ -55,7 +54,7 @@ def extract_main_text(pages: DataFrame, output: str = "text") -> DataFrame:
     outlines = pages.select(host, path, map_texts("html", _OUTLINE, _outlines).alias("outline"))
     deletions = _template_lines(materialize(outlines.select("host", "path", "outline.*")))
 
-    content = map_texts("html", "digest long, lines array<string>", _contents).alias("content")
+    content = map_texts("html", _CONTENT, _contents).alias("content")
     parsed = pages.select("*", F.struct(host, content).alias(scratch := f"page_{uuid4().hex}"))
     page = F.col(scratch)
     same_page = (page["host"] == deletions.host) & (page["content"]["digest"] == deletions.digest)
@@ -144,13 +143,13 @@ def _outlines(htmls: pa.Array) -> pa.Array:
         longest = max(compress(page.texts, page.eligible), key=len, default="")
         lines = list(map(_hash, page.texts))
         outlines.append((_digest(page), _hash(page.headline + longest), lines, chars, page.declared))
-    return pa.array(outlines, _OUTLINE_TYPE)
+    return pa.array(outlines, _OUTLINE)
 
 
 def _contents(htmls: pa.Array) -> pa.Array:
     pages = map(page_lines, htmls.to_pylist())
     contents = [(_digest(page), list(compress(page.texts, page.eligible))) for page in pages]
-    return pa.array(contents, _CONTENT_TYPE)
+    return pa.array(contents, _CONTENT)
 
 
 def _digest(page: PageLines) -> int:

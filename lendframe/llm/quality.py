@@ -87,7 +87,8 @@ def _scored(docs: DataFrame, model: KneserNeyModel, broadcast_trigrams: int) ->
         surprise, rest = _known_surprise(trigram_keys(words, vocabulary), words.counts, *head.value)
         return to_records(**_statistics(texts, words), surprise=surprise, rest=rest)
 
-    schema = ", ".join(f"{name} long" for name in (*STATISTICS, "surprise")) + ", rest array<long>"
+    numbers = dict.fromkeys([*STATISTICS, "surprise"], pa.int64())
+    schema = pa.struct({**numbers, "rest": pa.list_(pa.int64())})
     measured = docs.select("doc_id", "lang", map_texts("text", schema, measure).alias("measures"))
     row = F.monotonically_increasing_id().alias("row")
     measured = materialize(measured.select(row, "doc_id", "lang", "measures.*"))

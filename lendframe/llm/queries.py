@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendframe.llm.bpe import decode_ids, encode_texts
+from lendframe.llm.bpe import encode_and_decode
 from lendframe.llm.impact_search import build_impact_index, search_top_k
 from lendframe.llm.kneser_ney import fit_kneser_ney
 from lendframe.llm.mixing import plan_mix
@@ -59,8 +59,7 @@ def run_bpe_round_trip(
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each document's token count, the digests of its ids and of their text, and the ids."""
-    decoded = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path)
-    return decoded.selectExpr(
+    return encode_and_decode(docs, tokenizer_path).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

@@ -45,12 +45,13 @@ PUBLIC_LAYOUTS = {
     "google_api_key": [("AIza", _URL_SAFE, 35)],
     "json_web_token": [("eyJ", _URL_SAFE, 17), (".eyJ", _URL_SAFE, 17), (".", _URL_SAFE, 43)],
     "npm_token": [("npm_", _ALPHANUMERIC, 36)],
-    "slack_token": [("xox", "bp", 1), ("-", digits, 10), ("-", digits, 10), ("-", _ALPHANUMERIC, 24)],
+    "slack_token": [("xox", "bp", 1), *[("-", digits, 10)] * 2, ("-", _ALPHANUMERIC, 24)],
     "stripe_key": [("sk_live_", _ALPHANUMERIC, 24)],
 }
 
-_SPANS = "array<struct<kind string, start long, end long, log_odds double, base boolean>>"
-_SPAN = pa.struct({"kind": "string", "start": "i8", "end": "i8", "log_odds": "f8", "base": "bool"})
+_SPAN = {"kind": "string", "start": "int64", "end": "int64", "log_odds": "double", "base": "bool"}
+_SPANS = pa.list_(pa.struct(_SPAN))
+_EXAMPLES = pa.list_(pa.struct({"format": "string", "value": "string"}))
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}")
 _CANDIDATE_PART = re.compile(r"[A-Za-z0-9+_-]{16,}")
 _RUN = re.compile(r"[A-Z][a-z]{2,}|[a-z]+|[A-Z]+|[0-9]+|.")
@@ -67,13 +68,13 @@ def labelled_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def matches(texts: pa.Array) -> pa.Array:
         found = [
-            [[f"like_{kind}", match[match.lastindex]] for kind, match in each]
+            [(f"like_{kind}", match[match.lastindex]) for kind, match in each]
             for each in _base_matches(texts)
         ]
-        return pa.array(found, pa.list_(pa.list_(pa.string())))
+        return pa.array(found, _EXAMPLES)
 
-    found = docs.select(map_texts(text, "array<array<string>>", matches).alias("found"))
-    examples = found.selectExpr("explode(found) AS m").selectExpr("m[0] AS format", "m[1] AS value")
+    found = docs.select(map_texts(text, _EXAMPLES, matches).alias("found"))
+    examples = found.selectExpr("inline(found)")
     return examples.where("value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'")
 
 
@@ -85,8 +86,9 @@ def infer_formats(credentials: DataFrame, examples_per_format: int = 300) -> For
     """
     usable = credentials.select("format", "value").dropna().distinct()
     usable = usable.where(f"length(value) BETWEEN 1 AND {_MAX_EXAMPLE_CHARS}")
+    sample = top_per_group(usable, ["format"], ["xxhash64(value)"], examples_per_format)
     examples = defaultdict(list)
-    for row in top_per_group(usable, ["format"], ["xxhash64(value)"], examples_per_format).collect():
+    for row in sample.collect():
         examples[row["format"]].append(row["value"])
     enough = sorted(name for name, values in examples.items() if len(values) >= _MIN_EXAMPLES)
     return {name: FormatAutomaton(examples[name]) for name in enough}
@@ -131,7 +133,7 @@ def find_secrets(
     scanner = Shared(docs.sparkSession, _Scanner(formats, min_log_odds))
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in scanner.value.scan(texts)], pa.list_(_SPAN))
+        return pa.array([spans for _, spans in scanner.value.scan(texts)], _SPANS)
 
     return docs.withColumn(output, map_texts(text, _SPANS, find))
 
@@ -150,10 +152,11 @@ def redact_secrets(
     scanner = Shared(docs.sparkSession, _Scanner(formats, min_log_odds))
 
     def redact(texts: pa.Array) -> pa.Array:
-        masked = [_masked(*found, mask) if found[1] else None for found in scanner.value.scan(texts)]
+        scanned = scanner.value.scan(texts)
+        masked = [_masked(text, spans, mask) if spans else None for text, spans in scanned]
         return pa.array(masked, pa.string())
 
-    return docs.withColumn(text, F.coalesce(map_texts(text, "string", redact), text))
+    return docs.withColumn(text, F.coalesce(map_texts(text, pa.string(), redact), text))
 
 
 class _Scanner:

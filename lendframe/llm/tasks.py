@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 Value = TypeVar("Value")
 
@@ -46,16 +47,19 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    column: str, schema: str, function: Callable[[pa.Array], pa.Array], limit: int = SLICE_BYTES
+    column: str,
+    result: pa.DataType,
+    function: Callable[[pa.Array], pa.Array],
+    limit: int = SLICE_BYTES,
 ) -> Column:
     """A column computed by ``function`` from slices of non-null texts."""
 
-    def over_batch(texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string())
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, limit)])
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[rows].cast(pa.string())) for rows in slices(texts, limit))
 
     # Declared nondeterministic only so that the optimizer never evaluates it twice.
-    return F.arrow_udf(over_batch, schema).asNondeterministic()(text_of(column))
+    return F.arrow_udf(over_batches, from_arrow_type(result)).asNondeterministic()(text_of(column))
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

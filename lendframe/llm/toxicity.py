@@ -60,7 +60,7 @@ def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float = 0.5)
 
 def _score(docs: DataFrame, model: WindowClassifier, text: str) -> Column:
     shared = Shared(docs.sparkSession, model)
-    return map_texts(text, "double", lambda texts: pa.array(shared.value.score(texts)))
+    return map_texts(text, pa.float64(), lambda texts: pa.array(shared.value.score(texts)))
 
 
 def _originals(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
