@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from lendframe.operators.joins import lookup, summarize, union_all
 from lendframe.sources.scratch import materialize
 
+# Hashes are random, so few paths along falling hashes are longer than this and one more.
+_FURTHER_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the integer edges ``(a, b)`` a ``component``: one of its nodes.
 
-    Nodes without an edge to another node are left out. Each pass merges every node into the
-    neighbour with the lowest hash. That removes a steady share of the nodes whatever the
-    graph's shape, so even a long chain takes only logarithmically many passes.
+    Nodes without an edge to another node are left out. In each pass every node points to the
+    neighbour with the lowest hash, and is merged into where a few such pointers lead. That removes
+    most nodes whatever the graph's shape, so even a long chain takes logarithmically many passes.
     """
     edges = materialize(edges.where("a <> b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     merges = []
@@ -65,7 +68,12 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS _lower")
-    return summarize(ends, ["node"], component=f"min_by(_lower, xxhash64({seed}, _lower))")
+    lowest = f"min_by(_lower, xxhash64({seed}, _lower))"
+    merge = pointers = materialize(summarize(ends, ["node"], component=lowest))
+    for _ in range(_FURTHER_HOPS):
+        onward = lookup(merge, pointers.toDF("component", "_next"), ["component"])
+        merge = onward.selectExpr("node", "_next AS component")
+    return merge
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
