@@ -1,34 +1,30 @@
 """Weighted PageRank by power iteration.
 
-Restarts are modelled as one extra node, which every node passes a share of its score to and
-which passes its own equally to all. A step is then a single join and sum with no global total to
-wait for, so several steps can be chained in one query. A node with more edges than one task
-should take has them spread over several shards, each of which is sent the node's score.
+A step is one join and one sum. What restarts, which includes all the score of nodes without an
+edge, is shared out within the same step, so the error shrinks by the damping factor at least,
+whatever the graph. A node with more edges than one task should take has them spread over several
+shards, each of which is sent the node's score.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil, log
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lendframe.operators.joins import lookup, summarize, union_all
 from lendframe.session import shuffle_partitions, side_by_side, task_rows
 from lendframe.sources.scratch import materialize
 
-# The id of the restart node: the lowest BIGINT, which no real node may have.
-_RESTART = "-9223372036854775808L"
-_STEPS_PER_CHECK = 7
 _MIN_PARTITION_ROWS = 50_000
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-7,
-    max_steps: int = 1000,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
     """The ``score`` of each distinct integer ``node``, given edges ``(source, target, weight)``.
 
-    A node without outgoing edges spreads its score over all nodes. Iteration stops when several
-    steps together change no score by more than the share ``tolerance`` of itself.
+    The errors of all scores add up to less than ``tolerance``. At the default settings 104 steps
+    guarantee that, and iteration stops sooner once a step changes so little as to prove it.
     """
     spark = nodes.sparkSession
     nodes, edges = side_by_side(
@@ -36,68 +32,60 @@ def pagerank(
         lambda: materialize(nodes),
         lambda: materialize(edges.withColumnRenamed("source", "node")),
     )
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.selectExpr("node", "0D AS score")
-
-    states = materialize(_states(nodes, edges, node_count))
-    edge_count, most_shards = states.selectExpr("sum(degree)", "max(shards)").first()
+    node_count, edge_count = side_by_side(spark, nodes.count, edges.count)
+    even = f"{1 / max(node_count, 1)}D AS score"
+    if edge_count == 0:
+        return nodes.selectExpr("node", even)
+
+    shards = f"ceil(count(*) / {task_rows(spark)})"
+    senders = materialize(summarize(edges, ["node"], shards=shards, outflow="sum(weight)"))
+    sender_count, most_shards = senders.selectExpr("count(*)", "max(shards)").first()
     key = ["node", "shard"] if most_shards > 1 else ["node"]
+    moves = lookup(edges, senders, ["node"]).selectExpr(
+        "node",
+        "pmod(xxhash64(target), shards) AS shard",
+        "target",
+        f"{damping}D * weight / outflow AS chance",
+    )
     partitions = min(shuffle_partitions(spark), 1 + edge_count // _MIN_PARTITION_ROWS)
     # If an executor is lost, its part of this cache is rebuilt from the written tables.
-    moves = _moves(states, edges, node_count, damping).repartition(partitions, *key).persist()
+    moves = moves.repartition(partitions, *key).persist()
     try:
         moves.count()
-        start = states.selectExpr("node", "shards", f"{1 / (node_count + 1)}D AS score")
-        scores = _iterate(start, moves, key, tolerance, max_steps).where(f"node <> {_RESTART}")
+        scores = nodes.join(senders, "node", "left").selectExpr("node", "shards", even)
+        sending = sender_count / node_count
+        for _ in range(ceil(log(tolerance / 2) / log(damping))):
+            restart = (1 - damping * sending) / node_count
+            scores, sending, change = _step(scores, moves, key, restart)
+            if change * damping / (1 - damping) < tolerance:
+                break
     finally:
         moves.unpersist()
-    total = scores.selectExpr("sum(score)").first()[0]
-    return scores.selectExpr("node", f"score / {total}D AS score")
-
-
-def _states(nodes: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
-    """Every node with the number and weight of its outgoing edges, and its number of shards."""
-    outgoing = summarize(edges, ["node"], degree="count(*)", outflow="sum(weight)")
-    restart = nodes.sparkSession.sql(f"SELECT {_RESTART} AS node, {node_count}L AS degree")
-    shards = f"ceil(coalesce(degree, 1) / {task_rows(nodes.sparkSession)}) AS shards"
-    return union_all([nodes.join(outgoing, "node", "left"), restart]).selectExpr("*", shards)
-
+    return scores.select("node", "score")
 
-def _moves(states: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The ``chance`` of moving from a ``shard`` of a node to each target."""
-    real = states.where(f"node <> {_RESTART}")
-    to_restart = real.selectExpr("node", f"{_RESTART} AS target")
-    from_restart = real.selectExpr(f"{_RESTART} AS node", "node AS target")
-    chance = f"""CASE WHEN node = {_RESTART} THEN {1 / node_count}D
-                      WHEN outflow IS NULL THEN 1
-                      WHEN target = {_RESTART} THEN 1 - {damping}D
-                      ELSE {damping}D * weight / outflow END"""
-    moves = lookup(union_all([edges, to_restart, from_restart]), states, ["node"]).selectExpr(
-        "node", "pmod(xxhash64(target), shards) AS shard", "target", f"{chance} AS chance"
-    )
-    return lookup(moves, states.selectExpr("node AS target", "shards AS target_shards"), ["target"])
-
-
-def _iterate(
-    scores: DataFrame, moves: DataFrame, key: list[str], tolerance: float, max_steps: int
-) -> DataFrame:
-    for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        previous = scores.selectExpr("node", "score AS previous")
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _step(scores, moves, key)
-        scores = materialize(scores)
-        change = scores.join(previous, "node").selectExpr("max(abs(score / previous - 1))")
-        if change.first()[0] < tolerance:
-            return scores
-    raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
 
+def _step(
+    scores: DataFrame, moves: DataFrame, key: list[str], restart: float
+) -> tuple[DataFrame, float, float]:
+    """The next scores, their total on nodes that have edges, and their largest relative change.
 
-def _step(scores: DataFrame, moves: DataFrame, key: list[str]) -> DataFrame:
-    """Pass the scores along once. The moves stay where they are cached; only scores travel."""
+    The moves stay where they are cached; only scores travel.
+    """
+    sent = scores.where("shards IS NOT NULL")
     if "shard" in key:
-        scores = scores.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
-    passed = moves.join(scores.hint("shuffle_hash"), key).selectExpr(
-        "target AS node", "target_shards", "score * chance AS share"
+        sent = sent.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
+    passed = moves.join(sent.hint("shuffle_hash"), key)
+    received = summarize(
+        union_all([scores, passed.selectExpr("target AS node", "score * chance AS share")]),
+        ["node"],
+        shards="max(shards)",
+        previous="max(score)",
+        score=f"{restart}D + coalesce(sum(share), 0)",
+    )
+    totals = Observation()
+    observed = received.observe(
+        totals,
+        F.expr("sum(IF(shards IS NULL, 0, score)) AS sending"),
+        F.expr("max(abs(previous / score - 1)) AS change"),
     )
-    return summarize(passed, ["node"], shards="max(target_shards)", score="sum(share)")
+    return materialize(observed.drop("previous")), totals.get["sending"], totals.get["change"]
