@@ -60,16 +60,14 @@ def frequent_genre_sets(tables: Tables, min_support: Fraction = Fraction(1, 20))
 def reading_communities(tables: Tables) -> DataFrame:
     """Every borrower and every borrowed book with its community in the graph of loans.
 
-    The search starts from the genres and lets the loans redraw them: books move to where their
-    readers are, and genres without a readership of their own dissolve. ``affinity`` is the share
-    of the member's or book's loans that stay inside the community. ``community_id`` is the isbn
-    of its most borrowed book, and ``main_genre`` the genre it borrows most.
+    The loans alone decide the grouping. ``affinity`` is the share of the member's or book's loans
+    that stay inside the community. ``community_id`` is the isbn of its most borrowed book, and
+    ``main_genre`` the genre it borrows most.
     """
     books = editions(tables, "genre")
     ties = summarize(tables["loans"], ["member_id", "isbn"], weight="count(*)")
     edges = lookup(of_known_members(ties, tables), books, ["isbn"], "left_semi")
-    seeds = books.selectExpr("isbn", "xxhash64(genre) AS community")
-    found = find_communities(edges, "member_id", "isbn", seeds)
+    found = find_communities(edges, "member_id", "isbn")
 
     genres = summarize(
         found.right.join(books, "isbn"),

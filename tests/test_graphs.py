@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from lendframe.operators import pagerank as ranking
 from lendframe.operators.graphs import connected_components, follow_chains
 from lendframe.operators.pagerank import pagerank
 from lendframe.plans.discovery.connections import run_read_next_rank
@@ -54,6 +55,23 @@ def test_pagerank_with_a_hub_spread_over_several_tasks(strained):
     assert by_key(scores, "node", "score") == pytest.approx(expected, rel=1e-7)
 
 
+@pytest.mark.parametrize(
+    "links",
+    [[], [(0, 1)], [(0, 1), (1, 2)], [(0, 1), (1, 0), (2, 0)]],
+    ids=["no edge", "one edge", "1% linked", "a trap"],
+)
+def test_pagerank_converges_when_few_nodes_have_an_edge(spark, monkeypatch, links):
+    step, steps = ranking._step, []
+    monkeypatch.setattr(ranking, "_step", lambda *state: steps.append(1) or step(*state))
+    nodes, edges = range(200), [(*link, 1) for link in links]
+    scores = pagerank(
+        frame(spark, "node long", zip(nodes)),
+        frame(spark, "source long, target long, weight long", edges),
+    )
+    assert by_key(scores, "node", "score") == pytest.approx(exact_pagerank(nodes, edges), rel=1e-7)
+    assert len(steps) <= 104
+
+
 def test_books_are_ranked_by_reading_paths(spark, unruly_dir):
     nodes = [isbn for (isbn,) in sql_rows(unruly_dir, "SELECT DISTINCT isbn FROM books")]
     paths = """
@@ -87,3 +105,21 @@ def test_communities_follow_the_loans_and_not_the_labels(library):
     for m, shelf in shelves.items():
         assert {community["book", isbn] for isbn in shelf[:-1]} == {community["member", m]}
     assert all(0.5 <= row.affinity <= 1 for row in rows)
+
+
+@pytest.mark.parametrize(
+    "genres, bestsellers",
+    [(["Saga"], []), (["Saga", "Verse", None, "Epic"], []), (["Saga"], [99])],
+    ids=["one genre", "genres across groups", "a book that all read"],
+)
+def test_three_separate_groups_are_three_communities(library, genres, bestsellers):
+    readings = [(m, isbn) for m in range(15) for isbn in range(15) if m // 5 == isbn // 5]
+    readings += [(m, isbn) for m in range(15) for isbn in bestsellers]
+    tables = library(
+        members=map(member, range(15)),
+        books=[book(isbn, genre=genres[isbn % len(genres)]) for isbn in [*range(15), 99]],
+        loans=[loan(n, isbn, 1, m) for n, (m, isbn) in enumerate(readings)],
+    )
+    nodes = reading_communities(tables).where("node_id <> 99")
+    found = bag(nodes.selectExpr("node_id DIV 5", "community_id"))
+    assert list(found.values()) == [10] * 3 and len({community for _, community in found}) == 3

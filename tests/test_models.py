@@ -167,17 +167,28 @@ def test_the_forecast_covers_every_known_genre_and_day(predicted, folders, model
     assert all(0 <= row.forecast < np.inf for row in rows)
 
 
+def error_against_last_months_mean(spark, folder: str, start: date) -> float:
+    actual = loans_per_genre_and_day(folder)
+    rows = genre_demand_forecast(open_store(spark, folder), start).collect()
+    month = [start - timedelta(ago) for ago in range(1, 29)]
+    flat = {row.genre: sum(actual[row.genre, day] for day in month) / 28 for row in rows}
+    error = sum(abs(actual[genre, day] - forecast) for genre, day, forecast in rows)
+    return error / sum(abs(actual[genre, day] - flat[genre]) for genre, day, _ in rows)
+
+
 def test_the_forecast_beats_last_months_mean_in_every_season(spark, sample_dir):
-    actual, errors = loans_per_genre_and_day(sample_dir), []
-    for start in (date(2020, 6, 17), date(2020, 9, 14), date(2020, 12, 14), date(2021, 3, 15)):
-        rows = genre_demand_forecast(open_store(spark, sample_dir), start).collect()
-        month = [start - timedelta(ago) for ago in range(1, 29)]
-        flat = {row.genre: sum(actual[row.genre, day] for day in month) / 28 for row in rows}
-        error = sum(abs(actual[genre, day] - forecast) for genre, day, forecast in rows)
-        errors.append(error / sum(abs(actual[genre, day] - flat[genre]) for genre, day, _ in rows))
+    starts = (date(2020, 6, 17), date(2020, 9, 14), date(2020, 12, 14), date(2021, 3, 15))
+    errors = [error_against_last_months_mean(spark, sample_dir, start) for start in starts]
     assert max(errors) < 1 and np.mean(errors) < 0.95
 
 
+def test_the_forecast_clearly_beats_the_mean_in_a_busy_library(spark, data_root):
+    folder, start = str(data_root / "sf0.1"), date(2021, 3, 15)
+    loans = loans_per_genre_and_day(folder)
+    assert sum(count for (_, day), count in loans.items() if 0 <= (day - start).days < 28) >= 2000
+    assert error_against_last_months_mean(spark, folder, start) < 0.8
+
+
 @pytest.fixture(scope="module")
 def predicted_blind(request, spark, folders):
     def predict(model, data):
