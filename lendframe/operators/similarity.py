@@ -17,6 +17,9 @@ from lendframe.sources.scratch import materialize
 
 _BASKET = ["owner", "occasion"]
 _PAIR = ["item_a", "item_b"]
+_CANDIDATE = ["owner", "other", "size", "other_size"]
+# Up to this size a set has few enough pairs of early items to be looked up by each of them.
+_SHORT_SET = 12
 
 
 def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -25,47 +28,71 @@ def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
     Takes ``(owner, item)`` and gives ``owner_a`` below ``owner_b``, ``shared`` and
     ``similarity``. This is prefix filtering (Xiao et al., 2008; Wang et al., 2012): with each
     set ordered rarest item first, two sets that share enough must already share two items near
-    the start. The commonest items come last and so never bring owners together.
+    the start. The start of a short set may well hold a bestseller, so short sets meet others
+    only on two items at once. Every item counts when a pair is verified.
     """
+    items = shared_items(rows, min_size)
+    early_matches = min(2, ceil(2 * min_size * threshold / (1 + threshold)))
+    proposed = meetings(items, threshold, min_size, early_matches)
+    met = summarize(proposed, _CANDIDATE, n="sum(matches)")
+
+    contents = items.select("owner", "item")
+    probes = lookup(met.where(f"n >= {early_matches}"), contents, ["owner"], "inner")
+    common = probes.join(contents.withColumnRenamed("owner", "other"), ["other", "item"])
+    counted = summarize(common, _CANDIDATE, shared="count(*)")
+    return counted.where(_enough(threshold, "shared", "size + other_size")).selectExpr(
+        "least(owner, other) AS owner_a",
+        "greatest(owner, other) AS owner_b",
+        "shared",
+        "shared / (size + other_size - shared) AS similarity",
+    )
+
+
+def shared_items(rows: DataFrame, min_size: int) -> DataFrame:
+    """Each owner's items that others have too, with its ``size`` and the ``rest`` still to come."""
     distinct = materialize(rows.where("owner IS NOT NULL AND item IS NOT NULL").distinct())
     sized = with_group_totals(distinct, ["owner"], size="count(*)").where(f"size >= {min_size}")
     weighed = materialize(lookup(sized, summarize(distinct, ["item"], owners="count(*)"), ["item"]))
     ranked = running(weighed, ["owner"], ["owners", "item"], after={"rest": ("sum", "1")})
-    items = materialize(
+    return materialize(
         ranked.where("owners > 1").selectExpr("item", "size", "owner", "coalesce(rest, 0) AS rest")
     )
 
-    top, bottom = threshold.numerator, threshold.denominator
-    early_matches = min(2, ceil(2 * min_size * threshold / (1 + threshold)))
-
-    def enough(shared: str, sizes: str) -> str:
-        return f"({shared}) * {top + bottom} >= {top} * ({sizes})"
 
+def meetings(items: DataFrame, threshold: Fraction, min_size: int, early_matches: int) -> DataFrame:
+    """A row for each time a set and a larger one share early items, with how many ``matches``."""
     best_case = f"rest + {early_matches}"
-    smaller = items.where(enough(best_case, "2 * size"))
-    larger = items.where(
-        f"{enough(best_case, f'size + {min_size}')} AND ({best_case}) * {bottom} >= {top} * size"
+    smaller = items.where(_enough(threshold, best_case, "2 * size"))
+    larger = items.where(_enough(threshold, best_case, f"size + greatest({min_size}, {best_case})"))
+    short = _SHORT_SET if early_matches == 2 else 0
+    probing = _signatures(smaller, short, paired_up_to=short)
+    probed = _signatures(larger, short, paired_up_to=int(short / threshold)).selectExpr(
+        "item", "second", "size AS other_size", "owner AS other", "rest AS other_rest"
     )
-    meetings = tiled_join(
-        smaller.selectExpr("item", "size", "owner", "rest"),
-        larger.selectExpr("item", "size AS other_size", "owner AS other", "rest AS other_rest"),
-        ["item"],
-    ).where(
-        "(size < other_size OR size = other_size AND owner < other) AND "
-        + enough(f"least(rest, other_rest) + {early_matches}", "size + other_size")
+    at_most = f"least(rest, other_rest) + {early_matches}"
+    can_reach = _enough(threshold, at_most, "size + other_size")
+    return (
+        tiled_join(probing, probed, ["item", "second"])
+        .where(f"(size < other_size OR size = other_size AND owner < other) AND {can_reach}")
+        .selectExpr(*_CANDIDATE, "IF(item = second, 1, 2) AS matches")
     )
-    pair = ["owner", "other", "size", "other_size"]
-    proposed = summarize(meetings, pair, met="count(*)").where(f"met >= {early_matches}")
 
-    contents = items.select("owner", "item")
-    probes = lookup(proposed, contents, ["owner"], "inner")
-    common = probes.join(contents.withColumnRenamed("owner", "other"), ["other", "item"])
-    counted = summarize(common, pair, shared="count(*)")
-    return counted.where(enough("shared", "size + other_size")).selectExpr(
-        "least(owner, other) AS owner_a",
-        "greatest(owner, other) AS owner_b",
-        "shared",
-        "shared / (size + other_size - shared) AS similarity",
+
+def _enough(threshold: Fraction, shared: str, sizes: str) -> str:
+    top, bottom = threshold.numerator, threshold.denominator
+    return f"({shared}) * {top + bottom} >= {top} * ({sizes})"
+
+
+def _signatures(prefixes: DataFrame, short: int, paired_up_to: int) -> DataFrame:
+    """Single items of the sets that are not short, and pairs of those that may meet a short one."""
+    singles = prefixes.where(f"size > {short}").selectExpr("*", "item AS second")
+    small = prefixes.where(f"size <= {paired_up_to}")
+    listed = summarize(small, ["owner", "size"], early="collect_list(struct(item, rest))")
+    pairs = listed.selectExpr("*", "explode(early) AS a").selectExpr("*", "explode(early) AS b")
+    return singles.unionByName(
+        pairs.where("a.rest > b.rest").selectExpr(
+            "owner", "size", "a.item", "b.item AS second", "b.rest"
+        )
     )
 
 

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from lendframe.operators.similarity import frequent_pairs, similar_sets
+from lendframe.operators.similarity import frequent_pairs, meetings, shared_items, similar_sets
 from tests.support.tables import bag, frame
 
 
@@ -44,3 +44,21 @@ def test_similar_sets_with_an_item_that_everyone_has(strained, threshold, min_si
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if min(len(x), len(y)) >= min_size and len(x & y) >= threshold * len(x | y)
     )
+
+
+def test_short_and_long_sets_find_each_other(spark):
+    dice = random.Random(0)
+    sets = {owner: set(dice.sample(range(30), dice.randint(5, 28))) for owner in range(60)}
+    rows = [(owner, item) for owner, items in sets.items() for item in items]
+    found = similar_sets(frame(spark, "owner int, item int", rows), Fraction(1, 2), 5)
+    assert bag(found.select("owner_a", "owner_b")) == bag(
+        (a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if 2 * len(x & y) >= len(x | y)
+    )
+
+
+@pytest.mark.parametrize("owners", [500, 2000])
+def test_three_bestsellers_do_not_make_everyone_meet(spark, owners):
+    # Everyone has the bestsellers, and two books that only one other owner has.
+    rows = [(n, item) for n in range(owners) for item in (-1, -2, -3, n // 2 * 2, n // 2 * 2 + 1)]
+    items = shared_items(frame(spark, "owner int, item int", rows), min_size=5)
+    assert meetings(items, Fraction(1, 2), min_size=5, early_matches=2).count() == 3 * owners // 2
