@@ -7,9 +7,9 @@ pass a row is
 * refused if a limit is full of rows already known to be admitted, and
 * admitted if no limit would be full even were every undecided earlier row admitted.
 
-That decides most rows in parallel. What is left are chains of rivals. The earliest of those,
-never more than one task's worth, are then played through in order, which spares a pass for every
-link of a chain, and the next pass starts from what still remains.
+That decides most rows. What is left falls into groups of rivals that share no pool with each
+other. These are played through side by side, each in order, which spares a pass for every link of
+a chain. A group too large for one task has its earliest rows played, and is then narrowed again.
 
 Rows are handled as *claims*, one for each limit that concerns them, with these columns:
 
@@ -20,52 +20,78 @@ Rows are handled as *claims*, one for each limit that concerns them, with these
 ``capacity``
     The pool's number of places, or null if this row is not tested against it.
 ``takes``, ``until``
-    Whether the row occupies a place once admitted, and the turn after which it gives it back.
+    The places that the row occupies once admitted, and the turn after which it gives them back.
 ``held``
     The places that stored and admitted rows are known to occupy at the claim's turn.
 ``crowded``
     Whether the pool could be full at that turn, depending on undecided rows.
 """
 
-from collections.abc import Mapping, Sequence
+import heapq
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present
-from lendframe.operators.joins import matching, summarize, union_all, with_match_flag
-from lendframe.operators.ordered import hot_keys, number_rows, running
+from lendframe.operators.joins import (
+    lookup,
+    summarize,
+    union_all,
+    with_group_totals,
+    with_match_flag,
+)
+from lendframe.operators.ordered import HotKeys, hot_keys, running
 from lendframe.operators.quota import Limit
-from lendframe.session import task_rows
+from lendframe.operators.rivals import due_turns, play_groups, with_groups
 from lendframe.sources.scratch import materialize
 
 _CLAIM = ("turn", "pool", "capacity", "takes", "until")
 
 
 def admit_in_order(
-    batch: DataFrame, limits: Mapping[Limit, DataFrame], order_by: str, eligible: str = "true"
+    batch: DataFrame,
+    limits: Mapping[Limit, DataFrame],
+    order_by: str,
+    eligible: str = "true",
+    together: str | None = None,
 ) -> DataFrame:
     """The rows that are tested and find no free place: ``order_by``, and a flag for each limit.
 
     ``limits`` gives the stored rows that count towards each limit. A batch row is admitted, and
     takes its places, if it is ``eligible`` and is not listed. ``order_by`` is a unique integer
     column. ``batch`` is read several times, so it should be materialized.
+
+    ``together`` names an integer column that rises with ``order_by`` and is equal in rows that are
+    admitted all or not at all. Each of those is also tested against the earlier ones among them.
     """
     key_types = {name: kind for name, kind in batch.dtypes if any(name in x.key for x in limits)}
     pools = {limit: _pool(number, limit, key_types) for number, limit in enumerate(limits)}
     occupants = union_all(
         limit.stored_rivals(stored, batch).selectExpr(
-            f"{pools[limit]} AS pool", "bigint(NULL) AS turn", f"bigint({limit.until}) AS until"
+            f"{pools[limit]} AS pool",
+            "bigint(NULL) AS turn",
+            "1L AS takes",
+            f"bigint({limit.until}) AS until",
         )
         for limit, stored in limits.items()
     )
     stored_moves = materialize(_moves(occupants))
     hot = hot_keys(union_all([_claims(batch, pools, order_by), stored_moves]), ["pool"])
 
-    contenders = _claims(batch.where(eligible), pools, order_by)
-    admitted = _admitted_turns(contenders, stored_moves, hot).withColumnRenamed("turn", order_by)
-    decided = with_match_flag(batch, admitted, [order_by], "_admitted")
-    counted = _count_places(_claims(decided, pools, order_by, "_admitted"), stored_moves, hot)
+    if together:
+        carried = (f"bigint({together}) AS unit", f"({eligible}) IS TRUE AS eligible")
+        claims = _claims(batch, pools, order_by, "true", *carried)
+        settled = _settle_units(claims, stored_moves, hot)
+    else:
+        contenders = _claims(batch.where(eligible), pools, order_by)
+        admitted = _admitted_turns(contenders, stored_moves, hot)
+        decided = with_match_flag(batch, admitted.toDF(order_by), [order_by], "_admitted")
+        settled = _claims(decided, pools, order_by, "_admitted")
+    counted = _count_places(settled, stored_moves, hot)
     return summarize(
         counted.where("settled + rivals >= capacity").withColumnRenamed("turn", order_by),
         [order_by],
@@ -89,7 +115,7 @@ def _pool(limit_no: int, limit: Limit, key_types: Mapping[str, str]) -> str:
 
 
 def _claims(
-    batch: DataFrame, pools: Mapping[Limit, str], order_by: str, taking: str = "true"
+    batch: DataFrame, pools: Mapping[Limit, str], order_by: str, taking: str = "true", *more: str
 ) -> DataFrame:
     """The claims of a batch, in which only the rows that satisfy ``taking`` can take a place."""
     return union_all(
@@ -97,31 +123,32 @@ def _claims(
             f"bigint({order_by}) AS turn",
             f"{pool} AS pool",
             f"IF({limit.tested}, {limit.capacity}, NULL) AS capacity",
-            f"({taking} AND ({limit.takes})) IS TRUE AS takes",
+            f"bigint(({taking} AND ({limit.takes})) IS TRUE) AS takes",
             f"bigint({limit.until}) AS until",
+            *more,
         )
         for limit, pool in pools.items()
-    ).where("takes OR capacity IS NOT NULL")
+    ).where("takes > 0 OR capacity IS NOT NULL")
 
 
 def _moves(occupants: DataFrame) -> DataFrame:
     """By how much each pool's count of ``settled`` places changes at each ``moment``."""
-    steps = occupants.selectExpr("pool", "stack(2, turn, 1, until, -1) AS (moment, step)")
-    happening = steps.where("step = 1 OR moment IS NOT NULL")
+    steps = occupants.selectExpr("pool", "stack(2, turn, takes, until, -takes) AS (moment, step)")
+    happening = steps.where("step > 0 OR moment IS NOT NULL")
     return summarize(happening, ["pool", "moment"], settled="sum(step)")
 
 
-def _count_places(claims: DataFrame, moves: DataFrame, hot: Sequence[int]) -> DataFrame:
+def _count_places(claims: DataFrame, moves: DataFrame, hot: HotKeys) -> DataFrame:
     """Count the places in use at each claim's turn.
 
     ``settled`` counts those of the moves, and ``rivals`` those that earlier claims would take.
     """
     releases = summarize(
-        claims.where("takes AND until IS NOT NULL"), ["pool", "until"], rivals="-count(*)"
+        claims.where("takes > 0 AND until IS NOT NULL"), ["pool", "until"], rivals="-sum(takes)"
     )
     timeline = union_all(
         [
-            claims.selectExpr("*", "turn AS moment", "bigint(takes) AS rivals"),
+            claims.selectExpr("*", "turn AS moment", "takes AS rivals"),
             releases.withColumnRenamed("until", "moment"),
             moves,
         ]
@@ -133,26 +160,43 @@ def _count_places(claims: DataFrame, moves: DataFrame, hot: Sequence[int]) -> Da
     )
 
 
-def _admitted_turns(claims: DataFrame, moves: DataFrame, hot: Sequence[int]) -> DataFrame:
+def _settle_units(claims: DataFrame, moves: DataFrame, hot: HotKeys) -> DataFrame:
+    """Admit each ``unit`` as one row that takes all its rows' places, and never gives them back.
+
+    Returns the rows' claims. Those of a refused unit take nothing, and have less capacity instead.
+    """
+    within = running(claims, ["pool", "unit"], ["turn"], before={"own": ("sum", "takes")})
+    within = materialize(within.withColumn("room", F.expr("capacity - coalesce(own, 0)")))
+    totals = {"capacity": "min(room)", "takes": "sum(takes)", "until": "bigint(NULL)"}
+    units = summarize(within.where("eligible"), ["unit", "pool"], **totals)
+    admitted = _admitted_turns(units.withColumnRenamed("unit", "turn"), moves, hot).toDF("unit")
+    return with_match_flag(within, admitted, ["unit"], "admitted").selectExpr(
+        "turn",
+        "pool",
+        "IF(admitted, capacity, room) AS capacity",
+        "IF(admitted, takes, 0) AS takes",
+        "bigint(NULL) AS until",
+    )
+
+
+def _admitted_turns(claims: DataFrame, moves: DataFrame, hot: HotKeys) -> DataFrame:
     """The turns of the admitted rows. Every pass decides at least the earliest open row."""
-    bound = task_rows(claims.sparkSession)
     pending = claims.selectExpr(*_CLAIM, "0L AS held")
     admitted = []
     while True:
         bounded = materialize(_decide_by_bounds(_count_places(pending, moves, hot)))
         admitted.append(bounded.where("verdict").select("turn"))
-        contested = bounded.where("verdict IS NULL AND crowded")
-        tangle = materialize(matching(bounded.where("verdict IS NOT FALSE"), contested, ["pool"]))
-        size = tangle.count()
-        if size == 0:
+        if bounded.where("verdict IS NULL").isEmpty():
             break
-        played = materialize(_play_through(tangle if size <= bound else _earliest(tangle, bound)))
+        tangle = _groups_of_rivals(bounded)
+        due, is_complete = due_turns(tangle.drop("pool"))
+        played = play_groups(due, _play, "turn long, played boolean")
         admitted.append(played.where("played").select("turn"))
-        if size <= bound:
+        if is_complete:
             break
         tangle = tangle.join(played, "turn", "left")
         pending = tangle.where("coalesce(verdict, played) IS NULL").selectExpr(*_CLAIM, "held")
-        moves = _moves(tangle.where("coalesce(verdict, played) AND takes"))
+        moves = _moves(tangle.where("coalesce(verdict, played) AND takes > 0"))
     return union_all(admitted)
 
 
@@ -170,43 +214,28 @@ def _decide_by_bounds(counted: DataFrame) -> DataFrame:
     return bounded.withColumn("verdict", F.expr(verdict))
 
 
-def _earliest(claims: DataFrame, count: int) -> DataFrame:
-    """The claims of the earliest rows: ``count`` of them, and the rest of the last row's."""
-    numbered = number_rows(claims.select("turn"), ["turn"], "number")
-    return claims.where(f"turn <= {numbered.where(f'number = {count}').first().turn}")
-
-
-def _play_through(claims: DataFrame) -> DataFrame:
-    """Decide a bounded set of claims, which includes all their earlier rivals, one by one."""
-
-    # Nested, with its own imports, so that executors need not have this package installed.
-    def play(batches):
-        import heapq
-        import math
-        from collections import defaultdict
-        from itertools import groupby
-
-        import pyarrow as pa
-
-        releases = defaultdict(list)
-
-        def has_room(claim):
-            taken = releases[claim["pool"]]
-            while taken and taken[0] < claim["turn"]:
-                heapq.heappop(taken)
-            return claim["capacity"] is None or claim["held"] + len(taken) < claim["capacity"]
-
-        verdicts = []
-        in_order = (claim for batch in batches for claim in batch.to_pylist())
-        for turn, group in groupby(in_order, key=lambda claim: claim["turn"]):
-            row_claims = list(group)
-            admitted = all(map(has_room, row_claims))
-            verdicts.append({"turn": turn, "played": admitted})
-            for claim in row_claims:
-                if admitted and claim["takes"]:
-                    until = math.inf if claim["until"] is None else claim["until"]
-                    heapq.heappush(releases[claim["pool"]], until)
-        yield pa.RecordBatch.from_pylist(verdicts)
-
-    in_one_task = claims.withColumn("pool", F.to_json("pool")).coalesce(1)
-    return in_one_task.sortWithinPartitions("turn").mapInArrow(play, "turn long, played boolean")
+def _groups_of_rivals(bounded: DataFrame) -> DataFrame:
+    """The claims on contested pools. Pools are in one group if an undecided row needs both."""
+    pools = bounded.where("verdict IS NULL AND crowded").select("pool").distinct()
+    nodes = materialize(pools.withColumn("node", F.monotonically_increasing_id()))
+    tangle = lookup(bounded.where("verdict IS NOT FALSE"), nodes, ["pool"], "inner")
+    links = with_group_totals(tangle.where("verdict IS NULL"), ["turn"], b="min(node)")
+    return with_groups(tangle, links.selectExpr("node AS a", "b"))
+
+
+def _play(claims: list[dict]) -> Iterator[dict]:
+    """Decide the open rows among claims that include all their earlier rivals."""
+    taken, releases = Counter(), []
+    for turn, of_row in groupby(claims, itemgetter("turn")):
+        of_row = list(of_row)
+        while releases and releases[0][0] < turn:
+            _, pool, places = heapq.heappop(releases)
+            taken[pool] -= places
+        tested = (claim for claim in of_row if claim["capacity"] is not None)
+        has_room = all(claim["held"] + taken[claim["node"]] < claim["capacity"] for claim in tested)
+        if of_row[0]["verdict"] is None:
+            yield {"turn": turn, "played": has_room}
+        for claim in of_row if has_room else ():
+            taken[claim["node"]] += claim["takes"]
+            if claim["until"] is not None:
+                heapq.heappush(releases, (claim["until"], claim["node"], claim["takes"]))

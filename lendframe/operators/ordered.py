@@ -1,13 +1,14 @@
 """Row numbers, running aggregates and as-of joins that never sort a large group in one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present
-from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.joins import lookup, summarize, union_all
 from lendframe.session import task_rows
 from lendframe.sources.scratch import materialize
 
@@ -18,7 +19,13 @@ Aggregates = Mapping[str, tuple[str, str]]
 # row's position in that partition.
 _PARTITION_STRIDE = 2**33
 _SAMPLED_ROWS_PER_TASK = 100
-_MAX_HOT_KEYS = 10_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A table of the hashes of all keys that are too large for one task, if there are any."""
+
+    hashes: DataFrame | None
 
 
 def number_rows(
@@ -43,7 +50,7 @@ def running(
     order_by: Sequence[str],
     before: Aggregates | None = None,
     after: Aggregates | None = None,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key strictly ``before`` and ``after`` each row.
 
@@ -53,24 +60,23 @@ def running(
     """
     before, after = before or {}, after or {}
     hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    if hot.hashes is None:
         return _windowed(rows, keys, order_by, before, after)
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
-    ordinary = _windowed(rows.where(f"NOT {is_hot}"), keys, order_by, before, after)
-    sliced = _windowed_in_slices(rows.where(is_hot), keys, order_by, before, after)
-    return ordinary.unionByName(sliced)
-
+    hashed = rows.selectExpr("*", f"{_key_hash(keys)} AS _hash")
+    ordinary, large = (
+        lookup(hashed, hot.hashes, ["_hash"], how).drop("_hash") for how in ("anti", "semi")
+    )
+    sliced = _windowed_in_slices(large, keys, order_by, before, after)
+    return _windowed(ordinary, keys, order_by, before, after).unionByName(sliced)
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that, going by a sample, have more rows than one task should take.
 
-    Only the ten thousand largest are listed, so any other has under 0.01% of the rows.
-    """
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that, going by a sample, have more rows than one task should take."""
     bound = task_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / bound)
-    sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
-    large = sample.groupBy("key").count().where(f"count > {bound * fraction}")
-    return [row.key for row in large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    sample = rows.selectExpr(f"{_key_hash(keys)} AS _hash").sample(fraction, seed=0)
+    large = sample.groupBy("_hash").count().where(f"count > {bound * fraction}").drop("count")
+    return HotKeys(None if large.isEmpty() else materialize(large))
 
 
 def as_of_join(

@@ -72,7 +72,10 @@ def closings_of_checkouts(checkouts: DataFrame, returns: DataFrame) -> DataFrame
     options = lookup(checkouts.select("request_id", *COPY, "loan_date"), days, COPY, "inner").where(
         "last_id > request_id AND (loan_date IS NULL OR sent_date > loan_date)"
     )
-    options = materialize(options)
+    # Of the days that begin after a checkout only the first matters, so the others go right away.
+    straddled = options.selectExpr("*", "IF(first_id < request_id, sent_date, NULL) AS amid")
+    firsts = {"first_id": "min(first_id)", "sent_date": "min_by(sent_date, first_id)"}
+    options = materialize(summarize(straddled, ["request_id", *COPY, "amid"], **firsts))
     amid = as_of_join(
         options.where("first_id < request_id"),
         returns.select(*copy_day, "request_id"),

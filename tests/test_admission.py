@@ -1,8 +1,10 @@
 """Admission under several limits, against a brute-force version."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lendframe.operators import admission
 from lendframe.operators.admission import admit_in_order, with_refusals
 from lendframe.operators.quota import Limit
 from tests.support.tables import bag, frame
@@ -56,3 +58,12 @@ def test_a_chain_of_rivals_longer_than_one_task_takes(strained):
     # Each row wants the thing while the previous row would still have it.
     chain = [(turn, None, 0, True, turn + 1) for turn in range(150)]
     assert_same_flags(strained, [], chain)
+
+
+@pytest.mark.parametrize("count", [2, 40])
+def test_independent_chains_take_one_pass_however_many_there_are(strained, monkeypatch, count):
+    play, passes = admission.play_groups, []
+    monkeypatch.setattr(admission, "play_groups", lambda *work: passes.append(1) or play(*work))
+    chains = [(turn, None, turn % count, True, turn + count) for turn in range(30 * count)]
+    assert_same_flags(strained, [], chains)
+    assert len(passes) == 1
