@@ -1,12 +1,12 @@
 """Integrity constraints as queries that return what breaks them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present, any_null, any_of, not_among, too_long
-from lendframe.operators.joins import lookup, not_matching, summarize, with_match_flag
+from lendframe.operators.joins import lookup, summarize, union_all, with_match_flag
 from lendframe.spec import Tables, TableSpec, UniqueKey
 
 
@@ -59,7 +59,7 @@ def unique_violations(rows: DataFrame, unique: UniqueKey, id_column: str) -> Dat
 def orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The complete key values that the parent lacks, with the child's ``row_count`` for each."""
     counts = summarize(child.where(all_present(keys)), keys, row_count="count(*)")
-    return not_matching(counts, parent, keys)
+    return counts.join(parent.select(*keys), list(keys), "left_anti")
 
 
 def with_orphan_flags(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
@@ -84,17 +84,23 @@ def value_faults(spec: TableSpec) -> dict[str, str]:
     return faults
 
 
-def violation_counts(tables: Tables, spec: TableSpec) -> dict[str, DataFrame]:
-    """For each rule that a table declares, a frame whose ``row_count`` sums to its bad rows."""
-    rows = tables[spec.name]
-    offenders = {rule: rows.where(fault) for rule, fault in value_faults(spec).items()}
+def row_fault_counts(
+    rows: DataFrame, spec: TableSpec, parents: Tables, more_faults: Mapping[str, str]
+) -> DataFrame:
+    """The ``bad_rows`` per ``rule_name`` that judges a row by itself, all counted in one pass."""
+    faults = {**value_faults(spec), **more_faults}
     if spec.required:
-        offenders["not_null"] = rows.where(any_null(spec.not_null_columns))
+        faults["not_null"] = any_null(spec.not_null_columns)
     if spec.foreign_keys:
-        flagged = with_orphan_flags(rows, spec, tables)
-        offenders["foreign_key"] = flagged.where(any_of(orphan_flags(spec)))
-    return {
-        "primary_key": key_violations(rows, spec.primary_key),
-        **{rule: bad.selectExpr("1L AS row_count") for rule, bad in offenders.items()},
-        **{key.name: shared_keys(rows, key, spec.primary_key[0]) for key in spec.unique_keys},
-    }
+        faults["foreign_key"] = any_of(orphan_flags(spec))
+    broken = ", ".join(f"IF({fault}, '{rule}', NULL)" for rule, fault in faults.items())
+    flagged = with_orphan_flags(rows, spec, parents).where(any_of(faults.values()))
+    offenders = flagged.selectExpr(f"explode(array_compact(array({broken}))) AS rule_name")
+    return counted_under(faults, offenders.selectExpr("*", "1L AS bad_rows"))
+
+
+def counted_under(rules: Iterable[str], offenders: DataFrame) -> DataFrame:
+    """Rows of ``rule_name`` and ``bad_rows``, and a zero for each rule, so that none is missing."""
+    names = ", ".join(f"('{rule}', 0L)" for rule in rules)
+    zeros = offenders.sparkSession.sql(f"VALUES {names} AS rules(rule_name, bad_rows)")
+    return union_all([zeros, offenders])

@@ -63,15 +63,17 @@ def with_full_flags(
     stored: DataFrame,
     limits: Sequence[Limit],
     order_by: str,
-    counted: str = "true",
+    counted: str | DataFrame = "true",
 ) -> DataFrame:
     """Add a flag named after each limit: the row is tested and finds no free place.
 
-    Places are taken by the stored rows and by the earlier rows that satisfy ``counted``.
+    Places are taken by the stored rows and by the earlier rows that satisfy ``counted``. A caller
+    that has those rows at hand may give them in place of the condition.
     """
+    takers = batch.where(counted) if isinstance(counted, str) else counted
     flagged = batch
     for limit in limits:
-        usage = _usage(batch.where(counted), limit.stored_rivals(stored, batch), limit, order_by)
+        usage = _usage(takers, limit.stored_rivals(stored, batch), limit, order_by)
         usage = usage.where(f"_stored + size(_turns) >= {limit.capacity}")
         full = f"({limit.tested}) IS TRUE AND {_places_taken(limit, order_by)} >= {limit.capacity}"
         flagged = lookup(flagged, usage, limit.key).selectExpr(

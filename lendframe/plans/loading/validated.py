@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendframe.operators.changes import cut_to_length
-from lendframe.operators.constraints import violation_counts
-from lendframe.operators.joins import not_matching, summarize, union_all
+from lendframe.operators.constraints import (
+    counted_under,
+    key_violations,
+    row_fault_counts,
+    shared_keys,
+)
+from lendframe.operators.joins import summarize, union_all
 from lendframe.operators.quota import with_full_flags
 from lendframe.plans.desk.rules import hold_cap, loan_cap
 from lendframe.plans.inserts.bulk import literal_load
 from lendframe.plans.outcome import Outcome
 from lendframe.plans.shared import open_loans
 from lendframe.policy import DEFAULT_POLICY, Policy
-from lendframe.schema import COPY, HOLDS, IS_ACTIVE, LOANS, RECORDS
+from lendframe.schema import COPY, HOLDS, IS_ACTIVE, ONE_OPEN_LOAN, RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
@@ -20,25 +25,35 @@ from lendframe.spec import Tables
 
 
 def count_violations(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The number of offending rows for every table and rule, including the rules that hold."""
-    counts = {
-        (spec.name, rule): offenders
-        for spec in RECORDS.values()
-        for rule, offenders in violation_counts(tables, spec).items()
-    }
-    for rule, offenders in _lending_rule_offenders(tables, policy).items():
-        counts[rule] = offenders.selectExpr("1L AS row_count")
-
-    rules = ", ".join(f"('{table}', '{rule}', 0L)" for table, rule in counts)
-    zeros = tables["loans"].sparkSession.sql(
-        f"VALUES {rules} AS rules(table_name, rule_name, row_count)"
-    )
-    labelled = (
-        offenders.selectExpr(f"'{table}' AS table_name", f"'{rule}' AS rule_name", "row_count")
-        for (table, rule), offenders in counts.items()
-    )
-    all_counts = union_all([zeros, *labelled])
-    return summarize(all_counts, ["table_name", "rule_name"], bad_rows="sum(row_count)")
+    """The number of offending rows for every table and rule, including the rules that hold.
+
+    The lending rules count the rows that the desk would have refused, had they been entered in
+    order of their ids. Loans are read four times: the open ones, which three rules need, once for
+    each of their two keys, and once for all other rules together.
+    """
+    out, active = materialize(open_loans(tables)), tables["holds"].where(IS_ACTIVE)
+    caps = {"loans": (loan_cap(policy), out), "holds": (hold_cap(policy), active)}
+    counts = []
+    for name, spec in RECORDS.items():
+        rows, cap_fault = tables[name], {}
+        by_key = {"primary_key": key_violations(rows, spec.primary_key)}
+        for key in spec.unique_keys:
+            covered = out if key is ONE_OPEN_LOAN else rows
+            by_key[key.name] = shared_keys(covered, key, spec.serial_id)
+        if spec is HOLDS:
+            wanted = summarize(active, COPY, row_count="count(*)")
+            by_key["not_out"] = wanted.join(out, list(COPY), "left_anti")
+        if name in caps:
+            cap, takers = caps[name]
+            rows = with_full_flags(rows, rows.limit(0), [cap], spec.serial_id, takers)
+            cap_fault = {"cap": cap.name}
+        keyed = union_all(
+            offenders.selectExpr(f"'{rule}' AS rule_name", "row_count AS bad_rows")
+            for rule, offenders in by_key.items()
+        )
+        found = [counted_under(by_key, keyed), row_fault_counts(rows, spec, tables, cap_fault)]
+        counts.append(union_all(found).withColumn("table_name", F.lit(name)))
+    return summarize(union_all(counts), ["table_name", "rule_name"], bad_rows="sum(bad_rows)")
 
 
 def validated_load(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Outcome:
@@ -70,17 +85,6 @@ def _commit_if_clean(tables: Tables, violations: DataFrame) -> Outcome:
     return Outcome(report, changes)
 
 
-def _lending_rule_offenders(tables: Tables, policy: Policy) -> dict[tuple[str, str], DataFrame]:
-    """The rows that the desk would have refused, had they been entered in order of their ids."""
-    active_holds = tables["holds"].where(IS_ACTIVE)
-    offenders = {("holds", "not_out"): not_matching(active_holds, open_loans(tables), COPY)}
-    for spec, cap in ((LOANS, loan_cap(policy)), (HOLDS, hold_cap(policy))):
-        rows = tables[spec.name]
-        flagged = with_full_flags(rows, stored=rows.limit(0), limits=[cap], order_by=spec.serial_id)
-        offenders[spec.name, "cap"] = flagged.where(cap.name)
-    return offenders
-
-
 def run_validated_load(
     spark: SparkSession,
     data_dir: str,

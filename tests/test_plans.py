@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from lendframe import open_store
 from lendframe.jobs import find_jobs
+from lendframe.plans.loading.validated import count_violations
 
 JOBS = find_jobs()
 # Jobs that are one lazy query, so that their whole plan can be seen without running it.
@@ -54,3 +56,12 @@ def test_the_loan_cap_reads_only_open_loans_and_trims_each_member_before_the_shu
     plan = plan_of("loan_quota")
     assert re.search(r"loans\.parquet\]\nPushedFilters: \[.*IsNull\(return_date\)", plan)
     assert "row_number(), 10, Partial" in plan
+
+
+def test_validation_reads_the_loans_three_times_besides_the_open_ones(spark, sample_dir, capsys):
+    count_violations(open_store(spark, sample_dir)).explain("formatted")
+    assert capsys.readouterr().out.count("loans.parquet]") == 3
+
+
+def test_each_foreign_key_shuffles_each_side_once(plan_of):
+    assert len(re.findall(r"\) Exchange", plan_of("check_foreign_key"))) == 2 * 7
