@@ -1,12 +1,14 @@
 """Copies of the loans for other uses: one wide table, and an archive by year."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.operators.joins import natural_join, summarize
 from lendframe.plans.shared import editions, owned_copies
 from lendframe.schema import IS_OPEN
-from lendframe.sources.store import open_store, output_store
-from lendframe.sources.writes import Write
+from lendframe.sources.files import write_parquet
+from lendframe.sources.store import Store, open_store, output_store
 from lendframe.spec import Tables
 
 
@@ -33,13 +35,18 @@ def archive_totals(archive: DataFrame) -> DataFrame:
     )
 
 
+def _export(store: Store, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Replace a plain Parquet folder that any tool can read, and read it back."""
+    folder = store.export(name, partial(write_parquet, rows, partition_by=partition_by))
+    return store.spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_loan_detail_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one wide table of loans with their book and borrower."""
+    """Export one wide table of loans with their book and borrower."""
     tables = open_store(spark, data_dir)
-    published = output_store(tables, output_dir).publish({"loan_details": loan_details(tables)})
-    return published["loan_details"]
+    return _export(output_store(tables, output_dir), "loan_details", loan_details(tables))
 
 
 def run_loan_archive_by_year(
@@ -47,6 +54,6 @@ def run_loan_archive_by_year(
 ) -> DataFrame:
     """Archive the loans in one folder per year, and total what was written."""
     tables = open_store(spark, data_dir)
-    by_year = Write(tables["loans"].selectExpr("*", "year(loan_date) AS loan_year"), "loan_year")
-    published = output_store(tables, output_dir).publish({"loan_archive": by_year})
-    return archive_totals(published["loan_archive"])
+    dated = tables["loans"].selectExpr("*", "year(loan_date) AS loan_year")
+    store = output_store(tables, output_dir)
+    return archive_totals(_export(store, "loan_archive", dated, "loan_year"))

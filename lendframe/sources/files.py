@@ -24,6 +24,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path fits the glob pattern."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def subfolders(self, folder: str) -> list[str]:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
@@ -36,7 +43,11 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises FileExistsError if it is there."""
+        """Make a new file appear whole or not at all. Raises FileExistsError if it is there.
+
+        Of two writers at the same instant, one is sure to fail only where renaming never
+        overwrites, as on HDFS.
+        """
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
@@ -47,6 +58,11 @@ class Files:
             self._system.delete(draft, False)
             raise FileExistsError(path)
 
+    def move(self, folder: str, to: str) -> None:
+        self._system.mkdirs(self._path(to).getParent())
+        if self.exists(to) or not self._system.rename(self._path(folder), self._path(to)):
+            raise OSError(f"cannot move {folder} to {to}")
+
     def remove(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
 

@@ -8,18 +8,22 @@ removed::
     <root>/loans.parquet                  a plain table, used until a version holds "loans"
     <root>/loans/commit=v2-5f1c0e/...     rows written for version 2
     <root>/_versions/00000002.json        the folders of every table, and the writer's marks
+    <root>/loan_details/                  an export: a plain folder for other tools
+    <root>/_exports/                      the exports that it replaced
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendframe.schema import FEEDS, RECORDS
@@ -32,16 +36,26 @@ from lendframe.spec import Tables
 
 logger = logging.getLogger(__name__)
 
+# The mark that holds the highest serial ids given out so far.
+ISSUED_IDS = "issued_ids"
+
 _DECLARED = {**RECORDS, **FEEDS}
 # The hidden partition column that keeps a table's replaceable rows apart from its history.
 _LIVE = "live"
+# An append to a table or partition that has this many folders merges the newest into its own.
+_CROWDED = 8
 
 
 class Store:
     """One version of the tables under ``root``. ``store[name]`` reads a table."""
 
     def __init__(
-        self, spark: SparkSession, root: str, version: int | None = None, log: str = "_versions"
+        self,
+        spark: SparkSession,
+        root: str,
+        version: int | None = None,
+        log: str = "_versions",
+        base: Store | None = None,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -49,7 +63,7 @@ class Store:
         self._files = Files(spark, self.root)
         self._frames: dict[str, DataFrame] = {}
         self.version = self._latest_version() if version is None else version
-        content = {"tables": {}, "marks": {}}
+        content = {"tables": base._tables if base else {}, "marks": base.marks if base else {}}
         if self.version:
             content = json.loads(self._files.read_text(self._version_file(self.version)))
         self._tables: dict[str, dict[str, Any]] = content["tables"]
@@ -86,14 +100,34 @@ class Store:
     def draft(self, name: str) -> Store:
         """A private series of versions, for a long job to save its stages and resume from them.
 
-        It starts empty, belongs to this version alone, and is invisible until adopted.
+        It starts as this version, belongs to it alone, and is invisible until adopted.
         """
-        return Store(self.spark, self.root, log=f"_drafts/{self.version:08d}-{name}")
+        return Store(self.spark, self.root, log=f"_drafts/{self.version:08d}-{name}", base=self)
 
     def adopt(self, draft: Store, marks: Mapping[str, Any] | None = None) -> Store:
         """Publish all the tables of a draft as the next version, without writing them again."""
         return self._commit(draft._tables, marks)
 
+    def part(self, name: str, select: Callable[[DataFrame], DataFrame]) -> Write:
+        """A rewrite, with all their rows, of the folders in which ``select`` keeps some row."""
+        folder = F.regexp_extract(F.input_file_name(), "^.*/(commit=.*)/", 1)
+        selected = select(self[name].withColumn("_folder", folder))
+        folders = selected.selectExpr("collect_set(_folder)").first()[0]
+        rows = self._read_folders(name, folders)
+        return self._like_stored(name, rows, keep_stored=True, dropping=folders)
+
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Make ``<root>/<name>`` a plain folder with only what ``write`` puts in a new one.
+
+        The new folder is moved into place once it is complete. The one before it is kept.
+        """
+        current, aside = f"{self.root}/{name}", f"{self.root}/_exports/{name}-{uuid4().hex[:12]}"
+        write(f"{aside}-draft")
+        if self._files.exists(current):
+            self._files.move(current, aside)
+        self._files.move(f"{aside}-draft", current)
+        return current
+
     def compact(self, *names: str) -> Store:
         """Rewrite tables that many appends have spread over many small folders."""
         return self.publish({name: self._like_stored(name, self[name]) for name in names})
@@ -105,18 +139,23 @@ class Store:
             used = {folder.split("/")[0] for folder in table["folders"]}
             commits = self._files.subfolders(f"{self.root}/{name}")
             unused += [f"{self.root}/{name}/{commit}" for commit in commits if commit not in used]
+        if self._files.exists(exports := f"{self.root}/_exports"):
+            unused += [f"{exports}/{folder}" for folder in self._files.subfolders(exports)]
         return unused
 
     def _read(self, name: str) -> DataFrame:
         """Read with the schema that was published or is declared, never an inferred one."""
         if name in self:
-            schema = StructType.fromJson(self._tables[name]["schema"])
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            return reader.parquet(*self.folders(name)).selectExpr(*schema.names)
+            return self._read_folders(name, self._tables[name]["folders"])
         if name in _DECLARED:
             return read_table(self.spark, self.root, _DECLARED[name])
         raise KeyError(f"{self.root} has no table {name}")
 
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema, base = StructType.fromJson(self._tables[name]["schema"]), f"{self.root}/{name}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
+
     def _commit(
         self, tables: Mapping[str, Any], marks: Mapping[str, Any] | None, reset: bool = False
     ) -> Store:
@@ -132,27 +171,44 @@ class Store:
     def _write(self, name: str, change: Change, commit: str) -> dict[str, Any]:
         """Write one table's new files, and return its entry for the version file."""
         write = self._as_write(name, change)
-        rows, partition_by = write.rows, write.partition_by
+        rows, kept = write.rows, []
+        partition_by = _LIVE if write.split_by else write.partition_by
+        if write.keep_stored and name in self:
+            replaced = (*write.dropping, *(f"/{partition_by}={value}" for value in write.replacing))
+            kept = [path for path in self._tables[name]["folders"] if not path.endswith(replaced)]
+            if merging := self._worth_merging(name, kept):
+                rows = rows.unionByName(self._read_folders(name, merging))
+                kept = [path for path in kept if path not in merging]
         if write.split_by:
             rows = rows.selectExpr("*", f"({write.split_by}) IS TRUE AS {_LIVE}")
-            partition_by = _LIVE
         target = f"{self.root}/{name}/{commit}"
         write_parquet(rows, target, partition_by)
 
         folders = [commit]
         if partition_by:
             folders = [f"{commit}/{partition}" for partition in self._files.subfolders(target)]
-        if write.keep_stored and name in self:
-            replaced = tuple(f"/{partition_by}={value}" for value in write.replacing)
-            kept = [path for path in self._tables[name]["folders"] if not path.endswith(replaced)]
-            folders = kept + folders
         return {
-            "folders": folders,
+            "folders": kept + folders,
             "partition_by": write.partition_by,
             "split_by": write.split_by,
             "schema": write.rows.schema.jsonValue(),
         }
 
+    def _worth_merging(self, name: str, folders: Sequence[str]) -> list[str]:
+        """In each crowded partition, the folders from the first that its successors outweigh.
+
+        Sizes then at least halve from the oldest on, so a partition has logarithmically many
+        folders, and a row is rewritten logarithmically often.
+        """
+        partitions, merging = defaultdict(list), []
+        for folder in folders:
+            partitions[folder.partition("/")[2]].append(folder)
+        for crowded in (each for each in partitions.values() if len(each) >= _CROWDED):
+            sizes = [self._files.size(f"{self.root}/{name}/{folder}") for folder in crowded]
+            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            merging += crowded[next(outweighed, len(crowded)) :]
+        return merging
+
     def _as_write(self, name: str, change: Change) -> Write:
         """The least that must be written: only the added rows if the rest are here already."""
         if isinstance(change, Write):

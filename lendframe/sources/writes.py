@@ -14,7 +14,7 @@ class Write:
 
     There is a folder for each value of the column ``partition_by``, or else for each side of
     the condition ``split_by``. With ``keep_stored`` the table's earlier rows stay, except in the
-    partitions whose values are listed in ``replacing``.
+    partitions whose values are listed in ``replacing`` and in the folders listed in ``dropping``.
     """
 
     rows: DataFrame
@@ -22,6 +22,12 @@ class Write:
     split_by: str | None = None
     keep_stored: bool = False
     replacing: Collection[object] = ()
+    dropping: Collection[str] = ()
+
+
+def added(rows: DataFrame) -> Write:
+    """Rows to add to a table that only grows."""
+    return Write(rows, keep_stored=True)
 
 
 @dataclass(frozen=True)

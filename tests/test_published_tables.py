@@ -2,7 +2,6 @@
 
 from collections import Counter
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from lendframe.jobs import find_jobs
 from lendframe.plans.checks.constraints import broken_foreign_keys
 from lendframe.plans.inserts.bulk import run_literal_load
 from lendframe.plans.inserts.catalogue import book_upsert
-from lendframe.plans.loading.exports import run_loan_archive_by_year
+from lendframe.plans.loading.exports import run_loan_archive_by_year, run_loan_detail_export
 from lendframe.plans.loading.validated import count_violations, run_seed_load, run_validated_load
 from lendframe.plans.reports.incremental import count_loans_through, run_incremental_genre_counts
 from lendframe.plans.updates.loans import renew_overdue
@@ -210,15 +209,25 @@ def test_literal_rows_become_typed_tables(spark, library, tmp_path):
     assert by_key(store["quarantined_inserts"], "row_id", "parse_fault") == {1: "bad_value"}
 
 
-def test_an_archive_drops_the_years_that_are_gone(spark, library, tmp_path):
+def test_a_plain_read_of_the_archive_has_no_year_that_is_gone(spark, library, tmp_path):
     current = [loan(2), loan(3, loan_date=None, amount_due=None)]
-    for loans in ([loan(1, loan_date=day(-900))], current):
+    for loans in ([loan(1, loan_date=day(-900)), *current], current):
         run_loan_archive_by_year(spark, library(loans=loans).root, str(tmp_path))
 
-    store = open_store(spark, str(tmp_path))
-    folders = {Path(folder).name for folder in store.folders("loan_archive")}
+    archive = tmp_path / "loan_archive"
+    folders = {path.name for path in archive.iterdir() if path.is_dir()}
     assert folders == {"loan_year=2021", "loan_year=__HIVE_DEFAULT_PARTITION__"}
-    assert bag(store["loan_archive"].drop("loan_year")) == bag_of("loans", current)
+    assert bag(spark.read.parquet(str(archive)).drop("loan_year")) == bag_of("loans", current)
+
+
+def test_a_plain_read_of_a_repeated_export_has_each_loan_once(spark, library, tmp_path):
+    tables = library(members=[member(1)], books=[book(1)], copies=[copy(1, 1)], loans=[loan(7)])
+    for _ in range(2):
+        run_loan_detail_export(spark, tables.root, str(tmp_path))
+
+    exported = spark.read.parquet(str(tmp_path / "loan_details"))
+    assert exported.select("loan_id", "title", "city").collect() == [(7, "Book 1", "Northby")]
+    assert len(open_store(spark, str(tmp_path)).unused_folders()) == 1
 
 
 def test_increments_resume_and_count_no_loan_twice(spark, library, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from lendframe import open_store
 from lendframe.sources.scratch import materialize, scratch_scope, shared_folder
 from lendframe.sources.store import output_store
-from lendframe.sources.writes import Append, Replace, Write
+from lendframe.sources.writes import Append, Replace, Write, added
 from tests.support.tables import bag, copy, frame
 
 
@@ -83,6 +83,15 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert set(compacted.unused_folders()) == {str(Path(f).parent) for f in store.folders("t")}
 
 
+def test_many_small_appends_leave_few_folders_and_the_large_one_alone(spark, store):
+    store = store.publish({"t": spark.range(0, 100_000, 1, 1)})
+    large = store.folders("t")[0]
+    for number in range(1, 25):
+        store = store.publish({"t": added(spark.range(-number, 1 - number, 1, 1))})
+        assert len(store.folders("t")) <= 8 and large in store.folders("t")
+    assert store["t"].count() == store["t"].distinct().count() == 100_024
+
+
 def test_appending_in_place_keeps_the_input_and_writes_only_new_rows(spark, library):
     source = library(copies=[copy(1, 1)])
     original = Path(source.root, "copies.parquet").read_bytes()
