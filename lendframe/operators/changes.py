@@ -1,6 +1,7 @@
 """Inserts and updates as functions from the old table to the new one."""
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from lendframe.operators.ordered import number_rows
 from lendframe.spec import TableSpec
 
+# By serial id column, the highest id ever given out, which its table may no longer hold.
+IssuedIds = Mapping[str, int]
+NONE_ISSUED: IssuedIds = MappingProxyType({})
+
 
 def conform(
     batch: DataFrame, spec: TableSpec, defaults: Mapping[str, str] | None = None
@@ -51,9 +56,11 @@ def cut_to_length(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows
 
 
-def last_id(stored: DataFrame, id_column: str) -> int:
-    """The largest id in a table, 0 if it is empty."""
-    return stored.selectExpr(f"coalesce(max({id_column}), 0)").first()[0]
+def last_id(stored: DataFrame, id_column: str, issued: IssuedIds = NONE_ISSUED) -> int:
+    """The largest id that a table holds or has ``issued``, 0 if there is none."""
+    if id_column in issued:
+        stored = stored.where(f"{id_column} > {issued[id_column]}")
+    return stored.selectExpr(f"coalesce(max({id_column}), {issued.get(id_column, 0)})").first()[0]
 
 
 def assign_ids(

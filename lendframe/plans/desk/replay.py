@@ -10,10 +10,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import first_reason, not_among
 from lendframe.operators.admission import admit_in_order, with_refusals
-from lendframe.operators.changes import assign_ids, last_id
+from lendframe.operators.changes import NONE_ISSUED, IssuedIds, assign_ids, last_id
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.joins import lookup, union_all, with_match_flag
 from lendframe.plans.desk.checkouts import SOUND_CHECKOUT
@@ -58,8 +59,18 @@ class Replay:
         }
 
 
-def replay(tables: Tables, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Replay:
+def replay(
+    tables: Tables,
+    requests: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    issued: IssuedIds = NONE_ISSUED,
+) -> Replay:
     """Apply desk requests in ``request_id`` order to the stored loans and holds."""
+
+    def numbered(spec: TableSpec, vetted: DataFrame) -> DataFrame:
+        after = last_id(tables[spec.name], spec.serial_id, issued)
+        return assign_ids(vetted, spec.serial_id, "request_id", after, where=ACCEPTED)
+
     spark = requests.sparkSession
     checkouts, returns = concurrently(
         spark, lambda kind: materialize(of_kind(requests, kind, policy)), ["checkout", "return"]
@@ -72,10 +83,11 @@ def replay(tables: Tables, requests: DataFrame, policy: Policy = DEFAULT_POLICY)
     )
 
     refusals = _admit(checkouts, union_all([holds, returns]), were_open, tables, policy)
+    holds = with_refusals(holds, refusals.select(*_IS_OUT))
     checkouts, holds = side_by_side(
         spark,
-        lambda: _vet_checkouts(with_refusals(checkouts, refusals), tables),
-        lambda: _vet_holds(with_refusals(holds, refusals.select(*_IS_OUT)), tables, policy),
+        lambda: numbered(LOANS, _vet_checkouts(with_refusals(checkouts, refusals))),
+        lambda: numbered(HOLDS, vet_holds_in_order(holds, tables["holds"], policy)),
     )
     new_loans = checkouts.where(ACCEPTED).withColumnRenamed("request_id", "checkout_id")
     touched = union_all([were_open, new_loans])
@@ -92,10 +104,13 @@ def replay(tables: Tables, requests: DataFrame, policy: Policy = DEFAULT_POLICY)
 
 
 def apply_requests(
-    tables: Tables, requests: DataFrame, policy: Policy = DEFAULT_POLICY
+    tables: Tables,
+    requests: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    issued: IssuedIds = NONE_ISSUED,
 ) -> Outcome:
     """Every request's outcome, with the final loans and holds and the refused requests."""
-    result = replay(tables, requests, policy)
+    result = replay(tables, requests, policy, issued)
     return Outcome(result.outcomes, {**result.changes(tables), "refused_requests": result.refused})
 
 
@@ -117,11 +132,13 @@ def _admit(
     """The limits that each request finds full.
 
     Holds and returns join the batch with nothing but their copy. So they are tested against that
-    limit alone, and are never eligible to take a place.
+    limit alone, and are never eligible to take a place. Of the loan history, only the days of the
+    checkouts are read.
     """
+    first_day, last_day = checkouts.selectExpr("min(loan_date)", "max(loan_date)").first()
     limits = {
         replace(loan_cap(policy), until="closed_by"): were_open,
-        REPEATED_LOAN: tables["loans"],
+        REPEATED_LOAN: tables["loans"].where(F.col("loan_date").between(first_day, last_day)),
         replace(COPY_OUT, until="closed_by"): were_open,
     }
     contenders = checkouts.selectExpr("*", f"{SOUND_CHECKOUT} AS is_sound")
@@ -129,14 +146,10 @@ def _admit(
     return materialize(admit_in_order(batch, limits, "request_id", eligible="is_sound"))
 
 
-def _vet_checkouts(flagged: DataFrame, tables: Tables) -> DataFrame:
+def _vet_checkouts(flagged: DataFrame) -> DataFrame:
     vetted = flagged.withColumn("reject_reason", first_reason(CHECKOUT_FAULTS))
     needed = ["request_id", *LOANS.supplied_columns, "closed_by", "closed_on", "reject_reason"]
-    return _with_next_ids(vetted.selectExpr(*needed), tables, LOANS)
-
-
-def _vet_holds(flagged: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
-    return _with_next_ids(vet_holds_in_order(flagged, tables["holds"], policy), tables, HOLDS)
+    return vetted.selectExpr(*needed)
 
 
 def _vet_returns(flagged: DataFrame, loans: DataFrame) -> DataFrame:
@@ -158,11 +171,6 @@ def _outcomes(requests: DataFrame, vetted: Mapping[str, DataFrame]) -> DataFrame
     return union_all([*known, ignored])
 
 
-def _with_next_ids(vetted: DataFrame, tables: Tables, spec: TableSpec) -> DataFrame:
-    after = last_id(tables[spec.name], spec.serial_id)
-    return assign_ids(vetted, spec.serial_id, "request_id", after, where=ACCEPTED)
-
-
 def run_desk_replay(
     spark: SparkSession,
     data_dir: str,

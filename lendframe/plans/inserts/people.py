@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import any_null, any_of, first_reason
-from lendframe.operators.changes import assign_ids, cut_to_length, last_id
+from lendframe.operators.changes import NONE_ISSUED, IssuedIds, assign_ids, cut_to_length, last_id
 from lendframe.operators.constraints import value_faults
 from lendframe.operators.joins import with_match_flag
 from lendframe.plans.inserts.parsing import inserts_into
@@ -15,7 +15,7 @@ from lendframe.sources.writes import Append
 from lendframe.spec import Tables, TableSpec
 
 
-def insert_statements(tables: Tables, spec: TableSpec) -> Outcome:
+def insert_statements(tables: Tables, spec: TableSpec, issued: IssuedIds = NONE_ISSUED) -> Outcome:
     """Insert literal rows into a table that has a serial id and no parents.
 
     One faulty row rejects its whole statement. Accepted rows get the next ids, without gaps.
@@ -33,7 +33,7 @@ def insert_statements(tables: Tables, spec: TableSpec) -> Outcome:
     )
 
     stored = tables[spec.name]
-    after = last_id(stored, spec.serial_id)
+    after = last_id(stored, spec.serial_id, issued)
     numbered = assign_ids(cut_to_length(vetted, spec), spec.serial_id, "row_id", after, ACCEPTED)
     report = numbered.selectExpr(
         "row_id", "reject_reason", *(f"IF({ACCEPTED}, {c}, NULL) AS {c}" for c in spec.columns)

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import HOLD_STATUSES, HOLDS, LOANS
+from lendframe.spec import TableSpec
 from tests.support.tables import read_rows
 
 
@@ -46,6 +47,13 @@ class Desk:
             if not kinds or row["kind"] in kinds
         }
 
+    def insert_anyway(self, spec: TableSpec, row: dict) -> str | None:
+        """Store a loan or a hold, and give the reason for which it should have been refused."""
+        reason = (self._check_out if spec is LOANS else self._place_hold)(dict(row))
+        if reason:
+            self._store(spec, dict(row))
+        return reason
+
     def _filled(self, request):
         today = request["sent_at"].date()
         defaults = {
