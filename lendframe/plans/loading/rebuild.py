@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendframe.operators.joins import union_all
 from lendframe.plans.loading.quarantine import quarantine_load
 from lendframe.plans.reports import standard
+from lendframe.plans.updates.nightly import PROGRESS
 from lendframe.schema import RECORDS
-from lendframe.sources.store import open_store, output_store
+from lendframe.sources.store import ISSUED_IDS, open_store, output_store
 from lendframe.spec import Tables
 
 # Each report, with the column whose sum serves as its control total.
@@ -39,6 +40,13 @@ def control_totals(outputs: Tables) -> DataFrame:
 def run_rebuild_and_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace all that the store holds with freshly loaded tables and the four reports."""
+    """Replace all that the store holds with freshly loaded tables and the four reports.
+
+    Records that are rebuilt in place still include the feeds applied to them, so the store goes on
+    remembering those, and the ids that it has given out.
+    """
     tables = open_store(spark, data_dir)
-    return control_totals(output_store(tables, output_dir).publish(rebuild(tables), reset=True))
+    store = output_store(tables, output_dir)
+    lasting = (PROGRESS, ISSUED_IDS) if store is tables else ()
+    marks = {name: mark for name, mark in tables.marks.items() if name in lasting}
+    return control_totals(store.publish(rebuild(tables), marks, reset=True))

@@ -13,7 +13,7 @@ from lendframe.sources.store import Overlay, open_store
 from lendframe.spec import Tables, parent_names
 
 # How the reports point to a row of each table: by ``row_id``, by its copy, or by both.
-_ROW_LABELS = {
+ROW_LABELS = {
     "members": ["member_id AS row_id"],
     "authors": ["author_id AS row_id"],
     "books": ["isbn"],
@@ -24,14 +24,14 @@ _ROW_LABELS = {
 }
 
 
-def delete_rows(tables: Tables, key_changes: DataFrame) -> Outcome:
-    """Carry out the deletions, and report each distinct row that goes."""
-    named = {table: _requests(key_changes, "delete", table) for table in parent_names(RECORDS)}
+def delete_rows(tables: Tables, key_changes: DataFrame, targets: Sequence[str] = ()) -> Outcome:
+    """Carry out the deletions from the target tables, or all, and report each row that goes."""
+    targets = targets or parent_names(RECORDS)
+    named = {table: _requests(key_changes, "delete", table) for table in targets}
     marked = mark_deleted(tables, RECORDS, named)
     gone = {name: rows.where("deleted") for name, rows in marked.items()}
     kept = {name: rows.where("NOT deleted").drop("deleted") for name, rows in marked.items()}
-    report = _list_rows(gone, _ROW_LABELS).select("table_name", "row_id", "isbn", "copy_no")
-    return Outcome(report, kept)
+    return Outcome(_list_rows(gone, ROW_LABELS), kept)
 
 
 def change_keys(
@@ -83,7 +83,7 @@ def change_copy_keys(tables: Tables, key_changes: DataFrame) -> Outcome:
         "isbn AS new_isbn",
         "copy_no AS new_copy_no",
     ]
-    labels = {**_ROW_LABELS, "copies": ["bigint(NULL) AS row_id"]}
+    labels = {**ROW_LABELS, "copies": ["bigint(NULL) AS row_id"]}
     return Outcome(_list_rows(changed, labels, keys), outcome.changes)
 
 
@@ -123,7 +123,8 @@ def run_cascade_delete(
 ) -> DataFrame:
     """Delete members, authors, books and copies with every row that depends on them."""
     tables = open_store(spark, data_dir)
-    return delete_rows(tables, tables["key_changes"]).publish(tables, output_dir)
+    report = delete_rows(tables, tables["key_changes"]).publish(tables, output_dir)
+    return report.select("table_name", "row_id", "isbn", "copy_no")
 
 
 def run_isbn_rekey_cascade(

@@ -4,160 +4,199 @@ The order is new parents, new loans and holds, desk requests, edits, deletions,
 changes come last because every other feed still speaks of rows by their old keys. Each stage
 publishes to a draft of the store, from which a restarted run carries on. Readers of the store see
 nothing until all seven tables appear in one new version.
+
+A night costs what it changes. Stages with nothing pending are skipped, inserts are appended, the
+desk rewrites only the open loans, and the last stage only the folders that hold a row it names.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendframe.functions.conditions import not_among
-from lendframe.operators.changes import conform
-from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.changes import IssuedIds, last_id
+from lendframe.operators.joins import matching, summarize, union_all
 from lendframe.plans.desk.replay import apply_requests
 from lendframe.plans.inserts.catalogue import catalogue_accession
-from lendframe.plans.inserts.parsing import inserts_into, with_parse_fault
 from lendframe.plans.inserts.people import insert_statements
+from lendframe.plans.inserts.statements import insert_loans_and_holds
 from lendframe.plans.outcome import Outcome
 from lendframe.plans.updates.keys import change_keys, delete_rows
 from lendframe.plans.updates.loans import merge_edits
 from lendframe.policy import DEFAULT_POLICY, Policy
-from lendframe.schema import AUTHORS, DESK_REQUESTS, HOLDS, LOANS, MEMBERS, RECORDS
-from lendframe.session import side_by_side
+from lendframe.schema import AUTHORS, IS_OPEN, MEMBERS, RECORDS
+from lendframe.session import concurrently
 from lendframe.sources.scratch import scratch_scope
-from lendframe.sources.store import Overlay, Store, open_store, output_store
+from lendframe.sources.store import ISSUED_IDS, Overlay, Store, open_store, output_store
+from lendframe.sources.writes import Write, added
 from lendframe.spec import Tables
 
-Step = Callable[[Tables, Policy], Outcome]
-
 SUMMARY = "nightly_summary"
 PROGRESS = "nightly_applied_through"
-# Each feed's column that gives the order of arrival.
-_FEED_IDS = {
-    "literal_rows": "row_id",
-    "desk_requests": "request_id",
-    "loan_edits": "edit_id",
-    "key_changes": "change_id",
+# Each feed's column that gives the order of arrival, and the table that a row of it is about.
+_FEEDS = {
+    "literal_rows": ("row_id", "target_table"),
+    "desk_requests": ("request_id", "'loans'"),
+    "loan_edits": ("edit_id", "'loans'"),
+    "key_changes": ("change_id", "target_table"),
 }
 _VERDICT = "coalesce(reject_reason, 'accepted')"
 
 
-def insert_parents(tables: Tables, policy: Policy) -> Outcome:
-    """New members, authors, books, copies and author links."""
+@dataclass(frozen=True)
+class Night:
+    """What a stage works on. ``pending`` has, per feed with new rows, the tables they are about."""
+
+    tables: Tables
+    draft: Store
+    pending: Mapping[str, set[str]]
+    policy: Policy
+
+    @property
+    def issued(self) -> IssuedIds:
+        return self.draft.marks.get(ISSUED_IDS, {})
 
-    def catalogue() -> list[Outcome]:
-        authors = insert_statements(tables, AUTHORS)
-        with_new_authors = Overlay({"authors": authors.changes["authors"].rows}, tables)
-        return [authors, catalogue_accession(with_new_authors)]
+    def inserts_into(self, *names: str) -> bool:
+        return not self.pending.get("literal_rows", set()).isdisjoint(names)
 
-    spark = tables["members"].sparkSession
-    members, (authors, books) = side_by_side(
-        spark, lambda: insert_statements(tables, MEMBERS), catalogue
+
+def take_over(night: Night) -> list[Outcome]:
+    """Bring in the record tables that the store lacks, with the open loans in their own folder."""
+    changes = {
+        name: Write(night.tables[name], split_by=IS_OPEN if name == "loans" else None)
+        for name in RECORDS
+        if name not in night.draft
+    }
+    strays = night.tables["literal_rows"].where(not_among("target_table", RECORDS))
+    tally = _tally(strays, "'insert'", "target_table", "'malformed'")
+    return [Outcome(tally, {**changes, "unreadable_rows": strays})]
+
+
+def insert_parents(night: Night) -> list[Outcome]:
+    """New members, authors, books, copies and author links."""
+    people = [spec for spec in (MEMBERS, AUTHORS) if night.inserts_into(spec.name)]
+    inserted = concurrently(
+        night.draft.spark, lambda spec: insert_statements(night.tables, spec, night.issued), people
     )
-    tallies = [
-        _tally(members.report, "'insert'", "'members'", _VERDICT),
-        _tally(authors.report, "'insert'", "'authors'", _VERDICT),
-        _tally(books.report, "'insert'", "target_table", _VERDICT),
-    ]
-    return Outcome(union_all(tallies), {**members.changes, **authors.changes, **books.changes})
-
-
-def serve_desk(tables: Tables, policy: Policy) -> Outcome:
-    """Inserted loans and holds, and then the desk requests, all under the lending rules."""
-    literal_rows, desk_requests = tables["literal_rows"], tables["desk_requests"]
-    first_request = desk_requests.selectExpr("coalesce(min(request_id), 0)").first()[0]
-    last_row = literal_rows.selectExpr("coalesce(max(row_id), 0)").first()[0]
-    inserts = [
-        inserts_into(spec, literal_rows, policy)
-        .where("parse_fault IS NULL")
-        .selectExpr(
-            f"row_id + {first_request - last_row - 1} AS request_id",
-            f"DATE '{policy.today}' AS sent_at",
-            f"'{kind}' AS kind",
-            *spec.supplied_columns,
-        )
-        for spec, kind in ((LOANS, "checkout"), (HOLDS, "hold"))
-    ]
-    requests = union_all([*(conform(rows, DESK_REQUESTS) for rows in inserts), desk_requests])
-    served = apply_requests(tables, requests, policy)
-
-    parents = [name for name in RECORDS if name not in ("loans", "holds")]
-    remaining = with_parse_fault(literal_rows.where(not_among("target_table", parents)))
-    unreadable = remaining.where("parse_fault IS NOT NULL")
-    action = f"IF(request_id < {first_request}, 'insert', kind)"
-    tallies = [
-        _tally(served.report, action, "IF(kind = 'hold', 'holds', 'loans')", "outcome"),
-        _tally(unreadable, "'insert'", "target_table", "parse_fault"),
-    ]
-    return Outcome(union_all(tallies), {**served.changes, "unreadable_rows": unreadable})
-
-
-def edit_loans(tables: Tables, policy: Policy) -> Outcome:
-    """Renewals, returns and payments."""
-    merged = merge_edits(tables["loans"], tables["loan_edits"], policy)
-    tallies = [
-        _tally(merged.report, "'edit'", "'loans'", "'accepted'", weight="accepted_edits"),
-        _tally(merged.changes["rejected_edits"], "'edit'", "'loans'", "reject_reason"),
-    ]
-    return Outcome(union_all(tallies), merged.changes)
-
-
-def delete_parents(tables: Tables, policy: Policy) -> Outcome:
-    """Deletions, with all that depends on the deleted rows."""
-    deleted = delete_rows(tables, tables["key_changes"])
-    return Outcome(_tally(deleted.report, "'delete'", "table_name", "'deleted'"), deleted.changes)
-
-
-def rekey_parents(tables: Tables, policy: Policy) -> Outcome:
-    """Key changes. Copies go before books, since their changes name the old isbns."""
-    targets = ["copies", "books", "members", "authors"]
-    _, rekeyed = change_keys(tables, tables["key_changes"], targets)
-    tally = _tally(rekeyed.report, "'rekey'", "target_table", "coalesce(refusal, 'accepted')")
-    return Outcome(tally, rekeyed.changes)
+    grown = {spec.name: done.changes[spec.name].rows for spec, done in zip(people, inserted)}
+    outcomes = [_inserted(done, f"'{spec.name}'") for spec, done in zip(people, inserted)]
+    if night.inserts_into("books", "copies", "book_authors"):
+        outcomes.append(_inserted(catalogue_accession(Overlay(grown, night.tables))))
+    return outcomes
+
+
+def insert_lendings(night: Night) -> list[Outcome]:
+    """New loans and holds, statement by statement."""
+    if not night.inserts_into("loans", "holds"):
+        return []
+    return [_inserted(insert_loans_and_holds(night.tables, night.policy, night.issued))]
+
+
+def serve_desk(night: Night) -> list[Outcome]:
+    """Checkouts, holds and returns."""
+    if "desk_requests" not in night.pending:
+        return []
+    served = apply_requests(night.tables, night.tables["desk_requests"], night.policy, night.issued)
+    tally = _tally(served.report, "kind", "IF(kind = 'hold', 'holds', 'loans')", "outcome")
+    return [Outcome(tally, served.changes)]
 
 
-# The steps of a stage are chained, and their tables written once.
-STAGES: Sequence[Sequence[Step]] = (
-    [insert_parents],
-    [serve_desk],
-    [edit_loans, delete_parents, rekey_parents],
-)
+def revise_rows(night: Night) -> list[Outcome]:
+    """Loan edits, deletions and key changes, chained so that each table is written once."""
+    edits, key_changes = night.tables["loan_edits"], night.tables["key_changes"]
+    # Copies go before books, since their changes name the old isbns.
+    targets = ["copies", "books", "members", "authors"]
+    targets = [name for name in targets if name in night.pending.get("key_changes", ())]
+    if not targets and "loan_edits" not in night.pending:
+        return []
+
+    def named(rows: DataFrame) -> DataFrame:
+        feeds = {"member_id": key_changes, "isbn": key_changes, "loan_id": edits}
+        return union_all(matching(rows, feeds[key], [key]) for key in feeds if key in rows.columns)
+
+    large = ["loans", "holds"]
+    parts = concurrently(night.draft.spark, lambda name: night.draft.part(name, named), large)
+    tables = Overlay({name: part.rows for name, part in zip(large, parts)}, night.tables)
+    changes, tallies = {}, []
+    if "loan_edits" in night.pending:
+        merged = merge_edits(tables["loans"], edits, night.policy)
+        changes |= merged.changes
+        tallies.append(_tally(merged.report, "'edit'", "'loans'", "'accepted'", "accepted_edits"))
+        tallies.append(_tally(changes["rejected_edits"], "'edit'", "'loans'", "reject_reason"))
+    if targets:
+        deleted = delete_rows(Overlay(changes, tables), key_changes, targets)
+        changes |= deleted.changes
+        _, rekeyed = change_keys(Overlay(changes, tables), key_changes, targets)
+        changes |= rekeyed.changes
+        verdict = "coalesce(refusal, 'accepted')"
+        tallies.append(_tally(deleted.report, "'delete'", "table_name", "'deleted'"))
+        tallies.append(_tally(rekeyed.report, "'rekey'", "target_table", verdict))
+    for name, part in zip(large, parts):
+        if name in changes:
+            changes[name] = replace(part, rows=changes[name])
+    return [Outcome(union_all(tallies), changes)]
+
+
+Stage = Callable[[Night], list[Outcome]]
+STAGES: Sequence[Stage] = (take_over, insert_parents, insert_lendings, serve_desk, revise_rows)
 
 
 def nightly_update(source: Tables, store: Store, policy: Policy = DEFAULT_POLICY) -> Store:
     """Apply the source's pending feed rows to the store's records, at first the source's own.
 
     The store remembers the last id it took from each feed, and only later rows are pending. So
-    feeds may simply keep growing, and a second run of the same night changes nothing.
+    feeds may simply keep growing, and a second run of the same night changes nothing. It also
+    remembers the highest serial ids, so the id of a deleted row is never given out again.
+    Rejected rows add to those of earlier nights.
     """
     applied = store.marks.get(PROGRESS, {})
-    pending = {name: source[name] for name in _FEED_IDS}
-    for name, last_id in applied.items():
-        pending[name] = pending[name].where(f"{_FEED_IDS[name]} > {last_id}")
-    reached = {**applied, **_last_ids(pending)}
-    if store.marks.get(PROGRESS) == reached:
+    feeds = {name: source[name] for name in _FEEDS}
+    for name, last_applied in applied.items():
+        feeds[name] = feeds[name].where(f"{_FEEDS[name][0]} > {last_applied}")
+    arrivals = _arrivals(feeds)
+    reached = {**applied, **{row.feed: row.last_id for row in arrivals}}
+    if store.marks.get(PROGRESS) == reached and SUMMARY in store:
         return store
 
-    start = Overlay(pending, Overlay(store, source))
-    night = sha256(repr((policy, sorted(reached.items()))).encode()).hexdigest()[:16]
-    draft = store.draft(f"nightly-{night}")
-    for steps in STAGES[draft.version :]:
+    pending = {row.feed: set(row.tables) for row in arrivals}
+    name = sha256(repr((policy, sorted(reached.items()))).encode()).hexdigest()[:16]
+    draft = store.draft(f"nightly-{name}")
+    for stage in STAGES[draft.version :]:
         with scratch_scope(store.spark):
-            draft = _run_stage(steps, draft, start, policy)
-    return store.adopt(draft, marks={PROGRESS: reached})
+            tables = Overlay(feeds, Overlay(draft, source))
+            draft = _run_stage(stage, Night(tables, draft, pending, policy))
+    return store.adopt(draft, marks={PROGRESS: reached, ISSUED_IDS: _issued_ids(draft)})
+
+
+def _run_stage(stage: Stage, night: Night) -> Store:
+    """Publish the changes of a stage, and the summary so far, as the draft's next version."""
+    draft, outcomes = night.draft, stage(night)
+    changes = {
+        name: change if name in RECORDS else added(change)
+        for outcome in outcomes
+        for name, change in outcome.changes.items()
+    }
+    if outcomes:
+        so_far = [draft[SUMMARY]] if draft.version else []
+        tallies = union_all([*so_far, *(outcome.report for outcome in outcomes)])
+        line = ["action", "table_name", "outcome"]
+        changes[SUMMARY] = summarize(tallies, line, row_count="sum(row_count)")
+    # The one stage that can remove a table's newest row first notes its id.
+    marks = {ISSUED_IDS: _issued_ids(draft)} if stage is revise_rows and outcomes else None
+    return draft.publish(changes, marks)
+
+
+def _issued_ids(draft: Store) -> IssuedIds:
+    serial = {spec.serial_id: draft[name] for name, spec in RECORDS.items() if spec.serial_id}
+    known = draft.marks.get(ISSUED_IDS, {})
+    last_ids = concurrently(draft.spark, lambda key: last_id(serial[key], key, known), serial)
+    return dict(zip(serial, last_ids))
 
 
-def _run_stage(steps: Sequence[Step], draft: Store, start: Tables, policy: Policy) -> Store:
-    """Publish the changes of some steps, and the summary so far, as the draft's next version."""
-    changes = {}
-    tallies = [draft[SUMMARY]] if SUMMARY in draft else []
-    for step in steps:
-        outcome = step(Overlay(changes, Overlay(draft, start)), policy)
-        changes = {**changes, **outcome.changes}
-        tallies.append(outcome.report)
-    line = ["action", "table_name", "outcome"]
-    summary = summarize(union_all(tallies), line, row_count="sum(row_count)")
-    return draft.publish({**changes, SUMMARY: summary})
+def _inserted(outcome: Outcome, table: str = "target_table") -> Outcome:
+    return Outcome(_tally(outcome.report, "'insert'", table, _VERDICT), outcome.changes)
 
 
 def _tally(rows: DataFrame, action: str, table: str, outcome: str, weight: str = "1L") -> DataFrame:
@@ -169,13 +208,14 @@ def _tally(rows: DataFrame, action: str, table: str, outcome: str, weight: str =
     )
 
 
-def _last_ids(feeds: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The highest id of each feed that has rows."""
-    ids = union_all(
-        rows.selectExpr(f"'{name}' AS feed", f"{_FEED_IDS[name]} AS id")
-        for name, rows in feeds.items()
+def _arrivals(feeds: Mapping[str, DataFrame]) -> list[Row]:
+    """For each ``feed`` that has rows, its ``last_id`` and the record ``tables`` they are about."""
+    rows = union_all(
+        feeds[name].selectExpr(f"'{name}' AS feed", f"{key} AS id", f"{table} AS about")
+        for name, (key, table) in _FEEDS.items()
     )
-    return dict(ids.groupBy("feed").max("id").collect())
+    tables = f"collect_set(about) FILTER (WHERE NOT {not_among('about', RECORDS)})"
+    return summarize(rows, ["feed"], last_id="max(id)", tables=tables).collect()
 
 
 def run_nightly_update(

@@ -4,11 +4,13 @@ from pathlib import Path
 import pytest
 
 from lendframe import open_store
+from lendframe.plans.loading.rebuild import run_rebuild_and_report
 from lendframe.plans.updates import nightly
 from lendframe.schema import RECORDS
 from tests.support.tables import (
     author,
     bag,
+    bag_of,
     book,
     copy,
     day,
@@ -64,19 +66,19 @@ def folder(library):
     ).root
 
 
-def crash(tables, policy):
+def crash(night):
     raise RuntimeError("made-up crash")
 
 
 def test_a_night_is_published_once_and_whole_despite_a_crash(spark, folder, monkeypatch):
     stages = nightly.STAGES
-    monkeypatch.setattr(nightly, "STAGES", (*stages[:2], [crash]))
+    monkeypatch.setattr(nightly, "STAGES", (*stages[:3], crash))
     with pytest.raises(RuntimeError, match="made-up crash"):
         nightly.run_nightly_update(spark, folder, output_dir=folder)
     assert open_store(spark, folder).version == 0
 
     # The finished stages must not run again.
-    monkeypatch.setattr(nightly, "STAGES", ([crash], [crash], *stages[2:]))
+    monkeypatch.setattr(nightly, "STAGES", (crash, crash, crash, *stages[3:]))
     summary = bag(nightly.run_nightly_update(spark, folder, output_dir=folder))
     assert bag(nightly.run_nightly_update(spark, folder, output_dir=folder)) == summary
 
@@ -113,3 +115,36 @@ def test_the_next_night_takes_only_what_has_arrived_since(spark, folder, tmp_pat
     assert summary.where("action <> 'publish'").collect() == [("checkout", "loans", "accepted", 1)]
     loans = open_store(spark, str(tmp_path))["loans"]
     assert bag(loans.select("loan_id", "member_id")) == bag([(1, 1), (2, 30), (3, 30)])
+
+
+def night(spark, folder, **feeds):
+    """Replace some feeds, update the folder in place, and open the result."""
+    for name, rows in feeds.items():
+        write_rows(Path(folder, f"{name}.parquet"), name, rows)
+    nightly.run_nightly_update(spark, folder, output_dir=folder)
+    return open_store(spark, folder)
+
+
+def test_no_row_comes_twice_and_no_id_is_reused_even_after_a_rebuild(spark, library):
+    folder, (bo, *_) = library(members=[member(1)]).root, INSERTS
+    leaving = {"change_id": 1, "kind": "delete", "target_table": "members", "member_id": 3}
+    night(spark, folder, literal_rows=literal_rows([bo] * 2), key_changes=[leaving])
+    run_rebuild_and_report(spark, folder, output_dir=folder)
+
+    assert bag(night(spark, folder)["members"].select("member_id")) == bag(zip([1, 2]))
+    members = night(spark, folder, literal_rows=literal_rows([bo] * 3))["members"]
+    assert bag(members.select("member_id")) == bag(zip([1, 2, 4]))
+
+
+def test_a_night_rewrites_only_the_folders_whose_rows_it_changes(spark, library):
+    history = [loan(n, loan_date=day(-20 - n), return_date=day(-15)) for n in range(100)]
+    folder = library(members=[member(1)], copies=[copy(1, 1)], loans=[*history, loan(100)]).root
+    first = night(spark, folder)
+    closed, _ = first.folders("loans")
+
+    second = night(spark, folder, desk_requests=[request(1, "return")])
+    assert closed in second.folders("loans")
+    third = night(spark, folder, loan_edits=[{"edit_id": 1, "loan_id": 100, "new_amount_due": 7}])
+    assert closed in third.folders("loans") and third.folders("members") == first.folders("members")
+    paid = loan(100, return_date=day(0), amount_due=7)
+    assert bag(third["loans"]) == bag_of("loans", [*history, paid])
