@@ -2,5 +2,5 @@
 
 The feed is ``desk_requests.parquet``: one file, or a folder into which files keep arriving.
 Every job publishes each micro-batch to a store together with the batch's number, so it can be
-stopped at any moment and resumed with the same output folder. By default no late row is dropped.
+stopped at any moment and resumed with the same output folder. No late row is dropped.
 """

@@ -1,9 +1,7 @@
 """Live counts of desk activity.
 
-These queries remember request ids in Spark's state store. By default they remember all, since a
-request may be resent, or first arrive, any number of days late and must still count once. Where
-the desks can promise a ``max_delay``, such as ``"30 days"``, a watermark lets older ids be
-forgotten; a request later than that is then not counted.
+A request counts once, in its own day or window, however late or often it arrives. The counts are
+stored by week, and a batch adds to just the weeks that its requests were sent in.
 """
 
 from functools import partial
@@ -11,81 +9,55 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendframe.operators.changes import upsert
 from lendframe.operators.joins import summarize
 from lendframe.plans.shared import count_by_genre
+from lendframe.sources.scratch import materialize
 from lendframe.sources.store import Store, open_store
 from lendframe.sources.writes import Changes
 from lendframe.spec import Tables
-from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob
+from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, revise, week_of, weeks_in
 
 DESK_LOAD = "desk_load"
 GENRE_CHECKOUTS = "genre_checkouts"
 
 
-def first_arrivals(requests: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Each request the first time it is seen."""
-    if max_delay is None:
-        return requests.dropDuplicates(["request_id"])
-    timed = requests.selectExpr("*", "to_timestamp_ltz(sent_at) AS instant")
-    once = timed.withWatermark("instant", max_delay).dropDuplicates(["request_id", "instant"])
-    return once.drop("instant")
-
-
-def desk_load(requests: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Distinct requests per kind in sliding windows of the time they were sent."""
-    once = first_arrivals(requests.select("request_id", "sent_at", "kind"), max_delay)
-    counts = once.groupBy(F.window("sent_at", "1 hour", "15 minutes"), "kind").count()
-    return counts.selectExpr(
+def add_desk_load(requests: DataFrame, store: Store) -> Changes:
+    """Count new requests per kind in sliding windows of the time they were sent."""
+    windows = requests.groupBy(F.window("sent_at", "1 hour", "15 minutes"), "kind").count()
+    counts = windows.selectExpr(
         "window.start AS window_start", "kind", "window.end AS window_end", "count AS request_count"
     )
+    return _add_counts(store, DESK_LOAD, counts, "window_start", "request_count")
 
 
-def store_desk_load(changed_windows: DataFrame, store: Store) -> Changes:
-    """Replace the stored counts of the windows that a batch changed."""
-    if DESK_LOAD not in store:
-        return {DESK_LOAD: changed_windows}
-    return {DESK_LOAD: upsert(store[DESK_LOAD], changed_windows, ["window_start", "kind"])}
-
-
-def new_checkouts(requests: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """The day and book of each checkout request, once."""
-    checkouts = requests.where("kind = 'checkout' AND isbn IS NOT NULL")
-    once = first_arrivals(checkouts.select("request_id", "sent_at", "isbn"), max_delay)
-    return once.selectExpr("date(sent_at) AS sent_date", "isbn")
+def add_genre_checkouts(requests: DataFrame, store: Store, start: Tables) -> Changes:
+    """Count new checkouts per day and genre."""
+    checkouts = requests.where("kind = 'checkout'").selectExpr("date(sent_at) AS sent_date", "isbn")
+    counts = count_by_genre(checkouts, start, "sent_date").selectExpr(
+        "sent_date", "genre", "row_count AS checkout_count"
+    )
+    return _add_counts(store, GENRE_CHECKOUTS, counts, "sent_date", "checkout_count")
 
 
-def add_genre_checkouts(checkouts: DataFrame, store: Store, start: Tables) -> Changes:
-    """Add a batch's checkouts to the stored counts."""
-    new = count_by_genre(checkouts, start, "sent_date")
-    counts = new.withColumnRenamed("row_count", "checkout_count")
-    if GENRE_CHECKOUTS in store:
-        counts = counts.unionByName(store[GENRE_CHECKOUTS])
-    totals = summarize(counts, ["sent_date", "genre"], checkout_count="sum(checkout_count)")
-    return {GENRE_CHECKOUTS: totals}
+def _add_counts(store: Store, name: str, counts: DataFrame, time: str, count: str) -> Changes:
+    new = materialize(counts.selectExpr("*", f"{week_of(time)} AS week"))
+    keys = [column for column in new.columns if column != count]
+    total = partial(summarize, keys=keys, **{count: f"sum({count})"})
+    return {name: revise(store, name, "week", weeks_in(new), new, total)}
 
 
 def run_stream_desk_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    max_delay: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count desk requests per kind in one-hour windows that start every quarter of an hour."""
-    job = StreamJob(DESK_LOAD, store_desk_load, partial(desk_load, max_delay=max_delay))
-    return job.run(open_store(spark, data_dir), output_dir, pace)[DESK_LOAD]
+    job = StreamJob(DESK_LOAD, add_desk_load)
+    return job.run(open_store(spark, data_dir), output_dir, pace)[DESK_LOAD].drop("week")
 
 
 def run_stream_checkouts_by_genre(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    max_delay: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a live count of checkout requests per day and genre."""
     source = open_store(spark, data_dir)
-    query = partial(new_checkouts, max_delay=max_delay)
-    job = StreamJob(GENRE_CHECKOUTS, partial(add_genre_checkouts, start=source), query)
-    return job.run(source, output_dir, pace)[GENRE_CHECKOUTS]
+    job = StreamJob(GENRE_CHECKOUTS, partial(add_genre_checkouts, start=source))
+    return job.run(source, output_dir, pace)[GENRE_CHECKOUTS].drop("week")

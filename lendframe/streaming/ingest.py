@@ -6,8 +6,8 @@ from lendframe.functions.conditions import any_null, first_reason, not_among
 from lendframe.plans.desk.requests import KIND_COLUMNS
 from lendframe.schema import COPY
 from lendframe.sources.store import Store, open_store
-from lendframe.sources.writes import Changes, Write
-from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, added, unseen
+from lendframe.sources.writes import Changes, Write, added
+from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LANDED = "landed_requests"
 UNUSABLE = "unusable_requests"
@@ -27,8 +27,8 @@ def with_route(requests: DataFrame) -> DataFrame:
 
 
 def land(batch: DataFrame, store: Store) -> Changes:
-    """Add the batch's new requests to their daily folder or to the quarantine."""
-    routed = with_route(unseen(batch, store, LANDED, UNUSABLE).distinct())
+    """Add the batch's requests to their daily folder or to the quarantine."""
+    routed = with_route(batch)
     landed = routed.where("route = 'landed'").hint("rebalance", "sent_date")
     return {
         LANDED: Write(landed, "sent_date", keep_stored=True),

@@ -1,4 +1,4 @@
-"""The lending rules applied as requests arrive. Micro-batches come in ``request_id`` order."""
+"""The lending rules applied as requests arrive. A request that comes out of turn is set aside."""
 
 from dataclasses import replace
 from functools import partial
@@ -14,12 +14,12 @@ from lendframe.plans.desk.returns import IS_CLOSING, return_copies
 from lendframe.plans.desk.rules import HOLD_FAULTS, hold_cap
 from lendframe.plans.shared import open_loans
 from lendframe.policy import DEFAULT_POLICY, DayCount, Policy
-from lendframe.schema import COPY, IS_ACTIVE, LOANS
+from lendframe.schema import COPY, HOLDS, IS_ACTIVE, LOANS
 from lendframe.sources.scratch import materialize
-from lendframe.sources.store import Overlay, Store, open_store
-from lendframe.sources.writes import Changes
+from lendframe.sources.store import ISSUED_IDS, Overlay, Store, open_store
+from lendframe.sources.writes import Changes, added
 from lendframe.spec import Tables
-from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, added, unseen
+from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob
 
 ELAPSED_DAYS_POLICY = replace(DEFAULT_POLICY, day_count=DayCount.ELAPSED)
 
@@ -27,7 +27,7 @@ ELAPSED_DAYS_POLICY = replace(DEFAULT_POLICY, day_count=DayCount.ELAPSED)
 def apply_desk(batch: DataFrame, store: Store, start: Tables, policy: Policy) -> Changes:
     """Apply a batch of requests of all kinds to the current loans and holds."""
     tables = Overlay(store, start)
-    result = replay(tables, unseen(batch, store, "request_outcomes"), policy)
+    result = replay(tables, batch, policy, store.marks.get(ISSUED_IDS, {}))
     touched = result.loans.where(f"checkout_id IS NOT NULL OR {IS_CLOSING}")
     return {
         **result.changes(tables),
@@ -38,7 +38,7 @@ def apply_desk(batch: DataFrame, store: Store, start: Tables, policy: Policy) ->
 
 
 def bill_returns(batch: DataFrame, store: Store, start: Tables, policy: Policy) -> Changes:
-    """Close and fine the loans of a batch's returns. A repeat finds its loans already closed."""
+    """Close and fine the loans of a batch's returns."""
     closed = return_copies(Overlay(store, start), of_kind(batch, "return", policy), policy)
     return {"loans": closed.changes["loans"], "return_bills": added(closed.report)}
 
@@ -48,7 +48,7 @@ def admit_holds(batch: DataFrame, store: Store, start: Tables, policy: Policy) -
 
     What is carried from batch to batch is the admitted active holds, a few per member at most.
     """
-    requests = of_kind(unseen(batch, store, "hold_outcomes"), "hold", policy)
+    requests = of_kind(batch, "hold", policy)
     checked = with_match_flag(requests, open_loans(start), COPY, "copy_out")
     earlier = [store["admitted_holds"]] if "admitted_holds" in store else []
     faults = {reason: HOLD_FAULTS[reason] for reason in ("not_out", "hold_cap")}
@@ -94,7 +94,8 @@ def run_stream_desk_apply(
 ) -> DataFrame:
     """Keep loans and holds current from the desk stream, and list the loans added or closed."""
     source = open_store(spark, data_dir)
-    job = StreamJob("desk_apply", partial(apply_desk, start=source, policy=policy))
+    apply = partial(apply_desk, start=source, policy=policy)
+    job = StreamJob("desk_apply", apply, in_order=True, numbers=[LOANS, HOLDS])
     store = job.run(source, output_dir, pace)
     touched = summarize(store["touched_loans"], ["loan_id"], checkout_id="max(checkout_id)")
     return touched.join(store["loans"], "loan_id").selectExpr(
@@ -113,7 +114,8 @@ def run_stream_return_fines(
 ) -> DataFrame:
     """Close stored loans as their returns stream in, and bill each late one exactly once."""
     source = open_store(spark, data_dir)
-    job = StreamJob("return_fines", partial(bill_returns, start=source, policy=policy))
+    apply = partial(bill_returns, start=source, policy=policy)
+    job = StreamJob("return_fines", apply, in_order=True)
     return job.run(source, output_dir, pace)["return_bills"]
 
 
@@ -126,7 +128,8 @@ def run_stream_hold_admission(
 ) -> DataFrame:
     """Admit hold requests as they stream in, keeping each member under the cap."""
     source = open_store(spark, data_dir)
-    job = StreamJob("hold_admission", partial(admit_holds, start=source, policy=policy))
+    apply = partial(admit_holds, start=source, policy=policy)
+    job = StreamJob("hold_admission", apply, in_order=True)
     return job.run(source, output_dir, pace)["hold_outcomes"]
 
 
@@ -135,5 +138,5 @@ def run_stream_pickup_alerts(
 ) -> DataFrame:
     """Alert the longest-waiting holder, once, when a reserved copy comes back."""
     source = open_store(spark, data_dir)
-    job = StreamJob("pickup_alerts", partial(alert_holders, start=source))
+    job = StreamJob("pickup_alerts", partial(alert_holders, start=source), in_order=True)
     return job.run(source, output_dir, pace)["pickup_alerts"]

@@ -1,15 +1,22 @@
-"""Reading the desk feed as a stream, and applying each micro-batch to a store exactly once."""
+"""Reading the desk feed as a stream, and applying each request to a store exactly once."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lendframe.operators.changes import last_id
 from lendframe.operators.joins import union_all
 from lendframe.schema import DESK_REQUESTS
+from lendframe.sources.files import Files
 from lendframe.sources.scratch import materialize, scratch_scope
-from lendframe.sources.store import Store, open_store, output_store
-from lendframe.sources.writes import Changes, Write
+from lendframe.sources.store import ISSUED_IDS, Store, open_store, output_store
+from lendframe.sources.writes import Changes, Write, added
+from lendframe.spec import TableSpec
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -17,7 +24,7 @@ class Pace:
     """How a stream runs. By default it takes all that has arrived and then stops.
 
     ``every``, such as ``"5 minutes"``, keeps it running. ``files_per_batch`` limits a
-    micro-batch; files are then taken oldest first, which must also be ``request_id`` order.
+    micro-batch; files are then taken oldest first.
     """
 
     every: str | None = None
@@ -29,90 +36,115 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query on the desk feed, and how its output changes a store.
+    """How the desk feed changes a store.
+
+    ``apply`` gets the requests of a micro-batch that the job has not seen yet, each once, and the
+    store as it stands. What has been seen is a ledger of ids in the store, not streaming state, so
+    a request may come again or first arrive any time later.
 
-    ``apply`` gets a micro-batch of the query's output and the store as it stands.
+    A job whose verdicts need requests ``in_order`` is spared any whose id is below one that it has
+    already applied; those go to the table ``<name>_out_of_turn``. For the tables that it
+    ``numbers``, the store keeps the last id given out.
     """
 
     name: str
     apply: Callable[[DataFrame, Store], Changes]
-    query: Callable[[DataFrame], DataFrame] = lambda requests: requests
+    in_order: bool = False
+    numbers: Collection[TableSpec] = ()
 
     def run(self, source: Store, output_dir: str | None, pace: Pace = CATCH_UP) -> Store:
         """Start or resume the job, and return its store once it stops."""
         spark = source.spark
         root = output_store(source, output_dir).root
+        checkpoint = f"{root}/_streams/{self.name}"
+        has_progress = Files(spark, root).matches(f"{checkpoint}/commits/[0-9]*")
+        if has_progress and self.name not in open_store(spark, root).marks:
+            raise RuntimeError(
+                f"{root} was reset after {self.name} had read part of the feed;"
+                f" use a new output folder, or move {checkpoint} away to start over"
+            )
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            position = {"query": query_id, "batch": batch_id}
-            with scratch_scope(spark):
-                # Even a repeated batch must be read, or the query's own state is not saved.
-                # Moving it to the batch session brings back adaptive execution for hot keys.
-                rows = materialize(batch, spark)
-                store = open_store(spark, root)
-                if self._is_new(position, store):
-                    store.publish(self.apply(rows, store), marks={self.name: position})
-
-        stream = self.query(_read_feed(source, pace))
+            position, store = {"query": query_id, "batch": batch_id}, open_store(spark, root)
+            if self._is_new(position, store):
+                with scratch_scope(spark):
+                    # Moving it to the batch session brings back adaptive execution for hot keys.
+                    self._publish(materialize(batch, spark), store, position)
+
         trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-        writer.start(checkpointLocation=f"{root}/_streams/{self.name}").awaitTermination()
+        writer = _read_feed(source, pace).writeStream.foreachBatch(publish).trigger(**trigger)
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
 
         store = open_store(spark, root)
         if self.name in store.marks:
             return store
-        nothing_yet = spark.createDataFrame([], stream.schema)
+        nothing_yet = spark.createDataFrame([], DESK_REQUESTS.schema)
         return store.publish(self.apply(nothing_yet, store), marks={self.name: None})
 
     def _is_new(self, position: dict, store: Store) -> bool:
         """Whether the store lacks this batch. After a stop, Spark may offer the last one again."""
-        applied = store.marks.get(self.name)
-        if applied and applied["query"] != position["query"]:
+        applied = store.marks.get(self.name) or {**position, "batch": -1}
+        if applied["query"] != position["query"]:
             raise RuntimeError(
                 f"{store.root} has lost the checkpoint of {self.name}; use a new output folder"
             )
-        return not applied or applied["batch"] < position["batch"]
-
-
-def unseen(requests: DataFrame, store: Store, *ledgers: str) -> DataFrame:
-    """The requests that none of the store's ledger tables holds yet.
-
-    This keeps the memory of past requests in Parquet and not in streaming state. Only the part
-    of a ledger from the batch's lowest id onwards is read.
-    """
-    seen = [store[name].select("request_id") for name in ledgers if name in store]
-    if not seen:
-        return requests
-    lowest = requests.selectExpr("coalesce(min(request_id), 0)").first()[0]
-    recent = union_all(seen).where(f"request_id >= {lowest}")
-    return requests.join(recent, "request_id", "left_anti")
-
-
-def added(rows: DataFrame) -> Write:
-    """Rows to add to a table that only grows."""
-    return Write(rows, keep_stored=True)
+        if position["batch"] > applied["batch"] + 1:
+            raise RuntimeError(f"{store.root} was reset while {self.name} was running")
+        return position["batch"] > applied["batch"]
+
+    def _publish(self, batch: DataFrame, store: Store, position: dict) -> None:
+        ledger, highest = f"{self.name}_seen", f"{self.name}_highest_id"
+        lowest_id, highest_id = batch.selectExpr("min(request_id)", "max(request_id)").first()
+        requests, reached = batch.distinct(), store.marks.get(highest)
+        overlaps = None not in (lowest_id, reached) and lowest_id <= reached
+        if overlaps:
+            seen = store[ledger].where(f"request_id >= {lowest_id}")
+            requests = requests.join(seen, "request_id", "left_anti")
+        requests = materialize(requests)
+        changes = {ledger: added(requests.select("request_id"))}
+        if overlaps and self.in_order:
+            out_of_turn = requests.where(f"request_id < {reached}")
+            requests = requests.where(f"request_id > {reached}")
+            if count := out_of_turn.count():
+                logger.warning("%s set %d requests aside as out of turn", self.name, count)
+                changes[f"{self.name}_out_of_turn"] = added(out_of_turn)
+        changes |= self.apply(requests, store)
+
+        issued = dict(store.marks.get(ISSUED_IDS, {}))
+        for spec in self.numbers:
+            issued[spec.serial_id] = last_id(changes[spec.name].added, spec.serial_id, issued)
+        reached = max((each for each in (reached, highest_id) if each is not None), default=None)
+        store.publish(changes, marks={self.name: position, highest: reached, ISSUED_IDS: issued})
 
 
 def revise(
     store: Store,
     name: str,
     partition_by: str,
-    affected: str,
+    affected: Collection[object],
     new_rows: DataFrame,
     merge: Callable[[DataFrame], DataFrame],
 ) -> Write:
-    """Rewrite only the partitions of a table that satisfy the condition ``affected``.
+    """Rewrite only the ``affected`` partitions of a table.
 
     ``merge`` gets their stored rows together with the new ones, and returns what to store.
     """
-    rows, replaced = new_rows, []
+    rows = new_rows
     if name in store:
-        stored = store[name].where(affected)
-        rows = union_all([new_rows, stored])
-        replaced = stored.selectExpr(f"collect_set({partition_by})").first()[0]
+        rows = union_all([new_rows, store[name].where(F.col(partition_by).isin(list(affected)))])
     merged = merge(rows).hint("rebalance", partition_by)
-    return Write(merged, partition_by, keep_stored=True, replacing=replaced)
+    return Write(merged, partition_by, keep_stored=True, replacing=affected)
+
+
+def week_of(time: str) -> str:
+    """The Monday on or before a time, by which results are divided into folders."""
+    return f"trunc(date({time}), 'week')"
+
+
+def weeks_in(rows: DataFrame) -> set:
+    """The values of ``week``, of which there are only as many as the feed has lasted."""
+    return set(rows.selectExpr("collect_set(week)").first()[0])
 
 
 def _read_feed(source: Store, pace: Pace) -> DataFrame:

@@ -1,31 +1,38 @@
 """Following copies and members through the desk stream by event time, in any order of arrival.
 
-A late row can revise a result that is already stored. So these tables are divided into folders,
-and a batch rewrites only the folders that its rows can affect.
+A late row can revise a result that is already stored. So these tables are divided by week, and a
+batch rewrites only the weeks that its rows can affect, or else they take revisions on the side.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import all_present
-from lendframe.operators.joins import summarize
+from lendframe.operators.joins import summarize, union_all
 from lendframe.operators.ordered import as_of_join
 from lendframe.plans.desk.requests import with_omissions_filled
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import COPY, IS_OPEN
 from lendframe.sources.store import Store, open_store
-from lendframe.sources.writes import Changes
-from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, added, revise, unseen
+from lendframe.sources.writes import Changes, Write, added
+from lendframe.streaming.runner import CATCH_UP, Pace, StreamJob, revise, week_of, weeks_in
 
 VISIT_GAP = timedelta(minutes=30)
-# Fixed for the life of a store, since it decides which folder holds each copy.
-_STATUS_BUCKETS = 16
+STATUS, SIGHTINGS = "copy_status", "recent_sightings"
+# Sightings are merged into the status table once they are this share of its rows.
+_MERGE_SHARE = 0.25
+_WEEK = timedelta(weeks=1)
 
 
 def track_copies(batch: DataFrame, store: Store) -> Changes:
-    """Keep each copy's latest sighting. A finished loan keyed in afterwards is no sighting."""
+    """Keep each copy's latest sighting. A finished loan keyed in afterwards is no sighting.
+
+    A small batch is only appended to the recent sightings, so the table with one row per copy is
+    rewritten no more often than its changes are worth. :func:`copy_status` reads both.
+    """
     moves = with_omissions_filled(batch).where(
         f"{all_present(COPY)} AND (kind = 'return' OR kind = 'checkout' AND {IS_OPEN})"
     )
@@ -35,20 +42,24 @@ def track_copies(batch: DataFrame, store: Store) -> Changes:
         "IF(kind = 'return', NULL, member_id) AS member_id",
         "request_id",
         "sent_at",
-        f"pmod(xxhash64(isbn, copy_no), {_STATUS_BUCKETS}) AS bucket",
     )
+    if STATUS not in store:
+        return {STATUS: _latest(sightings), SIGHTINGS: sightings.limit(0)}
+    recent = store[SIGHTINGS].unionByName(sightings)
+    if recent.count() < _MERGE_SHARE * store[STATUS].count():
+        return {SIGHTINGS: added(sightings)}
+    return {STATUS: _latest(store[STATUS], recent), SIGHTINGS: sightings.limit(0)}
 
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = summarize(
-            rows,
-            [*COPY, "bucket"],
-            sighting="max(struct(sent_at, request_id, whereabouts, member_id))",
-        )
-        return newest.select("*", "sighting.*").selectExpr(*sightings.columns)
 
-    buckets = sightings.selectExpr("collect_set(bucket)").first()[0]
-    affected = f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
-    return {"copy_status": revise(store, "copy_status", "bucket", affected, sightings, latest)}
+def copy_status(store: Store) -> DataFrame:
+    """The last known whereabouts of each copy."""
+    return _latest(store[STATUS], store[SIGHTINGS])
+
+
+def _latest(*sightings: DataFrame) -> DataFrame:
+    newest = "max(struct(sent_at, request_id, whereabouts, member_id))"
+    per_copy = summarize(union_all(sightings), COPY, sighting=newest)
+    return per_copy.select("*", "sighting.*").selectExpr(*sightings[0].columns)
 
 
 def merge_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -78,9 +89,7 @@ def merge_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
 def track_visits(batch: DataFrame, store: Store) -> Changes:
     """Merge a batch's new requests, each a visit of no length, into the stored visits."""
-    at_desk = batch.where("kind IN ('checkout', 'hold') AND member_id IS NOT NULL")
-    requests = unseen(at_desk, store, "visit_requests")
-    requests = requests.select("request_id", "member_id", "sent_at", "kind").distinct()
+    requests = batch.where("kind IN ('checkout', 'hold') AND member_id IS NOT NULL")
     moments = requests.selectExpr(
         "member_id",
         "sent_at AS first_at",
@@ -90,13 +99,17 @@ def track_visits(batch: DataFrame, store: Store) -> Changes:
     )
 
     def merged(visits: DataFrame) -> DataFrame:
-        return merge_visits(visits).selectExpr("*", f"{_week('last_at')} AS week")
+        return merge_visits(visits).selectExpr("*", f"{week_of('last_at')} AS week")
 
-    affected = _weeks_within(VISIT_GAP, at_desk)
-    return {
-        "visits": revise(store, "visits", "week", affected, moments, merged),
-        "visit_requests": added(requests.select("request_id")),
-    }
+    affected = _weeks_around(requests, before=VISIT_GAP, after=VISIT_GAP)
+    if affected and "visits" in store:
+        # A visit is stored under the week it ends in, but may have begun in an affected one.
+        begun = store["visits"].where(
+            f"week > DATE '{min(affected)}' AND first_at < TIMESTAMP_NTZ '{max(affected) + _WEEK}'"
+        )
+        spanned = F.expr(f"sequence({week_of('first_at')}, week, INTERVAL 7 DAYS)")
+        affected |= weeks_in(begun.where(F.arrays_overlap(spanned, F.lit(list(affected)))))
+    return {"visits": revise(store, "visits", "week", affected, moments, merged)}
 
 
 def match_returns(checkouts: DataFrame, returns: DataFrame, within: timedelta) -> DataFrame:
@@ -115,34 +128,32 @@ def match_returns(checkouts: DataFrame, returns: DataFrame, within: timedelta) -
 def track_returns(batch: DataFrame, store: Store, policy: Policy) -> Changes:
     """Match again the checkouts that a batch adds, or whose loan period it reaches into."""
     period = timedelta(days=policy.loan_days)
-    affected = _weeks_within(period, batch)
     columns = ["request_id", *COPY, "sent_at", "week"]
-    dated = batch.selectExpr("*", f"{_week('sent_at')} AS week")
-    new_returns = dated.where(f"kind = 'return' AND {all_present(COPY)}").selectExpr(*columns)
-    returns = new_returns
+    dated = batch.selectExpr("*", f"{week_of('sent_at')} AS week")
+    new_checkouts = dated.where("kind = 'checkout'")
+    returns = new_returns = dated.where(f"kind = 'return' AND {all_present(COPY)}").select(*columns)
+    affected = weeks_in(new_checkouts) | _weeks_around(new_returns, before=period)
     if "seen_returns" in store:
-        returns = returns.unionByName(store["seen_returns"].where(affected))
+        in_reach = {week + n * _WEEK for week in affected for n in range(2 + period // _WEEK)}
+        returns = returns.unionByName(store["seen_returns"].where(F.col("week").isin(in_reach)))
 
     def matched(checkouts: DataFrame) -> DataFrame:
-        once = checkouts.selectExpr(*columns).distinct()
-        return match_returns(once, returns.drop("week").distinct(), period)
+        return match_returns(checkouts.select(*columns), returns.drop("week"), period)
 
-    new_checkouts = dated.where("kind = 'checkout'")
     return {
         "return_matches": revise(store, "return_matches", "week", affected, new_checkouts, matched),
-        "seen_returns": added(new_returns),
+        "seen_returns": Write(new_returns.hint("rebalance", "week"), "week", keep_stored=True),
     }
 
 
-def _week(time: str) -> str:
-    return f"trunc(date({time}), 'week')"
-
-
-def _weeks_within(reach: timedelta, requests: DataFrame) -> str:
-    """The condition for the weeks from ``reach`` before the earliest of the requests onwards."""
-    earliest = f"min(sent_at) - INTERVAL {int(reach.total_seconds())} SECONDS"
-    first_week = requests.selectExpr(_week(earliest)).first()[0]
-    return f"week >= DATE '{first_week}'" if first_week else "false"
+def _weeks_around(
+    requests: DataFrame, before: timedelta, after: timedelta = timedelta()
+) -> set[date]:
+    """The weeks that lie, even in part, within these spans of the time of some request."""
+    seconds = (int(span.total_seconds()) for span in (-before, after))
+    first, last = (week_of(f"sent_at + INTERVAL {each} SECONDS") for each in seconds)
+    weeks = f"sequence({first}, {last}, INTERVAL 7 DAYS)"
+    return weeks_in(requests.selectExpr(f"explode({weeks}) AS week"))
 
 
 def run_stream_copy_status(
@@ -150,7 +161,7 @@ def run_stream_copy_status(
 ) -> DataFrame:
     """Keep the last known whereabouts of each copy; a late row never overwrites a newer one."""
     job = StreamJob("copy_status", track_copies)
-    return job.run(open_store(spark, data_dir), output_dir, pace)["copy_status"].drop("bucket")
+    return copy_status(job.run(open_store(spark, data_dir), output_dir, pace))
 
 
 def run_stream_member_visits(

@@ -12,15 +12,26 @@ from pyspark.errors import StreamingQueryException
 
 from lendframe import Policy, open_store
 from lendframe.jobs import equivalent_sql, find_jobs
+from lendframe.plans.loading.rebuild import run_rebuild_and_report
 from lendframe.schema import LOANS, RECORDS
 from lendframe.sources.store import Store
-from lendframe.streaming.counts import run_stream_checkouts_by_genre, run_stream_desk_load
+from lendframe.streaming.counts import run_stream_checkouts_by_genre
 from lendframe.streaming.ingest import run_stream_desk_ingest
 from lendframe.streaming.runner import Pace
 from lendframe.streaming.tracking import run_stream_member_visits
 from tests.support.background import computed_ahead
 from tests.support.desk_model import Desk
-from tests.support.tables import bag, bag_of, by_key, read_rows, request, sql_rows, write_rows
+from tests.support.tables import (
+    bag,
+    bag_of,
+    book,
+    by_key,
+    read_rows,
+    request,
+    sql_rows,
+    write_rows,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
 POLICY = Policy(loan_cap=4, hold_cap=5)
@@ -124,14 +135,69 @@ def test_a_store_is_not_resumed_from_another_querys_checkpoint(spark, unruly_dir
         run_stream_desk_ingest(spark, unruly_dir, str(tmp_path))
 
 
-def test_a_promised_delay_counts_late_rows_only_within_it(spark, empty_dir, tmp_path):
+def test_a_stream_refuses_to_resume_into_a_store_that_was_rebuilt(spark, empty_dir, tmp_path):
     feed = Feed(tmp_path, empty_dir)
-    feed.deliver([request(1, "hold", on=9)])
-    feed.deliver([request(1, "hold", on=9)])
-    feed.deliver([request(2, "return", on=7), request(3, "checkout", on=0)])
-    pace = Pace(files_per_batch=1)
-    load = run_stream_desk_load(spark, feed.data_dir, feed.output_dir, pace, max_delay="3 days")
-    assert bag(load.select("kind", "request_count")) == {("hold", 1): 4, ("return", 1): 4}
+    feed.deliver([request(1, "hold")])
+    run_stream_desk_ingest(spark, feed.data_dir, feed.output_dir)
+    run_rebuild_and_report(spark, feed.data_dir, feed.output_dir)
+    with pytest.raises(RuntimeError, match="was reset"):
+        run_stream_desk_ingest(spark, feed.data_dir, feed.output_dir)
+
+
+def in_batches(spark, name: str, feed: Feed, *batches: list[dict]):
+    for batch in batches:
+        feed.deliver(batch)
+    return STREAMS[name](spark, feed.data_dir, feed.output_dir, pace=Pace(files_per_batch=1))
+
+
+@pytest.mark.parametrize("name, rows", [("stream_desk_load", 8), ("stream_checkouts_by_genre", 2)])
+def test_a_row_400_days_late_and_a_resent_one_count_once(spark, library, tmp_path, name, rows):
+    feed = Feed(tmp_path, library(books=[book(1)]).root)
+    timely, late = request(1, "checkout"), request(2, "checkout", on=-400)
+    counts = in_batches(spark, name, feed, [timely], [late], [timely, late]).collect()
+
+    assert [row[-1] for row in counts] == [1] * rows
+    assert not list(Path(feed.output_dir).glob("_streams/*/state"))
+
+
+def test_a_request_that_comes_out_of_turn_is_set_aside(spark, empty_dir, tmp_path):
+    feed, (first, second, third) = Feed(tmp_path, empty_dir), (request(n, "hold") for n in range(3))
+    outcomes = in_batches(spark, "stream_hold_admission", feed, [second], [first, second, third])
+
+    assert set(by_key(outcomes, "request_id", "outcome")) == {1, 2}
+    aside = open_store(spark, feed.output_dir)["hold_admission_out_of_turn"]
+    assert bag(aside) == bag_of("desk_requests", [first])
+
+
+@pytest.mark.parametrize(
+    "name, table, rewritten",
+    [
+        ("stream_copy_status", "copy_status", 0),
+        ("stream_desk_load", "desk_load", 1),
+        ("stream_member_visits", "visits", 1),
+        ("stream_checkout_return_match", "return_matches", 1),
+    ],
+)
+def test_a_small_late_batch_leaves_other_folders_alone(
+    spark, empty_dir, tmp_path, name, table, rewritten
+):
+    feed = Feed(tmp_path, empty_dir)
+    weekly = [request(n, "checkout", copy_no=n, on=7 * n) for n in range(10)]
+    late = [request(20, "return", copy_no=0, on=1), request(21, "hold", on=1)]
+    result = in_batches(spark, name, feed, weekly, late)
+
+    before, after = (set(open_store(spark, feed.output_dir, n).folders(table)) for n in (1, 2))
+    assert len(before - after) == rewritten
+    at_once = write_tables(tmp_path / "out", desk_requests=weekly + late)
+    assert bag(result) == bag(sql_rows(at_once, equivalent_sql(STREAMS[name])))
+
+
+def test_a_late_request_finds_a_visit_that_ends_weeks_later(spark, empty_dir, tmp_path):
+    start = datetime(2021, 4, 14, 12)
+    endless = [request(n, "hold", sent_at=start + n * timedelta(minutes=30)) for n in range(1000)]
+    late = request(1000, "checkout", sent_at=start)
+    visits = in_batches(spark, "stream_member_visits", Feed(tmp_path, empty_dir), endless, [late])
+    assert visits.collect() == [(1, start, endless[-1]["sent_at"], 1, 1000)]
 
 
 def test_a_late_request_joins_two_visits_across_a_week_boundary(spark, empty_dir, tmp_path):
