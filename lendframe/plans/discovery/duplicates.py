@@ -97,18 +97,22 @@ def member_matches(members: DataFrame) -> DataFrame:
     return identical.unionByName(alike.select("a", "b"))
 
 
+def member_clusters(members: DataFrame) -> DataFrame:
+    """The members joined to another by a chain of matches, with the lowest id as ``cluster_id``."""
+    linked = connected_components(member_matches(members)).withColumnRenamed("node", "member_id")
+    return with_group_totals(linked, ["component"], cluster_id="min(member_id)").drop("component")
+
+
 def duplicate_member_clusters(tables: Tables) -> DataFrame:
-    """The members joined to another by a chain of matches, with their cluster's open loans."""
-    linked = connected_components(member_matches(tables["members"]))
-    members = linked.withColumnRenamed("node", "member_id")
-    clusters = summarize(
+    """Each member of a cluster, with the cluster's size and open loans."""
+    members = member_clusters(tables["members"])
+    totals = summarize(
         with_match_count(members, open_loans(tables), ["member_id"], "open_loans"),
-        ["component"],
-        cluster_id="min(member_id)",
+        ["cluster_id"],
         cluster_size="count(*)",
         cluster_open_loans="sum(open_loans)",
     )
-    return lookup(members, clusters, ["component"]).drop("component")
+    return lookup(members, totals, ["cluster_id"])
 
 
 def run_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:

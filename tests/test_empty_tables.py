@@ -12,6 +12,7 @@ FIXED_ROWS = {
     "seed_load": 24,
     "rebuild_and_report": 11,
     "column_profile": 35,
+    "dump_and_restore": 35,
     "nightly_update": 7,
 }
 
