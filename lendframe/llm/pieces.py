@@ -13,9 +13,9 @@ Encode = Callable[[pa.Array], pa.ListArray]
 ID_LISTS = pa.list_(pa.int32())
 ENCODING_SLICE_BYTES = 1 << 20
 
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 _REMEMBERED_BYTES = 15
-_REMEMBERED_IDS = 1 << 23
+_REMEMBERED_IDS = 6 << 20
 _PROBE = "It's  a test,\n of the 12.5 ways.\nTo \t cut,  a café menu... \n\nor a.b\nc . "
 
 
@@ -46,7 +46,7 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, with a direct-mapped cache of about 130 MB in front.
+    """Encodes texts piece by piece, with a direct-mapped cache of 75 MB in front.
 
     A slot holds a short piece's own bytes, so a hit is never wrong. Raises ValueError for a
     tokenizer whose words or ``special_tokens`` reach across the cuts of :func:`cut_pieces`.

@@ -16,7 +16,7 @@ from lendframe.llm.personal_data import RECOGNIZERS, find_personal_data
 from lendframe.llm.pieces import tokenizer_file
 from lendframe.llm.quality import judge_quality
 from lendframe.llm.secret_scan import BASE_PATTERNS, corpus_formats, find_secrets
-from lendframe.llm.token_store import read_token_store, write_token_store
+from lendframe.llm.token_store import map_token_store, write_token_store
 from lendframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from lendframe.operators.ordered import number_rows
 from lendframe.sources.files import Files
@@ -83,12 +83,7 @@ def run_token_store(
     write_token_store(docs, folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
     if not output_dir:
         Files(spark, folder).remove_at_exit(folder)
-    return read_token_store(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "long")("token_ids").alias("ids_crc32"),
-    )
+    return map_token_store(spark, folder, _lengths_and_checksums, "n_tokens long, ids_crc32 long")
 
 
 def run_source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -185,7 +180,7 @@ def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
     )
 
 
-def _checksums(token_ids: pa.Array) -> pa.Array:
+def _lengths_and_checksums(token_ids: pa.ListArray) -> dict[str, pa.Array]:
     values, offsets = token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_numpy()
     sums = [zlib.crc32(values[start:end]) for start, end in zip(offsets, offsets[1:])]
-    return pa.array(sums, pa.int64())
+    return {"n_tokens": token_ids.value_lengths().cast(pa.int64()), "ids_crc32": pa.array(sums)}

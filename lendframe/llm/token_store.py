@@ -6,7 +6,7 @@ and Spark commits the manifest, so what a lost executor left behind is never rea
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from uuid import uuid4
 
@@ -81,6 +81,16 @@ def write_token_store(
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: ``doc_id``, its ``start`` in the stream and its ``token_ids``."""
+    return map_token_store(spark, folder, lambda ids: {"token_ids": ids}, "token_ids array<int>")
+
+
+def map_token_store(
+    spark: SparkSession,
+    folder: str,
+    function: Callable[[pa.ListArray], Mapping[str, pa.Array]],
+    columns: str,
+) -> DataFrame:
+    """Per document: ``doc_id``, ``start``, and the ``columns`` ``function`` makes of its ids."""
     codes = _codes_uri(folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +100,10 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                 with system.open_input_file(f"{path}/{entry['file']}") as file:
                     doc_ids, ids = CodeFile(file).documents()
                 starts = ids.offsets.to_numpy()[:-1].astype("int64") + entry["start"]
-                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": ids})
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, **function(ids)})
 
     files = _manifest(spark, folder).repartitionByRange(shuffle_partitions(spark), "start")
-    return files.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    return files.mapInArrow(read, f"doc_id long, start long, {columns}")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
