@@ -96,5 +96,5 @@ def _identity(seed: int) -> Column:
 
 
 def _copies(place: str) -> Column:
-    """The integers crossed. All of a source expects ``rate`` copies, so a prefix sum is a product."""
+    """The integers crossed. Each document expects ``rate`` copies, so prefix sums are products."""
     return F.expr(f"int(floor(({place} + 1) * rate + offset) - floor(({place}) * rate + offset))")
