@@ -215,10 +215,11 @@ def _decide_by_bounds(counted: DataFrame) -> DataFrame:
 
 
 def _groups_of_rivals(bounded: DataFrame) -> DataFrame:
-    """The claims on contested pools. Pools are in one group if an undecided row needs both."""
-    pools = bounded.where("verdict IS NULL AND crowded").select("pool").distinct()
+    """The claims that can still sway a verdict. An undecided row joins its pools in one group."""
+    pools = summarize(bounded.where("verdict IS NULL AND crowded"), ["pool"], horizon="max(turn)")
     nodes = materialize(pools.withColumn("node", F.monotonically_increasing_id()))
     tangle = lookup(bounded.where("verdict IS NOT FALSE"), nodes, ["pool"], "inner")
+    tangle = tangle.where("turn <= horizon AND (crowded OR takes > 0)").drop("horizon")
     links = with_group_totals(tangle.where("verdict IS NULL"), ["turn"], b="min(node)")
     return with_groups(tangle, links.selectExpr("node AS a", "b"))
 
