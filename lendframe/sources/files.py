@@ -67,4 +67,5 @@ class Files:
         self._system.delete(self._path(folder), True)
 
     def remove_at_exit(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))

@@ -35,6 +35,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lendframe-{purpose}-{uuid4().hex}"
 
 
+def trial_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    folder = new_folder(spark, purpose)
+    Files(spark, folder).remove_at_exit(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage, in the session ``spark``.
 

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from lendframe.schema import FEEDS, RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.files import Files, write_parquet
-from lendframe.sources.scratch import new_folder
+from lendframe.sources.scratch import trial_folder
 from lendframe.sources.tables import read_table
 from lendframe.sources.writes import Append, Change, Changes, Write
 from lendframe.spec import Tables
@@ -263,7 +263,7 @@ def output_store(source: Store, output_dir: str | None) -> Store:
     """The store that a job reading ``source`` publishes to.
 
     Naming the source's own folder updates it in place. Naming none makes the job a trial run
-    whose output goes to a new folder under ``spark.checkpoint.dir``.
+    whose output goes to a new folder under ``spark.checkpoint.dir`` until the application ends.
     """
-    root = str(output_dir or new_folder(source.spark, "output")).rstrip("/")
+    root = str(output_dir or trial_folder(source.spark, "output")).rstrip("/")
     return source if root == source.root else open_store(source.spark, root)
