@@ -7,6 +7,7 @@ from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,12 +23,16 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in map(import_module, _JOB_PACKAGES):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if name.startswith(_JOB_PREFIX):
-                    jobs[name.removeprefix(_JOB_PREFIX)] = job
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The ``run_<name>`` functions of one module, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {n.removeprefix(_JOB_PREFIX): job for n, job in functions if n.startswith(_JOB_PREFIX)}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result under its default arguments, if there is any.
 
