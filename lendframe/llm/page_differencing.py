@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendframe.llm.html_lines import PageLines, page_lines
 from lendframe.llm.tasks import map_texts
 from lendframe.operators.joins import summarize
-from lendframe.operators.ordered import hot_keys, running
+from lendframe.operators.ordered import number_rows
 from lendframe.sources.scratch import materialize
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
@@ -30,8 +30,8 @@ _OUTLINE = pa.struct(
     }
 )
 _CONTENT = pa.struct({"digest": pa.int64(), "lines": pa.list_(pa.string())})
-# A neighbour with the same headline and this much of the page's text is the same page again.
-_COPY_SHARE = 0.5
+# A neighbour with a page's headline, its longest line and this much of its text is a copy of it.
+_COPY_SHARE = 0.8
 
 
 def extract_main_text(pages: DataFrame, output: str = "text") -> DataFrame:
@@ -41,8 +41,8 @@ def extract_main_text(pages: DataFrame, output: str = "text") -> DataFrame:
     shares more folders with it, or with both on a tie, and the lines they have in common go: they
     are the site's template. Markup corrects that in two ways. What it marks as menus, adverts,
     comments and the like goes even if it differs on every page, and the paragraphs of a declared
-    article stay even if a neighbour quotes them. Only line hashes are sorted, a large host in
-    slices, and pages are shuffled once at most.
+    article stay even if a neighbour quotes them. Only line hashes are sorted, in ranges that spread
+    a large host over many tasks, and pages are shuffled once at most.
 
     Blocks are joined by newlines, with references decoded and white space collapsed. Null or empty
     HTML gives an empty text. Copies of a page are not its neighbours, and a page without a host or
@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame, output: str = "text") -> DataFrame:
     host = F.lower(F.regexp_extract("url", _URL, 1)).alias("host")
     path = F.regexp_extract("url", _URL, 2).alias("path")
     outlines = pages.select(host, path, map_texts("html", _OUTLINE, _outlines).alias("outline"))
-    deletions = _template_lines(materialize(outlines.select("host", "path", "outline.*")))
+    deletions = _template_lines(outlines.select("host", "path", "outline.*"))
 
     content = map_texts("html", _CONTENT, _contents).alias("content")
     parsed = pages.select("*", F.struct(host, content).alias(scratch := f"page_{uuid4().hex}"))
@@ -79,7 +79,7 @@ def common_lines(lines: Sequence[int], other: Sequence[int]) -> set[int]:
     for column, place in enumerate(places):
         columns[lines[place]].append(column)
     full, stride = (1 << len(places)) - 1, isqrt(len(other)) + 1
-    repeated = {line: sum(1 << at for at in each) for line, each in columns.items() if len(each) > 1}
+    repeated = {line: sum(1 << at for at in ats) for line, ats in columns.items() if len(ats) > 1}
 
     def next_row(row: int, line: int) -> int:
         matched = row & (repeated.get(line) or 1 << columns[line][0])
@@ -101,17 +101,14 @@ def common_lines(lines: Sequence[int], other: Sequence[int]) -> set[int]:
 
 def _template_lines(outlines: DataFrame) -> DataFrame:
     """For each ``host`` and ``digest`` that loses any, which eligible lines are ``deleted``."""
+    hosted = outlines.where("host <> '' AND size(lines) > 0")
     page = "min(struct(path, digest, headline, lines, chars, declared))"
-    distinct = summarize(outlines.where("host <> '' AND size(lines) > 0"), ["host", "digest"], page=page)
-    neighbour = "struct(page.path, page.digest, page.headline, page.lines)"
-    paired = running(
-        distinct.withColumn("path", F.col("page.path")),
-        ["host"],
-        ["path", "digest"],
-        before={"previous": ("max", neighbour)},
-        after={"next": ("min", neighbour)},
-        hot=hot_keys(outlines, ["host"]),
-    )
+    distinct = materialize(summarize(hosted, ["host", "digest"], page=page))
+    paired = in_order = number_rows(distinct, ["host", "page.path", "digest"], "place")
+    for name, step in (("previous", 1), ("next", -1)):
+        neighbour = f"struct(page.path, page.headline, page.lines) AS {name}"
+        shifted = in_order.selectExpr("host", f"place + {step} AS place", neighbour)
+        paired = paired.join(shifted, ["host", "place"], "left")
 
     def difference(*columns: pa.Array) -> pa.Array:
         rows = (map(methodcaller("as_py"), row) for row in zip(*columns))
@@ -141,8 +138,8 @@ def _outlines(htmls: pa.Array) -> pa.Array:
     for page in map(page_lines, htmls.to_pylist()):
         chars = [len(text) * eligible for text, eligible in zip(page.texts, page.eligible)]
         longest = max(compress(page.texts, page.eligible), key=len, default="")
-        lines = list(map(_hash, page.texts))
-        outlines.append((_digest(page), _hash(page.headline + longest), lines, chars, page.declared))
+        headline, lines = _hash(page.headline + longest), list(map(_hash, page.texts))
+        outlines.append((_digest(page), headline, lines, chars, page.declared))
     return pa.array(outlines, _OUTLINE)
 
 
