@@ -2,8 +2,8 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html import unescape
+from itertools import filterfalse
 from typing import NamedTuple
 
 _TOKEN = re.compile(
@@ -14,6 +14,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A character reference with more digits than Python converts.
+_OVERLONG = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # HTML elements by what they do to text.
@@ -37,6 +39,8 @@ _WRAPPER_WORDS = set(
     pagination popup promo share sharing side sidebar signup social sponsor sponsored subscribe
     topbar widget""".split()
 )
+# Class names that tell what an element has, or name a part of the article, and mark nothing.
+_NEUTRAL_NAME = re.compile(r"\b(?:has|with|no)-|-(?:open|closed)$|^(?:article|entry|post)[-_]+head")
 
 # Regions of a page. The highest that has text is the page's content.
 _FURNITURE, _WRAPPER, _WRAPPED_ARTICLE, _UNMARKED, _MAIN, _ARTICLE = range(6)
@@ -44,22 +48,33 @@ _FURNITURE, _WRAPPER, _WRAPPED_ARTICLE, _UNMARKED, _MAIN, _ARTICLE = range(6)
 
 class _Element(NamedTuple):
     name: str
+    depth: int
     region: int
     in_prose: bool
     in_link: bool
 
 
-@dataclass(frozen=True)
-class PageLines:
-    """Per line: its text, whether it may be content, and whether it is declared article prose."""
+class Line(NamedTuple):
+    """One block of text.
 
-    headline: str
-    texts: list[str]
-    eligible: list[bool]
-    declared: list[bool]
+    It is ``eligible`` if it may be content, and ``declared`` if the markup says that it is article
+    prose. ``join`` is the depth of the innermost element that holds the line before it too; the
+    elements within an article count as the article.
+    """
 
+    text: str
+    join: int
+    is_headline: bool
+    eligible: bool
+    declared: bool
 
-def page_lines(html: str) -> PageLines:
+
+class Page(NamedTuple):
+    title: str
+    lines: list[Line]
+
+
+def read_page(html: str) -> Page:
     """Read any markup, however broken, in time linear in its length."""
     reader = _Reader()
     parts = _TOKEN.split(html)
@@ -69,7 +84,7 @@ def page_lines(html: str) -> PageLines:
         if name:
             reader.tag(name.lower(), bool(closing), attributes)
         elif raw_name and raw_name.lower() == "title":
-            reader.headlines.append(raw_text)
+            reader.title += raw_text
         if text:
             reader.text(text)
     return reader.finish()
@@ -77,14 +92,15 @@ def page_lines(html: str) -> PageLines:
 
 class _Reader:
     def __init__(self) -> None:
-        self.headlines: list[str] = []
-        self._stack = [_Element("", _UNMARKED, False, False)]
+        self.title = ""
+        self._join = 0
+        self._stack = [_Element("", 0, _UNMARKED, False, False)]
         self._open: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
-        self._lines: list[tuple[str, int, bool, bool]] = []
+        self._lines: list[tuple[int, Line]] = []
 
     def text(self, text: str) -> None:
-        self._pieces.append((unescape(text), self._stack[-1]))
+        self._pieces.append((unescape(_OVERLONG.sub("\ufffd", text)), self._stack[-1]))
 
     def tag(self, name: str, closing: bool, attributes: str) -> None:
         if name in _BLOCKS:
@@ -96,30 +112,30 @@ class _Reader:
         elif name not in _VOID and not (attributes[-1:] == "/" and attributes[-2:-1] in " \"'"):
             if self._stack[-1].name in _ENDED_BY_SIBLING.get(name, "").split():
                 self._close(self._stack[-1].name)
-            _, region, in_prose, in_link = self._stack[-1]
-            region = _region(name, attributes, region)
+            _, depth, outer, in_prose, in_link = self._stack[-1]
+            depth, region = depth + (outer != _ARTICLE), _region(name, attributes, outer)
             in_link = in_link or (name == "a" and "href" in attributes.lower())
-            self._stack.append(_Element(name, region, in_prose or name in _PROSE, in_link))
+            self._stack.append(_Element(name, depth, region, in_prose or name in _PROSE, in_link))
             self._open[name] += 1
 
-    def finish(self) -> PageLines:
+    def finish(self) -> Page:
         self._end_line()
         chars: Counter[int] = Counter()
-        for text, region, in_prose, is_links in self._lines:
-            chars[region] += len(text) * (not is_links or in_prose and region > _UNMARKED)
+        for region, line in self._lines:
+            chars[region] += len(line.text) * line.eligible
         content = max((region for region in (_MAIN, _ARTICLE) if chars[region]), default=None)
         content = content or max((_UNMARKED, _WRAPPED_ARTICLE), key=chars.__getitem__)
-        texts, eligible, declared = [], [], []
-        for text, region, in_prose, is_links in self._lines:
-            texts.append(text)
-            declared.append(region == content != _UNMARKED and in_prose)
-            eligible.append(region == content and (declared[-1] or not is_links))
-        return PageLines("\n".join(self.headlines), texts, eligible, declared)
+        lines = [
+            line if region == content else line._replace(eligible=False)
+            for region, line in self._lines
+        ]
+        return Page(self.title, lines)
 
     def _close(self, name: str) -> None:
         while self._open[name]:
             closed = self._stack.pop().name
             self._open[closed] -= 1
+            self._join = min(self._join, self._stack[-1].depth)
             if closed == name:
                 break
 
@@ -131,9 +147,10 @@ class _Reader:
             own = [piece for piece in pieces if piece[1].region == region]
             line = " ".join("".join([text for text, _ in own]).split())
             linked = sum([len(text.strip()) for text, element in own if element.in_link])
-            self._lines.append((line, region, own[0][1].in_prose, 2 * linked > len(line)))
-            if self._open["h1"]:
-                self.headlines.append(line)
+            declared = region != _UNMARKED and own[0][1].in_prose
+            marks = (self._open["h1"] > 0, declared or 2 * linked <= len(line), declared)
+            self._lines.append((region, Line(line, self._join, *marks)))
+            self._join = self._stack[-1].depth
 
 
 def _region(name: str, attributes: str, outer: int) -> int:
@@ -147,11 +164,15 @@ def _region(name: str, attributes: str, outer: int) -> int:
         role = values.get("role")
         if name in _BLOCKS:
             names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_PART.findall(names)}
-    if words & _FURNITURE_WORDS and not words & {"has", "with", "no", "open", "closed"}:
+            marking = " ".join(filterfalse(_NEUTRAL_NAME.search, names.split()))
+            words = {word.lower() for word in _NAME_PART.findall(marking)}
+    if words & _FURNITURE_WORDS:
         return _FURNITURE
     if name in ("article", "main") or role in ("article", "main"):
         declared = _ARTICLE if "article" in (name, role) else _MAIN
+        if declared == outer == _ARTICLE:
+            # An article inside another is a comment on it.
+            return _WRAPPED_ARTICLE
         return _WRAPPED_ARTICLE if outer < _UNMARKED else max(outer, declared)
     # The header of an article holds its title; any other header is the site's.
     is_site_header = "header" in {name, *words} and outer == _UNMARKED

@@ -1,8 +1,8 @@
 """The main text of web pages: what remains after deleting the lines of their nearest neighbours."""
 
 import re
-from collections.abc import Sequence
-from itertools import accumulate, compress, islice, pairwise
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, islice, pairwise
 from math import isqrt
 from operator import methodcaller
 from os.path import commonprefix
@@ -13,24 +13,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.llm.html_lines import PageLines, page_lines
+from lendframe.llm.html_lines import Page, read_page
 from lendframe.llm.tasks import map_texts
 from lendframe.operators.joins import summarize
 from lendframe.operators.ordered import number_rows
 from lendframe.sources.scratch import materialize
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_OUTLINE = pa.struct(
-    {
-        "digest": pa.int64(),
-        "headline": pa.int64(),
-        "lines": pa.list_(pa.int64()),
-        "chars": pa.list_(pa.int32()),
-        "declared": pa.list_(pa.bool_()),
-    }
+_LINE = pa.struct(
+    {"hash": "int64", "chars": "int32", "join": "int32", "is_headline": "bool", "declared": "bool"}
 )
+_OUTLINE = pa.struct({"digest": pa.int64(), "subject": pa.int64(), "lines": pa.list_(_LINE)})
 _CONTENT = pa.struct({"digest": pa.int64(), "lines": pa.list_(pa.string())})
-# A neighbour with a page's headline, its longest line and this much of its text is a copy of it.
+# A neighbour with a page's titles, its longest line and this much of its text is a copy of it.
 _COPY_SHARE = 0.8
 
 
@@ -41,8 +36,9 @@ def extract_main_text(pages: DataFrame, output: str = "text") -> DataFrame:
     shares more folders with it, or with both on a tie, and the lines they have in common go: they
     are the site's template. Markup corrects that in two ways. What it marks as menus, adverts,
     comments and the like goes even if it differs on every page, and the paragraphs of a declared
-    article stay even if a neighbour quotes them. Only line hashes are sorted, in ranges that spread
-    a large host over many tasks, and pages are shuffled once at most.
+    article stay even if a neighbour quotes them. If a headline is left, the smallest element around
+    it that holds most of the remaining text bounds the article. Only line hashes are sorted, in
+    ranges that spread a large host over many tasks, and pages are shuffled once at most.
 
     Blocks are joined by newlines, with references decoded and white space collapsed. Null or empty
     HTML gives an empty text. Copies of a page are not its neighbours, and a page without a host or
@@ -102,11 +98,11 @@ def common_lines(lines: Sequence[int], other: Sequence[int]) -> set[int]:
 def _template_lines(outlines: DataFrame) -> DataFrame:
     """For each ``host`` and ``digest`` that loses any, which eligible lines are ``deleted``."""
     hosted = outlines.where("host <> '' AND size(lines) > 0")
-    page = "min(struct(path, digest, headline, lines, chars, declared))"
+    page = "min(struct(path, digest, subject, lines))"
     distinct = materialize(summarize(hosted, ["host", "digest"], page=page))
     paired = in_order = number_rows(distinct, ["host", "page.path", "digest"], "place")
     for name, step in (("previous", 1), ("next", -1)):
-        neighbour = f"struct(page.path, page.headline, page.lines) AS {name}"
+        neighbour = f"struct(page.path, page.subject, page.lines.hash) AS {name}"
         shifted = in_order.selectExpr("host", f"place + {step} AS place", neighbour)
         paired = paired.join(shifted, ["host", "place"], "left")
 
@@ -120,38 +116,66 @@ def _template_lines(outlines: DataFrame) -> DataFrame:
 
 
 def _deleted(page: dict, *neighbours: dict | None) -> list[bool]:
+    lines, shared = page["lines"], _shared_with_nearest(page, filter(None, neighbours))
+    remaining = [
+        line["chars"] * (line["declared"] or at not in shared) for at, line in enumerate(lines)
+    ]
+    article = _around_headline(lines, remaining)
+    return [not (remaining[at] and at in article) for at, line in enumerate(lines) if line["chars"]]
+
+
+def _shared_with_nearest(page: dict, neighbours: Iterable[dict]) -> set[int]:
+    hashes, chars = ([line[field] for line in page["lines"]] for field in ("hash", "chars"))
     aligned = []
-    for other in filter(None, neighbours):
-        common = common_lines(page["lines"], other["lines"])
-        is_copy = sum(page["chars"][at] for at in common) >= _COPY_SHARE * sum(page["chars"])
-        if not (is_copy and page["headline"] == other["headline"]):
+    for other in neighbours:
+        common = common_lines(hashes, other["hash"])
+        is_alike = sum(chars[at] for at in common) >= _COPY_SHARE * sum(chars)
+        if not (is_alike and page["subject"] == other["subject"]):
             folders = [re.split(r"[/?]", each["path"])[:-1] for each in (page, other)]
             aligned.append((len(commonprefix(folders)), common))
     nearest = [common for depth, common in aligned if depth == max(d for d, _ in aligned)]
-    shared = set.intersection(*nearest) if nearest else set()
-    eligible = (at for at, chars in enumerate(page["chars"]) if chars)
-    return [at in shared and not page["declared"][at] for at in eligible]
+    return set.intersection(*nearest) if nearest else set()
+
+
+def _around_headline(lines: list[dict], chars: list[int]) -> range:
+    """The lines of the smallest element with the first headline and most of the other text."""
+    start = next((at for at, line in enumerate(lines) if line["is_headline"] and chars[at]), None)
+    if start is None:
+        return range(len(lines))
+    before = list(accumulate([*chars[:start], 0, *chars[start + 1 :]], initial=0))
+    joins, end = [-1, *(line["join"] for line in lines[1:]), -1], start + 1
+    while 2 * (before[end] - before[start]) < before[-1]:
+        depth = max(joins[start], joins[end])
+        while joins[start] >= depth:
+            start -= 1
+        while joins[end] >= depth:
+            end += 1
+    return range(start, end)
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:
     outlines = []
-    for page in map(page_lines, htmls.to_pylist()):
-        chars = [len(text) * eligible for text, eligible in zip(page.texts, page.eligible)]
-        longest = max(compress(page.texts, page.eligible), key=len, default="")
-        headline, lines = _hash(page.headline + longest), list(map(_hash, page.texts))
-        outlines.append((_digest(page), headline, lines, chars, page.declared))
+    for page in map(read_page, htmls.to_pylist()):
+        longest = max((line.text for line in page.lines if line.eligible), key=len, default="")
+        subject = [page.title, longest, *(line.text for line in page.lines if line.is_headline)]
+        lines = [
+            (_hash(text), len(text) * eligible, join, is_headline, declared)
+            for text, join, is_headline, eligible, declared in page.lines
+        ]
+        outlines.append((_digest(page), _hash("\n".join(subject)), lines))
     return pa.array(outlines, _OUTLINE)
 
 
 def _contents(htmls: pa.Array) -> pa.Array:
-    pages = map(page_lines, htmls.to_pylist())
-    contents = [(_digest(page), list(compress(page.texts, page.eligible))) for page in pages]
+    contents = [
+        (_digest(page), [line.text for line in page.lines if line.eligible])
+        for page in map(read_page, htmls.to_pylist())
+    ]
     return pa.array(contents, _CONTENT)
 
 
-def _digest(page: PageLines) -> int:
-    marks = bytes(page.eligible + page.declared).hex()
-    return _hash("\n".join([marks, page.headline, *page.texts]))
+def _digest(page: Page) -> int:
+    return _hash(repr(page))
 
 
 def _hash(text: str) -> int:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendframe.llm.html_lines import page_lines
+from lendframe.llm.html_lines import read_page
 from lendframe.llm.page_differencing import common_lines, extract_main_text
 from lendframe.llm.queries import run_main_text
 from tests.llm.corpus import prose
@@ -57,13 +57,14 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
         ("<article><p>x<div class=ad>Buy</div><ul><li>y<li><a href=z>z</a></ul>", ["x", "y", "z"]),
         ("<form><div class=with-sidebar><article><p>Text</article></div></form>", ["Text"]),
         ("</div></p>x<div>" + "<b>" * 20_000 + "y" + "</i>" * 20_000 + "<a href='", ["x", "y"]),
+        ("<div class='page has-sidebar'><div class=post-header>T</div><p>x", ["T", "x"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<nav>Only a menu</nav><script>never closed", []),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_is_read_into_lines(html, expected):
-    page = page_lines(html)
-    assert [text for text, eligible in zip(page.texts, page.eligible) if eligible] == expected
+    assert [line.text for line in read_page(html).lines if line.eligible] == expected
 
 
 def test_lines_shared_with_the_nearest_pages_go(strained):
@@ -95,6 +96,20 @@ def test_lines_shared_with_the_nearest_pages_go(strained):
     assert bag(found) == bag((url, "\n".join(lines), "b", "c") for url, _, lines in cases)
 
 
+def test_unmarked_comments_and_teasers_that_differ_on_every_page_go(spark):
+    layouts = [
+        "<h1>Site</h1><div>{0}</div><div><div><div><h1>{1}</h1></div><p>{2}<p>{3}</div><p>{0}",
+        "<table><tr><td>{0}<td><h1>{1}</h1>{2}<br>{3}<td>{0}</table>",
+        "<article><div><h1>{1}</h1><p>{2}</div><p>{3}<article>{0}</article></article><article>{0}",
+    ]
+    rows = [
+        (n, f"//{n % 3}.example/{n}", layouts[n % 3].format(f"Aside {n}", *story(n)))
+        for n in range(9)
+    ]
+    found = extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text")
+    assert bag(found) == bag((n, "\n".join(story(n))) for n in range(9))
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, SCHEMA, [])).collect() == []
 
