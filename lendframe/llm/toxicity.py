@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from lendframe.llm.sketches import ShingleSets
 from lendframe.llm.tasks import Shared, map_texts, slices
 from lendframe.llm.window_classifier import WindowClassifier
-from lendframe.operators.joins import summarize
-from lendframe.operators.ordered import top_per_group
+from lendframe.operators.joins import summarize, union_all
 
 
 def fit_toxicity_model(
@@ -29,13 +28,14 @@ def fit_toxicity_model(
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     marked = summarize(known, ["doc_id"], toxic="max(toxic)")
     present = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = top_per_group(present, ["toxic"], [f"xxhash64({seed}L, doc_id)"], rows_per_class)
+    lots = present.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
+    drawn = union_all(lots.where(f"toxic = {n}").sort("lot").limit(rows_per_class) for n in (0, 1))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     fitting = texts.where(f"octet_length(text) <= {bytes_per_class // 10}")
-    once = summarize(fitting, ["toxic", "place"], text="min(text)")
-    so_far = F.expr("sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY place)")
+    once = summarize(fitting, ["toxic", "lot"], text="min(text)")
+    so_far = F.expr("sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY lot)")
     bounded = once.withColumn("so_far", so_far).where(f"so_far <= {bytes_per_class}")
-    sample = bounded.toArrow().sort_by([("place", "ascending"), ("toxic", "ascending")])
+    sample = bounded.toArrow().sort_by("lot")
     texts, toxic = sample["text"].combine_chunks().cast(pa.string()), sample["toxic"].to_numpy()
     originals = _originals(texts, toxic)
     return WindowClassifier(texts.take(originals), toxic[originals], seed)
