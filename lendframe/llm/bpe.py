@@ -33,7 +33,8 @@ def encode_texts(
     text has no ids, special tokens written in a text get their ids, and none is added. Other
     columns pass through, except one named like ``output``, which is replaced.
     """
-    encoder = Shared(docs.sparkSession, compile_tokenizer(tokenizer_path))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    encoder = Shared(docs.sparkSession, lambda: compile_tokenizer(definition))
     ids = map_texts(text, ID_LISTS, lambda texts: encoder.value(texts), ENCODING_SLICE_BYTES)
     return docs.withColumn(output, ids)
 
@@ -46,7 +47,8 @@ def decode_ids(
     The tokenizer's decoder joins the labels; without one they are joined by spaces. A null list
     gives an empty text, and null or unknown ids are skipped. ``output`` replaces any namesake.
     """
-    shared = Shared(rows.sparkSession, _Labels(Tokenizer.from_file(tokenizer_path)))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    shared = Shared(rows.sparkSession, lambda: _Labels(definition))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:
@@ -58,8 +60,8 @@ def decode_ids(
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded`` as the two functions above do, but in one Python worker."""
-    labels = _Labels(Tokenizer.from_file(tokenizer_path))
-    shared = Shared(docs.sparkSession, (compile_tokenizer(tokenizer_path), labels))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    shared = Shared(docs.sparkSession, lambda: (compile_tokenizer(definition), _Labels(definition)))
 
     def both(texts: pa.Array) -> pa.Array:
         encode, decode = shared.value
@@ -70,14 +72,15 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text")
     return with_fields(docs, map_texts(text, result, both, ENCODING_SLICE_BYTES))
 
 
-def compile_tokenizer(tokenizer_path: str) -> PieceEncoder:
-    """An encoder of arrays of texts. Raises ValueError for a tokenizer it cannot match exactly."""
-    tokenizer = _AutomatonTokenizer(Path(tokenizer_path).read_text("utf-8"))
+def compile_tokenizer(definition: str) -> PieceEncoder:
+    """An encoder from a tokenizer's JSON. Raises ValueError for one it cannot match exactly."""
+    tokenizer = _AutomatonTokenizer(definition)
     return PieceEncoder(tokenizer, tokenizer.special)
 
 
 class _Labels:
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, definition: str) -> None:
+        tokenizer = Tokenizer.from_str(definition)
         size = max(tokenizer.get_vocab().values()) + 1
         self._labels = pa.array([tokenizer.id_to_token(token) for token in range(size)])
         self._decoder = tokenizer.decoder

@@ -79,8 +79,8 @@ def judge_quality(
 
 def _scored(docs: DataFrame, model: KneserNeyModel, broadcast_trigrams: int) -> DataFrame:
     """The statistics of each text, and the ``surprise`` of all its words together."""
-    head = Shared(docs.sparkSession, model.frequent_trigrams(broadcast_trigrams))
-    vocabulary = model.vocabulary
+    vocabulary, frequent = model.vocabulary, model.frequent_trigrams(broadcast_trigrams)
+    head = Shared(docs.sparkSession, lambda: frequent)
 
     def measure(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)

@@ -16,12 +16,15 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 class AttentiveBiGru:
     """Gives each window of feature vectors one logit."""
 
-    def __init__(self, features: int, hidden: int, random: np.random.Generator) -> None:
+    def __init__(self, weights: Arrays) -> None:
+        self.weights, self.hidden = weights, len(weights["query"])
+
+    @classmethod
+    def untrained(cls, features: int, hidden: int, random: np.random.Generator) -> "AttentiveBiGru":
         def drawn(*shape: int) -> np.ndarray:
             return random.normal(0, shape[-1] ** -0.5, shape).astype(np.float32)
 
-        self.hidden = hidden
-        self.weights = {
+        weights = {
             "input": drawn(2, 3 * hidden, features),
             "recurrent": drawn(2, 3 * hidden, hidden),
             "bias": np.zeros((2, 3 * hidden, 1), np.float32),
@@ -30,6 +33,7 @@ class AttentiveBiGru:
             "output": drawn(2 * hidden),
             "offset": np.zeros(1, np.float32),
         }
+        return cls(weights)
 
     def logits(self, inputs: np.ndarray, filled: np.ndarray) -> np.ndarray:
         """``filled`` marks, per step and window, what is not padding; only that gets attention."""

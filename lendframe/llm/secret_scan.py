@@ -130,7 +130,7 @@ def find_secrets(
     Each row is scanned whole and on its own, repeated rows too, with no shuffle. A null or empty
     text has no spans. Other columns pass through, except one named like ``output``.
     """
-    scanner = Shared(docs.sparkSession, _Scanner(formats, min_log_odds))
+    scanner = Shared(docs.sparkSession, lambda: _Scanner(formats, min_log_odds))
 
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([spans for _, spans in scanner.value.scan(texts)], _SPANS)
@@ -149,7 +149,7 @@ def redact_secrets(
 
     A null text stays null, and all rows and other columns stay as they are.
     """
-    scanner = Shared(docs.sparkSession, _Scanner(formats, min_log_odds))
+    scanner = Shared(docs.sparkSession, lambda: _Scanner(formats, min_log_odds))
 
     def redact(texts: pa.Array) -> pa.Array:
         scanned = scanner.value.scan(texts)

@@ -19,16 +19,16 @@ SLICE_BYTES = 4 << 20
 
 
 class Shared(Generic[Value]):
-    """A broadcast model. Each Python worker unpacks it once and keeps it between tasks."""
+    """A value that each Python worker builds once, by a broadcast function, and keeps."""
 
-    def __init__(self, spark: SparkSession, value: Value) -> None:
-        self._broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    def __init__(self, spark: SparkSession, build: Callable[[], Value]) -> None:
+        self._broadcast = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     @property
     def value(self) -> Value:
         box = self._broadcast.value
-        if "packed" in box:
-            box["value"] = pickle.loads(box.pop("packed"))
+        if "value" not in box:
+            box["value"] = pickle.loads(box["build"])()
         return box["value"]
 
 

@@ -51,7 +51,7 @@ def write_token_store(
     if end_id < 0:
         raise ValueError("end_id must not be negative")
     tokenizer = _LibraryTokenizer(tokenizer_path)
-    encoder = Shared(docs.sparkSession, PieceEncoder(tokenizer, tokenizer.special))
+    encoder = Shared(docs.sparkSession, lambda: PieceEncoder(tokenizer, tokenizer.special))
     codes = _codes_uri(folder)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
@@ -90,7 +90,7 @@ def map_token_store(
     function: Callable[[pa.ListArray], Mapping[str, pa.Array]],
     columns: str,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``start``, and the ``columns`` ``function`` makes of its ids."""
+    """Per document: ``doc_id``, ``start``, and the columns that ``function`` makes of its ids."""
     codes = _codes_uri(folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

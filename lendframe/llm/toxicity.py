@@ -21,7 +21,7 @@ def fit_toxicity_model(
     """Fit the network to whole texts that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
     The sample is drawn by hash, and has at most ``rows_per_class`` texts and ``bytes_per_class``
-    of text per class; nothing else is collected. A text over a tenth of that is not drawn, and
+    of text per class, on which one task trains. A text over a tenth of that is not drawn, and
     near copies count once. Null texts, ids and labels and labels without a document are ignored.
     A document labelled both ways counts as toxic.
     """
@@ -35,10 +35,16 @@ def fit_toxicity_model(
     once = summarize(fitting, ["toxic", "lot"], text="min(text)")
     so_far = F.expr("sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY lot)")
     bounded = once.withColumn("so_far", so_far).where(f"so_far <= {bytes_per_class}")
-    sample = bounded.toArrow().sort_by("lot")
-    texts, toxic = sample["text"].combine_chunks().cast(pa.string()), sample["toxic"].to_numpy()
-    originals = _originals(texts, toxic)
-    return WindowClassifier(texts.take(originals), toxic[originals], seed)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("lot")
+        texts, toxic = sample["text"].combine_chunks().cast(pa.string()), sample["toxic"].to_numpy()
+        originals = _originals(texts, toxic)
+        model = WindowClassifier.fit(texts.take(originals), toxic[originals], seed)
+        return pa.table({"model": [model.to_bytes()]})
+
+    fitted = bounded.groupBy().applyInArrow(fit, "model binary").collect()
+    return WindowClassifier.from_bytes(fitted[0].model) if fitted else WindowClassifier(prior=0.0)
 
 
 def score_toxicity(
@@ -59,7 +65,7 @@ def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float = 0.5)
 
 
 def _score(docs: DataFrame, model: WindowClassifier, text: str) -> Column:
-    shared = Shared(docs.sparkSession, model)
+    shared = Shared(docs.sparkSession, lambda: model)
     return map_texts(text, pa.float64(), lambda texts: pa.array(shared.value.score(texts)))
 
 

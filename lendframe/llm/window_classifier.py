@@ -8,6 +8,7 @@ document's worst window and learns from those.
 """
 
 from collections.abc import Iterator
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -39,20 +40,42 @@ _WINDOWS_AT_ONCE = 512
 
 
 class WindowClassifier:
-    """Fitted on construction to ``texts`` and their 0/1 ``labels``.
+    """Scores texts from 0 to 1. A text without words always scores 0.
 
-    Unless texts with words of both classes are given, every text with words gets the smoothed
-    share of positive labels. A text without words always scores 0.
+    Unless fitted to texts with words of both classes, it gives every other text the smoothed share
+    of positive labels.
     """
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> None:
+    def __init__(self, prior: float) -> None:
+        self._prior, self._network = prior, None
+
+    @classmethod
+    def fit(cls, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> "WindowClassifier":
         words = _folded_words(texts)
         labels = labels[words.counts > 0]
         words = Words(words.spellings, words.ids, words.counts[words.counts > 0])
-        self._prior = (labels.sum() + 0.25) / (len(labels) + 1)
-        self._network = None
+        model = cls((labels.sum() + 0.25) / (len(labels) + 1))
         if 0 < labels.sum() < len(labels):
-            self._fit(words, labels, np.random.default_rng(seed))
+            model._fit(words, labels, np.random.default_rng(seed))
+        return model
+
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive."""
+        arrays, archive = {"prior": self._prior}, BytesIO()
+        if self._network:
+            arrays |= {"keys": self._keys, "evidence": self._evidence}
+            arrays |= {"embeddings": self._embeddings, **self._network.weights}
+        np.savez(archive, **arrays)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "WindowClassifier":
+        arrays = dict(np.load(BytesIO(archive)))
+        model = cls(float(arrays.pop("prior")))
+        if arrays:
+            model._keys, model._evidence = arrays.pop("keys"), arrays.pop("evidence")
+            model._embeddings, model._network = arrays.pop("embeddings"), AttentiveBiGru(arrays)
+        return model
 
     def score(self, texts: pa.Array) -> np.ndarray:
         words = _folded_words(texts)
@@ -73,7 +96,8 @@ class WindowClassifier:
         self._evidence = _evidence(tallies, share)
         others = [_evidence(tallies - np.eye(2)[:, [label]], share) for label in (0, 1)]
         self._embeddings = np.zeros((_EMBEDDING, tallies.shape[1]), np.float32)
-        self._network = AttentiveBiGru(2 * (len(self._evidence) + _EMBEDDING), _HIDDEN, random)
+        features = 2 * (len(self._evidence) + _EMBEDDING)
+        self._network = AttentiveBiGru.untrained(features, _HIDDEN, random)
         optimizer = Adam(self._network.weights, _NETWORK_RATE, _NETWORK_DECAY)
         classes = [_Windows(words, labels == label) for label in (0, 1)]
         # Batches keep the sample's class balance, but never starve either class.
@@ -118,7 +142,8 @@ class WindowClassifier:
 
     def _rows(self, keys: np.ndarray) -> np.ndarray:
         """Each feature's row in the tables. Rare and unseen features share the last one."""
-        return pc.index_in(pa.array(keys), self._keys).fill_null(len(self._keys)).to_numpy()
+        rows = pc.index_in(pa.array(keys), pa.array(self._keys))
+        return rows.fill_null(len(self._keys)).to_numpy()
 
     def _inputs(self, rows: np.ndarray, counts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         """The input vector of each word, and last a zero vector for padding."""
@@ -192,7 +217,7 @@ def _features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _documents_per_feature(
     words: Words, labels: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> tuple[pa.Array, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """The features of several documents, and per label how many; then a column for all others."""
     coded = pa.array(keys).dictionary_encode()
     feature, total = coded.indices.to_numpy(), len(coded.dictionary)
@@ -203,7 +228,7 @@ def _documents_per_feature(
         # Indexed addition counts a repeated index once, as a count of documents must.
         tallies[label, feature[ranges(first[ids], counts[ids])]] += 1
     common = tallies.sum(axis=0) >= _MIN_DOCUMENTS
-    return coded.dictionary.filter(common), np.pad(tallies[:, common], ((0, 0), (0, 1)))
+    return coded.dictionary.to_numpy()[common], np.pad(tallies[:, common], ((0, 0), (0, 1)))
 
 
 def _evidence(tallies: np.ndarray, share: float) -> np.ndarray:

@@ -49,7 +49,7 @@ def test_cutting_and_a_cache_that_keeps_overflowing_change_no_id(name, monkeypat
     monkeypatch.setattr(pieces, "_SLOT_BITS", 6)
     monkeypatch.setattr(pieces, "_REMEMBERED_IDS", 3000)
     library, dice = Tokenizer.from_file(tokenizer_file(name)), Random(0)
-    encoder = compile_tokenizer(tokenizer_file(name))
+    encoder = compile_tokenizer(library.to_str())
     for _ in range(30):
         texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(25))) for _ in range(60)]
         expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
@@ -87,9 +87,8 @@ def test_digests_of_a_text_of_null_and_of_no_rows(spark):
     assert round_trip_digests(documents(spark, []), path).collect() == []
 
 
-def test_a_tokenizer_that_cannot_be_compiled_is_refused(tmp_path):
+def test_a_tokenizer_that_cannot_be_compiled_is_refused():
     definition = json.loads(Path(tokenizer_file(WORD_TOKENIZER)).read_text("utf-8"))
     definition["model"]["dropout"] = 0.1
-    (tmp_path / "random.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="dropout"):
-        compile_tokenizer(str(tmp_path / "random.json"))
+        compile_tokenizer(json.dumps(definition))

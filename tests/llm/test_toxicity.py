@@ -29,7 +29,7 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    network = AttentiveBiGru(3, 2, random)
+    network = AttentiveBiGru.untrained(3, 2, random)
     network.weights = {name: random.normal(size=w.shape) for name, w in network.weights.items()}
     inputs, labels = random.normal(size=(5, 3, 4)), np.array([0, 1, 1, 0])
     filled = np.arange(5)[:, None] < [5, 1, 3, 4]
