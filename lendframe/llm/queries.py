@@ -19,8 +19,7 @@ from lendframe.llm.secret_scan import BASE_PATTERNS, corpus_formats, find_secret
 from lendframe.llm.token_store import map_token_store, write_token_store
 from lendframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from lendframe.operators.ordered import number_rows
-from lendframe.sources.files import Files
-from lendframe.sources.scratch import new_folder
+from lendframe.sources.scratch import trial_folder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 MIX_WEIGHTS, MIX_VOLUME, MIX_MAX_EPOCHS = (3, 1, 2), 1.5, 2.0
@@ -78,11 +77,9 @@ def run_token_store(
 
     Without ``output_dir`` the store is a trial that lasts as long as the application.
     """
-    folder = output_dir or new_folder(spark, "tokens")
+    folder = output_dir or trial_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_store(docs, folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
-    if not output_dir:
-        Files(spark, folder).remove_at_exit(folder)
     return map_token_store(spark, folder, _lengths_and_checksums, "n_tokens long, ids_crc32 long")
 
 
