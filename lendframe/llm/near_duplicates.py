@@ -42,8 +42,9 @@ def near_duplicate_groups(
     threshold with a chance of about ``miss_rate`` at most. Texts of any length are read whole.
 
     A text that is null or has no words links with nothing, and one with too few words is a single
-    shingle. Rows that share an id are one document with the links of all of them. A row without an
-    id has no component and is kept. Other columns are ignored, and no rows give no rows.
+    shingle. Repeated rows get the same result; different texts under one id each get their own, but
+    may join their groups. A row without an id has no component and is kept. Other columns are
+    ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")
@@ -74,7 +75,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each group that :func:`near_duplicate_groups` finds.
 
-    Of rows that share the kept id, the one whose text sorts first stays. Rows without an id stay.
+    An id goes if any of its rows is not kept; otherwise the row whose text sorts first stays. Rows
+    without an id stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, similarity)
     dropped = materialize(groups.where("NOT kept").select("doc_id"))
@@ -88,7 +90,8 @@ def _sketched(docs: DataFrame, shingle_words: int, band_rows: int) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, shingle_words)
         bands = sets.bands(band_rows)
-        buckets = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands.shape[1], bands.ravel())
+        offsets = np.arange(len(texts) + 1) * bands.shape[1]
+        buckets = pa.ListArray.from_arrays(offsets, bands.ravel())
         return to_records(
             n_shingles=sets.sizes, digest=sets.digests(), buckets=buckets, parity=sets.parities()
         )
@@ -106,16 +109,17 @@ def _link(docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fract
     texts = materialize(matching(nodes, crowd, ["node"]).distinct())
 
     spokes = summarize(crowd, ["node"], b="min_by(pivot, xxhash64(pivot))").where("node <> b")
-    links = _confirmed(spokes.withColumnRenamed("node", "a"), texts, shingle_words, threshold)
-    labels = connected_components(links)
+    checked = spokes.selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
+    labels = connected_components(_confirmed(checked, texts, shingle_words, threshold))
     for partners in _PARTNERS_PER_PASS:
         crowd = materialize(_unsettled(crowd.select("bucket", "node"), labels))
         proposed = materialize(_proposals(crowd, sets, threshold, partners))
-        held_back = proposed.agg(F.bool_or("held_back")).first()[0]
-        if held_back is not None:
-            found = _confirmed(proposed.select("a", "b").distinct(), texts, shingle_words, threshold)
-            labels = _merged(labels, found)
-        if not held_back:
+        new = materialize(proposed.select("a", "b").subtract(checked))
+        if not new.isEmpty():
+            checked = checked.union(new)
+            found = materialize(_confirmed(new, texts, shingle_words, threshold))
+            labels = labels if found.isEmpty() else _merged(labels, found)
+        if proposed.where("held_back").isEmpty():
             break
     return labels
 
@@ -134,7 +138,7 @@ def _confirmed(
     for end in ("a", "b"):
         pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), [end], "inner")
     is_similar = F.arrow_udf(similar, "boolean").asNondeterministic()("text_a", "text_b")
-    return materialize(pairs.where(is_similar).select("a", "b"))
+    return pairs.where(is_similar).select("a", "b")
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -143,14 +147,15 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
         links = lookup(links, labels.selectExpr(f"node AS {end}", "component"), [end])
         links = links.withColumn(end, F.coalesce("component", end)).drop("component")
     joined = connected_components(links)
-    renamed = lookup(labels, joined.selectExpr("node AS component", "component AS new"), ["component"])
+    renamed = lookup(labels, joined.toDF("component", "new"), ["component"])
     earlier = renamed.selectExpr("node", "coalesce(new, component) AS component")
     return materialize(earlier.unionByName(joined.join(labels, "node", "left_anti")))
 
 
 def _unsettled(crowd: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets with several components. Those of the largest need not probe."""
-    members = lookup(crowd, labels, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    labelled = lookup(crowd, labels, ["node"])
+    members = labelled.withColumn("component", F.coalesce("component", "node"))
     buckets = summarize(
         summarize(members, ["bucket", "component"], n="count(*)"),
         ["bucket"],
