@@ -8,11 +8,25 @@ import numpy as np
 
 Arrays = dict[str, np.ndarray]
 
+# The chance that a negative is labelled positive. Allowing for it keeps training from finding
+# fault in such texts at any cost.
+STRAY_LABELS = 0.01
+
+# What a bag's logit gains each time the number of equally strong windows grows by a factor of e.
+_SOFTNESS = 4.0
+# Most windows are negative, so an untrained network starts out leaning that way.
+_FIRST_OFFSET = -1.5
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def bag_logits(logits: np.ndarray, bags: np.ndarray) -> np.ndarray:
+    """A soft maximum per bag of windows: one strong window is enough, and weaker ones add up."""
+    return _SOFTNESS * np.log(np.bincount(bags, np.exp(logits.astype(np.float64))))
+
+
 class AttentiveBiGru:
     """Gives each window of feature vectors one logit."""
 
@@ -31,7 +45,7 @@ class AttentiveBiGru:
             "key": drawn(hidden, 2 * hidden),
             "query": drawn(hidden),
             "output": drawn(2 * hidden),
-            "offset": np.zeros(1, np.float32),
+            "offset": np.full(1, _FIRST_OFFSET, np.float32),
         }
         return cls(weights)
 
@@ -40,14 +54,21 @@ class AttentiveBiGru:
         return self._pool(self._states(inputs), filled)[0]
 
     def gradients(
-        self, inputs: np.ndarray, filled: np.ndarray, labels: np.ndarray
+        self, inputs: np.ndarray, filled: np.ndarray, labels: np.ndarray, bags: np.ndarray
     ) -> tuple[Arrays, np.ndarray]:
-        """The gradients of the mean cross-entropy for the weights and for the inputs."""
+        """The gradients of the mean cross-entropy for the weights and for the inputs.
+
+        There is a label per bag, and ``bags`` gives each window's.
+        """
         weights, tape = self.weights, []
         states = self._states(inputs, tape)
         logits, keys, attention, pooled = self._pool(states, filled)
 
-        d_logits = ((sigmoid(logits) - labels) / len(labels)).astype(inputs.dtype)
+        of_bag = bag_logits(logits, bags)
+        slopes = _SOFTNESS * np.exp(logits - of_bag[bags] / _SOFTNESS)
+        chance = sigmoid(of_bag)
+        trusted = labels * chance / (STRAY_LABELS + (1 - STRAY_LABELS) * chance)
+        d_logits = (slopes * (chance - trusted)[bags] / len(labels)).astype(inputs.dtype)
         d_pooled = np.outer(weights["output"], d_logits)
         d_scores = attention * ((states - pooled) * d_pooled).sum(axis=1)
         d_keys = d_scores[:, None] * weights["query"][:, None] * (1 - keys**2)
@@ -106,18 +127,23 @@ class AttentiveBiGru:
 
 
 class Adam:
-    """Updates ``weights`` in place (Kingma and Ba, 2015), with decoupled weight decay."""
+    """Updates ``weights`` in place (Kingma and Ba, 2015), with decoupled weight decay.
+
+    The ``rate`` falls evenly to zero over the ``planned`` steps.
+    """
 
-    def __init__(self, weights: Arrays, rate: float, decay: float) -> None:
-        self._weights, self._rate, self._decay, self._steps = weights, rate, decay, 0
+    def __init__(self, weights: Arrays, rate: float, decay: float, planned: int) -> None:
+        self._weights, self._rate, self._decay = weights, rate, decay
+        self._steps, self._planned = 0, planned
         self._mean = {name: np.zeros_like(value) for name, value in weights.items()}
         self._square = {name: np.zeros_like(value) for name, value in weights.items()}
 
     def step(self, gradients: Arrays) -> None:
+        rate = self._rate * (1 - self._steps / self._planned)
         self._steps += 1
         correction = (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             self._mean[name] += 0.1 * (gradient - self._mean[name])
             self._square[name] += 0.001 * (gradient**2 - self._square[name])
             direction = correction * self._mean[name] / (np.sqrt(self._square[name]) + 1e-8)
-            self._weights[name] -= self._rate * (direction + self._decay * self._weights[name])
+            self._weights[name] -= rate * (direction + self._decay * self._weights[name])

@@ -50,7 +50,7 @@ def fit_toxicity_model(
 def score_toxicity(
     docs: DataFrame, model: WindowClassifier, text: str = "text", output: str = "toxicity"
 ) -> DataFrame:
-    """Add each text's score from 0 to 1: the highest among all its overlapping windows.
+    """Add each text's score from 0 to 1: that of its worst passage of overlapping windows.
 
     Each row is scored whole, from its text alone and with no shuffle, so equal texts score alike.
     A text that is null or has no words scores 0. Other columns pass through, except one named

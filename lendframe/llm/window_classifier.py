@@ -1,41 +1,37 @@
-"""A text classifier that scores overlapping windows of words and takes the worst of them.
+"""A text classifier that scores all overlapping windows of words and goes by the worst passage.
 
 Each word reaches the network twice: as itself, and as its character n-grams, which carry over to
 unseen spellings. Either input is a learned embedding plus how strongly the training labels are
-associated with it. That association leaves out the document being trained on, so the network
-learns how far to trust it on new text. Labels are per document, so training repeatedly picks each
-document's worst window and learns from those.
+associated with it. In training, that association comes from other documents only, so the network
+learns how far to trust it on new text.
+
+A passage is a run of windows, and scores the soft maximum of its worst few. So one bad window is
+enough, doubtful ones count only close together, and length alone never adds up to a verdict.
+Labels are per document, so training repeatedly picks each one's worst passage to learn from.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from lendframe.llm.arrays import (
-    Words,
-    bytes_at,
-    hash_strings,
-    offsets_of,
-    owners,
-    ranges,
-    scramble,
-    utf8_bytes,
-)
-from lendframe.llm.recurrent import Adam, AttentiveBiGru, sigmoid
+
+from lendframe.llm.arrays import Words, offsets_of, owners, ranges
+from lendframe.llm.recurrent import Adam, AttentiveBiGru, bag_logits, sigmoid
+from lendframe.llm.word_features import Features, LabelEvidence, folded_words
 
 WINDOW_WORDS, WINDOW_STRIDE = 24, 18
 
-_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿…"
-_GRAM_BYTES, _PREFIX_BYTES = 5, (4, 6, 7, 8)
+_PASSAGE_WINDOWS, _COUNTED_WINDOWS = 16, 4
 _EMBEDDING, _HIDDEN = 3, 8
-_MIN_DOCUMENTS = 2
-_ROUNDS, _UPDATES_PER_ROUND, _BATCH = 3, 80, 48
-_NETWORK_RATE, _NETWORK_DECAY, _EMBEDDING_RATE = 0.02, 0.05, 0.3
-# The share of positives among the documents with a telltale feature, allowing for wrong labels.
-_TELLTALE_PURITY = 0.95
+_ROUNDS, _UPDATES_PER_ROUND, _BATCH = 5, 60, 48
+_NETWORK_RATE, _NETWORK_DECAY, _EMBEDDING_RATE = 0.02, 0.05, 0.03
+# The share of training passages cut down to their worst window, so that one window can decide.
+_ALONE = 0.05
+# The share whose words are treated as never seen, so that characters alone can decide.
+_UNSEEN = 0.2
+# How much more often a clean text is drawn once the network has taken it for a positive.
+_FALSE_ALARM_WEIGHT = 5
 _WINDOWS_AT_ONCE = 512
 
 
@@ -51,7 +47,7 @@ class WindowClassifier:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> "WindowClassifier":
-        words = _folded_words(texts)
+        words = folded_words(texts)
         labels = labels[words.counts > 0]
         words = Words(words.spellings, words.ids, words.counts[words.counts > 0])
         model = cls((labels.sum() + 0.25) / (len(labels) + 1))
@@ -78,163 +74,131 @@ class WindowClassifier:
         return model
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        words = _folded_words(texts)
-        if self._network is None or not len(words.ids):
-            return np.where(words.counts > 0, self._prior, 0.0)
-        keys, counts = _features(words.spellings)
-        windows = _Windows(words)
-        logits = self._logits(windows, self._inputs(self._rows(keys), counts, self._evidence))
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, windows.text, sigmoid(logits.astype(np.float64)))
+        words = folded_words(texts)
+        scores = np.where(words.counts > 0, self._prior, 0.0)
+        if self._network and len(words.ids):
+            rows = Features.of(words.spellings).rows_in(self._keys)
+            table = np.hstack([rows.strongest(self._evidence), rows.averaged(self._embeddings)])
+            table, windows = np.ascontiguousarray(table), _Windows(words.counts)
+            logits = self._logits(windows, lambda places: table.take(words.ids[places], 0))
+            scores[words.counts > 0] = sigmoid(windows.worst_passages(logits)[0])
         return scores
 
     def _fit(self, words: Words, labels: np.ndarray, random: np.random.Generator) -> None:
-        keys, counts = _features(words.spellings)
-        self._keys, tallies = _documents_per_feature(words, labels, keys, counts)
-        rows, first = self._rows(keys), offsets_of(counts)
-        share = words.counts[labels == 1].sum() / words.counts.sum()
-        self._evidence = _evidence(tallies, share)
-        others = [_evidence(tallies - np.eye(2)[:, [label]], share) for label in (0, 1)]
-        self._embeddings = np.zeros((_EMBEDDING, tallies.shape[1]), np.float32)
-        features = 2 * (len(self._evidence) + _EMBEDDING)
-        self._network = AttentiveBiGru.untrained(features, _HIDDEN, random)
-        optimizer = Adam(self._network.weights, _NETWORK_RATE, _NETWORK_DECAY)
-        classes = [_Windows(words, labels == label) for label in (0, 1)]
-        # Batches keep the sample's class balance, but never starve either class.
-        positives = round(_BATCH * np.clip(labels.mean(), 0.25, 0.75))
-        sizes = (_BATCH - positives, positives)
+        features = Features.of(words.spellings)
+        evidence = LabelEvidence(words, features, labels)
+        self._keys, self._evidence = evidence.keys, evidence.table
+        rows = features.rows_in(self._keys)
+        self._embeddings = np.zeros((_EMBEDDING, len(self._keys) + 1), np.float32)
+        width = 2 * (len(self._evidence) + _EMBEDDING)
+        self._network = AttentiveBiGru.untrained(width, _HIDDEN, random)
+        updates = _ROUNDS * _UPDATES_PER_ROUND
+        optimizer = Adam(self._network.weights, _NETWORK_RATE, _NETWORK_DECAY, updates)
+        windows, suspicion = _Windows(words.counts), np.zeros(len(labels))
+
+        def current_logits(held_out: np.ndarray) -> np.ndarray:
+            embedded = rows.averaged(self._embeddings)
+            return self._logits(
+                windows, lambda places: np.dstack([held_out[places], embedded[words.ids[places]]])
+            )
 
         for number in range(_ROUNDS):
-            worst = []
-            for windows, evidence in zip(classes, others):
-                table = self._inputs(rows, counts, evidence)
-                logits = self._logits(windows, table) if number else _strongest_word(windows, table)
-                worst.append(windows.word_ids(windows.worst(logits)))
+            held_out = evidence.out_of_fold(random)
+            # Until there is a network to rank windows, their strongest word does.
+            ranking = current_logits(held_out) if number else windows.maxima(held_out.sum(axis=1))
+            logits, passages = windows.worst_passages(ranking)
+            suspicion = np.maximum(suspicion, sigmoid(logits) * (number > 0))
             for _ in range(_UPDATES_PER_ROUND):
-                batch = [random.choice(ids, size, axis=1) for ids, size in zip(worst, sizes)]
-                self._update(batch, others, rows, first, optimizer)
+                texts = _batch(labels, suspicion, random)
+                chosen = passages[texts]
+                chosen[random.random(len(texts)) < _ALONE, 1:] = -1
+                places, filled = windows.places(chosen[chosen >= 0])
+                known, used = held_out[places[filled]], rows.take(words.ids[places[filled]])
+                bags = np.nonzero(chosen >= 0)[0]
+                unseen = (random.random(len(texts)) < _UNSEEN)[bags[np.nonzero(filled)[1]]]
+                known[unseen, : len(self._evidence)] = 0
+                used.keys[used.offsets[:-1][unseen]] = len(self._keys)
+                self._update(known, used, filled, bags, labels[texts], optimizer)
 
     def _update(
         self,
-        batch: list[np.ndarray],
-        evidence: list[np.ndarray],
-        rows: np.ndarray,
-        first: np.ndarray,
+        evidence: np.ndarray,
+        used: Features,
+        filled: np.ndarray,
+        bags: np.ndarray,
+        labels: np.ndarray,
         optimizer: Adam,
     ) -> None:
-        """One gradient step on the word ids of some negative and some positive windows."""
-        ids = np.hstack(batch)
-        labels = owners([part.shape[1] for part in batch])
-        filled = ids >= 0
-        counts = first[ids[filled] + 1] - first[ids[filled]]
-        rows = rows[ranges(first[ids[filled]], counts)]
-        negative, positive = (self._inputs(rows, counts, each)[:-1] for each in evidence)
-        inputs = np.zeros((*ids.shape, negative.shape[1]), np.float32)
-        inputs[filled] = np.where(labels[np.nonzero(filled)[1], None], positive, negative)
-        gradients, d_inputs = self._network.gradients(inputs.mT, filled, labels)
+        """One gradient step. ``evidence`` and ``used`` describe the words in ``filled`` steps."""
+        vectors = np.hstack([evidence, used.averaged(self._embeddings)])
+        inputs = np.zeros((*filled.shape, vectors.shape[1]), np.float32)
+        inputs[filled] = vectors
+        gradients, d_inputs = self._network.gradients(inputs.mT, filled, labels, bags)
         optimizer.step(gradients)
 
         d_word, d_grams = np.split(d_inputs.mT[filled][:, -2 * _EMBEDDING :], 2, axis=1)
-        d_rows = np.repeat(d_grams / (counts[:, None] - 1), counts, axis=0)
-        d_rows[offsets_of(counts)[:-1]] = d_word
+        d_rows = np.repeat(d_grams / used.gram_counts[:, None], used.gram_counts + 1, axis=0)
+        d_rows[used.offsets[:-1]] = d_word
         for embedding, gradient in zip(self._embeddings, d_rows.T.astype(np.float32)):
-            np.subtract.at(embedding, rows, _EMBEDDING_RATE * gradient)
-
-    def _rows(self, keys: np.ndarray) -> np.ndarray:
-        """Each feature's row in the tables. Rare and unseen features share the last one."""
-        rows = pc.index_in(pa.array(keys), pa.array(self._keys))
-        return rows.fill_null(len(self._keys)).to_numpy()
-
-    def _inputs(self, rows: np.ndarray, counts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        """The input vector of each word, and last a zero vector for padding."""
-        first = offsets_of(counts)[:-1]
-        own, grams = rows[first], np.delete(rows, first).astype(np.intp)
-        first_gram = first - np.arange(len(first))
-        columns = [
-            *(column[own] for column in evidence),
-            *(np.maximum.reduceat(column[grams], first_gram) for column in evidence),
-            *(column[own] for column in self._embeddings),
-            *(np.add.reduceat(each[grams], first_gram) / (counts - 1) for each in self._embeddings),
-        ]
-        return np.pad(np.stack(columns, axis=1, dtype=np.float32), ((0, 1), (0, 0)))
-
-    def _logits(self, windows: "_Windows", table: np.ndarray) -> np.ndarray:
-        parts = [self._network.logits(table.take(ids, 0).mT, ids >= 0) for ids in windows.chunks()]
+            np.subtract.at(embedding, used.keys, _EMBEDDING_RATE * gradient)
+
+    def _logits(
+        self, windows: "_Windows", inputs_at: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        parts = []
+        for start in range(0, len(windows.text), _WINDOWS_AT_ONCE):
+            places, filled = windows.places(slice(start, start + _WINDOWS_AT_ONCE))
+            inputs = inputs_at(places)
+            inputs[~filled] = 0
+            parts.append(self._network.logits(inputs.mT, filled))
         return np.concatenate(parts)
 
 
 class _Windows:
-    """Overlapping windows that cover every word of the ``chosen`` texts."""
+    """Overlapping windows that cover every word of some texts, given their word counts."""
 
-    def __init__(self, words: Words, chosen: np.ndarray | bool = True) -> None:
-        further = -(np.minimum(WINDOW_WORDS - words.counts, 0) // WINDOW_STRIDE)
-        counts = (1 + further) * ((words.counts > 0) & chosen)
-        offsets = offsets_of(words.counts)
+    def __init__(self, word_counts: np.ndarray) -> None:
+        further = -(np.minimum(WINDOW_WORDS - word_counts, 0) // WINDOW_STRIDE)
+        counts, offsets = (1 + further) * (word_counts > 0), offsets_of(word_counts)
         self.text = owners(counts)
         self._start = offsets[self.text] + WINDOW_STRIDE * ranges(np.zeros_like(counts), counts)
-        self._end, self._ids = offsets[self.text + 1], words.ids
-
-    def word_ids(self, which: slice | np.ndarray) -> np.ndarray:
-        """An array of (step, window), with -1 past the end of a text."""
-        places = self._start[which] + np.arange(WINDOW_WORDS)[:, None]
-        return np.where(places < self._end[which], self._ids.take(places, mode="clip"), -1)
-
-    def chunks(self) -> Iterator[np.ndarray]:
-        for start in range(0, len(self.text), _WINDOWS_AT_ONCE):
-            yield self.word_ids(slice(start, start + _WINDOWS_AT_ONCE))
-
-    def worst(self, logits: np.ndarray) -> np.ndarray:
-        order = np.lexsort((-logits, self.text))
-        return order[np.unique(self.text, return_index=True)[1]]
-
-
-def _strongest_word(windows: _Windows, table: np.ndarray) -> np.ndarray:
-    """Ranks windows before there is a network to do so. The embeddings are still zero."""
-    strength = table.sum(axis=1)
-    return np.concatenate([strength[ids].max(axis=0) for ids in windows.chunks()])
-
-
-def _folded_words(texts: pa.Array) -> Words:
-    words = Words.of(texts)
-    folded = pc.utf8_trim(pc.utf8_lower(words.spellings), _PUNCTUATION).dictionary_encode()
-    return Words(folded.dictionary, folded.indices.to_numpy()[words.ids], words.counts)
-
-
-def _features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word a run of keys: its hash, then the prefixes and n-grams of ``<word>``."""
-    data, offsets = utf8_bytes(pc.binary_join_element_wise("<", spellings, ">", ""))
-    starts, lengths = offsets[:-1], np.diff(offsets)
-    grams = np.maximum(lengths - _GRAM_BYTES + 1, 0)
-    counts = 1 + len(_PREFIX_BYTES) + grams
-    first = offsets_of(counts)[:-1]
-    keys = np.empty(counts.sum(), np.uint64)
-    keys[first] = hash_strings(spellings)
-    for place, size in enumerate(_PREFIX_BYTES, 1):
-        keys[first + place] = bytes_at(data, starts, np.minimum(lengths, size))
-    keys[ranges(first + counts - grams, grams)] = bytes_at(data, ranges(starts, grams), _GRAM_BYTES)
-    return scramble(keys), counts
-
-
-def _documents_per_feature(
-    words: Words, labels: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features of several documents, and per label how many; then a column for all others."""
-    coded = pa.array(keys).dictionary_encode()
-    feature, total = coded.indices.to_numpy(), len(coded.dictionary)
-    first, offsets = offsets_of(counts), offsets_of(words.counts)
-    tallies = np.zeros((2, total), np.float32)
-    for label, start, end in zip(labels, offsets, offsets[1:]):
-        ids = np.unique(words.ids[start:end])
-        # Indexed addition counts a repeated index once, as a count of documents must.
-        tallies[label, feature[ranges(first[ids], counts[ids])]] += 1
-    common = tallies.sum(axis=0) >= _MIN_DOCUMENTS
-    return coded.dictionary.to_numpy()[common], np.pad(tallies[:, common], ((0, 0), (0, 1)))
-
-
-def _evidence(tallies: np.ndarray, share: float) -> np.ndarray:
-    """Per feature: its smoothed log odds ratio, and how much likelier it is telltale than not."""
-    negative, positive = tallies.clip(0) * (tallies.sum(axis=0) >= _MIN_DOCUMENTS)
-    odds = np.log((positive / share + 4) / (negative / (1 - share) + 4))
-    purity = max(_TELLTALE_PURITY, (1 + share) / 2)
-    telltale = positive * np.log(purity / share) + negative * np.log((1 - purity) / (1 - share))
-    return np.stack([odds / 4, 3 * np.tanh(telltale.clip(0) / 16)], dtype=np.float32)
+        self._end = offsets[self.text + 1]
+
+    def places(self, which: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per (step, window): the place of its word, and whether the text reaches that far."""
+        places, end = self._start[which] + np.arange(WINDOW_WORDS)[:, None], self._end[which]
+        return np.minimum(places, end - 1), places < end
+
+    def maxima(self, values: np.ndarray) -> np.ndarray:
+        """Per window, the highest of the values that its words have."""
+        bounds = np.stack([self._start, np.minimum(self._start + WINDOW_WORDS, self._end)], axis=1)
+        return np.maximum.reduceat(np.pad(values, (0, 1)), bounds.ravel())[::2]
+
+    def worst_passages(self, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text with words: its worst passage's logit, and the windows that count in it.
+
+        These come worst first, filled up with -1. Of two overlapping windows only the worse
+        counts, so that no word does twice.
+        """
+        overlaps, rises = self.text[1:] == self.text[:-1], logits[1:] > logits[:-1]
+        outdone = np.append(overlaps & rises, False) | np.append(False, overlaps & ~rises)
+        peaks = np.flatnonzero(~outdone)
+        ahead = np.arange(len(peaks))[:, None] + np.arange(_PASSAGE_WINDOWS // 2)
+        members = peaks.take(ahead, mode="clip")
+        inside = (ahead < len(peaks)) & (members < peaks[:, None] + _PASSAGE_WINDOWS)
+        inside &= self.text[members] == self.text[peaks, None]
+        order = np.argsort(np.where(inside, -logits[members], np.inf), kind="stable")
+        counted = np.take_along_axis(np.where(inside, members, -1), order[:, :_COUNTED_WINDOWS], 1)
+        totals = bag_logits(logits[counted[counted >= 0]], np.nonzero(counted >= 0)[0])
+        text = self.text[peaks]
+        worst = np.lexsort((-totals, text))[np.unique(text, return_index=True)[1]]
+        return totals[worst], counted[worst]
+
+
+def _batch(labels: np.ndarray, suspicion: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Texts to train on. They keep the sample's class balance, but never starve either class."""
+    negative, positive = (np.flatnonzero(labels == label) for label in (0, 1))
+    size = round(_BATCH * np.clip(labels.mean(), 0.25, 0.75))
+    odds = 1 + _FALSE_ALARM_WEIGHT * suspicion[negative]
+    clean = random.choice(negative, _BATCH - size, p=odds / odds.sum())
+    return np.append(clean, random.choice(positive, size))

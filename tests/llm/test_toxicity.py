@@ -3,8 +3,10 @@ import pyarrow as pa
 import pytest
 
 from lendframe.llm.queries import run_toxicity_scores
-from lendframe.llm.recurrent import AttentiveBiGru
+from lendframe.llm.recurrent import STRAY_LABELS, AttentiveBiGru, bag_logits
 from lendframe.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from lendframe.llm.window_classifier import WindowClassifier
+from lendframe.llm.word_features import Features, LabelEvidence, folded_words
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.tables import bag, frame, read_rows
 
@@ -27,18 +29,20 @@ def model(spark):
     return fit_toxicity_model(docs, frame(spark, LABELS, labels))
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("bags", [[0, 1, 2, 3], [0, 1, 1, 1]], ids=["alone", "in bags"])
+def test_gradients_match_finite_differences(bags):
     random = np.random.default_rng(0)
     network = AttentiveBiGru.untrained(3, 2, random)
     network.weights = {name: random.normal(size=w.shape) for name, w in network.weights.items()}
-    inputs, labels = random.normal(size=(5, 3, 4)), np.array([0, 1, 1, 0])
+    inputs, labels = random.normal(size=(5, 3, 4)), np.array([0, 1, 1, 0])[: max(bags) + 1]
     filled = np.arange(5)[:, None] < [5, 1, 3, 4]
 
     def loss():
-        logits = network.logits(inputs, filled)
-        return np.mean(np.logaddexp(0, logits) - labels * logits)
+        logits = bag_logits(network.logits(inputs, filled), bags)
+        if_positive = np.logaddexp(np.log(STRAY_LABELS), logits)
+        return np.mean(np.logaddexp(0, logits) - labels * if_positive)
 
-    gradients, d_inputs = network.gradients(inputs, filled, labels)
+    gradients, d_inputs = network.gradients(inputs, filled, labels, bags)
     pairs = [(inputs, d_inputs), *((network.weights[name], gradients[name]) for name in gradients)]
     for values, gradient in pairs:
         for place in np.ndindex(values.shape):
@@ -61,6 +65,34 @@ def test_unseen_spellings_are_caught_by_their_characters(model):
     assert scores[:-1].max() < min(0.5, scores[-1])
 
 
+def test_a_doubtful_word_counts_only_where_it_recurs_nearby():
+    def using(times, apart, seed):
+        # The gaps vary, or the word's place in its window would give the label away.
+        gaps = np.random.default_rng(seed).integers(apart - 9, apart + 9, times + 1)
+        return " quibwax ".join(prose(gap, (seed, part)) for part, gap in enumerate(gaps))
+
+    times = [4, 1, 0, 0, 0] * 80
+    texts = [using(n, 200 // (n + 1), seed) for seed, n in enumerate(times)]
+    model = WindowClassifier.fit(pa.array(texts), np.array(times) // 4)
+    once, scattered, close = model.score(
+        pa.array([using(1, 100, 1001), using(4, 1000, 1002), using(4, 40, 1003)])
+    )
+    assert max(once, scattered) < 0.5 < close
+
+
+def test_a_text_is_no_evidence_for_itself():
+    words = folded_words(pa.array(["often seldom once", "often seldom", "often", "plain"]))
+    evidence = LabelEvidence(words, Features.of(words.spellings), np.array([1, 1, 1, 0]))
+    first_text = evidence.out_of_fold(np.random.default_rng(0))[:3]
+    assert first_text.any(axis=1).tolist() == [True, False, False]
+
+
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = [insulting(500, 1), "", prose(30, 2), "quibwax", prose(700, 3), "!"]
+    alone = [model.score(pa.array([text]))[0] for text in texts]
+    assert model.score(pa.array(texts)) == pytest.approx(alone, abs=1e-5)
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     rows = odd_rows([insulting(40, 1001), prose(40, 1002)])
     docs = documents(spark, rows, "toxicity")
