@@ -1,11 +1,11 @@
 """Mixing sources to target weights by systematic sampling."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.llm.tasks import text_of
 from lendframe.operators.joins import lookup, summarize
-from lendframe.operators.ordered import number_rows
+from lendframe.operators.ordered import hot_keys, number_rows, running
 from lendframe.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -40,16 +40,21 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` decides.
 
-    The plan is made from sizes alone, and the texts are shuffled once, by a hash of the row.
+    The plan is made from sizes alone, and the texts are shuffled once, by a hash of the row. A row
+    that is repeated more often than one task should take is spread over many.
     """
     stretches = _stretches(docs, weights, volume, max_epochs, seed)
     # Equal rows have consecutive places, so the first place stands for all of them.
     plan = summarize(stretches, ["identity", "rate", "offset"], first="min(place)")
     rows = docs.select(F.struct("*").alias("row"), _identity(seed).alias("identity"))
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity")) - 1
-    placed = rows.withColumn("repeat", repeat).join(plan, "identity")
-    emitted = placed.select("row", F.explode(F.array_repeat(F.lit(0), _copies("first + repeat"))))
-    return emitted.select("row.*")
+    hot, order = hot_keys(stretches, ["identity"]), ["identity"]
+    if hot.hashes is not None:
+        # Arrival alone tells equal rows apart. It is written down, so that a retry sees the same.
+        rows = materialize(rows.withColumn("arrival", F.monotonically_increasing_id()))
+        order = ["arrival"]
+    counted = running(rows, ["identity"], order, before={"repeat": ("sum", "1")}, hot=hot)
+    copies = F.array_repeat(F.lit(0), _copies("first + coalesce(repeat, 0)"))
+    return counted.join(plan, "identity").select("row", F.explode(copies)).select("row.*")
 
 
 def _stretches(

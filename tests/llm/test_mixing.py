@@ -68,3 +68,13 @@ def test_unweighted_sources_get_nothing_and_the_others_stop_at_their_ceiling(spa
     weights = frame(spark, "source string, weight double", [("a", 1.0), ("b", None), ("z", 9.0)])
     assert by_key(plan_mix(docs, weights, volume=5), "doc_id", "copies") == {0: 2, 1: 0, 2: 0}
     assert mix_sources(documents(spark, []), weights).collect() == []
+
+
+def test_a_row_that_makes_up_half_the_corpus_gets_its_planned_copies(strained):
+    docs = documents(strained, ROWS + [ROWS[30]] * len(ROWS), "arrival")
+    weights = rotating_weights(docs)
+    planned = plan_mix(docs, weights, volume=1.5).collect()
+    assert {row.copies for row in planned if row.doc_id == 30} == {1, 2}
+    assert bag(mix_sources(docs, weights, volume=1.5).select("doc_id")) == bag(
+        (row.doc_id,) for row in planned for _ in range(row.copies)
+    )
