@@ -71,7 +71,9 @@ def write_token_store(
 
     order = [F.asc_nulls_last("doc_id"), F.asc("text")]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    in_order = rows.repartitionByRange(order[0]).sortWithinPartitions(*order)
+    # Opening words spread an id that many rows share, and keep the sampled range bounds small.
+    spread = rows.repartitionByRange(order[0], F.substring("text", 1, 64))
+    in_order = spread.sortWithinPartitions(*order)
     files = materialize(in_order.mapInArrow(write, "file string, n_tokens long"))
     stream = files.withColumn("stream", F.lit(0))
     placed = running(stream, ["stream"], ["file"], before={"start": ("sum", "n_tokens")})
