@@ -1,4 +1,4 @@
-"""Finding personal data with Spark SQL functions alone: no Python runs on the executors.
+"""Finding and masking personal data with SQL functions alone: no Python runs on the executors.
 
 A regular expression proposes spans, a validator confirms them, and words nearby move the score.
 Patterns are possessive and start only where a run of their characters starts, so that long runs
@@ -154,11 +154,47 @@ def find_personal_data(
     scanned whole and on its own, repeated rows too, with no shuffle. A null or empty text has no
     spans. Other columns pass through, except one named like ``output``, which is replaced.
     """
+    return docs.withColumn(output, _spans(text, min_score, recognizers))
+
+
+def redact_personal_data(
+    docs: DataFrame,
+    text: str = "text",
+    min_score: float = 0.5,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+) -> DataFrame:
+    """Replace each span that :func:`find_personal_data` finds by its kind, such as ``[EMAIL]``.
+
+    Spans that overlap go together, under the kind of the first. A null text stays null, texts of
+    any length are masked whole, and all rows and other columns stay as they are.
+    """
+    original = F.col(text).cast("string")
+
+    def masked(spans: Column, characters: Column, reach: Column) -> Column:
+        def piece(span: Column, at: Column) -> Column:
+            gap = F.slice(characters, reach[at] + 1, span["start"].cast("int") - reach[at])
+            mask = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["start"] >= reach[at], F.concat(F.array_join(gap, ""), mask))
+
+        rest = F.substr(original, F.element_at(reach, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    def if_any(spans: Column) -> Column:
+        reach = _scan(F.array_prepend(spans["end"].cast("array<int>"), 0), F.greatest)
+        # An array finds a character in constant time, and a string by walking from its start.
+        parts = F.struct(F.split(original, "").alias("characters"), reach.alias("reach"))
+        redacted = _let(parts, lambda it: masked(spans, it["characters"], it["reach"]))
+        return F.when(F.size(spans) > 0, redacted).otherwise(original)
+
+    return docs.withColumn(text, _let(_spans(text, min_score, recognizers), if_any))
+
+
+def _spans(text: str, min_score: float, recognizers: Sequence[Recognizer]) -> Column:
     # One cheap scan spares most texts all the others.
     searched = F.when(text_of(text).rlike("[0-9@]"), text_of(text)).otherwise("")
     found = _let(searched, lambda it: F.concat(*(_confirmed_spans(it, r) for r in recognizers)))
     likely = F.filter(found, lambda span: span["base"] | (span["score"] >= min_score))
-    return docs.withColumn(output, _without_nested(likely))
+    return _without_nested(likely)
 
 
 def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from lendframe.llm.personal_data import find_personal_data
+from lendframe.llm.personal_data import find_personal_data, redact_personal_data
 from lendframe.llm.queries import run_personal_data
 from tests.llm.corpus import documents, odd_rows
 from tests.support.tables import bag
@@ -106,3 +106,14 @@ def test_the_plan_has_no_python_or_shuffle_and_no_rows_give_none(spark, sample_d
     run_personal_data(spark, sample_dir).explain()
     assert not re.findall("Python|Arrow|Exchange", capsys.readouterr().out)
     assert spans_by_text(spark, []) == {}
+
+
+def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
+    masks = {
+        "\U0001f4d8 ann@mail.example or 192.0.2.7, é": "\U0001f4d8 [EMAIL] or [IP], é",
+        "+1 555 010 0199@mail.example!": "[PHONE]!",
+        "bo@mail.example " * 3000: "[EMAIL] " * 3000,
+    }
+    redacted = redact_personal_data(documents(spark, odd_rows(masks), "reach"))
+    assert bag(redacted) == bag((*row, None, None, "extra") for row in odd_rows(masks.values()))
+    assert redact_personal_data(documents(spark, [])).collect() == []
