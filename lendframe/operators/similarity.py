@@ -10,7 +10,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.operators.joins import lookup, summarize, tiled_join, union_all, with_group_totals
+from lendframe.operators.joins import (
+    lookup,
+    matching,
+    summarize,
+    tiled_join,
+    union_all,
+    with_group_totals,
+)
 from lendframe.operators.ordered import running
 from lendframe.session import task_rows
 from lendframe.sources.scratch import materialize
@@ -20,6 +27,8 @@ _PAIR = ["item_a", "item_b"]
 _CANDIDATE = ["owner", "other", "size", "other_size"]
 # Up to this size a set has few enough pairs of early items to be looked up by each of them.
 _SHORT_SET = 12
+# Up to this size a set is gathered into one value, to be compared whole.
+_LISTED_SET = 1000
 
 
 def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -29,8 +38,41 @@ def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
     ``similarity``. This is prefix filtering (Xiao et al., 2008; Wang et al., 2012): with each
     set ordered rarest item first, two sets that share enough must already share two items near
     the start. The start of a short set may well hold a bestseller, so short sets meet others
-    only on two items at once. Every item counts when a pair is verified.
+    only on two items at once. Equal sets are searched as one, and every item counts when a pair
+    is verified.
     """
+    classes = equal_sets(rows, min_size)
+    searched = matching(rows, classes.where("owner = leader"), ["owner"])
+    within = classes.where("owner <> leader").selectExpr(
+        "leader AS owner", "leader AS other", "size", "size AS other_size", "size AS shared"
+    )
+    pairs = materialize(_similar(searched, threshold, min_size).unionByName(within.distinct()))
+    for end, name in (("owner", "a"), ("other", "b")):
+        pairs = tiled_join(pairs, classes.selectExpr(f"leader AS {end}", f"owner AS {name}"), [end])
+    return pairs.where("owner <> other OR a < b").selectExpr(
+        "least(a, b) AS owner_a",
+        "greatest(a, b) AS owner_b",
+        "shared",
+        "shared / (size + other_size - shared) AS similarity",
+    )
+
+
+def equal_sets(rows: DataFrame, min_size: int) -> DataFrame:
+    """Each ``owner``, its ``size``, and as ``leader`` the least owner with the same items.
+
+    The owner of a very large set leads itself, and the search finds its equals.
+    """
+    distinct = rows.select("owner", "item").dropna().distinct()
+    sized = with_group_totals(distinct, ["owner"], size="count(*)").where(f"size >= {min_size}")
+    small = f"size <= {_LISTED_SET}"
+    items = f"sort_array(collect_list(IF({small}, item, NULL)))"
+    contents = f"struct({items}, IF({small}, NULL, owner))"
+    listed = materialize(summarize(sized, ["owner", "size"], contents=contents))
+    led = with_group_totals(listed, ["contents"], leader="min(owner)")
+    return materialize(led.drop("contents"))
+
+
+def _similar(rows: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     items = shared_items(rows, min_size)
     early_matches = min(2, ceil(2 * min_size * threshold / (1 + threshold)))
     proposed = meetings(items, threshold, min_size, early_matches)
@@ -40,12 +82,7 @@ def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
     probes = lookup(met.where(f"n >= {early_matches}"), contents, ["owner"], "inner")
     common = probes.join(contents.withColumnRenamed("owner", "other"), ["other", "item"])
     counted = summarize(common, _CANDIDATE, shared="count(*)")
-    return counted.where(_enough(threshold, "shared", "size + other_size")).selectExpr(
-        "least(owner, other) AS owner_a",
-        "greatest(owner, other) AS owner_b",
-        "shared",
-        "shared / (size + other_size - shared) AS similarity",
-    )
+    return counted.where(_enough(threshold, "shared", "size + other_size"))
 
 
 def shared_items(rows: DataFrame, min_size: int) -> DataFrame:

@@ -7,7 +7,13 @@ from itertools import combinations
 
 import pytest
 
-from lendframe.operators.similarity import frequent_pairs, meetings, shared_items, similar_sets
+from lendframe.operators.similarity import (
+    equal_sets,
+    frequent_pairs,
+    meetings,
+    shared_items,
+    similar_sets,
+)
 from tests.support.tables import bag, frame
 
 
@@ -62,3 +68,16 @@ def test_three_bestsellers_do_not_make_everyone_meet(spark, owners):
     rows = [(n, item) for n in range(owners) for item in (-1, -2, -3, n // 2 * 2, n // 2 * 2 + 1)]
     items = shared_items(frame(spark, "owner int, item int", rows), min_size=5)
     assert meetings(items, Fraction(1, 2), min_size=5, early_matches=2).count() == 3 * owners // 2
+
+
+def test_equal_sets_are_searched_once_and_all_their_pairs_are_reported(spark):
+    sets = dict(enumerate(map(set, [range(6)] * 3 + [range(8)] * 2 + [range(1001)] * 2)))
+    rows = frame(spark, "owner int, item int", [(n, item) for n in sets for item in sets[n]])
+
+    leaders = equal_sets(rows, min_size=5).select("owner", "leader")
+    assert bag(leaders) == bag(enumerate([0, 0, 0, 3, 3, 5, 6]))
+    assert bag(similar_sets(rows, Fraction(1, 2), min_size=5)) == bag(
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(sets.items(), 2)
+        if 2 * len(x & y) >= len(x | y)
+    )
