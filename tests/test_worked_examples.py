@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from lendframe.jobs import find_jobs
+from lendframe.plans.checks.profile import column_profile
 from tests.support.background import computed_ahead
 from tests.support.tables import (
     author,
@@ -569,3 +570,19 @@ def job_rows(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_job_gives_the_rows_worked_out_by_hand(job_rows, name):
     assert job_rows(name=name) == bag(EXAMPLES[name][0])
+
+
+def test_a_profile_compares_text_exactly_and_counts_code_points(library):
+    names = ["Ivo", "Ivo", "ivo", "Ivo ", "\u00e9", "e\u0301", "\U0001f4d8" * 5, None]
+    authors = [author(number // 2, name, None) for number, name in enumerate(names)]
+    profile = column_profile(library(authors=authors)).collect()
+
+    assert len(profile) == 35
+    assert bag(row[1:] for row in profile if row.table_name == "authors") == bag(
+        [
+            ("author_id", 8, 0, 4, None),
+            ("author_first_name", 8, 1, 6, 5),
+            ("author_last_name", 8, 8, 0, None),
+        ]
+    )
+    assert {row[2:] for row in profile if row.table_name != "authors"} == {(0, 0, 0, None)}
