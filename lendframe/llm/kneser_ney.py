@@ -1,31 +1,36 @@
 """An interpolated, modified Kneser-Ney trigram model (Chen and Goodman, 1998), counted in Spark.
 
-The vocabulary is the words that make up a given share of the corpus; any other word stands for
-its shape, such as "capitalised, ends a sentence". An n-gram's key is the hashes of its tokens side
-by side in one integer. Nothing is pruned, so the model grows with the corpus and stays in tables.
+Every word is a token of its own, known by a 64-bit hash. An n-gram's key is the exclusive or of its
+tokens, each scrambled once for every token after it, so a token is taken off a key the same way.
+Nothing is pruned, so the vocabulary and the n-grams grow with the corpus and stay in tables.
 Tasks look up its most frequent trigrams in sorted arrays, and the others are found by a join.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.llm.arrays import Words, hash_strings, offsets_of, ranges, utf8_bytes
+from lendframe.llm.arrays import Words, hash_strings, offsets_of, ranges, scramble, utf8_bytes
 from lendframe.llm.tasks import slices, text_of
 from lendframe.operators.joins import lookup, summarize
 from lendframe.sources.scratch import materialize
 
-ORDER = 3
-TOKEN_BITS = 20
+Tokens = Callable[[pa.Array], np.ndarray]
 
-_WORD_HASHES = 1 << 18
-_START = (1 << TOKEN_BITS) - 1
+# A trigram's key, and what its first and second tokens contribute to it.
+TRIGRAM = pa.struct(dict.fromkeys(["key", "first", "second"], pa.int64()))
+
+_START = np.uint64((1 << 64) - 1)
+# Per order from 1, the key of the gram that ends a trigram, and the key of that gram's context.
+_GRAMS = ("key ^ first ^ second", "key ^ first", "key")
+_CONTEXTS = ("0L", "second", "first ^ second")
 # What a word's last character is, apart from a letter. Later classes take precedence.
 _ENDINGS = (punctuation, digits, ".!?", ",;:", "\"')]")
 _ENDING_OF_BYTE = np.array(
@@ -38,30 +43,25 @@ _LOWER_LEFT_OUT = "IF(count = 1, lower.left_out, lower.probability)"
 _LEFT_OUT = f"""IF(total = 1, {_LOWER_LEFT_OUT},
     (count - 1 - lesser_discount
      + (backoff * total - discount + lesser_discount) * {_LOWER_LEFT_OUT}) / (total - 1))"""
-_COUNTS_PER_FLUSH = 2_000_000
 
 
-def trigram_keys(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """For every word, the key of the trigram that ends in it. Texts begin with start tokens."""
-    hashes = _word_hashes(words.spellings)
-    data, offsets = utf8_bytes(words.spellings)
-    is_lower, is_upper = (
-        test(words.spellings).to_numpy(zero_copy_only=False)
-        for test in (pc.utf8_is_lower, pc.utf8_is_upper)
-    )
-    shapes = _WORD_HASHES + 4 * _ENDING_OF_BYTE[data[offsets[1:] - 1]] + 2 * is_upper + is_lower
+def trigrams_of(words: Words, tokens: Tokens) -> pa.StructArray:
+    """For every word, the trigram that ends in it. Texts begin with start tokens."""
     starts = offsets_of(words.counts + 2)
     places = ranges(starts[:-1], words.counts)
-    tokens = np.full(starts[-1], _START)
-    tokens[places + 2] = np.where(np.isin(hashes, vocabulary), hashes, shapes)[words.ids]
-    return (tokens[:-2] << 2 * TOKEN_BITS | tokens[1:-1] << TOKEN_BITS | tokens[2:])[places]
+    ids = np.full(starts[-1], len(words.spellings))
+    ids[places + 2] = words.ids
+    hashes = np.append(tokens(words.spellings), _START)
+    first, second = scramble(scramble(hashes))[ids[places]], scramble(hashes)[ids[places + 1]]
+    parts = (first ^ second ^ hashes[words.ids], first, second)
+    return pa.StructArray.from_arrays([part.view(np.int64) for part in parts], fields=list(TRIGRAM))
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Per order from 1, the tables of ``grams`` and of ``contexts`` with their backoff weights."""
 
-    vocabulary: np.ndarray
+    tokens: Tokens
     grams: list[DataFrame]
     contexts: list[DataFrame]
     uniform: float
@@ -86,14 +86,14 @@ class KneserNeyModel:
         return table["key"].to_numpy(), table["probability"].to_numpy()
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of each trigram ``key``, backing off where it was never seen."""
+        """Add the ``probability`` of each row's ``TRIGRAM``, backing off if it was never seen."""
         looked_up = materialize(lookup(rows, self.grams[-1].select("key", "probability"), ["key"]))
         unseen = looked_up.where("probability IS NULL").drop("probability")
         if unseen.isEmpty():
             return looked_up
         unseen = unseen.withColumn("lower", F.lit(self.uniform))
-        for order, (grams, contexts) in enumerate(zip(self.grams, self.contexts), 1):
-            keyed = unseen.withColumns({"gram": _last(order), "context": _context(_last(order))})
+        for gram, context, grams, contexts in zip(_GRAMS, _CONTEXTS, self.grams, self.contexts):
+            keyed = unseen.selectExpr("*", f"{gram} AS gram", f"{context} AS context")
             known = lookup(keyed, grams.selectExpr("key AS gram", "probability"), ["gram"])
             unseen = lookup(known, contexts, ["context"]).selectExpr(
                 *rows.columns, "coalesce(probability, backoff * lower, lower) AS lower"
@@ -102,26 +102,29 @@ class KneserNeyModel:
         return seen.unionByName(unseen.withColumnRenamed("lower", "probability"))
 
 
-def fit_kneser_ney(docs: DataFrame, text: str = "text", word_share: float = 1e-4) -> KneserNeyModel:
+def fit_kneser_ney(
+    docs: DataFrame, text: str = "text", tokens: Tokens = hash_strings
+) -> KneserNeyModel:
     """Count every trigram of every text and smooth the counts.
 
-    The vocabulary has at most ``1 / word_share`` entries. Null and empty texts add nothing,
-    repeated rows count each time, and a model of no words gives everything probability 1.
+    ``tokens`` gives each spelling its 64-bit hash. Null and empty texts add nothing, repeated
+    rows count each time, and a model of no words gives everything probability 1.
     """
-    texts = docs.select(text_of(text).alias("text"))
-    vocabulary = _frequent_words(texts, word_share)
-    counts = [materialize(_trigram_counts(texts, vocabulary))]
-    for order in reversed(range(1, ORDER)):
-        # Below the top order, a gram counts the different tokens that it follows.
-        counts.insert(0, materialize(counts[0].groupBy(_last(order).alias("key")).count()))
+    trigrams = materialize(_trigram_counts(docs.select(text_of(text).alias("text")), tokens))
+    # Below the top order, a gram counts the different tokens that it follows.
+    trigrams = trigrams.selectExpr("*", "key ^ first AS suffix")
+    ends = trigrams.selectExpr("suffix AS key", "second")
+    bigrams = materialize(summarize(ends, ["key"], second="min(second)", count="count(*)"))
+    bigrams = bigrams.selectExpr("*", "key ^ second AS suffix")
+    counts = [materialize(bigrams.groupBy(F.col("suffix").alias("key")).count()), bigrams, trigrams]
 
     uniform = 1 / (counts[0].count() + 1)
     grams, contexts = [], []
-    for order, counted in enumerate(counts, 1):
+    for counted, context in zip(counts, _CONTEXTS):
         discounts = F.lit([0.0, *_discounts(counted)])
         counted = counted.select(
             "*",
-            _context(F.col("key")).alias("context"),
+            F.expr(context).alias("context"),
             discounts[F.least("count", F.lit(3))].alias("discount"),
             discounts[F.least("count", F.lit(4)) - 1].alias("lesser_discount"),
         )
@@ -132,45 +135,61 @@ def fit_kneser_ney(docs: DataFrame, text: str = "text", word_share: float = 1e-4
         if grams:
             lower = "struct(probability, left_out) AS lower"
             shorter = grams[-1].selectExpr("key AS suffix", lower)
-            counted = lookup(counted.withColumn("suffix", _last(order - 1)), shorter, ["suffix"])
+            counted = lookup(counted, shorter, ["suffix"])
         else:
             flat = f"struct({uniform}D AS probability, {uniform}D AS left_out) AS lower"
             counted = counted.selectExpr("*", flat)
         smoothed = lookup(counted, contexts[-1], ["context"]).selectExpr(
             "key", "count", f"{_PROBABILITY} AS probability", f"{_LEFT_OUT} AS left_out"
         )
-        grams.append(materialize(smoothed.sortWithinPartitions("key")))
-    return KneserNeyModel(vocabulary, grams, contexts, uniform)
+        grams.append(materialize(smoothed))
+    return KneserNeyModel(tokens, grams, contexts, uniform)
+
 
+def form_tokens(docs: DataFrame, text: str = "text", word_share: float = 1e-4) -> Tokens:
+    """Tokens for a model of how texts are built, whatever they are about.
+
+    Function words, those with ``word_share`` of the corpus, stand for themselves, and content
+    words for their shape, such as "capitalised, ends a sentence".
+    """
 
-def _frequent_words(texts: DataFrame, word_share: float) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_WORD_HASHES, np.int64)
         for words in _words_in(batches):
-            counts += np.bincount(_word_hashes(words.spellings)[words.ids], minlength=_WORD_HASHES)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"hash": seen, "count": counts[seen]})
+            hashes = hash_strings(words.spellings).view(np.int64)
+            yield pa.record_batch({"hash": hashes, "count": np.bincount(words.ids)})
 
-    partial = texts.mapInArrow(count, "hash long, count long")
-    counts = materialize(summarize(partial, ["hash"], count="sum(count)"))
+    by_slice = docs.select(text_of(text).alias("text")).mapInArrow(count, "hash long, count long")
+    counts = materialize(summarize(by_slice, ["hash"], count="sum(count)"))
     total = counts.agg(F.sum("count")).first()[0] or 0
     frequent = counts.where(F.col("count") >= max(2.0, word_share * total))
-    return np.sort(frequent.toArrow()["hash"].to_numpy())
+    return partial(_forms, frequent.toArrow()["hash"].to_numpy().view(np.uint64))
+
+
+def _forms(function_words: np.ndarray, spellings: pa.Array) -> np.ndarray:
+    hashes = hash_strings(spellings)
+    data, offsets = utf8_bytes(spellings)
+    is_lower, is_upper = (
+        test(spellings).to_numpy(zero_copy_only=False)
+        for test in (pc.utf8_is_lower, pc.utf8_is_upper)
+    )
+    shapes = 1 + 4 * _ENDING_OF_BYTE[data[offsets[1:] - 1]] + 2 * is_upper + is_lower
+    return np.where(np.isin(hashes, function_words), hashes, scramble(shapes.astype(np.uint64)))
 
 
-def _trigram_counts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+def _trigram_counts(texts: DataFrame, tokens: Tokens) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = counts = np.zeros(0, np.int64)
         for words in _words_in(batches):
-            more = pc.value_counts(pa.array(trigram_keys(words, vocabulary)))
-            keys, place = np.unique(np.append(keys, more.field("values")), return_inverse=True)
-            counts = np.bincount(place, np.append(counts, more.field("counts"))).astype(np.int64)
-            if len(keys) >= _COUNTS_PER_FLUSH:
-                yield pa.record_batch({"key": keys, "count": counts})
-                keys = counts = np.zeros(0, np.int64)
-        yield pa.record_batch({"key": keys, "count": counts})
+            grams = pa.RecordBatch.from_struct_array(trigrams_of(words, tokens))
+            which = grams["key"].dictionary_encode().indices.to_numpy()
+            counts = np.bincount(which)
+            places = np.empty_like(counts)
+            places[which] = np.arange(len(which))
+            yield grams.take(places).append_column("count", pa.array(counts))
 
-    return summarize(texts.mapInArrow(count, "key long, count long"), ["key"], count="sum(count)")
+    by_slice = texts.mapInArrow(count, "key long, first long, second long, count long")
+    # Most trigrams occur once, so summing before the shuffle would only spill them.
+    dealt = by_slice.repartition("key")
+    return summarize(dealt, ["key"], first="min(first)", second="min(second)", count="sum(count)")
 
 
 def _discounts(counted: DataFrame) -> Sequence[float]:
@@ -187,15 +206,3 @@ def _words_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         texts = batch["text"].cast(pa.string())
         yield from (Words.of(texts[rows]) for rows in slices(texts))
-
-
-def _word_hashes(spellings: pa.Array) -> np.ndarray:
-    return hash_strings(spellings).view(np.int64) & (_WORD_HASHES - 1)
-
-
-def _last(tokens: int) -> Column:
-    return F.col("key").bitwiseAND((1 << tokens * TOKEN_BITS) - 1)
-
-
-def _context(key: Column) -> Column:
-    return F.shiftright(key, TOKEN_BITS)

@@ -18,7 +18,7 @@ from lendframe.llm.arrays import (
     utf8_bytes,
     window_hashes,
 )
-from lendframe.llm.kneser_ney import KneserNeyModel, trigram_keys
+from lendframe.llm.kneser_ney import TRIGRAM, KneserNeyModel, trigrams_of
 from lendframe.llm.tasks import Shared, map_texts
 from lendframe.operators.joins import lookup, summarize
 from lendframe.operators.quantiles import distribution
@@ -35,75 +35,93 @@ _UNITS_PER_NAT = 1_000_000
 def judge_quality(
     docs: DataFrame,
     model: KneserNeyModel,
+    form_model: KneserNeyModel,
     min_words: int = 20,
     max_repeat_percent: int = 30,
     band: tuple[float, float] = (0.25, 4.0),
     broadcast_trigrams: int = 2_000_000,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``lang``, the statistics, ``perplexity``, its bounds, and the verdicts.
+    """Per row: ``doc_id``, ``lang``, the statistics, two perplexities, their bounds, and verdicts.
 
     ``base_failed`` marks a text with under ``min_words`` words, or with over ``max_repeat_percent``
-    of them in eight-word runs that it repeats. Any other is ``kept`` if its perplexity is within
-    ``band`` times the median of its language: above lies noise, below lie lists and filler. The
-    median covers all texts that pass the base rules, with copies counted once.
+    of them in eight-word runs that it repeats. Any other is ``kept`` if it is within ``band`` times
+    the medians of its language. Above lies noise, by the ``perplexity`` of its words in ``model``.
+    Below lie lists and filler, by the ``form_perplexity`` in ``form_model``, which is counted over
+    ``form_tokens``: word for word, good prose that has a copy would look likelier than any list.
+    The medians cover all texts that pass the base rules, with copies counted once.
 
-    ``broadcast_trigrams`` bounds what each task holds of the model, and never changes a result.
+    ``broadcast_trigrams`` bounds what each task holds of a model, and never changes a result.
     A null or empty text has zero counts and no perplexity, and fails. Null is a language like any
     other, and a perplexity right on a bound is inside. Texts of any length are read whole,
     repeated rows are judged alike, other columns are ignored, and no rows give no rows.
     """
-    scored = _scored(docs, model, broadcast_trigrams).selectExpr(
+    models = {"words": model, "forms": form_model}
+    scored = _scored(docs, models, broadcast_trigrams).selectExpr(
         "*",
-        f"try_divide(surprise, n_words * {_UNITS_PER_NAT}D) AS entropy",
         f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
         " AS base_failed",
         "array(lang) AS language",
     )
     scored = materialize(scored)
-    originals = scored.where("NOT base_failed").select("language", "entropy").distinct()
-    steps = originals.selectExpr("language", "round(entropy, 3) AS step")
-    histogram = summarize(steps, ["language", "step"], row_count="count(*)")
-    medians = distribution(histogram, ["language"], "step", {"median": 50})
-    low, high = (f"median + {log(factor)}D" for factor in band)
-    return lookup(scored, medians.select("language", "median"), ["language"]).selectExpr(
+    originals = scored.where("NOT base_failed").select("language", *models).distinct()
+    for bound, entropy, factor in zip(("low", "high"), ("forms", "words"), band):
+        steps = originals.selectExpr("language", f"round({entropy}, 3) AS step")
+        histogram = summarize(steps, ["language", "step"], row_count="count(*)")
+        medians = distribution(histogram, ["language"], "step", {"median": 50})
+        bounds = medians.selectExpr("language", f"median + {log(factor)}D AS {bound}")
+        scored = lookup(scored, bounds, ["language"])
+    return scored.selectExpr(
         "doc_id",
         *STATISTICS,
         "base_failed",
-        f"NOT base_failed AND coalesce(entropy BETWEEN {low} AND {high}, false) AS kept",
+        "NOT base_failed AND coalesce(forms >= low AND words <= high, false) AS kept",
         "lang",
-        "exp(entropy) AS perplexity",
-        f"exp({low}) AS min_perplexity",
-        f"exp({high}) AS max_perplexity",
+        "exp(words) AS perplexity",
+        "exp(high) AS max_perplexity",
+        "exp(forms) AS form_perplexity",
+        "exp(low) AS min_form_perplexity",
     )
 
 
-def _scored(docs: DataFrame, model: KneserNeyModel, broadcast_trigrams: int) -> DataFrame:
-    """The statistics of each text, and the ``surprise`` of all its words together."""
-    vocabulary, frequent = model.vocabulary, model.frequent_trigrams(broadcast_trigrams)
-    head = Shared(docs.sparkSession, lambda: frequent)
+def _scored(
+    docs: DataFrame, models: dict[str, KneserNeyModel], broadcast_trigrams: int
+) -> DataFrame:
+    """The statistics of each text, and under each model's name its mean surprise per word."""
+    frequent = {
+        name: (model.tokens, *model.frequent_trigrams(broadcast_trigrams))
+        for name, model in models.items()
+    }
+    heads = Shared(docs.sparkSession, lambda: frequent)
 
     def measure(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        surprise, rest = _known_surprise(trigram_keys(words, vocabulary), words.counts, *head.value)
-        return to_records(**_statistics(texts, words), surprise=surprise, rest=rest)
-
-    numbers = dict.fromkeys([*STATISTICS, "surprise"], pa.int64())
-    schema = pa.struct({**numbers, "rest": pa.list_(pa.int64())})
+        surprises = {
+            name: _known_surprise(trigrams_of(words, tokens), words.counts, *head)
+            for name, (tokens, *head) in heads.value.items()
+        }
+        return to_records(**_statistics(texts, words), **surprises)
+
+    surprise = pa.struct({"known": pa.int64(), "rest": pa.list_(TRIGRAM)})
+    schema = pa.struct(dict.fromkeys(STATISTICS, pa.int64()) | dict.fromkeys(models, surprise))
     measured = docs.select("doc_id", "lang", map_texts("text", schema, measure).alias("measures"))
     row = F.monotonically_increasing_id().alias("row")
     measured = materialize(measured.select(row, "doc_id", "lang", "measures.*"))
-    rare = model.with_probability(measured.selectExpr("row", "explode(rest) AS key"))
-    more = summarize(rare, ["row"], more=f"sum(bigint(rint(-ln(probability) * {_UNITS_PER_NAT})))")
-    return measured.join(more, "row", "left").selectExpr(
-        "doc_id", "lang", *STATISTICS, "surprise + coalesce(more, 0) AS surprise"
-    )
+    known = (f"{name}.known AS {name}" for name in models)
+    scored = measured.selectExpr("row", "doc_id", "lang", *STATISTICS, *known)
+    units = f"bigint(rint(-ln(probability) * {_UNITS_PER_NAT}))"
+    for name, model in models.items():
+        rare = model.with_probability(measured.selectExpr("row", f"inline({name}.rest)"))
+        more = summarize(rare, ["row"], more=f"sum({units})")
+        mean = F.expr(f"try_divide({name} + coalesce(more, 0), n_words * {_UNITS_PER_NAT}D)")
+        scored = scored.join(more, "row", "left").withColumn(name, mean).drop("more")
+    return scored.drop("row")
 
 
 def _known_surprise(
-    keys: np.ndarray, counts: np.ndarray, known_keys: np.ndarray, probabilities: np.ndarray
-) -> tuple[np.ndarray, pa.ListArray]:
-    """Per text, the surprise of the trigrams found in the sorted arrays, and the other keys."""
-    coded = pa.array(keys).dictionary_encode()
+    grams: pa.StructArray, counts: np.ndarray, known_keys: np.ndarray, probabilities: np.ndarray
+) -> pa.StructArray:
+    """Per text, the surprise of the trigrams ``known`` to the sorted arrays, and the ``rest``."""
+    coded = grams.field("key").dictionary_encode()
     distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     place = np.searchsorted(known_keys, distinct)
     found = place < len(known_keys)
@@ -111,8 +129,8 @@ def _known_surprise(
     surprise = np.zeros(len(distinct), np.int64)
     surprise[found] = np.rint(-np.log(probabilities[place[found]]) * _UNITS_PER_NAT)
     missing, offsets = ~found[which], offsets_of(counts)
-    rest = pa.ListArray.from_arrays(offsets_of(missing)[offsets], keys[missing])
-    return _totals(surprise[which], offsets), rest
+    rest = pa.ListArray.from_arrays(offsets_of(missing)[offsets], grams.filter(missing))
+    return to_records(known=_totals(surprise[which], offsets), rest=rest)
 
 
 def _statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:

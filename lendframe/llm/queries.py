@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendframe.llm.bpe import encode_and_decode
 from lendframe.llm.impact_search import build_impact_index, search_top_k
-from lendframe.llm.kneser_ney import fit_kneser_ney
+from lendframe.llm.kneser_ney import fit_kneser_ney, form_tokens
 from lendframe.llm.mixing import plan_mix
 from lendframe.llm.near_duplicates import near_duplicate_groups
 from lendframe.llm.page_differencing import extract_main_text
@@ -141,9 +141,10 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by the base rules and by a trigram model of the whole corpus."""
+    """Judge every document by the base rules and by trigram models of the whole corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_quality(docs, fit_kneser_ney(docs).leaving_one_out())
+    words, forms = fit_kneser_ney(docs), fit_kneser_ney(docs, tokens=form_tokens(docs))
+    return judge_quality(docs, words.leaving_one_out(), forms.leaving_one_out())
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
