@@ -17,6 +17,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # A character reference with more digits than Python converts.
 _OVERLONG = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A line shorter than this that does not end like a sentence may be a mere label.
+_LABEL_CHARS = 40
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।]\W*$")
 
 # HTML elements by what they do to text.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th caption figcaption".split())
@@ -59,7 +62,8 @@ class Line(NamedTuple):
 
     It is ``eligible`` if it may be content, and ``declared`` if the markup says that it is article
     prose. ``join`` is the depth of the innermost element that holds the line before it too; the
-    elements within an article count as the article.
+    elements within an article count as the article. A line ``is_prose`` if it is declared, lies in
+    a section, or reads like running text.
     """
 
     text: str
@@ -67,6 +71,7 @@ class Line(NamedTuple):
     is_headline: bool
     eligible: bool
     declared: bool
+    is_prose: bool
 
 
 class Page(NamedTuple):
@@ -149,7 +154,9 @@ class _Reader:
             linked = sum([len(text.strip()) for text, element in own if element.in_link])
             declared = region != _UNMARKED and own[0][1].in_prose
             marks = (self._open["h1"] > 0, declared or 2 * linked <= len(line), declared)
-            self._lines.append((region, Line(line, self._join, *marks)))
+            is_label = len(line) < _LABEL_CHARS and not _SENTENCE_END.search(line)
+            is_prose = declared or self._open["section"] > 0 or not is_label
+            self._lines.append((region, Line(line, self._join, *marks, is_prose)))
             self._join = self._stack[-1].depth
 
 

@@ -20,9 +20,8 @@ from lendframe.operators.ordered import number_rows
 from lendframe.sources.scratch import materialize
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_LINE = pa.struct(
-    {"hash": "int64", "chars": "int32", "join": "int32", "is_headline": "bool", "declared": "bool"}
-)
+_MARKS = dict.fromkeys(["is_headline", "declared", "is_prose"], "bool")
+_LINE = pa.struct({"hash": "int64", "chars": "int32", "join": "int32", **_MARKS})
 _OUTLINE = pa.struct({"digest": pa.int64(), "subject": pa.int64(), "lines": pa.list_(_LINE)})
 _CONTENT = pa.struct({"digest": pa.int64(), "lines": pa.list_(pa.string())})
 # A neighbour with a page's titles, its longest line and this much of its text is a copy of it.
@@ -37,8 +36,9 @@ def extract_main_text(pages: DataFrame, output: str = "text") -> DataFrame:
     are the site's template. Markup corrects that in two ways. What it marks as menus, adverts,
     comments and the like goes even if it differs on every page, and the paragraphs of a declared
     article stay even if a neighbour quotes them. If a headline is left, the smallest element around
-    it that holds most of the remaining text bounds the article. Only line hashes are sorted, in
-    ranges that spread a large host over many tasks, and pages are shuffled once at most.
+    it that holds all the remaining prose and most of the text bounds the article, so only stray
+    labels lie outside. Only line hashes are sorted, in ranges that spread a large host over many
+    tasks, and pages are shuffled once at most.
 
     Blocks are joined by newlines, with references decoded and white space collapsed. Null or empty
     HTML gives an empty text. Copies of a page are not its neighbours, and a page without a host or
@@ -138,13 +138,14 @@ def _shared_with_nearest(page: dict, neighbours: Iterable[dict]) -> set[int]:
 
 
 def _around_headline(lines: list[dict], chars: list[int]) -> range:
-    """The lines of the smallest element with the first headline and most of the other text."""
+    """The lines of the smallest element with the first headline, all prose and most other text."""
     start = next((at for at, line in enumerate(lines) if line["is_headline"] and chars[at]), None)
     if start is None:
         return range(len(lines))
     before = list(accumulate([*chars[:start], 0, *chars[start + 1 :]], initial=0))
     joins, end = [-1, *(line["join"] for line in lines[1:]), -1], start + 1
-    while 2 * (before[end] - before[start]) < before[-1]:
+    prose = [at for at, line in enumerate(lines) if line["is_prose"] and chars[at]] or [start]
+    while prose[0] < start or end <= prose[-1] or 2 * (before[end] - before[start]) < before[-1]:
         depth = max(joins[start], joins[end])
         while joins[start] >= depth:
             start -= 1
@@ -159,8 +160,8 @@ def _outlines(htmls: pa.Array) -> pa.Array:
         longest = max((line.text for line in page.lines if line.eligible), key=len, default="")
         subject = [page.title, longest, *(line.text for line in page.lines if line.is_headline)]
         lines = [
-            (_hash(text), len(text) * eligible, join, is_headline, declared)
-            for text, join, is_headline, eligible, declared in page.lines
+            (_hash(text), len(text) * eligible, join, is_headline, declared, is_prose)
+            for text, join, is_headline, eligible, declared, is_prose in page.lines
         ]
         outlines.append((_digest(page), _hash("\n".join(subject)), lines))
     return pa.array(outlines, _OUTLINE)

@@ -110,6 +110,24 @@ def test_unmarked_comments_and_teasers_that_differ_on_every_page_go(spark):
     assert bag(found) == bag((n, "\n".join(story(n))) for n in range(9))
 
 
+def test_an_article_in_two_sections_stays_whole(spark):
+    layouts = [
+        ("<main><section>{0}</section><section><p>{1}<p>{2}</section></main>", "Salt"),
+        ("<main><div>{0}</div><ul><li>{1}<li>{2}</ul></main>", "Salt"),
+        ("<section>{0}</section><section><p>{1}<p>{2}</section>", "Salt"),
+        ("<div><div>{0}</div><div><p>{1}<p>{2}</div></div><div>Aside</div>", "It ends well."),
+        ("<div>{0}</div><div>{1}<br>{2}</div>", "and so on " * 5 + "without a stop"),
+    ]
+    opening = "<h1>{}</h1><p>{}<p>{}".format(*story(0))
+    rows = [
+        (n, f"//{n}.example/", layout.format(opening, line, "Fin"))
+        for n, (layout, line) in enumerate(layouts)
+    ]
+    found = extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text")
+    expected = ("\n".join([*story(0), line, "Fin"]) for _, line in layouts)
+    assert bag(found) == bag(enumerate(expected))
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, SCHEMA, [])).collect() == []
 
