@@ -52,8 +52,9 @@ PUBLIC_LAYOUTS = {
 _SPAN = {"kind": "string", "start": "int64", "end": "int64", "log_odds": "double", "base": "bool"}
 _SPANS = pa.list_(pa.struct(_SPAN))
 _EXAMPLES = pa.list_(pa.struct({"format": "string", "value": "string"}))
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}")
-_CANDIDATE_PART = re.compile(r"[A-Za-z0-9+_-]{16,}")
+# A candidate never starts or ends inside a run of these characters.
+_WORD = frozenset(_URL_SAFE + "+")
+_TOKEN = _WORD | set("/.")
 _RUN = re.compile(r"[A-Z][a-z]{2,}|[a-z]+|[A-Z]+|[0-9]+|.")
 _RUN_ALPHABET = {c: len(run) for run in (ascii_lowercase, ascii_uppercase, digits) for c in run}
 _RUN_GOES_ON = 0.85
@@ -122,10 +123,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add the spans of secrets in each text: ``kind``, ``start``, ``end``, ``log_odds``, ``base``.
 
-    Matches of the base patterns always count. Every other run of 16 or more token characters is
-    scored by every format, and counts if one of them explains it better than ordinary text does
-    by ``min_log_odds``. Offsets count code points from 0, with an exclusive end, and spans are in
-    order of start and then of kind.
+    Matches of the base patterns always count. Every other run of token characters, or of a format's
+    own symbols, is scored by every format whose shortest example is no longer. It counts if one of
+    them explains it better than ordinary text does by ``min_log_odds``. Offsets count code points
+    from 0, with an exclusive end, and spans are in order of start and then of kind.
 
     Each row is scanned whole and on its own, repeated rows too, with no shuffle. A null or empty
     text has no spans. Other columns pass through, except one named like ``output``.
@@ -166,6 +167,15 @@ class _Scanner:
         for name, automaton in formats.items():
             for symbol in automaton.table[0]:
                 self._by_first_symbol[symbol].append((name, automaton))
+        shortest = min((automaton.shortest for automaton in formats.values()), default=1)
+        alphabets = {_TOKEN | automaton.symbols for automaton in formats.values()}
+        widest = _escaped(_TOKEN.union(*alphabets))
+        self._runs = re.compile(f"(?<![{widest}])[{widest}]{{{shortest},}}")
+        alphabets |= {_WORD, _TOKEN, *(alphabet - {"="} for alphabet in alphabets)}
+        self._parts = [re.compile(f"(?<==)[{widest}]{{{shortest},}}")] + [
+            re.compile(f"(?<![{symbols}])(?=[{symbols}=]{{{shortest}}})[{symbols}]++=*")
+            for symbols in map(_escaped, alphabets)
+        ]
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
         for text, matches in zip(texts.to_pylist(), _base_matches(texts)):
@@ -178,14 +188,25 @@ class _Scanner:
             yield text, sorted(spans, key=lambda span: span[1])
 
     def _inferred(self, text: str) -> Iterator[tuple[str, int, int, float]]:
-        """Try each candidate whole, and failing that its parts between slashes and dots."""
-        for run in _CANDIDATE.finditer(text):
-            whole = run[0].rstrip(".")
-            if verdict := self._judge(whole, run.start()):
+        """Try each run whole, and failing that its parts between slashes, dots and other signs."""
+        for run in self._runs.finditer(text):
+            if verdict := self._judge_trimmed(run[0], run.start()):
                 yield verdict
-            elif "." in whole or "/" in whole:
-                parts = _CANDIDATE_PART.finditer(text, *run.span())
-                yield from filter(None, (self._judge(part[0], part.start()) for part in parts))
+            elif not _WORD.issuperset(run[0]):
+                found = (part for each in self._parts for part in each.finditer(text, *run.span()))
+                parts, done = {part.span() for part in found} - {run.span()}, 0
+                for start, end in sorted(parts, key=lambda part: (part[0], -part[1])):
+                    verdict = self._judge_trimmed(text[start:end], start)
+                    if verdict and verdict[2] > done:
+                        done = verdict[2]
+                        yield verdict
+
+    def _judge_trimmed(self, run: str, start: int) -> tuple[str, int, int, float] | None:
+        """Dots and equals signs at the end may be punctuation, or belong to the credential."""
+        for candidate in dict.fromkeys([run.rstrip("."), run.rstrip(".="), run]):
+            if verdict := self._judge(candidate, start):
+                return verdict
+        return None
 
     def _judge(self, candidate: str, start: int) -> tuple[str, int, int, float] | None:
         best, kind = -inf, None
@@ -198,6 +219,10 @@ class _Scanner:
         return None
 
 
+def _escaped(alphabet: frozenset[str]) -> str:
+    return re.escape("".join(sorted(alphabet)))
+
+
 def _base_matches(texts: pa.Array) -> Iterator[list[tuple[str, re.Match]]]:
     """Per text, the matches of the base patterns by start and then by kind."""
     for text in pc.if_else(pc.match_substring_regex(texts, _BASE_HINT), texts, "").to_pylist():

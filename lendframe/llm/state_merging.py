@@ -26,6 +26,7 @@ class FormatAutomaton:
 
     def __init__(self, examples: Collection[str], alpha: float = 0.01) -> None:
         self.shortest = min(map(len, examples))
+        self.symbols = frozenset(chain.from_iterable(examples))
         kept = {_prefix_tree(examples): 0}
         while fringe := [
             (parent, symbol)

@@ -1,6 +1,7 @@
 """Every credential here is made up for the test, at random."""
 
 import re
+from base64 import b64encode
 from hashlib import sha256
 from math import exp, inf
 from random import Random
@@ -102,6 +103,27 @@ def test_a_format_that_the_corpus_labels_is_found_where_it_stands_alone(spark):
     assert added_spans(spark, texts, formats) == bag([("like_assign", ticket(-1))])
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        lambda seed: f"pin-{drawn(digits, 6, seed)}",
+        lambda seed: b64encode(Random(seed).randbytes(32)).decode(),
+        lambda seed: f"id={drawn(digits, 8, seed)}:{drawn(ascii_uppercase, 8, seed)}",
+    ],
+    ids=["short", "padded", "other symbols"],
+)
+def test_candidates_take_their_length_and_symbols_from_the_formats(spark, key):
+    formats = {**public_formats(), "own": FormatAutomaton([key(n) for n in range(300)])}
+    places = ["pasted {} here", "use {}.", "value={}", "({})"]
+    public = "npm_" + drawn(ascii_letters + digits, 36, 0)
+    texts = [place.format(key(300)) for place in places] + [f"a={public}=b"]
+
+    expected = [("own", key(300))] * len(places) + [("npm_token", public)]
+    assert added_spans(spark, texts, formats) == bag(expected)
+    redacted = redact_secrets(documents(spark, enumerate(texts)), formats).select("text")
+    assert bag(redacted) == bag((place.format("[REDACTED]"),) for place in [*places, "a={}=b"])
+
+
 def test_formats_need_ten_distinct_examples(spark):
     rows = [("common", drawn(ascii_letters, 20, n)) for n in range(10)]
     rows += [("rare", "abc123")] * 20 + [(None, "abc123"), ("rare", None)]
