@@ -198,7 +198,7 @@ def _spans(text: str, min_score: float, recognizers: Sequence[Recognizer]) -> Co
 
 
 def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
-    """The matches, and the gaps that splitting leaves between them, give offsets and context."""
+    """The matches, and the gaps that splitting leaves between them, give the offsets."""
 
     def spans(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
@@ -208,7 +208,7 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
                 F.lit(recognizer.kind),
                 end - F.length(values[at]),
                 end,
-                _score(recognizer, gaps[at], gaps[at + 1]),
+                F.lit(recognizer.score),
                 F.lit(recognizer.base),
             )
             return F.when(recognizer.confirm(values[at]), fields)
@@ -219,13 +219,25 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
         found = _let(F.split(text, recognizer.pattern), lambda gaps: spans(values, gaps))
         return F.when(F.size(values) > 0, found).otherwise(F.array().cast(_SPANS))
 
-    return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
+    confirmed = _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
+    return _let(confirmed, lambda found: _scored_in_context(found, text, recognizer))
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    nearby = F.concat_ws(
-        " ", F.right(before, F.lit(_CHARS_BEFORE)), F.left(after, F.lit(_CHARS_AFTER))
-    )
+def _scored_in_context(spans: Column, text: Column, recognizer: Recognizer) -> Column:
+    def scored(characters: Column) -> Column:
+        return F.transform(
+            spans, lambda span: span.withField("score", _score(recognizer, span, characters))
+        )
+
+    return F.when(F.size(spans) > 0, _let(F.split(text, ""), scored)).otherwise(spans)
+
+
+def _score(recognizer: Recognizer, span: Column, characters: Column) -> Column:
+    start, end = span["start"].cast("int"), span["end"].cast("int")
+    width = F.least(start, F.lit(_CHARS_BEFORE))
+    before = F.slice(characters, start - width + 1, width)
+    after = F.slice(characters, end + 1, _CHARS_AFTER)
+    nearby = F.concat_ws(" ", F.array_join(before, ""), F.array_join(after, ""))
 
     def mentions(words: str) -> Column:
         return nearby.rlike(rf"(?iU)\b(?:{words})\b").cast("int")

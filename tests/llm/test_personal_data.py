@@ -92,6 +92,22 @@ def test_context_moves_the_score_but_base_spans_stay(spark):
     assert scores == pytest.approx({"server": 0.95, "see": 0.6, "version": 0.35})
 
 
+def test_context_reaches_past_neighbouring_matches_and_no_further_than_its_window(spark):
+    one, other, dotted = "555-010-0198", "555-010-0199", CARD.replace(" ", ".")
+    cases = {
+        f"phone: {one}, {other}": [one, other],
+        f"phone: 12-34, {other}": [other],
+        f"{one}, {other} fax": [one, other],
+        f"card {dotted}, {dotted}": [dotted, dotted],
+        f"phone {one}" + "\U0001f4d8" * 22 + other: [one, other],
+        f"phone {one}" + "\U0001f4d8" * 23 + other: [one],
+        one + "\U0001f4d8" * 17 + "fax": [one],
+        one + "\U0001f4d8" * 18 + "fax": [],
+    }
+    found = spans_by_text(spark, cases)
+    assert {text: [text[s.start : s.end] for s in found[text]] for text in cases} == cases
+
+
 def test_long_runs_and_many_spans_are_handled_whole(spark):
     runs = [run * 100_000 + " x@y.example" for run in ("a", "1", "1 ", "a.")]
     crowded, domain = "x@y.example " * 5000, "x@y" + ".z" * 100_000
