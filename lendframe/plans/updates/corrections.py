@@ -2,7 +2,8 @@
 
 A correction has a unique ``edit_id``, a ``loan_id``, a ``kind`` and the values that its kind sets.
 Loans compete for *pools*: a business key, or a copy while it is out. Only loans that could reach
-the same pool affect each other, so their groups are played through side by side.
+the same pool affect each other. Joins decide the corrections that no earlier one can sway, and the
+groups of the contested rest are played through side by side.
 """
 
 from collections import Counter
@@ -10,9 +11,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from lendframe.functions.conditions import first_reason
 from lendframe.operators.changes import upsert
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.joins import (
+    lookup,
     matching,
     not_matching,
     summarize,
@@ -32,6 +35,10 @@ _SETS = {
     "member": ("member_id", "not_in_members"),
 }
 _VALUES = (*COPY, "member_id", "due_date", "return_date")
+_POOLS = {
+    "business_key": "array(isbn, copy_no, member_id, unix_date(loan_date))",
+    "copy_out": "IF(is_out, array(isbn, copy_no), NULL)",
+}
 _RESULT = """edit_id long, loan_id long, reject_reason string,
              isbn long, copy_no long, member_id long, due_date date, return_date date"""
 
@@ -57,6 +64,12 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
     state = materialize(matching(loans, union_all([rivals, corrections]), ["loan_id"]))
     results, is_complete = [], False
     while not is_complete:
+        results.append(materialize(_decide_by_bounds(pending, state, reachable, tables)))
+        state = materialize(upsert(state, _last_values(state, results[-1]), ["loan_id"]))
+        decided = results[-1].selectExpr("edit_id AS turn")
+        pending = materialize(pending.join(decided, "turn", "left_anti"))
+        if pending.isEmpty():
+            break
         due, is_complete = due_turns(pending)
         results.append(play_groups(_with_state(due, state, reachable, tables), _play, _RESULT))
         state = materialize(upsert(state, _last_values(state, results[-1]), ["loan_id"]))
@@ -71,8 +84,7 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
 
 
 def _pools(loans: DataFrame) -> DataFrame:
-    business_key = "array(isbn, copy_no, member_id, unix_date(loan_date))"
-    both = f"explode(array({business_key}, IF(is_out, array(isbn, copy_no), NULL))) AS pool"
+    both = f"explode(array({', '.join(_POOLS.values())})) AS pool"
     return loans.selectExpr("loan_id", both).where("forall(pool, part -> part IS NOT NULL)")
 
 
@@ -86,6 +98,87 @@ def _reachable_pools(loans: DataFrame, corrections: DataFrame) -> DataFrame:
     return _pools(fixed.join(copies, "loan_id").join(members.distinct(), "loan_id")).distinct()
 
 
+def _decide_by_bounds(
+    pending: DataFrame, state: DataFrame, reachable: DataFrame, tables: Tables
+) -> DataFrame:
+    """The results of the corrections whose verdict in the present state still holds at their turn.
+
+    Only certain rejections may come before them on the same loan. An accepted one takes effect at
+    once, so it must also precede every correction of the loans that it shares a pool with.
+    """
+    state = state.selectExpr("*", f"{IS_OPEN} AS is_out")
+    claims = materialize(_claims(pending, state, reachable))
+    pools = summarize(
+        claims,
+        ["pool"],
+        holders="count(holds)",
+        first_exit="min(IF(holds, IF(size(pool) = 2, first_copy, first_move), NULL))",
+        first_entry="min(IF(holds, NULL, first_turn))",
+        first_turn="min(first_turn)",
+    )
+    pools = materialize(pools)
+    shared = lookup(claims.select("loan_id", "pool"), pools, ["pool"])
+    contests = summarize(shared, ["loan_id"], contested_after="min(first_turn)")
+    tried = materialize(_tried(pending, state, pools, tables))
+    unchanged_until = f"min(IF(is_certain AND {REJECTED}, NULL, turn))"
+    bounded = with_group_totals(tried, ["loan_id"], unchanged_until=unchanged_until)
+    decided = lookup(bounded, contests, ["loan_id"]).where(
+        f"""is_certain AND (turn > unchanged_until) IS NOT TRUE
+            AND ({REJECTED} OR (turn > contested_after) IS NOT TRUE)"""
+    )
+    return decided.selectExpr("bigint(turn) AS edit_id", "loan_id", "reject_reason", *_VALUES)
+
+
+def _claims(pending: DataFrame, state: DataFrame, reachable: DataFrame) -> DataFrame:
+    """The pools that each loan ``holds`` or can reach, and the first turns that could change it."""
+    turns = summarize(
+        pending,
+        ["loan_id"],
+        first_turn="min(turn)",
+        first_move="min(IF(kind = 'reopen', NULL, turn))",
+        first_copy="min(IF(kind = 'copy', turn, NULL))",
+    )
+    held = _pools(state).selectExpr("*", "true AS holds")
+    return held.join(reachable, ["loan_id", "pool"], "full").join(turns, "loan_id", "left")
+
+
+def _tried(pending: DataFrame, state: DataFrame, pools: DataFrame, tables: Tables) -> DataFrame:
+    """Each correction's result were it the next, and whether other loans leave it certain."""
+    held = ", ".join(f"{pool} AS {rule}" for rule, pool in _POOLS.items())
+    old = summarize(state, ["loan_id"], old=f"min(struct({', '.join(_VALUES)}, loan_date, {held}))")
+    known = pending.where(pending["kind"].isin(*_SETS)).selectExpr("*", "date(NULL) AS return_date")
+    set_by = {column: kind for kind, columns in _SETS.items() for column in columns}
+    corrected = lookup(known, old, ["loan_id"]).selectExpr(
+        "turn",
+        "loan_id",
+        "old",
+        "old.loan_date",
+        *(f"IF(kind = '{set_by[name]}', {name}, old.{name}) AS {name}" for name in _VALUES),
+    )
+    tried = with_orphan_flags(corrected.selectExpr("*", f"{IS_OPEN} AS is_out"), LOANS, tables)
+    for rule, pool in _POOLS.items():
+        is_taken = f"coalesce(holders, 0) > int(pool <=> old.{rule})"
+        tried = lookup(tried.selectExpr("*", f"{pool} AS pool"), pools, ["pool"]).selectExpr(
+            *tried.columns,
+            f"{is_taken} AS {rule}",
+            f"(turn > IF({is_taken}, first_exit, first_entry)) IS NOT TRUE AS {rule}_known",
+        )
+    rules = {
+        "dates": "(least(due_date, return_date) <= loan_date) IS TRUE",
+        **{rule: rule for rule in _POOLS},
+        "unknown_copy": "not_in_copies",
+        "unknown_member": "not_in_members",
+    }
+    return tried.withColumn("reject_reason", first_reason(rules)).selectExpr(
+        "turn",
+        "loan_id",
+        "reject_reason",
+        f"{rules['dates']} OR (business_key_known AND (business_key OR copy_out_known))"
+        " AS is_certain",
+        *(f"IF({REJECTED}, old.{column}, {column}) AS {column}" for column in _VALUES),
+    )
+
+
 def _with_state(
     due: DataFrame, state: DataFrame, reachable: DataFrame, tables: Tables
 ) -> DataFrame:

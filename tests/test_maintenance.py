@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from lendframe import open_store
 from lendframe.plans.loading.dumps import require_same_rows, run_dump_and_restore
+from lendframe.plans.updates import corrections
 from lendframe.plans.updates.corrections import correct_loans
 from lendframe.plans.updates.merging import run_member_merge
 from lendframe.plans.updates.versions import run_version_diff
@@ -90,6 +91,30 @@ def test_each_correction_sees_those_before_it(spark, library):
     )
 
 
+def test_only_contested_corrections_are_played_one_at_a_time(spark, library, monkeypatch):
+    returned = [loan(n, member_id=n, return_date=day(-1)) for n in range(2, 40)]
+    others = [loan(n, copy_no=n // 10, member_id=n, return_date=day(-1)) for n in (40, 50, 51)]
+    tables = library(
+        members=[member(n) for n in range(1, 52)],
+        copies=[copy(1, n) for n in (1, 4, 5)],
+        loans=[loan(1), *returned, *others],
+    )
+    played, play_groups = [], corrections.play_groups
+
+    def recording(due, *arguments):
+        played.extend(row.turn for row in due.where("turn IS NOT NULL").collect())
+        return play_groups(due, *arguments)
+
+    monkeypatch.setattr(corrections, "play_groups", recording)
+    expected = dict.fromkeys(range(2, 40), "copy_out") | {40: None, 50: None, 51: "copy_out"}
+    schema = "edit_id long, loan_id long, kind string, due_date date, isbn long, copy_no long"
+    rows = [(n, n, "reopen", day(5)) for n in expected]
+    outcome = correct_loans(tables, frame(spark, f"{schema}, member_id long", rows))
+
+    assert by_key(outcome.report, "edit_id", "reject_reason") == expected
+    assert played == [51]
+
+
 def test_any_two_versions_are_compared_by_key(spark, library):
     same = [copy(1, None), copy(None, None)]
     old = library(
