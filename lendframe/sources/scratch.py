@@ -6,9 +6,9 @@ uniquely named ones that this module made in the same run.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,22 +47,50 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     The files last until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    spark = spark or rows.sparkSession
-    scope = _scope_folder.get()
-    folder = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    write_parquet(rows, folder)
-    if not scope:
-        Files(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, spark or rows.sparkSession)[0]
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized inside the block when it ends, as a long-lived job must."""
-    folder = new_folder(spark, "scratch")
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized inside the block when it ends, as a long-lived job must.
+
+    The block is given a :func:`materialize` for the results that are to outlast it.
+    """
+    outside, folder = copy_context(), new_folder(spark, "scratch")
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scope_folder.reset(token)
         Files(spark, folder).remove(folder)
+
+
+class Relay:
+    """The state of a loop, of which only the latest table takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, then remove the table that the call before made."""
+        earlier = self._folder
+        table, self._folder = _written(rows, rows.sparkSession)
+        if earlier:
+            Files(rows.sparkSession, earlier).remove(earlier)
+        return table
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize with a folder per value of ``column``, so that a filter on it reads no other."""
+    return _written(rows, rows.sparkSession, column)[0]
+
+
+def _written(
+    rows: DataFrame, spark: SparkSession, partition_by: str | None = None
+) -> tuple[DataFrame, str]:
+    scope = _scope_folder.get()
+    folder = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
+    write_parquet(rows, folder, partition_by)
+    if not scope:
+        Files(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
