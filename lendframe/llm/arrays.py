@@ -28,6 +28,21 @@ def owners(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)
+
+
+def places_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the sorted ones, or -1 if it is not there."""
+    if not len(sorted_keys):
+        return np.full(len(keys), -1)
+    places = np.searchsorted(sorted_keys[:-1], keys)
+    return np.where(sorted_keys[places] == keys, places, -1)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a bijection on 64-bit values whose output looks random."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -68,6 +83,38 @@ def to_records(**columns: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+@dataclass(frozen=True)
+class Distinct:
+    """The different ``keys`` among hashes, in order, with their ``first`` places and ``counts``.
+
+    ``ranks`` gives each hash's place among the keys.
+    """
+
+    keys: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "Distinct":
+        """Several times as fast as ``np.unique``: it sorts places tucked into the lowest bits."""
+        low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        order = hashes & ~low_bits
+        order |= np.arange(len(hashes), dtype=np.uint64)
+        order.sort()
+        order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
+        ordered = hashes.take(order)
+        if (ordered[1:] < ordered[:-1]).any():
+            mended = np.argsort(ordered, kind="stable")
+            order, ordered = order.take(mended), ordered.take(mended)
+        starts = run_starts(ordered)
+        steps, ranks = np.zeros(len(hashes), np.int32), np.empty(len(hashes), np.int32)
+        steps[starts[1:]] = 1
+        ranks[order] = np.cumsum(steps, out=steps)
+        counts = np.diff(starts, append=len(hashes))
+        return cls(ordered.take(starts), order.take(starts), counts, ranks)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, in order. Work on a spelling is done once, on ``spellings``."""
