@@ -7,19 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendframe.llm.bpe import encode_and_decode
+from lendframe.llm.collocations import score_collocations, top_collocations
+from lendframe.llm.conversation_repair import repair_conversations, repaired_turns
+from lendframe.llm.document_statistics import with_statistics
 from lendframe.llm.impact_search import build_impact_index, search_top_k
 from lendframe.llm.kneser_ney import fit_kneser_ney, form_tokens
 from lendframe.llm.mixing import plan_mix
 from lendframe.llm.near_duplicates import near_duplicate_groups
 from lendframe.llm.page_differencing import extract_main_text
 from lendframe.llm.personal_data import RECOGNIZERS, find_personal_data
+from lendframe.llm.phrase_counts import frequent_phrases
 from lendframe.llm.pieces import tokenizer_file
 from lendframe.llm.quality import judge_quality
+from lendframe.llm.quality_classifier import fit_quality_model, score_quality
 from lendframe.llm.secret_scan import BASE_PATTERNS, corpus_formats, find_secrets
 from lendframe.llm.token_store import map_token_store, write_token_store
 from lendframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from lendframe.operators.ordered import number_rows
-from lendframe.sources.scratch import trial_folder
+from lendframe.sources.scratch import materialize, trial_folder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 MIX_WEIGHTS, MIX_VOLUME, MIX_MAX_EPOCHS = (3, 1, 2), 1.5, 2.0
@@ -43,6 +48,43 @@ NEAREST_VECTORS_SQL = """
     QUALIFY rank <= 5
 """
 
+# What run_collocations returns, by counting every phrase in DuckDB.
+COLLOCATIONS_SQL = r"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^ \t]+') AS words
+        FROM documents, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\n-\r]'
+        )) AS split(piece)
+    ), counts AS (
+        SELECT lang, words[start:start + size - 1] AS words, count(*) AS a
+        FROM (SELECT lang, words, unnest(range(1, len(words) + 1)) AS start FROM pieces),
+             range(1, 6) AS sizes(size)
+        WHERE start + size - 1 <= len(words)
+        GROUP BY ALL HAVING a >= 100
+    ), phrases AS (
+        SELECT *, array_to_string(words, ' ') AS phrase
+        FROM counts JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang)
+             USING (lang)
+    ), scored AS (
+        SELECT p.lang, p.phrase, p.a, l.a AS l, r.a AS r, p.n,
+               (1000::HUGEINT * p.a * p.n // (l.a::HUGEINT * r.a))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM phrases) p
+        JOIN counts l ON l.lang = p.lang AND l.words = p.words[:cut]
+        JOIN counts r ON r.lang = p.lang AND r.words = p.words[cut + 1:]
+        WHERE NOT EXISTS (
+            FROM phrases longer
+            WHERE longer.lang = p.lang AND longer.a = p.a AND longer.phrase <> p.phrase
+              AND contains(' ' || longer.phrase || ' ', ' ' || p.phrase || ' ')
+        )
+        QUALIFY row_number() OVER (PARTITION BY p.lang, p.phrase ORDER BY score, cut) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM scored
+    QUALIFY rank <= 2000
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -160,6 +202,35 @@ def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a third of the labels held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    measured = materialize(with_statistics(docs).select("doc_id", "statistics"))
+    held_out = "crc32(string(doc_id)) % 3 = 1"
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    scored = score_quality(measured, fit_quality_model(measured, labels), output="score")
+    return scored.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def run_collocations(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
+    """Rank each language's 2,000 strongest phrases of two to five words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    phrases = frequent_phrases(read_corpus_table(spark, data_dir, "documents"), min_count)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "n_words AS n")
+    best = top_collocations(score_collocations(phrases))
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def run_conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation so that user and assistant alternate, and give its turns."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return repaired_turns(materialize(repair_conversations(turns)))
+
+
 def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
     base = F.filter("spans", lambda span: span["base"])
 
