@@ -5,17 +5,17 @@ lookup in a broadcast join. The table never has more than ``FILTER_WORDS`` rows,
 it stands for: a full filter only lets more rows through to the exact join that follows it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendframe.operators.layout import dwarfs, is_over_broadcast_limit
+
 # About 3% of absent keys pass a filter of four million keys, and 0.05% one of a million.
 FILTER_WORDS = 1 << 19
 
 _BITS_PER_KEY = 4
-# A table is narrowed by a batch if it takes at least this many times the bytes to read.
-_WORTHWHILE_RATIO = 4
 
 
 def possibly_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,26 +36,13 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return possibly_matching(table, batch, keys) if dwarfs(table, batch) else table
 
 
-def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
-    """Whether ``table`` is too large to broadcast, and far more work to read than ``batch``.
-
-    It never is beside a batch that could give other rows when it is read again.
-    """
-    if table.isStreaming or batch.isStreaming:
-        return False
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = _source_bytes(table)
-    return (
-        size > settings.autoBroadcastJoinThreshold()
-        and size >= _WORTHWHILE_RATIO * _source_bytes(batch)
-        and batch._jdf.queryExecution().analyzed().deterministic()
-    )
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of all the files and local tables that ``rows`` are computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+def anti_joined(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], exact: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply the anti join ``exact`` to only the rows that may match, if that saves a shuffle."""
+    if not (is_over_broadcast_limit(other) and dwarfs(rows, other)):
+        return exact(rows)
+    return certainly_unmatched(rows, other, keys).union(exact(possibly_matching(rows, other, keys)))
 
 
 def _filtered(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

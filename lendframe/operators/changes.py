@@ -6,6 +6,7 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendframe.operators.bloom import anti_joined, narrowed
 from lendframe.operators.ordered import number_rows
 from lendframe.spec import TableSpec
 
@@ -94,6 +95,19 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
 
     Here null is a key value like any other.
     """
-    changed_keys = changed.selectExpr(*(f"{column} AS _new_{column}" for column in key))
-    same_key = F.expr(" AND ".join(f"{column} <=> _new_{column}" for column in key))
-    return append(stored.join(changed_keys, same_key, "left_anti"), changed)
+    return append(without_keys(stored, changed.select(*key)), changed)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of ``keys`` in all its columns, where null equals null."""
+    return _join_keys(narrowed(rows, keys, keys.columns), keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    return anti_joined(rows, keys, keys.columns, lambda some: _join_keys(some, keys, "left_anti"))
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = keys.toDF(*(f"_key_{column}" for column in keys.columns))
+    return rows.join(renamed, F.expr(" AND ".join(f"{c} <=> _key_{c}" for c in keys.columns)), how)

@@ -1,4 +1,8 @@
-"""Equi-joins that stay balanced when one key is hot. A null key matches nothing."""
+"""Equi-joins that stay balanced when one key is hot. A null key matches nothing.
+
+Those that only ask about another table first narrow it to the keys in question, where it dwarfs
+them. So what a small batch shuffles follows the batch, and not the table it is checked against.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,6 +11,8 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendframe.operators.bloom import anti_joined, narrowed
+from lendframe.operators.layout import is_bucketed_by
 from lendframe.session import shuffle_partitions, task_rows
 from lendframe.sources.scratch import materialize
 
@@ -30,10 +36,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts the table if it is small, and otherwise splits the partitions of hot keys.
     But it splits only where each side has a shuffle of its own, which a side that was just
     grouped or joined on the same key has not. Joining on computed copies of the keys gives
-    both sides that shuffle.
+    both sides that shuffle. Only rows that come from buckets of these keys stay where they lie.
     """
     names = [f"_on_{key}" for key in keys]
-    copies = [f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, names)]
+    copy = "{0}" if is_bucketed_by(rows, keys) else "greatest({0}, {0})"
+    copies = [f"{copy.format(key)} AS {name}" for key, name in zip(keys, names)]
     values = [column for column in table.columns if column not in keys]
     joined = rows.selectExpr("*", *copies).join(table.selectExpr(*copies, *values), names, how)
     return joined.drop(*names)
@@ -41,12 +48,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    found = narrowed(other, rows, keys).select(*keys).distinct()
+    return lookup(narrowed(rows, other, keys), found, keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, like ``NOT EXISTS``."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+    found = narrowed(other, rows, keys).select(*keys).distinct()
+    return anti_joined(rows, other, keys, lambda some: lookup(some, found, keys, "left_anti"))
 
 
 def natural_join(rows: DataFrame, *tables: DataFrame) -> DataFrame:
@@ -62,8 +71,18 @@ def natural_join(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     return rows
 
 
-def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add whether each row's key occurs in ``other``."""
+def with_match_flag(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    batch: DataFrame | None = None,
+) -> DataFrame:
+    """Add whether each row's key occurs in ``other``.
+
+    If ``rows`` are a ``batch`` that has been through other joins, naming it spares repeating those.
+    """
+    other = narrowed(other, rows if batch is None else batch, keys)
     found = other.selectExpr(*keys, f"true AS {name}").distinct()
     return lookup(rows, found, keys).withColumn(name, F.expr(f"{name} IS NOT NULL"))
 
@@ -72,7 +91,7 @@ def with_match_count(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
     """Add the number of rows of ``other`` that have each row's key, 0 if none."""
-    counts = summarize(other, keys, **{name: "count(*)"})
+    counts = summarize(narrowed(other, rows, keys), keys, **{name: "count(*)"})
     return lookup(rows, counts, keys).withColumn(name, F.expr(f"coalesce({name}, 0)"))
 
 

@@ -62,10 +62,7 @@ def running(
     hot = hot_keys(rows, keys) if hot is None else hot
     if hot.hashes is None:
         return _windowed(rows, keys, order_by, before, after)
-    hashed = rows.selectExpr("*", f"{_key_hash(keys)} AS _hash")
-    ordinary, large = (
-        lookup(hashed, hot.hashes, ["_hash"], how).drop("_hash") for how in ("anti", "semi")
-    )
+    ordinary, large = split_by_heat(rows, keys, hot)
     sliced = _windowed_in_slices(large, keys, order_by, before, after)
     return _windowed(ordinary, keys, order_by, before, after).unionByName(sliced)
 
@@ -79,6 +76,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(None if large.isEmpty() else materialize(large))
 
 
+def split_by_heat(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> list[DataFrame]:
+    """The rows of ordinary keys, and those of the hot ones, of which there must be some."""
+    hashed = rows.selectExpr("*", f"{_key_hash(keys)} AS _hash")
+    return [lookup(hashed, hot.hashes, ["_hash"], how).drop("_hash") for how in ("anti", "semi")]
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendframe.functions.conditions import all_present
+from lendframe.operators.bloom import narrowed
 from lendframe.operators.joins import lookup, matching, summarize, union_all
 from lendframe.operators.ordered import top_per_group
 
@@ -34,12 +35,12 @@ class Limit:
     def stored_rivals(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The stored rows that may stand in a batch's way.
 
-        Where that is the table's whole history, it is first narrowed to the batch's keys. This
+        Where that is the table's whole history, it is always narrowed to the batch's keys. This
         goes by a hash, which is cheaper to join on; a stray row let through does no harm.
         """
         occupants = self.occupants(stored)
         if self.takes != "true":
-            return occupants
+            return narrowed(occupants, batch, self.key)
         kinds = dict(stored.dtypes)
         key = ", ".join(f"CAST({name} AS {kinds[name]})" for name in self.key)
         hashed = [rows.selectExpr("*", f"xxhash64({key}) AS _hash") for rows in (occupants, batch)]
