@@ -1,12 +1,21 @@
 """Integrity constraints as queries that return what breaks them."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.functions.conditions import all_present, any_null, any_of, not_among, too_long
-from lendframe.operators.joins import lookup, summarize, union_all, with_match_flag
+from lendframe.functions.conditions import (
+    all_present,
+    any_null,
+    any_of,
+    not_among,
+    quoted,
+    too_long,
+)
+from lendframe.operators.bloom import narrowed
+from lendframe.operators.joins import lookup, summarize, with_match_flag
 from lendframe.spec import Tables, TableSpec, UniqueKey
 
 
@@ -59,13 +68,19 @@ def unique_violations(rows: DataFrame, unique: UniqueKey, id_column: str) -> Dat
 def orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The complete key values that the parent lacks, with the child's ``row_count`` for each."""
     counts = summarize(child.where(all_present(keys)), keys, row_count="count(*)")
-    return counts.join(parent.select(*keys), list(keys), "left_anti")
+    return counts.join(narrowed(parent, child, keys).select(*keys), list(keys), "left_anti")
 
 
-def with_orphan_flags(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """Add ``not_in_<parent>`` for each foreign key: the key is complete and the parent lacks it."""
+def with_orphan_flags(
+    rows: DataFrame, spec: TableSpec, parents: Tables, batch: DataFrame | None = None
+) -> DataFrame:
+    """Add ``not_in_<parent>`` for each foreign key: the key is complete and the parent lacks it.
+
+    Large parents are narrowed to the keys of the rows, or of the ``batch`` that they come from.
+    """
+    batch = rows if batch is None else batch
     for key, flag in zip(spec.foreign_keys, orphan_flags(spec)):
-        found = with_match_flag(rows, parents[key.parent], key.columns, flag)
+        found = with_match_flag(rows, parents[key.parent], key.columns, flag, batch)
         rows = found.withColumn(flag, F.expr(f"{all_present(key.columns)} AND NOT {flag}"))
     return rows
 
@@ -84,23 +99,32 @@ def value_faults(spec: TableSpec) -> dict[str, str]:
     return faults
 
 
-def row_fault_counts(
+def violation_counts(
     rows: DataFrame, spec: TableSpec, parents: Tables, more_faults: Mapping[str, str]
 ) -> DataFrame:
-    """The ``bad_rows`` per ``rule_name`` that judges a row by itself, all counted in one pass."""
-    faults = {**value_faults(spec), **more_faults}
+    """Rows of ``rule_name`` and ``bad_rows`` to be summed, at least one for each of the rules.
+
+    The table is read once and shuffled once. A row is entered under each key that it holds and
+    under each rule that it breaks by itself; an entry for a key is bad only if it has company.
+    """
+    faults = {"primary_key": any_null(spec.primary_key), **value_faults(spec), **more_faults}
     if spec.required:
         faults["not_null"] = any_null(spec.not_null_columns)
     if spec.foreign_keys:
         faults["foreign_key"] = any_of(orphan_flags(spec))
-    broken = ", ".join(f"IF({fault}, '{rule}', NULL)" for rule, fault in faults.items())
-    flagged = with_orphan_flags(rows, spec, parents).where(any_of(faults.values()))
-    offenders = flagged.selectExpr(f"explode(array_compact(array({broken}))) AS rule_name")
-    return counted_under(faults, offenders.selectExpr("*", "1L AS bad_rows"))
-
-
-def counted_under(rules: Iterable[str], offenders: DataFrame) -> DataFrame:
-    """Rows of ``rule_name`` and ``bad_rows``, and a zero for each rule, so that none is missing."""
-    names = ", ".join(f"('{rule}', 0L)" for rule in rules)
-    zeros = offenders.sparkSession.sql(f"VALUES {names} AS rules(rule_name, bad_rows)")
-    return union_all([zeros, offenders])
+    keys = [UniqueKey("primary_key", spec.primary_key), *spec.unique_keys]
+    names = f"array({', '.join(map(quoted, [*(key.name for key in keys), *faults]))})"
+    applies = [*(f"({key.where}) AND {all_present(key.columns)}" for key in keys), *faults.values()]
+    rules = ", ".join(f"IF({condition}, {rule}, -1)" for rule, condition in enumerate(applies))
+
+    users = defaultdict(list)
+    for rule, key in enumerate(keys):
+        for column in key.columns:
+            users[column].append(str(rule))
+    held = (f"IF(rule IN ({', '.join(users[name])}), {name}, NULL) AS {name}" for name in users)
+    flagged = with_orphan_flags(rows, spec, parents)
+    entries = flagged.selectExpr("*", f"explode(array({rules})) AS rule").where("rule >= 0")
+    counted = summarize(entries.selectExpr("rule", *held), ["rule", *users], bad_rows="count(*)")
+    found = counted.where(f"bad_rows > 1 OR rule >= {len(keys)}")
+    zeros = rows.sparkSession.sql(f"SELECT explode({names}) AS rule_name, 0L AS bad_rows")
+    return zeros.union(found.selectExpr(f"{names}[rule]", "bad_rows"))

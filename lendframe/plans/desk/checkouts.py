@@ -30,7 +30,7 @@ def check_out_all(tables: Tables, batch: DataFrame, policy: Policy = DEFAULT_POL
     batch = materialize(batch)
     limits = [loan_cap(policy), REPEATED_LOAN, COPY_OUT]
     flagged = with_full_flags(batch, tables["loans"], limits, "request_id")
-    vetted = _with_reason(with_orphan_flags(flagged, LOANS, tables), batch)
+    vetted = _with_reason(with_orphan_flags(flagged, LOANS, tables, batch), batch)
     return insert_all_or_nothing(tables["loans"], LOANS, vetted)
 
 

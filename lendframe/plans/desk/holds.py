@@ -63,8 +63,8 @@ def hold_quota(tables: Tables, batch: DataFrame, policy: Policy = DEFAULT_POLICY
 
 
 def _with_lookups(tables: Tables, batch: DataFrame) -> DataFrame:
-    out = with_match_flag(batch, open_loans(tables), COPY, "copy_out")
-    return materialize(with_orphan_flags(out, HOLDS, tables))
+    checked = with_orphan_flags(batch, HOLDS, tables)
+    return materialize(with_match_flag(checked, open_loans(tables), COPY, "copy_out", batch))
 
 
 def run_hold_batch_abort(

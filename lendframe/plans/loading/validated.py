@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendframe.operators.changes import cut_to_length
-from lendframe.operators.constraints import (
-    counted_under,
-    key_violations,
-    row_fault_counts,
-    shared_keys,
-)
-from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.constraints import violation_counts
+from lendframe.operators.joins import summarize, union_all, with_match_flag
 from lendframe.operators.quota import with_full_flags
-from lendframe.plans.desk.rules import hold_cap, loan_cap
+from lendframe.plans.desk.rules import HOLD_FAULTS, hold_cap, loan_cap
 from lendframe.plans.inserts.bulk import literal_load
 from lendframe.plans.outcome import Outcome
 from lendframe.plans.shared import open_loans
 from lendframe.policy import DEFAULT_POLICY, Policy
-from lendframe.schema import COPY, HOLDS, IS_ACTIVE, ONE_OPEN_LOAN, RECORDS
+from lendframe.schema import COPY, HOLDS, IS_ACTIVE, RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
@@ -28,31 +23,23 @@ def count_violations(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFra
     """The number of offending rows for every table and rule, including the rules that hold.
 
     The lending rules count the rows that the desk would have refused, had they been entered in
-    order of their ids. Loans are read four times: the open ones, which three rules need, once for
-    each of their two keys, and once for all other rules together.
+    order of their ids. Loans are read twice: the open ones for those rules, and then all of them in
+    one pass for every rule together.
     """
     out, active = materialize(open_loans(tables)), tables["holds"].where(IS_ACTIVE)
     caps = {"loans": (loan_cap(policy), out), "holds": (hold_cap(policy), active)}
     counts = []
     for name, spec in RECORDS.items():
-        rows, cap_fault = tables[name], {}
-        by_key = {"primary_key": key_violations(rows, spec.primary_key)}
-        for key in spec.unique_keys:
-            covered = out if key is ONE_OPEN_LOAN else rows
-            by_key[key.name] = shared_keys(covered, key, spec.serial_id)
-        if spec is HOLDS:
-            wanted = summarize(active, COPY, row_count="count(*)")
-            by_key["not_out"] = wanted.join(out, list(COPY), "left_anti")
+        rows, faults = tables[name], {}
         if name in caps:
             cap, takers = caps[name]
             rows = with_full_flags(rows, rows.limit(0), [cap], spec.serial_id, takers)
-            cap_fault = {"cap": cap.name}
-        keyed = union_all(
-            offenders.selectExpr(f"'{rule}' AS rule_name", "row_count AS bad_rows")
-            for rule, offenders in by_key.items()
-        )
-        found = [counted_under(by_key, keyed), row_fault_counts(rows, spec, tables, cap_fault)]
-        counts.append(union_all(found).withColumn("table_name", F.lit(name)))
+            faults["cap"] = cap.name
+        if spec is HOLDS:
+            rows = with_match_flag(rows, out, COPY, "copy_out")
+            faults["not_out"] = HOLD_FAULTS["not_out"]
+        found = violation_counts(rows, spec, tables, faults)
+        counts.append(found.withColumn("table_name", F.lit(name)))
     return summarize(union_all(counts), ["table_name", "rule_name"], bad_rows="sum(bad_rows)")
 
 

@@ -58,9 +58,9 @@ def test_the_loan_cap_reads_only_open_loans_and_trims_each_member_before_the_shu
     assert "row_number(), 10, Partial" in plan
 
 
-def test_validation_reads_the_loans_three_times_besides_the_open_ones(spark, sample_dir, capsys):
+def test_validation_reads_the_loans_once_besides_the_open_ones(spark, sample_dir, capsys):
     count_violations(open_store(spark, sample_dir)).explain("formatted")
-    assert capsys.readouterr().out.count("loans.parquet]") == 3
+    assert capsys.readouterr().out.count("loans.parquet]") == 1
 
 
 def test_each_foreign_key_shuffles_each_side_once(plan_of):
