@@ -1,6 +1,7 @@
 """One check per kind of declared constraint, each listing what breaks it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,9 @@ from lendframe.schema import (
     ONE_OPEN_LOAN,
     RECORDS,
 )
+from lendframe.sources.buckets import open_records, per_key
 from lendframe.sources.store import open_store
-from lendframe.spec import Tables
+from lendframe.spec import ForeignKey, Tables, TableSpec
 
 
 def missing_values(tables: Tables) -> DataFrame:
@@ -42,12 +44,14 @@ def missing_values(tables: Tables) -> DataFrame:
 
 def broken_primary_keys(tables: Tables) -> DataFrame:
     """The primary key values, of all tables, that have a null part or occur twice."""
-    return union_all(
-        key_violations(tables[spec.name], spec.primary_key).selectExpr(
-            f"'{spec.name}' AS table_name", *_as_key_pair(spec.primary_key), "problem", "row_count"
+
+    def broken(spec: TableSpec) -> DataFrame:
+        key = spec.primary_key
+        return per_key(tables, spec.name, key, partial(key_violations, key=key)).selectExpr(
+            f"'{spec.name}' AS table_name", *_as_key_pair(key), "problem", "row_count"
         )
-        for spec in RECORDS.values()
-    )
+
+    return union_all(map(broken, RECORDS.values()))
 
 
 def repeated_business_keys(tables: Tables) -> DataFrame:
@@ -71,16 +75,17 @@ def rival_open_loans(tables: Tables) -> DataFrame:
 
 def broken_foreign_keys(tables: Tables) -> DataFrame:
     """For every foreign key, the values that its parent table lacks."""
-    return union_all(
-        orphan_keys(tables[spec.name], tables[key.parent], key.columns).selectExpr(
-            f"'{spec.name}' AS child_table",
+
+    def broken(child: str, key: ForeignKey) -> DataFrame:
+        orphans = partial(orphan_keys, parent=tables[key.parent], keys=key.columns)
+        return per_key(tables, child, key.columns, orphans).selectExpr(
+            f"'{child}' AS child_table",
             f"'{key.parent}' AS parent_table",
             *_as_key_pair(key.columns),
             "row_count",
         )
-        for spec in RECORDS.values()
-        for key in spec.foreign_keys
-    )
+
+    return union_all(broken(name, key) for name in RECORDS for key in RECORDS[name].foreign_keys)
 
 
 def bad_loan_dates(tables: Tables) -> DataFrame:
@@ -117,22 +122,22 @@ def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the primary key values that are incomplete or repeated."""
-    return broken_primary_keys(open_store(spark, data_dir))
+    return broken_primary_keys(open_records(spark, data_dir))
 
 
 def run_check_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find loans and holds entered more than once for one copy, member and day."""
-    return repeated_business_keys(open_store(spark, data_dir))
+    return repeated_business_keys(open_records(spark, data_dir))
 
 
 def run_check_one_open_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find copies that are out on more than one open loan."""
-    return rival_open_loans(open_store(spark, data_dir))
+    return rival_open_loans(open_records(spark, data_dir))
 
 
 def run_check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the foreign key values that have no parent row."""
-    return broken_foreign_keys(open_store(spark, data_dir))
+    return broken_foreign_keys(open_records(spark, data_dir))
 
 
 def run_check_loan_dates(spark: SparkSession, data_dir: str) -> DataFrame:

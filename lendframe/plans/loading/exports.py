@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.operators.joins import natural_join, summarize
 from lendframe.plans.shared import editions, owned_copies
-from lendframe.schema import IS_OPEN
+from lendframe.schema import COPY, IS_OPEN
+from lendframe.sources.buckets import open_records, per_key
 from lendframe.sources.files import write_parquet
 from lendframe.sources.store import Store, open_store, output_store
 from lendframe.spec import Tables
@@ -14,12 +15,12 @@ from lendframe.spec import Tables
 
 def loan_details(tables: Tables) -> DataFrame:
     """Each loan whose copy, book and member are known, with the book's and borrower's details."""
-    return natural_join(
-        tables["loans"],
+    parents = (
         owned_copies(tables),
         editions(tables, "title", "genre", "edition_year", "publisher"),
         tables["members"].select("member_id", "first_name", "last_name", "city"),
     )
+    return per_key(tables, "loans", COPY, lambda loans: natural_join(loans, *parents))
 
 
 def archive_totals(archive: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def run_loan_detail_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export one wide table of loans with their book and borrower."""
-    tables = open_store(spark, data_dir)
+    tables = open_records(spark, data_dir)
     return _export(output_store(tables, output_dir), "loan_details", loan_details(tables))
 
 

@@ -21,8 +21,12 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
-        """The path with its scheme and authority, as tools other than Hadoop need it."""
+        """The qualified path with its special characters escaped, as other tools need it."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:

@@ -10,7 +10,9 @@ from lendframe.spec import TableSpec
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
+    rows = spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
+    # Partition folders add or move columns.
+    return rows if rows.columns == list(spec.columns) else rows.select(*spec.columns)
 
 
 def from_rows(
