@@ -1,15 +1,14 @@
 """Admitting an ordered batch under several limits, exactly as if one row at a time.
 
 A row refused by one limit takes no place under the others, so verdicts depend on earlier
-verdicts and no single window can find them. They are found by narrowing bounds instead. In each
-pass a row is
+verdicts and no single window can find them. They are bounded first. A row is
 
 * refused if a limit is full of rows already known to be admitted, and
 * admitted if no limit would be full even were every undecided earlier row admitted.
 
 That decides most rows. What is left falls into groups of rivals that share no pool with each
 other. These are played through side by side, each in order, which spares a pass for every link of
-a chain. A group too large for one task has its earliest rows played, and is then narrowed again.
+a chain. A group too large for one task, such as a hot member's, is played in slices side by side.
 
 Rows are handled as *claims*, one for each limit that concerns them, with these columns:
 
@@ -46,7 +45,7 @@ from lendframe.operators.joins import (
 )
 from lendframe.operators.ordered import HotKeys, hot_keys, running
 from lendframe.operators.quota import Limit
-from lendframe.operators.rivals import due_turns, play_groups, with_groups
+from lendframe.operators.rivals import play_in_slices, with_groups
 from lendframe.sources.scratch import materialize
 
 _CLAIM = ("turn", "pool", "capacity", "takes", "until")
@@ -138,7 +137,7 @@ def _moves(occupants: DataFrame) -> DataFrame:
     return summarize(happening, ["pool", "moment"], settled="sum(step)")
 
 
-def _count_places(claims: DataFrame, moves: DataFrame, hot: HotKeys) -> DataFrame:
+def _count_places(claims: DataFrame, moves: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Count the places in use at each claim's turn.
 
     ``settled`` counts those of the moves, and ``rivals`` those that earlier claims would take.
@@ -180,32 +179,29 @@ def _settle_units(claims: DataFrame, moves: DataFrame, hot: HotKeys) -> DataFram
 
 
 def _admitted_turns(claims: DataFrame, moves: DataFrame, hot: HotKeys) -> DataFrame:
-    """The turns of the admitted rows. Every pass decides at least the earliest open row."""
-    pending = claims.selectExpr(*_CLAIM, "0L AS held")
-    admitted = []
-    while True:
-        bounded = materialize(_decide_by_bounds(_count_places(pending, moves, hot)))
-        admitted.append(bounded.where("verdict").select("turn"))
-        if bounded.where("verdict IS NULL").isEmpty():
-            break
-        tangle = _groups_of_rivals(bounded)
-        due, is_complete = due_turns(tangle.drop("pool"))
-        played = play_groups(due, _play, "turn long, played boolean")
-        admitted.append(played.where("played").select("turn"))
-        if is_complete:
-            break
-        tangle = tangle.join(played, "turn", "left")
-        pending = tangle.where("coalesce(verdict, played) IS NULL").selectExpr(*_CLAIM, "held")
-        moves = _moves(tangle.where("coalesce(verdict, played) AND takes > 0"))
-    return union_all(admitted)
+    """The turns of the admitted rows."""
+    bounded = materialize(_decide_by_bounds(_count_places(claims.select(*_CLAIM), moves, hot)))
+    admitted = bounded.where("verdict").select("turn")
+    if bounded.where("verdict IS NULL").isEmpty():
+        return admitted
+    tangle = _groups_of_rivals(bounded).drop("pool")
+    played = play_in_slices(tangle, _play, "turn long, played boolean", _with_places_carried)
+    return admitted.union(played.where("played").select("turn"))
+
+
+def _with_places_carried(sliced: DataFrame, played: DataFrame) -> DataFrame:
+    """Add to ``held`` the places that the rows admitted in earlier slices have yet to give back."""
+    admitted = sliced.join(played, "turn", "left").where("coalesce(verdict, played) AND takes > 0")
+    taken = admitted.selectExpr("node AS pool", "last AS turn", "takes", "until")
+    moves = materialize(_moves(taken.where("(until <= turn) IS NOT TRUE")))
+    counted = _count_places(sliced.selectExpr("*", "node AS pool"), moves, hot=None)
+    return counted.withColumn("held", F.expr("held + settled")).select(*sliced.columns)
 
 
 def _decide_by_bounds(counted: DataFrame) -> DataFrame:
-    """Bring ``held``, the places known to be taken, up to date, and give each row a ``verdict``."""
+    """Give each claim the places known to be ``held``, and its row's ``verdict`` if certain."""
     bounded = counted.selectExpr(
-        *_CLAIM,
-        "held + settled AS held",
-        "(held + settled + rivals >= capacity) IS TRUE AS crowded",
+        *_CLAIM, "settled AS held", "(settled + rivals >= capacity) IS TRUE AS crowded"
     )
     verdict = """
         CASE WHEN bool_or(held >= capacity) OVER (PARTITION BY turn) THEN false

@@ -2,20 +2,21 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendframe.operators.graphs import connected_components
-from lendframe.operators.joins import lookup, summarize
+from lendframe.operators.joins import lookup, summarize, union_all, with_group_totals
 from lendframe.operators.ordered import running
 from lendframe.session import shuffle_partitions, task_rows
-from lendframe.sources.scratch import materialize
+from lendframe.sources.scratch import Relay, materialize
 
 Play = Callable[[list[dict]], Iterable[dict]]
 
@@ -34,8 +35,7 @@ def due_turns(rows: DataFrame) -> tuple[DataFrame, bool]:
     If it is not, the caller plays these and goes on with the rest from the state reached.
     """
     bound = task_rows(rows.sparkSession)
-    large = summarize(rows, ["group"], size="count(*)").where(f"size > {bound}")
-    if large.isEmpty():
+    if (large := _large_groups(rows)).isEmpty():
         return rows, True
     turns = lookup(rows.select("group", "turn"), large, ["group"], "left_semi")
     counted = running(turns, ["group"], ["turn"], before={"earlier": ("sum", "1")})
@@ -44,8 +44,50 @@ def due_turns(rows: DataFrame) -> tuple[DataFrame, bool]:
     return materialize(due.drop("last")), False
 
 
+def play_in_slices(
+    rows: DataFrame, play: Play, schema: str, entering: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The results, each with its ``turn``, of playing groups of any size in order.
+
+    A large group is cut into slices, which are all played at once, from guesses at the state that
+    each is entered in. ``entering(sliced, results)`` gives the sliced rows, which know the ``last``
+    turn of their slice, the state that such results of earlier slices would leave. What each slice
+    was seen to make of each state is then chained from the first slice on, for the next guesses.
+
+    When every slice is entered as it was played, the results are those of playing in order. That
+    takes a few passes if a wrong guess is forgotten within a slice, or if there are few states to
+    guess among. At worst, a pass settles one more slice.
+    """
+    if (large := _large_groups(rows)).isEmpty():
+        return play_groups(rows, play, schema)
+    large = materialize(large)
+    of_small_groups = play_groups(lookup(rows, large, ["group"], "left_anti"), play, schema)
+    entered = sliced = _in_slices(lookup(rows, large, ["group"], "left_semi"))
+
+    def play_attempt(own: list[dict]) -> Iterator[dict]:
+        return ({**result, "attempt": own[0]["group"]} for result in play(own))
+
+    cloudpickle.register_pickle_by_value(sys.modules[play.__module__])
+    relay, attempts, played, follows, guesses = Relay(), [], set(), {}, []
+    while True:
+        # An attempt is a slice in one state, and is known by a digest of its rows.
+        digests = summarize(entered, ["group", "last"], attempt="bit_xor(xxhash64(*))")
+        digests = materialize(digests)
+        seen = [row.attempt for row in sorted(digests.collect())]
+        if seen == guesses:
+            return of_small_groups.union(_results_of(attempts, guesses))
+        if new := set(seen) - played:
+            due = lookup(entered, digests, ["group", "last"]).where(F.col("attempt").isin(new))
+            due = due.withColumn("group", F.col("attempt"))
+            attempts.append(play_groups(due, play_attempt, f"{schema}, attempt long"))
+            played |= new
+        follows |= zip(guesses, seen[1:])
+        guesses = list(accumulate(seen, follows.get))
+        entered = relay.replace(entering(sliced, _results_of(attempts, guesses)))
+
+
 def play_groups(due: DataFrame, play: Play, schema: str) -> DataFrame:
-    """What ``play`` yields for each ``group`` of :func:`due_turns`, given in order of ``turn``."""
+    """What ``play`` yields for each ``group``, which must fit one task, in order of ``turn``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,3 +102,22 @@ def play_groups(due: DataFrame, play: Play, schema: str) -> DataFrame:
     dealt = due.repartition(shuffle_partitions(due.sparkSession), "group")
     in_turn = dealt.sortWithinPartitions("group", "turn")
     return materialize(in_turn.mapInArrow(over_partition, schema))
+
+
+def _large_groups(rows: DataFrame) -> DataFrame:
+    sizes = summarize(rows, ["group"], size="count(*)")
+    return sizes.where(f"size > {task_rows(rows.sparkSession)}")
+
+
+def _in_slices(rows: DataFrame) -> DataFrame:
+    """Add the ``last`` turn of each row's slice. The rows of one turn stay together."""
+    turns = summarize(rows, ["group", "turn"], n="count(*)")
+    counted = running(turns, ["group"], ["turn"], before={"earlier": ("sum", "n")})
+    slice_no = f"coalesce(earlier, 0) DIV {task_rows(rows.sparkSession)} AS slice"
+    numbered = materialize(counted.selectExpr("group", "turn", slice_no))
+    ends = with_group_totals(numbered, ["group", "slice"], last="max(turn)").drop("slice")
+    return materialize(lookup(rows, ends, ["group", "turn"]))
+
+
+def _results_of(attempts: list[DataFrame], chosen: list[int]) -> DataFrame:
+    return union_all(attempts).where(F.col("attempt").isin(chosen)).drop("attempt")

@@ -1,10 +1,12 @@
 """Admission under several limits, against a brute-force version."""
 
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendframe.operators import admission
+from lendframe.operators import rivals
 from lendframe.operators.admission import admit_in_order, with_refusals
 from lendframe.operators.quota import Limit
 from tests.support.tables import bag, frame
@@ -60,10 +62,30 @@ def test_a_chain_of_rivals_longer_than_one_task_takes(strained):
     assert_same_flags(strained, [], chain)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    play, calls = rivals.play_groups, []
+    monkeypatch.setattr(rivals, "play_groups", lambda *work: calls.append(1) or play(*work))
+    return calls
+
+
 @pytest.mark.parametrize("count", [2, 40])
-def test_independent_chains_take_one_pass_however_many_there_are(strained, monkeypatch, count):
-    play, passes = admission.play_groups, []
-    monkeypatch.setattr(admission, "play_groups", lambda *work: passes.append(1) or play(*work))
+def test_independent_chains_take_one_pass_however_many_there_are(strained, passes, count):
     chains = [(turn, None, turn % count, True, turn + count) for turn in range(30 * count)]
     assert_same_flags(strained, [], chains)
     assert len(passes) == 1
+
+
+@pytest.mark.parametrize("requests", [300, 3000])
+def test_one_person_at_the_cap_takes_a_few_passes_however_many_requests(strained, passes, requests):
+    dice = Random(0)
+    batch = [(n, 0, dice.randrange(9), True, n + dice.randint(1, 8)) for n in range(requests)]
+    assert_same_flags(strained, [], batch)
+    # One after the other, the slices of the larger batch would take a hundred passes.
+    assert len(passes) <= 5
+
+
+def test_slices_that_never_forget_their_first_state_are_chained(strained, passes):
+    # Every seventh row gets the thing, so each slice can be entered in seven states.
+    assert_same_flags(strained, [], [(turn, None, 0, True, turn + 6) for turn in range(3000)])
+    assert len(passes) <= 9
