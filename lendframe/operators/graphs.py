@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lendframe.operators.joins import lookup, summarize, union_all
 from lendframe.sources.scratch import materialize
 
-# Hashes are random, so few paths along falling hashes are longer than this and one more.
+# Hashes are random, so few paths of pointers take longer than this and one more to reach their end.
 _FURTHER_HOPS = 3
 
 
@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the integer edges ``(a, b)`` a ``component``: one of its nodes.
 
     Nodes without an edge to another node are left out. In each pass every node points to the
-    neighbour with the lowest hash, and is merged into where a few such pointers lead. That removes
-    most nodes whatever the graph's shape, so even a long chain takes logarithmically many passes.
+    neighbour with the lowest hash, and is merged into where a few such pointers lead: usually to
+    two nodes that point at each other. That removes most nodes whatever the graph's shape: a star
+    takes one pass, and even a long chain logarithmically many.
     """
     edges = materialize(edges.where("a <> b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     merges = []
@@ -66,14 +67,14 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS _lower")
-    lowest = f"min_by(_lower, xxhash64({seed}, _lower))"
-    merge = pointers = materialize(summarize(ends, ["node"], component=lowest))
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, _other)")
+    lowest = f"min_by(_other, xxhash64({seed}, _other))"
+    path = pointers = materialize(summarize(ends, ["node"], _at=lowest))
     for _ in range(_FURTHER_HOPS):
-        onward = lookup(merge, pointers.toDF("component", "_next"), ["component"])
-        merge = onward.selectExpr("node", "_next AS component")
-    return merge
+        onward = lookup(path, pointers.toDF("_at", "_next"), ["_at"])
+        path = onward.selectExpr("node", "_at AS _before", "_next AS _at")
+    lower = f"IF(xxhash64({seed}, _at) < xxhash64({seed}, _before), _at, _before)"
+    return path.selectExpr("node", f"{lower} AS component")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
