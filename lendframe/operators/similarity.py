@@ -1,11 +1,10 @@
-"""Exact searches for similar sets and for items that go together, without comparing everything.
+"""Searches for similar sets and for items that go together, without comparing everything.
 
-Both leave the heaviest keys out when proposing pairs, in a way that provably loses none, and
-then count the proposed pairs exactly.
+Both leave the heaviest keys out when proposing pairs, and then count the proposed pairs exactly.
 """
 
 from fractions import Fraction
-from math import ceil
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,28 +24,32 @@ from lendframe.sources.scratch import materialize
 _BASKET = ["owner", "occasion"]
 _PAIR = ["item_a", "item_b"]
 _CANDIDATE = ["owner", "other", "size", "other_size"]
-# Up to this size a set has few enough pairs of early items to be looked up by each of them.
-_SHORT_SET = 12
+# A MinHash band is as long as it can be for a pair at the threshold to share it with this chance.
+_BAND_CHANCE = Fraction(1, 32)
+_LONGEST_BAND = 16
 # Up to this size a set is gathered into one value, to be compared whole.
 _LISTED_SET = 1000
 
 
-def similar_sets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+def similar_sets(
+    rows: DataFrame, threshold: Fraction, min_size: int = 1, miss_rate: float = 0.01
+) -> DataFrame:
     """Every two owners whose sets of items have at least this Jaccard similarity.
 
-    Takes ``(owner, item)`` and gives ``owner_a`` below ``owner_b``, ``shared`` and
-    ``similarity``. This is prefix filtering (Xiao et al., 2008; Wang et al., 2012): with each
-    set ordered rarest item first, two sets that share enough must already share two items near
-    the start. The start of a short set may well hold a bestseller, so short sets meet others
-    only on two items at once. Equal sets are searched as one, and every item counts when a pair
-    is verified.
+    Takes ``(owner, item)`` and gives ``owner_a`` below ``owner_b``, ``shared`` and ``similarity``,
+    which are exact. Pairs are proposed by :func:`candidate_pairs`, so one whose rarest common item
+    is a bestseller may be missed, with the chance ``miss_rate`` at most. Equal sets are searched as
+    one, and never miss each other.
     """
     classes = equal_sets(rows, min_size)
     searched = matching(rows, classes.where("owner = leader"), ["owner"])
     within = classes.where("owner <> leader").selectExpr(
         "leader AS owner", "leader AS other", "size", "size AS other_size", "size AS shared"
     )
-    pairs = materialize(_similar(searched, threshold, min_size).unionByName(within.distinct()))
+    items = shared_items(searched, min_size)
+    counted = _with_shared(materialize(candidate_pairs(items, threshold, miss_rate)), items)
+    similar = counted.where(_enough(threshold, "shared", "size + other_size"))
+    pairs = materialize(similar.unionByName(within.distinct()))
     for end, name in (("owner", "a"), ("other", "b")):
         pairs = tiled_join(pairs, classes.selectExpr(f"leader AS {end}", f"owner AS {name}"), [end])
     return pairs.where("owner <> other OR a < b").selectExpr(
@@ -72,19 +75,6 @@ def equal_sets(rows: DataFrame, min_size: int) -> DataFrame:
     return materialize(led.drop("contents"))
 
 
-def _similar(rows: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    items = shared_items(rows, min_size)
-    early_matches = min(2, ceil(2 * min_size * threshold / (1 + threshold)))
-    proposed = meetings(items, threshold, min_size, early_matches)
-    met = summarize(proposed, _CANDIDATE, n="sum(matches)")
-
-    contents = items.select("owner", "item")
-    probes = lookup(met.where(f"n >= {early_matches}"), contents, ["owner"], "inner")
-    common = probes.join(contents.withColumnRenamed("owner", "other"), ["other", "item"])
-    counted = summarize(common, _CANDIDATE, shared="count(*)")
-    return counted.where(_enough(threshold, "shared", "size + other_size"))
-
-
 def shared_items(rows: DataFrame, min_size: int) -> DataFrame:
     """Each owner's items that others have too, with its ``size`` and the ``rest`` still to come."""
     distinct = materialize(rows.where("owner IS NOT NULL AND item IS NOT NULL").distinct())
@@ -96,22 +86,70 @@ def shared_items(rows: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def meetings(items: DataFrame, threshold: Fraction, min_size: int, early_matches: int) -> DataFrame:
-    """A row for each time a set and a larger one share early items, with how many ``matches``."""
-    best_case = f"rest + {early_matches}"
-    smaller = items.where(_enough(threshold, best_case, "2 * size"))
-    larger = items.where(_enough(threshold, best_case, f"size + greatest({min_size}, {best_case})"))
-    short = _SHORT_SET if early_matches == 2 else 0
-    probing = _signatures(smaller, short, paired_up_to=short)
-    probed = _signatures(larger, short, paired_up_to=int(short / threshold)).selectExpr(
-        "item", "second", "size AS other_size", "owner AS other", "rest AS other_rest"
+def candidate_pairs(items: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """The pairs of an ``owner`` and a larger ``other`` that may be similar, each once.
+
+    This is prefix filtering (Xiao et al., 2008): with each set ordered rarest item first, two sets
+    that share enough must already share an item near the start. Where so many sets start with one
+    item that pairing them would cost more than sketching them, they meet on MinHash bands instead.
+    """
+    band_rows, bands = _banding(threshold, miss_rate)
+    early = items.where(f"(rest + 1) * {threshold.denominator} >= size * {threshold.numerator}")
+    probes = _enough(threshold, "rest + 1", "2 * size")
+    uses = summarize(early, ["item"], probing=f"count_if({probes})", probed="double(count(*))")
+    crowded = materialize(uses.where(f"probing * probed > {bands} * (probing + probed)"))
+
+    tokens = lookup(early, crowded, ["item"], "left_anti").withColumn("token", F.xxhash64("item"))
+    if not crowded.isEmpty():
+        in_crowds = lookup(early, crowded, ["item"], "left_semi")
+        sketched = summarize(in_crowds, ["owner", "size"], rest="max(rest)")
+        tokens = union_all([tokens, materialize(_with_bands(sketched, items, band_rows, bands))])
+    probed = tokens.selectExpr(
+        "token", "size AS other_size", "owner AS other", "rest AS other_rest"
     )
-    at_most = f"least(rest, other_rest) + {early_matches}"
-    can_reach = _enough(threshold, at_most, "size + other_size")
-    return (
-        tiled_join(probing, probed, ["item", "second"])
-        .where(f"(size < other_size OR size = other_size AND owner < other) AND {can_reach}")
-        .selectExpr(*_CANDIDATE, "IF(item = second, 1, 2) AS matches")
+    met = tiled_join(tokens.where(probes).drop("item"), probed, ["token"])
+    can_reach = _enough(threshold, "least(rest, other_rest) + 1", "size + other_size")
+    ordered = "(size < other_size OR size = other_size AND owner < other)"
+    return met.where(f"{ordered} AND {can_reach}").select(*_CANDIDATE).distinct()
+
+
+def _banding(threshold: Fraction, miss_rate: float) -> tuple[int, int]:
+    """The length of a band, and how many of them miss a pair at the threshold rarely enough."""
+    lengths = range(1, _LONGEST_BAND + 1)
+    band_rows = max((n for n in lengths if threshold**n >= _BAND_CHANCE), default=1)
+    return band_rows, ceil(log(miss_rate) / log(max(1 - threshold**band_rows, miss_rate)))
+
+
+def _with_bands(owners: DataFrame, items: DataFrame, band_rows: int, bands: int) -> DataFrame:
+    """A row for each owner and band, with the band's least hashes as one ``token``.
+
+    The items that an owner has alone are not in ``items``, so stand-ins take their place.
+    """
+    shared = lookup(items.select("owner", "item"), owners, ["owner"], "inner")
+    alone = summarize(shared, owners.columns, n="count(*)").where("n < size")
+    elements = union_all(
+        [
+            shared.selectExpr(*owners.columns, "xxhash64(item) AS element"),
+            alone.selectExpr("*", "explode(sequence(n + 1, size)) AS place").selectExpr(
+                *owners.columns, "xxhash64(owner, place) AS element"
+            ),
+        ]
+    )
+    least = ", ".join(f"min(xxhash64(element, band, {row}))" for row in range(band_rows))
+    in_bands = elements.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+    return summarize(in_bands, [*owners.columns, "band"], token=f"xxhash64({least})").drop("band")
+
+
+def _with_shared(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Count each pair's ``shared`` items: in lists, or for very large sets row by row."""
+    lists = summarize(items.where(f"size <= {_LISTED_SET}"), ["owner"], own="collect_list(item)")
+    listed = lookup(candidates, lists.toDF("other", "others"), ["other"], "inner")
+    listed = lookup(listed, lists, ["owner"], "inner")
+    contents = items.select("owner", "item")
+    probes = lookup(candidates.where(f"other_size > {_LISTED_SET}"), contents, ["owner"], "inner")
+    common = probes.join(contents.withColumnRenamed("owner", "other"), ["other", "item"])
+    return summarize(common, _CANDIDATE, shared="count(*)").union(
+        listed.selectExpr(*_CANDIDATE, "size(array_intersect(own, others))")
     )
 
 
@@ -120,19 +158,6 @@ def _enough(threshold: Fraction, shared: str, sizes: str) -> str:
     return f"({shared}) * {top + bottom} >= {top} * ({sizes})"
 
 
-def _signatures(prefixes: DataFrame, short: int, paired_up_to: int) -> DataFrame:
-    """Single items of the sets that are not short, and pairs of those that may meet a short one."""
-    singles = prefixes.where(f"size > {short}").selectExpr("*", "item AS second")
-    small = prefixes.where(f"size <= {paired_up_to}")
-    listed = summarize(small, ["owner", "size"], early="collect_list(struct(item, rest))")
-    pairs = listed.selectExpr("*", "explode(early) AS a").selectExpr("*", "explode(early) AS b")
-    return singles.unionByName(
-        pairs.where("a.rest > b.rest").selectExpr(
-            "owner", "size", "a.item", "b.item AS second", "b.rest"
-        )
-    )
-
-
 def frequent_pairs(rows: DataFrame, min_owners: int) -> DataFrame:
     """Every two items that at least ``min_owners`` owners took on one occasion.
 

@@ -4,13 +4,14 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from math import comb
 
 import pytest
 
 from lendframe.operators.similarity import (
+    candidate_pairs,
     equal_sets,
     frequent_pairs,
-    meetings,
     shared_items,
     similar_sets,
 )
@@ -67,7 +68,31 @@ def test_three_bestsellers_do_not_make_everyone_meet(spark, owners):
     # Everyone has the bestsellers, and two books that only one other owner has.
     rows = [(n, item) for n in range(owners) for item in (-1, -2, -3, n // 2 * 2, n // 2 * 2 + 1)]
     items = shared_items(frame(spark, "owner int, item int", rows), min_size=5)
-    assert meetings(items, Fraction(1, 2), min_size=5, early_matches=2).count() == 3 * owners // 2
+    assert candidate_pairs(items, Fraction(1, 2), 0.01).count() == owners // 2
+
+
+@pytest.mark.parametrize("common, own", [(8, 5), (13, 7)])
+def test_a_reading_list_that_all_share_pairs_nobody(spark, common, own):
+    sets = {n: [*range(-common, 0), *range(own * n, own * n + own)] for n in range(1000)}
+    rows = frame(spark, "owner int, item int", [(n, item) for n in sets for item in sets[n]])
+    assert candidate_pairs(shared_items(rows, min_size=5), Fraction(1, 2), 0.01).count() == 0
+
+
+def test_readers_of_nothing_but_bestsellers_meet_by_bands(spark):
+    dice = random.Random(0)
+    sets = [set(dice.sample(range(50), 8)) for _ in range(3000)]
+    sets += [{*dice.sample(sorted(own), 6), 100 + n, -1 - n} for n, own in enumerate(sets[:300])]
+    rows = frame(spark, "owner int, item int", [(n, x) for n, own in enumerate(sets) for x in own])
+    expected = bag(
+        (a, b, shared, shared / (16 - shared))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if (shared := len(x & y)) >= 6
+    )
+
+    found = bag(similar_sets(rows, Fraction(1, 2), min_size=5))
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 300
+    candidates = candidate_pairs(shared_items(rows, min_size=5), Fraction(1, 2), 0.01)
+    assert candidates.count() < 0.1 * comb(len(sets), 2)
 
 
 def test_equal_sets_are_searched_once_and_all_their_pairs_are_reported(spark):
