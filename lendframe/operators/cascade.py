@@ -4,66 +4,65 @@ Changes flow from parents to children, and only along rows that really changed.
 already an orphan, or whose foreign key has a null part, is left alone.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.functions.conditions import any_null, any_of, first_reason
-from lendframe.operators.joins import lookup, summarize, with_match_flag
+from lendframe.functions.conditions import any_null, first_reason
+from lendframe.operators.bloom import narrowed
+from lendframe.operators.joins import lookup, summarize, union_all, with_match_flag
 from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
-from lendframe.spec import Model, Tables, TableSpec, generations, parent_names
+from lendframe.spec import Model, Tables, TableSpec, generations
 
 
-def mark_deleted(
+def deleted_keys(
     tables: Tables, model: Model, keys: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Flag as ``deleted`` the rows with the given primary keys, and all that depend on them.
+    """The primary keys of the stored rows that ``keys`` name, and of all that depend on them.
 
-    ``keys`` may be filtered rows of the tables themselves. Returns the tables that the deletion
-    can reach.
+    ``keys`` may be filtered rows of the tables themselves. Returns the tables that the deletion can
+    reach, materialized, with a row's key once for each reason that it has to go.
     """
-    marked: dict[str, DataFrame] = {}
     gone: dict[str, DataFrame] = {}
 
-    def mark(spec: TableSpec) -> None:
+    def find(spec: TableSpec) -> None:
         followed = [key for key in spec.foreign_keys if key.parent in gone]
         causes = [(gone[key.parent], key.columns) for key in followed]
         if spec.name in keys:
             causes.append((keys[spec.name], spec.primary_key))
-        if not causes:
-            return
-        rows = tables[spec.name]
-        flags = [f"_cause_{number}" for number in range(len(causes))]
-        for (cause, columns), flag in zip(causes, flags):
-            rows = with_match_flag(rows, cause, columns, flag)
-        marked[spec.name] = rows.withColumn("deleted", F.expr(any_of(flags))).drop(*flags)
-        if spec.name in parent_names(model):
-            deleted = marked[spec.name].where("deleted")
-            gone[spec.name] = materialize(deleted.select(*spec.primary_key))
+        if causes:
+            rows = tables[spec.name]
+            hit = (_joined(rows, cause.select(*key), key, "left_semi") for cause, key in causes)
+            gone[spec.name] = materialize(union_all(hit).select(*spec.primary_key))
 
-    for generation in generations(model):
-        concurrently(tables[generation[0].name].sparkSession, mark, generation)
-    return marked
+    _parents_first(tables, model, find)
+    return gone
 
 
-def rekey(tables: Tables, model: Model, table: str, mapping: DataFrame) -> dict[str, DataFrame]:
+def rekeyed_rows(
+    tables: Tables, model: Model, table: str, mapping: DataFrame
+) -> dict[str, DataFrame]:
     """Change primary keys of ``table`` all at once, and carry the change to its descendants.
 
-    ``mapping`` has one row per old key, with a ``new_<column>`` for each key column. Returns the
-    tables reached, with the new keys and a struct ``old_key`` that is null in unchanged rows.
+    ``mapping`` has one row per old key, with a ``new_<column>`` for each key column. Returns, for
+    each table reached, only the rows that change: materialized, with the row before as ``old``.
     """
-    own_key = model[table].primary_key
-    rekeyed = {table: _apply_mapping(tables[table], mapping, own_key)}
-    for spec in (spec for generation in generations(model) for spec in generation):
-        followed = [key for key in spec.foreign_keys if key.parent in rekeyed]
-        if len(followed) > 1:
+    changed: dict[str, DataFrame] = {}
+
+    def find(spec: TableSpec) -> None:
+        followed = [key for key in spec.foreign_keys if key.parent in changed]
+        causes = [(_as_mapping(changed[key.parent], key.columns), key.columns) for key in followed]
+        if spec.name == table:
+            causes.append((mapping, spec.primary_key))
+        if len(causes) > 1:
             raise ValueError(f"{spec.name} depends on {table} through more than one foreign key")
-        for key in followed:
-            inherited = _changed_keys(rekeyed[key.parent], key.columns)
-            rekeyed[spec.name] = _apply_mapping(tables[spec.name], inherited, key.columns)
-    return rekeyed
+        for moves, key in causes:
+            changed[spec.name] = materialize(_moved(tables[spec.name], moves, key))
+
+    _parents_first(tables, model, find)
+    return changed
 
 
 def vet_rekeys(tables: Tables, spec: TableSpec, changes: DataFrame, order_by: str) -> DataFrame:
@@ -77,13 +76,13 @@ def vet_rekeys(tables: Tables, spec: TableSpec, changes: DataFrame, order_by: st
     as_new = dict(zip(old, new))
     stored = tables[spec.name]
     vetted = with_match_flag(changes, stored, old, "_known")
-    vetted = with_match_flag(vetted, stored.withColumnsRenamed(as_new), new, "_taken")
+    vetted = with_match_flag(vetted, stored.withColumnsRenamed(as_new), new, "_taken", changes)
     faults = {"incomplete": any_null(old + new), "unknown_key": "NOT _known", "key_taken": "_taken"}
     for key in spec.foreign_keys:
         if set(key.columns) <= set(old):
             parent = tables[key.parent].withColumnsRenamed(as_new)
             columns = [as_new[column] for column in key.columns]
-            vetted = with_match_flag(vetted, parent, columns, f"_in_{key.parent}")
+            vetted = with_match_flag(vetted, parent, columns, f"_in_{key.parent}", changes)
             faults[f"not_in_{key.parent}"] = f"NOT _in_{key.parent}"
     vetted = materialize(vetted.select(*changes.columns, first_reason(faults).alias("refusal")))
 
@@ -94,20 +93,23 @@ def vet_rekeys(tables: Tables, spec: TableSpec, changes: DataFrame, order_by: st
     return materialize(vetted)
 
 
-def _apply_mapping(rows: DataFrame, mapping: DataFrame, columns: Sequence[str]) -> DataFrame:
-    new_values = ", ".join(f"new_{column} AS {column}" for column in columns)
-    joined = lookup(rows, mapping.selectExpr(*columns, f"struct({new_values}) AS _new"), columns)
-    return joined.selectExpr(
-        *(f"coalesce(_new.{c}, {c}) AS {c}" if c in columns else c for c in rows.columns),
-        f"IF(_new IS NULL, NULL, struct({', '.join(columns)})) AS old_key",
+def _parents_first(tables: Tables, model: Model, visit: Callable[[TableSpec], None]) -> None:
+    for generation in generations(model):
+        concurrently(tables[generation[0].name].sparkSession, visit, generation)
+
+
+def _joined(rows: DataFrame, changes: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    return lookup(narrowed(rows, changes, key), changes, key, how)
+
+
+def _moved(rows: DataFrame, mapping: DataFrame, key: Sequence[str]) -> DataFrame:
+    moves = mapping.select(*key, *(f"new_{column}" for column in key))
+    return _joined(rows, moves, key, "inner").selectExpr(
+        *(f"new_{column} AS {column}" if column in key else column for column in rows.columns),
+        f"struct({', '.join(rows.columns)}) AS old",
     )
 
 
-def _changed_keys(rekeyed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The old-to-new mapping of a rekeyed table's primary key, of which a part may have changed."""
-    moved = rekeyed.schema["old_key"].dataType.names
-    changed = rekeyed.where("old_key IS NOT NULL")
-    return changed.selectExpr(
-        *(f"old_key.{column}" if column in moved else column for column in key),
-        *(f"{column} AS new_{column}" for column in key),
-    ).distinct()
+def _as_mapping(changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    new_key = (f"{column} AS new_{column}" for column in key)
+    return changed.selectExpr(*(f"old.{column}" for column in key), *new_key).distinct()

@@ -1,9 +1,10 @@
 """Corrections of stored loans, each checked against the dates, unique keys and references.
 
 A correction has a unique ``edit_id``, a ``loan_id``, a ``kind`` and the values that its kind sets.
-Loans compete for *pools*: a business key, or a copy while it is out. Only loans that could reach
-the same pool affect each other. Joins decide the corrections that no earlier one can sway, and the
-groups of the contested rest are played through side by side.
+Loans compete for *pools*: a business key, or a copy while it is out. A pool's *area* is the pool
+less its member, so a loan can reach two for each copy that it has or is given. Only loans that can
+reach the same area affect each other. Joins decide the corrections that no earlier one can sway,
+and the groups of the contested rest are played through side by side.
 """
 
 from collections import Counter
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from lendframe.functions.conditions import first_reason
+from lendframe.operators.bloom import narrowed
 from lendframe.operators.changes import upsert
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.joins import (
@@ -23,9 +25,11 @@ from lendframe.operators.joins import (
     with_group_totals,
 )
 from lendframe.operators.rivals import due_turns, play_groups, with_groups
-from lendframe.plans.outcome import REJECTED, Outcome
+from lendframe.plans.outcome import ACCEPTED, REJECTED, Outcome
 from lendframe.schema import COPY, IS_OPEN, LOANS
+from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
+from lendframe.sources.writes import Patch
 from lendframe.spec import Tables
 
 # The columns that each kind of correction sets, with the flag that depends on them.
@@ -36,9 +40,10 @@ _SETS = {
 }
 _VALUES = (*COPY, "member_id", "due_date", "return_date")
 _POOLS = {
-    "business_key": "array(isbn, copy_no, member_id, unix_date(loan_date))",
+    "business_key": "array(isbn, copy_no, unix_date(loan_date), member_id)",
     "copy_out": "IF(is_out, array(isbn, copy_no), NULL)",
 }
+_AREA = "slice(pool, 1, 3) AS area"
 _RESULT = """edit_id long, loan_id long, reject_reason string,
              isbn long, copy_no long, member_id long, due_date date, return_date date"""
 
@@ -55,12 +60,13 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
     columns = ("edit_id AS turn", "loan_id", "kind", *COPY, "member_id", "due_date")
     corrections = materialize(matching(corrections.selectExpr(*columns), loans, ["loan_id"]))
     named = matching(loans, corrections, ["loan_id"])
-    reachable = materialize(_reachable_pools(named, corrections))
-    links = with_group_totals(reachable, ["pool"], b="min(loan_id)").selectExpr("loan_id AS a", "b")
+    reachable = materialize(reachable_areas(named, corrections))
+    links = with_group_totals(reachable, ["area"], b="min(loan_id)").selectExpr("loan_id AS a", "b")
     pending = with_groups(corrections.selectExpr("*", "loan_id AS node"), links)
 
-    # All that can matter: the corrected loans, and those in a pool that one of them can reach.
-    rivals = matching(_pools(loans.selectExpr("*", f"{IS_OPEN} AS is_out")), reachable, ["pool"])
+    # All that can matter: the corrected loans, and those in an area that one of them can reach.
+    nearby = narrowed(loans, reachable.selectExpr("area[0] AS isbn", "area[1] AS copy_no"), COPY)
+    rivals = matching(_pools(nearby.selectExpr("*", f"{IS_OPEN} AS is_out")), reachable, ["area"])
     state = materialize(matching(loans, union_all([rivals, corrections]), ["loan_id"]))
     results, is_complete = [], False
     while not is_complete:
@@ -76,26 +82,32 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
         if not is_complete:
             pending = materialize(pending.join(due, "turn", "left_anti"))
     report = union_all(results)
+    corrected = report.where(ACCEPTED).select("loan_id")
     changes = {
-        "loans": upsert(loans, state, ["loan_id"]),
+        "loans": Patch(loans, corrected, matching(state, corrected, ["loan_id"])),
         "rejected_corrections": report.where(REJECTED),
     }
     return Outcome(report, changes)
 
 
-def _pools(loans: DataFrame) -> DataFrame:
-    both = f"explode(array({', '.join(_POOLS.values())})) AS pool"
-    return loans.selectExpr("loan_id", both).where("forall(pool, part -> part IS NOT NULL)")
-
-
-def _reachable_pools(loans: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The pools of each loan with any of its copies and any of its members, old or new."""
+def reachable_areas(loans: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The areas of each loan with any of its copies, old or new."""
     stages = materialize(union_all([loans, corrections]))
     copies = stages.where("kind IS NULL OR kind = 'copy'").select("loan_id", *COPY).distinct()
-    members = stages.where("kind IS NULL OR kind = 'member'").select("loan_id", "member_id")
-    can_be_out = f"bool_or(coalesce(kind = 'reopen', {IS_OPEN}))"
-    fixed = summarize(stages, ["loan_id"], loan_date="max(loan_date)", is_out=can_be_out)
-    return _pools(fixed.join(copies, "loan_id").join(members.distinct(), "loan_id")).distinct()
+    fixed = summarize(
+        stages,
+        ["loan_id"],
+        loan_date="max(loan_date)",
+        member_id="max(member_id)",
+        is_out=f"bool_or(coalesce(kind = 'reopen', {IS_OPEN}))",
+    )
+    return _pools(lookup(copies, fixed, ["loan_id"])).drop("pool")
+
+
+def _pools(loans: DataFrame) -> DataFrame:
+    both = f"explode(array({', '.join(_POOLS.values())})) AS pool"
+    complete = loans.selectExpr("loan_id", both).where("forall(pool, part -> part IS NOT NULL)")
+    return complete.selectExpr("*", _AREA)
 
 
 def _decide_by_bounds(
@@ -104,22 +116,26 @@ def _decide_by_bounds(
     """The results of the corrections whose verdict in the present state still holds at their turn.
 
     Only certain rejections may come before them on the same loan. An accepted one takes effect at
-    once, so it must also precede every correction of the loans that it shares a pool with.
+    once, so it must also precede every correction of the loans that it shares an area with.
     """
     state = state.selectExpr("*", f"{IS_OPEN} AS is_out")
-    claims = materialize(_claims(pending, state, reachable))
+    turns = materialize(_first_turns(pending))
     pools = summarize(
-        claims,
+        lookup(_pools(state), turns, ["loan_id"]),
         ["pool"],
-        holders="count(holds)",
-        first_exit="min(IF(holds, IF(size(pool) = 2, first_copy, first_move), NULL))",
-        first_entry="min(IF(holds, NULL, first_turn))",
+        holders="count(*)",
+        first_exit="min(IF(size(pool) = 2, first_copy, first_move))",
+    )
+    areas = summarize(
+        lookup(reachable, turns, ["loan_id"], "inner"),
+        ["area"],
+        first_entry="min(IF(size(area) = 2, first_turn, first_move))",
         first_turn="min(first_turn)",
     )
-    pools = materialize(pools)
-    shared = lookup(claims.select("loan_id", "pool"), pools, ["pool"])
+    pools, areas = concurrently(state.sparkSession, materialize, [pools, areas])
+    shared = lookup(reachable, areas, ["area"])
     contests = summarize(shared, ["loan_id"], contested_after="min(first_turn)")
-    tried = materialize(_tried(pending, state, pools, tables))
+    tried = materialize(_tried(pending, state, pools, areas, tables))
     unchanged_until = f"min(IF(is_certain AND {REJECTED}, NULL, turn))"
     bounded = with_group_totals(tried, ["loan_id"], unchanged_until=unchanged_until)
     decided = lookup(bounded, contests, ["loan_id"]).where(
@@ -129,20 +145,20 @@ def _decide_by_bounds(
     return decided.selectExpr("bigint(turn) AS edit_id", "loan_id", "reject_reason", *_VALUES)
 
 
-def _claims(pending: DataFrame, state: DataFrame, reachable: DataFrame) -> DataFrame:
-    """The pools that each loan ``holds`` or can reach, and the first turns that could change it."""
-    turns = summarize(
+def _first_turns(pending: DataFrame) -> DataFrame:
+    """The first turns that could change each loan, its business key, and its copy."""
+    return summarize(
         pending,
         ["loan_id"],
         first_turn="min(turn)",
         first_move="min(IF(kind = 'reopen', NULL, turn))",
         first_copy="min(IF(kind = 'copy', turn, NULL))",
     )
-    held = _pools(state).selectExpr("*", "true AS holds")
-    return held.join(reachable, ["loan_id", "pool"], "full").join(turns, "loan_id", "left")
 
 
-def _tried(pending: DataFrame, state: DataFrame, pools: DataFrame, tables: Tables) -> DataFrame:
+def _tried(
+    pending: DataFrame, state: DataFrame, pools: DataFrame, areas: DataFrame, tables: Tables
+) -> DataFrame:
     """Each correction's result were it the next, and whether other loans leave it certain."""
     held = ", ".join(f"{pool} AS {rule}" for rule, pool in _POOLS.items())
     old = summarize(state, ["loan_id"], old=f"min(struct({', '.join(_VALUES)}, loan_date, {held}))")
@@ -158,7 +174,8 @@ def _tried(pending: DataFrame, state: DataFrame, pools: DataFrame, tables: Table
     tried = with_orphan_flags(corrected.selectExpr("*", f"{IS_OPEN} AS is_out"), LOANS, tables)
     for rule, pool in _POOLS.items():
         is_taken = f"coalesce(holders, 0) > int(pool <=> old.{rule})"
-        tried = lookup(tried.selectExpr("*", f"{pool} AS pool"), pools, ["pool"]).selectExpr(
+        aimed = tried.selectExpr("*", f"{pool} AS pool").selectExpr("*", _AREA)
+        tried = lookup(lookup(aimed, pools, ["pool"]), areas, ["area"]).selectExpr(
             *tried.columns,
             f"{is_taken} AS {rule}",
             f"(turn > IF({is_taken}, first_exit, first_entry)) IS NOT TRUE AS {rule}_known",
@@ -185,10 +202,13 @@ def _with_state(
     """Per group, ahead of its corrections: their loans, and the pools that other loans occupy."""
     active = due.select("loan_id", "group").distinct()
     resting = not_matching(state, active, ["loan_id"]).selectExpr("*", f"{IS_OPEN} AS is_out")
-    wanted = reachable.join(active, "loan_id").select("group", "pool").distinct()
+    wanted = reachable.join(active, "loan_id").select("group", "area").distinct()
     players = state.join(active, "loan_id").selectExpr("*", "unix_date(loan_date) AS day")
-    flagged = with_orphan_flags(union_all([players, due]), LOANS, tables)
-    return union_all([flagged, matching(wanted, _pools(resting), ["pool"])])
+    moves = union_all([players, due])
+    held = lookup(_pools(resting).drop("loan_id").distinct(), wanted, ["area"], "inner")
+    held = held.selectExpr("group", "pool", "get(pool, 3) AS member_id")
+    in_the_way = [held.where("member_id IS NULL"), matching(held, moves, ["group", "member_id"])]
+    return union_all([with_orphan_flags(moves, LOANS, tables), *in_the_way])
 
 
 def _last_values(loans: DataFrame, results: DataFrame) -> DataFrame:
@@ -216,7 +236,7 @@ def _play(rows: list[dict]) -> Iterator[dict]:
 
 def _held_pools(loan: dict) -> dict[str, tuple]:
     copy = (loan["isbn"], loan["copy_no"])
-    pools = {"business_key": (*copy, loan["member_id"], loan["day"])}
+    pools = {"business_key": (*copy, loan["day"], loan["member_id"])}
     if loan["return_date"] is None:
         pools["copy_out"] = copy
     return {rule: pool for rule, pool in pools.items() if None not in pool}

@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendframe.operators.cascade import mark_deleted, rekey, vet_rekeys
+from lendframe.operators.cascade import deleted_keys, rekeyed_rows, vet_rekeys
 from lendframe.operators.joins import union_all
 from lendframe.plans.outcome import Outcome
 from lendframe.schema import RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.store import Overlay, open_store
+from lendframe.sources.writes import Patch
 from lendframe.spec import Tables, parent_names
 
 # How the reports point to a row of each table: by ``row_id``, by its copy, or by both.
@@ -28,10 +29,9 @@ def delete_rows(tables: Tables, key_changes: DataFrame, targets: Sequence[str] =
     """Carry out the deletions from the target tables, or all, and report each row that goes."""
     targets = targets or parent_names(RECORDS)
     named = {table: _requests(key_changes, "delete", table) for table in targets}
-    marked = mark_deleted(tables, RECORDS, named)
-    gone = {name: rows.where("deleted") for name, rows in marked.items()}
-    kept = {name: rows.where("NOT deleted").drop("deleted") for name, rows in marked.items()}
-    return Outcome(_list_rows(gone, ROW_LABELS), kept)
+    gone = deleted_keys(tables, RECORDS, named)
+    patches = {name: Patch(tables[name], keys) for name, keys in gone.items()}
+    return Outcome(_list_rows(gone, ROW_LABELS), patches)
 
 
 def change_keys(
@@ -39,8 +39,8 @@ def change_keys(
 ) -> tuple[dict[str, DataFrame], Outcome]:
     """Vet the key changes of the target tables, and apply the sound ones table after table.
 
-    Returns, per table, the rows that the last target to reach it changed, with their
-    ``old_key``; and an outcome that reports each change with its ``refusal``.
+    Returns, per table, the rows that the last target to reach it changed, each with the
+    ``old`` row; and an outcome that reports each change with its ``refusal``.
     """
 
     def vet(table: str) -> DataFrame:
@@ -48,15 +48,24 @@ def change_keys(
         return vet_rekeys(tables, RECORDS[table], requests, "change_id")
 
     vetted = concurrently(key_changes.sparkSession, vet, targets)
-    current, changed = {}, {}
+    patches, changed = {}, {}
     for table, requests in zip(targets, vetted):
-        sound = requests.where("refusal IS NULL")
-        for name, rows in rekey(Overlay(current, tables), RECORDS, table, sound).items():
-            current[name] = rows.drop("old_key")
-            changed[name] = rows.where("old_key IS NOT NULL")
+        current = Overlay({name: patch.rows for name, patch in patches.items()}, tables)
+        moved = rekeyed_rows(current, RECORDS, table, requests.where("refusal IS NULL"))
+        for name, patch in as_patches(current, moved).items():
+            patches[name] = patches[name].followed_by(patch) if name in patches else patch
+        changed |= moved
     report = union_all(vetted)
     refused = report.where("refusal IS NOT NULL")
-    return changed, Outcome(report, {**current, "refused_key_changes": refused})
+    return changed, Outcome(report, {**patches, "refused_key_changes": refused})
+
+
+def as_patches(tables: Tables, moved: Mapping[str, DataFrame]) -> dict[str, Patch]:
+    """For each table, its ``moved`` rows in place of their ``old`` selves."""
+    return {
+        name: Patch(tables[name], rows.select("old.*").select(*RECORDS[name].primary_key), rows)
+        for name, rows in moved.items()
+    }
 
 
 def change_isbns(tables: Tables, key_changes: DataFrame) -> Outcome:
@@ -69,7 +78,7 @@ def change_isbns(tables: Tables, key_changes: DataFrame) -> Outcome:
         "loans": ["loan_id AS row_id", "copy_no"],
         "holds": ["hold_id AS row_id", "copy_no"],
     }
-    rows = _list_rows(changed, labels, ["old_key.isbn AS old_isbn", "isbn AS new_isbn"])
+    rows = _list_rows(changed, labels, ["old.isbn AS old_isbn", "isbn AS new_isbn"])
     report = rows.select("table_name", "row_id", "copy_no", "old_isbn", "new_isbn")
     return Outcome(report, outcome.changes)
 
@@ -78,8 +87,8 @@ def change_copy_keys(tables: Tables, key_changes: DataFrame) -> Outcome:
     """Renumber copies or move them to another edition, with their loans and holds."""
     changed, outcome = change_keys(tables, key_changes, ["copies"])
     keys = [
-        "old_key.isbn AS old_isbn",
-        "old_key.copy_no AS old_copy_no",
+        "old.isbn AS old_isbn",
+        "old.copy_no AS old_copy_no",
         "isbn AS new_isbn",
         "copy_no AS new_copy_no",
     ]
@@ -90,8 +99,8 @@ def change_copy_keys(tables: Tables, key_changes: DataFrame) -> Outcome:
 def change_person_ids(tables: Tables, key_changes: DataFrame) -> Outcome:
     """Give members and authors new ids, also in their loans, holds and author links."""
     changed, outcome = change_keys(tables, key_changes, ["members", "authors"])
-    member = ["old_key.member_id AS old_id", "member_id AS new_id"]
-    author = ["old_key.author_id AS old_id", "author_id AS new_id"]
+    member = ["old.member_id AS old_id", "member_id AS new_id"]
+    author = ["old.author_id AS old_id", "author_id AS new_id"]
     labels = {
         "members": member,
         "loans": ["loan_id AS row_id", *member],
@@ -110,12 +119,11 @@ def _requests(key_changes: DataFrame, kind: str, table: str) -> DataFrame:
 def _list_rows(
     rows: Mapping[str, DataFrame], labels: Mapping[str, Sequence[str]], common: Sequence[str] = ()
 ) -> DataFrame:
-    """One list of the distinct rows of several tables. Rows with a serial id never repeat."""
-    listed = []
-    for name, table in rows.items():
-        labelled = table.selectExpr(f"'{name}' AS table_name", *labels[name], *common)
-        listed.append(labelled if RECORDS[name].serial_id else labelled.distinct())
-    return union_all(listed)
+    """One list of the distinct rows of several tables."""
+    return union_all(
+        table.selectExpr(f"'{name}' AS table_name", *labels[name], *common)
+        for name, table in sorted(rows.items())
+    ).distinct()
 
 
 def run_cascade_delete(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import first_reason
 from lendframe.functions.fines import elapsed_fine, late_fine, plus_fine
-from lendframe.operators.changes import update_where, upsert
+from lendframe.operators.changes import update_where
 from lendframe.operators.joins import lookup, matching, summarize, union_all, with_group_totals
 from lendframe.operators.ordered import running
 from lendframe.plans.outcome import ACCEPTED, REJECTED, Outcome
@@ -15,7 +15,7 @@ from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import IS_OPEN, LOANS, MONEY
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store, output_store
-from lendframe.sources.writes import Replace
+from lendframe.sources.writes import Patch, Replace
 
 
 def merge_edits(loans: DataFrame, edits: DataFrame, policy: Policy = DEFAULT_POLICY) -> Outcome:
@@ -57,7 +57,7 @@ def merge_edits(loans: DataFrame, edits: DataFrame, policy: Policy = DEFAULT_POL
     edited = history.withColumn("fine", fine).withColumns(final_values)
     edited = materialize(edited.selectExpr(*LOANS.columns, *counts))
     changes = {
-        "loans": upsert(loans, edited, ["loan_id"]),
+        "loans": Patch(loans, edited.select("loan_id"), edited),
         "rejected_edits": vetted.where(REJECTED).selectExpr(*edits.columns, "reject_reason"),
     }
     return Outcome(edited.selectExpr("loan_id", *final_values, *counts), changes)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import all_present, first_reason
-from lendframe.operators.cascade import rekey
+from lendframe.operators.cascade import rekeyed_rows
 from lendframe.operators.joins import lookup, summarize, union_all, with_match_flag
 from lendframe.plans.discovery.duplicates import member_clusters
 from lendframe.plans.outcome import Outcome
+from lendframe.plans.updates.keys import as_patches
 from lendframe.schema import COPY, RECORDS
 from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store
+from lendframe.sources.writes import Patch
 from lendframe.spec import Tables
 
 
@@ -36,11 +38,9 @@ def merge_members(tables: Tables, clusters: DataFrame) -> Outcome:
 
     merged = decided.where("outcome = 'merged'")
     moves = merged.selectExpr("member_id", "cluster_id AS new_member_id")
-    moved = rekey(tables, RECORDS, "members", moves)
     changes = {
-        "members": tables["members"].join(moves, "member_id", "left_anti"),
-        "loans": moved["loans"].drop("old_key"),
-        "holds": moved["holds"].drop("old_key"),
+        **as_patches(tables, rekeyed_rows(tables, RECORDS, "members", moves)),
+        "members": Patch(tables["members"], moves.select("member_id")),
         "merged_members": moves,
         "refused_merges": decided.where("outcome = 'refused'"),
     }

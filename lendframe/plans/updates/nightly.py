@@ -30,7 +30,7 @@ from lendframe.schema import AUTHORS, IS_OPEN, MEMBERS, RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.scratch import scratch_scope
 from lendframe.sources.store import ISSUED_IDS, Overlay, Store, open_store, output_store
-from lendframe.sources.writes import Write, added
+from lendframe.sources.writes import Changes, Revision, Write, added
 from lendframe.spec import Tables
 
 SUMMARY = "nightly_summary"
@@ -122,14 +122,14 @@ def revise_rows(night: Night) -> list[Outcome]:
     changes, tallies = {}, []
     if "loan_edits" in night.pending:
         merged = merge_edits(tables["loans"], edits, night.policy)
-        changes |= merged.changes
+        changes |= _as_rows(merged.changes)
         tallies.append(_tally(merged.report, "'edit'", "'loans'", "'accepted'", "accepted_edits"))
         tallies.append(_tally(changes["rejected_edits"], "'edit'", "'loans'", "reject_reason"))
     if targets:
         deleted = delete_rows(Overlay(changes, tables), key_changes, targets)
-        changes |= deleted.changes
+        changes |= _as_rows(deleted.changes)
         _, rekeyed = change_keys(Overlay(changes, tables), key_changes, targets)
-        changes |= rekeyed.changes
+        changes |= _as_rows(rekeyed.changes)
         verdict = "coalesce(refusal, 'accepted')"
         tallies.append(_tally(deleted.report, "'delete'", "table_name", "'deleted'"))
         tallies.append(_tally(rekeyed.report, "'rekey'", "target_table", verdict))
@@ -188,6 +188,10 @@ def _run_stage(stage: Stage, night: Night) -> Store:
     return draft.publish(changes, marks)
 
 
+def _as_rows(changes: Changes) -> dict[str, DataFrame]:
+    return {name: one.rows if isinstance(one, Revision) else one for name, one in changes.items()}
+
+
 def _issued_ids(draft: Store) -> IssuedIds:
     serial = {spec.serial_id: draft[name] for name, spec in RECORDS.items() if spec.serial_id}
     known = draft.marks.get(ISSUED_IDS, {})

@@ -18,7 +18,7 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
@@ -31,7 +31,7 @@ from lendframe.session import concurrently
 from lendframe.sources.files import Files, write_parquet
 from lendframe.sources.scratch import trial_folder
 from lendframe.sources.tables import read_table
-from lendframe.sources.writes import Append, Change, Changes, Write
+from lendframe.sources.writes import Append, Change, Changes, Revision, Write
 from lendframe.spec import Tables
 
 logger = logging.getLogger(__name__)
@@ -119,7 +119,8 @@ class Store:
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Make ``<root>/<name>`` a plain folder with only what ``write`` puts in a new one.
 
-        The new folder is moved into place once it is complete. The one before it is kept.
+        The new folder is moved into place once it is complete, and the one before it is kept. A run
+        that stops between the two moves leaves no export, never a mixed one, until it is repeated.
         """
         current, aside = f"{self.root}/{name}", f"{self.root}/_exports/{name}-{uuid4().hex[:12]}"
         write(f"{aside}-draft")
@@ -216,6 +217,9 @@ class Store:
         if isinstance(change, DataFrame):
             return Write(change)
         is_held = name in self and change.stored is self[name]
+        if isinstance(change, Revision):
+            part = self.part(name, change.touched) if is_held else Write(change.stored)
+            return replace(part, rows=change.applied_to(part.rows))
         added = change.added.selectExpr(*change.stored.columns)
         if isinstance(change, Append):
             if is_held:

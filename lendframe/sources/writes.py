@@ -1,11 +1,12 @@
 """The ways to say how a table changes. A bare DataFrame replaces the whole table."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from lendframe.operators.changes import append
+from lendframe.operators.changes import append, update_where, with_keys, without_keys
 
 
 @dataclass(frozen=True)
@@ -59,5 +60,59 @@ class Replace:
         return append(self.stored.where(f"({self.where}) IS NOT TRUE"), self.added)
 
 
-Change = DataFrame | Write | Append | Replace
+@dataclass(frozen=True)
+class Revision(ABC):
+    """A change of some rows. A store that holds ``stored`` rewrites only their folders."""
+
+    stored: DataFrame
+
+    @abstractmethod
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that change or go."""
+
+    @abstractmethod
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """What takes the place of some stored rows that include all the touched ones."""
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.applied_to(self.stored)
+
+
+@dataclass(frozen=True)
+class Patch(Revision):
+    """The rows whose key is among the ``removed`` ones give way to the ``added`` rows, if any."""
+
+    removed: DataFrame
+    added: DataFrame | None = None
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        return with_keys(rows, self.removed)
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        kept = without_keys(rows, self.removed)
+        return kept if self.added is None else append(kept, self.added)
+
+    def followed_by(self, later: "Patch") -> "Patch":
+        """One patch with the effect of this one and then of another on its result."""
+        own = None if self.added is None else self.added.select(*self.stored.columns)
+        added = later.added if own is None else later.applied_to(own)
+        return Patch(self.stored, self.removed.unionByName(later.removed), added)
+
+
+@dataclass(frozen=True)
+class Update(Revision):
+    """The rows that satisfy ``where`` get new values."""
+
+    where: str
+    assignments: Mapping[str, Column]
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.where)
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        return update_where(rows, self.where, self.assignments)
+
+
+Change = DataFrame | Write | Append | Replace | Revision
 Changes = Mapping[str, Change]

@@ -5,8 +5,9 @@ from pyspark.errors import DateTimeException
 from pyspark.sql import functions as F
 
 from lendframe import Policy
-from lendframe.operators.cascade import mark_deleted, rekey
+from lendframe.operators.cascade import deleted_keys, rekeyed_rows
 from lendframe.operators.changes import assign_ids, update_where, upsert
+from lendframe.plans.updates.keys import as_patches
 from lendframe.schema import LOANS, RECORDS, column_defaults
 from lendframe.sources.tables import from_rows
 from tests.support.tables import author, bag, book, by_key, copy, day, frame, link, loan
@@ -63,15 +64,18 @@ def related(library):
 
 
 def test_deleting_by_a_condition_reaches_grandchildren_but_not_orphans(related):
-    marked = mark_deleted(related, RECORDS, {"books": related["books"].where("genre = 'Saga'")})
-    assert set(marked) == {"books", "copies", "book_authors", "loans", "holds"}
-    assert by_key(marked["books"], "isbn", "deleted") == {1: True, 2: False, 3: False}
-    loans = by_key(marked["loans"], "loan_id", "deleted")
-    assert loans == {10: True, 11: False, 12: False, 13: False}
+    gone = deleted_keys(related, RECORDS, {"books": related["books"].where("genre = 'Saga'")})
+    assert {name: keys.collect() for name, keys in gone.items()} == {
+        "books": [(1,)],
+        "copies": [(1, 1)],
+        "book_authors": [(7, 1)],
+        "loans": [(10,)],
+        "holds": [],
+    }
 
 
 def test_two_keys_can_be_swapped_in_one_change(spark, related):
     swap = frame(spark, "isbn long, new_isbn long", [(1, 2), (2, 1)])
-    rekeyed = rekey(related, RECORDS, "books", swap)
-    assert by_key(rekeyed["books"], "isbn", "title") == {2: "Book 1", 1: "Book 2", 3: "Book 3"}
-    assert by_key(rekeyed["loans"], "loan_id", "isbn") == {10: 2, 11: 1, 12: 1, 13: 1}
+    patches = as_patches(related, rekeyed_rows(related, RECORDS, "books", swap))
+    assert by_key(patches["books"].rows, "isbn", "title") == {2: "Book 1", 1: "Book 2", 3: "Book 3"}
+    assert by_key(patches["loans"].rows, "loan_id", "isbn") == {10: 2, 11: 1, 12: 1, 13: 1}

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from random import Random
 from zlib import crc32
 
 import pytest
@@ -10,11 +11,12 @@ from py4j.protocol import Py4JJavaError
 from lendframe import open_store
 from lendframe.plans.loading.dumps import require_same_rows, run_dump_and_restore
 from lendframe.plans.updates import corrections
-from lendframe.plans.updates.corrections import correct_loans
+from lendframe.plans.updates.corrections import correct_loans, reachable_areas
 from lendframe.plans.updates.merging import run_member_merge
 from lendframe.plans.updates.versions import run_version_diff
 from lendframe.schema import COPIES, RECORDS
 from lendframe.sources.delimited import read_delimited
+from tests.support.corrections_model import corrected_one_at_a_time
 from tests.support.tables import (
     author,
     bag,
@@ -27,10 +29,13 @@ from tests.support.tables import (
     link,
     loan,
     member,
+    request,
 )
 
 AWKWARD = [None, "", " ", " a ", ",", '"', '""', '"a",', "\\", r"\N", r"\n", "\\\n", '\\"', "a\\"]
 AWKWARD += ["a\r\nb\rc\n", "\0", "\t", "#a", "NULL", "﻿é", "é \U0001f4d8", "x" * 50_000]
+CORRECTIONS = """edit_id long, loan_id long, kind string,
+                 isbn long, copy_no long, member_id long, due_date date"""
 
 
 def test_accounts_merge_unless_two_of_them_share_a_business_key(spark, library, tmp_path):
@@ -86,7 +91,7 @@ def test_each_correction_sees_those_before_it(spark, library):
 
     reasons = by_key(outcome.report, "edit_id", "reject_reason")
     assert reasons == {n: reason for n, (_, reason) in enumerate(cases)}
-    assert bag(outcome.changes["loans"].drop("isbn", "loan_date", "amount_due")) == bag(
+    assert bag(outcome.changes["loans"].rows.drop("isbn", "loan_date", "amount_due")) == bag(
         [(1, 2, None, day(4), None), (2, 1, 2, day(6), None), (3, 2, 2, day(4), day(0))]
     )
 
@@ -115,6 +120,54 @@ def test_only_contested_corrections_are_played_one_at_a_time(spark, library, mon
     assert played == [51]
 
 
+def test_tangled_corrections_equal_applying_them_one_at_a_time(strained, library):
+    dice = Random(0)
+
+    def key(highest):
+        return dice.choice([None, *range(highest + 1)])
+
+    stored = {
+        "members": [member(n) for n in range(1, 5)],
+        "copies": [copy(1, n) for n in range(1, 7)],
+        "loans": [
+            loan(n, 1, key(6), key(4), loan_date=day(-9 - n % 2), return_date=back)
+            for n, back in enumerate([None, *[day(0)] * 4] * 8)
+        ],
+    }
+    rows = [
+        (n, dice.randrange(25), dice.choice(["reopen", "copy", "member"]), 1, key(6), key(4), due)
+        for n, due in enumerate(dice.choices([day(-9), day(5), day(6), None], k=130))
+    ]
+    tables = open_store(strained, library(**stored).root)
+    corrections = frame(strained, CORRECTIONS, rows)
+    expected = corrected_one_at_a_time(stored, [row.asDict() for row in corrections.collect()])
+    assert bag(correct_loans(tables, corrections).report) == bag(expected)
+
+
+def test_many_corrections_of_one_loan_reach_linearly_many_areas(spark, library):
+    rows = [(n, 1, ["copy", "member"][n % 2], 1, n, n) for n in range(400)]
+    areas = reachable_areas(library(loans=[loan(1)])["loans"], frame(spark, CORRECTIONS, rows))
+    assert areas.count() == 2 * 201
+
+
+def test_the_changes_of_a_night_are_listed(spark, library):
+    tables = library(
+        members=[member(1), member(2)],
+        books=[book(1)],
+        copies=[copy(1, 1)],
+        loans=[loan(1, due_date=day(-3))],
+        desk_requests=[request(1, "return"), request(2, "checkout", on=1)],
+        key_changes=[{"change_id": 1, "kind": "delete", "target_table": "members", "member_id": 2}],
+    )
+    assert bag(run_version_diff(spark, tables.root)) == bag(
+        [
+            ("members", 2, None, None, "deleted", None, None),
+            ("loans", 1, None, None, "updated", "amount_due,return_date", Decimal("1.50")),
+            ("loans", 2, None, None, "inserted", None, 0),
+        ]
+    )
+
+
 def test_any_two_versions_are_compared_by_key(spark, library):
     same = [copy(1, None), copy(None, None)]
     old = library(

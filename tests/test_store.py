@@ -2,11 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from lendframe import open_store
-from lendframe.sources.scratch import materialize, scratch_scope, shared_folder
+from lendframe.sources.files import Files
+from lendframe.sources.scratch import Relay, materialize, scratch_scope, shared_folder
 from lendframe.sources.store import output_store
 from lendframe.sources.writes import Append, Replace, Write, added
 from tests.support.tables import bag, copy, frame
@@ -119,6 +121,37 @@ def test_replacing_live_rows_leaves_the_history_files_alone(spark, store):
     assert history in third.folders("t") and live not in third.folders("t")
 
 
+@pytest.mark.parametrize("moves_made, visible", [(0, [1]), (1, [])])
+def test_an_export_that_stops_is_never_mixed_and_a_rerun_completes_it(
+    spark, store, monkeypatch, moves_made, visible
+):
+    def export(rows):
+        return store.export("out", spark.range(rows).write.parquet)
+
+    def sizes(pattern):
+        return [pq.read_table(path).num_rows for path in Path(store.root).glob(pattern)]
+
+    export(1)
+    moves = iter([Files.move] * moves_made + [lambda *_: pytest.fail("made-up crash")])
+    with monkeypatch.context() as patch, pytest.raises(pytest.fail.Exception, match="made-up"):
+        patch.setattr(Files, "move", lambda *paths: next(moves)(*paths))
+        export(2)
+    assert sizes("out") == visible and sorted(sizes("out") + sizes("_exports/*")) == [1, 2]
+
+    export(3)
+    assert sizes("out") == [3]
+
+
+def test_a_loop_keeps_only_its_latest_state_and_a_scope_only_what_it_is_told_to(spark):
+    with scratch_scope(spark) as keep:
+        relay = Relay()
+        first = relay.replace(spark.range(2))
+        file = Path(urlparse(first.inputFiles()[0]).path)
+        result = keep(relay.replace(first.where("id > 0")))
+        assert not file.exists()
+    assert result.collect() == [(1,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
