@@ -31,7 +31,7 @@ def encode_texts(
 
     Every row is encoded whole and on its own, repeated rows too, with no shuffle. A null or empty
     text has no ids, special tokens written in a text get their ids, and none is added. Other
-    columns pass through, except one named like ``output``, which is replaced.
+    columns pass through, except one named like ``output``, and no rows give no rows.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     encoder = Shared(docs.sparkSession, lambda: compile_tokenizer(definition))

@@ -55,7 +55,8 @@ def search_top_k(
     Queries are given like the indexed vectors, and meet every shard in blocks of about
     ``block_rows``. Ties go to the smaller id, and a query with fewer candidates gets them all.
     ``skip_own`` leaves out the vectors with the query's id. A repeated query is answered once;
-    different queries under one id are ranked apart. A score beyond 64 bits is an error.
+    different queries under one id are ranked apart. A score beyond 64 bits is an error. An empty
+    index or no queries give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -27,8 +27,9 @@ def plan_mix(
     longest document. The result depends on ``seed``, but not on partitioning.
 
     Null is a source like any other; a source without a positive weight or without words gets
-    nothing, and repeated weights add up. A null text has size 0. Repeated rows and rows without
-    an id are documents of their own, other columns are ignored, and no rows give no rows.
+    nothing, and repeated weights add up. A null text has size 0, and one of any length is taken
+    whole or not at all. Repeated rows and rows without an id are documents of their own, other
+    columns are ignored, and no rows give no rows.
     """
     return _stretches(docs, weights, volume, max_epochs, seed).select(
         "doc_id", "source", "size", "source_size", "target", _copies("place").alias("copies")

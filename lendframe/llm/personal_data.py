@@ -152,7 +152,7 @@ def find_personal_data(
     Offsets count code points from 0, the end is exclusive, and spans are in order of start. Those
     that are not ``base`` need ``min_score`` and must not lie inside another span. Each row is
     scanned whole and on its own, repeated rows too, with no shuffle. A null or empty text has no
-    spans. Other columns pass through, except one named like ``output``, which is replaced.
+    spans. Other columns pass through, except one named like ``output``, and no rows give no rows.
     """
     return docs.withColumn(output, _spans(text, min_score, recognizers))
 

@@ -5,7 +5,6 @@ A store is a folder with files of directly addressable codes in ``codes/`` and a
 and Spark commits the manifest, so what a lost executor left behind is never read.
 """
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from uuid import uuid4
@@ -25,7 +24,7 @@ from lendframe.llm.tasks import Shared, slices, text_of
 from lendframe.operators.joins import lookup
 from lendframe.operators.ordered import running
 from lendframe.session import shuffle_partitions
-from lendframe.sources.files import write_parquet
+from lendframe.sources.files import Files, write_parquet
 from lendframe.sources.scratch import materialize
 
 FILE_TOKENS = 1 << 21
@@ -52,7 +51,7 @@ def write_token_store(
         raise ValueError("end_id must not be negative")
     tokenizer = _LibraryTokenizer(tokenizer_path)
     encoder = Shared(docs.sparkSession, lambda: PieceEncoder(tokenizer, tokenizer.special))
-    codes = _codes_uri(folder)
+    codes = _codes_uri(docs.sparkSession, folder)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         for batch in batches:
@@ -93,7 +92,7 @@ def map_token_store(
     columns: str,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``start``, and the columns that ``function`` makes of its ids."""
-    codes = _codes_uri(folder)
+    codes = _codes_uri(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(codes)
@@ -113,7 +112,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
     Positions that are null or outside the stream give no row.
     """
-    codes = _codes_uri(folder)
+    codes = _codes_uri(positions.sparkSession, folder)
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(codes)
@@ -140,8 +139,9 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("file string, start long, n_tokens long").parquet(f"{folder}/manifest")
 
 
-def _codes_uri(folder: str) -> str:
-    return f"{folder if ':/' in folder else os.path.abspath(folder)}/codes"
+def _codes_uri(spark: SparkSession, folder: str) -> str:
+    """Resolved like the manifest by Spark, or PyArrow would take a bare path for a local one."""
+    return Files(spark, folder).uri(f"{folder}/codes")
 
 
 class _LibraryTokenizer:

@@ -54,7 +54,7 @@ def score_toxicity(
 
     Each row is scored whole, from its text alone and with no shuffle, so equal texts score alike.
     A text that is null or has no words scores 0. Other columns pass through, except one named
-    like ``output``, which is replaced.
+    like ``output``, which is replaced. No rows give no rows.
     """
     return docs.withColumn(output, _score(docs, model, text))
 

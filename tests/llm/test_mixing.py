@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from math import ceil, floor
 from random import Random
@@ -56,6 +57,21 @@ def test_copies_round_the_expectation_and_each_source_ends_near_its_target(plan)
         assert abs(taken - rows[0].target) <= max(row.size for row in rows)
 
 
+def test_copies_equal_walking_each_source_and_counting_the_integers_crossed(docs, plan):
+    rates = {row.source: row.target / (row.source_size or 1) for row in plan}
+    draws = ("xxhash64(0, doc_id, text)", "pmod(xxhash64(0L, array(source)), 1048576) / 1048576")
+    walk = sorted(
+        (len(re.findall("[^ \t-\r]+", text or "")), *rest)
+        for text, *rest in docs.selectExpr("text", *draws, "doc_id", "source").collect()
+    )
+    reached, expected = {}, []
+    for _, _, offset, doc_id, source in walk:
+        start = reached.get(source, offset)
+        reached[source] = start + rates[source]
+        expected.append((doc_id, floor(reached[source]) - floor(start)))
+    assert bag((row.doc_id, row.copies) for row in plan) == bag(expected)
+
+
 def test_the_mix_emits_the_planned_copies_however_rows_are_partitioned(docs, weights, plan):
     mixed = mix_sources(docs.repartition(5), weights, volume=1.5)
     whole = {row[0]: (*row, *["extra"] * len(CLASHING)) for row in ROWS}

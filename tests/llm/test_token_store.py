@@ -74,6 +74,19 @@ def test_a_store_of_many_files_is_one_stream_despite_an_abandoned_file(strained,
     assert bag(tokens_at(asked, folder)) == bag((n, stream[n]) for n in set(inside))
 
 
+def test_a_folder_without_a_scheme_lies_where_spark_takes_it_to_be(spark, tmp_path):
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration())
+    before = system.getWorkingDirectory()
+    system.setWorkingDirectory(hadoop.Path(str(tmp_path)))
+    try:
+        write_token_store(documents(spark, ROWS), "my tokens", tokenizer_file(BYTE_TOKENIZER), 0)
+    finally:
+        system.setWorkingDirectory(before)
+    assert {path.name for path in (tmp_path / "my tokens").iterdir()} == {"codes", "manifest"}
+    assert bag(read_token_store(spark, str(tmp_path / "my tokens"))) == bag(expected_stream(0))
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd rows", "no rows"])
 def test_the_job_gives_each_documents_place_and_checksum(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -1,3 +1,5 @@
+from io import BytesIO
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,7 +7,7 @@ import pytest
 from lendframe.llm.queries import run_toxicity_scores
 from lendframe.llm.recurrent import STRAY_LABELS, AttentiveBiGru, bag_logits
 from lendframe.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from lendframe.llm.window_classifier import WindowClassifier
+from lendframe.llm.window_classifier import WINDOW_STRIDE, WINDOW_WORDS, WindowClassifier
 from lendframe.llm.word_features import Features, LabelEvidence, folded_words
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.tables import bag, frame, read_rows
@@ -52,6 +54,42 @@ def test_gradients_match_finite_differences(bags):
             values[place] -= 1e-7
 
 
+def plain_window_logit(weights, vectors):
+    def states(direction, inputs):
+        state = np.zeros(len(weights["query"]))
+        for vector in inputs:
+            seen = weights["input"][direction] @ vector + weights["bias"][direction, :, 0]
+            seen, recalled = np.split(seen, 3), np.split(weights["recurrent"][direction] @ state, 3)
+            reset, keep = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (1, 2))
+            state = keep * state + (1 - keep) * np.tanh(seen[0] + reset * recalled[0])
+            yield state
+
+    padded = np.pad(vectors, [(0, WINDOW_WORDS - len(vectors)), (0, 0)])
+    both = np.hstack([[*states(0, padded)], [*states(1, padded[::-1])][::-1]])[: len(vectors)]
+    attention = np.exp(np.tanh(both @ weights["key"].T) @ weights["query"])
+    return attention @ both @ weights["output"] / attention.sum() + weights["offset"][0]
+
+
+def plain_score(model, text):
+    weights, words = dict(np.load(BytesIO(model.to_bytes()))), folded_words(pa.array([text]))
+    rows = Features.of(words.spellings).rows_in(weights["keys"])
+    table = np.hstack([rows.strongest(weights["evidence"]), rows.averaged(weights["embeddings"])])
+    starts = range(0, max(len(words.ids) - WINDOW_WORDS + WINDOW_STRIDE, 1), WINDOW_STRIDE)
+    windows = (words.ids[at : at + WINDOW_WORDS] for at in starts)
+    logits = [plain_window_logit(weights, table[window]) for window in windows]
+    edged = [-np.inf, *logits, -np.inf]
+    peaks = [at for at, logit in enumerate(logits) if edged[at] < logit >= edged[at + 2]]
+    passages = ([logits[at] for at in peaks if 0 <= at - first < 16] for first in peaks)
+    odds = max(np.exp(sorted(passage)[-4:]).sum() for passage in passages) ** 4
+    return odds / (1 + odds)
+
+
+def test_scores_equal_a_plain_forward_pass_over_every_window(model):
+    texts = [insulting(900, 5), "quibwax", *(prose(size, 6) for size in (23, 24, 25, 42, 43, 600))]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.score(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
 def test_a_toxic_passage_is_found_anywhere_in_a_long_text(model):
     long, passage = prose(30_000, "long"), "zorgwit and quibwax"
     texts = [f"{passage} {long}", f"{long} {passage} {long}", f"{long} {passage}"]
