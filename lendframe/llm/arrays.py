@@ -1,6 +1,7 @@
 """Array helpers that the text operators share: ragged ranges, hashing and word splitting."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -83,36 +84,39 @@ def to_records(**columns: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-@dataclass(frozen=True)
 class Distinct:
-    """The different ``keys`` among hashes, in order, with their ``first`` places and ``counts``.
-
-    ``ranks`` gives each hash's place among the keys.
-    """
+    """The different values among some hashes, in order. Each view is made when first used."""
 
-    keys: np.ndarray
-    first: np.ndarray
-    counts: np.ndarray
-    ranks: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray) -> "Distinct":
-        """Several times as fast as ``np.unique``: it sorts places tucked into the lowest bits."""
+    def __init__(self, hashes: np.ndarray) -> None:
+        # Sorting with the places tucked into the lowest bits is far faster than an argsort.
         low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
         order = hashes & ~low_bits
         order |= np.arange(len(hashes), dtype=np.uint64)
         order.sort()
-        order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
-        ordered = hashes.take(order)
+        self._order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
+        ordered = hashes.take(self._order)
         if (ordered[1:] < ordered[:-1]).any():
             mended = np.argsort(ordered, kind="stable")
-            order, ordered = order.take(mended), ordered.take(mended)
-        starts = run_starts(ordered)
-        steps, ranks = np.zeros(len(hashes), np.int32), np.empty(len(hashes), np.int32)
-        steps[starts[1:]] = 1
-        ranks[order] = np.cumsum(steps, out=steps)
-        counts = np.diff(starts, append=len(hashes))
-        return cls(ordered.take(starts), order.take(starts), counts, ranks)
+            self._order, ordered = self._order.take(mended), ordered.take(mended)
+        self._starts = run_starts(ordered)
+        self.keys = ordered.take(self._starts)
+
+    @cached_property
+    def first(self) -> np.ndarray:
+        """Where each key first occurs."""
+        return self._order.take(self._starts)
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        return np.diff(self._starts, append=len(self._order))
+
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        """Each hash's place among the keys."""
+        steps, ranks = np.zeros(len(self._order), np.int32), np.empty(len(self._order), np.int32)
+        steps[self._starts[1:]] = 1
+        ranks[self._order] = np.cumsum(steps, out=steps)
+        return ranks
 
 
 @dataclass(frozen=True)
