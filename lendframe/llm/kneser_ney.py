@@ -1,208 +1,248 @@
-"""An interpolated, modified Kneser-Ney trigram model (Chen and Goodman, 1998), counted in Spark.
+"""How surprising each text is to a modified Kneser-Ney trigram model, counted in Spark.
 
-Every word is a token of its own, known by a 64-bit hash. An n-gram's key is the exclusive or of its
-tokens, each scrambled once for every token after it, so a token is taken off a key the same way.
-Nothing is pruned, so the vocabulary and the n-grams grow with the corpus and stay in tables.
-Tasks look up its most frequent trigrams in sorted arrays, and the others are found by a join.
+A model must not score the texts that it was counted on, or the strangest would look the likeliest.
+So the texts fall into two folds, and each is scored by the model of the other.
+
+Nothing is pruned, and the whole model is several times as large as the corpus. It is therefore cut
+into shards of sorted hash arrays, and a *pass* over the texts shuffles the trigrams of only some
+shards. A first sweep of passes counts, and keeps what shards have in common. Once that is summed, a
+second sweep builds each shard again, completes it with the sums, and scores its trigrams.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from string import digits, punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendframe.llm.arrays import Words, hash_strings, offsets_of, ranges, scramble, utf8_bytes
+from lendframe.llm.arrays import Distinct, run_starts
+from lendframe.llm.ngram_tables import CONTEXT, COUNT_TYPE, Entries, GramTable, ModelShard
+from lendframe.llm.parcels import parcels, shards_of, unpacked
 from lendframe.llm.tasks import slices, text_of
-from lendframe.operators.joins import lookup, summarize
-from lendframe.sources.scratch import materialize
-
-Tokens = Callable[[pa.Array], np.ndarray]
-
-# A trigram's key, and what its first and second tokens contribute to it.
-TRIGRAM = pa.struct(dict.fromkeys(["key", "first", "second"], pa.int64()))
-
-_START = np.uint64((1 << 64) - 1)
-# Per order from 1, the key of the gram that ends a trigram, and the key of that gram's context.
-_GRAMS = ("key ^ first ^ second", "key ^ first", "key")
-_CONTEXTS = ("0L", "second", "first ^ second")
-# What a word's last character is, apart from a letter. Later classes take precedence.
-_ENDINGS = (punctuation, digits, ".!?", ",;:", "\"')]")
-_ENDING_OF_BYTE = np.array(
-    [max(n * (chr(byte) in end) for n, end in enumerate(_ENDINGS, 1)) for byte in range(256)]
-)
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_PROBABILITY = "(count - discount) / total + backoff * lower.probability"
-# A gram that was seen only once also stops counting towards the shorter gram.
-_LOWER_LEFT_OUT = "IF(count = 1, lower.left_out, lower.probability)"
-_LEFT_OUT = f"""IF(total = 1, {_LOWER_LEFT_OUT},
-    (count - 1 - lesser_discount
-     + (backoff * total - discount + lesser_discount) * {_LOWER_LEFT_OUT}) / (total - 1))"""
-
-
-def trigrams_of(words: Words, tokens: Tokens) -> pa.StructArray:
-    """For every word, the trigram that ends in it. Texts begin with start tokens."""
-    starts = offsets_of(words.counts + 2)
-    places = ranges(starts[:-1], words.counts)
-    ids = np.full(starts[-1], len(words.spellings))
-    ids[places + 2] = words.ids
-    hashes = np.append(tokens(words.spellings), _START)
-    first, second = scramble(scramble(hashes))[ids[places]], scramble(hashes)[ids[places + 1]]
-    parts = (first ^ second ^ hashes[words.ids], first, second)
-    return pa.StructArray.from_arrays([part.view(np.int64) for part in parts], fields=list(TRIGRAM))
-
-
-@dataclass(frozen=True)
-class KneserNeyModel:
-    """Per order from 1, the tables of ``grams`` and of ``contexts`` with their backoff weights."""
-
-    tokens: Tokens
-    grams: list[DataFrame]
-    contexts: list[DataFrame]
-    uniform: float
-
-    def leaving_one_out(self) -> "KneserNeyModel":
-        """The model for scoring its own corpus: each trigram as if that one had not been counted.
-
-        Otherwise the strangest texts would look the likeliest, as they alone fill their contexts.
-        """
-        trigrams = self.grams[-1].withColumn("probability", F.col("left_out"))
-        return replace(self, grams=[*self.grams[:-1], trigrams])
-
-    def frequent_trigrams(self, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys and the probabilities of the commonest trigrams, ``most`` at most."""
-        magnitudes = self.grams[-1].groupBy(F.floor(F.log2("count")).alias("bits")).count()
-        taken, floor = 0, 64
-        for bits, count in sorted(magnitudes.collect(), reverse=True):
-            taken += count
-            floor = bits if taken <= most else floor
-        frequent = self.grams[-1].where(F.floor(F.log2("count")) >= floor)
-        table = frequent.select("key", "probability").toArrow().sort_by("key")
-        return table["key"].to_numpy(), table["probability"].to_numpy()
-
-    def with_probability(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of each row's ``TRIGRAM``, backing off if it was never seen."""
-        looked_up = materialize(lookup(rows, self.grams[-1].select("key", "probability"), ["key"]))
-        unseen = looked_up.where("probability IS NULL").drop("probability")
-        if unseen.isEmpty():
-            return looked_up
-        unseen = unseen.withColumn("lower", F.lit(self.uniform))
-        for gram, context, grams, contexts in zip(_GRAMS, _CONTEXTS, self.grams, self.contexts):
-            keyed = unseen.selectExpr("*", f"{gram} AS gram", f"{context} AS context")
-            known = lookup(keyed, grams.selectExpr("key AS gram", "probability"), ["gram"])
-            unseen = lookup(known, contexts, ["context"]).selectExpr(
-                *rows.columns, "coalesce(probability, backoff * lower, lower) AS lower"
-            )
-        seen = looked_up.where("probability IS NOT NULL")
-        return seen.unionByName(unseen.withColumnRenamed("lower", "probability"))
-
-
-def fit_kneser_ney(
-    docs: DataFrame, text: str = "text", tokens: Tokens = hash_strings
-) -> KneserNeyModel:
-    """Count every trigram of every text and smooth the counts.
-
-    ``tokens`` gives each spelling its 64-bit hash. Null and empty texts add nothing, repeated
-    rows count each time, and a model of no words gives everything probability 1.
+from lendframe.llm.trigrams import Dealer, Trigrams, WordCodes, keys_of
+from lendframe.operators.joins import summarize, union_all
+from lendframe.session import releasing_shuffles
+from lendframe.sources.scratch import materialize, scratch_scope
+
+_OCCURRENCES = "shard int, codes binary, rare binary, readers binary"
+_ENTRIES = "shard int, grams binary, values binary, kind int, sender int, is_total boolean"
+_NOBODY = -1
+# Surprise is summed in whole units, so that the order of summing cannot matter.
+_UNITS_PER_NAT = 1 << 16
+_SAMPLES_PER_SHARD = 200
+# The survey reads a text of this many bytes for certain, and shorter ones in proportion.
+_SURVEYED_BYTES = 100_000
+# Arrays over this much text stay in the processor's cache.
+_SPLIT_BYTES = 1 << 20
+_MOST_HOT_KEYS = 1 << 20
+_LEAST_SHARDS_PER_PASS = 8
+
+
+class _Plan(NamedTuple):
+    dealer: Dealer
+    codes: WordCodes
+
+
+def text_key(text: str = "text") -> Column:
+    """The key under which :func:`mean_surprise` reports a text."""
+    return F.shiftright(F.xxhash64(text_of(text)), 1)
+
+
+def mean_surprise(
+    docs: DataFrame,
+    known_good: DataFrame | None = None,
+    shard_words: int = 1_500_000,
+    passes: int = 4,
+) -> DataFrame:
+    """Per ``text_key``: its ``fold``, and its ``surprise`` and ``word_surprise`` in nats per word.
+
+    The first is under the whole model, and the second under its lowest order, which knows no
+    context. Copies share a fold, so they never vouch for each other. Given the texts
+    ``known_good``, those alone make the model. A task holds about ``shard_words`` trigrams, and
+    more ``passes`` take less disk at a time; neither changes a result beyond its sixth digit.
+
+    Every word of every text counts, and repeated rows count each time. A text that is null or has
+    no words gives no row, and a model of no words finds all texts equally surprising.
     """
-    trigrams = materialize(_trigram_counts(docs.select(text_of(text).alias("text")), tokens))
-    # Below the top order, a gram counts the different tokens that it follows.
-    trigrams = trigrams.selectExpr("*", "key ^ first AS suffix")
-    ends = trigrams.selectExpr("suffix AS key", "second")
-    bigrams = materialize(summarize(ends, ["key"], second="min(second)", count="count(*)"))
-    bigrams = bigrams.selectExpr("*", "key ^ second AS suffix")
-    counts = [materialize(bigrams.groupBy(F.col("suffix").alias("key")).count()), bigrams, trigrams]
-
-    uniform = 1 / (counts[0].count() + 1)
-    grams, contexts = [], []
-    for counted, context in zip(counts, _CONTEXTS):
-        discounts = F.lit([0.0, *_discounts(counted)])
-        counted = counted.select(
-            "*",
-            F.expr(context).alias("context"),
-            discounts[F.least("count", F.lit(3))].alias("discount"),
-            discounts[F.least("count", F.lit(4)) - 1].alias("lesser_discount"),
-        )
-        totals = summarize(
-            counted, ["context"], total="sum(count)", backoff="sum(discount) / sum(count)"
-        )
-        contexts.append(materialize(totals))
-        if grams:
-            lower = "struct(probability, left_out) AS lower"
-            shorter = grams[-1].selectExpr("key AS suffix", lower)
-            counted = lookup(counted, shorter, ["suffix"])
-        else:
-            flat = f"struct({uniform}D AS probability, {uniform}D AS left_out) AS lower"
-            counted = counted.selectExpr("*", flat)
-        smoothed = lookup(counted, contexts[-1], ["context"]).selectExpr(
-            "key", "count", f"{_PROBABILITY} AS probability", f"{_LEFT_OUT} AS left_out"
-        )
-        grams.append(materialize(smoothed))
-    return KneserNeyModel(tokens, grams, contexts, uniform)
-
-
-def form_tokens(docs: DataFrame, text: str = "text", word_share: float = 1e-4) -> Tokens:
-    """Tokens for a model of how texts are built, whatever they are about.
-
-    Function words, those with ``word_share`` of the corpus, stand for themselves, and content
-    words for their shape, such as "capitalised, ends a sentence".
-    """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _words_in(batches):
-            hashes = hash_strings(words.spellings).view(np.int64)
-            yield pa.record_batch({"hash": hashes, "count": np.bincount(words.ids)})
-
-    by_slice = docs.select(text_of(text).alias("text")).mapInArrow(count, "hash long, count long")
-    counts = materialize(summarize(by_slice, ["hash"], count="sum(count)"))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(2.0, word_share * total))
-    return partial(_forms, frequent.toArrow()["hash"].to_numpy().view(np.uint64))
-
-
-def _forms(function_words: np.ndarray, spellings: pa.Array) -> np.ndarray:
-    hashes = hash_strings(spellings)
-    data, offsets = utf8_bytes(spellings)
-    is_lower, is_upper = (
-        test(spellings).to_numpy(zero_copy_only=False)
-        for test in (pc.utf8_is_lower, pc.utf8_is_upper)
+    spark = docs.sparkSession
+    sides = [(docs, -1)] if known_good is None else [(docs, 0), (known_good, 1)]
+    texts = union_all(
+        side.select(text_key(), F.lit(fold), text_of("text")).toDF("key", "fold", "text")
+        for side, fold in sides
     )
-    shapes = 1 + 4 * _ENDING_OF_BYTE[data[offsets[1:] - 1]] + 2 * is_upper + is_lower
-    return np.where(np.isin(hashes, function_words), hashes, scramble(shapes.astype(np.uint64)))
-
-
-def _trigram_counts(texts: DataFrame, tokens: Tokens) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _words_in(batches):
-            grams = pa.RecordBatch.from_struct_array(trigrams_of(words, tokens))
-            which = grams["key"].dictionary_encode().indices.to_numpy()
-            counts = np.bincount(which)
-            places = np.empty_like(counts)
-            places[which] = np.arange(len(which))
-            yield grams.take(places).append_column("count", pa.array(counts))
-
-    by_slice = texts.mapInArrow(count, "key long, first long, second long, count long")
-    # Most trigrams occur once, so summing before the shuffle would only spill them.
-    dealt = by_slice.repartition("key")
-    return summarize(dealt, ["key"], first="min(first)", second="min(second)", count="sum(count)")
-
-
-def _discounts(counted: DataFrame) -> Sequence[float]:
-    """What a gram seen once, twice or more often gives up, from how many are seen 1 to 4 times."""
-    seen = dict(counted.where("count <= 4").groupBy(F.col("count").alias("n")).count().collect())
-    if len(seen) < 4:
-        return _FALLBACK_DISCOUNTS
-    ratio = seen[1] / (seen[1] + 2 * seen[2])
-    estimates = [n - (n + 1) * ratio * seen[n + 1] / seen[n] for n in (1, 2, 3)]
-    return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
-
-
-def _words_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
-    for batch in batches:
-        texts = batch["text"].cast(pa.string())
-        yield from (Words.of(texts[rows]) for rows in slices(texts))
+    plan = spark.sparkContext.broadcast(_survey(texts, shard_words))
+    passes = min(passes, -(-plan.value.dealer.shards // _LEAST_SHARDS_PER_PASS))
+    dealt = partial(_dealt, texts, plan, passes)
+
+    with scratch_scope(spark) as keep, releasing_shuffles(spark):
+        totals = _shared_totals(dealt, plan, passes)
+        sums = [
+            materialize(_scored(dealt(n, np.uint64), totals.where(f"shard % {passes} = {n}"), plan))
+            for n in range(passes)
+        ]
+        means = summarize(
+            union_all(sums).selectExpr("*", "reader >> 1 AS text_key", "reader & 1 AS fold"),
+            ["text_key", "fold"],
+            **{
+                name: f"sum({name}) / sum(words) / {_UNITS_PER_NAT}"
+                for name in ("surprise", "word_surprise")
+            },
+        )
+        return keep(means if known_good is None else means.where("fold = 0"))
+
+
+def _survey(texts: DataFrame, shard_words: int) -> _Plan:
+    """Size the shards, and find hot keys and common words, by a sample that sways no result."""
+    stride = max(1, shard_words // _SAMPLES_PER_SHARD)
+
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            trigrams, dice = Trigrams.of(some["text"]), np.random.default_rng(some.nbytes)
+            chances = np.repeat(some["chance"].to_numpy(), np.diff(trigrams.offsets))
+            drawn = np.flatnonzero(dice.random(len(chances)) * chances * stride < 1)
+            first, middle, last = (words[drawn] for words in trigrams.grams)
+            all_words = _key_counts(0, trigrams.grams[0])
+            yield all_words.filter(pc.greater(all_words["n"], 1))
+            for size, grams in enumerate(([middle], [middle, last], [first, middle, last]), 1):
+                yield _key_counts(size, keys_of(grams))
+
+    chance = f"least(greatest(octet_length(text) / {_SURVEYED_BYTES}, 1 / {stride}), 1) AS chance"
+    read = texts.selectExpr("text", chance).where("rand(0) < chance")
+    sampled = read.mapInArrow(sample, "size long, key long, n long")
+    counted = materialize(summarize(sampled, ["size", "key"], words=f"sum(n) * {stride}"))
+    repeated = counted.where("size = 0").selectExpr("*", "key & 65535 AS code")
+    common = summarize(repeated, ["code"], key="max_by(key, words)").toArrow()["key"].to_numpy()
+
+    words = counted.where("size = 1").agg(F.sum("words")).first()[0] or 0
+    hot = counted.where(f"size > 0 AND words > {max(shard_words // 2, words // _MOST_HOT_KEYS)}")
+    sizes, keys, counts = (column.to_numpy() for column in hot.toArrow().columns)
+    order = np.argsort(keys := keys.view(np.uint64))
+    hot_keys = [keys[order][sizes[order] == size] for size in (1, 2, 3)]
+    spreads = 3 * counts[order][sizes[order] == 1] // shard_words + 1
+    dealer = Dealer(words // shard_words + 1, hot_keys, spreads)
+    return _Plan(dealer, WordCodes(common.view(np.uint64)))
+
+
+def _key_counts(size: int, keys: np.ndarray) -> pa.RecordBatch:
+    found = Distinct(keys)
+    columns = [np.full(len(found.keys), size), found.keys.view(np.int64), found.counts]
+    return pa.record_batch(columns, ["size", "key", "n"])
+
+
+def _read(texts: pa.RecordBatch) -> tuple[Trigrams, np.ndarray]:
+    """The trigrams, and the *reader* of each: its text's key, and then its fold's bit."""
+    trigrams, given = Trigrams.of(texts["text"]), texts["fold"].to_numpy()
+    folds = np.where(given < 0, trigrams.folds().view(np.int64), given)
+    readers = (texts["key"].to_numpy() << 1 | folds).view(np.uint64)
+    return trigrams, np.repeat(readers, np.diff(trigrams.offsets))
+
+
+def _dealt(
+    texts: DataFrame, plan: Broadcast, passes: int, number: int, reader_type: type
+) -> GroupedData:
+    """The trigrams of one pass by shard. Counting needs only the last byte of their readers."""
+
+    def due_in(some: pa.RecordBatch) -> list[np.ndarray]:
+        dealer, (trigrams, readers) = plan.value.dealer, _read(some)
+        shards = dealer.deal(trigrams.grams, readers)
+        due = np.flatnonzero((shards // passes * passes + number == shards) & trigrams.real)
+        return [column.take(due) for column in (shards, readers, *trigrams.grams)]
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            parts = (due_in(some[rows]) for rows in slices(some["text"], _SPLIT_BYTES))
+            shards, readers, *grams = map(np.concatenate, zip(*parts))
+            words = plan.value.codes.encode(grams)
+            yield parcels(shards, **words, readers=readers.astype(reader_type))
+
+    return texts.mapInArrow(deal, _OCCURRENCES).groupBy("shard")
+
+
+def _model_shard(occurrences: pa.Table, readers: np.ndarray, plan: _Plan) -> ModelShard:
+    codes = unpacked(occurrences["codes"], np.uint16)
+    grams = plan.codes.decode(codes, unpacked(occurrences["rare"], np.uint64))
+    return ModelShard(grams, readers.astype(np.uint8) & 1, plan.dealer)
+
+
+def _shared_totals(dealt: Callable[..., GroupedData], plan: Broadcast, passes: int) -> DataFrame:
+    """Count all shards, and address to each the sums over all of them for the entries it shares."""
+    shards, hot = plan.value.dealer.shards, plan.value.dealer.hot
+
+    def count(occurrences: pa.Table) -> pa.Table:
+        shard = _model_shard(occurrences, unpacked(occurrences["readers"], np.uint8), plan.value)
+        return _posted(shard.shared_entries(), occurrences["shard"][0].as_py(), shards)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        size = max(parts["kind"][0].as_py(), 1)
+        grams = unpacked(parts["grams"], np.uint64).reshape(-1, size)
+        values = unpacked(parts["values"], COUNT_TYPE).reshape(len(grams), -1)
+        table = GramTable.of(list(grams.T), values)
+        lengths = pc.binary_length(parts["grams"]).to_numpy() // grams[0].nbytes
+        senders = np.repeat(parts["sender"].to_numpy(), lengths)
+        asked = np.flatnonzero(senders != _NOBODY)
+        sums = table.counts.take(table.places[asked], axis=0)
+        answers = parcels(senders[asked], grams=np.empty((len(asked), 0)), values=sums)
+        kind, shard = (parts[name][0].as_py() for name in ("kind", "shard"))
+        answers = pa.table(_marked(answers, kind, shard, is_total=True))
+        if kind == CONTEXT:
+            return answers
+        return pa.concat_tables([answers, _posted(table.consequences(), _NOBODY, shards)])
+
+    shares = [dealt(number, np.uint8).applyInArrow(count, _ENTRIES) for number in range(passes)]
+    with scratch_scope(shares[0].sparkSession) as keep:
+        shares, summed = list(map(materialize, shares)), []
+        # Longer grams go first, since their sums add to shorter grams and to contexts.
+        for kind in (*(size for size in (3, 2) if len(hot[size - 1])), 1, CONTEXT):
+            parts = union_all([*shares, *summed]).where(f"kind = {kind} AND NOT is_total")
+            summed.append(keep(parts.groupBy("shard").applyInArrow(add_up, _ENTRIES)))
+    return union_all(summed).where("is_total")
+
+
+def _posted(entries: Iterable[Entries], sender: int, shards: int) -> pa.Table:
+    """Address entries by ranges of their keys, so that their totals come back in the same order."""
+    batches = []
+    for kind, grams, values in entries:
+        columns = {"grams": np.column_stack(grams), "values": values.astype(COUNT_TYPE)}
+        batches.append(_marked(parcels(shards_of(keys_of(grams), shards), **columns), kind, sender))
+    return pa.Table.from_batches(batches)
+
+
+def _marked(rows: pa.RecordBatch, kind: int, sender: int, is_total: bool = False) -> pa.RecordBatch:
+    marks = {"kind": np.int32(kind), "sender": np.int32(sender), "is_total": is_total}
+    for name, value in marks.items():
+        rows = rows.append_column(name, pa.repeat(value, len(rows)))
+    return rows
+
+
+def _scored(dealt: GroupedData, totals: DataFrame, plan: Broadcast) -> DataFrame:
+    """Per ``reader``, its ``words`` in these shards and the sums of their surprises."""
+
+    def score(occurrences: pa.Table, answers: pa.Table) -> pa.Table:
+        answers, readers = answers.sort_by("sender"), unpacked(occurrences["readers"], np.uint64)
+        sums = {
+            kind: unpacked(answers.filter(pc.field("kind") == kind)["values"], COUNT_TYPE)
+            for kind in (CONTEXT, 1, 2, 3)
+        }
+        lowest, _, highest = _model_shard(occurrences, readers, plan.value).probabilities(sums)
+        starts = run_starts(readers)
+        by_run = [np.diff(starts, append=len(readers))] + [
+            np.add.reduceat(np.rint(np.log(probability) * -_UNITS_PER_NAT), starts, dtype=float)
+            for probability in (highest, lowest)
+        ]
+        columns = {"readers": readers[starts], "sums": np.column_stack(by_run).astype(COUNT_TYPE)}
+        return pa.table(parcels(shards_of(readers[starts], plan.value.dealer.shards), **columns))
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        sums = unpacked(parts["sums"], COUNT_TYPE).reshape(-1, 3)
+        table = GramTable.of([unpacked(parts["readers"], np.uint64)], sums)
+        columns = [table.keys.view(np.int64), *table.counts.T.astype(np.int64)]
+        return pa.table(columns, ["reader", "words", "surprise", "word_surprise"])
+
+    both = dealt.cogroup(totals.groupBy("shard"))
+    parts = both.applyInArrow(score, "shard int, readers binary, sums binary").groupBy("shard")
+    return parts.applyInArrow(add_up, "reader long, words long, surprise long, word_surprise long")

@@ -1,6 +1,8 @@
 """Quality rules: length and repetition, and a band of n-gram perplexity for each language."""
 
+from functools import reduce
 from math import log
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,124 +20,78 @@ from lendframe.llm.arrays import (
     utf8_bytes,
     window_hashes,
 )
-from lendframe.llm.kneser_ney import TRIGRAM, KneserNeyModel, trigrams_of
-from lendframe.llm.tasks import Shared, map_texts
+from lendframe.llm.kneser_ney import mean_surprise, text_key
+from lendframe.llm.tasks import map_texts
 from lendframe.operators.joins import lookup, summarize
-from lendframe.operators.quantiles import distribution
 from lendframe.sources.scratch import materialize
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_MEASURES = pa.struct(dict.fromkeys([*STATISTICS, "n_spoken"], pa.int64()))
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 8
-# Surprise is summed in whole millionths of a nat, so that the order of summing cannot matter.
-_UNITS_PER_NAT = 1_000_000
+# Medians are taken over thousandths of a nat up to this many, which bounds their histograms.
+_MOST_NATS = 100
+# A mean over few words is unsteady, so a text of this many gets a band twice as wide.
+_UNSTEADY_WORDS = 20
 
 
 def judge_quality(
     docs: DataFrame,
-    model: KneserNeyModel,
-    form_model: KneserNeyModel,
+    known_good: DataFrame | None = None,
     min_words: int = 20,
     max_repeat_percent: int = 30,
     band: tuple[float, float] = (0.25, 4.0),
-    broadcast_trigrams: int = 2_000_000,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``lang``, the statistics, two perplexities, their bounds, and verdicts.
+    """Per row: ``doc_id``, the statistics, the verdicts, ``lang``, two perplexities and bounds.
 
     ``base_failed`` marks a text with under ``min_words`` words, or with over ``max_repeat_percent``
     of them in eight-word runs that it repeats. Any other is ``kept`` if it is within ``band`` times
-    the medians of its language. Above lies noise, by the ``perplexity`` of its words in ``model``.
-    Below lie lists and filler, by the ``form_perplexity`` in ``form_model``, which is counted over
-    ``form_tokens``: word for word, good prose that has a copy would look likelier than any list.
-    The medians cover all texts that pass the base rules, with copies counted once.
+    the medians of its language, under one trigram model of all words: that of the texts
+    ``known_good``, or else of the other half of ``docs``. Above the band lie noise and lists, by
+    ``perplexity``; bare separators add to its surprise but not to its words. Below lies filler, by
+    the ``word_perplexity`` of the model's lowest order, which no number of near copies can lower.
+    The medians cover all texts that pass the base rules, with copies counted once, and the band is
+    wider for short texts.
 
-    ``broadcast_trigrams`` bounds what each task holds of a model, and never changes a result.
     A null or empty text has zero counts and no perplexity, and fails. Null is a language like any
     other, and a perplexity right on a bound is inside. Texts of any length are read whole,
     repeated rows are judged alike, other columns are ignored, and no rows give no rows.
     """
-    models = {"words": model, "forms": form_model}
-    scored = _scored(docs, models, broadcast_trigrams).selectExpr(
+    surprises = mean_surprise(docs, known_good)
+    measures = map_texts("text", _MEASURES, lambda texts: to_records(**_statistics(texts)))
+    measured = docs.select("doc_id", "lang", text_key().alias("text_key"), measures.alias("of"))
+    scored = lookup(measured.select("*", "of.*").drop("of"), surprises, ["text_key"]).selectExpr(
         "*",
+        f"least(try_divide(surprise * n_words, n_spoken), {_MOST_NATS}) AS entropy",
         f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
         " AS base_failed",
-        "array(lang) AS language",
+        "struct(lang, fold) AS peers",
     )
     scored = materialize(scored)
-    originals = scored.where("NOT base_failed").select("language", *models).distinct()
-    for bound, entropy, factor in zip(("low", "high"), ("forms", "words"), band):
-        steps = originals.selectExpr("language", f"round({entropy}, 3) AS step")
-        histogram = summarize(steps, ["language", "step"], row_count="count(*)")
-        medians = distribution(histogram, ["language"], "step", {"median": 50})
-        bounds = medians.selectExpr("language", f"median + {log(factor)}D AS {bound}")
-        scored = lookup(scored, bounds, ["language"])
-    return scored.selectExpr(
+    originals = scored.where("NOT base_failed").dropDuplicates(["text_key", "peers"])
+    medians = {"low": "median(round(word_surprise, 3))", "high": "median(round(entropy, 3))"}
+    widening = F.try_divide(F.col("n_words") + _UNSTEADY_WORDS, "n_words")
+    bounds = {name: F.col(name) + log(factor) * widening for name, factor in zip(medians, band)}
+    placed = lookup(scored, materialize(summarize(originals, ["peers"], **medians)), ["peers"])
+    return placed.withColumns(bounds).selectExpr(
         "doc_id",
         *STATISTICS,
         "base_failed",
-        "NOT base_failed AND coalesce(forms >= low AND words <= high, false) AS kept",
+        "NOT base_failed AND coalesce(word_surprise >= low AND entropy <= high, false) AS kept",
         "lang",
-        "exp(words) AS perplexity",
+        "IF(n_words > 0, exp(entropy), NULL) AS perplexity",
         "exp(high) AS max_perplexity",
-        "exp(forms) AS form_perplexity",
-        "exp(low) AS min_form_perplexity",
+        "exp(word_surprise) AS word_perplexity",
+        "exp(low) AS min_word_perplexity",
     )
 
 
-def _scored(
-    docs: DataFrame, models: dict[str, KneserNeyModel], broadcast_trigrams: int
-) -> DataFrame:
-    """The statistics of each text, and under each model's name its mean surprise per word."""
-    frequent = {
-        name: (model.tokens, *model.frequent_trigrams(broadcast_trigrams))
-        for name, model in models.items()
-    }
-    heads = Shared(docs.sparkSession, lambda: frequent)
-
-    def measure(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        surprises = {
-            name: _known_surprise(trigrams_of(words, tokens), words.counts, *head)
-            for name, (tokens, *head) in heads.value.items()
-        }
-        return to_records(**_statistics(texts, words), **surprises)
-
-    surprise = pa.struct({"known": pa.int64(), "rest": pa.list_(TRIGRAM)})
-    schema = pa.struct(dict.fromkeys(STATISTICS, pa.int64()) | dict.fromkeys(models, surprise))
-    measured = docs.select("doc_id", "lang", map_texts("text", schema, measure).alias("measures"))
-    row = F.monotonically_increasing_id().alias("row")
-    measured = materialize(measured.select(row, "doc_id", "lang", "measures.*"))
-    known = (f"{name}.known AS {name}" for name in models)
-    scored = measured.selectExpr("row", "doc_id", "lang", *STATISTICS, *known)
-    units = f"bigint(rint(-ln(probability) * {_UNITS_PER_NAT}))"
-    for name, model in models.items():
-        rare = model.with_probability(measured.selectExpr("row", f"inline({name}.rest)"))
-        more = summarize(rare, ["row"], more=f"sum({units})")
-        mean = F.expr(f"try_divide({name} + coalesce(more, 0), n_words * {_UNITS_PER_NAT}D)")
-        scored = scored.join(more, "row", "left").withColumn(name, mean).drop("more")
-    return scored.drop("row")
-
-
-def _known_surprise(
-    grams: pa.StructArray, counts: np.ndarray, known_keys: np.ndarray, probabilities: np.ndarray
-) -> pa.StructArray:
-    """Per text, the surprise of the trigrams ``known`` to the sorted arrays, and the ``rest``."""
-    coded = grams.field("key").dictionary_encode()
-    distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    place = np.searchsorted(known_keys, distinct)
-    found = place < len(known_keys)
-    found[found] = known_keys[place[found]] == distinct[found]
-    surprise = np.zeros(len(distinct), np.int64)
-    surprise[found] = np.rint(-np.log(probabilities[place[found]]) * _UNITS_PER_NAT)
-    missing, offsets = ~found[which], offsets_of(counts)
-    rest = pa.ListArray.from_arrays(offsets_of(missing)[offsets], grams.filter(missing))
-    return to_records(known=_totals(surprise[which], offsets), rest=rest)
-
-
-def _statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
+def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    words = Words.of(texts)
+    is_spoken = pc.match_substring_regex(words.spellings, r"[\pL\pN]").cast(pa.int8()).to_numpy()
     data, text_starts = utf8_bytes(texts)
-    symbols = np.flatnonzero(np.isin(np.arange(256), list(_SYMBOLS))[data])
+    symbols = np.flatnonzero(reduce(or_, (data == symbol for symbol in _SYMBOLS)))
     offsets = offsets_of(words.counts)
     return {
         "n_words": words.counts,
@@ -143,6 +99,7 @@ def _statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
         "n_symbols": np.diff(np.searchsorted(symbols, text_starts)),
         "n_dup_lines": np.array(list(map(_repeated_lines, texts.cast(pa.binary()).to_pylist()))),
         "n_repeat_words": _totals(_in_repeated_window(words), offsets),
+        "n_spoken": _totals(is_spoken[words.ids], offsets),
     }
 
 

@@ -11,7 +11,6 @@ from lendframe.llm.collocations import score_collocations, top_collocations
 from lendframe.llm.conversation_repair import repair_conversations, repaired_turns
 from lendframe.llm.document_statistics import with_statistics
 from lendframe.llm.impact_search import build_impact_index, search_top_k
-from lendframe.llm.kneser_ney import fit_kneser_ney, form_tokens
 from lendframe.llm.mixing import plan_mix
 from lendframe.llm.near_duplicates import near_duplicate_groups
 from lendframe.llm.page_differencing import extract_main_text
@@ -183,10 +182,8 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by the base rules and by trigram models of the whole corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    words, forms = fit_kneser_ney(docs), fit_kneser_ney(docs, tokens=form_tokens(docs))
-    return judge_quality(docs, words.leaving_one_out(), forms.leaving_one_out())
+    """Judge every document by the base rules and by a trigram model of the corpus itself."""
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
