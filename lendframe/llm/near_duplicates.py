@@ -1,35 +1,25 @@
-"""Groups of near-duplicate documents: sketch, band, and confirm every link on the full sets.
+"""Groups of near-duplicate documents: sketch, band, and confirm links on the full sets.
 
-Equal sets are collapsed first. Then each document is checked against one pivot from its buckets,
-which joins a group of any size in linear work. Buckets that still hold several groups are cut into
-tiles, where parity bitmaps rule out pairs without losing any, and the rest are checked. A pair
-that shares a bucket is thus confirmed, refuted, or known to be connected already.
+Equal sets are collapsed first, so a group of exact copies costs no more than one document.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.llm.arrays import to_records
-from lendframe.llm.sketches import ShingleSets, rows_per_band, shingle_set
+from lendframe.llm.similarity_forest import SOURCE, similarity_components
+from lendframe.llm.sketches import ShingleSets, rows_per_band
 from lendframe.llm.tasks import map_texts, text_of
-from lendframe.operators.graphs import connected_components
-from lendframe.operators.joins import lookup, matching, summarize, with_group_totals
-from lendframe.session import shuffle_partitions
-from lendframe.sources.scratch import materialize
+from lendframe.operators.bloom import certainly_unmatched, possibly_matching
+from lendframe.operators.joins import lookup, summarize, union_all, with_group_totals
+from lendframe.session import releasing_shuffles
+from lendframe.sources.scratch import materialize, scratch_scope
 
-_SKETCH = pa.struct(
-    {"n_shingles": "int64", "digest": "binary", "buckets": pa.list_(pa.int64()), "parity": "binary"}
-)
-_STRIP_ROWS = 512
-# How many partners a document may propose per tile in each pass. The last pass takes them all.
-_PARTNERS_PER_PASS = (4, 32, None)
-_WORDS_AT_ONCE = 1 << 17
+_SKETCH = pa.struct({"n_shingles": "int64", "digest": "binary", "buckets": pa.list_(pa.int64())})
 
 
 def near_duplicate_groups(
@@ -42,32 +32,27 @@ def near_duplicate_groups(
     threshold with a chance of about ``miss_rate`` at most. Texts of any length are read whole.
 
     A text that is null or has no words links with nothing, and one with too few words is a single
-    shingle. Repeated rows get the same result; different texts under one id each get their own, but
-    may join their groups. A row without an id has no component and is kept. Other columns are
-    ignored, and no rows give no rows.
+    shingle. Repeated rows get the same result, and different texts under one id each get their own.
+    A row without an id has no component and is kept. Other columns are ignored, and no rows give no
+    rows.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    sketched = materialize(_sketched(docs, shingle_words, rows_per_band(similarity, miss_rate)))
-    sets = materialize(
-        summarize(
-            sketched.where("n_shingles > 0 AND doc_id IS NOT NULL"),
-            ["digest"],
-            node="min(doc_id)",
-            size="any_value(n_shingles)",
-            buckets="any_value(buckets)",
-            parity="any_value(parity)",
-        )
-    )
-    labels = _link(docs, sets, shingle_words, Fraction(str(similarity)))
-    least = with_group_totals(labels, ["component"], least="min(node)").drop("component")
-    by_digest = lookup(sets.select("digest", "node"), least, ["node"])
-    rows = lookup(sketched.select("doc_id", "n_shingles", "digest"), by_digest, ["digest"])
-    component = "IF(doc_id IS NULL, NULL, coalesce(least, node, doc_id))"
-    return rows.selectExpr(
-        "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept"
-    )
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    with scratch_scope(spark) as keep, releasing_shuffles(spark):
+        sketched = materialize(_sketched(docs, shingle_words, rows_per_band(similarity, miss_rate)))
+        sets = materialize(_distinct_sets(sketched))
+        labels = similarity_components(docs, sets, shingle_words, Fraction(str(similarity)))
+
+        firsts = sets.selectExpr("digest", "node", "doc_id AS first")
+        linked = with_group_totals(labels.join(firsts, "node"), ["component"], least="min(first)")
+        by_digest = firsts.join(linked.select("node", "least"), "node", "left")
+        rows = lookup(sketched.select("doc_id", "n_shingles", "digest"), by_digest, ["digest"])
+        component = "IF(doc_id IS NULL, NULL, coalesce(least, first, doc_id))"
+        verdicts = (f"{component} AS component_id", f"doc_id <=> {component} AS kept")
+        return keep(rows.selectExpr("doc_id", "n_shingles", *verdicts))
 
 
 def drop_near_duplicates(
@@ -75,15 +60,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each group that :func:`near_duplicate_groups` finds.
 
-    An id goes if any of its rows is not kept; otherwise the row whose text sorts first stays. Rows
-    without an id stay.
+    An id goes if any of its rows is not kept. Otherwise its row whose text sorts first stays, and
+    of equal texts that whose columns do, as JSON. Rows without an id stay. A Bloom filter lets
+    nearly all rows that have no copy pass without a shuffle.
     """
-    groups = near_duplicate_groups(docs, shingle_words, similarity)
-    dropped = materialize(groups.where("NOT kept").select("doc_id"))
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    kept = rows.join(dropped, "doc_id", "left_anti").withColumn("repeat", repeat)
-    return kept.where("repeat = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    groups = near_duplicate_groups(docs, shingle_words, similarity).where("doc_id IS NOT NULL")
+    verdicts = summarize(groups, ["doc_id"], n="count(*)", kept="bool_and(kept)")
+    named = materialize(verdicts.where("n > 1 OR NOT kept"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    doubtful = possibly_matching(rows, named, ["doc_id"])
+    kept = [
+        certainly_unmatched(rows, named, ["doc_id"]),
+        lookup(doubtful, named, ["doc_id"], "left_anti"),
+    ]
+    if not (repeated := named.where("kept")).isEmpty():
+        first = "min_by(row, struct(row.text IS NULL, row.text, to_json(row)))"
+        kept += [summarize(lookup(doubtful, repeated, ["doc_id"], "semi"), ["doc_id"], row=first)]
+    return union_all(kept).select("row.*")
 
 
 def _sketched(docs: DataFrame, shingle_words: int, band_rows: int) -> DataFrame:
@@ -92,169 +85,17 @@ def _sketched(docs: DataFrame, shingle_words: int, band_rows: int) -> DataFrame:
         bands = sets.bands(band_rows)
         offsets = np.arange(len(texts) + 1) * bands.shape[1]
         buckets = pa.ListArray.from_arrays(offsets, bands.ravel())
-        return to_records(
-            n_shingles=sets.sizes, digest=sets.digests(), buckets=buckets, parity=sets.parities()
-        )
-
-    sketches = docs.select("doc_id", map_texts("text", _SKETCH, sketch).alias("sketch"))
-    return sketches.select("doc_id", "sketch.*")
-
-
-def _link(docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
-    members = sets.selectExpr("node", "explode(buckets) AS bucket")
-    pivots = summarize(members, ["bucket"], n="count(*)", pivot="min_by(node, xxhash64(node))")
-    crowd = materialize(lookup(members, pivots.where("n > 1").drop("n"), ["bucket"], "inner"))
-    nodes = docs.selectExpr("doc_id AS node", "binary(text) AS text")
-    texts = materialize(matching(nodes, crowd, ["node"]).distinct())
-
-    spokes = summarize(crowd, ["node"], b="min_by(pivot, xxhash64(pivot))").where("node <> b")
-    checked = spokes.selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
-    labels = connected_components(_confirmed(checked, texts, shingle_words, threshold))
-    for partners in _PARTNERS_PER_PASS:
-        crowd = materialize(_unsettled(crowd.select("bucket", "node"), labels))
-        proposed = materialize(_proposals(crowd, sets, threshold, partners))
-        new = materialize(proposed.select("a", "b").subtract(checked))
-        if not new.isEmpty():
-            checked = checked.union(new)
-            found = materialize(_confirmed(new, texts, shingle_words, threshold))
-            labels = labels if found.isEmpty() else _merged(labels, found)
-        if proposed.where("held_back").isEmpty():
-            break
-    return labels
-
-
-def _confirmed(
-    pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
-) -> DataFrame:
-    def similar(first: pa.Array, second: pa.Array) -> pa.Array:
-        verdicts = []
-        for pair in zip(first, second):
-            one, other = (shingle_set(text.as_py(), shingle_words) for text in pair)
-            common = len(one & other)
-            verdicts.append(common >= threshold * (len(one) + len(other) - common) > 0)
-        return pa.array(verdicts, pa.bool_())
-
-    for end in ("a", "b"):
-        pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), [end], "inner")
-    is_similar = F.arrow_udf(similar, "boolean").asNondeterministic()("text_a", "text_b")
-    return pairs.where(is_similar).select("a", "b")
-
-
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The labels after further links, found on the much smaller graph between components."""
-    for end in ("a", "b"):
-        links = lookup(links, labels.selectExpr(f"node AS {end}", "component"), [end])
-        links = links.withColumn(end, F.coalesce("component", end)).drop("component")
-    joined = connected_components(links)
-    renamed = lookup(labels, joined.toDF("component", "new"), ["component"])
-    earlier = renamed.selectExpr("node", "coalesce(new, component) AS component")
-    return materialize(earlier.unionByName(joined.join(labels, "node", "left_anti")))
+        return to_records(n_shingles=sets.sizes, digest=sets.digests(), buckets=buckets)
 
+    sketches = docs.select(*SOURCE, map_texts("text", _SKETCH, sketch).alias("sketch"))
+    return sketches.select(*SOURCE, "sketch.*")
 
-def _unsettled(crowd: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several components. Those of the largest need not probe."""
-    labelled = lookup(crowd, labels, ["node"])
-    members = labelled.withColumn("component", F.coalesce("component", "node"))
-    buckets = summarize(
-        summarize(members, ["bucket", "component"], n="count(*)"),
-        ["bucket"],
-        largest="max(struct(n, component)).component",
-        probe_strips=f"int(ceil((sum(n) - max(n)) / {_STRIP_ROWS}))",
-        target_strips=f"int(ceil(sum(n) / {_STRIP_ROWS}))",
-    )
-    return lookup(members, buckets.where("probe_strips > 0"), ["bucket"], "inner")
-
-
-def _proposals(
-    crowd: DataFrame, sets: DataFrame, threshold: Fraction, partners: int | None
-) -> DataFrame:
-    """Pairs ``a``, ``b`` that may be similar, and whether their tile ``held_back`` any others."""
-    members = lookup(crowd, sets.select("node", "size", "parity"), ["node"], "inner").selectExpr(
-        "*",
-        "IF(component = largest, -1, pmod(hash(node), probe_strips)) AS probe_strip",
-        "pmod(hash(node), target_strips) AS target_strip",
-    )
-    tiled = members.selectExpr(
-        "*",
-        """inline(array_union(
-            transform(sequence(0, probe_strips - 1), p -> struct(p, target_strip AS t)),
-            IF(probe_strip < 0, array(),
-               transform(sequence(0, target_strips - 1), t -> struct(probe_strip AS p, t)))
-        )) AS (p, t)""",
-    ).selectExpr(
-        "xxhash64(bucket, p, t) AS tile",
-        "p = probe_strip AS probes",
-        "t = target_strip AS is_target",
-        *("node", "component", "size", "parity"),
-    )
-
-    def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
-            found = [_pairs_in_tile(tile, float(threshold), partners) for tile in tiles]
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["a", "b", "held_back"])
 
-    in_tiles = tiled.repartition(shuffle_partitions(crowd.sparkSession), "tile")
-    return in_tiles.sortWithinPartitions("tile").mapInArrow(
-        propose, "a long, b long, held_back boolean"
+def _distinct_sets(sketched: DataFrame) -> DataFrame:
+    """A ``node`` for each different set, read from the lowest id that has it."""
+    sets = summarize(
+        sketched.where("n_shingles > 0 AND doc_id IS NOT NULL"),
+        ["digest"],
+        first="min(struct(doc_id, text_hash, n_shingles AS size, buckets))",
     )
-
-
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict[str, np.ndarray]]]:
-    """Per batch, the tiles that end in it, each as a dict of columns."""
-    unfinished = None
-    for batch in batches:
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        columns["words"] = pc.binary_length(batch["parity"]).to_numpy() // 8
-        if unfinished:
-            columns = {name: np.concatenate([unfinished[name], columns[name]]) for name in columns}
-        cuts = [0, *(np.flatnonzero(columns["tile"][1:] != columns["tile"][:-1]) + 1), None]
-        *tiles, unfinished = (
-            {name: values[start:end] for name, values in columns.items()}
-            for start, end in zip(cuts, cuts[1:])
-        )
-        if tiles:
-            yield tiles
-    if unfinished:
-        yield [unfinished]
-
-
-def _pairs_in_tile(
-    tile: dict[str, np.ndarray], threshold: float, limit: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    node, component, size, words = (tile[name] for name in ("node", "component", "size", "words"))
-    probes, targets = np.flatnonzero(tile["probes"]), np.flatnonzero(tile["is_target"])
-    # Sets this similar differ in at most this many shingles; the half covers rounding.
-    allowed = (size[probes, None] + size[targets]) * ((1 - threshold) / (1 + threshold)) + 0.5
-    possible = np.abs(size[probes, None] - size[targets]) <= allowed
-    possible &= component[probes, None] != component[targets]
-    rows, columns = np.nonzero(possible)
-    probe, target = probes[rows], targets[columns]
-    distance = _parity_distances(tile["parity"], words, probe, target)
-    close = np.flatnonzero(distance <= allowed[possible])
-    close = close[np.lexsort((node[target[close]], distance[close], probe[close]))]
-    rank = np.arange(len(close)) - np.searchsorted(probe[close], probe[close])
-    chosen = close[rank < limit] if limit else close
-    one, other = node[probe[chosen]], node[target[chosen]]
-    held_back = np.full(len(chosen), len(chosen) < len(close))
-    return np.minimum(one, other), np.maximum(one, other), held_back
-
-
-def _parity_distances(
-    parities: np.ndarray, words: np.ndarray, probe: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """The bits in which each pair's bitmaps differ, once folded to the shorter one's length."""
-    distance = np.zeros(len(probe), np.int64)
-    shorter = np.minimum(words[probe], words[target])
-    for width in set(words.tolist()):
-        pairs = np.flatnonzero(shorter == width)
-        needed = np.zeros(len(words), bool)
-        needed[probe[pairs]] = needed[target[pairs]] = True
-        bitmaps = (np.frombuffer(bits, np.uint64).reshape(-1, width) for bits in parities[needed])
-        folded = np.array([np.bitwise_xor.reduce(bitmap) for bitmap in bitmaps])
-        row, step = np.cumsum(needed) - 1, max(1, _WORDS_AT_ONCE // width)
-        for start in range(0, len(pairs), step):
-            some = pairs[start : start + step]
-            differing = folded[row[probe[some]]] ^ folded[row[target[some]]]
-            distance[some] = np.bitwise_count(differing).sum(axis=1)
-    return distance
+    return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")

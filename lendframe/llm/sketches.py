@@ -90,6 +90,11 @@ class ShingleSets:
         coordinates = scramble(self.sketches() + _ROUND_SEEDS[:SKETCH_SIZE])[:, : count * rows]
         return coordinates.reshape(-1, count, rows).sum(axis=2).view(np.int64)
 
+    def short_hashes(self) -> pa.Array:
+        """Each set as 32 bits per shingle. Two of these differ in no more values than the sets."""
+        offsets, values = offsets_of(self.sizes), (self.hashes >> 32).astype(np.uint32)
+        return pa.array([values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
+
     def parities(self) -> pa.Array:
         """A bitmap per set, in which each shingle flips one bit.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendframe.llm import near_duplicates
+from lendframe.llm import bucket_tiles, similarity_forest
 from lendframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lendframe.llm.sketches import SKETCH_SIZE, ShingleSets, rows_per_band
 from tests.llm.corpus import documents, odd_rows, prose
@@ -38,6 +38,12 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
+def shortened(text, cuts, seed):
+    words = text.split()
+    cut = Random(-seed).sample(range(len(words)), cuts)
+    return " ".join(word for at, word in enumerate(words) if at not in cut)
+
+
 def numbered(start, end):
     return " ".join(f"w{number}" for number in range(start, end))
 
@@ -62,7 +68,8 @@ def test_bands_are_as_long_as_the_miss_rate_allows():
 
 
 def test_groups_equal_comparing_all_pairs_even_in_crowded_buckets(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_STRIP_ROWS", 16)
+    monkeypatch.setattr(bucket_tiles, "_STRIP_ROWS", 16)
+    monkeypatch.setattr(similarity_forest, "_SHINGLES_PER_SHARD", 20_000)
     base, lost, passage, long = prose(200, 1), prose(200, 2), prose(60, 3), prose(20_000, 4)
     texts = [base, base.upper(), base.replace(" ", "\t ")] * 5
     texts += [edited(base, 1 + n % 8, n) for n in range(60)]
@@ -89,5 +96,44 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(drop_near_duplicates(docs)) == bag(whole)
 
 
+def test_rows_under_one_id_have_a_defined_winner(spark):
+    tied = [(1, "same text", lang) for lang in ("fr", "de", "en")]
+    docs = documents(spark, [*tied, (2, None), (2, "b"), (2, "a")])
+    assert bag(drop_near_duplicates(docs)) == bag([(*tied[1], None), (2, "a", None, None)])
+
+
+def test_pairs_grow_in_step_with_a_group_of_near_copies(spark, monkeypatch):
+    pairs = []
+    for name in ("_verified", "likeliest_links"):
+
+        def counted(*args, step=getattr(similarity_forest, name), **options):
+            result = step(*args, **options)
+            pairs[-1] += result.count()
+            return result
+
+        monkeypatch.setattr(similarity_forest, name, counted)
+    for size in (200, 400):
+        pairs.append(0)
+        rows = [(n, shortened(edited(prose(200, 1), n % 6, n), n % 7, n)) for n in range(size)]
+        found = near_duplicate_groups(documents(spark, rows), shingle_words=3, similarity=0.85)
+        assert bag(found) == bag(brute_force(rows, 3, Fraction(85, 100)))
+        assert pairs[-1] < 1.5 * size
+    assert pairs[1] < 2.4 * pairs[0]
+
+
+def test_a_dense_chain_without_a_centre_is_joined_over_several_rounds(spark, monkeypatch):
+    monkeypatch.setattr(similarity_forest, "_FIRST_TRIES", 1)
+    rows = [(n, numbered(2 * n, 2 * n + 100)) for n in range(150)]
+    found = near_duplicate_groups(documents(spark, rows), shingle_words=3, similarity=0.85)
+    assert set(bag(found.select("component_id"))) == {(0,)}
+
+
+def test_texts_that_only_share_a_template_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(similarity_forest, "likeliest_links", pytest.fail)
+    rows = [(n, f"{numbered(0, 100)} {numbered(100 * n, 100 * n + 10)}") for n in range(1, 300)]
+    found = near_duplicate_groups(documents(spark, rows), shingle_words=3, similarity=0.85)
+    assert found.where("kept").count() == len(rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
