@@ -1,9 +1,9 @@
-"""The text lines of an HTML page, one per block, with what the markup says about each."""
+"""The text lines of an HTML page, one per block, less those that markup rules out for certain."""
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
-from itertools import filterfalse
 from typing import NamedTuple
 
 _TOKEN = re.compile(
@@ -17,9 +17,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # A character reference with more digits than Python converts.
 _OVERLONG = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A line shorter than this that does not end like a sentence may be a mere label.
-_LABEL_CHARS = 40
-_SENTENCE_END = re.compile(r"[.!?…。！？؟।]\W*$")
 
 # HTML elements by what they do to text.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th caption figcaption".split())
@@ -29,49 +26,59 @@ _BLOCKS = _PROSE | set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = {"li": "li", "dt": "dd dt", "dd": "dd dt", "td": "td th", "th": "td th"}
-# Element names, and words in a class, id or role, that mark something other than the article.
-_FURNITURE_TAGS = set("aside button dialog footer menu nav select svg template".split())
+# The elements and ARIA roles that never hold the article.
+_FURNITURE = set(
+    """alert alertdialog aside button complementary contentinfo dialog footer label menu nav
+    navigation search select svg template""".split()
+)
+# A class or id names furniture if it has one of these words, and besides only layout words.
 _FURNITURE_WORDS = set(
-    """comment comments complementary contentinfo disqus recommended related replies reply
-    respond""".split()
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie
+    cookies disqus foot footer gdpr menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply respond share sharing sidebar signup
+    social sponsor sponsored subscribe topbar widget""".split()
 )
-# These also occur on wrappers around a whole page, so an article may still be declared inside.
-_WRAPPER_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie
-    cookies foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo share sharing side sidebar signup social sponsor sponsored subscribe
-    topbar widget""".split()
+_HEADER_WORDS = set("banner header masthead".split())
+_LAYOUT_WORDS = set(
+    """area articles bar block bottom box buttons container form item left links list main page
+    panel posts primary reader right section site slot top unit user wrap wrapper""".split()
 )
-# Class names that tell what an element has, or name a part of the article, and mark nothing.
-_NEUTRAL_NAME = re.compile(r"\b(?:has|with|no)-|-(?:open|closed)$|^(?:article|entry|post)[-_]+head")
 
-# Regions of a page. The highest that has text is the page's content.
-_FURNITURE, _WRAPPER, _WRAPPED_ARTICLE, _UNMARKED, _MAIN, _ARTICLE = range(6)
+
+@dataclass(eq=False)
+class _Region:
+    """The page, or an element of a telling ``kind``, with totals over all that it holds."""
+
+    kind: str
+    outer: "_Region | None"
+    chars: int = 0
+    lines: int = 0
+    headlines: int = 0
+    declares_content: bool = False
 
 
 class _Element(NamedTuple):
     name: str
-    depth: int
-    region: int
+    region: _Region
+    is_hidden: bool
     in_prose: bool
     in_link: bool
 
 
-class Line(NamedTuple):
-    """One block of text.
+class _Block(NamedTuple):
+    text: str
+    region: _Region
+    is_headline: bool
+    in_prose: bool
+    is_menu_item: bool
+
 
-    It is ``eligible`` if it may be content, and ``declared`` if the markup says that it is article
-    prose. ``join`` is the depth of the innermost element that holds the line before it too; the
-    elements within an article count as the article. A line ``is_prose`` if it is declared, lies in
-    a section, or reads like running text.
-    """
+class Line(NamedTuple):
+    """One block of text. It is ``declared`` if the markup says that it is prose of the article."""
 
     text: str
-    join: int
     is_headline: bool
-    eligible: bool
     declared: bool
-    is_prose: bool
 
 
 class Page(NamedTuple):
@@ -92,24 +99,26 @@ def read_page(html: str) -> Page:
             reader.title += raw_text
         if text:
             reader.text(text)
-    return reader.finish()
+    reader.end_block()
+    return Page(reader.title, _content(reader.blocks, reader.regions))
 
 
 class _Reader:
     def __init__(self) -> None:
         self.title = ""
-        self._join = 0
-        self._stack = [_Element("", 0, _UNMARKED, False, False)]
+        self.regions = [_Region("page", None)]
+        self.blocks: list[_Block] = []
+        self._stack = [_Element("", self.regions[0], False, False, False)]
         self._open: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
-        self._lines: list[tuple[int, Line]] = []
 
     def text(self, text: str) -> None:
-        self._pieces.append((unescape(_OVERLONG.sub("\ufffd", text)), self._stack[-1]))
+        if not self._stack[-1].is_hidden:
+            self._pieces.append((unescape(_OVERLONG.sub("�", text)), self._stack[-1]))
 
     def tag(self, name: str, closing: bool, attributes: str) -> None:
         if name in _BLOCKS:
-            self._end_line()
+            self.end_block()
             if name != "br":
                 self._close("p")
         if closing:
@@ -117,70 +126,134 @@ class _Reader:
         elif name not in _VOID and not (attributes[-1:] == "/" and attributes[-2:-1] in " \"'"):
             if self._stack[-1].name in _ENDED_BY_SIBLING.get(name, "").split():
                 self._close(self._stack[-1].name)
-            _, depth, outer, in_prose, in_link = self._stack[-1]
-            depth, region = depth + (outer != _ARTICLE), _region(name, attributes, outer)
+            _, region, is_hidden, in_prose, in_link = self._stack[-1]
+            kind = "hidden" if is_hidden else _kind(name, attributes)
+            if kind not in (None, "hidden"):
+                self.regions.append(region := _Region(kind, region))
             in_link = in_link or (name == "a" and "href" in attributes.lower())
-            self._stack.append(_Element(name, depth, region, in_prose or name in _PROSE, in_link))
+            marks = (kind == "hidden", in_prose or name in _PROSE, in_link)
+            self._stack.append(_Element(name, region, *marks))
             self._open[name] += 1
 
-    def finish(self) -> Page:
-        self._end_line()
-        chars: Counter[int] = Counter()
-        for region, line in self._lines:
-            chars[region] += len(line.text) * line.eligible
-        content = max((region for region in (_MAIN, _ARTICLE) if chars[region]), default=None)
-        content = content or max((_UNMARKED, _WRAPPED_ARTICLE), key=chars.__getitem__)
-        lines = [
-            line if region == content else line._replace(eligible=False)
-            for region, line in self._lines
-        ]
-        return Page(self.title, lines)
+    def end_block(self) -> None:
+        pieces, self._pieces = self._pieces, []
+        if visible := [element for text, element in pieces if text and not text.isspace()]:
+            line = " ".join("".join([text for text, _ in pieces]).split())
+            is_headline = self._open["h1"] > 0
+            is_link = all(element.in_link for element in visible)
+            is_menu_item = is_link and not (is_headline or self._open["p"])
+            region, in_prose = visible[0].region, visible[0].in_prose
+            self.blocks.append(_Block(line, region, is_headline, in_prose, is_menu_item))
 
     def _close(self, name: str) -> None:
         while self._open[name]:
             closed = self._stack.pop().name
             self._open[closed] -= 1
-            self._join = min(self._join, self._stack[-1].depth)
             if closed == name:
                 break
 
-    def _end_line(self) -> None:
-        """Furniture inside a block, such as a button, is left out of that block's line."""
-        pieces, self._pieces = self._pieces, []
-        if visible := [element for text, element in pieces if text and not text.isspace()]:
-            region = max(element.region for element in visible)
-            own = [piece for piece in pieces if piece[1].region == region]
-            line = " ".join("".join([text for text, _ in own]).split())
-            linked = sum([len(text.strip()) for text, element in own if element.in_link])
-            declared = region != _UNMARKED and own[0][1].in_prose
-            marks = (self._open["h1"] > 0, declared or 2 * linked <= len(line), declared)
-            is_label = len(line) < _LABEL_CHARS and not _SENTENCE_END.search(line)
-            is_prose = declared or self._open["section"] > 0 or not is_label
-            self._lines.append((region, Line(line, self._join, *marks, is_prose)))
-            self._join = self._stack[-1].depth
-
-
-def _region(name: str, attributes: str, outer: int) -> int:
-    if outer == _FURNITURE or name in _FURNITURE_TAGS:
-        return _FURNITURE
-    words, role = set(), None
+
+def _kind(name: str, attributes: str) -> str | None:
+    """Whether an element is hidden, an article, main, a form, a header or named as furniture."""
+    values = {}
     if attributes and name not in ("html", "body"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return _FURNITURE
-        role = values.get("role")
-        if name in _BLOCKS:
-            names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-            marking = " ".join(filterfalse(_NEUTRAL_NAME.search, names.split()))
-            words = {word.lower() for word in _NAME_PART.findall(marking)}
-    if words & _FURNITURE_WORDS:
-        return _FURNITURE
-    if name in ("article", "main") or role in ("article", "main"):
-        declared = _ARTICLE if "article" in (name, role) else _MAIN
-        if declared == outer == _ARTICLE:
-            # An article inside another is a comment on it.
-            return _WRAPPED_ARTICLE
-        return _WRAPPED_ARTICLE if outer < _UNMARKED else max(outer, declared)
-    # The header of an article holds its title; any other header is the site's.
-    is_site_header = "header" in {name, *words} and outer == _UNMARKED
-    return _WRAPPER if is_site_header or name == "form" or words & _WRAPPER_WORDS else outer
+    names = (name, values.get("role"))
+    is_invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if is_invisible or not _FURNITURE.isdisjoint(names):
+        return "hidden"
+    if values and name in _BLOCKS and name not in ("h1", "main"):
+        for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+            words = {word.lower() for word in _NAME_PART.findall(label)} - _LAYOUT_WORDS
+            if words and words <= _FURNITURE_WORDS | _HEADER_WORDS:
+                return "header" if words <= _HEADER_WORDS else "named"
+    return next((kind for kind in ("article", "main", "form", "header") if kind in names), None)
+
+
+def _content(blocks: list[_Block], regions: list[_Region]) -> list[Line]:
+    """The blocks outside furniture, within the main element and articles that hold the story."""
+    places = _places_outside_furniture(blocks, regions)
+    declared = {region for region, around in places.items() if around.keys() - {"header"}}
+    body = declared | {region for region, around in places.items() if not around}
+    blocks = [each for each in blocks if each.region in (declared if each.is_menu_item else places)]
+    # A site's header may hold the only headline, but nothing else of the article.
+    blocks = _with_a_headline([block for block in blocks if block.region in body], blocks)
+
+    inside = [block for block in blocks if "main" in places[block.region]]
+    if any(block.is_headline for block in inside) or 2 * _chars(inside) > _chars(blocks):
+        blocks = _with_a_headline(inside, blocks)
+    story = _story_articles([(places[block.region].get("article"), block) for block in blocks])
+    inside = [block for block in blocks if places[block.region].get("article") in story]
+    return [
+        Line(text, is_headline, in_prose and region in declared)
+        for text, region, is_headline, in_prose, _ in _with_a_headline(inside, blocks)
+    ]
+
+
+def _places_outside_furniture(
+    blocks: list[_Block], regions: list[_Region]
+) -> dict[_Region, dict[str, _Region]]:
+    """For each region that may hold content, the outermost main, article and header around it."""
+    for block in blocks:
+        block.region.chars += len(block.text)
+        block.region.lines += 1
+        block.region.headlines += block.is_headline
+    page, *elements = regions
+    for region in reversed(elements):
+        region.outer.chars += region.chars
+        region.outer.lines += region.lines
+        region.outer.headlines += region.headlines
+        is_content = region.kind == "main" or (region.kind == "article" and region.headlines > 0)
+        region.outer.declares_content |= is_content or region.declares_content
+
+    places = {page: {}}
+    for region in elements:
+        if (around := places.get(region.outer)) is None:
+            continue
+        if region.kind in ("form", "named"):
+            if _wraps_the_story(region, page):
+                places[region] = around
+        elif not _is_comment(region, around.get("article")):
+            places[region] = {region.kind: region} | around
+    return places
+
+
+def _is_comment(region: _Region, article: _Region | None) -> bool:
+    """An article inside another comments on it, unless it has a headline or all of the text."""
+    is_nested = region.kind == "article" and article is not None
+    return is_nested and not region.headlines and region.chars < article.chars
+
+
+def _wraps_the_story(region: _Region, page: _Region) -> bool:
+    """Some sites put a form, or an element named after their layout, around everything."""
+    has_most_text = 2 * region.chars > page.chars
+    if region.kind == "form" and has_most_text and 2 * region.lines > page.lines:
+        return True
+    return region.declares_content or (has_most_text and region.headlines > 0)
+
+
+def _story_articles(blocks: list[tuple[_Region | None, _Block]]) -> set[_Region | None]:
+    """The articles that tell the story, where None stands for the text outside all of them."""
+    chars = Counter()
+    for article, block in blocks:
+        chars[article] += len(block.text)
+    headed = {article for article, block in blocks if block.is_headline}
+    outside = chars.pop(None, 0)
+    # Beside a story that is in no article, much shorter articles are teasers.
+    if None in headed or not headed:
+        chars = Counter({article: size for article, size in chars.items() if 2 * size > outside})
+    if titled := headed & chars.keys():
+        return titled
+    return {*chars, None} if None in headed or outside > chars.total() else set(chars)
+
+
+def _with_a_headline(chosen: list[_Block], blocks: list[_Block]) -> list[_Block]:
+    """Content without a headline of its own takes the last one before it."""
+    if not chosen or any(block.is_headline for block in chosen):
+        return chosen
+    earlier = [block for block in blocks[: blocks.index(chosen[0])] if block.is_headline]
+    return earlier[-1:] + chosen
+
+
+def _chars(blocks: list[_Block]) -> int:
+    return sum([len(block.text) for block in blocks])

@@ -1,10 +1,9 @@
 """The main text of web pages: what remains after deleting the lines of their nearest neighbours."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, islice, pairwise
 from math import isqrt
-from operator import methodcaller
 from os.path import commonprefix
 from uuid import uuid4
 
@@ -15,48 +14,53 @@ from pyspark.sql import functions as F
 
 from lendframe.llm.html_lines import Page, read_page
 from lendframe.llm.tasks import map_texts
-from lendframe.operators.joins import summarize
+from lendframe.operators.bloom import possibly_matching
+from lendframe.operators.joins import lookup, summarize
 from lendframe.operators.ordered import number_rows
-from lendframe.sources.scratch import materialize
+from lendframe.session import releasing_shuffles
+from lendframe.sources.scratch import materialize, scratch_scope
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_MARKS = dict.fromkeys(["is_headline", "declared", "is_prose"], "bool")
-_LINE = pa.struct({"hash": "int64", "chars": "int32", "join": "int32", **_MARKS})
+_LINE = pa.struct({"hash": "int64", "chars": "int32", "declared": "bool"})
 _OUTLINE = pa.struct({"digest": pa.int64(), "subject": pa.int64(), "lines": pa.list_(_LINE)})
 _CONTENT = pa.struct({"digest": pa.int64(), "lines": pa.list_(pa.string())})
+_PARTNERS = 2
 # A neighbour with a page's titles, its longest line and this much of its text is a copy of it.
 _COPY_SHARE = 0.8
+# A paragraph is part of a template, and no mere quotation, if this many of its uses are shared.
+_TEMPLATE_SHARE = 0.8
 
 
 def extract_main_text(pages: DataFrame, output: str = "text") -> DataFrame:
     """Add the main text of each page, from its ``url`` and its whole ``html``.
 
-    Within a host, pages are sorted by path. Each is aligned line by line with the neighbour that
-    shares more folders with it, or with both on a tie, and the lines they have in common go: they
-    are the site's template. Markup corrects that in two ways. What it marks as menus, adverts,
-    comments and the like goes even if it differs on every page, and the paragraphs of a declared
-    article stay even if a neighbour quotes them. If a headline is left, the smallest element around
-    it that holds all the remaining prose and most of the text bounds the article, so only stray
-    labels lie outside. Only line hashes are sorted, in ranges that spread a large host over many
-    tasks, and pages are shuffled once at most.
+    Within a host, pages are sorted by path. Each is aligned line by line with its partners: the two
+    nearest among the neighbours that share most folders with it. The lines that all have in common
+    go, as they are the site's template. A paragraph of a declared article needs both partners for
+    that, and must be shared like this nearly wherever it occurs, so a well-known quotation stays.
+    Beyond this, only what markup marks for certain as navigation, adverts, comments, teasers and
+    the like goes. Line hashes are sorted in ranges that spread a large host over many tasks, and
+    pages are shuffled once at most.
 
     Blocks are joined by newlines, with references decoded and white space collapsed. Null or empty
-    HTML gives an empty text. Copies of a page are not its neighbours, and a page without a host or
-    a neighbour is judged by its markup alone. Repeated rows each get the same text. Other columns
-    pass through, except one named like ``output``, which is replaced.
+    HTML gives an empty text, and pages of any length are read whole. Copies of a page are not its
+    partners, and a page without a host or a partner is judged by its markup alone. Repeated rows
+    each get the same text, and no rows give no rows. Other columns pass through, except one named
+    like ``output``, which is replaced.
     """
     host = F.lower(F.regexp_extract("url", _URL, 1)).alias("host")
     path = F.regexp_extract("url", _URL, 2).alias("path")
     outlines = pages.select(host, path, map_texts("html", _OUTLINE, _outlines).alias("outline"))
-    deletions = _template_lines(outlines.select("host", "path", "outline.*"))
+    with scratch_scope(pages.sparkSession) as keep, releasing_shuffles(pages.sparkSession):
+        deletions = keep(_template_lines(_aligned(outlines.select("host", "path", "outline.*"))))
 
     content = map_texts("html", _CONTENT, _contents).alias("content")
     parsed = pages.select("*", F.struct(host, content).alias(scratch := f"page_{uuid4().hex}"))
     page = F.col(scratch)
     same_page = (page["host"] == deletions.host) & (page["content"]["digest"] == deletions.digest)
-    kept = F.filter(
-        page["content"]["lines"], lambda _, at: ~F.get(deletions.deleted, at).eqNullSafe(True)
-    )
+    lines, deleted = page["content"]["lines"], F.coalesce(deletions.deleted, F.array())
+    places = F.array_except(F.transform(lines, lambda _, at: at), deleted)
+    kept = F.transform(places, lambda at: lines[at])
     others = [parsed[f"`{name}`"] for name in pages.columns if name.lower() != output.lower()]
     joined = parsed.join(deletions, same_page, "left")
     return joined.select(*others, F.array_join(kept, "\n").alias(output))
@@ -68,7 +72,8 @@ def common_lines(lines: Sequence[int], other: Sequence[int]) -> set[int]:
     A row of the usual table is one integer, with a zero bit where the length steps up (Hyyrö,
     2004). Only every so many rows are kept, and the way back recomputes those between.
     """
-    both = set(lines) & set(other)
+    if not (both := set(lines) & set(other)):
+        return set()
     places = [place for place, line in enumerate(lines) if line in both]
     other = [line for line in other if line in both]
     columns: dict[int, list[int]] = {line: [] for line in both}
@@ -95,83 +100,72 @@ def common_lines(lines: Sequence[int], other: Sequence[int]) -> set[int]:
     return common
 
 
-def _template_lines(outlines: DataFrame) -> DataFrame:
-    """For each ``host`` and ``digest`` that loses any, which eligible lines are ``deleted``."""
+def _aligned(outlines: DataFrame) -> DataFrame:
+    """Per ``host`` and ``digest``: its ``lines``, its ``partners``, and which are ``shared``."""
     hosted = outlines.where("host <> '' AND size(lines) > 0")
-    page = "min(struct(path, digest, subject, lines))"
+    page = "min(struct(path, subject, lines))"
     distinct = materialize(summarize(hosted, ["host", "digest"], page=page))
-    paired = in_order = number_rows(distinct, ["host", "page.path", "digest"], "place")
-    for name, step in (("previous", 1), ("next", -1)):
-        neighbour = f"struct(page.path, page.subject, page.lines.hash) AS {name}"
-        shifted = in_order.selectExpr("host", f"place + {step} AS place", neighbour)
-        paired = paired.join(shifted, ["host", "place"], "left")
+    in_order = number_rows(distinct, ["host", "page.path", "digest"], "place")
+    steps = f"explode(array_remove(sequence(-{_PARTNERS}, {_PARTNERS}), 0)) AS step"
+    around = summarize(
+        in_order.selectExpr("*", steps).withColumn("place", F.expr("place - step")),
+        ["host", "place"],
+        neighbours="collect_list(struct(step, page.path, page.subject, page.lines.hash))",
+    )
 
-    def difference(*columns: pa.Array) -> pa.Array:
-        rows = (map(methodcaller("as_py"), row) for row in zip(*columns))
-        return pa.array([_deleted(*row) for row in rows], pa.list_(pa.bool_()))
+    def align(pages: pa.Array, neighbours: pa.Array) -> pa.Array:
+        return pa.array([_alignment(a.as_py(), b.as_py()) for a, b in zip(pages, neighbours)])
 
-    deleted = F.arrow_udf(difference, "array<boolean>").asNondeterministic()
-    marked = paired.select("host", "digest", deleted("page", "previous", "next").alias("deleted"))
-    return materialize(marked.where("array_contains(deleted, true)"))
+    alignment = F.arrow_udf(align, "partners long, shared array<boolean>").asNondeterministic()
+    paired = in_order.join(around, ["host", "place"])
+    aligned = paired.withColumn("alignment", alignment("page", "neighbours"))
+    return materialize(aligned.select("host", "digest", "page.lines", "alignment.*"))
 
 
-def _deleted(page: dict, *neighbours: dict | None) -> list[bool]:
-    lines, shared = page["lines"], _shared_with_nearest(page, filter(None, neighbours))
-    remaining = [
-        line["chars"] * (line["declared"] or at not in shared) for at, line in enumerate(lines)
-    ]
-    article = _around_headline(lines, remaining)
-    return [not (remaining[at] and at in article) for at, line in enumerate(lines) if line["chars"]]
+def _template_lines(aligned: DataFrame) -> DataFrame:
+    """For each ``host`` and ``digest`` that loses any lines, the places of those ``deleted``."""
+    listed = aligned.where("partners > 0").selectExpr("*", "posexplode(lines) AS (at, line)")
+    lines = listed.selectExpr("host", "digest", "partners", "at", "line.*", "shared[at] AS shared")
+    prose = lines.where(f"declared AND partners = {_PARTNERS}")
+    doubtful = prose.where("shared")
+    uses = possibly_matching(prose, doubtful, ["hash"])
+    uses = summarize(uses, ["hash"], share="avg(int(shared))")
+    notices = lookup(doubtful, uses.where(f"share >= {_TEMPLATE_SHARE}"), ["hash"], "left_semi")
+    template = lines.where("shared AND NOT declared").union(notices)
+    return summarize(template, ["host", "digest"], deleted="collect_list(at)")
 
 
-def _shared_with_nearest(page: dict, neighbours: Iterable[dict]) -> set[int]:
+def _alignment(page: dict, neighbours: list[dict]) -> dict:
     hashes, chars = ([line[field] for line in page["lines"]] for field in ("hash", "chars"))
-    aligned = []
-    for other in neighbours:
-        common = common_lines(hashes, other["hash"])
-        is_alike = sum(chars[at] for at in common) >= _COPY_SHARE * sum(chars)
-        if not (is_alike and page["subject"] == other["subject"]):
-            folders = [re.split(r"[/?]", each["path"])[:-1] for each in (page, other)]
-            aligned.append((len(commonprefix(folders)), common))
-    nearest = [common for depth, common in aligned if depth == max(d for d, _ in aligned)]
-    return set.intersection(*nearest) if nearest else set()
-
-
-def _around_headline(lines: list[dict], chars: list[int]) -> range:
-    """The lines of the smallest element with the first headline, all prose and most other text."""
-    start = next((at for at, line in enumerate(lines) if line["is_headline"] and chars[at]), None)
-    if start is None:
-        return range(len(lines))
-    before = list(accumulate([*chars[:start], 0, *chars[start + 1 :]], initial=0))
-    joins, end = [-1, *(line["join"] for line in lines[1:]), -1], start + 1
-    prose = [at for at, line in enumerate(lines) if line["is_prose"] and chars[at]] or [start]
-    while prose[0] < start or end <= prose[-1] or 2 * (before[end] - before[start]) < before[-1]:
-        depth = max(joins[start], joins[end])
-        while joins[start] >= depth:
-            start -= 1
-        while joins[end] >= depth:
-            end += 1
-    return range(start, end)
+
+    def distance(other: dict) -> tuple[int, int, int]:
+        folders = [re.split(r"[/?]", each["path"])[:-1] for each in (page, other)]
+        return -len(commonprefix(folders)), abs(other["step"]), other["step"]
+
+    partners, shared = [], set(range(len(hashes)))
+    for (depth, *_), other in sorted((distance(other), other) for other in neighbours):
+        if len(partners) < _PARTNERS and depth == min(partners, default=depth):
+            common = common_lines(hashes, other["hash"])
+            is_alike = sum(chars[at] for at in common) >= _COPY_SHARE * sum(chars)
+            if not (is_alike and page["subject"] == other["subject"]):
+                partners.append(depth)
+                shared &= common
+    return {"partners": len(partners), "shared": [at in shared for at in range(len(hashes))]}
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:
     outlines = []
     for page in map(read_page, htmls.to_pylist()):
-        longest = max((line.text for line in page.lines if line.eligible), key=len, default="")
+        longest = max((line.text for line in page.lines), key=len, default="")
         subject = [page.title, longest, *(line.text for line in page.lines if line.is_headline)]
-        lines = [
-            (_hash(text), len(text) * eligible, join, is_headline, declared, is_prose)
-            for text, join, is_headline, eligible, declared, is_prose in page.lines
-        ]
+        lines = [(_hash(text), len(text), declared) for text, _, declared in page.lines]
         outlines.append((_digest(page), _hash("\n".join(subject)), lines))
     return pa.array(outlines, _OUTLINE)
 
 
 def _contents(htmls: pa.Array) -> pa.Array:
-    contents = [
-        (_digest(page), [line.text for line in page.lines if line.eligible])
-        for page in map(read_page, htmls.to_pylist())
-    ]
+    pages = map(read_page, htmls.to_pylist())
+    contents = [(_digest(page), [line.text for line in page.lines]) for page in pages]
     return pa.array(contents, _CONTENT)
 
 

@@ -2,6 +2,8 @@
 
 import re
 from html import unescape
+from os.path import commonprefix
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -64,7 +66,7 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
     ids=range(14),
 )
 def test_markup_is_read_into_lines(html, expected):
-    assert [line.text for line in read_page(html).lines if line.eligible] == expected
+    assert [line.text for line in read_page(html).lines] == expected
 
 
 def test_lines_shared_with_the_nearest_pages_go(strained):
@@ -96,18 +98,66 @@ def test_lines_shared_with_the_nearest_pages_go(strained):
     assert bag(found) == bag((url, "\n".join(lines), "b", "c") for url, _, lines in cases)
 
 
-def test_unmarked_comments_and_teasers_that_differ_on_every_page_go(spark):
+def test_common_layouts_give_the_whole_article_and_nothing_else(spark):
+    told = "<h1>{0}</h1><p>{1}</p><p>{2}</p>"
     layouts = [
-        "<h1>Site</h1><div>{0}</div><div><div><div><h1>{1}</h1></div><p>{2}<p>{3}</div><p>{0}",
-        "<table><tr><td>{0}<td><h1>{1}</h1>{2}<br>{3}<td>{0}</table>",
-        "<article><div><h1>{1}</h1><p>{2}</div><p>{3}<article>{0}</article></article><article>{0}",
+        f"<form><div>Quay Press</div>{told}<label>Search {{3}}</label></form>",
+        f"<div class='content-sidebar-wrap'>{told}<div class='sidebar'>{{3}}</div></div>",
+        f"<div class='sidebar-right'>{told}</div><div id='comment-list'><p>{{3}}</div>",
+        f"<article class='post comments-enabled'>{told}</article>",
+        "<article><h1>{0}</h1><p>{1}<section id='side-effects'><p>{2}</section></article>",
+        f"<main>{told}</main><article><p>{{3}}</article>",
+        f"<main>{told}<article><h2>{{3}}</h2></article></main>",
+        f"<article>{told}<p>Subscribe to our newsletter for more stories like this.</article>",
+        "<article><div><h1>{0}</h1><p>{1}</div><p>{2}<article>{3}</article></article><article>{3}",
+        "<header><h1>{0}</h1><p>{3}</header><article><p>{1}<p>{2}</article>",
+        f"<h1>Quay Press</h1><table><tr><td>Since 1901<td>{told}</table>",
     ]
     rows = [
-        (n, f"//{n % 3}.example/{n}", layouts[n % 3].format(f"Aside {n}", *story(n)))
-        for n in range(9)
+        (n, f"//{host}.example/{n}", layout.format(*story(n), f"Aside {n}"))
+        for host, layout in enumerate(layouts)
+        for n in range(3 * host, 3 * host + 3)
     ]
     found = extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text")
-    assert bag(found) == bag((n, "\n".join(story(n))) for n in range(9))
+    assert bag(found) == bag((n, "\n".join(story(n))) for n, *_ in rows)
+
+
+def test_a_line_that_no_neighbour_shares_stays_however_short(spark):
+    layout = "<div><h1>{}</h1><p>{}<p>{}</div><ul><li>{}<li>{}</ul><div>Quay Press</div>"
+    lines = [[*story(n), f"{n} eggs", str(n) * 39] for n in range(3)]
+    rows = [(n, f"//a.example/{n}", layout.format(*lines[n])) for n in range(3)]
+    found = extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text")
+    assert bag(found) == bag(enumerate(map("\n".join, lines)))
+
+
+def test_a_widely_quoted_paragraph_stays_even_where_three_neighbours_have_it(spark):
+    lines = [story(n) + ["To be or not to be."] * (n < 3 or n % 4 == 0) for n in range(30)]
+    rows = [(n, f"//a.example/{n:02}", "<article><p>" + "<p>".join(lines[n])) for n in range(30)]
+    found = extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text")
+    assert bag(found) == bag(enumerate(map("\n".join, lines)))
+
+
+def test_the_pairing_equals_a_plain_one(strained):
+    dice, pages = Random(0), []
+    for n in range(200):
+        folders = dice.choices("abc", k=dice.randrange(4))
+        lines = [f"Page {n}", *(f"Box {box}" for box in range(8) if dice.random() < 0.7)]
+        pages.append((dice.choice("xxxyz"), "/".join([*folders, str(n)]), folders, lines))
+    pages.sort()
+
+    def plain_text(at):
+        host, _, folders, lines = pages[at]
+        near = [n for n in (at - 1, at + 1, at - 2, at + 2) if 0 <= n < 200 and pages[n][0] == host]
+        depths = {n: len(commonprefix([folders, pages[n][2]])) for n in near}
+        partners = [pages[n][3] for n in near if depths[n] == max(depths.values())][:2]
+        return "\n".join(line for line in lines if not all(line in other for other in partners))
+
+    rows = [
+        (at, f"//{host}.example/{path}", "<br>".join(lines))
+        for at, (host, path, _, lines) in enumerate(pages)
+    ]
+    found = extract_main_text(frame(strained, SCHEMA, rows)).select("page_id", "text")
+    assert bag(found) == bag((at, plain_text(at)) for at in range(200))
 
 
 def test_an_article_in_two_sections_stays_whole(spark):
@@ -115,7 +165,7 @@ def test_an_article_in_two_sections_stays_whole(spark):
         ("<main><section>{0}</section><section><p>{1}<p>{2}</section></main>", "Salt"),
         ("<main><div>{0}</div><ul><li>{1}<li>{2}</ul></main>", "Salt"),
         ("<section>{0}</section><section><p>{1}<p>{2}</section>", "Salt"),
-        ("<div><div>{0}</div><div><p>{1}<p>{2}</div></div><div>Aside</div>", "It ends well."),
+        ("<div><div>{0}</div><div><p>{1}<p>{2}</div></div><aside>More</aside>", "It ends well."),
         ("<div>{0}</div><div>{1}<br>{2}</div>", "and so on " * 5 + "without a stop"),
     ]
     opening = "<h1>{}</h1><p>{}<p>{}".format(*story(0))
