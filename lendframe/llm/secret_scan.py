@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lendframe.llm.state_merging import FormatAutomaton
 from lendframe.llm.tasks import Shared, map_texts
-from lendframe.operators.ordered import top_per_group
+from lendframe.operators.joins import with_group_totals
+from lendframe.sources.scratch import materialize
 
 Formats = Mapping[str, FormatAutomaton]
 Span = tuple[str, int, int, float | None, bool]
@@ -58,7 +59,7 @@ _TOKEN = _WORD | set("/.")
 _RUN = re.compile(r"[A-Z][a-z]{2,}|[a-z]+|[A-Z]+|[0-9]+|.")
 _RUN_ALPHABET = {c: len(run) for run in (ascii_lowercase, ascii_uppercase, digits) for c in run}
 _RUN_GOES_ON = 0.85
-_SPECIMENS, _MIN_EXAMPLES, _MAX_EXAMPLE_CHARS = 200, 10, 256
+_SPECIMENS = 200
 
 
 def labelled_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -79,20 +80,28 @@ def labelled_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
     return examples.where("value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'")
 
 
-def infer_formats(credentials: DataFrame, examples_per_format: int = 300) -> Formats:
-    """An automaton for each ``format``, from at most ``examples_per_format`` of its ``value``s.
+def infer_formats(
+    credentials: DataFrame,
+    examples_per_format: int = 300,
+    min_examples: int = 10,
+    max_example_chars: int = 4096,
+) -> Formats:
+    """An automaton for each ``format`` that has ``min_examples`` different ``value``s.
 
-    Only that sample is collected. Repeats count once; nulls, values over 256 characters and
-    formats with fewer than ten examples are ignored.
+    Each is fitted to a sample, drawn by hash, of at most ``examples_per_format`` values of up to
+    ``max_example_chars``; what is found later may be of any length. Tasks thin their own rows to
+    about twice that sample in all, so no format is gathered in one of them. Nulls and empty values
+    are ignored, and no rows give no formats.
     """
     usable = credentials.select("format", "value").dropna().distinct()
-    usable = usable.where(f"length(value) BETWEEN 1 AND {_MAX_EXAMPLE_CHARS}")
-    sample = top_per_group(usable, ["format"], ["xxhash64(value)"], examples_per_format)
+    usable = materialize(usable.where(f"length(value) BETWEEN 1 AND {max_example_chars}"))
+    counted = with_group_totals(usable, ["format"], n="count(*)").where(f"n >= {min_examples}")
+    lots = counted.selectExpr("*", "xxhash64(value) / pow(2, 64) + 0.5 AS lot")
     examples = defaultdict(list)
-    for row in sample.collect():
-        examples[row["format"]].append(row["value"])
-    enough = sorted(name for name, values in examples.items() if len(values) >= _MIN_EXAMPLES)
-    return {name: FormatAutomaton(examples[name]) for name in enough}
+    drawn = lots.where(f"lot * n < {2 * examples_per_format + 50}").select("format", "lot", "value")
+    for name, _, value in sorted(drawn.collect()):
+        examples[name].append(value)
+    return {name: FormatAutomaton(own[:examples_per_format]) for name, own in examples.items()}
 
 
 @cache
@@ -129,7 +138,8 @@ def find_secrets(
     from 0, with an exclusive end, and spans are in order of start and then of kind.
 
     Each row is scanned whole and on its own, repeated rows too, with no shuffle. A null or empty
-    text has no spans. Other columns pass through, except one named like ``output``.
+    text has no spans, and no rows give no rows. Other columns pass through, except one named like
+    ``output``.
     """
     scanner = Shared(docs.sparkSession, lambda: _Scanner(formats, min_log_odds))
 

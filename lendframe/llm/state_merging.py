@@ -1,12 +1,22 @@
 """Inferring a probabilistic automaton from example strings (ALERGIA; Carrasco and Oncina, 1994)."""
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
-from math import inf, log, sqrt
+from itertools import chain, islice
+from math import inf, log
+from statistics import mode
+from string import ascii_lowercase, ascii_uppercase, digits
 
 _END = ""
+# The sets of symbols that random parts of credentials are drawn from together.
+_CLASSES = (digits, ascii_uppercase, ascii_lowercase, "-_", "+/")
+_CLASS_OF = {symbol: symbols for symbols in _CLASSES for symbol in symbols}
+# Only a state with more different symbols than this is taken to be in a random part.
+_FIXED_CHOICES = 5
+# From how many examples on a state is tested, and from how many its classes are taken as known.
+_LEAST_TESTED, _SETTLED = 5, 40
+_LOOKAHEAD = 8
 
 
 @dataclass(eq=False)
@@ -17,16 +27,20 @@ class _State:
     successors: dict[str, "_State"] = field(default_factory=dict)
 
 
+# For each symbol, where it leads and how often it is taken.
+_Arcs = dict[str, tuple[_State | None, float]]
+
+
 class FormatAutomaton:
     """The prefix tree of ``examples``, with statistically compatible states merged.
 
-    The busiest undecided state goes first. It joins the kept state that explains its next symbols
-    best among those that a Hoeffding test at level ``alpha`` cannot tell from it, or is kept.
+    The busiest undecided state goes first. It joins the kept state that explains its continuations
+    best among those that a test at level ``alpha`` cannot tell from it, or is kept. The test is
+    Hoeffding's bound in its relative-entropy form, which has power even with ten examples.
     """
 
-    def __init__(self, examples: Collection[str], alpha: float = 0.01) -> None:
+    def __init__(self, examples: Collection[str], alpha: float = 0.001) -> None:
         self.shortest = min(map(len, examples))
-        self.symbols = frozenset(chain.from_iterable(examples))
         kept = {_prefix_tree(examples): 0}
         while fringe := [
             (parent, symbol)
@@ -41,13 +55,12 @@ class FormatAutomaton:
                 _fold(parent.successors[symbol], state)
             else:
                 kept[state] = len(kept)
-        self.table = [
-            {
-                symbol: (kept.get(state.successors.get(symbol)), log(count / state.counts.total()))
-                for symbol, count in state.counts.items()
-            }
-            for state in kept
-        ]
+        richest, self.table = _smoothed(max(kept, key=lambda state: len(state.counts)), {}), []
+        for state in kept:
+            arcs = _smoothed(state, richest)
+            total = sum(count for _, count in arcs.values())
+            self.table += [{key: (kept.get(to), log(n / total)) for key, (to, n) in arcs.items()}]
+        self.symbols = frozenset(chain.from_iterable(self.table)) - {_END}
 
     def log_likelihood(self, text: str) -> float:
         state, total = 0, 0.0
@@ -72,29 +85,89 @@ def _prefix_tree(examples: Collection[str]) -> _State:
     return root
 
 
-def _compatible(host: _State, state: _State, alpha: float) -> bool:
+def _paired(host: _State, state: _State, least: int) -> Iterator[tuple[Counter, Counter]]:
+    """The counts of the states that would be merged, as far as ``least`` examples pass them."""
     pending = [(host, state)]
     while pending:
         one, other = pending.pop()
-        n, m = one.counts.total(), other.counts.total()
-        bound = sqrt(log(2 / alpha) / 2) * (1 / sqrt(n) + 1 / sqrt(m))
-        if bound >= 1:
-            continue
-        gaps = Counter()
-        for symbol in one.counts.keys() | other.counts.keys():
-            # Over a large alphabet, states differ most in their shares of digits or capitals.
-            for event in (symbol, (symbol.isdigit(), symbol.isupper(), symbol.islower())):
-                gaps[event] += one.counts[symbol] / n - other.counts[symbol] / m
-        if max(map(abs, gaps.values())) > bound:
-            return False
-        shared = one.successors.keys() & other.successors.keys()
-        pending += [(one.successors[each], other.successors[each]) for each in shared]
-    return True
-
-
-def _fit(host: _State, state: _State) -> float:
-    total = host.counts.total()
-    return sum(n * log((host.counts[each] + 0.01) / total) for each, n in state.counts.items())
+        yield one.counts, other.counts
+        pending += [
+            (one.successors[symbol], successor)
+            for symbol, successor in other.successors.items()
+            if symbol in one.successors and other.counts[symbol] >= least
+        ]
+
+
+def _compatible(host: _State, state: _State, alpha: float) -> bool:
+    pairs = enumerate(_paired(host, state, least=_LEAST_TESTED), 1)
+    return not any(_differ(one, other, alpha / number) for number, (one, other) in pairs)
+
+
+def _differ(one: Counter, other: Counter, alpha: float) -> bool:
+    n, m = one.total(), other.total()
+    if min(n, m) < _LEAST_TESTED:
+        return False
+    if min(len(one), len(other)) == 1:
+        return one.keys() != other.keys()
+    # Over a large alphabet, states differ most in their shares of digits or capitals.
+    one, other = one + _by_class(one), other + _by_class(other)
+    events = one.keys() | other.keys()
+    bound = log(2 * len(events) / alpha)
+    return any(_divergence(one[event], n, other[event], m) > bound for event in events)
+
+
+def _by_class(counts: Counter) -> Counter:
+    return +Counter({symbols: sum(counts[each] for each in symbols) for symbols in _CLASSES})
+
+
+def _divergence(hits: int, n: int, other_hits: int, m: int) -> float:
+    """How much likelier two samples are under their own rates than under one, as a logarithm."""
+
+    def best_fit(hits: int, total: int) -> float:
+        return sum(count * log(count / total) for count in (hits, total - hits) if count)
+
+    return best_fit(hits, n) + best_fit(other_hits, m) - best_fit(hits + other_hits, n + m)
+
+
+def _fit(host: _State, state: _State) -> tuple[bool, bool, float]:
+    """How well a host suits a state, which matters most for one that is too rare to test.
+
+    That lies in a random part, even where it spells a fixed one by chance. So a random host goes
+    first, then one that has the classes of its next few symbols, and then the likeliest.
+    """
+    novelty, total = _singletons(host.counts), host.counts.total()
+    is_random = novelty > 0 or len(host.counts) > _FIXED_CHOICES
+    has_classes = all(
+        known.total() < _SETTLED or _by_class(seen).keys() <= _by_class(known).keys()
+        for known, seen in islice(_paired(host, state, least=1), _LOOKAHEAD)
+    )
+    likelihood = log(total) + sum(
+        n * log((host.counts[symbol] + (novelty + 0.01) / len(_CLASS_OF)) / (total + novelty))
+        for symbol, n in state.counts.items()
+    )
+    return is_random, has_classes, likelihood
+
+
+def _singletons(counts: Counter) -> int:
+    return sum(count == 1 for count in counts.values())
+
+
+def _smoothed(state: _State, backoff: _Arcs) -> _Arcs:
+    """The state's arcs, with some more for what a small sample has missed.
+
+    In a random part, the missing symbols of a class get as much as those seen once have (Good and
+    Turing), and one count more if most of the class was seen. They lead where most of it does.
+    A state that is still meeting new symbols spends half a count on the arcs of ``backoff``.
+    """
+    arcs = {symbol: (state.successors.get(symbol), n) for symbol, n in state.counts.items()}
+    for symbols in _CLASSES if len(arcs) > _FIXED_CHOICES else ():
+        seen = Counter({symbol: state.counts[symbol] for symbol in symbols if symbol in arcs})
+        missing = [symbol for symbol in symbols if symbol not in seen]
+        if mass := _singletons(seen) + (len(seen) >= len(missing)):
+            target = mode(map(state.successors.get, seen))
+            arcs |= {symbol: (target, mass / len(missing)) for symbol in missing}
+    borrowed = {symbol: (target, 0.5 / len(backoff)) for symbol, (target, _) in backoff.items()}
+    return borrowed | arcs if _singletons(state.counts) else arcs
 
 
 def _fold(host: _State, state: _State) -> None:

@@ -12,6 +12,7 @@ import pytest
 from lendframe.llm.queries import run_secret_scan
 from lendframe.llm.secret_scan import (
     PUBLIC_LAYOUTS,
+    _ordinary_log_likelihood,
     corpus_formats,
     find_secrets,
     infer_formats,
@@ -130,6 +131,43 @@ def test_formats_need_ten_distinct_examples(spark):
     assert list(infer_formats(frame(spark, "format string, value string", rows))) == ["common"]
 
 
+@pytest.mark.parametrize("length", [24, 300])
+def test_ten_examples_are_enough_to_find_new_keys_and_nothing_in_prose(spark, length):
+    keys = [f"acme_{drawn(ascii_letters + digits, length, n)}" for n in range(510)]
+    examples = frame(spark, "format string, value string", [("acme", key) for key in keys[:10]])
+    plain = [prose(5000, 0), "acme_corporation_annual_report_2020 acme_SettingsOfTheWholeProject"]
+    texts = [*(f"see {key} now" for key in keys[10:]), *plain]
+
+    found = {value for _, value in added_spans(spark, texts, infer_formats(examples))}
+    assert found <= set(keys) and len(found) >= 0.95 * 500
+
+
+def test_the_sample_of_a_large_format_does_not_depend_on_partitioning(spark):
+    examples = frame(spark, "format string, value string", [("tk", ticket(n)) for n in range(2000)])
+    one, other = (infer_formats(examples.repartition(n), 40)["tk"] for n in (1, 7))
+    assert one.table == other.table != infer_formats(examples, 80)["tk"].table
+
+
+def test_inferred_spans_equal_scoring_every_word_by_every_format(spark):
+    formats = {**public_formats(), "ticket": FormatAutomaton([ticket(n) for n in range(30)])}
+    dice, words = Random(0), prose(200, 0).replace(".", "").replace(",", "").split()
+    for n, layout in enumerate([*PUBLIC_LAYOUTS.values()] * 6):
+        token = "".join(fixed + drawn(pool, size, n) for fixed, pool, size in layout)
+        words += [token, token[:-1], token[:4] + token[4:].lower(), f"x{token}", ticket(-n)]
+    words = [word for word in words if "." not in word]
+    texts = [" ".join(dice.choices(words, k=9)) for _ in words]
+
+    def plain_spans(text):
+        for word in text.split():
+            eligible = {name: each for name, each in formats.items() if len(word) >= each.shortest}
+            scores = [(each.log_likelihood(word), name) for name, each in eligible.items()]
+            if scores and max(scores)[0] - _ordinary_log_likelihood(word) >= 10:
+                yield max(scores)[1], word
+
+    expected = bag(span for text in texts for span in plain_spans(text))
+    assert len(expected) > 50 and added_spans(spark, texts, formats) == expected
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     leaky = f"\U0001f4d8 token={drawn('0123456789abcdef', 40, 0)} or AKIA{'X2' * 8}, done"
     docs = documents(spark, odd_rows([leaky]), "secrets")
