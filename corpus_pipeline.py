@@ -35,9 +35,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials and bring ``n_chars`` up to date. Every row stays; null stays null."""
-    length = F.length("text").cast("long")
-    return redact_secrets(docs, corpus_formats(docs)).withColumn("n_chars", length)
+    """Redact credentials and bring any ``n_chars`` up to date. Every row stays; null stays null."""
+    redacted = redact_secrets(docs, corpus_formats(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
