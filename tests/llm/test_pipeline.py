@@ -70,6 +70,18 @@ def test_the_mix_repeats_rows_at_most_twice_and_all_are_encoded(outputs):
     )
 
 
+def test_a_very_long_text_tied_rows_and_no_n_chars_pass_through_every_stage(spark, tmp_path):
+    long, tied = prose(200_000, "long"), [(2, CLEAN[0], lang) for lang in ("fr", "de")]
+    docs = documents(spark, [(0, f"{long} token=hunter2hunter2"), (1, f"{long} and more"), *tied])
+    write_inputs(spark, tmp_path, [], [(2, 0)])
+    *cleaning, (_, encode) = corpus_pipeline.STAGES
+    for _, stage in cleaning:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+
+    assert set(bag(docs)) == {(0, f"{long} [REDACTED]", None, None), (*tied[1], None)}
+    assert encode(spark, docs, str(tmp_path)).agg(F.max("n_tokens")).first()[0] > 200_000
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
