@@ -14,6 +14,7 @@ FIXED_ROWS = {
     "column_profile": 35,
     "dump_and_restore": 35,
     "nightly_update": 7,
+    "bucket_records": 7,
 }
 
 
