@@ -3,13 +3,14 @@
 The corpus is cut into shards, which are scanned in a cycle, one per *stop*. Words are counted from
 the first stop. A longer phrase is counted from the stop after both its subphrases, itself less the
 first or the last word, have reached the threshold, and until it has seen every shard once. So one
-scan counts phrases of several lengths, and every finished count is exact.
+scan counts phrases of several lengths, and every finished count is complete.
 
 Candidates are never listed: that follows for each occurrence from when its subphrases reached the
-threshold. Scans look this up in a broadcast while it is small, and otherwise by joins.
+threshold. Scans look this up in a broadcast while it is small, and otherwise by joins. Counters lie
+in arrays, by ranges of a 64-bit key, and get their spelling when they reach the threshold.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count
 
@@ -18,25 +19,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendframe.llm.arrays import GOLDEN, Distinct, hash_strings, places_in, scramble, utf8_bytes
-from lendframe.llm.tasks import slices, text_of
+from lendframe.llm.arrays import Distinct, places_in
+from lendframe.llm.parcels import parcels, shards_of, unpacked
+from lendframe.llm.phrase_blocks import NEVER, PHRASE_COUNTS, count_phrases, in_blocks
 from lendframe.operators.joins import lookup, summarize, union_all
 from lendframe.session import releasing_shuffles
-from lendframe.sources.scratch import Relay, materialize_by, scratch_scope
+from lendframe.sources.scratch import Relay, materialize, materialize_by, scratch_scope
 
-UNKNOWN_LANGUAGE = "und"
-
-_IN_WORD, _SPACE, _BREAK = range(3)
-_BYTE_KINDS = np.zeros(256, np.uint8)
-_BYTE_KINDS[list(b" \t")], _BYTE_KINDS[list(b".,;:!?\n\v\f\r")] = _SPACE, _BREAK
-# In a block's word ids, the mark between two pieces.
-_GAP = -1
-_NEVER = np.iinfo(np.int16).max
-_COUNTER = "lang string, phrase string, size int, since int, count long"
-
-# For the keys of phrases, the stops at which they reached the threshold.
-_Reached = Callable[[np.ndarray], np.ndarray]
+_WORDS_PER_RANGE = 2_000_000
+# Bytes that UTF-8 never has end the language and the phrase in a counter's name.
+_AFTER_LANGUAGE, _AFTER_PHRASE = b"\xfe", b"\xff"
+_ARRAYS = {"keys": np.uint64, "since": np.int16, "counts": np.int64}
+_COUNTERS = pa.schema({"shard": pa.int32(), **dict.fromkeys(_ARRAYS, pa.binary())})
+_NAMED = _COUNTERS.append(pa.field("names", pa.binary()))
+_PHRASE = pa.struct({"key": pa.int64(), "lang": pa.string(), "phrase": pa.string()})
+_ADVANCED = _COUNTERS.append(pa.field("newly_frequent", pa.list_(_PHRASE)))
 
 
 def frequent_phrases(
@@ -58,180 +57,110 @@ def frequent_phrases(
     """
     if min(min_count, max_words, shards) < 1:
         raise ValueError("min_count, max_words and shards must be at least 1")
-    spark = docs.sparkSession
-    with scratch_scope(spark) as keep, releasing_shuffles(spark):
-        blocks = materialize_by(_blocks(docs, shards), "shard")
-        counters, relay = spark.createDataFrame([], f"{_COUNTER}, reached int").limit(0), Relay()
-        keys, stops = np.empty(0, np.uint64), np.empty(0, np.int16)
-        n_reached, last_stop = 0, shards - 1
+    with scratch_scope(docs.sparkSession) as keep, releasing_shuffles(docs.sparkSession):
+        blocks = materialize_by(in_blocks(docs, shards), "shard")
+        ranges = (blocks.agg(F.sum("n_words")).first()[0] or 0) // _WORDS_PER_RANGE + 1
+        index = pa.table({"key": np.empty(0, np.int64), "reached": np.empty(0, np.int16)})
+        relay, counters, frequent, n_extensible, last_stop = Relay(), [], [], 0, shards - 1
         for stop in count():
             shard = blocks.where(f"shard = {stop % shards}")
-            if n_reached <= broadcast_phrases:
-                cycle = range(stop - shards + 1, stop + 1)
-                found = _scan_by_broadcast(shard, cycle, max_words, keys, stops)
+            cycle = range(stop - shards + 1, stop + 1)
+            if n_extensible <= broadcast_phrases:
+                found = _scan_by_broadcast(shard, cycle, max_words, ranges, index)
             else:
-                found = _scan_by_joins(shard, max_words, counters).where(f"since > {stop - shards}")
-            counters = relay.replace(_advanced(counters, found, stop, shards, min_count))
+                found = _scan_by_joins(shard, cycle, max_words, ranges, union_all(frequent))
+            advanced = relay.replace(_advanced(union_all([found, *counters]), cycle, min_count))
+            counters = [advanced.drop("newly_frequent")]
+            frequent.append(materialize(_newly_frequent(advanced, stop)))
 
-            extensible = counters.where(f"reached = {stop} AND size < {max_words}")
+            extensible = frequent[-1].where(f"size < {max_words}").select(*index.column_names)
             if n_new := extensible.count():
-                n_reached, last_stop = n_reached + n_new, stop + shards
-                if n_reached <= broadcast_phrases:
-                    keys = np.append(keys, _keys_of(extensible))
-                    stops = np.append(stops, np.full(n_new, stop, np.int16))
+                n_extensible, last_stop = n_extensible + n_new, stop + shards
+                if n_extensible <= broadcast_phrases:
+                    index = pa.concat_tables([index, extensible.toArrow()])
             if stop == last_stop:
                 break
-        totals = summarize(blocks, ["lang"], n_words="sum(n_words)")
-        return keep(lookup(counters.drop("since", "reached"), totals, ["lang"]))
-
-
-def _advanced(
-    counters: DataFrame, found: DataFrame, stop: int, shards: int, min_count: int
-) -> DataFrame:
-    """Add a scan to the counters, and drop those that end their cycle below the threshold."""
-    totals = summarize(
-        union_all([counters, found]),
-        ["lang", "phrase"],
-        size="min(size)",
-        since="min(since)",
-        count="sum(count)",
-        reached=f"coalesce(min(reached), IF(sum(count) >= {min_count}, {stop}, NULL))",
-    )
-    return totals.where(f"reached IS NOT NULL OR since > {stop - shards + 1}")
+        phrases = union_all(frequent).join(_final_counts(*counters), "key")
+        phrases = lookup(phrases, summarize(blocks, ["lang"], n_words="sum(n_words)"), ["lang"])
+        return keep(phrases.select("lang", "phrase", "size", "count", "n_words"))
 
 
 def _scan_by_broadcast(
-    shard: DataFrame, cycle: range, max_words: int, keys: np.ndarray, stops: np.ndarray
+    shard: DataFrame, cycle: range, max_words: int, ranges: int, index: pa.Table
 ) -> DataFrame:
+    keys, stops = index["key"].to_numpy().view(np.uint64), index["reached"].to_numpy()
     order, context = np.argsort(keys), shard.sparkSession.sparkContext
-    index = context.broadcast((keys[order], np.append(stops[order], _NEVER)))
-    return _scan(shard, cycle, max_words, lambda of: index.value[1][places_in(index.value[0], of)])
+    known = context.broadcast((keys[order], np.append(stops[order], np.int16(NEVER))))
+
+    def scan(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, stops = known.value
+        found = count_phrases(blocks, cycle, max_words, lambda of: stops[places_in(keys, of)])
+        return _packed(found, ranges)
 
+    return shard.mapInArrow(scan, from_arrow_schema(_NAMED))
 
-def _scan_by_joins(shard: DataFrame, max_words: int, counters: DataFrame) -> DataFrame:
+
+def _scan_by_joins(
+    shard: DataFrame, cycle: range, max_words: int, ranges: int, frequent: DataFrame
+) -> DataFrame:
     """Count every phrase of the shard, and then find out ``since`` when each is a candidate."""
-    found = _scan(shard, range(1), max_words, lambda of: np.full(len(of), -1))
-    phrases = summarize(found.where("size > 1"), ["lang", "phrase", "size"], count="sum(count)")
+
+    def scan(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_phrases(blocks, range(1), max_words, lambda of: np.full(len(of), -1))
+
+    found = shard.mapInArrow(scan, PHRASE_COUNTS)
+    phrases = summarize(found, ["lang", "phrase", "size", "key"], count="sum(count)")
     for name, words in (("head", "size - 1"), ("tail", "1 - size")):
-        reached = counters.selectExpr("lang", "phrase AS part", f"reached AS {name}").dropna()
+        reached = frequent.selectExpr("lang", "phrase AS part", f"reached AS {name}")
         parts = phrases.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
-        phrases = lookup(parts, reached, ["lang", "part"], "inner")
-    timed = phrases.withColumn("since", F.expr("greatest(head, tail) + 1"))
-    return found.where("size = 1").union(timed.select(*found.columns))
-
-
-def _scan(shard: DataFrame, cycle: range, max_words: int, reached: _Reached) -> DataFrame:
-    """Per block, the counts of the phrases whose first stop lies in ``cycle``."""
-
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, vocabulary, words in zip(*batch.columns):
-                spellings = pc.split_pattern(pa.repeat(vocabulary, 1), " ").flatten()
-                ids = np.frombuffer(words.as_buffer(), np.int32)
-                counted = _count_block(lang, spellings, ids, cycle, max_words, reached)
-                yield from (counters for counters in counted if len(counters))
-
-    return shard.select("lang", "vocabulary", "words").mapInArrow(scan, _COUNTER)
-
-
-def _count_block(
-    lang: pa.Scalar,
-    spellings: pa.Array,
-    ids: np.ndarray,
-    cycle: range,
-    max_words: int,
-    reached: _Reached,
-) -> Iterator[pa.RecordBatch]:
-    """Grow the phrases a word at a time, only at the ``starts`` where both subphrases qualify."""
-    counters = partial(_counters, lang)
-    starts = np.flatnonzero(ids != _GAP)
-    which, hashes = ids[starts], hash_strings(spellings)
-    if 0 in cycle:
-        yield counters(spellings, 1, np.zeros(len(spellings)), np.bincount(which))
-    keys = _extended(hash_strings(pa.repeat(lang, 1)), hashes)
-    for size in range(2, max_words + 1):
-        stops = reached(keys).astype(np.int16)[which]
-        both = np.maximum(stops[:-1], stops[1:])
-        growing = np.flatnonzero((both != _NEVER) & (np.diff(starts) == 1))
-        starts, heads = starts[growing], which[growing]
-        last_words = ids[starts + size - 1]
-        phrases = Distinct.of((heads.astype(np.uint64) << 32 | last_words.view(np.uint32)) * GOLDEN)
-        which, first = phrases.ranks, phrases.first
-        keys = _extended(keys[heads[first]], hashes[last_words[first]])
-
-        since = both[growing[first]] + 1
-        active = np.flatnonzero(since >= cycle.start)
-        words = (spellings.take(ids[starts[first[active]] + shift]) for shift in range(size))
-        spelled = pc.binary_join_element_wise(*words, " ")
-        yield counters(spelled, size, since[active], phrases.counts[active])
-
-
-def _counters(
-    lang: pa.Scalar, phrases: pa.Array, size: int, since: np.ndarray, counts: np.ndarray
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "lang": pa.repeat(lang, len(phrases)),
-            "phrase": phrases,
-            "size": np.full(len(phrases), size, np.int32),
-            "since": since.astype(np.int32),
-            "count": counts,
-        }
-    )
-
-
-def _extended(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    return scramble(keys * GOLDEN + word_hashes)
-
-
-def _keys_of(counters: DataFrame) -> np.ndarray:
-    """The keys by which a scan knows these phrases, of which the caller has checked the number."""
-
-    def key(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-        words = pc.split_pattern(phrases, " ")
-        keys, hashes = hash_strings(langs), hash_strings(words.flatten())
-        starts, sizes = words.offsets.to_numpy()[:-1], words.value_lengths().to_numpy()
-        for shift in range(sizes.max(initial=0)):
-            longer = sizes > shift
-            keys[longer] = _extended(keys[longer], hashes[starts[longer] + shift])
-        return pa.array(keys.view(np.int64))
-
-    keyed = counters.select(F.arrow_udf(key, "long")("lang", "phrase"))
-    return keyed.toArrow().column(0).to_numpy().view(np.uint64)
-
-
-def _blocks(docs: DataFrame, shards: int) -> DataFrame:
-    """Texts of one shard and language, split once for all scans: a vocabulary, and ids into it."""
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(["shard", "lang"], use_threads=False)
-            for shard, lang, texts in zip(*grouped.aggregate([("text", "list")]).columns):
-                for rows in slices(texts.values):
-                    block = _block(texts.values[rows].cast(pa.string()))
-                    yield pa.record_batch({"lang": [lang], **block, "shard": [shard]})
-
-    texts = docs.select(
-        F.pmod(F.hash(text_of("text")), F.lit(shards)).alias("shard"),
-        F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-        text_of("text").alias("text"),
-    )
-    schema = "lang string, n_words long, vocabulary string, words binary, shard int"
-    return texts.mapInArrow(split, schema).where("n_words > 0")
-
-
-def _block(texts: pa.Array) -> dict[str, pa.Array]:
-    data, _ = utf8_bytes(pc.binary_join_element_wise("\n", pc.ascii_lower(texts), "\n", ""))
-    kinds = _BYTE_KINDS[data]
-    edges = np.flatnonzero(np.diff(kinds == _IN_WORD)).astype(np.int32) + 1
-    # Words and what follows each of them alternate in this array.
-    bounds = pa.py_buffer(np.append(edges, np.int32(len(data))))
-    runs = pa.StringArray.from_buffers(len(edges), bounds, pa.py_buffer(data))
-    words = runs.take(np.arange(0, len(edges), 2)).dictionary_encode()
-    piece_starts = np.unique(np.searchsorted(edges[::2], np.flatnonzero(kinds == _BREAK)))
-    vocabulary = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
-    return {
-        "n_words": pa.array([len(words)]),
-        "vocabulary": pc.binary_join(vocabulary, " "),
-        "words": pa.array([np.insert(words.indices.to_numpy(), piece_starts, _GAP).tobytes()]),
-    }
+        phrases = lookup(parts, reached, ["lang", "part"]).where(f"size = 1 OR {name} IS NOT NULL")
+    timed = phrases.selectExpr("*", "smallint(coalesce(greatest(head, tail) + 1, 0)) AS since")
+    active = timed.where(f"since >= {cycle.start}").select(*found.columns)
+    return active.mapInArrow(partial(_packed, ranges=ranges), from_arrow_schema(_NAMED))
+
+
+def _packed(found: Iterable[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    for batch in found:
+        keys, since, counts = (batch[name].to_numpy() for name in ("key", "since", "count"))
+        lang, phrase = (batch[name].cast(pa.binary()) for name in ("lang", "phrase"))
+        names = pc.binary_join_element_wise(lang, _AFTER_LANGUAGE, phrase, _AFTER_PHRASE, b"")
+        addresses = shards_of(keys.view(np.uint64), ranges)
+        yield parcels(addresses, keys=keys, since=since, counts=counts, names=names)
+
+
+def _advanced(counters: DataFrame, cycle: range, min_count: int) -> DataFrame:
+    """Add a scan's counts to the earlier ones, and drop those that end their cycle too low."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        # With the scan's rows first, the first entry of each key is one that has a name.
+        rows = rows.take(pc.sort_indices(rows["names"].is_null()))
+        keys, since, counts = (unpacked(rows[name], kind) for name, kind in _ARRAYS.items())
+        names = pc.list_flatten(pc.split_pattern(rows["names"], _AFTER_PHRASE))
+        names = names.filter(pc.not_equal(names, b""))
+        phrases = Distinct(keys)
+        totals = np.bincount(phrases.ranks, counts).astype(np.int64)
+        earlier = np.bincount(phrases.ranks[len(names) :], counts[len(names) :], len(totals))
+
+        new = np.flatnonzero((earlier < min_count) & (totals >= min_count))
+        named = zip(phrases.keys[new].view(np.int64), names.take(phrases.first[new]).to_pylist())
+        spelled = [(key, *name.split(_AFTER_LANGUAGE)) for key, name in named]
+        since = since.take(phrases.first)
+        staying = (totals >= min_count) | (since > cycle.start)
+        arrays = [values[staying].tobytes() for values in (phrases.keys, since, totals)]
+        return pa.table([[each] for each in (rows["shard"][0], *arrays, spelled)], _ADVANCED)
+
+    return counters.groupBy("shard").applyInArrow(add_up, from_arrow_schema(_ADVANCED))
+
+
+def _newly_frequent(advanced: DataFrame, stop: int) -> DataFrame:
+    phrases = advanced.selectExpr("inline(newly_frequent)")
+    return phrases.selectExpr("*", "size(split(phrase, ' ')) AS size", f"{stop}S AS reached")
+
+
+def _final_counts(counters: DataFrame) -> DataFrame:
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            columns = [unpacked(rows[name], np.int64) for name in ("keys", "counts")]
+            yield pa.record_batch(columns, ["key", "count"])
+
+    return counters.mapInArrow(unpack, "key long, count long")

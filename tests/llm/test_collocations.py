@@ -83,9 +83,10 @@ def test_the_ranking_equals_the_plain_one(spark, covered_percent):
 def test_lengths_are_interleaved_and_each_is_counted_for_one_cycle(spark, monkeypatch):
     advanced, sizes_by_stop = phrase_counts._advanced, []
 
-    def watched(counters, found, *rest):
-        sizes_by_stop.append({row.size for row in found.collect()})
-        return advanced(counters, found, *rest)
+    def watched(counters, *rest):
+        names = b"".join(row.names or b"" for row in counters.collect()).split(b"\xff")[:-1]
+        sizes_by_stop.append({len(name.split()) for name in names})
+        return advanced(counters, *rest)
 
     monkeypatch.setattr(phrase_counts, "_advanced", watched)
     docs = documents(spark, [(n, f"to be fair. w{n}") for n in range(60)])
