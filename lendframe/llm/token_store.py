@@ -5,6 +5,7 @@ A store is a folder with files of directly addressable codes in ``codes/`` and a
 and Spark commits the manifest, so what a lost executor left behind is never read.
 """
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from uuid import uuid4

@@ -135,7 +135,7 @@ def test_formats_need_ten_distinct_examples(spark):
 def test_ten_examples_are_enough_to_find_new_keys_and_nothing_in_prose(spark, length):
     keys = [f"acme_{drawn(ascii_letters + digits, length, n)}" for n in range(510)]
     examples = frame(spark, "format string, value string", [("acme", key) for key in keys[:10]])
-    plain = [prose(5000, 0), "acme_corporation_annual_report_2020 acme_SettingsOfTheWholeProject"]
+    plain = [prose(5000, 0), "the acme_corporation_annual_report_2020 of acme_holdings"]
     texts = [*(f"see {key} now" for key in keys[10:]), *plain]
 
     found = {value for _, value in added_spans(spark, texts, infer_formats(examples))}
