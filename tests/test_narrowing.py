@@ -15,7 +15,7 @@ from lendframe.schema import COPY, LOANS
 from lendframe.sources import scratch
 from lendframe.sources.scratch import materialize
 from tests.support.plans import shuffled_rows
-from tests.support.tables import bag, by_key, copy, frame, hold, loan, member, request, write_tables
+from tests.support.tables import by_key, copy, frame, hold, loan, member, request, write_tables
 
 STORED = 30_000
 REQUESTS = [
