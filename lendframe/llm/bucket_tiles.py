@@ -41,7 +41,8 @@ def likeliest_links(members: DataFrame, threshold: float, per_component: int) ->
     """Per tile and ``component``: its closest ``partner``s, each by its node ``a`` and their ``b``.
 
     ``members`` are :func:`contested_buckets` with each node's ``size``, its ``reach`` (the size of
-    the largest set that it could be like), its ``parity`` and ``hashes``, and its ``earlier`` buckets.
+    the largest set that it could be like), its ``parity`` and ``hashes``, and its ``earlier``
+    buckets.
     """
     tiled = members.selectExpr(
         "*",

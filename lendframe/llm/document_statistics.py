@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lendframe.llm.arrays import Words, offsets_of, owners, run_starts, scramble, window_hashes
+from lendframe.llm.arrays import Words, owners, run_starts, scramble, window_hashes
 from lendframe.llm.tasks import map_texts
 
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)]?\s*$"""
