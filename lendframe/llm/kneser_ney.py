@@ -24,7 +24,8 @@ from lendframe.llm.arrays import Distinct, run_starts
 from lendframe.llm.ngram_tables import CONTEXT, COUNT_TYPE, Entries, GramTable, ModelShard
 from lendframe.llm.parcels import parcels, shards_of, unpacked
 from lendframe.llm.tasks import slices, text_of
-from lendframe.llm.trigrams import Dealer, Trigrams, WordCodes, keys_of
+from lendframe.llm.trigrams import SPLIT_BYTES, Dealer, Trigrams, WordCodes, keys_of
+from lendframe.operators.bloom import certainly_unmatched, possibly_matching
 from lendframe.operators.joins import summarize, union_all
 from lendframe.session import releasing_shuffles
 from lendframe.sources.scratch import materialize, scratch_scope
@@ -37,8 +38,6 @@ _UNITS_PER_NAT = 1 << 16
 _SAMPLES_PER_SHARD = 200
 # The survey reads a text of this many bytes for certain, and shorter ones in proportion.
 _SURVEYED_BYTES = 100_000
-# Arrays over this much text stay in the processor's cache.
-_SPLIT_BYTES = 1 << 20
 _MOST_HOT_KEYS = 1 << 20
 _LEAST_SHARDS_PER_PASS = 8
 
@@ -62,12 +61,13 @@ def mean_surprise(
     """Per ``text_key``: its ``fold``, and its ``surprise`` and ``word_surprise`` in nats per word.
 
     The first is under the whole model, and the second under its lowest order, which knows no
-    context. Copies share a fold, so they never vouch for each other. Given the texts
+    context. Near copies mostly share a fold, and so cannot vouch for each other. Given the texts
     ``known_good``, those alone make the model. A task holds about ``shard_words`` trigrams, and
-    more ``passes`` take less disk at a time; neither changes a result beyond its sixth digit.
+    more ``passes`` take less disk at a time; neither changes a result beyond its sixth digit. Every
+    pass reads the texts again, so they should come from a stored table.
 
-    Every word of every text counts, and repeated rows count each time. A text that is null or has
-    no words gives no row, and a model of no words finds all texts equally surprising.
+    Every word of every different text counts, once. A text that is null or has no words gives no
+    row, and a model of no words finds all texts equally surprising.
     """
     spark = docs.sparkSession
     sides = [(docs, -1)] if known_good is None else [(docs, 0), (known_good, 1)]
@@ -75,11 +75,11 @@ def mean_surprise(
         side.select(text_key(), F.lit(fold), text_of("text")).toDF("key", "fold", "text")
         for side, fold in sides
     )
-    plan = spark.sparkContext.broadcast(_survey(texts, shard_words))
-    passes = min(passes, -(-plan.value.dealer.shards // _LEAST_SHARDS_PER_PASS))
-    dealt = partial(_dealt, texts, plan, passes)
-
     with scratch_scope(spark) as keep, releasing_shuffles(spark):
+        texts = _each_once(texts)
+        plan = spark.sparkContext.broadcast(_survey(texts, shard_words))
+        passes = min(passes, -(-plan.value.dealer.shards // _LEAST_SHARDS_PER_PASS))
+        dealt = partial(_dealt, texts, plan, passes)
         totals = _shared_totals(dealt, plan, passes)
         sums = [
             materialize(_scored(dealt(n, np.uint64), totals.where(f"shard % {passes} = {n}"), plan))
@@ -96,6 +96,14 @@ def mean_surprise(
         return keep(means if known_good is None else means.where("fold = 0"))
 
 
+def _each_once(texts: DataFrame) -> DataFrame:
+    """Only the texts that may have a copy are shuffled and stored; the rest stay where they are."""
+    key = ["key", "fold"]
+    copied = materialize(summarize(texts, key, n="count(*)").where("n > 1"))
+    originals = materialize(possibly_matching(texts, copied, key).distinct())
+    return certainly_unmatched(texts, copied, key).union(originals)
+
+
 def _survey(texts: DataFrame, shard_words: int) -> _Plan:
     """Size the shards, and find hot keys and common words, by a sample that sways no result."""
     stride = max(1, shard_words // _SAMPLES_PER_SHARD)
@@ -155,7 +163,7 @@ def _dealt(
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            parts = (due_in(some[rows]) for rows in slices(some["text"], _SPLIT_BYTES))
+            parts = (due_in(some[rows]) for rows in slices(some["text"], SPLIT_BYTES))
             shards, readers, *grams = map(np.concatenate, zip(*parts))
             words = plan.value.codes.encode(grams)
             yield parcels(shards, **words, readers=readers.astype(reader_type))

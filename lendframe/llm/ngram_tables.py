@@ -99,25 +99,23 @@ class ModelShard:
 
         ``totals`` has, per kind, the sums over all shards for :meth:`shared_entries`.
         """
-        fold, places, at = 1 - self._folds.astype(np.int32), {}, slice(None)
+        for size, table in self._tables.items():
+            table.counts[self._shared[size]] = totals[size].reshape(-1, 2)
+        fold, places, at = 1 - self._folds, {}, slice(None)
         for size, table in self._tables.items():
             places[size] = at = table.places[at]
         censuses, contexts = self._contexts(totals[CONTEXT].reshape(-1, 2, 4))
-        found = [(1 / (censuses[0, 0, :, 1:].sum(axis=1) + 1)).take(fold)]
-        for size, census, (context_of, tallies) in zip((1, 2, 3), censuses, contexts):
-            counts = self._tables[size].counts
-            counts[self._shared[size]] = totals[size].reshape(-1, 2)
-            discounts = COUNT_TYPE([(0, *_discounts(*census[:, side])) for side in (0, 1)])
-            reserved = sum(tallies[..., n] * discounts[:, n] for n in (1, 2, 3))
-
-            count = counts.take(2 * places[size] + fold)
-            if size == 1:
-                found[0][count == 0] /= UNKNOWN_SPELLINGS
-            context = 2 * context_of.take(places[size]) + fold
-            own = count - discounts.take(4 * fold + np.minimum(count, 3).astype(np.int32))
-            mass, total = own + reserved.take(context) * found[-1], tallies.take(4 * context)
-            found.append(np.where(total > 0, mass / np.maximum(total, 1), found[-1]))
-        return found[1:]
+
+        counts, everything = self._tables[1].counts, censuses[0, :1]
+        spellings = np.where(counts > 0, 1, UNKNOWN_SPELLINGS).astype(COUNT_TYPE)
+        uniform = 1 / (everything[..., 1:].sum(axis=2) + 1) / spellings
+        of_words = _interpolated(censuses[0], np.arange(2), counts, everything, uniform)
+        found = [of_words.take(2 * places[1] + fold)]
+        for size, census, (context_of, tallies) in zip((2, 3), censuses[1:], contexts):
+            count = self._tables[size].counts.take(2 * places[size] + fold)
+            context = tallies.reshape(-1, 4).take(2 * context_of.take(places[size]) + fold, axis=0)
+            found.append(_interpolated(census, fold, count, context, found[-1]))
+        return found
 
     def _complete(self, size: int) -> np.ndarray:
         """The counts, with zeros for the shared grams, whose consequences follow from their sum."""
@@ -126,9 +124,9 @@ class ModelShard:
         return counts
 
     def _contexts(self, totals: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """Per order from 1: its census, each gram's context, and the tallies of all contexts."""
+        """Each order's census, and from order 2 each gram's context and all contexts' tallies."""
         censuses = totals[: 3 * _CENSUS_ROWS].reshape(3, _CENSUS_ROWS, 2, 4)
-        contexts, shared = [(np.zeros(len(self._tables[1].keys), np.int32), censuses[0, :1])], []
+        contexts, shared = [], []
         for size in (2, 3):
             grams = self._tables[size].grams
             distinct = Distinct(keys_of(grams[:-1]))
@@ -142,14 +140,24 @@ class ModelShard:
         return censuses, contexts
 
 
+def _interpolated(
+    census: np.ndarray, fold: np.ndarray, count: np.ndarray, context: np.ndarray, lower: np.ndarray
+) -> np.ndarray:
+    """A gram's discounted share of its context, plus its ``lower`` share of the discounts."""
+    discounts = COUNT_TYPE([(0, *_discounts(*census[:, side])) for side in (0, 1)])
+    own = count - discounts.take(4 * fold + np.minimum(count, 3).astype(np.uint8))
+    reserved = np.where(fold, context @ discounts[1], context @ discounts[0])
+    total = context[..., 0]
+    return (own + (reserved + (total == 0)) * lower) / np.maximum(total, 1)
+
+
 def _tallies(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Per context and fold: the sum of its grams' counts, and how many are 1, 2, and 3 or more."""
-    size = int(contexts.max(initial=-1)) + 1
-    tallies, first_cell = np.empty((size, 2, 4), COUNT_TYPE), 4 * contexts.astype(np.int64)
-    for fold, own in enumerate(counts.T):
-        cells = first_cell + np.minimum(own, 3).astype(np.uint8)
-        tallies[:, fold] = np.bincount(cells, minlength=4 * size).reshape(-1, 4)
-        tallies[:, fold, 0] = np.bincount(contexts, own, size)
+    tallies = np.zeros(8 * (int(contexts.max(initial=-1)) + 1), COUNT_TYPE)
+    seen = np.flatnonzero(counts > 0)
+    cells, counts = 8 * contexts.take(seen >> 1) + 4 * (seen & 1), counts.take(seen)
+    np.add.at(tallies, cells, counts)
+    np.add.at(tallies, cells + np.minimum(counts, 3).astype(np.uint8), COUNT_TYPE(1))
     return tallies.reshape(-1, 8)
 
 

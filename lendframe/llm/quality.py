@@ -10,18 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.llm.arrays import (
-    Words,
-    offsets_of,
-    owners,
-    ranges,
-    scramble,
-    to_records,
-    utf8_bytes,
-    window_hashes,
-)
+from lendframe.llm.arrays import owners, scramble, to_records, utf8_bytes, window_hashes
 from lendframe.llm.kneser_ney import mean_surprise, text_key
 from lendframe.llm.tasks import map_texts
+from lendframe.llm.trigrams import SPLIT_BYTES, Trigrams
 from lendframe.operators.joins import lookup, summarize
 from lendframe.sources.scratch import materialize
 
@@ -29,6 +21,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 _MEASURES = pa.struct(dict.fromkeys([*STATISTICS, "n_spoken"], pa.int64()))
 _SYMBOLS = b"#*$%&|<>"
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _REPEAT_WINDOW = 8
 # Medians are taken over thousandths of a nat up to this many, which bounds their histograms.
 _MOST_NATS = 100
@@ -59,7 +52,7 @@ def judge_quality(
     repeated rows are judged alike, other columns are ignored, and no rows give no rows.
     """
     surprises = mean_surprise(docs, known_good)
-    measures = map_texts("text", _MEASURES, lambda texts: to_records(**_statistics(texts)))
+    measures = map_texts("text", _MEASURES, _statistics, SPLIT_BYTES)
     measured = docs.select("doc_id", "lang", text_key().alias("text_key"), measures.alias("of"))
     scored = lookup(measured.select("*", "of.*").drop("of"), surprises, ["text_key"]).selectExpr(
         "*",
@@ -87,20 +80,20 @@ def judge_quality(
     )
 
 
-def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
-    words = Words.of(texts)
-    is_spoken = pc.match_substring_regex(words.spellings, r"[\pL\pN]").cast(pa.int8()).to_numpy()
-    data, text_starts = utf8_bytes(texts)
+def _statistics(texts: pa.Array) -> pa.Array:
+    words, (data, text_starts) = Trigrams.of(texts), utf8_bytes(texts)
+    n_words = np.diff(words.offsets) - 2
+    word_bytes = pc.binary_length(words.runs).to_numpy()[::2] * words.real
+    continuation_bytes = np.diff(text_starts) - pc.utf8_length(texts).to_numpy()
     symbols = np.flatnonzero(reduce(or_, (data == symbol for symbol in _SYMBOLS)))
-    offsets = offsets_of(words.counts)
-    return {
-        "n_words": words.counts,
-        "word_chars": _totals(pc.utf8_length(words.spellings).to_numpy()[words.ids], offsets),
-        "n_symbols": np.diff(np.searchsorted(symbols, text_starts)),
-        "n_dup_lines": np.array(list(map(_repeated_lines, texts.cast(pa.binary()).to_pylist()))),
-        "n_repeat_words": _totals(_in_repeated_window(words), offsets),
-        "n_spoken": _totals(is_spoken[words.ids], offsets),
-    }
+    return to_records(
+        n_words=n_words,
+        word_chars=np.add.reduceat(word_bytes, words.offsets[:-1]) - continuation_bytes,
+        n_symbols=_count_between(symbols, text_starts),
+        n_dup_lines=np.array(list(map(_repeated_lines, texts.cast(pa.binary()).to_pylist()))),
+        n_repeat_words=_count_between(_in_repeated_windows(words), words.offsets),
+        n_spoken=n_words - _count_between(_bare_separators(words), words.offsets),
+    )
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -108,20 +101,28 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _in_repeated_window(words: Words) -> np.ndarray:
-    counts = np.maximum(words.counts - _REPEAT_WINDOW + 1, 0)
-    starts = ranges(offsets_of(words.counts)[:-1], counts)
-    stand_ins = scramble(np.arange(1, len(words.spellings) + 1, dtype=np.uint64))
-    windows = window_hashes(stand_ins[words.ids], _REPEAT_WINDOW)[starts]
-    windows += owners(counts).view(np.uint64)
+def _in_repeated_windows(words: Trigrams) -> np.ndarray:
+    # Different marks between all texts keep a window that crosses them from equalling any other.
+    hashes, marks = words.grams[-1].copy(), np.flatnonzero(~words.real)
+    hashes[marks] = scramble(marks.view(np.uint64) + 1)
+    windows = window_hashes(hashes, _REPEAT_WINDOW)
+    windows += owners(np.diff(words.offsets)).view(np.uint64)[: len(windows)]
     ordered = np.sort(windows)
     repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
-    starts = starts[pc.is_in(pa.array(windows), repeated).to_numpy(zero_copy_only=False)]
-    covered = np.zeros(len(words.ids), bool)
+    starts = pc.indices_nonzero(pc.is_in(pa.array(windows), repeated)).to_numpy()
+    covered = np.zeros(len(hashes), bool)
     for shift in range(_REPEAT_WINDOW):
         covered[starts + shift] = True
-    return covered
+    return np.flatnonzero(covered)
+
+
+def _bare_separators(words: Trigrams) -> np.ndarray:
+    """The words with no letter or digit."""
+    data, starts = utf8_bytes(words.runs)
+    doubtful = np.flatnonzero(~_IS_ALPHANUMERIC.take(data.take(starts[::2])) & words.real)
+    spoken = pc.match_substring_regex(words.runs.take(2 * doubtful).cast(pa.string()), r"[\pL\pN]")
+    return doubtful[~spoken.to_numpy(zero_copy_only=False)]
 
 
-def _totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(offsets_of(values)[offsets])
+def _count_between(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(places, offsets))

@@ -20,6 +20,8 @@ from lendframe.llm.parcels import shards_of
 
 # Two start tokens go before each text. No word can equal them, as they are not UTF-8.
 _OPENING = b" \xff \xff"
+# Arrays over this much text stay in the processor's cache.
+SPLIT_BYTES = 1 << 20
 
 # Some n-grams, as one array of word hashes for each of their n places.
 Grams = Sequence[np.ndarray]
@@ -37,12 +39,14 @@ def keys_of(grams: Grams) -> np.ndarray:
 class Trigrams:
     """Every three consecutive tokens of some texts, and the ``offsets`` at which the texts start.
 
-    The last two of each text's range run into the next text, and are not ``real``.
+    The last two of each text's range run into the next text, and are not ``real``. ``runs`` has
+    each trigram's last word, and after each the white space that follows it.
     """
 
     grams: Grams
     offsets: np.ndarray
     real: np.ndarray
+    runs: pa.BinaryArray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Trigrams":
@@ -54,7 +58,9 @@ class Trigrams:
         offsets = np.searchsorted(edges, text_starts[:-1]) // 2
         real = np.ones(offsets[-1], bool)
         real[offsets[1:] - 1] = real[offsets[1:] - 2] = False
-        return cls([tokens[:-2], tokens[1:-1], tokens[2:]], offsets, real)
+        buffers = [None, pa.py_buffer(edges[4:].astype(np.int32)), pa.py_buffer(data[1:])]
+        runs = pa.Array.from_buffers(pa.binary(), len(edges) - 5, buffers)
+        return cls([tokens[:-2], tokens[1:-1], tokens[2:]], offsets, real, runs)
 
     def folds(self) -> np.ndarray:
         """0 or 1 for each text, by its least trigram, so that near copies mostly agree too."""
