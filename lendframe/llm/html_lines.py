@@ -31,6 +31,8 @@ _FURNITURE = set(
     """alert alertdialog aside button complementary contentinfo dialog footer label menu nav
     navigation search select svg template""".split()
 )
+# The class and id of these are not read: a heading's id is often just its text.
+_NEVER_FURNITURE = set("main h1 h2 h3 h4 h5 h6".split())
 # A class or id names furniture if it has one of these words, and besides only layout words.
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie
@@ -162,7 +164,7 @@ def _kind(name: str, attributes: str) -> str | None:
     is_invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if is_invisible or not _FURNITURE.isdisjoint(names):
         return "hidden"
-    if values and name in _BLOCKS and name not in ("h1", "main"):
+    if values and name in _BLOCKS and name not in _NEVER_FURNITURE:
         for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
             words = {word.lower() for word in _NAME_PART.findall(label)} - _LAYOUT_WORDS
             if words and words <= _FURNITURE_WORDS | _HEADER_WORDS:
@@ -227,9 +229,9 @@ def _is_comment(region: _Region, article: _Region | None) -> bool:
 def _wraps_the_story(region: _Region, page: _Region) -> bool:
     """Some sites put a form, or an element named after their layout, around everything."""
     has_most_text = 2 * region.chars > page.chars
-    if region.kind == "form" and has_most_text and 2 * region.lines > page.lines:
-        return True
-    return region.declares_content or (has_most_text and region.headlines > 0)
+    enough_lines = page.lines // 2 + 1 if region.kind == "form" else max(page.lines, 2)
+    has_the_story = region.headlines > 0 or region.lines >= enough_lines
+    return region.declares_content or (has_most_text and has_the_story)
 
 
 def _story_articles(blocks: list[tuple[_Region | None, _Block]]) -> set[_Region | None]:

@@ -62,8 +62,10 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
         ("<div class='page has-sidebar'><div class=post-header>T</div><p>x", ["T", "x"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<nav>Only a menu</nav><script>never closed", []),
+        ("<div class=sidebar-left><h2 id=cookies>Cookies</h2><p>x</div>", ["Cookies", "x"]),
+        ("<form><p>One<p>Two</form>Wait", ["One", "Two", "Wait"]),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_markup_is_read_into_lines(html, expected):
     assert [line.text for line in read_page(html).lines] == expected
