@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import any_of, first_reason
 from lendframe.operators.admission import admit_in_order, with_refusals
+from lendframe.operators.bloom import narrowed
 from lendframe.operators.changes import NONE_ISSUED, IssuedIds, assign_ids, last_id
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.joins import lookup, summarize, union_all, with_group_totals
@@ -47,7 +48,8 @@ def insert_loans_and_holds(
     loan_limits = (rules.loan_cap(policy), rules.REPEATED_LOAN, rules.COPY_OUT)
     loans = vet(LOANS, loans, rules.CHECKOUT_FAULTS, *loan_limits)
 
-    out = union_all([open_loans(tables), loans.where(f"{ACCEPTED} AND {IS_OPEN}")])
+    were_out = narrowed(open_loans(tables), holds, COPY)
+    out = union_all([were_out, loans.where(f"{ACCEPTED} AND {IS_OPEN}")])
     lent = summarize(out, COPY, was_out="bool_or(statement IS NULL)", lent_by="min(statement)")
     is_out = "(was_out OR lent_by < statement) IS TRUE AS copy_out"
     holds = lookup(holds, lent, COPY).selectExpr(*holds.columns, is_out)
