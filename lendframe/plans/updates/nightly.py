@@ -114,7 +114,9 @@ def revise_rows(night: Night) -> list[Outcome]:
 
     def named(rows: DataFrame) -> DataFrame:
         feeds = {"member_id": key_changes, "isbn": key_changes, "loan_id": edits}
-        return union_all(matching(rows, feeds[key], [key]) for key in feeds if key in rows.columns)
+        keys, entry = [key for key in feeds if key in rows.columns], ["key", "value"]
+        mentioned = union_all(feeds[key].unpivot([], [key], *entry) for key in keys)
+        return matching(rows.unpivot(rows.drop(*keys).columns, keys, *entry), mentioned, entry)
 
     large = ["loans", "holds"]
     parts = concurrently(night.draft.spark, lambda name: night.draft.part(name, named), large)

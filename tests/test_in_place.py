@@ -103,6 +103,17 @@ def test_one_changed_loan_leaves_the_other_folders_and_the_split(spark, store, j
         assert set(bag(spark.read.parquet(folder).selectExpr(IS_OPEN))) == {("=true" in folder,)}
 
 
+def test_tables_too_large_to_broadcast_are_revised_alike(spark, store):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    store = open_store(session, store.root)
+    delete_member(store).publish(store, store.root)
+
+    after = open_store(spark, store.root)
+    assert bag(after["loans"]) == bag_of("loans", [*LOANS[:2], *LOANS[3:]])
+    assert len(set(store.folders("loans")) & set(after.folders("loans"))) == 3
+
+
 @pytest.mark.parametrize("job", [delete_member, rekey_book])
 def test_the_report_of_a_cascade_reads_no_record_table_again(store, job):
     assert not any(store.root in file for file in job(store).report.inputFiles())
