@@ -16,14 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendframe.llm.arrays import Distinct, run_starts
 from lendframe.llm.ngram_tables import CONTEXT, COUNT_TYPE, Entries, GramTable, ModelShard
 from lendframe.llm.parcels import parcels, shards_of, unpacked
-from lendframe.llm.tasks import slices, text_of
+from lendframe.llm.tasks import Shared, slices, text_of
 from lendframe.llm.trigrams import SPLIT_BYTES, Dealer, Trigrams, WordCodes, keys_of
 from lendframe.operators.bloom import certainly_unmatched, possibly_matching
 from lendframe.operators.joins import summarize, union_all
@@ -36,8 +35,8 @@ _NOBODY = -1
 # Surprise is summed in whole units, so that the order of summing cannot matter.
 _UNITS_PER_NAT = 1 << 16
 _SAMPLES_PER_SHARD = 200
-# The survey reads a text of this many bytes for certain, and shorter ones in proportion.
-_SURVEYED_BYTES = 100_000
+# The sample reads a text of this many bytes for certain, and shorter ones in proportion.
+_SAMPLED_BYTES = 100_000
 _MOST_HOT_KEYS = 1 << 20
 _LEAST_SHARDS_PER_PASS = 8
 
@@ -77,8 +76,9 @@ def mean_surprise(
     )
     with scratch_scope(spark) as keep, releasing_shuffles(spark):
         texts = _each_once(texts)
-        plan = spark.sparkContext.broadcast(_survey(texts, shard_words))
-        passes = min(passes, -(-plan.value.dealer.shards // _LEAST_SHARDS_PER_PASS))
+        planned = _plan_shards(texts, shard_words)
+        plan = Shared(spark, lambda: planned)
+        passes = min(passes, -(-planned.dealer.shards // _LEAST_SHARDS_PER_PASS))
         dealt = partial(_dealt, texts, plan, passes)
         totals = _shared_totals(dealt, plan, passes)
         sums = [
@@ -104,7 +104,7 @@ def _each_once(texts: DataFrame) -> DataFrame:
     return certainly_unmatched(texts, copied, key).union(originals)
 
 
-def _survey(texts: DataFrame, shard_words: int) -> _Plan:
+def _plan_shards(texts: DataFrame, shard_words: int) -> _Plan:
     """Size the shards, and find hot keys and common words, by a sample that sways no result."""
     stride = max(1, shard_words // _SAMPLES_PER_SHARD)
 
@@ -119,7 +119,7 @@ def _survey(texts: DataFrame, shard_words: int) -> _Plan:
             for size, grams in enumerate(([middle], [middle, last], [first, middle, last]), 1):
                 yield _key_counts(size, keys_of(grams))
 
-    chance = f"least(greatest(octet_length(text) / {_SURVEYED_BYTES}, 1 / {stride}), 1) AS chance"
+    chance = f"least(greatest(octet_length(text) / {_SAMPLED_BYTES}, 1 / {stride}), 1) AS chance"
     read = texts.selectExpr("text", chance).where("rand(0) < chance")
     sampled = read.mapInArrow(sample, "size long, key long, n long")
     counted = materialize(summarize(sampled, ["size", "key"], words=f"sum(n) * {stride}"))
@@ -151,7 +151,7 @@ def _read(texts: pa.RecordBatch) -> tuple[Trigrams, np.ndarray]:
 
 
 def _dealt(
-    texts: DataFrame, plan: Broadcast, passes: int, number: int, reader_type: type
+    texts: DataFrame, plan: Shared[_Plan], passes: int, number: int, reader_type: type
 ) -> GroupedData:
     """The trigrams of one pass by shard. Counting needs only the last byte of their readers."""
 
@@ -177,7 +177,9 @@ def _model_shard(occurrences: pa.Table, readers: np.ndarray, plan: _Plan) -> Mod
     return ModelShard(grams, readers.astype(np.uint8) & 1, plan.dealer)
 
 
-def _shared_totals(dealt: Callable[..., GroupedData], plan: Broadcast, passes: int) -> DataFrame:
+def _shared_totals(
+    dealt: Callable[..., GroupedData], plan: Shared[_Plan], passes: int
+) -> DataFrame:
     """Count all shards, and address to each the sums over all of them for the entries it shares."""
     shards, hot = plan.value.dealer.shards, plan.value.dealer.hot
 
@@ -227,7 +229,7 @@ def _marked(rows: pa.RecordBatch, kind: int, sender: int, is_total: bool = False
     return rows
 
 
-def _scored(dealt: GroupedData, totals: DataFrame, plan: Broadcast) -> DataFrame:
+def _scored(dealt: GroupedData, totals: DataFrame, plan: Shared[_Plan]) -> DataFrame:
     """Per ``reader``, its ``words`` in these shards and the sums of their surprises."""
 
     def score(occurrences: pa.Table, answers: pa.Table) -> pa.Table:
