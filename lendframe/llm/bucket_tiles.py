@@ -68,7 +68,8 @@ def likeliest_links(members: DataFrame, threshold: float, per_component: int) ->
             found = [link for tile in tiles for link in _links_in(tile, threshold, per_component)]
             yield pa.RecordBatch.from_struct_array(pa.array(found, _LINK))
 
-    in_tiles = rows.repartition(shuffle_partitions(members.sparkSession), "tile")
+    # Ranges give every task as many rows, where hashing would now and then pile up full tiles.
+    in_tiles = rows.repartitionByRange(shuffle_partitions(members.sparkSession), "tile")
     return in_tiles.sortWithinPartitions("tile").mapInArrow(propose, from_arrow_type(_LINK))
 
 
