@@ -19,6 +19,7 @@ from lendframe.operators.joins import lookup, summarize
 from lendframe.session import shuffle_partitions
 
 _STRIP_ROWS = 256
+_ROUNDING = 1e-6
 _WORDS_AT_ONCE = 1 << 17
 _LINK = pa.struct(dict.fromkeys(["bucket", "component", "partner", "a", "b"], pa.int64()))
 
@@ -41,8 +42,8 @@ def likeliest_links(members: DataFrame, threshold: float, per_component: int) ->
     """Per tile and ``component``: its closest ``partner``s, each by its node ``a`` and their ``b``.
 
     ``members`` are :func:`contested_buckets` with each node's ``size``, its ``reach`` (the size of
-    the largest set that it could be like), its ``parity`` and ``hashes``, and its ``earlier``
-    buckets.
+    the largest set that it could be like), its ``parity`` and ``hashes``, its ``earlier``
+    buckets, and the nodes that it has proved ``unlike`` although their hashes agree.
     """
     tiled = members.selectExpr(
         "*",
@@ -60,7 +61,7 @@ def likeliest_links(members: DataFrame, threshold: float, per_component: int) ->
         "xxhash64(bucket, size(earlier), p, t) AS tile",
         "p = probe_strip AS probes",
         "t = target_strip AS is_target",
-        *("bucket", "node", "component", "size", "reach", "parity", "hashes", "earlier"),
+        *("bucket", "node", "component", "size", "reach", "parity", "hashes", "earlier", "unlike"),
     )
 
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +95,9 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Tile]]:
 
 def _links_in(tile: Tile, threshold: float, per_component: int) -> Iterator[tuple[int, ...]]:
     probe, target = _open_pairs(tile)
-    # Sets this similar differ in at most this many shingles; the half covers rounding.
-    allowed = (tile["size"][probe] + tile["size"][target]) * (1 - threshold) / (1 + threshold) + 0.5
+    # Sets this similar differ in at most this many shingles.
+    sizes = tile["size"][probe] + tile["size"][target]
+    allowed = sizes * (1 - threshold) / (1 + threshold) + _ROUNDING
     distance = _parity_distances(tile["parity"], tile["words"], probe, target) / allowed
     close = np.flatnonzero(distance <= 1)
     close = close[np.argsort(distance[close])]
@@ -105,7 +107,8 @@ def _links_in(tile: Tile, threshold: float, per_component: int) -> Iterator[tupl
         own = partners[component[a]]
         if len(own) < per_component and component[b] not in own:
             one, other = (np.frombuffer(tile["hashes"][row], np.uint32) for row in (a, b))
-            if len(np.setxor1d(one, other, assume_unique=True)) <= most:
+            is_refuted = tile["unlike"][a] is not None and node[b] in tile["unlike"][a]
+            if len(np.setxor1d(one, other, assume_unique=True)) <= most and not is_refuted:
                 own.add(component[b])
                 yield tile["bucket"][a], component[a], component[b], node[a], node[b]
 

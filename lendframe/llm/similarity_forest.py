@@ -61,20 +61,24 @@ def similarity_components(
     verify = partial(_verified, texts=texts, shingle_words=shingle_words, threshold=threshold)
     spokes = summarize(crowd, ["node"], b="max(pivot).node").where("node <> b").toDF("a", "b")
     labels, tries = connected_components(verify(spokes).where("similar")), _FIRST_TRIES
+    refuted = spokes.limit(0)
     while True:
         members = _labelled(crowd.select(*_MEMBER), labels, "node", "component")
         crowd = materialize(contested_buckets(members))
         if crowd.isEmpty():
             return labels
-        profiled = _profiled(crowd, texts, shingle_words)
+        profiled = _profiled(crowd, texts, refuted, shingle_words)
         # One more than is tried tells whether a component has further partners.
         links = materialize(likeliest_links(profiled, float(threshold), tries + 1))
         if links.isEmpty():
             return labels
         partners = links.dropDuplicates(["component", "partner"])
         chosen = materialize(top_per_group(partners, ["component"], ["partner"], tries + 1))
-        labels = _merged(labels, verify(chosen.where(f"place <= {tries}")).where("similar"))
-        if (unfinished := chosen.where(f"place > {tries}")).isEmpty():
+        verdicts = verify(chosen.where(f"place <= {tries}"))
+        labels = _merged(labels, verdicts.where("similar"))
+        refuted = refuted.union(verdicts.where("NOT similar").drop("similar"))
+        unfinished = chosen.join(verdicts.where("similar"), ["a", "b"], "left_anti")
+        if unfinished.isEmpty():
             return labels
         crowd = _still_needed(crowd, lookup(links, unfinished, ["component"], "left_semi"))
         tries *= _TRIES_GROWTH
@@ -149,7 +153,9 @@ def _verified(
     return materialize(pairs.sortWithinPartitions("b").select("a", "b", verdict))
 
 
-def _profiled(crowd: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _profiled(
+    crowd: DataFrame, texts: DataFrame, refuted: DataFrame, shingle_words: int
+) -> DataFrame:
     """Add what a tile must know of each node, which is worked out once per node."""
 
     def profile(texts: pa.Array) -> pa.Array:
@@ -157,7 +163,8 @@ def _profiled(crowd: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
         return to_records(parity=sets.parities(), hashes=sets.short_hashes())
 
     profiles = with_fields(matching(texts, crowd, ["node"]), map_texts("text", _PROFILE, profile))
-    members = lookup(crowd, profiles.drop("text"), ["node"])
+    unlike = summarize(refuted, ["a"], unlike="collect_list(b)").withColumnRenamed("a", "node")
+    members = lookup(crowd, profiles.drop("text").join(unlike, "node", "left"), ["node"])
     return members.selectExpr("*", "slice(buckets, 1, band) AS earlier")
 
 

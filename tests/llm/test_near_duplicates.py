@@ -121,7 +121,9 @@ def test_pairs_grow_in_step_with_a_group_of_near_copies(spark, monkeypatch):
     assert pairs[1] < 2.4 * pairs[0]
 
 
-def test_a_dense_chain_without_a_centre_is_joined_over_several_rounds(spark, monkeypatch):
+@pytest.mark.parametrize("slack", [1e-6, 12], ids=["true candidates", "false ones too"])
+def test_a_dense_chain_without_a_centre_is_joined_over_several_rounds(spark, monkeypatch, slack):
+    monkeypatch.setattr(bucket_tiles, "_ROUNDING", slack)
     monkeypatch.setattr(similarity_forest, "_FIRST_TRIES", 1)
     rows = [(n, numbered(2 * n, 2 * n + 100)) for n in range(150)]
     found = near_duplicate_groups(documents(spark, rows), shingle_words=3, similarity=0.85)
