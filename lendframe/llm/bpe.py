@@ -58,13 +58,17 @@ def decode_ids(
     return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame, tokenizer_path: str, text: str = "text", small_cache: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` as the two functions above do, but in one Python worker."""
     definition = Path(tokenizer_path).read_text("utf-8")
-    shared = Shared(docs.sparkSession, lambda: (compile_tokenizer(definition), _Labels(definition)))
+    shared = Shared(
+        docs.sparkSession, lambda: (_Labels(definition), compile_tokenizer(definition, small_cache))
+    )
 
     def both(texts: pa.Array) -> pa.Array:
-        encode, decode = shared.value
+        decode, encode = shared.value
         ids = encode(texts)
         return to_records(token_ids=ids, decoded=decode(ids))
 
@@ -72,18 +76,19 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text")
     return with_fields(docs, map_texts(text, result, both, ENCODING_SLICE_BYTES))
 
 
-def compile_tokenizer(definition: str) -> PieceEncoder:
+def compile_tokenizer(definition: str, small_cache: bool = False) -> PieceEncoder:
     """An encoder from a tokenizer's JSON. Raises ValueError for one it cannot match exactly."""
     tokenizer = _AutomatonTokenizer(definition)
-    return PieceEncoder(tokenizer, tokenizer.special)
+    return PieceEncoder(tokenizer, tokenizer.special, small_cache)
 
 
 class _Labels:
     def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        size = max(tokenizer.get_vocab().values()) + 1
-        self._labels = pa.array([tokenizer.id_to_token(token) for token in range(size)])
-        self._decoder = tokenizer.decoder
+        settings = json.loads(definition)
+        labels = {token: label for label, token in settings["model"]["vocab"].items()}
+        labels |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+        self._labels = pa.array(map(labels.get, range(max(labels) + 1)), pa.string())
+        self._decoder = _without_model(settings).decoder
 
     def __call__(self, paths: pa.ListArray) -> pa.Array:
         ids = paths.flatten()
@@ -102,8 +107,9 @@ class _AutomatonTokenizer:
     """The tokenizer's own normalizer and word splitter, followed by the automaton."""
 
     def __init__(self, definition: str) -> None:
-        settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        settings = json.loads(definition)
         _require_supported(settings)
+        tokenizer = _without_model(settings)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
@@ -127,6 +133,12 @@ class _AutomatonTokenizer:
         return ids
 
 
+def _without_model(settings: dict) -> Tokenizer:
+    """The tokenizer's other parts. The library would keep the memory of a whole model for good."""
+    model = {"type": "BPE", "vocab": {}, "merges": []}
+    return Tokenizer.from_str(json.dumps({**settings, "model": model, "added_tokens": []}))
+
+
 def _automaton_of(model: dict) -> MergeAutomaton:
     vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
     alphabet = sorted(ByteLevel.alphabet())

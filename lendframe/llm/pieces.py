@@ -48,24 +48,28 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceEncoder:
     """Encodes texts piece by piece, with a direct-mapped cache of 75 MB in front.
 
-    A slot holds a short piece's own bytes, so a hit is never wrong. Raises ValueError for a
-    tokenizer whose words or ``special_tokens`` reach across the cuts of :func:`cut_pieces`.
+    A slot holds a short piece's own bytes, so a hit is never wrong. A ``small_cache`` takes a third
+    of the memory and misses two thirds more often. Raises ValueError for a tokenizer whose words or
+    ``special_tokens`` reach across the cuts of :func:`cut_pieces`.
     """
 
-    def __init__(self, encode: Encode, special_tokens: Iterable[str]) -> None:
+    def __init__(
+        self, encode: Encode, special_tokens: Iterable[str], small_cache: bool = False
+    ) -> None:
         probe = pa.array([_PROBE, *special_tokens])
         if encode(cut_pieces(probe)[0]).flatten() != encode(probe).flatten():
             raise ValueError("the tokenizer must split its input at spaces and punctuation")
         self._encode = encode
-        self._used = _REMEMBERED_IDS
+        self._slot_bits = _SLOT_BITS - 2 if small_cache else _SLOT_BITS
+        self._used = self._room = _REMEMBERED_IDS // 2 if small_cache else _REMEMBERED_IDS
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._used >= _REMEMBERED_IDS:
-            self._slots = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
-            self._ids, self._used = np.empty(_REMEMBERED_IDS, np.int32), 0
+        if self._used >= self._room:
+            self._slots = np.zeros((1 << self._slot_bits, 3), np.uint64)
+            self._ids, self._used = np.empty(self._room, np.int32), 0
         pieces, first_piece = cut_pieces(texts)
         low, high, is_short = _as_integers(pieces)
-        slot = ((low ^ high * GOLDEN) * GOLDEN >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        slot = ((low ^ high * GOLDEN) * GOLDEN >> np.uint64(64 - self._slot_bits)).view(np.int64)
         cached_low, cached_high, where = self._slots.take(slot, axis=0).T
 
         missed = np.flatnonzero((cached_low != low) | (cached_high != high))

@@ -97,9 +97,11 @@ def run_bpe_round_trip(
     return round_trip_digests(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir)).drop("token_ids")
 
 
-def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def round_trip_digests(
+    docs: DataFrame, tokenizer_path: str, small_cache: bool = False
+) -> DataFrame:
     """Each document's token count, the digests of its ids and of their text, and the ids."""
-    return encode_and_decode(docs, tokenizer_path).selectExpr(
+    return encode_and_decode(docs, tokenizer_path, small_cache=small_cache).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

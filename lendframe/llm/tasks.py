@@ -1,5 +1,6 @@
 """Running vectorized Python over a text column, a bounded slice at a time."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 from typing import Generic, TypeVar
@@ -17,6 +18,8 @@ Value = TypeVar("Value")
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Shared(Generic[Value]):
     """A value that each Python worker builds once, by a broadcast function, and keeps."""
@@ -28,10 +31,18 @@ class Shared(Generic[Value]):
     def value(self) -> Value:
         box = self._broadcast.value
         if "value" not in box:
+            # First free what earlier jobs left in reference cycles.
+            gc.collect()
             box["value"] = pickle.loads(box["build"])()
         return box["value"]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a slice of text at a time, unless it names a size of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
 def text_of(column: str) -> Column:
     """The named column as a string, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -55,8 +66,10 @@ def map_texts(
     """A column computed by ``function`` from slices of non-null texts."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for texts in batches:
             yield from (function(texts[rows].cast(pa.string())) for rows in slices(texts, limit))
+        _release_memory()
 
     # Declared nondeterministic only so that the optimizer never evaluates it twice.
     return F.arrow_udf(over_batches, from_arrow_type(result)).asNondeterministic()(text_of(column))
@@ -68,3 +81,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     rows = rows.withColumn(name, record)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and Arrow's and NumPy's allocators would each stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
