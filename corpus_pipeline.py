@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before it kept. All but
 the last return the columns they were given. No stage fails on nulls, empty or very long texts,
-repeated rows, extra columns or an empty table.
+repeated rows, extra columns or an empty table. Those that run Python keep the session's Arrow
+batches and their own caches small, so that executors of 3 GB are enough.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +21,26 @@ from lendframe.llm.queries import (
     round_trip_digests,
 )
 from lendframe.llm.secret_scan import corpus_formats, redact_secrets
+from lendframe.llm.tasks import bound_batches
 from lendframe.llm.toxicity import drop_toxic, fit_toxicity_model
 from lendframe.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network fitted to the ``labels`` table calls toxic. Texts without words stay."""
+    bound_batches(spark)
     return drop_toxic(docs, fit_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near copies, once. Rows without words or id stay."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials and bring any ``n_chars`` up to date. Every row stays; null stays null."""
+    bound_batches(spark)
     redacted = redact_secrets(docs, corpus_formats(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -55,7 +60,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids.
     """
-    return round_trip_digests(docs, tokenizer_file(WORD_TOKENIZER))
+    bound_batches(spark)
+    return round_trip_digests(docs, tokenizer_file(WORD_TOKENIZER), small_cache=True)
 
 
 STAGES = [
