@@ -45,7 +45,7 @@ def in_blocks(docs: DataFrame, shards: int) -> DataFrame:
         F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         text_of("text").alias("text"),
     )
-    schema = "lang string, n_words long, vocabulary string, hashes binary, ids binary, shard long"
+    schema = "lang string, n_words long, vocabulary string, ids binary, shard long"
     return texts.mapInArrow(split, schema).where("n_words > 0")
 
 
@@ -56,20 +56,19 @@ def count_phrases(
     for batch in blocks:
         for at in range(len(batch)):
             block = batch.slice(at, 1)
-            if found := list(_active_phrases(block, cycle, max_words, reached)):
-                spellings = pc.split_pattern(block["vocabulary"], " ").flatten()
+            spellings = pc.split_pattern(block["vocabulary"], " ").flatten()
+            if found := list(_active_phrases(block, spellings, cycle, max_words, reached)):
                 yield pa.concat_batches([_spelled(block, spellings, *each) for each in found])
 
 
 def _active_phrases(
-    block: pa.RecordBatch, cycle: range, max_words: int, reached: Reached
+    block: pa.RecordBatch, spellings: pa.Array, cycle: range, max_words: int, reached: Reached
 ) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
     """Per length: word ids, keys, first stops and counts.
 
     Phrases grow a word at a time, and only at the ``starts`` where both subphrases qualify.
     """
-    ids = np.frombuffer(block["ids"][0].as_buffer(), np.int32)
-    hashes = np.frombuffer(block["hashes"][0].as_buffer(), np.uint64)
+    ids, hashes = np.frombuffer(block["ids"][0].as_buffer(), np.int32), hash_strings(spellings)
     starts, keys = np.flatnonzero(ids != _GAP), _extended(hash_strings(block["lang"]), hashes)
     which = ids.take(starts)
     if 0 in cycle:
@@ -127,6 +126,5 @@ def _block(texts: pa.Array) -> dict[str, pa.Array]:
     return {
         "n_words": pa.array([len(words)]),
         "vocabulary": pc.binary_join(vocabulary, " "),
-        "hashes": pa.array([hash_strings(words.dictionary).tobytes()]),
         "ids": pa.array([np.insert(words.indices.to_numpy(), piece_starts, _GAP).tobytes()]),
     }
