@@ -1,9 +1,13 @@
 """What a query really shuffled, from the metrics of its executed plan."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pytest
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from lendframe.session import TASK_ROWS
+from lendframe.sources import scratch
 
 
 def shuffled_rows(rows: DataFrame) -> int:
@@ -14,6 +18,38 @@ def shuffled_rows(rows: DataFrame) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
 
 
+def executed(rows: DataFrame, name: str) -> list[JavaObject]:
+    """Run the query, and list the operators whose name begins as given."""
+    rows.collect()
+    nodes = _nodes(rows._jdf.queryExecution().executedPlan())
+    return [node for node in nodes if node.nodeName().startswith(name)]
+
+
+def measure_writes(monkeypatch: pytest.MonkeyPatch, measure: Callable[[DataFrame], object]) -> list:
+    """A list that gets the measure of every intermediate table written from now on."""
+    write, measures = scratch.write_parquet, []
+
+    def measured(rows, *where):
+        measures.append(measure(rows))
+        write(rows, *where)
+
+    monkeypatch.setattr(scratch, "write_parquet", measured)
+    return measures
+
+
+def scaled_down(spark: SparkSession, task_rows: int, broadcast_bytes: int = 1) -> SparkSession:
+    """A session in which small tables are planned like large ones."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, str(task_rows))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(broadcast_bytes))
+    return session
+
+
+def most_partitions(rows: DataFrame) -> int:
+    """Run the query, and give the number of partitions of its widest shuffle."""
+    return max(node.numPartitions() for node in executed(rows, "Exchange"))
+
+
 def _nodes(node: JavaObject) -> Iterator[JavaObject]:
     yield node
     if node.nodeName() == "AdaptiveSparkPlan":
