@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.operators.bloom import anti_joined, narrowed
-from lendframe.operators.layout import is_bucketed_by
+from lendframe.operators.layout import is_bucketed_by, is_over_broadcast_limit, tasks_for
 from lendframe.session import shuffle_partitions, task_rows
 from lendframe.sources.scratch import materialize
 
@@ -46,6 +46,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*names)
 
 
+def hashed_in_place(table: DataFrame) -> DataFrame:
+    """Have a join hash a table of unique keys partition by partition, unless it is small.
+
+    The table then does not pass through the driver, and the rows that look it up stream by
+    without a sort that could spill.
+    """
+    is_small = tasks_for(table) == 1 and not is_over_broadcast_limit(table)
+    return table if is_small else table.hint("shuffle_hash")
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     found = narrowed(other, rows, keys).select(*keys).distinct()

@@ -2,11 +2,18 @@
 
 import re
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 
+from lendframe.session import shuffle_partitions, task_rows
+
 # A table dwarfs a batch if it takes at least this many times the bytes to read.
 _DWARFING_RATIO = 4
+# About what a row takes in a compressed file.
+_STORED_ROW_BYTES = 16
+# The size that Spark reports for a source it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
@@ -25,6 +32,14 @@ def is_over_broadcast_limit(rows: DataFrame) -> bool:
     return 0 <= settings.autoBroadcastJoinThreshold() < _source_bytes(rows)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes for each to get about one task's worth of what ``rows`` read."""
+    spark, size = rows.sparkSession, _source_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    return max(1, ceil(size / (_STORED_ROW_BYTES * task_rows(spark))))
+
+
 def is_bucketed_by(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether the rows come, with no shuffle, from a table that is bucketed by just these keys."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves().toString()

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.operators.communities import find_communities
-from lendframe.operators.joins import lookup, summarize, union_all
+from lendframe.operators.joins import hashed_in_place, lookup, summarize, union_all
 from lendframe.operators.similarity import frequent_pairs, similar_sets
 from lendframe.plans.shared import editions, of_known_members, with_genre
 from lendframe.sources.scratch import materialize
@@ -64,9 +64,10 @@ def reading_communities(tables: Tables) -> DataFrame:
     that stay inside the community. ``community_id`` is the isbn of its most borrowed book, and
     ``main_genre`` the genre it borrows most.
     """
-    books = editions(tables, "genre")
+    books = hashed_in_place(editions(tables, "genre"))
     ties = summarize(tables["loans"], ["member_id", "isbn"], weight="count(*)")
-    edges = lookup(of_known_members(ties, tables), books, ["isbn"], "left_semi")
+    enrolled = of_known_members(ties, {"members": hashed_in_place(tables["members"])})
+    edges = lookup(enrolled, books, ["isbn"], "left_semi")
     found = find_communities(edges, "member_id", "isbn")
 
     genres = summarize(
@@ -87,7 +88,7 @@ def reading_communities(tables: Tables) -> DataFrame:
             found.right.selectExpr("*", "'book' AS node_type", "isbn AS node_id"),
         ]
     )
-    return lookup(nodes, profiles, ["community"]).selectExpr(
+    return lookup(nodes, hashed_in_place(materialize(profiles)), ["community"]).selectExpr(
         "node_type",
         "node_id",
         "community_id",
