@@ -1,21 +1,27 @@
 """Weighted PageRank by power iteration.
 
-A step is one join and one sum. What restarts, which includes all the score of nodes without an
-edge, is shared out within the same step, so the error shrinks by the damping factor at least,
-whatever the graph. A node with more edges than one task should take has them spread over several
-shards, each of which is sent the node's score.
+In a step every node sends its score per unit of weight to its neighbours, which add up what they
+hear. What restarts, which includes all the score of nodes without an edge, is shared out within the
+same step, so the error shrinks by the damping factor at least, whatever the graph.
+
+Every node also has a loop without weight that carries its ``outflow``. Through it the node hears
+its own last score, so a step needs no join with the step before.
 """
 
+from collections.abc import Iterator
 from math import ceil, log
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lendframe.operators.joins import lookup, summarize, union_all
-from lendframe.session import shuffle_partitions, side_by_side, task_rows
+from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.neighbours import Columns, Neighbours, Part
+from lendframe.session import side_by_side
 from lendframe.sources.scratch import materialize
 
-_MIN_PARTITION_ROWS = 50_000
+# The outflow of a node without an edge. A score can be divided by it and restored.
+_NO_EDGE = -1
 
 
 def pagerank(
@@ -27,65 +33,56 @@ def pagerank(
     guarantee that, and iteration stops sooner once a step changes so little as to prove it.
     """
     spark = nodes.sparkSession
-    nodes, edges = side_by_side(
-        spark,
-        lambda: materialize(nodes),
-        lambda: materialize(edges.withColumnRenamed("source", "node")),
-    )
+    nodes, edges = side_by_side(spark, lambda: materialize(nodes), lambda: materialize(edges))
     node_count, edge_count = side_by_side(spark, nodes.count, edges.count)
-    even = f"{1 / max(node_count, 1)}D AS score"
+    restart = 1 / max(node_count, 1)
     if edge_count == 0:
-        return nodes.selectExpr("node", even)
+        return nodes.selectExpr("node", f"{restart}D AS score")
 
-    shards = f"ceil(count(*) / {task_rows(spark)})"
-    senders = materialize(summarize(edges, ["node"], shards=shards, outflow="sum(weight)"))
-    sender_count, most_shards = senders.selectExpr("count(*)", "max(shards)").first()
-    key = ["node", "shard"] if most_shards > 1 else ["node"]
-    moves = lookup(edges, senders, ["node"]).selectExpr(
-        "node",
-        "pmod(xxhash64(target), shards) AS shard",
-        "target",
-        f"{damping}D * weight / outflow AS chance",
+    senders = summarize(edges, ["source"], outflow="double(sum(weight))").toDF("node", "outflow")
+    nodes = materialize(nodes.join(senders, "node", "left").fillna(_NO_EDGE, ["outflow"]))
+    moves = union_all(
+        [
+            edges.selectExpr("source", "target", "double(weight) AS weight", "0D AS outflow"),
+            nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "outflow"),
+        ]
     )
-    partitions = min(shuffle_partitions(spark), 1 + edge_count // _MIN_PARTITION_ROWS)
-    # If an executor is lost, its part of this cache is rebuilt from the written tables.
-    moves = moves.repartition(partitions, *key).persist()
-    try:
-        moves.count()
-        scores = nodes.join(senders, "node", "left").selectExpr("node", "shards", even)
-        sending = sender_count / node_count
+    scores = nodes.selectExpr("node", "outflow", f"{restart}D AS score")
+    sending = nodes.where("outflow > 0").count() / node_count
+    with Neighbours(moves, "source", "target") as graph:
         for _ in range(ceil(log(tolerance / 2) / log(damping))):
             restart = (1 - damping * sending) / node_count
-            scores, sending, change = _step(scores, moves, key, restart)
+            scores, sending, change = _step(scores, graph, damping, restart)
             if change * damping / (1 - damping) < tolerance:
                 break
-    finally:
-        moves.unpersist()
-    return scores.select("node", "score")
+    unnamed = nodes.where("node IS NULL").selectExpr("node", f"{restart}D AS score")
+    return scores.where("node IS NOT NULL").select("node", "score").union(unnamed)
 
 
 def _step(
-    scores: DataFrame, moves: DataFrame, key: list[str], restart: float
+    scores: DataFrame, graph: Neighbours, damping: float, restart: float
 ) -> tuple[DataFrame, float, float]:
-    """The next scores, their total on nodes that have edges, and their largest relative change.
-
-    The moves stay where they are cached; only scores travel.
-    """
-    sent = scores.where("shards IS NOT NULL")
-    if "shard" in key:
-        sent = sent.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
-    passed = moves.join(sent.hint("shuffle_hash"), key)
-    received = summarize(
-        union_all([scores, passed.selectExpr("target AS node", "score * chance AS share")]),
-        ["node"],
-        shards="max(shards)",
-        previous="max(score)",
-        score=f"{restart}D + coalesce(sum(share), 0)",
-    )
+    """The next scores, their total on nodes that have edges, and their largest relative change."""
+    rates = scores.selectExpr("node AS source", "try_divide(score, outflow) AS rate")
+    schema = f"node {graph.types['target']}, outflow double, previous double, share double"
+    heard = graph.exchange(rates, _heard, schema)
+    if graph.split_edges is not None:
+        heard = summarize(heard, ["node"], **{name: f"sum({name})" for name in heard.columns[1:]})
     totals = Observation()
-    observed = received.observe(
+    observed = heard.selectExpr("*", f"{restart}D + {damping}D * share AS score").observe(
         totals,
-        F.expr("sum(IF(shards IS NULL, 0, score)) AS sending"),
+        F.expr("sum(IF(outflow > 0, score, 0)) AS sending"),
         F.expr("max(abs(previous / score - 1)) AS change"),
     )
-    return materialize(observed.drop("previous")), totals.get["sending"], totals.get["change"]
+    scores = materialize(observed.drop("previous", "share"))
+    return scores, totals.get["sending"], totals.get["change"]
+
+
+def _heard(part: Part) -> Iterator[Columns]:
+    at, rate = part["at"].astype(np.intp), np.nan_to_num(part["rate"])
+    yield {
+        "node": part.nodes,
+        "outflow": np.bincount(at, part["outflow"]),
+        "previous": np.bincount(at, rate * part["outflow"]),
+        "share": np.bincount(at, rate * part["weight"]),
+    }
