@@ -18,14 +18,15 @@ def changed_rows(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     Repeated rows count once, and here a null in a key equals a null. A changed key shows as one
     row deleted and one inserted.
     """
-    key = f"struct({', '.join(spec.primary_key)}) AS key"
+    key = spec.primary_key
     sides = union_all(
-        rows.selectExpr(key, f"struct({', '.join(spec.columns)}) AS {side}")
+        rows.selectExpr(*key, f"struct({', '.join(spec.columns)}) AS {side}")
         for side, rows in (("old", old), ("new", new))
     )
-    paired = summarize(sides, ["key"], old="max(old)", new="max(new)").where("NOT old <=> new")
+    # Spark sorts to pair whole rows, and sorts plain key columns far faster than a struct of them.
+    paired = summarize(sides, key, old="max(old)", new="max(new)").where("NOT old <=> new")
     kind = first_reason({"inserted": "old IS NULL", "deleted": "new IS NULL"}, "updated")
-    return paired.select("key.*", kind.alias("change_kind"), "old", "new")
+    return paired.select(*key, kind.alias("change_kind"), "old", "new")
 
 
 def version_changes(old: Tables, new: Tables) -> dict[str, DataFrame]:
