@@ -5,6 +5,7 @@ already an orphan, or whose foreign key has a null part, is left alone.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,17 @@ from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
 from lendframe.spec import Model, Tables, TableSpec, generations
 
+# Changes not yet written to a table: given some stored rows, what is left of them and all new ones.
+# They are applied after the table is narrowed, so a chain of changes never joins all of it.
+Pending = Callable[[DataFrame], DataFrame]
+NONE_PENDING: Mapping[str, Pending] = MappingProxyType({})
+
 
 def deleted_keys(
-    tables: Tables, model: Model, keys: Mapping[str, DataFrame]
+    tables: Tables,
+    model: Model,
+    keys: Mapping[str, DataFrame],
+    pending: Mapping[str, Pending] = NONE_PENDING,
 ) -> dict[str, DataFrame]:
     """The primary keys of the stored rows that ``keys`` name, and of all that depend on them.
 
@@ -33,8 +42,8 @@ def deleted_keys(
         if spec.name in keys:
             causes.append((keys[spec.name], spec.primary_key))
         if causes:
-            rows = tables[spec.name]
-            hit = (_joined(rows, cause.select(*key), key, "left_semi") for cause, key in causes)
+            rows, earlier = tables[spec.name], pending.get(spec.name)
+            hit = (_joined(rows, earlier, cause.select(*key), key, "semi") for cause, key in causes)
             gone[spec.name] = materialize(union_all(hit).select(*spec.primary_key))
 
     _parents_first(tables, model, find)
@@ -42,7 +51,11 @@ def deleted_keys(
 
 
 def rekeyed_rows(
-    tables: Tables, model: Model, table: str, mapping: DataFrame
+    tables: Tables,
+    model: Model,
+    table: str,
+    mapping: DataFrame,
+    pending: Mapping[str, Pending] = NONE_PENDING,
 ) -> dict[str, DataFrame]:
     """Change primary keys of ``table`` all at once, and carry the change to its descendants.
 
@@ -59,7 +72,8 @@ def rekeyed_rows(
         if len(causes) > 1:
             raise ValueError(f"{spec.name} depends on {table} through more than one foreign key")
         for moves, key in causes:
-            changed[spec.name] = materialize(_moved(tables[spec.name], moves, key))
+            moved = _moved(tables[spec.name], pending.get(spec.name), moves, key)
+            changed[spec.name] = materialize(moved)
 
     _parents_first(tables, model, find)
     return changed
@@ -98,13 +112,18 @@ def _parents_first(tables: Tables, model: Model, visit: Callable[[TableSpec], No
         concurrently(tables[generation[0].name].sparkSession, visit, generation)
 
 
-def _joined(rows: DataFrame, changes: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    return lookup(narrowed(rows, changes, key), changes, key, how)
+def _joined(
+    rows: DataFrame, earlier: Pending | None, changes: DataFrame, key: Sequence[str], how: str
+) -> DataFrame:
+    near = narrowed(rows, changes, key)
+    return lookup(earlier(near) if earlier else near, changes, key, how)
 
 
-def _moved(rows: DataFrame, mapping: DataFrame, key: Sequence[str]) -> DataFrame:
+def _moved(
+    rows: DataFrame, earlier: Pending | None, mapping: DataFrame, key: Sequence[str]
+) -> DataFrame:
     moves = mapping.select(*key, *(f"new_{column}" for column in key))
-    return _joined(rows, moves, key, "inner").selectExpr(
+    return _joined(rows, earlier, moves, key, "inner").selectExpr(
         *(f"new_{column} AS {column}" if column in key else column for column in rows.columns),
         f"struct({', '.join(rows.columns)}) AS old",
     )

@@ -1,10 +1,11 @@
 """Deleting parent rows and changing their keys, together with all rows that depend on them."""
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendframe.operators.cascade import deleted_keys, rekeyed_rows, vet_rekeys
+from lendframe.operators.cascade import Pending, deleted_keys, rekeyed_rows, vet_rekeys
 from lendframe.operators.joins import union_all
 from lendframe.plans.outcome import Outcome
 from lendframe.schema import RECORDS
@@ -23,37 +24,50 @@ ROW_LABELS = {
     "loans": ["loan_id AS row_id"],
     "holds": ["hold_id AS row_id"],
 }
+_UNPATCHED: Mapping[str, Patch] = MappingProxyType({})
 
 
-def delete_rows(tables: Tables, key_changes: DataFrame, targets: Sequence[str] = ()) -> Outcome:
-    """Carry out the deletions from the target tables, or all, and report each row that goes."""
+def delete_rows(
+    tables: Tables,
+    key_changes: DataFrame,
+    targets: Sequence[str] = (),
+    earlier: Mapping[str, Patch] = _UNPATCHED,
+) -> Outcome:
+    """Carry out the deletions from the target tables, or all, and report each row that goes.
+
+    They follow the ``earlier`` patches of the tables, which the resulting patches include.
+    """
     targets = targets or parent_names(RECORDS)
     named = {table: _requests(key_changes, "delete", table) for table in targets}
-    gone = deleted_keys(tables, RECORDS, named)
+    gone = deleted_keys(tables, RECORDS, named, _pending(earlier))
     patches = {name: Patch(tables[name], keys) for name, keys in gone.items()}
-    return Outcome(_list_rows(gone, ROW_LABELS), patches)
+    return Outcome(_list_rows(gone, ROW_LABELS), _chained(earlier, patches))
 
 
 def change_keys(
-    tables: Tables, key_changes: DataFrame, targets: Sequence[str]
+    tables: Tables,
+    key_changes: DataFrame,
+    targets: Sequence[str],
+    earlier: Mapping[str, Patch] = _UNPATCHED,
 ) -> tuple[dict[str, DataFrame], Outcome]:
     """Vet the key changes of the target tables, and apply the sound ones table after table.
 
     Returns, per table, the rows that the last target to reach it changed, each with the
-    ``old`` row; and an outcome that reports each change with its ``refusal``.
+    ``old`` row; and an outcome that reports each change with its ``refusal``. The changes follow
+    the ``earlier`` patches of the tables, which those of the outcome include.
     """
+    current = Overlay({name: patch.rows for name, patch in earlier.items()}, tables)
 
     def vet(table: str) -> DataFrame:
         requests = _requests(key_changes, "rekey", table)
-        return vet_rekeys(tables, RECORDS[table], requests, "change_id")
+        return vet_rekeys(current, RECORDS[table], requests, "change_id")
 
     vetted = concurrently(key_changes.sparkSession, vet, targets)
-    patches, changed = {}, {}
+    patches, changed = earlier, {}
     for table, requests in zip(targets, vetted):
-        current = Overlay({name: patch.rows for name, patch in patches.items()}, tables)
-        moved = rekeyed_rows(current, RECORDS, table, requests.where("refusal IS NULL"))
-        for name, patch in as_patches(current, moved).items():
-            patches[name] = patches[name].followed_by(patch) if name in patches else patch
+        accepted = requests.where("refusal IS NULL")
+        moved = rekeyed_rows(tables, RECORDS, table, accepted, _pending(patches))
+        patches = _chained(patches, as_patches(tables, moved))
         changed |= moved
     report = union_all(vetted)
     refused = report.where("refusal IS NOT NULL")
@@ -112,6 +126,15 @@ def change_person_ids(tables: Tables, key_changes: DataFrame) -> Outcome:
     return Outcome(report, outcome.changes)
 
 
+def _pending(patches: Mapping[str, Patch]) -> dict[str, Pending]:
+    return {name: patch.applied_to for name, patch in patches.items()}
+
+
+def _chained(earlier: Mapping[str, Patch], later: Mapping[str, Patch]) -> dict[str, Patch]:
+    both = {name: earlier[name].followed_by(later[name]) for name in later if name in earlier}
+    return {**earlier, **later, **both}
+
+
 def _requests(key_changes: DataFrame, kind: str, table: str) -> DataFrame:
     return key_changes.where(f"kind = '{kind}' AND target_table = '{table}'")
 

@@ -30,7 +30,7 @@ from lendframe.schema import AUTHORS, IS_OPEN, MEMBERS, RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.scratch import scratch_scope
 from lendframe.sources.store import ISSUED_IDS, Overlay, Store, open_store, output_store
-from lendframe.sources.writes import Changes, Revision, Write, added
+from lendframe.sources.writes import Changes, Patch, Write, added
 from lendframe.spec import Tables
 
 SUMMARY = "nightly_summary"
@@ -124,17 +124,18 @@ def revise_rows(night: Night) -> list[Outcome]:
     changes, tallies = {}, []
     if "loan_edits" in night.pending:
         merged = merge_edits(tables["loans"], edits, night.policy)
-        changes |= _as_rows(merged.changes)
+        changes |= merged.changes
         tallies.append(_tally(merged.report, "'edit'", "'loans'", "'accepted'", "accepted_edits"))
         tallies.append(_tally(changes["rejected_edits"], "'edit'", "'loans'", "reject_reason"))
     if targets:
-        deleted = delete_rows(Overlay(changes, tables), key_changes, targets)
-        changes |= _as_rows(deleted.changes)
-        _, rekeyed = change_keys(Overlay(changes, tables), key_changes, targets)
-        changes |= _as_rows(rekeyed.changes)
+        deleted = delete_rows(tables, key_changes, targets, _patches(changes))
+        changes |= deleted.changes
+        _, rekeyed = change_keys(tables, key_changes, targets, _patches(changes))
+        changes |= rekeyed.changes
         verdict = "coalesce(refusal, 'accepted')"
         tallies.append(_tally(deleted.report, "'delete'", "table_name", "'deleted'"))
         tallies.append(_tally(rekeyed.report, "'rekey'", "target_table", verdict))
+    changes |= {name: patch.rows for name, patch in _patches(changes).items()}
     for name, part in zip(large, parts):
         if name in changes:
             changes[name] = replace(part, rows=changes[name])
@@ -190,8 +191,8 @@ def _run_stage(stage: Stage, night: Night) -> Store:
     return draft.publish(changes, marks)
 
 
-def _as_rows(changes: Changes) -> dict[str, DataFrame]:
-    return {name: one.rows if isinstance(one, Revision) else one for name, one in changes.items()}
+def _patches(changes: Changes) -> dict[str, Patch]:
+    return {name: change for name, change in changes.items() if isinstance(change, Patch)}
 
 
 def _issued_ids(draft: Store) -> IssuedIds:

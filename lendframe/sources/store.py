@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendframe.operators.joins import union_all
+from lendframe.operators.layout import tasks_for
 from lendframe.schema import FEEDS, RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.files import Files, write_parquet
@@ -44,6 +46,8 @@ _DECLARED = {**RECORDS, **FEEDS}
 _LIVE = "live"
 # An append to a table or partition that has this many folders merges the newest into its own.
 _CROWDED = 8
+# The share of a large folder that is tried first in the search for a row to change.
+_FIRST_TRY = 0.01
 
 
 class Store:
@@ -109,10 +113,23 @@ class Store:
         return self._commit(draft._tables, marks)
 
     def part(self, name: str, select: Callable[[DataFrame], DataFrame]) -> Write:
-        """A rewrite, with all their rows, of the folders in which ``select`` keeps some row."""
-        folder = F.regexp_extract(F.input_file_name(), "^.*/(commit=.*)/", 1)
-        selected = select(self[name].withColumn("_folder", folder))
-        folders = selected.selectExpr("collect_set(_folder)").first()[0]
+        """A rewrite, with all their rows, of the folders in which ``select`` keeps some row.
+
+        One such row is enough, so a large folder is searched whole only if a sample of it has none.
+        """
+
+        def touched(pieces: list[DataFrame]) -> set[int]:
+            if not pieces:
+                return set()
+            return set(select(union_all(pieces)).selectExpr("collect_set(_folder)").first()[0])
+
+        stored, small, large = self._tables[name]["folders"], {}, {}
+        for at, folder in enumerate(stored):
+            piece = self._read_folders(name, [folder]).withColumn("_folder", F.lit(at))
+            (large if tasks_for(piece) > 1 else small)[at] = piece
+        found = touched([*small.values(), *(one.sample(_FIRST_TRY, 0) for one in large.values())])
+        found |= touched([piece for at, piece in large.items() if at not in found])
+        folders = [stored[at] for at in sorted(found)]
         rows = self._read_folders(name, folders)
         return self._like_stored(name, rows, keep_stored=True, dropping=folders)
 
