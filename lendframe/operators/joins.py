@@ -39,7 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     both sides that shuffle. Only rows that come from buckets of these keys stay where they lie.
     """
     names = [f"_on_{key}" for key in keys]
-    copy = "{0}" if is_bucketed_by(rows, keys) else "greatest({0}, {0})"
+    copy = _key_copy(rows, keys)
     copies = [f"{copy.format(key)} AS {name}" for key, name in zip(keys, names)]
     values = [column for column in table.columns if column not in keys]
     joined = rows.selectExpr("*", *copies).join(table.selectExpr(*copies, *values), names, how)
@@ -72,12 +72,17 @@ def natural_join(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """Inner join each table in turn on all the columns it shares with the result so far.
 
     Unlike SQL's ``NATURAL JOIN``, sharing no column is an error and not a Cartesian product.
+    Each join is a :func:`lookup`, except that only the copies of the keys are shuffled.
     """
     for table in tables:
         shared = [column for column in rows.columns if column in table.columns]
         if not shared:
             raise ValueError(f"no column is shared by {rows.columns} and {table.columns}")
-        rows = lookup(rows, table, shared, "inner")
+        copy = _key_copy(rows, shared)
+        copies = {key: F.expr(copy.format(key)) for key in shared}
+        columns = dict.fromkeys([*rows.columns, *table.columns])
+        joined = rows.withColumns(copies).join(table.withColumns(copies), shared)
+        rows = joined.withColumns(copies).select(*columns)
     return rows
 
 
@@ -129,6 +134,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right.hint("merge"), tile).drop(*strips)
 
 
+def _key_copy(rows: DataFrame, keys: Sequence[str]) -> str:
+    """The template of an expression that equals a key, and that only buckets lie by."""
+    return "{0}" if is_bucketed_by(rows, keys) else "greatest({0}, {0})"
+
+
 def _strip_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The strips that each side of a crowded key needs. Any counts give the same join."""
     strip_rows = isqrt(task_rows(left.sparkSession))

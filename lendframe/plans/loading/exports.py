@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendframe.operators.joins import natural_join, summarize
+from lendframe.operators.joins import hashed_in_place, natural_join, summarize
+from lendframe.operators.layout import is_bucketed_by
 from lendframe.plans.shared import editions, owned_copies
 from lendframe.schema import COPY, IS_OPEN
 from lendframe.sources.buckets import open_records, per_key
@@ -14,13 +15,23 @@ from lendframe.spec import Tables
 
 
 def loan_details(tables: Tables) -> DataFrame:
-    """Each loan whose copy, book and member are known, with the book's and borrower's details."""
-    parents = (
-        owned_copies(tables),
-        editions(tables, "title", "genre", "edition_year", "publisher"),
-        tables["members"].select("member_id", "first_name", "last_name", "city"),
-    )
-    return per_key(tables, "loans", COPY, lambda loans: natural_join(loans, *parents))
+    """Each loan whose copy, book and member are known, with the book's and borrower's details.
+
+    Copies get their book first, so the loans are shuffled twice at most. The long texts of the book
+    are added last, unless the loans already lie by copy. That join is a merge, which leaves a
+    book's loans next to each other, so that its texts take hardly any room in the files.
+    """
+    of_book = ["title", "genre", "edition_year", "publisher"]
+    of_member = ["first_name", "last_name", "city"]
+    books = hashed_in_place(editions(tables, *of_book))
+    copies = natural_join(owned_copies(tables), books).hint("merge")
+    members = hashed_in_place(tables["members"].select("member_id", *of_member))
+
+    def widened(loans: DataFrame) -> DataFrame:
+        parents = (copies, members) if is_bucketed_by(loans, COPY) else (members, copies)
+        return natural_join(loans, *parents).select(*loans.columns, *of_book, *of_member)
+
+    return per_key(tables, "loans", COPY, widened)
 
 
 def archive_totals(archive: DataFrame) -> DataFrame:
