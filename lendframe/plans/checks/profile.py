@@ -2,24 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendframe.operators.joins import union_all
+from lendframe.functions.conditions import quoted
+from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.lots import LOT, by_key, in_lots
 from lendframe.schema import RECORDS
 from lendframe.sources.store import open_store
 from lendframe.spec import Tables
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column, from one scan: rows, nulls, exact distinct values and the longest text."""
-    per_column = ", ".join(
-        f"""struct(
-            '{name}' AS column_name,
-            count(*) AS row_count,
-            count(*) - count({name}) AS null_count,
-            count(DISTINCT {name}) AS distinct_count,
-            {f"max(length({name}))" if kind == "string" else "int(NULL)"} AS max_length)"""
-        for name, kind in rows.dtypes
+    """Per column, from one scan: rows, nulls, exact distinct values and the longest text.
+
+    A cell is its column's number and its value, in a slot that the columns of one type share.
+    """
+    kinds = list(dict.fromkeys(kind for _, kind in rows.dtypes))
+    slots = {kind: f"value_{number}" for number, kind in enumerate(kinds)}
+    cell = ["column_no", *slots.values()]
+    stacked = ", ".join(
+        ", ".join([str(number), *(name if kind == slot else "NULL" for slot in slots)])
+        for number, (name, kind) in enumerate(rows.dtypes)
     )
-    return rows.selectExpr(f"array({per_column}) AS profile").selectExpr("inline(profile)")
+    cells = in_lots(rows).selectExpr(
+        LOT, f"stack({len(rows.columns)}, {stacked}) AS ({', '.join(cell)})"
+    )
+    per_lot = summarize(cells, [LOT, *cell], times="count(*)").drop(LOT)
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
+    counted = summarize(by_key(per_lot, cell), cell, times="sum(times)").selectExpr(
+        "column_no",
+        "times",
+        f"{is_null} AS is_null",
+        f"length({slots.get('string', 'string(NULL)')}) AS length",
+    )
+    # A table without rows still has its columns.
+    listed = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id) AS column_no")
+    totals = {
+        "row_count": "coalesce(sum(times), 0)",
+        "null_count": "coalesce(sum(times) FILTER (WHERE is_null), 0)",
+        "distinct_count": "count_if(NOT is_null)",
+        "max_length": "max(length)",
+    }
+    name = f"array({', '.join(map(quoted, rows.columns))})[column_no] AS column_name"
+    profile = summarize(union_all([counted, listed]), ["column_no"], **totals)
+    return profile.selectExpr(name, *totals)
 
 
 def column_profile(tables: Tables) -> DataFrame:
