@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from lendframe.functions.conditions import first_reason, not_among
 from lendframe.operators.admission import admit_in_order, with_refusals
+from lendframe.operators.bloom import narrowed
 from lendframe.operators.changes import NONE_ISSUED, IssuedIds, assign_ids, last_id
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.joins import lookup, union_all, with_match_flag
+from lendframe.operators.layout import is_over_broadcast_limit
 from lendframe.plans.desk.checkouts import SOUND_CHECKOUT
 from lendframe.plans.desk.holds import vet_holds_in_order
 from lendframe.plans.desk.requests import of_kind
@@ -97,7 +99,7 @@ def replay(
     failures = outcomes.where("outcome <> 'accepted'").drop("kind")
     return Replay(
         outcomes,
-        refused=lookup(requests, failures, ["request_id"], "inner").distinct(),
+        refused=requests.join(failures, "request_id").distinct(),
         loans=close_loans(touched, policy).selectExpr(*LOANS.columns, "checkout_id", "closed_by"),
         new_holds=holds.where(ACCEPTED),
     )
@@ -132,13 +134,11 @@ def _admit(
     """The limits that each request finds full.
 
     Holds and returns join the batch with nothing but their copy. So they are tested against that
-    limit alone, and are never eligible to take a place. Of the loan history, only the days of the
-    checkouts are read.
+    limit alone, and are never eligible to take a place.
     """
-    first_day, last_day = checkouts.selectExpr("min(loan_date)", "max(loan_date)").first()
     limits = {
         replace(loan_cap(policy), until="closed_by"): were_open,
-        REPEATED_LOAN: tables["loans"].where(F.col("loan_date").between(first_day, last_day)),
+        REPEATED_LOAN: _repeatable_loans(tables["loans"], checkouts),
         replace(COPY_OUT, until="closed_by"): were_open,
     }
     contenders = checkouts.selectExpr("*", f"{SOUND_CHECKOUT} AS is_sound")
@@ -146,6 +146,22 @@ def _admit(
     return materialize(admit_in_order(batch, limits, "request_id", eligible="is_sound"))
 
 
+def _repeatable_loans(loans: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """The keys of the stored loans that a checkout may repeat, found without shuffling the history.
+
+    Most checkouts are dated after it. Only those on a day that has loans go into the filter, which
+    therefore stays sharp for a large batch.
+    """
+    key = REPEATED_LOAN.key
+    first_day, last_day = checkouts.selectExpr("min(loan_date)", "max(loan_date)").first()
+    history = loans.where(F.col("loan_date").between(first_day, last_day)).select(*key)
+    if not is_over_broadcast_limit(history):
+        return history
+    days = F.broadcast(history.select("loan_date").distinct())
+    backdated = materialize(checkouts.select(*key).join(days, "loan_date", "left_semi"))
+    return materialize(narrowed(history, backdated, key))
+
+
 def _vet_checkouts(flagged: DataFrame) -> DataFrame:
     vetted = flagged.withColumn("reject_reason", first_reason(CHECKOUT_FAULTS))
     needed = ["request_id", *LOANS.supplied_columns, "closed_by", "closed_on", "reject_reason"]

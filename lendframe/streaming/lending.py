@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.functions.conditions import all_present, first_reason
+from lendframe.operators.bloom import narrowed
 from lendframe.operators.joins import summarize, union_all, with_match_flag
 from lendframe.operators.quota import with_full_flags
 from lendframe.plans.desk.replay import replay
@@ -37,6 +38,26 @@ def apply_desk(batch: DataFrame, store: Store, start: Tables, policy: Policy) ->
     }
 
 
+def touched_loans(tables: Tables) -> DataFrame:
+    """The loans that the desk has added or closed, as they stand now.
+
+    Added loans have the highest ids. The history below them is narrowed to the closed ones before
+    the join, so that it is not shuffled.
+    """
+    touched, loans = tables["touched_loans"], tables["loans"]
+    first_added = touched.where("checkout_id IS NOT NULL").selectExpr("min(loan_id)").first()[0]
+    is_older = "true" if first_added is None else f"loan_id < {first_added}"
+    closed = materialize(touched.where(is_older).select("loan_id"))
+    older = narrowed(loans.where(is_older), closed, ["loan_id"])
+    near = older.union(loans.where(f"NOT {is_older}"))
+    origins = summarize(touched, ["loan_id"], checkout_id="max(checkout_id)")
+    return origins.join(near, "loan_id").selectExpr(
+        "IF(checkout_id IS NULL, loan_id, NULL) AS stored_loan_id",
+        "checkout_id",
+        *LOANS.supplied_columns,
+    )
+
+
 def bill_returns(batch: DataFrame, store: Store, start: Tables, policy: Policy) -> Changes:
     """Close and fine the loans of a batch's returns."""
     closed = return_copies(Overlay(store, start), of_kind(batch, "return", policy), policy)
@@ -96,13 +117,7 @@ def run_stream_desk_apply(
     source = open_store(spark, data_dir)
     apply = partial(apply_desk, start=source, policy=policy)
     job = StreamJob("desk_apply", apply, in_order=True, numbers=[LOANS, HOLDS])
-    store = job.run(source, output_dir, pace)
-    touched = summarize(store["touched_loans"], ["loan_id"], checkout_id="max(checkout_id)")
-    return touched.join(store["loans"], "loan_id").selectExpr(
-        "IF(checkout_id IS NULL, loan_id, NULL) AS stored_loan_id",
-        "checkout_id",
-        *LOANS.supplied_columns,
-    )
+    return touched_loans(job.run(source, output_dir, pace))
 
 
 def run_stream_return_fines(
