@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendframe.operators.intervals import with_every_day
-from lendframe.operators.joins import lookup, summarize
+from lendframe.operators.joins import hashed_in_place, lookup, summarize
+from lendframe.operators.lots import LOT, by_key, in_lots
 from lendframe.operators.ordered import as_of_join, top_per_group
 from lendframe.operators.quantiles import distribution
 from lendframe.plans.shared import count_by_genre, editions
@@ -50,9 +51,12 @@ def circulation_rollup(tables: Tables) -> DataFrame:
 
     ``rollup_level`` adds 4 where genre is summed over, 2 for city and 1 for year. Genre and year
     are rolled up per member first. A member has one city, so after that each row is one
-    borrower, and no distinct count is needed.
+    borrower, and no distinct count is needed. There are more such rows than loans, so each task
+    gets only a bounded share of the members, and their rows are totalled where they are made.
     """
-    facts = lookup(tables["loans"], editions(tables, "genre"), ["isbn"]).selectExpr(
+    genres = hashed_in_place(editions(tables, "genre"))
+    facts = lookup(tables["loans"], genres, ["isbn"]).selectExpr(
+        "loan_id",
         "member_id",
         "genre",
         "year(loan_date) AS loan_year",
@@ -61,13 +65,19 @@ def circulation_rollup(tables: Tables) -> DataFrame:
         "coalesce(amount_due, 0) AS amount_total",
     )
     sums = [F.sum(name).alias(name) for name in ("loan_count", "late_count", "amount_total")]
-    finest = facts.groupBy("member_id", "genre", "loan_year").agg(*sums)
-    subsets = [["genre", "loan_year"], ["genre"], ["loan_year"], []]
-    per_member = finest.groupingSets(
-        [["member_id", *subset] for subset in subsets], "member_id", "genre", "loan_year"
-    ).agg(F.expr("4 * grouping(genre) + grouping(loan_year) AS level"), *sums)
+    per_lot = in_lots(facts).groupBy(LOT, "member_id", "genre", "loan_year").agg(*sums)
+    finest = by_key(per_lot.drop(LOT), ["member_id"])
+    # Unlike grouping sets, this leaves the rows known to lie by member, so they are not shuffled.
+    subsets = finest.selectExpr("*", "explode(array(0, 1, 4, 5)) AS level")
+    per_member = subsets.groupBy(
+        "member_id",
+        "level",
+        F.expr("IF(level & 4 = 0, genre, NULL) AS genre"),
+        F.expr("IF(level & 1 = 0, loan_year, NULL) AS loan_year"),
+    ).agg(*sums)
 
-    placed = lookup(per_member, tables["members"].select("member_id", "city"), ["member_id"])
+    cities = hashed_in_place(tables["members"].select("member_id", "city"))
+    placed = per_member.join(cities, "member_id", "left")
     cell = ["level", "genre", "loan_year"]
     totals = placed.groupingSets([[*cell, "city"], cell], *cell, "city").agg(
         F.expr("2 * grouping(city) AS city_level"), F.expr("count(member_id) AS borrowers"), *sums
