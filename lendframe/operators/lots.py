@@ -28,5 +28,4 @@ def by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _tasks(rows: DataFrame) -> int:
-    tasks = tasks_for(rows)
-    return tasks if tasks == 1 else max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    return max(tasks_for(rows), rows.sparkSession.sparkContext.defaultParallelism, 2)
