@@ -23,6 +23,15 @@ def possibly_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     return _filtered(rows, other, keys, "left_semi")
 
 
+def possibly_matching_any(rows: DataFrame, keys: Sequence[DataFrame]) -> DataFrame:
+    """All rows that agree with a row of any of ``keys`` in all its columns, and a few more."""
+    marked = rows.withColumn("_found", F.lit(False))
+    for some in keys:
+        probed = _filtered(marked, some, some.columns, "left")
+        marked = probed.selectExpr(*rows.columns, "_found OR _word IS NOT NULL AS _found")
+    return marked.where("_found").drop("_found")
+
+
 def certainly_unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows that :func:`possibly_matching` leaves out."""
     return _filtered(rows, other, keys, "left_anti")

@@ -108,6 +108,11 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return anti_joined(rows, keys, keys.columns, lambda some: _join_keys(some, keys, "left_anti"))
 
 
+def without_keys_in_one_scan(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`without_keys` for narrowed rows, which cost less to shuffle than to find again."""
+    return _join_keys(rows, keys, "left_anti")
+
+
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = keys.toDF(*(f"_key_{column}" for column in keys.columns))
     return rows.join(renamed, F.expr(" AND ".join(f"{c} <=> _key_{c}" for c in keys.columns)), how)

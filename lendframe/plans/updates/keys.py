@@ -127,7 +127,7 @@ def change_person_ids(tables: Tables, key_changes: DataFrame) -> Outcome:
 
 
 def _pending(patches: Mapping[str, Patch]) -> dict[str, Pending]:
-    return {name: patch.applied_to for name, patch in patches.items()}
+    return {name: patch.applied_to_narrowed for name, patch in patches.items()}
 
 
 def _chained(earlier: Mapping[str, Patch], later: Mapping[str, Patch]) -> dict[str, Patch]:

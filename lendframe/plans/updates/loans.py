@@ -109,7 +109,7 @@ def _vet_edits(loans: DataFrame, edits: DataFrame) -> DataFrame:
     fails until one mends them all. From then on an edit need only have good dates of its own.
     """
     targets = matching(loans, edits, ["loan_id"]).selectExpr("*", "true AS is_stored")
-    paired = lookup(edits.distinct(), targets, ["loan_id"])
+    paired = materialize(lookup(edits.distinct(), targets, ["loan_id"]))
     sound = "(least(new_due_date, new_return_date) > loan_date) IS NOT FALSE"
     resulting_dates = "coalesce(new_due_date, due_date), coalesce(new_return_date, return_date)"
     mends = f"(least({resulting_dates}) > loan_date) IS NOT FALSE"

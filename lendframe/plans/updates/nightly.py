@@ -16,8 +16,10 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendframe.functions.conditions import not_among
+from lendframe.operators.bloom import possibly_matching_any
 from lendframe.operators.changes import IssuedIds, last_id
 from lendframe.operators.joins import matching, summarize, union_all
+from lendframe.operators.layout import dwarfs
 from lendframe.plans.desk.replay import apply_requests
 from lendframe.plans.inserts.catalogue import catalogue_accession
 from lendframe.plans.inserts.people import insert_statements
@@ -28,7 +30,7 @@ from lendframe.plans.updates.loans import merge_edits
 from lendframe.policy import DEFAULT_POLICY, Policy
 from lendframe.schema import AUTHORS, IS_OPEN, MEMBERS, RECORDS
 from lendframe.session import concurrently
-from lendframe.sources.scratch import scratch_scope
+from lendframe.sources.scratch import materialize, scratch_scope
 from lendframe.sources.store import ISSUED_IDS, Overlay, Store, open_store, output_store
 from lendframe.sources.writes import Changes, Patch, Write, added
 from lendframe.spec import Tables
@@ -118,9 +120,14 @@ def revise_rows(night: Night) -> list[Outcome]:
         mentioned = union_all(feeds[key].unpivot([], [key], *entry) for key in keys)
         return matching(rows.unpivot(rows.drop(*keys).columns, keys, *entry), mentioned, entry)
 
-    large = ["loans", "holds"]
-    parts = concurrently(night.draft.spark, lambda name: night.draft.part(name, named), large)
-    tables = Overlay({name: part.rows for name, part in zip(large, parts)}, night.tables)
+    spark, large = night.draft.spark, ["loans", "holds"]
+    parts = concurrently(spark, lambda name: night.draft.part(name, named), large)
+    changing = [edits.select("loan_id")] + [
+        key_changes.where(f"target_table = '{name}'").select(*RECORDS[name].primary_key)
+        for name in targets
+    ]
+    reached = concurrently(spark, lambda part: _within_reach(part.rows, changing), parts)
+    tables = Overlay(dict(zip(large, reached)), night.tables)
     changes, tallies = {}, []
     if "loan_edits" in night.pending:
         merged = merge_edits(tables["loans"], edits, night.policy)
@@ -135,10 +142,10 @@ def revise_rows(night: Night) -> list[Outcome]:
         verdict = "coalesce(refusal, 'accepted')"
         tallies.append(_tally(deleted.report, "'delete'", "table_name", "'deleted'"))
         tallies.append(_tally(rekeyed.report, "'rekey'", "target_table", verdict))
-    changes |= {name: patch.rows for name, patch in _patches(changes).items()}
     for name, part in zip(large, parts):
         if name in changes:
-            changes[name] = replace(part, rows=changes[name])
+            changes[name] = replace(part, rows=changes[name].applied_to(part.rows))
+    changes |= {name: patch.rows for name, patch in _patches(changes).items()}
     return [Outcome(union_all(tallies), changes)]
 
 
@@ -170,7 +177,7 @@ def nightly_update(source: Tables, store: Store, policy: Policy = DEFAULT_POLICY
         with scratch_scope(store.spark):
             tables = Overlay(feeds, Overlay(draft, source))
             draft = _run_stage(stage, Night(tables, draft, pending, policy))
-    return store.adopt(draft, marks={PROGRESS: reached, ISSUED_IDS: _issued_ids(draft)})
+    return store.adopt(draft, marks={PROGRESS: reached, ISSUED_IDS: _issued_ids(draft, source)})
 
 
 def _run_stage(stage: Stage, night: Night) -> Store:
@@ -186,17 +193,28 @@ def _run_stage(stage: Stage, night: Night) -> Store:
         tallies = union_all([*so_far, *(outcome.report for outcome in outcomes)])
         line = ["action", "table_name", "outcome"]
         changes[SUMMARY] = summarize(tallies, line, row_count="sum(row_count)")
-    # The one stage that can remove a table's newest row first notes its id.
-    marks = {ISSUED_IDS: _issued_ids(draft)} if stage is revise_rows and outcomes else None
+    # The highest ids are noted at the outset, so that later searches for them skip the older files,
+    # and again by the one stage that can remove a table's newest row.
+    notes_ids = not night.issued or (stage is revise_rows and outcomes)
+    marks = {ISSUED_IDS: _issued_ids(draft, night.tables)} if notes_ids else None
     return draft.publish(changes, marks)
 
 
+def _within_reach(rows: DataFrame, changing: Sequence[DataFrame]) -> DataFrame:
+    """At least the rows that hold a ``changing`` key, set aside so that no step reads the rest."""
+    held = [keys for keys in changing if set(keys.columns) <= set(rows.columns)]
+    if held and all(dwarfs(rows, keys) for keys in held):
+        return materialize(possibly_matching_any(rows, held))
+    return rows
+
+
 def _patches(changes: Changes) -> dict[str, Patch]:
     return {name: change for name, change in changes.items() if isinstance(change, Patch)}
 
 
-def _issued_ids(draft: Store) -> IssuedIds:
-    serial = {spec.serial_id: draft[name] for name, spec in RECORDS.items() if spec.serial_id}
+def _issued_ids(draft: Store, source: Tables) -> IssuedIds:
+    tables = Overlay(draft, source)
+    serial = {spec.serial_id: tables[name] for name, spec in RECORDS.items() if spec.serial_id}
     known = draft.marks.get(ISSUED_IDS, {})
     last_ids = concurrently(draft.spark, lambda key: last_id(serial[key], key, known), serial)
     return dict(zip(serial, last_ids))

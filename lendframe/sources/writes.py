@@ -6,7 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from lendframe.operators.changes import append, update_where, with_keys, without_keys
+from lendframe.operators.changes import (
+    append,
+    update_where,
+    with_keys,
+    without_keys,
+    without_keys_in_one_scan,
+)
 
 
 @dataclass(frozen=True)
@@ -93,6 +99,11 @@ class Patch(Revision):
         kept = without_keys(rows, self.removed)
         return kept if self.added is None else append(kept, self.added)
 
+    def applied_to_narrowed(self, rows: DataFrame) -> DataFrame:
+        """:meth:`applied_to` rows that were picked out of a large table, reading that only once."""
+        kept = without_keys_in_one_scan(rows, self.removed)
+        return kept if self.added is None else append(kept, self.added)
+
     def followed_by(self, later: "Patch") -> "Patch":
         """One patch with the effect of this one and then of another on its result."""
         own = None if self.added is None else self.added.select(*self.stored.columns)

@@ -25,6 +25,15 @@ def executed(rows: DataFrame, name: str) -> list[JavaObject]:
     return [node for node in nodes if node.nodeName().startswith(name)]
 
 
+def rows_read(rows: DataFrame, path: str) -> int:
+    """Run the query, and count the rows that it read from files with ``path`` in their name."""
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in executed(rows, "Scan parquet")
+        if path in scan.relation().location().rootPaths().toString()
+    )
+
+
 def measure_writes(monkeypatch: pytest.MonkeyPatch, measure: Callable[[DataFrame], object]) -> list:
     """A list that gets the measure of every intermediate table written from now on."""
     write, measures = scratch.write_parquet, []

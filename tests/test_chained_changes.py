@@ -1,12 +1,16 @@
 """Edits, deletions and key changes of one night, on tables too large to broadcast."""
 
+import pytest
+
 from lendframe import open_store
+from lendframe.operators.bloom import possibly_matching_any
+from lendframe.plans.updates import nightly
 from lendframe.plans.updates.nightly import Night, revise_rows
 from lendframe.policy import DEFAULT_POLICY
 from lendframe.schema import RECORDS
 from lendframe.sources.writes import added
-from tests.support.plans import executed, scaled_down
-from tests.support.tables import bag, bag_of, book, copy, loan, member
+from tests.support.plans import executed, measure_writes, rows_read, scaled_down
+from tests.support.tables import bag, bag_of, book, copy, frame, hold, loan, member
 
 KEY_CHANGES = [
     ("delete", "members", {"member_id": 2}),
@@ -40,6 +44,76 @@ def test_a_chain_of_changes_reads_the_loans_twice_at_most_to_write_them(spark, l
     assert read < 2 * len(loans) + 100
 
 
+@pytest.fixture
+def night_of(spark, library):
+    """Make a night with all of ``KEY_CHANGES`` and three edits, for the given loans and holds."""
+
+    def make(**lendings):
+        tables = library(
+            members=[member(1), member(2)],
+            books=[book(1)],
+            copies=[copy(1, 1), copy(1, 2)],
+            loan_edits=[
+                {"edit_id": number, "loan_id": key, "new_amount_due": 7}
+                for number, key in enumerate((1, 2, None))
+            ],
+            key_changes=[
+                {"change_id": number, "kind": kind, "target_table": table, **keys}
+                for number, (kind, table, keys) in enumerate(KEY_CHANGES)
+            ],
+            **lendings,
+        )
+        tables = open_store(scaled_down(spark, task_rows=200_000), tables.root)
+        store = tables.publish({name: tables[name] for name in RECORDS})
+        pending = {"loan_edits": {"loans"}, "key_changes": {"copies", "books", "members"}}
+        return Night(store, store, pending, DEFAULT_POLICY)
+
+    return make
+
+
+def test_one_scan_of_the_loans_finds_a_whole_chain_of_changes(night_of, monkeypatch):
+    loans = [loan(n, n, 1, n) for n in range(1, 5000)]
+    night = night_of(loans=loans)
+    read = measure_writes(monkeypatch, lambda rows: rows_read(rows, "/loans/"))
+    revise_rows(night)
+    assert sum(read) == len(loans)
+
+
+def test_a_chain_of_changes_with_null_keys_orphans_and_repeated_ids(night_of):
+    kept = [loan(n, n, 1, n) for n in range(10, 5000)]
+    kept += [loan(None, 8, 8, 8), loan(5, 1, None, None), loan(6, 1, 9, 9)]
+    deleted = [loan(3, 9, 9, 2), loan(3, 8, 8, 8)]
+    holds = [hold(n, n, 1, n) for n in range(10, 5000)]
+    night = night_of(
+        loans=[*kept, *deleted, *[loan(1), loan(4, 1, 2, None)] * 2, loan(7, None, None, 1)],
+        holds=[*holds, hold(1), hold(2, None, None, 2)],
+    )
+    (outcome,) = revise_rows(night)
+
+    moved = [loan(1, -1, 7, -1, amount_due=7), *[loan(4, -1, 2, None)] * 2, loan(7, None, None, -1)]
+    assert bag(outcome.changes["loans"].rows) == bag_of("loans", [*kept, *moved])
+    assert bag(outcome.changes["holds"].rows) == bag_of("holds", [*holds, hold(1, -1, 7, -1)])
+
+
+def test_a_row_that_several_key_tables_name_is_kept_as_often_as_it_is_stored(spark):
+    named = [(1, 1), (1, 1), (1, None), (None, 1)]
+    rows = frame(spark, "a long, b long", [*named, (2, 2), (None, None)])
+    keys = [frame(spark, "a int", [(1,), (1,)]), frame(spark, "b long", [(1,)]), rows.limit(0)]
+    assert bag(possibly_matching_any(rows, keys)) == bag(named)
+
+
+def test_a_first_night_knows_the_highest_ids_before_it_inserts(spark, library, monkeypatch):
+    tables, known = library(members=[member(-5)], loans=[loan(7), loan(None)]), {}
+
+    def look(night):
+        known.update(night.issued)
+        return []
+
+    monkeypatch.setattr(nightly, "STAGES", (nightly.take_over, look))
+    nightly.run_nightly_update(spark, tables.root)
+    assert known == {"member_id": -5, "author_id": 0, "loan_id": 7, "hold_id": 0}
+
+
 def test_one_row_that_a_sample_misses_still_marks_its_large_folder(spark, tmp_path):
     session = scaled_down(spark, task_rows=10)
     store = open_store(session, str(tmp_path))
