dump_and_restore: parse the dump once, then compare and sum in one pass

Symptom: Every table was read five times: the text was parsed once to compare and again to write, and the written tables were read back for the checksums.
Evidence: On 6.0 million input rows it read 30.2 million in 35 scans and 43 stages; the two stages that parse the loans were the costliest.
Fix: The restored tables are written to a draft. One pass compares them row for row with the input and sums the checksums, and only then are they published. Tables with an id are grouped after the shuffle, in as many tasks as their size needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1327 -> 1102 s, shuffle 3.39 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 6.02 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 6041 -> 4533 s, shuffle 20.21 -> 22.50 GB, spill 0.00 -> 0.00 GB, read 60.42 -> 36.76 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1335 -> 1054 s, shuffle 3.30 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 5.96 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -1,16 +1,17 @@
 """Dumping the records as text for exchange with a database, and restoring them from it."""
 
 from functools import partial
-from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.operators.joins import summarize, union_all
+from lendframe.operators.lots import by_key
 from lendframe.schema import RECORDS
 from lendframe.session import concurrently
 from lendframe.sources.delimited import read_delimited, write_delimited
+from lendframe.sources.scratch import materialize
 from lendframe.sources.store import open_store, output_store
-from lendframe.spec import Tables
+from lendframe.spec import Tables, TableSpec
 
 
 def dump(tables: Tables, folder: str) -> None:
@@ -27,35 +28,60 @@ def restore(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def require_same_rows(originals: Tables, restored: Tables) -> None:
-    """Raise ValueError unless each record table has the same rows, as often, on both sides."""
+def require_same_rows(originals: Tables, restored: Tables) -> DataFrame:
+    """Raise ValueError unless each record table has the same rows, as often, on both sides.
 
-    def differs(name: str) -> bool:
-        signs = ((originals, 1), (restored, -1))
-        sides = (tables[name].selectExpr("*", f"{sign} AS n") for tables, sign in signs)
-        balances = summarize(union_all(sides), list(RECORDS[name].columns), n="sum(n)")
-        return not balances.where("n <> 0").isEmpty()
-
-    verdicts = concurrently(originals["loans"].sparkSession, differs, RECORDS)
-    if changed := list(compress(RECORDS, verdicts)):
+    Returns the :func:`column_checksums` of the restored tables, which are summed in the same pass.
+    """
+    counted = {n: _counted_rows(originals[n], restored[n], spec) for n, spec in RECORDS.items()}
+    differs = "bool_or(in_original <> in_restored)"
+    checksums = materialize(column_checksums(counted, "in_restored", differs=differs))
+    differing = {row.table_name for row in checksums.where("differs").collect()}
+    if changed := [name for name in RECORDS if name in differing]:
         raise ValueError(f"restoring changed rows of {', '.join(changed)}")
+    return checksums.drop("differs")
+
 
+def column_checksums(tables: Tables, repeats: str = "1", **aggregates: str) -> DataFrame:
+    """Per column: the rows, the nulls, and the sum of the CRC-32 of its values as text.
 
-def column_checksums(tables: Tables) -> DataFrame:
-    """Per column: the rows, the nulls, and the sum of the CRC-32 of its values as text."""
+    Each row counts ``repeats`` times. Named SQL aggregates of a table are added to its figures.
+    """
     totals = []
     for name, spec in RECORDS.items():
-        columns = ", ".join(
-            f"""struct('{column}' AS column_name, count(*) AS row_count,
-                       count_if({column} IS NULL) AS null_count,
-                       coalesce(sum(crc32(string({column}))::DECIMAL(18, 0)), 0) AS checksum)"""
-            for column in spec.columns
-        )
-        figures = tables[name].selectExpr(f"array({columns}) AS columns")
+        columns = []
+        for column in spec.columns:
+            fields = _column_figures(column, repeats) | aggregates
+            columns.append(f"struct({', '.join(f'{sql} AS {key}' for key, sql in fields.items())})")
+        figures = tables[name].selectExpr(f"array({', '.join(columns)}) AS columns")
         totals.append(figures.selectExpr(f"'{name}' AS table_name", "inline(columns)"))
     return union_all(totals)
 
 
+def _counted_rows(original: DataFrame, restored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct row, with how often it is ``in_original`` and ``in_restored``."""
+    columns, sides = list(spec.columns), ((original, "false"), (restored, "true"))
+    both = union_all(rows.selectExpr("*", f"{flag} AS is_restored") for rows, flag in sides)
+    # Grouping before the shuffle shrinks a much repeated row, but rows with an id only fill memory.
+    if spec.serial_id:
+        both = by_key(both, columns)
+    return summarize(
+        both, columns, in_original="count_if(NOT is_restored)", in_restored="count_if(is_restored)"
+    )
+
+
+def _column_figures(column: str, repeats: str) -> dict[str, str]:
+    # Integers add up far faster than decimals, and the sums of a CRC's halves do not overflow them.
+    crc = f"crc32(string({column}))"
+    high, low = f"sum(({crc} DIV 65536) * {repeats})", f"sum(({crc} % 65536) * {repeats})"
+    return {
+        "column_name": f"'{column}'",
+        "row_count": f"coalesce(sum({repeats}), 0)",
+        "null_count": f"coalesce(sum({repeats}) FILTER (WHERE {column} IS NULL), 0)",
+        "checksum": f"coalesce({high} * 65536BD + {low}, 0)::DECIMAL(28, 0)",
+    }
+
+
 def run_dump_and_restore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,5 +89,8 @@ def run_dump_and_restore(
     tables = open_store(spark, data_dir)
     store = output_store(tables, output_dir)
     restored = restore(spark, store.export("dump", partial(dump, tables)))
-    require_same_rows(tables, restored)
-    return column_checksums(store.publish(restored))
+    # The text is parsed once, into tables that readers see only after they have been compared.
+    draft = store.draft("restore").publish(restored)
+    checksums = require_same_rows(tables, draft)
+    store.adopt(draft)
+    return checksums
