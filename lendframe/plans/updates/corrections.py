@@ -8,7 +8,7 @@ and the groups of the contested rest are played through side by side.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,7 @@ from lendframe.operators.joins import (
     summarize,
     union_all,
     with_group_totals,
+    with_match_flag,
 )
 from lendframe.operators.rivals import due_turns, play_groups, with_groups
 from lendframe.plans.outcome import ACCEPTED, REJECTED, Outcome
@@ -58,16 +59,15 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
     """
     loans = tables["loans"]
     columns = ("edit_id AS turn", "loan_id", "kind", *COPY, "member_id", "due_date")
-    corrections = materialize(matching(corrections.selectExpr(*columns), loans, ["loan_id"]))
-    named = matching(loans, corrections, ["loan_id"])
+    corrections = materialize(corrections.selectExpr(*columns))
+    named = materialize(matching(loans, corrections, ["loan_id"]))
     reachable = materialize(reachable_areas(named, corrections))
     links = with_group_totals(reachable, ["area"], b="min(loan_id)").selectExpr("loan_id AS a", "b")
-    pending = with_groups(corrections.selectExpr("*", "loan_id AS node"), links)
+    of_stored_loans = lookup(corrections, named.select("loan_id"), ["loan_id"], "left_semi")
+    pending = with_groups(of_stored_loans.selectExpr("*", "loan_id AS node"), links)
 
     # All that can matter: the corrected loans, and those in an area that one of them can reach.
-    nearby = narrowed(loans, reachable.selectExpr("area[0] AS isbn", "area[1] AS copy_no"), COPY)
-    rivals = matching(_pools(nearby.selectExpr("*", f"{IS_OPEN} AS is_out")), reachable, ["area"])
-    state = materialize(matching(loans, union_all([rivals, corrections]), ["loan_id"]))
+    state = materialize(union_all([named, _rivals(loans, named, reachable)]))
     results, is_complete = [], False
     while not is_complete:
         results.append(materialize(_decide_by_bounds(pending, state, reachable, tables)))
@@ -91,22 +91,30 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
 
 
 def reachable_areas(loans: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The areas of each loan with any of its copies, old or new."""
-    stages = materialize(union_all([loans, corrections]))
+    """The areas of each loan with any of its copies, old or new. Both tables are read twice."""
+    stages = union_all([loans.selectExpr("*", "true AS is_stored"), corrections])
     copies = stages.where("kind IS NULL OR kind = 'copy'").select("loan_id", *COPY).distinct()
     fixed = summarize(
         stages,
         ["loan_id"],
         loan_date="max(loan_date)",
         member_id="max(member_id)",
-        is_out=f"bool_or(coalesce(kind = 'reopen', {IS_OPEN}))",
+        is_out=f"bool_or(coalesce(kind = 'reopen', {IS_OPEN})) AND bool_or(is_stored)",
     )
     return _pools(lookup(copies, fixed, ["loan_id"])).drop("pool")
 
 
-def _pools(loans: DataFrame) -> DataFrame:
+def _rivals(loans: DataFrame, named: DataFrame, reachable: DataFrame) -> DataFrame:
+    """The loans that no correction names but that lie in a reachable area, each once."""
+    nearby = narrowed(loans, reachable.selectExpr("area[0] AS isbn", "area[1] AS copy_no"), COPY)
+    nearby = nearby.where("loan_id IS NOT NULL").selectExpr("*", f"{IS_OPEN} AS is_out")
+    found = matching(_pools(nearby, loans.columns), reachable, ["area"]).select(*loans.columns)
+    return found.distinct().join(named, "loan_id", "left_anti")
+
+
+def _pools(loans: DataFrame, carried: Sequence[str] = ("loan_id",)) -> DataFrame:
     both = f"explode(array({', '.join(_POOLS.values())})) AS pool"
-    complete = loans.selectExpr("loan_id", both).where("forall(pool, part -> part IS NOT NULL)")
+    complete = loans.selectExpr(*carried, both).where("forall(pool, part -> part IS NOT NULL)")
     return complete.selectExpr("*", _AREA)
 
 
@@ -207,8 +215,9 @@ def _with_state(
     moves = union_all([players, due])
     held = lookup(_pools(resting).drop("loan_id").distinct(), wanted, ["area"], "inner")
     held = held.selectExpr("group", "pool", "get(pool, 3) AS member_id")
-    in_the_way = [held.where("member_id IS NULL"), matching(held, moves, ["group", "member_id"])]
-    return union_all([with_orphan_flags(moves, LOANS, tables), *in_the_way])
+    held = with_match_flag(held, moves, ["group", "member_id"], "member_plays")
+    in_the_way = held.where("member_id IS NULL OR member_plays").drop("member_plays")
+    return union_all([with_orphan_flags(moves, LOANS, tables), in_the_way])
 
 
 def _last_values(loans: DataFrame, results: DataFrame) -> DataFrame:
