@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from lendframe.functions.conditions import first_reason
-from lendframe.operators.bloom import narrowed
+from lendframe.operators.bloom import certainly_unmatched, narrowed, possibly_matching
 from lendframe.operators.changes import upsert
 from lendframe.operators.constraints import with_orphan_flags
 from lendframe.operators.joins import (
@@ -25,12 +25,13 @@ from lendframe.operators.joins import (
     with_group_totals,
     with_match_flag,
 )
+from lendframe.operators.layout import dwarfs, is_over_broadcast_limit
 from lendframe.operators.rivals import due_turns, play_groups, with_groups
 from lendframe.plans.outcome import ACCEPTED, REJECTED, Outcome
 from lendframe.schema import COPY, IS_OPEN, LOANS
 from lendframe.session import concurrently
 from lendframe.sources.scratch import materialize
-from lendframe.sources.writes import Patch
+from lendframe.sources.writes import SplitPatch
 from lendframe.spec import Tables
 
 # The columns that each kind of correction sets, with the flag that depends on them.
@@ -60,7 +61,8 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
     loans = tables["loans"]
     columns = ("edit_id AS turn", "loan_id", "kind", *COPY, "member_id", "due_date")
     corrections = materialize(corrections.selectExpr(*columns))
-    named = materialize(matching(loans, corrections, ["loan_id"]))
+    near, far = _split_by_id(loans, corrections)
+    named = materialize(matching(near, corrections, ["loan_id"]))
     reachable = materialize(reachable_areas(named, corrections))
     links = with_group_totals(reachable, ["area"], b="min(loan_id)").selectExpr("loan_id AS a", "b")
     of_stored_loans = lookup(corrections, named.select("loan_id"), ["loan_id"], "left_semi")
@@ -71,20 +73,21 @@ def correct_loans(tables: Tables, corrections: DataFrame) -> Outcome:
     results, is_complete = [], False
     while not is_complete:
         results.append(materialize(_decide_by_bounds(pending, state, reachable, tables)))
-        state = materialize(upsert(state, _last_values(state, results[-1]), ["loan_id"]))
         decided = results[-1].selectExpr("edit_id AS turn")
         pending = materialize(pending.join(decided, "turn", "left_anti"))
         if pending.isEmpty():
             break
+        state = materialize(upsert(state, _last_values(state, results[-1]), ["loan_id"]))
         due, is_complete = due_turns(pending)
         results.append(play_groups(_with_state(due, state, reachable, tables), _play, _RESULT))
-        state = materialize(upsert(state, _last_values(state, results[-1]), ["loan_id"]))
         if not is_complete:
+            state = materialize(upsert(state, _last_values(state, results[-1]), ["loan_id"]))
             pending = materialize(pending.join(due, "turn", "left_anti"))
     report = union_all(results)
-    corrected = report.where(ACCEPTED).select("loan_id")
+    accepted = report.where(ACCEPTED)
+    corrected = _last_values(named, accepted)
     changes = {
-        "loans": Patch(loans, corrected, matching(state, corrected, ["loan_id"])),
+        "loans": SplitPatch(loans, accepted.select("loan_id"), corrected, near=near, far=far),
         "rejected_corrections": report.where(REJECTED),
     }
     return Outcome(report, changes)
@@ -104,6 +107,14 @@ def reachable_areas(loans: DataFrame, corrections: DataFrame) -> DataFrame:
     return _pools(lookup(copies, fixed, ["loan_id"])).drop("pool")
 
 
+def _split_by_id(loans: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loans that a correction may name, set aside if that saves a scan, and the rest."""
+    if not (is_over_broadcast_limit(corrections) and dwarfs(loans, corrections)):
+        return loans, loans.limit(0)
+    near = materialize(possibly_matching(loans, corrections, ["loan_id"]))
+    return near, certainly_unmatched(loans, corrections, ["loan_id"])
+
+
 def _rivals(loans: DataFrame, named: DataFrame, reachable: DataFrame) -> DataFrame:
     """The loans that no correction names but that lie in a reachable area, each once."""
     nearby = narrowed(loans, reachable.selectExpr("area[0] AS isbn", "area[1] AS copy_no"), COPY)

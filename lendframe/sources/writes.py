@@ -111,6 +111,22 @@ class Patch(Revision):
         return Patch(self.stored, self.removed.unionByName(later.removed), added)
 
 
+@dataclass(frozen=True, kw_only=True)
+class SplitPatch(Patch):
+    """A patch of a table already split into the ``near`` rows, which may go, and the ``far`` rest.
+
+    Writing the whole table then takes no second scan to find the near rows again.
+    """
+
+    near: DataFrame
+    far: DataFrame
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        if rows is self.stored:
+            return append(self.far, super().applied_to(self.near))
+        return super().applied_to(rows)
+
+
 @dataclass(frozen=True)
 class Update(Revision):
     """The rows that satisfy ``where`` get new values."""

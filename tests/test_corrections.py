@@ -1,5 +1,7 @@
 """Finding the loans that corrections concern, in a table too large to broadcast."""
 
+import pytest
+
 from lendframe import open_store
 from lendframe.plans.updates.corrections import correct_loans, reachable_areas
 from tests.support.plans import measure_writes, rows_read, scaled_down, shuffled_rows
@@ -48,3 +50,20 @@ def test_corrections_among_null_keys_repeated_rows_and_unknown_loans(spark, libr
     corrected = [loan(1, 1, 3), *[loan(5, None, None, 2)] * 2]
     assert bag(outcome.changes["loans"].rows) == bag_of("loans", [*corrected, *kept])
     assert reachable_areas(tables["loans"], corrections).where("loan_id = 99").isEmpty()
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_batch_too_large_to_broadcast_is_written_in_one_scan(spark, library, in_place):
+    kept = [*[loan(2, 1, 2, 2)] * 2, loan(None, 1, 5, 2), *HISTORY]
+    loans = [loan(1), *[loan(5, None, None, None)] * 2, *kept]
+    tables = large_library(spark, library, loans)
+    if in_place:
+        tables = tables.publish({"loans": tables["loans"]})
+    moves = [(1, "copy", 1, 3), (1, "copy", 1, 4), (1, "copy", 1, 2), (5, "member", None, None, 2)]
+    rows = [(n, *move) for n, move in enumerate([*moves, (99, "reopen"), (None, "copy", 1, 5)])]
+    outcome = correct_loans(tables, frame(tables.spark, CORRECTIONS, rows).coalesce(1))
+
+    path = "/loans/" if in_place else "loans.parquet"
+    assert rows_read(outcome.changes["loans"].rows, path) == len(loans)
+    corrected = [loan(1, 1, 4), *[loan(5, None, None, 2)] * 2]
+    assert bag(tables.publish(outcome.changes)["loans"]) == bag_of("loans", [*corrected, *kept])
